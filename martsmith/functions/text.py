@@ -41,5 +41,5 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Any text as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text as a SQL string literal. Dollar signs are escaped too, as Spark would expand ``${...}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
