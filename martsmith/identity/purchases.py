@@ -15,15 +15,10 @@ from martsmith.storage.scratch import materialize
 def match_receipts(lines: DataFrame, transactions: DataFrame, max_days: int = 1) -> DataFrame:
     """For each new receipt, its consumer's transactions of that amount within ``max_days``: how many, and the nearest.
 
-    Transactions are summed up per consumer, amount and day on which a receipt could claim them. Receipts look up that
-    summary and never meet single transactions, so a shared account with one popular price stays cheap.
+    Both sides are reduced to one row per consumer, amount and day before they meet, so a shared account with one
+    popular price stays cheap. The receipts then look up the outcome for their day.
     """
-    offers = transactions.where("cust_id IS NOT NULL AND amount IS NOT NULL AND create_time IS NOT NULL").selectExpr(
-        "cust_id", "amount", "create_time", "app_transaction_id", f"explode(sequence(-{max_days}, {max_days})) AS shift"
-    )
-    candidates = offers.groupBy("cust_id", "amount", F.expr("date_sub(CAST(create_time AS date), shift) AS day")).agg(
-        F.expr("count(*) AS candidates"), F.expr("min(struct(abs(shift), app_transaction_id, shift)) AS best")
-    )
+    key = ["cust_id", "amount", "day"]
     receipts = lines.where("change_type = 'NEW'").select(
         "file_name",
         "line_no",
@@ -32,7 +27,18 @@ def match_receipts(lines: DataFrame, transactions: DataFrame, max_days: int = 1)
         money("amount").alias("amount"),
         iso_date("receipt_date").alias("day"),
     )
-    return lookup(computed_once(receipts.distinct()), candidates, ["cust_id", "amount", "day"]).selectExpr(
+    receipts = computed_once(receipts.distinct())
+    nearby = receipts.select(*key).dropna().distinct().selectExpr(
+        "*", f"explode(sequence(-{max_days}, {max_days})) AS shift"
+    )
+    daily = transactions.groupBy("cust_id", "amount", F.expr("CAST(create_time AS date) AS txn_date")).agg(
+        F.expr("count(*) AS transactions"), F.expr("min(app_transaction_id) AS app_transaction_id")
+    )
+    met = daily.join(nearby.withColumn("txn_date", F.expr("date_add(day, shift)")), ["cust_id", "amount", "txn_date"])
+    candidates = met.groupBy(*key).agg(
+        F.expr("sum(transactions) AS candidates"), F.expr("min(struct(abs(shift), app_transaction_id, shift)) AS best")
+    )
+    return lookup(receipts, candidates, key).selectExpr(
         "file_name",
         "line_no",
         "receipt_id",

@@ -8,7 +8,7 @@ per pair then restores the group that was set aside. What remains is paired in t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.skew import computed_once, lookup
+from martsmith.operators.skew import computed_once, lookup, task_count
 
 _TILE_WIDTH = 512
 
@@ -46,5 +46,7 @@ def _count_meetings(memberships: DataFrame) -> DataFrame:
     )
     first = placed.selectExpr("grp", "strip AS strip_a", "other_strip AS strip_b", "item AS item_a")
     second = placed.selectExpr("grp", "other_strip AS strip_a", "strip AS strip_b", "item AS item_b")
-    meetings = first.join(second.hint("merge"), ["grp", "strip_a", "strip_b"]).where("item_a < item_b")
+    tile = ["grp", "strip_a", "strip_b"]
+    first, second = (side.repartition(task_count(memberships), *tile) for side in (first, second))
+    meetings = first.join(second.hint("merge"), tile).where("item_a < item_b")
     return meetings.groupBy("item_a", "item_b").agg(F.expr("count(*) AS met"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import heavy_keys, is_among
+from martsmith.operators.skew import heavy_keys, is_among, task_count
 from martsmith.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -20,7 +20,12 @@ SLICE = "_slice"
 
 def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range-partition the rows and number the slices. Store the result before using it twice: bounds are sampled."""
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return rows.repartitionByRange(task_count(rows), *order).withColumn(SLICE, F.spark_partition_id())
+
+
+def _stored_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The slices, each placed in a task of its own. Hashing them to tasks would put several in one."""
+    return materialize(slice_in_order(rows, order)).repartitionById(task_count(rows), SLICE)
 
 
 @dataclass(frozen=True)
@@ -36,12 +41,12 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """With an empty ``by``, all rows form one group, which is always sliced."""
         if not by:
-            return cls(by, order, None, materialize(slice_in_order(rows, order)))
+            return cls(by, order, None, _stored_slices(rows, order))
         heavy = heavy_keys(rows, by)
         if not heavy:
             return cls(by, order, rows, None)
         is_heavy = is_among(heavy, by)
-        return cls(by, order, rows.where(~is_heavy), materialize(slice_in_order(rows.where(is_heavy), [*by, *order])))
+        return cls(by, order, rows.where(~is_heavy), _stored_slices(rows.where(is_heavy), [*by, *order]))
 
     def last_before(self, name: str, value: str) -> "OrderedGroups":
         """Add the last non-null ``value`` among the earlier rows of the group."""
@@ -69,7 +74,8 @@ class OrderedGroups:
         combine: Callable[..., Column],
     ) -> "OrderedGroups":
         def earlier(of: Column, by: Sequence[str], order: Sequence[str]) -> Column:
-            return aggregate(of).over(Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+            window = Window.partitionBy(*by).orderBy(*order)
+            return aggregate(of).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
         whole, sliced = self.whole, self.sliced
         if whole is not None:
@@ -99,11 +105,12 @@ def as_of_join(
     wins, and null keys and times never match. Events and versions are sorted together instead of being paired, so
     the work is linear however many of each a key has.
     """
-    payload = [name for name in versions.columns if name not in (on, time)]
+    payload = [version_id, *(name for name in versions.columns if name not in (on, time, version_id))]
     usable = versions.where(f"{on} IS NOT NULL AND {time} IS NOT NULL")
     timeline = union_all([
         events.selectExpr("*", "true AS _is_event"),
-        usable.selectExpr(on, time, "false AS _is_event", f"{version_id} AS _tie", f"struct({', '.join(payload)}) AS _v"),
+        usable.selectExpr(on, time, "false AS _is_event", f"struct({', '.join(payload)}) AS _version"),
     ])
-    ordered = OrderedGroups.of(timeline, [on], [time, "_is_event", "_tie", event_id])
-    return ordered.last_before("_in_force", "_v").rows().where("_is_event").select(*events.columns, "_in_force.*")
+    ordered = OrderedGroups.of(timeline, [on], [time, "_is_event", "_version", event_id])
+    matched = ordered.last_before("_in_force", "_version").rows()
+    return matched.where("_is_event").select(*events.columns, *(f"_in_force.{name}" for name in payload))

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from martsmith.operators.sketches import partial_sketches
 
 # A quantile sketch of this size is exact up to as many rows, and beyond that misplaces a point by about 0.02%.
 _SKETCH_SIZE = 16_384
@@ -21,7 +22,8 @@ def balanced_split_points(rows: DataFrame, key: str, ranges: int) -> list[int]:
     in floating point would not.
     """
     ranks = ", ".join(f"{number / ranges!r}d" for number in range(1, ranges + 1))
-    sketched = rows.agg(F.expr(f"kll_sketch_agg_bigint(CAST({key} AS bigint), {_SKETCH_SIZE}) AS sketch"))
+    parts = partial_sketches(rows, f"kll_sketch_agg_bigint(CAST({key} AS bigint), {_SKETCH_SIZE}) AS sketch")
+    sketched = parts.selectExpr(f"kll_merge_agg_bigint(sketch, {_SKETCH_SIZE}) AS sketch")
     quantiles = f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))"
     ends = sketched.selectExpr(f"CASE WHEN kll_sketch_get_n_bigint(sketch) > 0 THEN {quantiles} END").first()[0]
     return sorted(set(ends or []))[:-1]

@@ -5,49 +5,73 @@ each meeting is verified on the whole texts, so the result is exact. The kind of
 
 - In a block of a few texts, all have the same signature.
 - A short text has one for each way of deleting up to two characters. Close texts have such a remainder in common.
-- A long text has one for each of its thirds. Two edits leave a third intact, shifted by at most two places.
+- A long text has one for each stretch that could be a third of a close text. Two edits leave a third of the
+  shorter text intact, shifted by at most two places.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martsmith.operators.skew import computed_once, join_many, lookup
+from martsmith.operators.keys import with_unique_key
+from martsmith.operators.reshape import union_all
+from martsmith.operators.skew import computed_once, join_many, lookup, task_count
+from martsmith.storage.scratch import materialize, materialize_counted
 
 _FEW_TEXTS = 24
 _SHORT_TEXT = 32
 
-_DELETIONS = """
-    flatten(transform(sequence(0, size), i -> transform(sequence(i, size), j ->
-        xxhash64(concat(substr(text, 1, i), substr(text, i + 2, greatest(j - i - 1, 0)), substr(text, j + 2))))))"""
-_THIRDS = "transform(sequence(0, 2), k -> xxhash64(size, k, substr(text, k * (size div 3) + 1, size div 3)))"
-_THIRDS_OF_SHORTER_TEXTS = """
-    flatten(transform(sequence(size - 2, size), n -> flatten(transform(sequence(0, 2), k ->
-        transform(sequence(-2, 2), shift ->
-            xxhash64(n, k, substr(text, greatest(k * (n div 3) + shift, 0) + 1, n div 3)))))))"""
-
-_AS_SHORTER = f"CASE WHEN few THEN array(0L) WHEN size <= {_SHORT_TEXT} THEN {_DELETIONS} ELSE {_THIRDS} END"
-_AS_LONGER = f"""
-    CASE WHEN few THEN array(0L) ELSE concat(
-        CASE WHEN size <= {_SHORT_TEXT} + 2 THEN {_DELETIONS} ELSE array() END,
-        CASE WHEN size > {_SHORT_TEXT} THEN {_THIRDS_OF_SHORTER_TEXTS} ELSE array() END) END"""
-
 
 def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """``(*block, text_a, text_b, distance)``, once for each two texts of a block at edit distance 1 or 2."""
+    """``(*block, text_a, text_b, distance)``, once for each two texts of a block at edit distance 1 or 2.
+
+    ``text_a`` is the shorter of the two, or the smaller if they are equally long.
+    """
     texts = computed_once(rows.selectExpr(*block, f"{text} AS text").distinct())
-    blocks = texts.groupBy(*block).count().where("count > 1").selectExpr(*block, f"count <= {_FEW_TEXTS} AS few")
-    texts = lookup(texts, blocks, block, "inner").withColumn("size", F.length("text"))
+    blocks = texts.groupBy(*block).count().where("count > 1").selectExpr(*block, f"count > {_FEW_TEXTS} AS crowded")
+    texts = lookup(texts, blocks, block, "inner").selectExpr(f"struct({', '.join(block)}) AS block", "text", "crowded")
+    texts, in_crowds = materialize_counted(with_unique_key(texts, "id"), "crowded")
 
-    def signed(signatures: str, name: str) -> DataFrame:
-        sign = f"explode(array_distinct({signatures})) AS sign"
-        return computed_once(texts.selectExpr(*block, f"text AS {name}", sign))
+    signed = texts.where("NOT crowded").selectExpr("id", "xxhash64(block) AS sign")
+    if in_crowds:
+        crowds = texts.where("crowded").repartition(task_count(texts), "id").selectExpr("*", "length(text) AS size")
+        signed = materialize(union_all([signed, _deletions(crowds), _thirds(crowds)]))
+    met = join_many(signed.toDF("id_a", "sign"), signed.toDF("id_b", "sign"), ["sign"]).where("id_a < id_b")
+    met = computed_once(met.select("id_a", "id_b").distinct())
 
-    met = join_many(signed(_AS_SHORTER, "text_a"), signed(_AS_LONGER, "text_b"), [*block, "sign"])
+    for side in ("a", "b"):
+        spelled = texts.selectExpr(f"id AS id_{side}", f"struct(block, length(text) AS size, text) AS {side}")
+        met = lookup(met, spelled, [f"id_{side}"], "inner")
     return (
-        met.where("length(text_a) < length(text_b) OR (length(text_a) = length(text_b) AND text_a < text_b)")
-        .selectExpr(*block, "text_a", "text_b", "levenshtein(text_a, text_b, 2) AS distance")
+        met.where("a.block = b.block")
+        .selectExpr(
+            "a.block.*",
+            "least(a, b).text AS text_a",
+            "greatest(a, b).text AS text_b",
+            "levenshtein(a.text, b.text, 2) AS distance",
+        )
         .where("distance > 0")
-        .distinct()
+    )
+
+
+def _deletions(texts: DataFrame) -> DataFrame:
+    """Delete the characters at offsets ``i`` and ``j``. An offset past the end, or ``j = i``, deletes nothing more."""
+    remainder = "concat(substr(text, 1, i), substr(text, i + 2, greatest(j - i - 1, 0)), substr(text, j + 2))"
+    return (
+        texts.where(f"size <= {_SHORT_TEXT} + 2")
+        .selectExpr("id", "text", "size", "xxhash64(block) AS seed", "explode(sequence(0, size)) AS i")
+        .selectExpr("*", "explode(sequence(i, size)) AS j")
+        .selectExpr("id", f"xxhash64(seed, {remainder}) AS sign")
+    )
+
+
+def _thirds(texts: DataFrame) -> DataFrame:
+    """Where third ``k`` of a close text of length ``n`` could stand in this one."""
+    stretch = "substr(text, greatest(k * (n div 3) + shift, 0) + 1, n div 3)"
+    return (
+        texts.where(f"size > {_SHORT_TEXT}")
+        .selectExpr("*", "explode(sequence(size - 2, size)) AS n")
+        .selectExpr("*", "explode(sequence(0, 2)) AS k")
+        .selectExpr("*", "explode(sequence(-2, 2)) AS shift")
+        .selectExpr("id", f"xxhash64(block, n, k, {stretch}) AS sign")
     )

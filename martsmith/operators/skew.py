@@ -1,8 +1,8 @@
 """Joins that spread the rows of a very common key over many tasks.
 
-A key is heavy when it has more rows than one task should take. Heavy keys are found in a sample. Their rows are
-dealt into pieces, and the matching rows of the other side are copied to every piece. The sample only decides how
-the work is shared out: the result is that of a plain join, whichever keys it finds.
+A key is heavy when it alone has more than half of a task's fair share of the rows. Heavy keys are found in a sample.
+Their rows are dealt into pieces, and the matching rows of the other side are copied to every piece. The sample only
+decides how the work is shared out: the result is that of a plain join, whichever keys it finds.
 """
 
 import math
@@ -14,28 +14,33 @@ from pyspark.sql import functions as F
 from martsmith.functions.text import quoted
 from martsmith.storage.scratch import materialize
 
+# No key with fewer rows than this is treated as heavy.
 ROWS_PER_KEY_SETTING = "spark.martsmith.rowsPerKey"
-SMALL_INPUT_SETTING = "spark.martsmith.smallInputBytes"
+_DEFAULT_ROWS_PER_KEY = 5000
 
-_DEFAULT_ROWS_PER_KEY = 50_000
-_DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
-_SAMPLED_ROWS_PER_PIECE = 100
+# The sample is sized so that such a key shows up in it this often.
+_SAMPLED_ROWS_PER_KEY = 50
 
 # Keys beyond the heaviest thousand hold under 0.1% of the rows each, and take the ordinary route.
 _MAX_HEAVY_KEYS = 1000
 
+# Pieces are hashed to tasks, so they are made smaller than a task's share to even out where they fall.
+_PIECES_PER_SHARE = 4
+
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether all the files that the frame reads come to so little that balancing would cost more than it saves."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES)))
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= limit
+    """Whether all the files that the frame reads are together within the session's broadcast threshold.
+
+    So little data is not worth balancing. A frame that multiplies its rows must be stored before it is asked about.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return size <= _broadcast_threshold(rows)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's own broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether Spark's estimate of the frame's size is within the session's broadcast threshold."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -43,18 +48,25 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows if has_small_input(rows) else materialize(rows)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to ask for where Spark must not merge partitions because their bytes understate their work."""
+    spark = rows.sparkSession
+    configured, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    return min(configured, cores) if has_small_input(rows) else max(configured, cores)
+
+
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hash of each heavy key, null included, with the number of pieces that its rows should be dealt into."""
     if has_small_input(rows):
         return {}
-    settings = rows.sparkSession.conf
-    rows_per_key = int(settings.get(ROWS_PER_KEY_SETTING, str(_DEFAULT_ROWS_PER_KEY)))
-    most_pieces = int(settings.get("spark.sql.shuffle.partitions"))
-    per_piece = min(rows_per_key, _SAMPLED_ROWS_PER_PIECE)
-    sample = rows.select(*on).sample(per_piece / rows_per_key, seed=0)
-    counts = sample.groupBy(F.xxhash64(*on)).count().where(f"count > {per_piece}")
-    heaviest = counts.orderBy(F.desc("count")).limit(_MAX_HEAVY_KEYS).collect()
-    return {key: min(math.ceil(count / per_piece), most_pieces) for key, count in heaviest}
+    rows_per_key = int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(_DEFAULT_ROWS_PER_KEY)))
+    least = min(rows_per_key, _SAMPLED_ROWS_PER_KEY)
+    sample = rows.select(*on).sample(least / rows_per_key, seed=0).selectExpr(f"{_key_hash(on)} AS key")
+    # A hash is never null, so the roll-up's null key is the size of the whole sample, and it sorts first.
+    counts = sample.rollup("key").count().where(f"count > {least}").orderBy(F.desc("count"), "key")
+    heaviest = dict(counts.take(_MAX_HEAVY_KEYS + 1))
+    limit = max(least, heaviest.pop(None, 0) / (2 * task_count(rows)))
+    return {key: math.ceil(_PIECES_PER_SHARE * count / limit) for key, count in heaviest.items() if count > limit}
 
 
 def is_among(heavy: dict[int, int], on: Sequence[str]) -> Column:
@@ -63,7 +75,7 @@ def is_among(heavy: dict[int, int], on: Sequence[str]) -> Column:
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row, or a few, per key. ``how`` is left, inner, left_semi or left_anti."""
-    heavy = {} if will_be_broadcast(table) else heavy_keys(rows, on)
+    heavy = {} if has_small_input(rows) or will_be_broadcast(table) else heavy_keys(rows, on)
     if not heavy:
         return rows.join(table, list(on), how)
     rows, table = _deal(rows, on, heavy, "_piece"), _copy(table, on, heavy, "_piece")
@@ -87,7 +99,7 @@ def not_yet_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFram
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join where either side may have many rows per key. A key heavy on both sides is cut into a grid."""
-    if will_be_broadcast(right) or will_be_broadcast(left):
+    if (has_small_input(left) and has_small_input(right)) or will_be_broadcast(right) or will_be_broadcast(left):
         return left.join(right, list(on))
     heavy_left, heavy_right = heavy_keys(left, on), heavy_keys(right, on)
     if heavy_left:
@@ -98,6 +110,10 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.join(right, [*on, *grid]).drop(*grid)
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key = f"struct({', '.join(map(quoted, keys.columns))}) AS _key"
     keys = keys if will_be_broadcast(keys) else keys.distinct()

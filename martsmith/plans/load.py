@@ -93,12 +93,8 @@ def load_report(spark: SparkSession, config: Config) -> DataFrame:
 
 
 def _private_session(spark: SparkSession, target: Target) -> SparkSession:
-    """A session with the caller's settings, so that a target's views and ANSI mode never leak into the caller's."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for setting, value in spark.conf.getAll.items():
-        if inherited.get(setting) != value:
-            session.conf.set(setting, value)
+    """A copy of the caller's session, with its settings and functions, that a target's views and ANSI mode stay in."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set("spark.sql.caseSensitive", "false")
     if target.ansi is not None:
         session.conf.set("spark.sql.ansi.enabled", target.ansi)

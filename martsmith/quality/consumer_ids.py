@@ -11,6 +11,7 @@ from martsmith.concurrency import run_together
 from martsmith.feeds import CONSUMER_FEEDS, consumer_ids, read_table, table_path
 from martsmith.functions.text import ascii_upper
 from martsmith.operators.reshape import tagged
+from martsmith.operators.sketches import partial_sketches
 from martsmith.storage.scratch import new_folder
 from martsmith.storage.tables import StoredTable
 
@@ -62,19 +63,25 @@ def frequent_ids(feeds: Mapping[str, DataFrame], share: float = 0.005) -> DataFr
     Each feed is read once into a sketch of fixed size; no ids are shuffled.
     """
     candidates = int(2 / share)
-    sketch = f"approx_top_k(consumer_id, {candidates}, {max(_TRACKED_IDS, 25 * candidates)}) AS top"
-    tops = tagged({feed: ids.selectExpr("count(*) AS feed_rows", sketch) for feed, ids in feeds.items()}, "feed")
-    return (
-        tops.selectExpr("feed", "feed_rows", "inline(top)")
-        .where(f"count >= {0.75 * share!r}d * feed_rows")
-        .selectExpr("feed", "item AS consumer_id", "feed_rows", "count AS row_estimate")
+    tracked = max(_TRACKED_IDS, 25 * candidates)
+    summary = ("count(*) AS rows", f"approx_top_k_accumulate(consumer_id, {tracked}) AS sketch")
+    parts = tagged({feed: partial_sketches(ids, *summary) for feed, ids in feeds.items()}, "feed")
+    merged = parts.groupBy("feed").agg(
+        F.expr("sum(rows) AS feed_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
+    tops = merged.selectExpr("feed", "feed_rows", f"inline(approx_top_k_estimate(sketch, {candidates}))")
+    reported = tops.where(f"count >= {0.75 * share!r}d * feed_rows")
+    return reported.selectExpr("feed", "item AS consumer_id", "feed_rows", "count AS row_estimate")
 
 
 def id_sketches(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """One theta sketch of the non-null ids per feed."""
-    sketch = f"theta_sketch_agg(xxhash64(consumer_id), {_THETA_LOG_SIZE}) AS sketch"
-    return tagged({feed: ids.dropna().selectExpr(sketch) for feed, ids in feeds.items()}, "feed")
+
+    def sketch(ids: DataFrame) -> DataFrame:
+        parts = partial_sketches(ids.dropna(), f"theta_sketch_agg(xxhash64(consumer_id), {_THETA_LOG_SIZE}) AS sketch")
+        return parts.selectExpr(f"theta_union_agg(sketch, {_THETA_LOG_SIZE}) AS sketch")
+
+    return tagged({feed: sketch(ids) for feed, ids in feeds.items()}, "feed")
 
 
 def overlaps(sketches: DataFrame, feeds: list[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.plans.retail import retail_config
@@ -60,8 +59,9 @@ def partitioned_snapshot_write(
 def staged_parquet_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stage the registration updates by day of delivery and read the newest, taking its date from the folder name."""
     staging = StagingArea(spark, work_dir or new_folder(spark, "staging"))
-    staging.backfill("CP_UPDATES", read_table(spark, data_dir, "registration_updates"), "file_date")
-    return staging.read("CP_UPDATES")
+    updates = read_table(spark, data_dir, "registration_updates")
+    staging.backfill("CP_UPDATES", updates, "file_date")
+    return staging.read("CP_UPDATES") if staging.date_in_force("CP_UPDATES") else _no_snapshot(updates)
 
 
 def snapshot_history_read(
@@ -77,7 +77,7 @@ def snapshot_history_read(
     staging.backfill("CP_UPDATES", updates, "file_date")
     day = staging.date_in_force("CP_UPDATES", on)
     if day is None:
-        snapshot = updates.drop("file_date").select("*", F.lit(on).alias("ins_dt")).limit(0)
+        snapshot = _no_snapshot(updates)
     else:
         delivery = updates.where(f"file_date = DATE '{day}'").drop("file_date").distinct()
         staging.write("CP_UPDATES", delivery, day, keep_history=True)
@@ -85,6 +85,10 @@ def snapshot_history_read(
     return snapshot.selectExpr("*", f"{len(staging.load_dates('CP_UPDATES'))}L AS snapshot_count")
 
 
+def _no_snapshot(updates: DataFrame) -> DataFrame:
+    return updates.selectExpr("*", "file_date AS ins_dt").drop("file_date").limit(0)
+
+
 def _stage_one(spark: SparkSession, data_dir: str, work_dir: str | None, feed: str, load_date: date) -> DataFrame:
     config = retail_config(spark, data_dir, work_dir).covering(stage=[feed])
     stage_feeds(spark, config, load_date)

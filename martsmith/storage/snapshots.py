@@ -42,6 +42,7 @@ class StagingArea:
         """
         if not allow_empty and rows.isEmpty():
             raise EmptyDeliveryError(f"Feed {feed} delivered no rows for {load_date}; its snapshot stays as it is")
+        self._check_is_ours(feed)
         stamped = stamp(rows, load_date)
         if keep_history:
             stamped.drop(LOAD_DATE_COLUMN).write.parquet(self._day_folder(feed, load_date), mode="overwrite")
@@ -51,6 +52,7 @@ class StagingArea:
 
     def backfill(self, feed: str, rows: DataFrame, date_column: str) -> None:
         """Store many snapshots in one pass, dated by ``date_column``. Dates without rows stay as they were."""
+        self._check_is_ours(feed)
         seen = Observation()
         load_day = F.expr(f"coalesce({date_column}, raise_error('{date_column} must not be null'))")
         dated = rows.withColumn(LOAD_DATE_COLUMN, load_day).drop(*{date_column} - {LOAD_DATE_COLUMN})
@@ -81,6 +83,13 @@ class StagingArea:
         schema = StructType.fromJson(files.read_record(self.spark, f"{folder}/{_MARKER}"))
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{feed}").parquet(folder)
 
+    def _check_is_ours(self, feed: str) -> None:
+        """Guard against a mistyped root: Spark may only overwrite a folder that holds nothing but snapshots."""
+        names = files.list_names(self.spark, f"{self.root}/{feed}")
+        foreign = [name for name in names if not name.startswith((f"{LOAD_DATE_COLUMN}=", "_SUCCESS", "_temporary"))]
+        if foreign:
+            raise FileExistsError(f"{self.root}/{feed} holds {foreign[0]}, which is not part of a snapshot")
+
     def _day_folder(self, feed: str, day: date) -> str:
         return f"{self.root}/{feed}/{LOAD_DATE_COLUMN}={day.isoformat()}"
 

@@ -41,6 +41,7 @@ class StoredTable:
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
+    _listed: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         return self._latest().number > 0
@@ -53,7 +54,7 @@ class StoredTable:
         latest = self._latest()
         if latest.number == 0:
             raise LookupError(f"No table has been stored at {self.path}")
-        return self._scan(latest).drop("_file")
+        return self._current(latest).drop("_file")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's only rows, and their schema its schema."""
@@ -90,7 +91,7 @@ class StoredTable:
         if folders:
             keys = self._scan(_Commit(schema=schema, folders=added)).select(*on)
             keys = keys if delete is None else keys.union(delete.select(*on))
-            stored = self._scan(latest)
+            stored = self._current(latest)
             hits = having_keys(stored.where(within).select(*on, "_file"), keys)
             touched = [row["_file"] for row in hits.select("_file").distinct().collect()]
             if touched:
@@ -135,6 +136,13 @@ class StoredTable:
         rows.write.parquet(self._folder(name), partitionBy=list(self.partition_by) or None)
         return name
 
+    def _current(self, latest: _Commit) -> DataFrame:
+        """The scan of a commit is kept until the next, because listing many partitions takes a job of its own."""
+        if latest.number not in self._listed:
+            self._listed.clear()
+            self._listed[latest.number] = self._scan(latest)
+        return self._listed[latest.number]
+
     def _scan(self, commit: _Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")

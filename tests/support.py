@@ -14,12 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martsmith.feeds import SCHEMAS
-from martsmith.operators.skew import ROWS_PER_KEY_SETTING, SMALL_INPUT_SETTING
+from martsmith.operators.skew import ROWS_PER_KEY_SETTING
 
 # Settings under which a few rows are treated like a large, lopsided table: nothing is broadcast, partitions are not
-# merged, and a key with more than a handful of rows is split.
+# merged, and a key with a large share of the rows is split even if those are only a handful.
 LARGE_DATA_SETTINGS = {
-    SMALL_INPUT_SETTING: "0",
     ROWS_PER_KEY_SETTING: "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -8,7 +8,7 @@ from martsmith.definitions import definition
 from martsmith.feeds import CONSUMER_FEEDS, read_table
 from martsmith.quality import consumer_ids
 from martsmith.reports import estimates
-from tests.support import rows_of, run_sql, sample_data
+from tests.support import rows_of, run_sql, sample_data, write_tables
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -84,3 +84,9 @@ def test_the_sample_holds_all_rows_of_a_twentieth_of_the_consumers(spark, tmp_pa
     ids = [row[0] for row in chosen]
     source, copy = (read_table(spark, folder, "transaction_sync") for folder in (data_dir, str(tmp_path)))
     assert rows_of(copy) == rows_of(source.where(source.cust_id.isin(ids)))
+
+
+def test_empty_feeds_have_no_hot_keys_and_share_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path, receipt_deltas=[{"cust_id": "a"}])
+    assert rows_of(consumer_ids.hot_join_keys(spark, data_dir)) == {("OL", "a", 1, 1): 1}
+    assert rows_of(consumer_ids.feed_overlap_estimate(spark, data_dir).select("shared_consumers")) == {(0,): 6}

@@ -65,7 +65,7 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of):
 
 
 def test_hot_keys_are_found_without_shuffling_ids(plan_of):
-    assert "hashpartitioning" not in plan_of(hot_join_keys)
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan_of(hot_join_keys))) == {"_merger", "feed"}
 
 
 def test_the_load_date_defaults_to_one_value_for_today(spark):

@@ -52,3 +52,11 @@ def test_a_half_written_snapshot_is_never_read(spark, staging):
     with pytest.raises(PySparkException):
         staging.write("F", breaks_midway, DAY_2, keep_history=True)
     assert rows_of(staging.read("F")) == {(1, DAY_1): 1}
+
+
+def test_a_folder_with_other_content_is_never_overwritten(spark, staging, tmp_path):
+    (tmp_path / "F").mkdir()
+    (tmp_path / "F" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        staging.write("F", frame(spark, "n int", [(1,)]), DAY_1)
+    assert (tmp_path / "F" / "notes.txt").read_text() == "keep"
