@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from martsmith.operators.reshape import first_rows, stamp
+from martsmith.plans.checks import check_report
 from martsmith.plans.config import Config, load_config
 from martsmith.plans.load import load_report, load_targets, target_rows
 from martsmith.plans.refresh import refresh
@@ -31,6 +32,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     config: Config = options.config.covering(load=options.names or options.config.load)
     load_targets(spark, config, options.date or date.max)
     load_report(spark, config).show(len(config.load), truncate=False)
+    if config.checks:
+        check_report(spark, config).show(sum(map(len, config.checks.values())), truncate=False)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -23,5 +23,9 @@ class Connection:
 
     def connector_options(self) -> dict[str, str]:
         self.check_secrets()
-        plain = {name: str(value).lower() if isinstance(value, bool) else str(value) for name, value in self.options.items()}
+        plain = {name: _as_text(value) for name, value in self.options.items()}
         return plain | {option: os.environ[variable] for option, variable in self.secrets.items()}
+
+
+def _as_text(value: object) -> str:
+    return str(value).lower() if isinstance(value, bool) else str(value)

@@ -10,6 +10,9 @@ LOAD_DATE = date(2024, 2, 1)
 # Jobs that build a table and then update it split the deliveries here; models learn from what lies before.
 CUTOVER_DATE = date(2024, 1, 1)
 
+# A transaction is late if the database wrote it more than this long after the purchase.
+LATE_AFTER_HOURS = 24
+
 _REGISTRATION = (
     "regis_cnsm_id string, regis_cty_code string, regis_id string, regis_lty_id string, regis_date string, "
     "regis_channel string, regis_gender string, regis_city string"

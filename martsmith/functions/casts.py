@@ -10,6 +10,14 @@ NUMBER = r"\A *([+-]?[0-9]+)(?:[.]([0-9]*))? *\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONEY = r"\A-?[0-9]{1,10}(?:[.][0-9]{1,2})?\z"
 
+# Other spellings whose meaning is beyond doubt, each with what it is rewritten to.
+_DATE_REPAIRS = {
+    r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z": "$3-$2-$1",
+    r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z": "$1-$2-$3",
+    r"-([0-9])(?![0-9])": "-0$1",
+}
+_MONEY_REPAIRS = {r"\A[¤$€£] *": "", r",([0-9]{1,2})\z": ".$1"}
+
 
 def _whole_number(text: str, sql_type: str) -> str:
     return f"try_cast(nullif(regexp_extract({text}, r'{NUMBER}', 1), '') AS {sql_type})"
@@ -19,6 +27,13 @@ def _if_spelled(text: str, pattern: str, sql_type: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {sql_type}) END"
 
 
+def _rewritten(text: str, repairs: dict[str, str]) -> str:
+    text = f"trim({text})"
+    for pattern, replacement in repairs.items():
+        text = f"regexp_replace({text}, r'{pattern}', '{replacement}')"
+    return text
+
+
 def lenient_int(text: str, sql_type: str = "int") -> Column:
     """The whole part of a decimal number: ``' 007'`` is 7 and ``'-12.7'`` is -12. Words and overflow give null."""
     return F.expr(_whole_number(text, sql_type))
@@ -34,6 +49,16 @@ def money(text: str) -> Column:
     return F.expr(_if_spelled(text, MONEY, "decimal(12,2)"))
 
 
+def repaired_date(text: str) -> Column:
+    """``iso_date`` that also reads padded text, ``dd/MM/yyyy``, ``yyyyMMdd`` and ``yyyy-M-d``."""
+    return iso_date(_rewritten(text, _DATE_REPAIRS))
+
+
+def repaired_money(text: str) -> Column:
+    """``money`` that also reads padded text, a leading currency sign and a decimal comma. Nothing is rounded."""
+    return money(_rewritten(text, _MONEY_REPAIRS))
+
+
 # The same casts for configured SQL: function name, result type and body.
 _SQL_FUNCTIONS = {
     "lenient_smallint": ("smallint", _whole_number("text", "smallint")),

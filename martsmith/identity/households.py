@@ -8,7 +8,8 @@ from martsmith.functions.text import ascii_lower
 from martsmith.operators.graphs import connected_components, star_links
 from martsmith.operators.reshape import union_all
 from martsmith.operators.similarity import close_texts
-from martsmith.operators.skew import computed_once, join_many, lookup
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import join_many, lookup
 
 
 def find_households(registrations: DataFrame, documents: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.feeds import PLACEHOLDER_CARD, PLACEHOLDER_POSTCODE, WALK_IN_CONSUMER, read_table
-from martsmith.functions.casts import iso_date, lenient_int
+from martsmith.functions.casts import iso_date, lenient_int, repaired_date
 from martsmith.functions.measures import commonest
 from martsmith.functions.text import loose_text
 from martsmith.mart.addresses import latest_addresses
 from martsmith.operators.graphs import connected_components, star_links
 from martsmith.operators.keys import with_stable_key
-from martsmith.operators.skew import computed_once, lookup
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize, new_folder
 from martsmith.storage.tables import StoredTable
 
@@ -36,11 +37,10 @@ def person_facts(registrations: DataFrame, documents: DataFrame) -> DataFrame:
     homes = latest_addresses(documents, "street", "postcode").select(
         F.expr("cust_id AS regis_cnsm_id"), F.concat(postcode, F.lit("/"), loose_text("street")).alias("home")
     )
-    day_first = r"regexp_replace(trim(child_dob), r'\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z', '$3-$2-$1')"
     facts = lookup(registrations, homes, ["regis_cnsm_id"]).select(
         loose_text("regis_cnsm_id").alias("person"),
         lenient_int("regis_id").cast("string").alias("number"),
-        iso_date(day_first).cast("string").alias("child"),
+        repaired_date("child_dob").cast("string").alias("child"),
         F.nullif(loose_text("regis_lty_id"), F.lit(PLACEHOLDER_CARD.lower())).alias("card"),
         "home",
     )

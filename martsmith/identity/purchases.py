@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from martsmith.feeds import read_table
 from martsmith.functions.casts import iso_date, money
+from martsmith.incremental.receipts import last_lines
 from martsmith.operators.graphs import find_roots
-from martsmith.operators.ordered import OrderedGroups
-from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import computed_once, lookup
+from martsmith.operators.ordered import LastBefore, OrderedGroups, TotalBefore
+from martsmith.operators.reshape import tagged, union_all
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize
 
+_PURCHASE = ["cust_id", "amount", "day"]
 
-def match_receipts(lines: DataFrame, transactions: DataFrame, max_days: int = 1) -> DataFrame:
-    """For each new receipt, its consumer's transactions of that amount within ``max_days``: how many, and the nearest.
 
-    Both sides are reduced to one row per consumer, amount and day before they meet, so a shared account with one
-    popular price stays cheap. The receipts then look up the outcome for their day.
-    """
-    key = ["cust_id", "amount", "day"]
+def match_receipts(lines: DataFrame, transactions: DataFrame, max_days: int = 1) -> DataFrame:
+    """For each new receipt, its consumer's transactions of that amount within ``max_days``: how many, and the nearest."""
     receipts = lines.where("change_type = 'NEW'").select(
         "file_name",
         "line_no",
@@ -28,17 +27,7 @@ def match_receipts(lines: DataFrame, transactions: DataFrame, max_days: int = 1)
         iso_date("receipt_date").alias("day"),
     )
     receipts = computed_once(receipts.distinct())
-    nearby = receipts.select(*key).dropna().distinct().selectExpr(
-        "*", f"explode(sequence(-{max_days}, {max_days})) AS shift"
-    )
-    daily = transactions.groupBy("cust_id", "amount", F.expr("CAST(create_time AS date) AS txn_date")).agg(
-        F.expr("count(*) AS transactions"), F.expr("min(app_transaction_id) AS app_transaction_id")
-    )
-    met = daily.join(nearby.withColumn("txn_date", F.expr("date_add(day, shift)")), ["cust_id", "amount", "txn_date"])
-    candidates = met.groupBy(*key).agg(
-        F.expr("sum(transactions) AS candidates"), F.expr("min(struct(abs(shift), app_transaction_id, shift)) AS best")
-    )
-    return lookup(receipts, candidates, key).selectExpr(
+    return lookup(receipts, _candidates(receipts, transactions, max_days), _PURCHASE).selectExpr(
         "file_name",
         "line_no",
         "receipt_id",
@@ -60,9 +49,8 @@ def find_repeats(transactions: DataFrame, max_seconds: int = 60) -> DataFrame:
     is_repeat = f"create_time <= previous_time + INTERVAL {max_seconds} SECONDS"
     runs = (
         OrderedGroups.of(purchases, ["cust_id", "store_code", "amount"], ["create_time", "app_transaction_id"])
-        .last_before("previous_time", "create_time")
-        .total_before("place", "1")
-        .last_before("original", f"if({is_repeat}, NULL, struct(app_transaction_id, place))")
+        .add(previous_time=LastBefore("create_time"), place=TotalBefore("1"))
+        .add(original=LastBefore(f"if({is_repeat}, NULL, struct(app_transaction_id, place))"))
     )
     return runs.rows().where(is_repeat).selectExpr(
         "app_transaction_id",
@@ -73,6 +61,25 @@ def find_repeats(transactions: DataFrame, max_seconds: int = 60) -> DataFrame:
     )
 
 
+def distinct_purchases(transactions: DataFrame, lines: DataFrame, max_days: int = 1) -> DataFrame:
+    """Both sales feeds as one, less repeated postings, superseded and voided receipts, and receipts that the tills have.
+
+    A receipt is taken to be a till's purchase if consumer and amount agree and the days are at most ``max_days`` apart.
+    """
+    repeats = computed_once(find_repeats(transactions).select("app_transaction_id"))
+    posted = transactions.join(repeats, "app_transaction_id", "left_anti")
+    receipts = computed_once(last_lines(lines).where("NOT is_void").withColumnRenamed("receipt_date", "day"))
+    unposted = lookup(receipts, _candidates(receipts, transactions, max_days), _PURCHASE, "left_anti")
+    shared = ("cust_id", "store_code", "amount")
+    feeds = {
+        "SB": posted.selectExpr(
+            "CAST(app_transaction_id AS string) AS txn_ref", "CAST(create_time AS date) AS txn_date", *shared
+        ),
+        "OL": unposted.selectExpr("receipt_id AS txn_ref", "day AS txn_date", *shared),
+    }
+    return tagged(feeds, "source_feed")
+
+
 def trace_chains(transactions: DataFrame) -> DataFrame:
     """Each transaction with the row at which its chain of parents ends, its distance from it, and the chain's net.
 
@@ -116,6 +123,30 @@ def repeated_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_repeats(read_table(spark, data_dir, "transaction_sync"))
 
 
+def distinct_purchase_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase and refund of either feed once, for revenue figures that count nothing twice."""
+    transactions = read_table(spark, data_dir, "transaction_sync")
+    return distinct_purchases(transactions, read_table(spark, data_dir, "receipt_deltas"))
+
+
 def transaction_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace refunds and amendments to the original purchase, telling whole chains from broken and looping ones."""
     return trace_chains(read_table(spark, data_dir, "transaction_sync"))
+
+
+def _candidates(receipts: DataFrame, transactions: DataFrame, max_days: int) -> DataFrame:
+    """For each consumer, amount and day of the receipts that has transactions nearby: their number and the ``best``.
+
+    Both sides are reduced to one row per consumer, amount and day before they meet, so a shared account with one
+    popular price stays cheap.
+    """
+    nearby = receipts.select(*_PURCHASE).dropna().distinct().selectExpr(
+        "*", f"explode(sequence(-{max_days}, {max_days})) AS shift"
+    )
+    daily = transactions.groupBy("cust_id", "amount", F.expr("CAST(create_time AS date) AS txn_date")).agg(
+        F.expr("count(*) AS transactions"), F.expr("min(app_transaction_id) AS app_transaction_id")
+    )
+    met = daily.join(nearby.withColumn("txn_date", F.expr("date_add(day, shift)")), ["cust_id", "amount", "txn_date"])
+    return met.groupBy(*_PURCHASE).agg(
+        F.expr("sum(transactions) AS candidates"), F.expr("min(struct(abs(shift), app_transaction_id, shift)) AS best")
+    )

@@ -9,7 +9,8 @@ from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.mart.members import MEMBER_COLUMNS, registration_members
 from martsmith.operators.keys import highest_key, lowest_keys, with_dimension_key, with_unique_key
 from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import computed_once, lookup
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import new_folder
 from martsmith.storage.tables import StoredTable
 

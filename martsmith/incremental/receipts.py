@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martsmith.concurrency import run_together
 from martsmith.feeds import CUTOVER_DATE, read_table
 from martsmith.functions.casts import iso_date, money
-from martsmith.operators.skew import computed_once
+from martsmith.operators.sizes import computed_once
 from martsmith.storage.scratch import new_folder
 from martsmith.storage.tables import StoredTable
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from martsmith.feeds import CUTOVER_DATE, read_table
 from martsmith.functions.measures import total
 from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import computed_once, having_keys, lookup
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import having_keys, lookup
 from martsmith.plans.retail import retail_config
 from martsmith.sources.relational import RelationalSource
 from martsmith.storage.scratch import materialize, new_folder

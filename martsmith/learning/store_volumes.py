@@ -20,6 +20,10 @@ _SHARE_WEEKS = 26
 # A store's own weekday pattern counts as much as the chain's once it rests on this many purchases.
 _PATTERN_PRIOR = 500
 
+# A day is unusual if it is off by this many standard deviations of chance, and also by this factor.
+_ALERT_DEVIATIONS = 4
+_ALERT_FACTOR = 1.5
+
 
 def daily_purchases(transactions: DataFrame) -> DataFrame:
     usable = transactions.where("store_code IS NOT NULL AND create_time IS NOT NULL AND amount > 0")
@@ -57,6 +61,20 @@ def forecast_volumes(daily: DataFrame, start: date, weeks: int = 4) -> DataFrame
     )
 
 
+def with_volume_status(days: DataFrame) -> DataFrame:
+    """Add ``status``, which is low, high or usual, to rows with an ``actual_count`` and a ``forecast_count``.
+
+    Two conditions must both hold, because chance alone can double a small store's day, while a large store misses its
+    forecast by far more than chance on any day. Square roots give counts of any size the same spread (Anscombe, 1948).
+    """
+    deviation = "2 * (sqrt(actual_count + 0.375) - sqrt(forecast_count + 0.375)) AS deviation"
+    status = f"""
+        CASE WHEN deviation < -{_ALERT_DEVIATIONS} AND actual_count * {_ALERT_FACTOR} < forecast_count THEN 'low'
+             WHEN deviation > {_ALERT_DEVIATIONS} AND actual_count > forecast_count * {_ALERT_FACTOR} THEN 'high'
+             ELSE 'usual' END AS status"""
+    return days.selectExpr("*", deviation).selectExpr("*", status)
+
+
 def store_volume_forecast(spark: SparkSession, data_dir: str, start: date = CUTOVER_DATE) -> DataFrame:
     """Forecast four weeks for every store with a history, beside the purchases that each day really had."""
     daily = materialize(daily_purchases(read_table(spark, data_dir, "transaction_sync")))
@@ -65,6 +83,11 @@ def store_volume_forecast(spark: SparkSession, data_dir: str, start: date = CUTO
     )
 
 
+def load_volume_alerts(spark: SparkSession, data_dir: str, start: date = CUTOVER_DATE) -> DataFrame:
+    """Grade each store's days against the forecast. Low days point to a lost delivery, high ones to a doubled one."""
+    return with_volume_status(store_volume_forecast(spark, data_dir, start))
+
+
 def _weekly_level(weekly: list[int], weeks: int) -> float:
     """The middle of three guesses: the last week, the usual recent week, and the same weeks a year ago.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.concurrency import run_together
 from martsmith.feeds import LOAD_DATE
+from martsmith.plans.checks import check_report
 from martsmith.plans.config import Config
 from martsmith.plans.load import load_report, load_targets, read_target, target_rows
 from martsmith.plans.refresh import refresh
@@ -24,6 +25,16 @@ def load_mart_targets(
     return load_report(spark, config)
 
 
+def checked_mart_load(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
+) -> DataFrame:
+    """Rebuild the mart, publishing each table only once it has passed its checks, and report what they found."""
+    config = retail_config(spark, data_dir, work_dir, "split_extracts", "checked_targets")
+    stage_feeds(spark, config, load_date)
+    load_targets(spark, config)
+    return check_report(spark, config)
+
+
 def registration_dim(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
 ) -> DataFrame:
@@ -46,6 +57,22 @@ def child_dim(
     return _rebuild(spark, config.covering(stage=["CP"], load=["CHILD_DIM"]), load_date)
 
 
+def store_dim(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
+) -> DataFrame:
+    """Rebuild the store dimension: each store of either sales feed with its market and a key that survives reloads."""
+    config = retail_config(spark, data_dir, work_dir, "split_extracts", "stores_and_dates")
+    return _rebuild(spark, config.covering(stage=config.stage, load=["STORE_DIM"]), load_date)
+
+
+def date_dim(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
+) -> DataFrame:
+    """Rebuild the date dimension: every day of each year in which the fact has a row."""
+    config = retail_config(spark, data_dir, work_dir, "split_extracts", "stores_and_dates")
+    return _rebuild(spark, config.covering(stage=config.stage, load=["DATE_DIM"]), load_date)
+
+
 def retail_txn_fact(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
 ) -> DataFrame:

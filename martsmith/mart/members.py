@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from martsmith.functions.casts import lenient_int
 from martsmith.operators.reshape import LOAD_DATE_COLUMN
-from martsmith.operators.skew import computed_once, join_many
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import join_many
 
 REGISTRATION_COLUMNS = (
     "cnsm_id", "cty_code", "regis_id", "regis_date", "lty_id", "regis_channel", "regis_gender", "regis_city"

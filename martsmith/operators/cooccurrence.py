@@ -8,7 +8,8 @@ per pair then restores the group that was set aside. What remains is paired in t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.skew import computed_once, lookup, task_count
+from martsmith.operators.sizes import computed_once, task_count
+from martsmith.operators.skew import lookup
 
 _TILE_WIDTH = 512
 

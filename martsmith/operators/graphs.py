@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import computed_once, lookup
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize_counted
 
 

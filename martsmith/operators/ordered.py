@@ -5,14 +5,15 @@ are cut into consecutive slices by range partitioning; the window runs inside ea
 slice carries the result over into the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import heavy_keys, is_among, task_count
+from martsmith.operators.sizes import task_count
+from martsmith.operators.skew import heavy_keys, is_among
 from martsmith.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -23,9 +24,36 @@ def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(task_count(rows), *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def _stored_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The slices, each placed in a task of its own. Hashing them to tasks would put several in one."""
-    return materialize(slice_in_order(rows, order)).repartitionById(task_count(rows), SLICE)
+@dataclass(frozen=True)
+class LastBefore:
+    """The last non-null ``value`` among the earlier rows of the group."""
+
+    value: str
+
+    def over(self, values: Column, earlier: WindowSpec) -> Column:
+        return F.last(values, ignorenulls=True).over(earlier)
+
+    def of_slice(self, order: Sequence[str]) -> Column:
+        return F.max_by(F.expr(self.value), F.when(F.expr(self.value).isNotNull(), F.struct(*order)))
+
+    def combine(self, *nearest_first: Column) -> Column:
+        return F.coalesce(*nearest_first)
+
+
+@dataclass(frozen=True)
+class TotalBefore:
+    """The sum of the whole number ``value`` over the earlier rows of the group, which is 0 for the first row."""
+
+    value: str
+
+    def over(self, values: Column, earlier: WindowSpec) -> Column:
+        return F.sum(values).over(earlier)
+
+    def of_slice(self, order: Sequence[str]) -> Column:
+        return F.sum(F.expr(self.value))
+
+    def combine(self, *nearest_first: Column) -> Column:
+        return sum(F.coalesce(part, F.lit(0)) for part in nearest_first)
 
 
 @dataclass(frozen=True)
@@ -36,64 +64,53 @@ class OrderedGroups:
     order: Sequence[str]
     whole: DataFrame | None
     sliced: DataFrame | None
+    slices_are_placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """With an empty ``by``, all rows form one group, which is always sliced."""
         if not by:
-            return cls(by, order, None, _stored_slices(rows, order))
+            return cls(by, order, None, materialize(slice_in_order(rows, order)))
         heavy = heavy_keys(rows, by)
         if not heavy:
             return cls(by, order, rows, None)
         is_heavy = is_among(heavy, by)
-        return cls(by, order, rows.where(~is_heavy), _stored_slices(rows.where(is_heavy), [*by, *order]))
-
-    def last_before(self, name: str, value: str) -> "OrderedGroups":
-        """Add the last non-null ``value`` among the earlier rows of the group."""
-        place = f"CASE WHEN ({value}) IS NOT NULL THEN struct({', '.join(self.order)}) END"
-        summary = F.expr(f"max_by({value}, {place})")
-        return self._scan(name, F.expr(value), lambda v: F.last(v, ignorenulls=True), summary, F.coalesce)
+        return cls(by, order, rows.where(~is_heavy), materialize(slice_in_order(rows.where(is_heavy), [*by, *order])))
 
-    def total_before(self, name: str, value: str) -> "OrderedGroups":
-        """Add the sum of the whole number ``value`` over the earlier rows of the group, which is 0 for the first."""
-
-        def add(*parts: Column) -> Column:
-            return sum(F.coalesce(part, F.lit(0)) for part in parts)
-
-        return self._scan(name, F.expr(value), F.sum, F.expr(f"sum({value})"), add)
+    def add(self, **columns: LastBefore | TotalBefore) -> "OrderedGroups":
+        """Add running columns. They can build on the columns of earlier calls, but not on each other."""
+        whole = None if self.whole is None else self._add_to_whole(columns)
+        sliced = None if self.sliced is None else self._add_to_slices(columns)
+        return replace(self, whole=whole, sliced=sliced, slices_are_placed=True)
 
     def rows(self) -> DataFrame:
         return union_all(part.drop(SLICE) for part in (self.whole, self.sliced) if part is not None)
 
-    def _scan(
-        self,
-        name: str,
-        value: Column,
-        aggregate: Callable[[Column], Column],
-        summary: Column,
-        combine: Callable[..., Column],
-    ) -> "OrderedGroups":
-        def earlier(of: Column, by: Sequence[str], order: Sequence[str]) -> Column:
-            window = Window.partitionBy(*by).orderBy(*order)
-            return aggregate(of).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-        whole, sliced = self.whole, self.sliced
-        if whole is not None:
-            whole = whole.withColumn(name, combine(earlier(value, self.by, self.order)))
-        if sliced is not None:
-            part = [SLICE, *self.by]
-            summaries = sliced.groupBy(*part).agg(summary.alias("_summary"))
-            carried = summaries.select(
-                F.struct(*part).alias("_part"), earlier(F.col("_summary"), self.by, [SLICE]).alias("_carried")
-            )
-            # There is at most one summary per slice plus one per heavy key, so the broadcast has a fixed bound.
-            sliced = (
-                sliced.withColumn("_part", F.struct(*part))
-                .join(F.broadcast(carried), "_part")
-                .withColumn(name, combine(earlier(value, part, self.order), F.col("_carried")))
-                .drop("_part", "_carried")
-            )
-        return replace(self, whole=whole, sliced=sliced)
+    def _add_to_whole(self, columns: Mapping[str, LastBefore | TotalBefore]) -> DataFrame:
+        earlier = _earlier_rows(self.by, self.order)
+        return self.whole.withColumns(
+            {name: running.combine(running.over(F.expr(running.value), earlier)) for name, running in columns.items()}
+        )
+
+    def _add_to_slices(self, columns: Mapping[str, LastBefore | TotalBefore]) -> DataFrame:
+        part = [SLICE, *self.by]
+        summaries = self.sliced.groupBy(*part).agg(
+            *(running.of_slice(self.order).alias(name) for name, running in columns.items())
+        )
+        earlier_slices = _earlier_rows(self.by, [SLICE])
+        carried = F.struct(*(running.over(F.col(name), earlier_slices).alias(name) for name, running in columns.items()))
+        summaries = summaries.select(F.struct(*part).alias("_part"), carried.alias("_carried"))
+
+        # Each slice gets a task of its own, which hashing would not ensure.
+        rows = self.sliced if self.slices_are_placed else self.sliced.repartitionById(task_count(self.sliced), SLICE)
+        # There is at most one summary per slice plus one per heavy key, so the broadcast has a fixed bound.
+        rows = rows.withColumn("_part", F.struct(*part)).join(F.broadcast(summaries), "_part")
+        earlier = _earlier_rows(part, self.order)
+        completed = {
+            name: running.combine(running.over(F.expr(running.value), earlier), F.col("_carried")[name])
+            for name, running in columns.items()
+        }
+        return rows.withColumns(completed).drop("_part", "_carried")
 
 
 def as_of_join(
@@ -112,5 +129,9 @@ def as_of_join(
         usable.selectExpr(on, time, "false AS _is_event", f"struct({', '.join(payload)}) AS _version"),
     ])
     ordered = OrderedGroups.of(timeline, [on], [time, "_is_event", "_version", event_id])
-    matched = ordered.last_before("_in_force", "_version").rows()
+    matched = ordered.add(_in_force=LastBefore("_version")).rows()
     return matched.where("_is_event").select(*events.columns, *(f"_in_force.{name}" for name in payload))
+
+
+def _earlier_rows(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

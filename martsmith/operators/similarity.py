@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from martsmith.operators.keys import with_unique_key
 from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import computed_once, join_many, lookup, task_count
+from martsmith.operators.sizes import computed_once, task_count
+from martsmith.operators.skew import join_many, lookup
 from martsmith.storage.scratch import materialize, materialize_counted
 
 _FEW_TEXTS = 24

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import quoted
-from martsmith.storage.scratch import materialize
+from martsmith.operators.sizes import has_small_input, task_count, will_be_broadcast
 
 # No key with fewer rows than this is treated as heavy.
 ROWS_PER_KEY_SETTING = "spark.martsmith.rowsPerKey"
@@ -28,33 +28,6 @@ _MAX_HEAVY_KEYS = 1000
 _PIECES_PER_SHARE = 4
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all the files that the frame reads are together within the session's broadcast threshold.
-
-    So little data is not worth balancing. A frame that multiplies its rows must be stored before it is asked about.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= _broadcast_threshold(rows)
-
-
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's broadcast threshold."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows)
-
-
-def computed_once(rows: DataFrame) -> DataFrame:
-    """Store a result that is used several times, or whose true size decides a join, unless it is cheap to redo."""
-    return rows if has_small_input(rows) else materialize(rows)
-
-
-def task_count(rows: DataFrame) -> int:
-    """How many tasks to ask for where Spark must not merge partitions because their bytes understate their work."""
-    spark = rows.sparkSession
-    configured, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    return min(configured, cores) if has_small_input(rows) else max(configured, cores)
-
-
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hash of each heavy key, null included, with the number of pieces that its rows should be dealt into."""
     if has_small_input(rows):
@@ -110,10 +83,6 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.join(right, [*on, *grid]).drop(*grid)
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key = f"struct({', '.join(map(quoted, keys.columns))}) AS _key"
     keys = keys if will_be_broadcast(keys) else keys.distinct()

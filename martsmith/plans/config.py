@@ -21,6 +21,7 @@ _SOURCE_KINDS = {
 }
 _WAREHOUSE_KINDS = {"parquet": ParquetWarehouse, "jdbc": JdbcWarehouse, "connector": ConnectorWarehouse}
 _KEY_KINDS = ("unique", "dense", "stable")
+_NAMED_SECTIONS = ("feeds", "targets", "checks")
 
 
 class ConfigError(ValueError):
@@ -84,6 +85,24 @@ class Target:
             raise ValueError("a target needs either a query or a builder")
 
 
+@dataclass(frozen=True, kw_only=True)
+class Check:
+    """One demand on a target's rows. If it fails and ``blocks``, the published table stays as it is.
+
+    ``condition`` is SQL that must be true for each row, ``unique`` lists columns whose values may not repeat
+    together, and ``min_rows`` is the least number of rows.
+    """
+
+    condition: str | None = None
+    unique: Sequence[str] = ()
+    min_rows: int | None = None
+    blocks: bool = True
+
+    def __post_init__(self) -> None:
+        if [self.condition is not None, bool(self.unique), self.min_rows is not None].count(True) != 1:
+            raise ValueError("a check needs exactly one of condition, unique and min_rows")
+
+
 @dataclass(frozen=True, kw_only=True)
 class Config:
     """``stage`` and ``load`` list the feeds and targets that a run covers; an empty list means no work."""
@@ -92,6 +111,7 @@ class Config:
     warehouse: Warehouse | None = None
     feeds: Mapping[str, Feed] = field(default_factory=dict)
     targets: Mapping[str, Target] = field(default_factory=dict)
+    checks: Mapping[str, Mapping[str, Check]] = field(default_factory=dict)
     stage: Sequence[str] = ()
     load: Sequence[str] = ()
 
@@ -101,6 +121,7 @@ class Config:
                 raise ConfigError(f"{name!r} names a folder and a view, so it must be a plain identifier")
         _require_defined("stage", self.stage, self.feeds)
         _require_defined("load", self.load, self.targets)
+        _require_defined("checks", self.checks, self.targets)
         keyed = {name for name, target in self.targets.items() if target.key}
         for name in self.load:
             target = self.targets[name]
@@ -115,11 +136,11 @@ class Config:
 
 
 def load_config(*paths: str | Path, **variables: str) -> Config:
-    """Read TOML or YAML files. A later file replaces settings, and whole feeds and targets, of an earlier one."""
+    """Read TOML or YAML files. A later file replaces an earlier one's settings, and its named entries one by one."""
     merged: dict[str, Any] = {}
     for path in paths:
         for section, value in _read_file(Path(path)).items():
-            merged[section] = merged.get(section, {}) | (value or {}) if section in ("feeds", "targets") else value
+            merged[section] = merged.get(section, {}) | (value or {}) if section in _NAMED_SECTIONS else value
     return parse_config(merged, **variables)
 
 
@@ -131,6 +152,7 @@ def parse_config(settings: Mapping[str, Any], **variables: str) -> Config:
         "load": settings.get("load") or (),
         "feeds": {name: _feed(name, spec) for name, spec in (settings.get("feeds") or {}).items()},
         "targets": {name: _target(name, spec) for name, spec in (settings.get("targets") or {}).items()},
+        "checks": {name: _target_checks(name, specs) for name, specs in (settings.get("checks") or {}).items()},
     }
     if "warehouse" in settings:
         parts["warehouse"] = _of_kind("the warehouse", _WAREHOUSE_KINDS, settings["warehouse"])
@@ -148,6 +170,10 @@ def _target(name: str, spec: dict) -> Target:
     return _built(f"target {name}", Target, spec | {"key": key, "lookups": lookups})
 
 
+def _target_checks(target: str, specs: dict) -> dict[str, Check]:
+    return {name: _built(f"check {name} of {target}", Check, spec) for name, spec in specs.items()}
+
+
 def _of_kind(what: str, kinds: Mapping[str, type], spec: dict) -> Any:
     if spec.get("kind") not in kinds:
         raise ConfigError(f"The kind of {what} must be one of {', '.join(kinds)}")

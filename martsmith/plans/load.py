@@ -13,8 +13,10 @@ from martsmith.concurrency import run_together
 from martsmith.functions.casts import register_casts
 from martsmith.operators import keys
 from martsmith.operators.reshape import LOAD_DATE_COLUMN, union_all
-from martsmith.operators.skew import computed_once
+from martsmith.operators.sizes import computed_once
+from martsmith.plans.checks import enforce_checks
 from martsmith.plans.config import Config, ConfigError, SurrogateKey, Target
+from martsmith.storage.scratch import materialize
 from martsmith.storage.snapshots import MissingSnapshotError, StagingArea
 
 
@@ -40,18 +42,28 @@ def target_rows(spark: SparkSession, config: Config, name: str, on: date = date.
 
 
 def load_target(spark: SparkSession, config: Config, name: str, on: date = date.max) -> None:
-    config.warehouse.replace(config.targets[name].table, target_rows(spark, config, name, on))
+    """Publish one target. If it has checks, its rows are stored first, so the rows checked are the rows published."""
+    rows = target_rows(spark, config, name, on)
+    if config.checks.get(name):
+        rows = materialize(rows)
+        enforce_checks(config, name, rows)
+    config.warehouse.replace(config.targets[name].table, rows)
 
 
 def load_targets(spark: SparkSession, config: Config, on: date = date.max) -> None:
     """Load the listed targets, each after the dimensions it looks up. Nothing is written if a feed is not staged."""
+    require_staged(spark, config, on)
+    for wave in list(load_order(config)):
+        run_together(spark, (partial(load_target, spark, config, name, on) for name in wave))
+
+
+def require_staged(spark: SparkSession, config: Config, on: date) -> None:
+    """Fail unless every feed of the listed targets has a finished snapshot in force on a day."""
     staging = StagingArea(spark, config.staging_root)
     needed = {feed for name in config.load for feed in config.targets[name].sources}
     missing = sorted(feed for feed in needed if staging.date_in_force(feed, on) is None)
     if missing:
         raise MissingSnapshotError(f"Not staged: {', '.join(missing)}")
-    for wave in list(load_order(config)):
-        run_together(spark, (partial(load_target, spark, config, name, on) for name in wave))
 
 
 def load_order(config: Config) -> Iterator[list[str]]:
@@ -93,8 +105,10 @@ def load_report(spark: SparkSession, config: Config) -> DataFrame:
 
 
 def _private_session(spark: SparkSession, target: Target) -> SparkSession:
-    """A copy of the caller's session, with its settings and functions, that a target's views and ANSI mode stay in."""
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    """A session with the caller's settings, which keeps a target's views and ANSI mode to itself."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
     session.conf.set("spark.sql.caseSensitive", "false")
     if target.ansi is not None:
         session.conf.set("spark.sql.ansi.enabled", target.ansi)

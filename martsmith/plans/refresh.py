@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 
 from martsmith.concurrency import run_together
 from martsmith.plans.config import Config
-from martsmith.plans.load import load_order, load_target
+from martsmith.plans.load import load_order, load_target, require_staged
 from martsmith.plans.stage import stage_feed
 from martsmith.storage import files
-from martsmith.storage.snapshots import MissingSnapshotError, StagingArea
+from martsmith.storage.snapshots import StagingArea
 
 _STARTED, _FINISHED = "started", "finished"
 
@@ -82,9 +82,7 @@ def refresh(
     if only_stage is not None:
         return RefreshOutcome(load_date, staged, [], finished=False)
 
-    for feed in {feed for name in config.load for feed in config.targets[name].sources}:
-        if staging.date_in_force(feed, load_date) is None:
-            raise MissingSnapshotError(f"Feed {feed} has no finished snapshot for {load_date}")
+    require_staged(spark, config, load_date)
     loaded: list[str] = []
     for wave in waves:
         due = [name for name in wave if not journal.has(f"load-{name}")]

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.feeds import read_table
-from martsmith.operators.ordered import OrderedGroups
+from martsmith.operators.ordered import LastBefore, OrderedGroups
 from martsmith.operators.reshape import union_all
 
+# Ranges are 2^10 ids wide.
+_RANGE_BITS = 10
+
 
 def reconcile(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     """One row per id that is missing, surplus, repeated or different. ``pending`` says if the next load covers it."""
@@ -37,18 +40,55 @@ def reconcile(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
 
 
+def differing_ranges(source: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """The ranges of ids in which the two sides hold different rows, judged by a count and a checksum of each range.
+
+    Only those sums are shuffled, so this costs little more than reading both sides.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    checksum = "shiftright(xxhash64(txn_id, create_time, isnull(create_time), amount, isnull(amount), cust_id), 16)"
+    sides = {1: source.withColumnRenamed("app_transaction_id", "txn_id"), -1: warehouse.where("txn_id IS NOT NULL")}
+    rows = union_all(
+        side.selectExpr(f"shiftright(txn_id, {_RANGE_BITS}) AS range_no", f"{sign} AS sign", f"{checksum} AS checksum")
+        for sign, side in sides.items()
+    )
+    ranges = rows.groupBy("range_no").agg(
+        F.expr("count_if(sign > 0) AS source_rows"),
+        F.expr("count_if(sign < 0) AS warehouse_rows"),
+        F.expr("try_sum(sign * checksum) AS imbalance"),
+    )
+    return ranges.where("source_rows <> warehouse_rows OR imbalance <> 0").selectExpr(
+        f"shiftleft(range_no, {_RANGE_BITS}) AS first_id",
+        f"shiftleft(range_no, {_RANGE_BITS}) + {2**_RANGE_BITS - 1} AS last_id",
+        "source_rows",
+        "warehouse_rows",
+    )
+
+
 def id_gaps(source_ids: DataFrame, warehouse_ids: DataFrame) -> DataFrame:
     """The runs of numbers missing between the source's ids, each with the warehouse's ids that fall into it.
 
-    All ids are sorted together and each looks back to the source id before it, so a gap's width costs nothing.
+    Ids are packed 64 to a word of bits before the shuffle, and only the ends of the source's runs and the
+    warehouse's strays are unpacked again. Each of those looks back to the source id before it, so a gap's width
+    costs nothing.
     """
+    bit = "shiftleft(1L, CAST(id & 63 AS int))"
     ids = union_all([
-        source_ids.toDF("id").selectExpr("id", "true AS in_source"),
-        warehouse_ids.toDF("id").dropna().selectExpr("id", "false AS in_source"),
+        source_ids.toDF("id").selectExpr("shiftright(id, 6) AS word", f"{bit} AS source"),
+        warehouse_ids.toDF("id").dropna().selectExpr("shiftright(id, 6) AS word", f"{bit} AS warehouse"),
     ])
-    ids = ids.groupBy("id").agg(F.max("in_source").alias("in_source"))
-    linked = OrderedGroups.of(ids, [], ["id"]).last_before("below", "if(in_source, id, NULL)").rows()
-    at_gaps = linked.where("CASE WHEN below IS NULL THEN false ELSE NOT in_source OR id - 1 > below END")
+    words = ids.groupBy("word").agg(*(F.expr(f"coalesce(bit_or({n}), 0) AS {n}") for n in ("source", "warehouse")))
+    inside_runs = "source & shiftleft(source, 1) & shiftrightunsigned(source, 1)"
+    places = words.selectExpr("word", "source", f"(source | warehouse) & ~({inside_runs}) AS wanted")
+    places = places.selectExpr("*", "explode(sequence(0, 63)) AS place").where("getbit(wanted, place) = 1")
+    marks = places.selectExpr(
+        "shiftleft(word, 6) + place AS id",
+        "getbit(source, place) = 1 AS in_source",
+        "getbit(shiftleft(source, 1), place) = 1 AS continues_run",
+    )
+    linked = OrderedGroups.of(marks, [], ["id"]).add(below=LastBefore("if(in_source, id, NULL)")).rows()
+    ends_gap = "NOT continues_run AND id - 1 > below"
+    at_gaps = linked.where(f"CASE WHEN below IS NULL THEN false ELSE NOT in_source OR ({ends_gap}) END")
     gaps = at_gaps.groupBy("below").agg(
         F.expr("max(if(in_source, id, NULL)) AS above"), F.expr("count_if(NOT in_source) AS warehouse_ids")
     )
@@ -60,6 +100,11 @@ def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return reconcile(read_table(spark, data_dir, "transaction_sync"), read_table(spark, data_dir, "txn_fct"))
 
 
+def warehouse_drift_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cheap nightly check that names the id ranges worth reconciling or loading again."""
+    return differing_ranges(read_table(spark, data_dir, "transaction_sync"), read_table(spark, data_dir, "txn_fct"))
+
+
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gaps in the source's ids. A gap with warehouse rows in it means that the source deleted them."""
     return id_gaps(

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.feeds import LOAD_DATE, read_table
-from martsmith.functions.casts import NUMBER, iso_date, lenient_int
+from martsmith.functions.casts import NUMBER, iso_date, lenient_int, money, repaired_date, repaired_money
 from martsmith.functions.measures import commonest
 from martsmith.functions.text import literal, quoted
 from martsmith.operators.reshape import tagged, union_all
-from martsmith.operators.skew import computed_once, lookup
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import new_folder
 from martsmith.storage.snapshots import stage_and_quarantine
 
@@ -91,6 +92,21 @@ def conflicting_attributes(registrations: DataFrame) -> DataFrame:
     return attributes.where("value_count > 1")
 
 
+def repair_receipts(lines: DataFrame) -> DataFrame:
+    """The lines whose date or amount the strict casts lose, with both read as well as can be done without guessing."""
+    lost_date = F.isnotnull("receipt_date") & F.isnull(iso_date("receipt_date"))
+    lost_amount = F.isnotnull("amount") & F.isnull(money("amount"))
+    damaged = lines.where(lost_date | lost_amount).selectExpr(
+        "file_name", "line_no", "receipt_id", "receipt_date AS date_text", "amount AS amount_text"
+    )
+    repaired = damaged.distinct().withColumns(
+        {"receipt_date": repaired_date("date_text"), "amount": repaired_money("amount_text")}
+    )
+    return repaired.selectExpr(
+        "*", "(date_text IS NULL) = (receipt_date IS NULL) AND (amount_text IS NULL) = (amount IS NULL) AS repaired"
+    )
+
+
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the text columns of the two delimited feeds, where a change at the sender shows up first."""
     return profile_text_columns(
@@ -118,3 +134,8 @@ def registration_validation(
 def registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumers that get several dimension rows because their registrations were typed differently."""
     return conflicting_attributes(read_table(spark, data_dir, "registration_extract"))
+
+
+def receipt_value_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the receipt dates and amounts that reach the fact as nulls only because of how they were typed."""
+    return repair_receipts(read_table(spark, data_dir, "receipt_deltas"))

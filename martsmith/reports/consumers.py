@@ -9,7 +9,7 @@ from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.functions.casts import iso_date
 from martsmith.functions.measures import commonest, month_of, total
 from martsmith.mart.addresses import latest_addresses
-from martsmith.operators.ordered import OrderedGroups
+from martsmith.operators.ordered import LastBefore, OrderedGroups, TotalBefore
 from martsmith.storage.scratch import materialize
 
 # Score, and the measure that it grades as an exact number.
@@ -112,7 +112,7 @@ def with_quintile_scores(summaries: DataFrame) -> DataFrame:
     consumers = max(summaries.count(), 1)
     measures = summaries.selectExpr(*(f"CAST({value} AS decimal(22,2)) AS {score}" for score, value in _GRADED.items()))
     values = measures.unpivot([], list(_GRADED), "score", "value").groupBy("score", "value").count()
-    running = OrderedGroups.of(values, ["score"], ["value"]).total_before("smaller", "count").rows()
+    running = OrderedGroups.of(values, ["score"], ["value"]).add(smaller=TotalBefore("count")).rows()
     grade_above = f"least((smaller + count) * {_GRADES} div {consumers}, {_GRADES - 1})"
     steps = running.selectExpr("score", "value", f"{grade_above} - smaller * {_GRADES} div {consumers} AS steps")
     thresholds = steps.where("steps > 0").collect()
@@ -124,6 +124,16 @@ def with_quintile_scores(summaries: DataFrame) -> DataFrame:
     return summaries.selectExpr("*", *(graded(score, measure) for score, measure in _GRADED.items()))
 
 
+def moves_between_states(documents: DataFrame) -> DataFrame:
+    """How many consumers' addresses went from one state to another in each month. Undated documents count as oldest."""
+    homes = documents.selectExpr("consumer_id", "updated_at", "_id", "address.state AS to_state")
+    homes = homes.dropna(subset=["consumer_id", "to_state"])
+    in_order = OrderedGroups.of(homes, ["consumer_id"], ["updated_at", "_id"]).add(from_state=LastBefore("to_state"))
+    moves = in_order.rows().where("from_state <> to_state")
+    by_route = moves.groupBy(month_of("updated_at").alias("move_month"), "from_state", "to_state")
+    return by_route.agg(F.expr("count(*) AS move_count"))
+
+
 def consumer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the four feeds know about each registered consumer, on one row."""
     tables = ("registration_extract", "address_docs", "transaction_sync", "receipt_deltas")
@@ -143,3 +153,8 @@ def top_consumers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_rfm_scores(spark: SparkSession, data_dir: str, today: date = LOAD_DATE) -> DataFrame:
     """Score every buyer on recency, frequency and spend, for choosing the audience of a campaign."""
     return with_quintile_scores(purchase_summaries(read_table(spark, data_dir, "transaction_sync"), today))
+
+
+def consumer_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where consumers move, which explains why regional revenue by current address shifts without any new sale."""
+    return moves_between_states(read_table(spark, data_dir, "address_docs"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from martsmith.connection import Connection
 from martsmith.functions.text import ascii_lower, quoted, split_fields, unquote_sql
-from martsmith.operators.skew import computed_once, lookup
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import lookup
 
 _MAX_DISCOVERED_COLUMNS = 2000
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.skew import computed_once, having_keys
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import having_keys
 from martsmith.reports.accounts import MOVIES
 from martsmith.streaming.job import StreamJob
 

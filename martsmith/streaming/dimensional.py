@@ -8,7 +8,8 @@ from martsmith.incremental.dimension import keyed_transactions
 from martsmith.mart import members
 from martsmith.operators.keys import highest_key, lowest_keys, with_unique_key
 from martsmith.operators.reshape import tagged, union_all
-from martsmith.operators.skew import computed_once, not_yet_in
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import not_yet_in
 from martsmith.storage.tables import StoredTable
 from martsmith.streaming.job import StreamJob
 

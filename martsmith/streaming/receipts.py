@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from martsmith.functions.measures import total
 from martsmith.incremental.receipts import last_lines
 from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import computed_once, not_yet_in
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import not_yet_in
 from martsmith.streaming.job import StreamJob
 
 _LINE = ["file_name", "line_no"]

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.concurrency import run_together
+from martsmith.feeds import LATE_AFTER_HOURS
 from martsmith.functions.measures import total
 from martsmith.operators.reshape import union_all
-from martsmith.operators.skew import computed_once, lookup
+from martsmith.operators.sizes import computed_once
+from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize
 from martsmith.streaming.job import StreamJob
 
-LATE_AFTER_HOURS = 24
 VISIT_GAP_MINUTES = 30
 
 

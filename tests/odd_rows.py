@@ -16,8 +16,11 @@ NUMBERS = [
 DAYS = [
     None, "", "2020-02-29", "2022-03-12", "2023-02-28", "2023-03-01", "2023-03-11", "2023-03-12", "2023-03-13",
     "2023-02-30", "2023-3-1", "12/03/2023", "0000-01-01", "2030-01-01", " 2023-03-12", "2023-03-12\n", "unknown",
+    "20230312", "31/02/2023", "2021-1-01",
+]
+AMOUNT_TEXTS = [
+    None, "", "5", "5.0", "5.00", "-5", "12.50", "12,50", " 5", "5.", "5.001", "+5", "9" * 10, "9" * 11, "€ -5,5", "1,250",
 ]
-AMOUNT_TEXTS = [None, "", "5", "5.0", "5.00", "-5", "12.50", "12,50", " 5", "5.", "5.001", "+5", "9" * 10, "9" * 11]
 AMOUNTS = [Decimal("5.00")] * 6 + [None, Decimal("0.00"), Decimal("-5.00"), Decimal("12.50"), Decimal("9999999999.99")]
 WORDS = [None, "", " ", "a", "A", "a ", "é", "é", "～", "😀"]
 STORES = ["S1"] * 4 + [None, "", "s1", "S2"]

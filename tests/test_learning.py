@@ -1,7 +1,8 @@
 """Models are judged on data that they did not learn from, and against simple rivals."""
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.identity.persons import duplicate_consumer_linkage
 from martsmith.learning import segments
 from martsmith.learning.repeat_purchases import repeat_purchase_scores
-from martsmith.learning.store_volumes import store_volume_forecast
+from martsmith.learning.store_volumes import load_volume_alerts, store_volume_forecast
 from martsmith.storage.tables import StoredTable
 from tests.support import frame, rows_of, run_sql, sample_data, write_tables
 
@@ -116,6 +117,23 @@ def test_the_forecast_does_not_see_the_future(spark, data_without_the_future):
     assert rows_of(informed.drop("actual_count")) == rows_of(blind.drop("actual_count"))
 
 
+def test_alerts_name_a_lost_and_a_doubled_day_and_nothing_else(spark, tmp_path):
+    draw, rows = random.Random(5), []
+    spoiled = {("big", date(2024, 1, 9)): 0, ("big", date(2024, 1, 20)): 2}
+    for day in (date(2023, 10, 2) + timedelta(days=n) for n in range(119)):
+        for store, visitors in {"big": 400, "tiny": 4}.items():
+            buyers = sum(draw.random() < (0.4 if day.weekday() == 5 else 0.25) for _ in range(visitors))
+            purchase = {"store_code": store, "create_time": datetime(*day.timetuple()[:3]), "amount": Decimal(1)}
+            rows += [purchase] * buyers * spoiled.get((store, day), 1)
+    rows += [{"store_code": "big"}, {"create_time": datetime(2024, 1, 9), "amount": Decimal(1)}]
+
+    alerts = load_volume_alerts(spark, write_tables(tmp_path, transaction_sync=rows)).where("status <> 'usual'")
+    assert rows_of(alerts.select("store_code", "txn_date", "status")) == {
+        ("big", date(2024, 1, 9), "low"): 1,
+        ("big", date(2024, 1, 20), "high"): 1,
+    }
+
+
 def test_linkage_finds_second_sign_ups_and_spares_relatives_and_placeholders(spark, tmp_path):
     """All people and addresses here are made up."""
     draw, registrations, documents, person_of = random.Random(11), [], [], {}

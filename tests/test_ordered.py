@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from martsmith.operators.ordered import SLICE, OrderedGroups
+from martsmith.operators.ordered import SLICE, LastBefore, OrderedGroups, TotalBefore
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -29,7 +29,7 @@ def test_scans_equal_a_walk_through_each_group(spark, by):
             last[key], total[key] = value, total.get(key, 0) + value
 
     groups = OrderedGroups.of(frame(spark, "grp string, place int, value int", rows), by, ["place"])
-    scanned = groups.last_before("last", "value").total_before("total", "value").rows()
+    scanned = groups.add(last=LastBefore("value")).add(total=TotalBefore("value")).rows()
     assert rows_of(scanned) == dict.fromkeys(expected, 1)
 
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from martsmith.__main__ import main
+from martsmith.plans.checks import FailedCheckError, check_report
 from martsmith.plans.config import Config, ConfigError, load_config, parse_config
 from martsmith.plans.load import load_order, load_report, load_targets, read_target
 from martsmith.plans.refresh import refresh
+from martsmith.plans.retail import CONFIGS
 from martsmith.plans.stage import stage_feeds, staging_report
 from martsmith.storage.snapshots import MissingSnapshotError
 from tests.support import rows_of, sample_data, settings
@@ -46,6 +48,14 @@ query = "SELECT id AS visitor, lenient_int(age) AS age FROM PEOPLE"
 lookups = [{ dimension = "RESIDENTS", column = "visitor", member = "id", flag = "resident" }]
 """
 
+CHECKS = """
+[checks.RESIDENTS]
+enough = { min_rows = 2 }
+plausible_age = { condition = "age IS NULL OR age < 120" }
+placed = { condition = "city <> ''", blocks = false }
+one_home = { unique = ["id"], blocks = false }
+"""
+
 
 def deliver_homes(home: Path) -> None:
     homes = [{"id": "a", "address": {"city": "X"}}, {"id": "a", "address": {"city": "Y"}}, {"id": "b"}]
@@ -91,6 +101,23 @@ def test_an_unstaged_feed_stops_the_load_before_any_write(spark, tmp_path, confi
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_blocking_check_keeps_the_published_table_and_says_why(spark, tmp_path, config):
+    (tmp_path / "checks.toml").write_text(CHECKS)
+    config = load_config(tmp_path / "mart.toml", tmp_path / "checks.toml", home=str(tmp_path))
+    deliver_homes(tmp_path)
+    refresh(spark, config, DAY_1)
+    assert rows_of(check_report(spark, config).select("check_name", "violations")) == dict.fromkeys(
+        [("enough", 0), ("plausible_age", 0), ("placed", 1), ("one_home", 1)], 1
+    )
+
+    (tmp_path / "people.csv").write_text("ID|AGE\nb|300\n")
+    with pytest.raises(FailedCheckError, match=r"enough \(1 rows\)") as failure:
+        refresh(spark, config, DAY_2)
+    assert "plausible_age" in str(failure.value) and "placed" not in str(failure.value)
+    assert rows_of(read_target(spark, config, "RESIDENTS")) == residents(DAY_1)
+    assert check_report(spark, config).where("blocks AND violations > 0").count() == 2
+
+
 def test_a_failed_refresh_continues_with_its_date_and_only_the_unfinished_steps(spark, tmp_path, config):
     with pytest.raises(PySparkException):
         refresh(spark, config, DAY_1)
@@ -122,6 +149,15 @@ def test_empty_lists_mean_no_work(spark, tmp_path):
     assert not (tmp_path / "staging").exists()
 
 
+def test_the_deployment_example_is_valid_and_asks_for_its_secrets_before_any_write(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TILLS_PASSWORD", raising=False)
+    example = Path(__file__).parents[1] / "examples" / "deployment.toml"
+    config = load_config(CONFIGS / "retail.toml", example, data_dir="unused", work_dir=str(tmp_path))
+    with pytest.raises(KeyError, match="TILLS_PASSWORD"):
+        stage_feeds(spark, config)
+    assert not list(tmp_path.iterdir())
+
+
 FILE = {"source": {"kind": "connector", "location": "x"}}
 WAREHOUSE = {"kind": "parquet", "root": "w"}
 
@@ -140,6 +176,8 @@ WAREHOUSE = {"kind": "parquet", "root": "w"}
         ({"targets": {"T": {"table": "t", "sources": []}}}, "query or a builder"),
         ({"load": ["T"], "targets": {"T": {"table": "t", "sources": ["A"], "query": "q"}}}, "sources of T"),
         ({"load": ["T"], "targets": {"T": {"table": "t", "sources": [], "query": "q"}}}, "no warehouse"),
+        ({"checks": {"T": {"c": {"min_rows": 1}}}}, "named in checks"),
+        ({"checks": {"T": {"c": {"min_rows": 1, "unique": ["a"]}}}}, "exactly one"),
         ({"staging_root": "${nowhere}"}, "nowhere"),
     ],
 )
