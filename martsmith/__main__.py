@@ -1,49 +1,57 @@
 """The command line: ``python -m martsmith``, or this file handed to ``spark-submit``."""
 
 import argparse
-import pkgutil
-from collections.abc import Sequence
+import inspect
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
+from martsmith.catalog import batch_jobs, stream_jobs
 from martsmith.operators.reshape import first_rows, stamp
 from martsmith.plans.checks import check_report
 from martsmith.plans.config import Config, load_config
 from martsmith.plans.load import load_report, load_targets, target_rows
 from martsmith.plans.refresh import refresh
 from martsmith.plans.stage import feed_rows, stage_feeds, staging_report
+from martsmith.storage.tables import StoredTable
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("martsmith").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    if "config" in options:
-        options.config = load_config(*options.config, **dict(options.variables))
-    options.run(SparkSession.builder.appName("martsmith").getOrCreate(), options)
+    options.run(options)
 
 
-def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
-    config: Config = options.config.covering(stage=options.names or options.config.stage)
+def _stage(options: argparse.Namespace) -> None:
+    """Copy feeds into dated staging."""
+    config = _config(options)
+    config, spark = config.covering(stage=options.names or config.stage), _session()
     load_date = stage_feeds(spark, config, options.date)
     staging_report(spark, config, load_date).show(len(config.stage), truncate=False)
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    config: Config = options.config.covering(load=options.names or options.config.load)
+def _load(options: argparse.Namespace) -> None:
+    """Rebuild targets from staging and publish them."""
+    config = _config(options)
+    config, spark = config.covering(load=options.names or config.load), _session()
     load_targets(spark, config, options.date or date.max)
     load_report(spark, config).show(len(config.load), truncate=False)
     if config.checks:
         check_report(spark, config).show(sum(map(len, config.checks.values())), truncate=False)
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    outcome = refresh(spark, options.config, options.date, only_stage=options.names or None)
-    print(f"{outcome.load_date}: staged {', '.join(outcome.staged) or 'nothing'}", end="; ")
-    print(f"loaded {', '.join(outcome.loaded) or 'nothing'}; the run is {'finished' if outcome.finished else 'open'}")
+def _refresh(options: argparse.Namespace) -> None:
+    """Stage, then load. Continues the last run if that one did not finish."""
+    config = _config(options)
+    refresh(_session(), config, options.date, only_stage=options.names or None, start_over=options.start_over)
 
 
-def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
-    config: Config = options.config
+def _preview(options: argparse.Namespace) -> None:
+    """Show the schema and a few rows of feeds or targets without publishing them."""
+    config, spark = _config(options), _session()
     for name in options.names or config.stage:
         if name in config.targets:
             rows = target_rows(spark, config, name, options.date or date.max)
@@ -55,15 +63,49 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
         first_rows(rows, options.rows).show(options.rows, truncate=False)
 
 
-def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = pkgutil.resolve_name(f"martsmith.{options.name}")
-    result = job(spark, options.data_dir, **({"work_dir": options.work_dir} if options.work_dir else {}))
+def _list(options: argparse.Namespace) -> None:
+    """List the ready-made jobs and streams."""
+    for name, job in (batch_jobs() | stream_jobs()).items():
+        print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _job(options: argparse.Namespace) -> None:
+    """Run a ready-made job over a folder of raw tables."""
+    job = batch_jobs()[options.name]
+    dates = [name for name, parameter in inspect.signature(job).parameters.items() if parameter.annotation is date]
+    arguments = _arguments_for(job, {"work_dir": options.work_dir, dates[0] if dates else "date": options.date})
+    result = job(_session(), options.data_dir, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a stream's tables current from the files that land in a folder."""
+    kind, spark = stream_jobs()[options.name], _session()
+    dimension = StoredTable(spark, options.dimension) if options.dimension else None
+    job = kind(spark, options.work_dir, **_arguments_for(kind, {"dimension": dimension}))
+    job.start(*job.landed_in(options.landing_dir), every=options.every).awaitTermination()
+
+
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("martsmith").getOrCreate()
+
+
+def _config(options: argparse.Namespace) -> Config:
+    return load_config(*options.config, **dict(options.variables))
+
+
+def _arguments_for(job: Callable, values: dict[str, object]) -> dict[str, object]:
+    """The values that were given. One that the job has no parameter for ends the program."""
+    given = {name: value for name, value in values.items() if value is not None}
+    unused = given.keys() - inspect.signature(job).parameters.keys()
+    if unused:
+        raise SystemExit(f"{job.__name__} takes no {' and no '.join(sorted(unused))}")
+    return given
+
+
 def _variable(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -73,32 +115,44 @@ def _variable(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martsmith", description="Stage feeds and load a data mart on Spark.")
-    commands = parser.add_subparsers(required=True)
-    configured = {
-        "stage": (_stage, "copy feeds into dated staging", "feeds to stage instead of the configured list"),
-        "load": (_load, "rebuild targets from staging", "targets to load instead of the configured list"),
-        "refresh": (_refresh, "stage, then load; continues a stopped run", "stage only these and leave the run open"),
-        "preview": (_preview, "show a few rows without publishing them", "feeds or targets to show"),
-    }
-    for name, (run, purpose, names) in configured.items():
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.add_argument("names", nargs="*", help=names)
-        command.add_argument("-c", "--config", action="append", required=True, help="TOML or YAML; later files win")
-        command.add_argument(
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    def configured(name: str, run: Callable, names: str) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("names", nargs="*", help=names)
+        added.add_argument("-c", "--config", action="append", required=True, help="TOML or YAML; later files win")
+        added.add_argument(
             "--set", dest="variables", action="append", default=[], type=_variable, metavar="NAME=VALUE",
             help="the value of ${NAME} in the configuration",
         )
-        command.add_argument("--date", type=date.fromisoformat, help="the load date; by default today or the newest")
-        if name == "preview":
-            command.add_argument("--rows", type=int, default=5)
-        command.set_defaults(run=run)
-
-    job = commands.add_parser("job", help="run a ready-made job over a folder of raw tables")
-    job.add_argument("name", help="such as reports.revenue.revenue_rollup")
+        added.add_argument("--date", type=date.fromisoformat, help="the load date; by default today or the newest")
+        return added
+
+    configured("stage", _stage, "feeds to stage instead of the configured list")
+    configured("load", _load, "targets to load instead of the configured list")
+    refreshing = configured("refresh", _refresh, "stage only these feeds and leave the run open")
+    refreshing.add_argument("--start-over", action="store_true", help="abandon a run that did not finish")
+    configured("preview", _preview, "feeds or targets to show").add_argument("--rows", type=int, default=5)
+    command("list", _list)
+
+    job = command("job", _job)
+    job.add_argument("name", choices=batch_jobs(), metavar="name", help="one of the jobs that 'list' shows")
     job.add_argument("data_dir")
+    job.add_argument("--date", type=date.fromisoformat, help="the load date, cutover or reporting day of the job")
     job.add_argument("--work-dir", help="where a job that stores tables keeps them")
     job.add_argument("--output", help="a new folder for the result as Parquet; by default the first rows are shown")
-    job.set_defaults(run=_job)
+
+    stream = command("stream", _stream)
+    stream.add_argument("name", choices=stream_jobs())
+    stream.add_argument("landing_dir", help="holds a folder of Parquet files for each raw table that the stream reads")
+    stream.add_argument("work_dir", help="holds the stream's tables and saved progress")
+    stream.add_argument("--every", help="such as '5 minutes'; by default the stream stops once it has caught up")
+    stream.add_argument("--dimension", help="the stored registration dimension, for TransactionFact")
     return parser
 
 

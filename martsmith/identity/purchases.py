@@ -17,7 +17,7 @@ _PURCHASE = ["cust_id", "amount", "day"]
 
 
 def match_receipts(lines: DataFrame, transactions: DataFrame, max_days: int = 1) -> DataFrame:
-    """For each new receipt, its consumer's transactions of that amount within ``max_days``: how many, and the nearest."""
+    """For each new receipt, how many transactions of its consumer and amount lie within ``max_days``, and the best."""
     receipts = lines.where("change_type = 'NEW'").select(
         "file_name",
         "line_no",
@@ -62,7 +62,7 @@ def find_repeats(transactions: DataFrame, max_seconds: int = 60) -> DataFrame:
 
 
 def distinct_purchases(transactions: DataFrame, lines: DataFrame, max_days: int = 1) -> DataFrame:
-    """Both sales feeds as one, less repeated postings, superseded and voided receipts, and receipts that the tills have.
+    """Both sales feeds as one, less repeated postings and the receipts that are superseded, void or also in a till.
 
     A receipt is taken to be a till's purchase if consumer and amount agree and the days are at most ``max_days`` apart.
     """

@@ -9,6 +9,7 @@ WITH RECURSIVE reached AS (
     FROM reached r JOIN transaction_sync t ON t.parent_transaction_id = r.app_transaction_id
 )
 SELECT app_transaction_id, coalesce(status, 'cycle') AS status, root_id, depth,
-       CASE WHEN root_id IS NOT NULL THEN CAST(coalesce(sum(amount) OVER (PARTITION BY root_id), 0) AS DECIMAL(22, 2)) END
+       CASE WHEN root_id IS NOT NULL
+            THEN CAST(coalesce(sum(amount) OVER (PARTITION BY root_id), 0) AS DECIMAL(22, 2)) END
            AS net_amount
 FROM transaction_sync LEFT JOIN reached USING (app_transaction_id)

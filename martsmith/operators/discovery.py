@@ -48,7 +48,7 @@ def members_by_shape(documents: DataFrame, parsed: str, text: str, line: str) ->
     shapes = documents.groupBy(F.schema_of_variant(parsed).alias("shape")).agg(
         F.expr("count(*) AS documents"), F.min(line).alias("first_line"), F.min(text).alias("example")
     )
-    members = shapes.where("shape IS NOT NULL").selectExpr("shape", "documents", "first_line", f"inline({_ALL_MEMBERS})")
+    members = shapes.dropna(subset="shape").selectExpr("shape", "documents", "first_line", f"inline({_ALL_MEMBERS})")
     typed = members.withColumn("spark_type", F.expr("substring_index(schema_of_variant(value), '<', 1)"))
     return typed.drop("value").withColumn("json_type", F.expr(_JSON_TYPE))
 

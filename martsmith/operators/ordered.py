@@ -97,8 +97,8 @@ class OrderedGroups:
         summaries = self.sliced.groupBy(*part).agg(
             *(running.of_slice(self.order).alias(name) for name, running in columns.items())
         )
-        earlier_slices = _earlier_rows(self.by, [SLICE])
-        carried = F.struct(*(running.over(F.col(name), earlier_slices).alias(name) for name, running in columns.items()))
+        before = _earlier_rows(self.by, [SLICE])
+        carried = F.struct(*(running.over(F.col(name), before).alias(name) for name, running in columns.items()))
         summaries = summaries.select(F.struct(*part).alias("_part"), carried.alias("_carried"))
 
         # Each slice gets a task of its own, which hashing would not ensure.

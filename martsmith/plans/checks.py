@@ -1,5 +1,6 @@
 """Checks on a target's rows, run after they are computed and before they replace the published table."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from martsmith.operators.reshape import tagged
 from martsmith.plans.config import Check, Config
 from martsmith.storage.tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 _REPORT = "target string, check_name string, blocks boolean, violations bigint, row_count bigint"
 
 
@@ -34,10 +37,12 @@ def enforce_checks(config: Config, target: str, rows: DataFrame) -> None:
     """Run a target's checks and store their results, which stay readable even if one of them stops the load."""
     results = _results(rows.sparkSession, config, target)
     results.replace(count_violations(rows, config.checks[target]))
-    failed = results.read().where("blocks AND violations > 0").collect()
-    if failed:
-        summary = ", ".join(f"{row.check_name} ({row.violations} rows)" for row in failed)
-        raise FailedCheckError(f"{target} was not published; it failed {summary}")
+    failed = results.read().where("violations > 0").collect()
+    for check in failed:
+        log.warning("%s fails %s by %d of %d rows", target, check.check_name, check.violations, check.row_count)
+    blocking = [f"{check.check_name} ({check.violations} rows)" for check in failed if check.blocks]
+    if blocking:
+        raise FailedCheckError(f"{target} was not published; it failed {', '.join(blocking)}")
 
 
 def check_report(spark: SparkSession, config: Config) -> DataFrame:

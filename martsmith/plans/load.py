@@ -1,6 +1,7 @@
 """The mart run: rebuild each listed target from staged snapshots and publish it."""
 
 import graphlib
+import logging
 import pkgutil
 from collections.abc import Iterator
 from datetime import date
@@ -19,6 +20,8 @@ from martsmith.plans.config import Config, ConfigError, SurrogateKey, Target
 from martsmith.storage.scratch import materialize
 from martsmith.storage.snapshots import MissingSnapshotError, StagingArea
 
+log = logging.getLogger(__name__)
+
 
 def target_rows(spark: SparkSession, config: Config, name: str, on: date = date.max) -> DataFrame:
     """The rows that a target would be loaded with, from the snapshots in force on a day."""
@@ -47,12 +50,16 @@ def load_target(spark: SparkSession, config: Config, name: str, on: date = date.
     if config.checks.get(name):
         rows = materialize(rows)
         enforce_checks(config, name, rows)
-    config.warehouse.replace(config.targets[name].table, rows)
+    table = config.targets[name].table
+    config.warehouse.replace(table, rows)
+    log.info("Published %s as %s", name, table)
 
 
 def load_targets(spark: SparkSession, config: Config, on: date = date.max) -> None:
     """Load the listed targets, each after the dimensions it looks up. Nothing is written if a feed is not staged."""
     require_staged(spark, config, on)
+    if config.load:
+        config.warehouse.check_secrets()
     for wave in list(load_order(config)):
         run_together(spark, (partial(load_target, spark, config, name, on) for name in wave))
 

@@ -1,5 +1,6 @@
 """Staging and mart load as one run that picks up where it stopped."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -14,6 +15,8 @@ from martsmith.plans.stage import stage_feed
 from martsmith.storage import files
 from martsmith.storage.snapshots import StagingArea
 
+log = logging.getLogger(__name__)
+
 _STARTED, _FINISHED = "started", "finished"
 
 
@@ -35,12 +38,12 @@ class _Journal:
     folder: str
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, load_date: date) -> "_Journal":
-        """The last run if it did not finish, else a new one."""
+    def open(cls, spark: SparkSession, root: str, load_date: date, start_over: bool) -> "_Journal":
+        """The last run if it did not finish and is not to be abandoned, else a new one."""
         runs = files.list_names(spark, root)
         number = int(runs[-1]) if runs else 0
         journal = cls(spark, f"{root}/{number:08d}")
-        if not runs or journal.has(_FINISHED):
+        if start_over or not runs or journal.has(_FINISHED):
             journal = cls(spark, f"{root}/{number + 1:08d}")
         journal.note(_STARTED, load_date=load_date.isoformat())
         return journal
@@ -55,30 +58,40 @@ class _Journal:
         if not self.has(step):
             files.write_record(self.spark, f"{self.folder}/{step}.json", details)
 
-    def run(self, step: str, action: Callable[[], None]) -> None:
-        action()
-        self.note(step)
+    def run_together(self, kind: str, names: Sequence[str], action: Callable[[str], None]) -> None:
+        """Run an action for each name side by side, noting each as soon as it has finished."""
+
+        def step(name: str) -> None:
+            action(name)
+            self.note(f"{kind}-{name}")
+
+        run_together(self.spark, (partial(step, name) for name in names))
 
 
 def refresh(
-    spark: SparkSession, config: Config, load_date: date | None = None, *, only_stage: Sequence[str] | None = None
+    spark: SparkSession,
+    config: Config,
+    load_date: date | None = None,
+    *,
+    only_stage: Sequence[str] | None = None,
+    start_over: bool = False,
 ) -> RefreshOutcome:
     """Stage the listed feeds, then load the listed targets, noting each finished step in a journal.
 
     If the last run did not finish, this call continues it: it keeps that run's load date, skips the finished steps
-    and does the others from their start. ``only_stage`` stages just those feeds and leaves the run open, for
-    feeds that arrive hours before the rest.
+    and does the others from their start. ``start_over`` abandons such a run instead, as when a feed that is already
+    staged has been corrected. ``only_stage`` stages just those feeds and leaves the run open, for feeds that arrive
+    hours before the rest.
     """
     waves = list(load_order(config))
     feeds = config.covering(stage=only_stage).stage if only_stage is not None else config.stage
-    journal = _Journal.open(spark, f"{config.staging_root}/_refresh_runs", load_date or date.today())
+    journal = _Journal.open(spark, f"{config.staging_root}/_refresh_runs", load_date or date.today(), start_over)
     load_date = journal.load_date()
+    log.info("Refreshing for %s, with the journal %s", load_date, journal.folder)
     staging = StagingArea(spark, config.staging_root)
 
     staged = [name for name in feeds if not (journal.has(f"stage-{name}") and staging.is_finished(name, load_date))]
-    run_together(
-        spark, (partial(journal.run, f"stage-{n}", partial(stage_feed, spark, config, n, load_date)) for n in staged)
-    )
+    journal.run_together("stage", staged, lambda name: stage_feed(spark, config, name, load_date))
     if only_stage is not None:
         return RefreshOutcome(load_date, staged, [], finished=False)
 
@@ -86,9 +99,8 @@ def refresh(
     loaded: list[str] = []
     for wave in waves:
         due = [name for name in wave if not journal.has(f"load-{name}")]
-        run_together(
-            spark, (partial(journal.run, f"load-{n}", partial(load_target, spark, config, n, load_date)) for n in due)
-        )
+        journal.run_together("load", due, lambda name: load_target(spark, config, name, load_date))
         loaded += due
     journal.note(_FINISHED)
+    log.info("Finished the refresh for %s", load_date)
     return RefreshOutcome(load_date, staged, loaded, finished=True)

@@ -1,5 +1,6 @@
 """The staging run: copy each listed feed into its dated snapshot."""
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -10,6 +11,8 @@ from martsmith.operators.reshape import promote, union_all
 from martsmith.plans.config import Config, Feed
 from martsmith.storage.snapshots import StagingArea
 
+log = logging.getLogger(__name__)
+
 
 def feed_rows(spark: SparkSession, feed: Feed) -> DataFrame:
     """A feed's rows in the shape in which they are staged, less the load date."""
@@ -21,6 +24,7 @@ def stage_feed(spark: SparkSession, config: Config, name: str, load_date: date)
     StagingArea(spark, config.staging_root).write(
         name, feed_rows(spark, feed), load_date, keep_history=feed.keep_history, allow_empty=feed.allow_empty
     )
+    log.info("Staged %s for %s", name, load_date)
 
 
 def stage_feeds(spark: SparkSession, config: Config, load_date: date | None = None) -> date:

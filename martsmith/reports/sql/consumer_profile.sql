@@ -1,7 +1,8 @@
 SELECT cnsm_id, registered_on, child_count,
        (SELECT count(*) FROM address_docs WHERE consumer_id = cnsm_id) AS address_count,
        (SELECT count(*) FROM transaction_sync WHERE cust_id = cnsm_id) AS txn_count,
-       (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(22, 2)) FROM transaction_sync WHERE cust_id = cnsm_id) AS amount_total,
+       (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(22, 2)) FROM transaction_sync WHERE cust_id = cnsm_id)
+           AS amount_total,
        (SELECT min(create_time) FROM transaction_sync WHERE cust_id = cnsm_id) AS first_txn,
        (SELECT max(create_time) FROM transaction_sync WHERE cust_id = cnsm_id) AS last_txn,
        (SELECT store_code FROM transaction_sync WHERE cust_id = cnsm_id AND store_code IS NOT NULL

@@ -1,7 +1,8 @@
 -- Each record's values beside the lower-case names in its file's header.
 WITH lines AS (
     SELECT file_name, place,
-           list_transform(fields, lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, ''))
+           list_transform(fields, lambda f:
+               nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, ''))
                AS fields
     FROM {{drop_file_lines}}
 )

@@ -12,6 +12,8 @@ from martsmith.streaming.job import StreamJob
 class AccountDescriptions(StreamJob):
     """Keep each account's descriptions and the day of its first movie. Only accounts that change are written."""
 
+    reads = ("account_activity",)
+
     def prepare(self, bookings: DataFrame) -> DataFrame:
         movie_day = f"if(description = '{MOVIES}', posted_on, NULL) AS movie_day"
         return bookings.selectExpr("account_number", "description", movie_day)

@@ -21,6 +21,8 @@ class RegistrationDimension(StreamJob):
     pairs with at least one new side, so no member is added twice and no stored key ever changes.
     """
 
+    reads = ("registration_updates", "address_docs")
+
     def prepare(self, registrations: DataFrame, addresses: DataFrame) -> DataFrame:
         sides = {
             "registration": members.typed_registrations(registrations),
@@ -59,6 +61,8 @@ class TransactionFact(StreamJob):
     after the dimension has changed.
     """
 
+    reads = ("transaction_sync",)
+
     dimension: StoredTable
 
     def prepare(self, transactions: DataFrame) -> DataFrame:

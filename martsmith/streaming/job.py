@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,12 +23,14 @@ def read_landing(spark: SparkSession, folder: str, table: str, max_files_per_bat
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job whose tables and saved progress all lie under ``folder``.
+    """A job that ``reads`` some of the raw tables as streams. Its own tables and saved progress lie under ``folder``.
 
     After a stop, Spark delivers the unfinished batch again under the same number. Every table records the last
     batch that it took, so tables that already have it are skipped and the others catch up.
     """
 
+    reads: ClassVar[Sequence[str]]
+
     spark: SparkSession
     folder: str
 
@@ -43,6 +46,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
+    def landed_in(self, landing_dir: str, max_files_per_batch: int | None = None) -> list[DataFrame]:
+        """The job's streams, from a folder that has a subfolder for each table that it reads."""
+        return [read_landing(self.spark, f"{landing_dir}/{table}", table, max_files_per_batch) for table in self.reads]
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the given interval, such as ``"5 minutes"``, or without one until nothing is waiting."""
         writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)

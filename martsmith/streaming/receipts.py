@@ -16,6 +16,8 @@ _LINE = ["file_name", "line_no"]
 class ReceiptStaging(StreamJob):
     """Stage each delivered line once under its delivery date, however often and however late its file is fetched."""
 
+    reads = ("receipt_deltas",)
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.selectExpr("*", "file_date AS ins_dt").drop("file_date")
 
@@ -43,6 +45,8 @@ class ReceiptTotals(StreamJob):
     from its old total and added to its new one. The totals, one row per store and day, are small and replaced whole.
     """
 
+    reads = ("receipt_deltas",)
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.where("receipt_id IS NOT NULL").drop("market")
 

@@ -24,6 +24,8 @@ class HourlyRevenue(StreamJob):
     Late rows, and rows without a time of purchase, go whole to the side table ``diverted``.
     """
 
+    reads = ("transaction_sync",)
+
     def prepare(self, transactions: DataFrame) -> DataFrame:
         reason = f"""
             CASE WHEN create_time IS NULL THEN 'no_time'
@@ -61,6 +63,8 @@ class ConsumerVisits(StreamJob):
     with the stored visits, which lets a late row unite two visits. Only visits that change are written.
     """
 
+    reads = ("transaction_sync",)
+
     def prepare(self, transactions: DataFrame) -> DataFrame:
         return transactions.select("cust_id", "create_time", "amount").dropna(subset=["cust_id", "create_time"])
 

@@ -19,7 +19,8 @@ DAYS = [
     "20230312", "31/02/2023", "2021-1-01",
 ]
 AMOUNT_TEXTS = [
-    None, "", "5", "5.0", "5.00", "-5", "12.50", "12,50", " 5", "5.", "5.001", "+5", "9" * 10, "9" * 11, "€ -5,5", "1,250",
+    None, "", "5", "5.0", "5.00", "-5", "12.50", "12,50", " 5", "5.", "5.001", "+5", "9" * 10, "9" * 11,
+    "€ -5,5", "1,250",
 ]
 AMOUNTS = [Decimal("5.00")] * 6 + [None, Decimal("0.00"), Decimal("-5.00"), Decimal("12.50"), Decimal("9999999999.99")]
 WORDS = [None, "", " ", "a", "A", "a ", "é", "é", "～", "😀"]
@@ -103,7 +104,7 @@ def _delivered(draw: random.Random, count: int, content, markets: bool = False)
 
 def _receipt(draw: random.Random) -> dict:
     return {
-        "receipt_id": draw.choice([None, "", "R1", "R1", "R1", "r1", f"R{draw.randrange(40)}", f"R{draw.randrange(40)}"]),
+        "receipt_id": draw.choice([None, "", "R1", "R1", "R1", "r1", *(f"R{draw.randrange(40)}" for _ in range(2))]),
         "cust_id": draw.choice(CONSUMERS),
         "receipt_date": draw.choice(DAYS + DAYS[4:9] * 3),
         "amount": draw.choice(AMOUNT_TEXTS + ["5"] * 8),
@@ -171,7 +172,8 @@ def _drop_lines() -> list[dict]:
     )
     files = {
         "receipts_plain.csv": [
-            "", "  ", receipts, *[f"R{n % 9}|C1|x|5|S1|NEW" for n in range(30)], receipts, "R1", "|||||", "1|2|3|4|5|6|7",
+            "", "  ", receipts, *[f"R{n % 9}|C1|x|5|S1|NEW" for n in range(30)], receipts, "R1", "|||||",
+            "1|2|3|4|5|6|7",
             '"R|1"|""| C1 |"a""b"|"|"|"x', "\t", " ",
         ],
         "receipts_reordered.csv": ["AMOUNT|cust_id|receipt_date|receipt_id|store_code|change_type", "5|C1|x|R1|S1|NEW"],
@@ -181,7 +183,9 @@ def _drop_lines() -> list[dict]:
         "receipts_plain.csv.tmp": [receipts, "R1|C1"],
         "Receipts_upper.csv": [receipts, "R1|C1"],
         "receipts_plainxcsv": [receipts, "R1|C1"],
-        "registrations_1.csv": [registrations, "C1|007|7.9|L1|x|a||é|1|F|y", "C1|7|+7|L1|x|a||é", "|1", "C2", registrations],
+        "registrations_1.csv": [
+            registrations, "C1|007|7.9|L1|x|a||é|1|F|y", "C1|7|+7|L1|x|a||é", "|1", "C2", registrations,
+        ],
         "registrations_2.csv": ["regis_city|regis_cnsm_id", '"a | b"|C1', "c|C3|surplus"],
     }
     lines = [

@@ -67,9 +67,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def arrow_table(schema: str, rows: Sequence[Mapping | tuple]) -> pa.Table:
-    """Rows given as tuples, or as dicts whose missing columns are null."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows], layout)
+    """Rows given as tuples, or as dicts whose missing columns are null. ``schema`` may be a raw table's name."""
+    layout = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    records = [row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, layout)
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[Mapping | tuple]) -> DataFrame:

@@ -78,7 +78,8 @@ def test_rows_that_the_database_rejects_leave_no_side_table(spark, url):
     with pytest.raises(Exception, match="(?i)truncation|exceeds"):
         warehouse.replace("NOTES", frame(spark, "note string", [("ok",), ("too long",)]))
     assert rows_of(warehouse.read(spark, "NOTES")) == {("ok",): 1}
-    tables = JdbcSource(url=url, options=DERBY, query="SELECT tablename FROM sys.systables WHERE tablename LIKE 'NOTES%'")
+    listing = "SELECT tablename FROM sys.systables WHERE tablename LIKE 'NOTES%'"
+    tables = JdbcSource(url=url, options=DERBY, query=listing)
     assert rows_of(tables.read(spark)) == {("NOTES",): 1}
 
 

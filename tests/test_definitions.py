@@ -1,31 +1,15 @@
 """Every job that has a statement in plain SQL returns what the statement says."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
-
 import pytest
 
-import martsmith
+from martsmith.catalog import batch_jobs
 from martsmith.definitions import definition, has_definition
 from tests.support import assert_same, run_sql, sample_data
 
 # Surrogate keys that a job is free to choose. Other tests check the rules that they must follow.
 FREE_KEYS = {"regis_key", "child_key", "old_key"}
 
-
-def defined_jobs() -> dict[str, Callable]:
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(martsmith.__path__, "martsmith."))
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and has_definition(name)
-    }
-
-
-JOBS = defined_jobs()
+JOBS = {name: job for name, job in batch_jobs().items() if has_definition(name)}
 
 
 def check(spark, name: str, data_dir: str) -> None:

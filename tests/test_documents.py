@@ -96,7 +96,8 @@ def test_discovered_columns_reconcile_their_types(spark, tmp_path):
         '{"mixed":false,"address":"1 Elm St"}',
         "not a document",
     ]
-    staged = documents.stage_all_fields(frame(spark, "address_export", list(enumerate(lines))), str(tmp_path), LOAD_DATE)
+    export = frame(spark, "address_export", list(enumerate(lines)))
+    staged = documents.stage_all_fields(export, str(tmp_path), LOAD_DATE)
     columns = staged.drop("ins_dt").orderBy("line_id").toArrow().to_pydict()
     assert columns == {
         "line_id": [0, 1, 2],

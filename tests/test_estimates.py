@@ -64,7 +64,8 @@ def test_hot_keys(spark, data_dir):
 
 def test_overlaps(spark, data_dir):
     ids = {feed: counts.keys() - {None} for feed, counts in rows_per_consumer(data_dir).items()}
-    expected = {(a, b, len(ids[a]), len(ids[b]), len(ids[a] & ids[b])): 1 for a, b in itertools.combinations(sorted(ids), 2)}
+    pairs = itertools.combinations(sorted(ids), 2)
+    expected = {(a, b, len(ids[a]), len(ids[b]), len(ids[a] & ids[b])): 1 for a, b in pairs}
     assert rows_of(consumer_ids.feed_overlap_estimate(spark, data_dir)) == expected
 
 

@@ -14,7 +14,11 @@ from martsmith.storage.tables import StoredTable
 from tests.support import assert_same, frame, rows_of, run_sql
 
 # Newest files first, with one range delivered twice.
-OUT_OF_ORDER = ["file_date > '2024-01-04'", "file_date < '2024-01-01'", "file_date BETWEEN '2023-12-31' AND '2024-01-10'"]
+OUT_OF_ORDER = [
+    "file_date > '2024-01-04'",
+    "file_date < '2024-01-01'",
+    "file_date BETWEEN '2023-12-31' AND '2024-01-10'",
+]
 
 
 def test_loading_transactions_again_changes_no_value(spark, odd_data, tmp_path):
@@ -82,7 +86,9 @@ def test_a_retired_member_that_returns_gets_its_key_back(spark, tmp_path):
         (retail_txn_fact, "warehouse/DATAMART/RTL_TXN_FCT", [], "warehouse/DATAMART/REGIS_DIM"),
     ],
 )
-def test_every_stored_fact_has_its_consumers_lowest_key(spark, odd_data, tmp_path, job, fact_path, partitions, dimension_path):
+def test_every_stored_fact_has_its_consumers_lowest_key(
+    spark, odd_data, tmp_path, job, fact_path, partitions, dimension_path
+):
     job(spark, odd_data, str(tmp_path))
     members = StoredTable(spark, f"{tmp_path}/{dimension_path}").read().select("regis_key", "cnsm_id").collect()
     assert len(dict(members)) == len(members)

@@ -23,7 +23,8 @@ from tests.support import frame, rows_of, run_sql, sample_data, write_tables
 def data_without_the_future(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("past")
     rows = pq.read_table(f"{sample_data('sf0.01')}/transaction_sync.parquet")
-    pq.write_table(rows.filter(pc.field("create_time") < pd.Timestamp("2024-01-01")), folder / "transaction_sync.parquet")
+    past = rows.filter(pc.field("create_time") < pd.Timestamp("2024-01-01"))
+    pq.write_table(past, folder / "transaction_sync.parquet")
     return str(folder)
 
 
@@ -76,7 +77,8 @@ def test_repeat_scores_beat_their_rivals_without_seeing_the_future(spark, data_w
     rows = repeat_purchase_scores(spark, data_dir).toPandas().set_index("cust_id").sort_index()
     facts = run_sql(
         data_dir,
-        """SELECT cust_id, DATE '2024-01-01' - max(create_time::DATE) FILTER (create_time < '2024-01-01') AS recency_days,
+        """SELECT cust_id,
+                  DATE '2024-01-01' - max(create_time::DATE) FILTER (create_time < '2024-01-01') AS recency_days,
                   bool_or(create_time >= '2024-01-01' AND create_time < '2024-02-01')
            FROM transaction_sync WHERE cust_id IS NOT NULL AND amount > 0 GROUP BY 1 HAVING recency_days IS NOT NULL""",
     )

@@ -15,11 +15,13 @@ from martsmith.reports.clients import employee_tiers
 from martsmith.staging.extracts import current_load_date, preview_rows, warehouse_query_scan
 from tests.support import sample_data, settings
 
+FULL_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+
 
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(job) -> str:
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}):
+        with settings(spark, FULL_PLANS):
             job(spark, sample_data("sf0.001")).explain("formatted")
         return capsys.readouterr().out
 

@@ -15,7 +15,7 @@ from martsmith.plans.refresh import refresh
 from martsmith.plans.retail import CONFIGS
 from martsmith.plans.stage import stage_feeds, staging_report
 from martsmith.storage.snapshots import MissingSnapshotError
-from tests.support import rows_of, sample_data, settings
+from tests.support import rows_of, settings
 
 DAY_1, DAY_2 = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -37,7 +37,10 @@ drop = ["address"]
 table = "MART.RESIDENTS"
 sources = ["PEOPLE", "HOMES"]
 ansi = false
-query = "SELECT ID AS id, CAST(age AS SMALLINT) AS age, City AS city, people.INS_DT AS ins_dt FROM people JOIN homes USING (id)"
+query = '''
+SELECT ID AS id, CAST(age AS SMALLINT) AS age, City AS city, people.INS_DT AS ins_dt
+FROM people JOIN homes USING (id)
+'''
 key = { column = "resident_key", kind = "dense" }
 consumer_column = "id"
 
@@ -117,6 +120,10 @@ def test_a_blocking_check_keeps_the_published_table_and_says_why(spark, tmp_path
     assert rows_of(read_target(spark, config, "RESIDENTS")) == residents(DAY_1)
     assert check_report(spark, config).where("blocks AND violations > 0").count() == 2
 
+    (tmp_path / "people.csv").write_text("ID|AGE\na|12\nb|\n")
+    assert refresh(spark, config, DAY_2, start_over=True).staged == ["PEOPLE", "HOMES"]
+    assert rows_of(read_target(spark, config, "RESIDENTS")) == residents(DAY_2)
+
 
 def test_a_failed_refresh_continues_with_its_date_and_only_the_unfinished_steps(spark, tmp_path, config):
     with pytest.raises(PySparkException):
@@ -192,8 +199,9 @@ def test_targets_that_look_each_other_up_are_refused():
         return {"table": "t", "sources": [], "query": "q", "key": {"column": "k"}, "lookups": [lookup]}
 
     targets = {"A": target("B"), "B": target("A")}
+    config = parse_config({"staging_root": "s", "warehouse": WAREHOUSE, "targets": targets, "load": ["A", "B"]})
     with pytest.raises(ConfigError, match="look each other up"):
-        list(load_order(parse_config({"staging_root": "s", "warehouse": WAREHOUSE, "targets": targets, "load": ["A", "B"]})))
+        list(load_order(config))
 
 
 def test_the_command_line(spark, tmp_path, config, capsys):
@@ -204,5 +212,3 @@ def test_the_command_line(spark, tmp_path, config, capsys):
     main(["stage", *common])
     main(["load", "RESIDENTS", *common])
     assert rows_of(read_target(spark, config, "RESIDENTS")) == residents(DAY_1)
-    main(["job", "reports.clients.employee_tiers", sample_data("sf0.001"), "--output", f"{tmp_path}/tiers"])
-    assert spark.read.parquet(f"{tmp_path}/tiers").columns == ["company", "first_name", "tier"]

@@ -17,7 +17,7 @@ from martsmith.storage import files
 from martsmith.storage.tables import StoredTable
 from martsmith.streaming.accounts import AccountDescriptions
 from martsmith.streaming.dimensional import RegistrationDimension, TransactionFact
-from martsmith.streaming.job import StreamJob, read_landing
+from martsmith.streaming.job import StreamJob
 from martsmith.streaming.receipts import ReceiptStaging, ReceiptTotals
 from martsmith.streaming.trade import ConsumerVisits, HourlyRevenue
 from tests import odd_rows
@@ -35,14 +35,14 @@ def run_shuffled(spark, odd_data, monkeypatch):
         commit(*arguments)
         raise ConnectionError("stopped")
 
-    def run(job: StreamJob, *tables: str) -> None:
+    def run(job: StreamJob) -> None:
         for part in range(3):
-            for name in tables:
+            for name in job.reads:
                 rows = pq.read_table(f"{odd_data}/{name}.parquet")
                 order = random.Random(4).sample(range(len(rows)), len(rows))
                 Path(job.folder, name).mkdir(exist_ok=True)
                 pq.write_table(rows.take(order[part::3]), Path(job.folder, name, f"{part}.parquet"))
-            streams = [read_landing(spark, f"{job.folder}/{name}", name) for name in tables]
+            streams = job.landed_in(job.folder)
             if part == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
                     patch.setattr(files, "write_record", commit_then_break)
@@ -55,31 +55,36 @@ def run_shuffled(spark, odd_data, monkeypatch):
 
 def test_each_receipt_line_is_staged_once(spark, odd_data, tmp_path, run_shuffled):
     job = ReceiptStaging(spark, str(tmp_path))
-    run_shuffled(job, "receipt_deltas")
+    run_shuffled(job)
     expected = run_sql(odd_data, "SELECT DISTINCT * EXCLUDE (file_date), file_date FROM receipt_deltas")
     assert rows_of(job.result()) == rows_of(expected)
 
 
 def test_receipt_totals_take_back_corrections_and_voids(spark, odd_data, tmp_path, run_shuffled):
     job = ReceiptTotals(spark, str(tmp_path))
-    run_shuffled(job, "receipt_deltas")
-    totals = "SELECT store_code, receipt_date, count(*), coalesce(sum(amount), 0) FROM {{receipt_delta_merge}} GROUP BY ALL"
+    run_shuffled(job)
+    totals = """
+        SELECT store_code, receipt_date, count(*), coalesce(sum(amount), 0)
+        FROM {{receipt_delta_merge}} GROUP BY ALL"""
     assert rows_of(job.result()) == rows_of(run_sql(odd_data, expand(totals)))
 
 
 def test_the_dimension_grows_from_both_sides(spark, odd_data, tmp_path, run_shuffled):
     job = RegistrationDimension(spark, str(tmp_path))
-    run_shuffled(job, "registration_updates", "address_docs")
-    members = "WITH registrations AS (FROM registration_updates) SELECT DISTINCT * FROM {{registrations_with_addresses}}"
+    run_shuffled(job)
+    members = """
+        WITH registrations AS (FROM registration_updates)
+        SELECT DISTINCT * FROM {{registrations_with_addresses}}"""
     assert rows_of(job.result().drop("regis_key")) == rows_of(run_sql(odd_data, expand(members)))
     assert set(rows_of(job.result().select("regis_key")).values()) == {1}
 
 
 def test_each_transaction_is_appended_once_with_its_key(spark, odd_data, tmp_path, run_shuffled):
     dimension = StoredTable(spark, f"{tmp_path}/dimension")
-    build_dimension(dimension, *(read_table(spark, odd_data, name) for name in ("registration_extract", "address_docs")))
+    feeds = (read_table(spark, odd_data, name) for name in ("registration_extract", "address_docs"))
+    build_dimension(dimension, *feeds)
     job = TransactionFact(spark, str(tmp_path), dimension)
-    run_shuffled(job, "transaction_sync")
+    run_shuffled(job)
     lowest = dict(dimension.read().groupBy("cnsm_id").min("regis_key").collect())
     assert rows_of(job.result().select("app_transaction_id", "regis_key")) == {
         (row["app_transaction_id"], lowest.get(row["cust_id"], -1)): 1 for row in TRANSACTIONS
@@ -88,7 +93,7 @@ def test_each_transaction_is_appended_once_with_its_key(spark, odd_data, tmp_pat
 
 def test_hourly_totals_divert_late_and_undated_rows(spark, tmp_path, run_shuffled):
     job = HourlyRevenue(spark, str(tmp_path))
-    run_shuffled(job, "transaction_sync")
+    run_shuffled(job)
     hours, diverted = defaultdict(lambda: [0, 0, 0]), Counter()
     for row in TRANSACTIONS:
         if row["create_time"] is None:
@@ -106,7 +111,7 @@ def test_hourly_totals_divert_late_and_undated_rows(spark, tmp_path, run_shuffle
 
 def test_visits_equal_a_walk_through_each_consumers_purchases(spark, tmp_path, run_shuffled):
     job = ConsumerVisits(spark, str(tmp_path))
-    run_shuffled(job, "transaction_sync")
+    run_shuffled(job)
     usable = [row for row in TRANSACTIONS if row["cust_id"] is not None and row["create_time"] is not None]
     visits: list[tuple] = []
     for consumer, time, amount in sorted((row["cust_id"], row["create_time"], row["amount"] or 0) for row in usable):
@@ -131,8 +136,10 @@ def test_a_late_row_unites_two_visits(spark, tmp_path):
 
 def test_account_descriptions_accumulate(spark, odd_data, tmp_path, run_shuffled):
     job = AccountDescriptions(spark, str(tmp_path))
-    run_shuffled(job, "account_activity")
+    run_shuffled(job)
     summary = run_sql(odd_data, definition("account_array_summary")).drop(["unique_transaction_descriptions"])
     assert rows_of(job.result().drop("first_movie_on")) == rows_of(summary)
-    first_movies = "SELECT account_number, min(posted_on) FILTER (description = 'Movies') FROM account_activity GROUP BY 1"
+    first_movies = """
+        SELECT account_number, min(posted_on) FILTER (description = 'Movies')
+        FROM account_activity GROUP BY 1"""
     assert rows_of(job.result().select("account_number", "first_movie_on")) == rows_of(run_sql(odd_data, first_movies))

@@ -17,7 +17,8 @@ def table(spark, tmp_path) -> StoredTable:
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a")]))
-    broken = spark.range(100, numPartitions=4).selectExpr("int(id) AS key", "if(id = 99, raise_error('x'), 'b') AS value")
+    fails_at_the_end = "if(id = 99, raise_error('x'), 'b') AS value"
+    broken = spark.range(100, numPartitions=4).selectExpr("int(id) AS key", fails_at_the_end)
     for load in (table.replace, table.append, lambda rows: table.merge(rows, ["key"])):
         with pytest.raises(PySparkException):
             load(broken)
@@ -27,7 +28,8 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, table):
 def test_merge_replaces_inserts_and_deletes_with_nulls_equal(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (4, "d"), (4, "d")]))
     before = table.read()
-    table.merge(frame(spark, SCHEMA, [(1, None), (None, "e"), (3, "f")]), ["key"], delete=frame(spark, "key int", [(2,)]))
+    changes = frame(spark, SCHEMA, [(1, None), (None, "e"), (3, "f")])
+    table.merge(changes, ["key"], delete=frame(spark, "key int", [(2,)]))
     assert rows_of(table.read()) == {(1, None): 1, (None, "e"): 1, (3, "f"): 1, (4, "d"): 2}
     assert before.count() == 6
 
