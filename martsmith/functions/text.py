@@ -21,6 +21,11 @@ def loose_text(text: str) -> Column:
     return F.expr(rf"nullif(regexp_replace(lower({text}), r'[\s\p{{Z}}]+', ''), '')")
 
 
+def house_number(street: str) -> Column:
+    """The digits with which a street begins, as text. Empty if there are none."""
+    return F.regexp_extract(street, r"\A[0-9]*", 0)
+
+
 def split_fields(line: str, delimiter: str) -> Column:
     """Split a line at each delimiter that is outside double quotes. The fields keep their quotes."""
     escaped = rf"\x{{{ord(delimiter):x}}}"

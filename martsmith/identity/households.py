@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.feeds import PLACEHOLDER_CARD, PLACEHOLDER_POSTCODE, read_table
-from martsmith.functions.text import ascii_lower
+from martsmith.functions.text import ascii_lower, house_number
 from martsmith.operators.graphs import connected_components, star_links
 from martsmith.operators.reshape import union_all
 from martsmith.operators.similarity import close_texts
@@ -29,7 +29,7 @@ def find_households(registrations: DataFrame, documents: DataFrame) -> DataFrame
         lookup(homes, consumers, ["node"], "left_semi").withColumnRenamed("street", "token"),
     ])
     linked = connected_components(star_links(computed_once(holdings), "node", ["token", "postcode"]))
-    households = linked.groupBy("component").agg(F.expr("min(node) AS smallest"), F.expr("count(*) AS size"))
+    households = linked.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     return consumers.join(lookup(linked, households, ["component"], "inner"), "node", "left").selectExpr(
         "node AS cnsm_id", "coalesce(smallest, node) AS household_id", "coalesce(size, 1) AS household_size"
     )
@@ -43,7 +43,7 @@ def find_mistyped_streets(documents: DataFrame) -> DataFrame:
     block = ["postcode", "house"]
     street = ascii_lower(F.trim("address.street")).alias("street")
     tidied = documents.select("_id", "consumer_id", "address.postcode", street)
-    numbered = tidied.selectExpr("*", r"regexp_extract(street, r'\A[0-9]*', 0) AS house")
+    numbered = tidied.withColumn("house", house_number("street"))
     # The house number is the same throughout a block, so leaving it out changes no distance.
     houses = numbered.where("postcode IS NOT NULL AND house <> ''").selectExpr(
         "_id", "consumer_id", *block, "substr(street, length(house) + 1) AS road"

@@ -2,7 +2,8 @@
 
 Ids that differ only by case or white space are one person from the start. Beyond that, two ids are compared on
 *clues*: a personal fact (the registration number, a child's birth date) together with a second fact such as the
-loyalty card or the home. Card and home alone prove nothing, because relatives share them.
+loyalty card or the home. Card and home alone prove nothing, because relatives share them. Facts are compared after
+tidying, so other spellings of a date and mistyped streets still agree.
 
 How much a shared clue is worth is learned from the data, in the spirit of Fellegi and Sunter (1969). The frequencies
 of its two values give the number of ids that would share it by chance. Clues are pooled by kind and by the order
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from martsmith.feeds import PLACEHOLDER_CARD, PLACEHOLDER_POSTCODE, WALK_IN_CONSUMER, read_table
 from martsmith.functions.casts import iso_date, lenient_int, repaired_date
 from martsmith.functions.measures import commonest
-from martsmith.functions.text import loose_text
+from martsmith.functions.text import house_number, loose_text
 from martsmith.mart.addresses import latest_addresses
 from martsmith.operators.graphs import connected_components, star_links
 from martsmith.operators.keys import with_stable_key
+from martsmith.operators.similarity import close_texts
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize, new_folder
@@ -31,13 +33,24 @@ _CLUE = ["own_fact", "own_value", "other_fact", "other_value"]
 _POOL = ["own_fact", "other_fact", "magnitude"]
 
 
-def person_facts(registrations: DataFrame, documents: DataFrame) -> DataFrame:
-    """The comparable facts of each registration, tidied, under ``person``: the id without case and white space."""
+def current_homes(documents: DataFrame) -> DataFrame:
+    """Each consumer's home as one text. Streets at one house number that differ by a typing error get one spelling."""
     postcode = F.nullif(loose_text("postcode"), F.lit(PLACEHOLDER_POSTCODE.lower()))
-    homes = latest_addresses(documents, "street", "postcode").select(
-        F.expr("cust_id AS regis_cnsm_id"), F.concat(postcode, F.lit("/"), loose_text("street")).alias("home")
+    homes = latest_addresses(documents, "street", "postcode").withColumns(
+        {"postcode": postcode, "street": loose_text("street")}
     )
-    facts = lookup(registrations, homes, ["regis_cnsm_id"]).select(
+    homes = materialize(homes.dropna().withColumn("house", house_number("street")))
+    house = ["postcode", "house"]
+    close = close_texts(homes.where("house <> ''"), house, "street")
+    spellings = close.groupBy(*house, F.col("text_b").alias("street")).agg(F.min("text_a").alias("respelled"))
+    return lookup(homes, spellings, [*house, "street"]).selectExpr(
+        "cust_id AS regis_cnsm_id", "concat(postcode, '/', coalesce(respelled, street)) AS home"
+    )
+
+
+def person_facts(registrations: DataFrame, documents: DataFrame) -> DataFrame:
+    """The comparable facts of each registration, tidied, under ``person``: the id without case and white space."""
+    facts = lookup(registrations, current_homes(documents), ["regis_cnsm_id"]).select(
         loose_text("regis_cnsm_id").alias("person"),
         lenient_int("regis_id").cast("string").alias("number"),
         repaired_date("child_dob").cast("string").alias("child"),
@@ -65,7 +78,7 @@ def find_clues(facts: DataFrame) -> DataFrame:
 
 def weigh_clues(clues: DataFrame) -> DataFrame:
     """The model: for each pool, the pairs that share a clue, those expected by chance, and the share that is not."""
-    groups = clues.groupBy(*_CLUE, "magnitude").agg(F.expr("count(*) AS holders"), F.expr("sum(chance) AS chance"))
+    groups = clues.groupBy(*_CLUE, "magnitude").agg(F.count("*").alias("holders"), F.sum("chance").alias("chance"))
     pools = groups.groupBy(*_POOL).agg(
         F.expr("sum(holders * ((holders - 1) / 2d)) AS pairs"), F.expr("sum(chance) / 2 AS chance_pairs")
     )
@@ -81,7 +94,7 @@ def link_ids(registrations: DataFrame, clues: DataFrame, model: DataFrame, min_p
     ids = lookup(ids, components, ["person"]).withColumn("component", F.coalesce("component", "person"))
     ids = computed_once(ids)
     members = ids.groupBy("component").agg(
-        F.expr("min(struct(cnsm_id <> upper(person), cnsm_id, person)) AS survivor"), F.expr("count(*) AS id_count")
+        F.expr("min(struct(cnsm_id <> upper(person), cnsm_id, person)) AS survivor"), F.count("*").alias("id_count")
     )
     return lookup(ids, members, ["component"], "inner").selectExpr(
         "cnsm_id",
@@ -100,7 +113,7 @@ def merge_members(registrations: DataFrame, links: DataFrame) -> DataFrame:
         ["member_id", "day"], ["regis_lty_id", "regis_city"], "attribute", "value"
     )
     counted = variants.groupBy("member_id", "attribute", "value").agg(
-        F.expr("count(*) AS uses"), F.expr("min(day) AS day")
+        F.count("*").alias("uses"), F.min("day").alias("day")
     )
     members = counted.groupBy("member_id").agg(
         F.min("day").alias("registered_on"),

@@ -144,9 +144,9 @@ def _candidates(receipts: DataFrame, transactions: DataFrame, max_days: int) ->
         "*", f"explode(sequence(-{max_days}, {max_days})) AS shift"
     )
     daily = transactions.groupBy("cust_id", "amount", F.expr("CAST(create_time AS date) AS txn_date")).agg(
-        F.expr("count(*) AS transactions"), F.expr("min(app_transaction_id) AS app_transaction_id")
+        F.count("*").alias("transactions"), F.min("app_transaction_id").alias("app_transaction_id")
     )
     met = daily.join(nearby.withColumn("txn_date", F.expr("date_add(day, shift)")), ["cust_id", "amount", "txn_date"])
     return met.groupBy(*_PURCHASE).agg(
-        F.expr("sum(transactions) AS candidates"), F.expr("min(struct(abs(shift), app_transaction_id, shift)) AS best")
+        F.sum("transactions").alias("candidates"), F.expr("min(struct(abs(shift), app_transaction_id, shift)) AS best")
     )

@@ -6,7 +6,8 @@ WITH marked AS (
     WINDOW equal_purchases AS (PARTITION BY cust_id, store_code, amount ORDER BY create_time, app_transaction_id)
 ), runs AS (
     SELECT *,
-           count_if(opens) OVER (PARTITION BY cust_id, store_code, amount ORDER BY create_time, app_transaction_id) AS run
+           count_if(opens) OVER (PARTITION BY cust_id, store_code, amount ORDER BY create_time, app_transaction_id)
+               AS run
     FROM marked
 )
 SELECT app_transaction_id, cust_id, amount, first(app_transaction_id) OVER within_run AS original_id,

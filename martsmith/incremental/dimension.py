@@ -55,7 +55,7 @@ def add_late_members(dimension: StoredTable, updates: DataFrame, addresses: Data
     stored = dimension.read()
     known = stored.selectExpr("cnsm_id AS regis_cnsm_id").distinct()
     late = computed_once(lookup(updates, known, ["regis_cnsm_id"], "left_anti"))
-    first_seen = late.groupBy(F.expr("regis_cnsm_id AS cnsm_id")).agg(F.min("file_date").alias("added_on"))
+    first_seen = late.groupBy(F.col("regis_cnsm_id").alias("cnsm_id")).agg(F.min("file_date").alias("added_on"))
     members = lookup(registration_members(late, addresses), first_seen, ["cnsm_id"], "inner")
     keyed = with_unique_key(members, "regis_key", above=highest_key(stored, "regis_key"))
     dimension.append(keyed.selectExpr("*", f"{_NO_DATE} AS retired_on"))
@@ -74,7 +74,7 @@ def keyed_transactions(transactions: DataFrame, member_keys: DataFrame) -> DataF
 
 def rekey_unknown(fact: StoredTable, dimension: StoredTable) -> None:
     """Look the fact's unknown consumers up again, and note on each repaired row since when it is known."""
-    members = dimension.read().groupBy(F.expr("cnsm_id AS cust_id"))
+    members = dimension.read().groupBy(F.col("cnsm_id").alias("cust_id"))
     members = members.agg(F.min("regis_key").alias("regis_key"), F.min("added_on").alias("known_since"))
     unknown = fact.read().where("NOT registered").drop("regis_key", "known_since")
     repaired = lookup(unknown, members, ["cust_id"], "inner").withColumn("registered", F.lit(True))

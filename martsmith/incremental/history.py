@@ -25,7 +25,7 @@ def versions(daily_states: DataFrame) -> DataFrame:
         "cnsm_id",
         F.row_number().over(by_date).alias("version_no"),
         "state.*",
-        F.expr("file_date AS valid_from"),
+        F.col("file_date").alias("valid_from"),
         F.lead("file_date").over(by_date).alias("valid_to"),
     )
     return dated.selectExpr("*", "valid_to IS NULL AS is_current")

@@ -45,13 +45,13 @@ def add_to_daily_totals(totals: StoredTable, transactions: DataFrame, batch: int
         return
     dated = transactions.where("create_time IS NOT NULL")
     days = dated.groupBy(F.expr("CAST(create_time AS date) AS txn_date"), "store_code").agg(
-        F.expr("count(*) AS txn_count"), total("amount").alias("amount_total"), F.expr("count(*) AS batch_count")
+        F.count("*").alias("txn_count"), total("amount").alias("amount_total"), F.count("*").alias("batch_count")
     )
     if totals.exists():
         days = computed_once(days)
         earlier = having_keys(totals.read(), days.select("txn_date")).drop("batch", "batch_count")
         days = union_all([days, earlier]).groupBy("txn_date", "store_code").agg(
-            F.expr("sum(txn_count) AS txn_count"),
+            F.sum("txn_count").alias("txn_count"),
             total("amount_total").alias("amount_total"),
             F.expr("coalesce(sum(batch_count), 0) AS batch_count"),
         )

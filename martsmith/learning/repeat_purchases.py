@@ -37,7 +37,7 @@ def histories(transactions: DataFrame, month: date, earlier_months: int) -> Data
     aged = days.selectExpr("*", f"explode(array({starts})) AS month").where("day < add_months(month, 1)")
     summaries = aged.selectExpr("cust_id", "month", "datediff(month, day) AS age").groupBy("cust_id", "month").agg(
         F.expr("min(if(age > 0, age, NULL)) AS recency_days"),
-        F.expr("max(age) AS history_days"),
+        F.max("age").alias("history_days"),
         *(F.expr(f"count_if(age BETWEEN 1 AND {span}) AS days_{span}") for span in (30, 90, 365)),
         F.expr("min(age) <= 0 AS bought"),
     )

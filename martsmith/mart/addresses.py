@@ -22,9 +22,11 @@ def latest_addresses(documents: DataFrame, *fields: str) -> DataFrame:
 def current_addresses(documents: DataFrame) -> DataFrame:
     """Each consumer's newest document, as ``latest_addresses`` picks it, and the number of different addresses."""
     places = documents.where(_USABLE).selectExpr("consumer_id", "updated_at", "_id", "address.*")
-    places = places.groupBy("consumer_id", "street", "city", "state").agg(F.expr("max(struct(updated_at, _id)) AS doc"))
+    places = places.groupBy("consumer_id", "street", "city", "state").agg(
+        F.max(F.struct("updated_at", "_id")).alias("doc")
+    )
     chosen = places.groupBy("consumer_id").agg(
-        F.expr("max(struct(doc, street, city, state)) AS newest"), F.expr("count(*) AS address_count")
+        F.expr("max(struct(doc, street, city, state)) AS newest"), F.count("*").alias("address_count")
     )
     return chosen.selectExpr(
         "consumer_id",

@@ -25,6 +25,6 @@ def coalesced_write(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     warehouse = ParquetWarehouse(root=work_dir or new_folder(spark, "warehouse"), max_writers=1)
     by_channel = read_table(spark, data_dir, "transaction_sync").groupBy("store_code", "channel")
-    totals = by_channel.agg(F.expr("count(*) AS txn_count"), total("amount").alias("amount_total"))
+    totals = by_channel.agg(F.count("*").alias("txn_count"), total("amount").alias("amount_total"))
     warehouse.replace("DATAMART.STORE_CHANNEL_TOTALS", totals)
     return warehouse.read(spark, "DATAMART.STORE_CHANNEL_TOTALS")

@@ -18,7 +18,7 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
     """From distinct non-null ``(group, item)`` rows: ``(item_a, item_b, shared, groups_a, groups_b)``, with a < b."""
     memberships = memberships.toDF("grp", "item")
     ranked = _with_width(memberships)
-    items = ranked.groupBy("item").agg(F.expr("count(*) AS groups"), F.expr("max(struct(width, grp)) AS widest"))
+    items = ranked.groupBy("item").agg(F.count("*").alias("groups"), F.max(F.struct("width", "grp")).alias("widest"))
     items = computed_once(items.where("groups > 1"))
     remaining = lookup(memberships, items, ["item"], "inner").where("grp <> widest.grp").select("grp", "item")
 
@@ -37,7 +37,7 @@ def recurring_pairs(memberships: DataFrame) -> DataFrame:
 
 
 def _with_width(memberships: DataFrame) -> DataFrame:
-    return lookup(memberships, memberships.groupBy("grp").agg(F.expr("count(*) AS width")), ["grp"], "inner")
+    return lookup(memberships, memberships.groupBy("grp").agg(F.count("*").alias("width")), ["grp"], "inner")
 
 
 def _count_meetings(memberships: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def _count_meetings(memberships: DataFrame) -> DataFrame:
     tile = ["grp", "strip_a", "strip_b"]
     first, second = (side.repartition(task_count(memberships), *tile) for side in (first, second))
     meetings = first.join(second.hint("merge"), tile).where("item_a < item_b")
-    return meetings.groupBy("item_a", "item_b").agg(F.expr("count(*) AS met"))
+    return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))

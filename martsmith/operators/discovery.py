@@ -46,7 +46,7 @@ def members_by_shape(documents: DataFrame, parsed: str, text: str, line: str) ->
     of each shape is taken apart. Arrays are not entered.
     """
     shapes = documents.groupBy(F.schema_of_variant(parsed).alias("shape")).agg(
-        F.expr("count(*) AS documents"), F.min(line).alias("first_line"), F.min(text).alias("example")
+        F.count("*").alias("documents"), F.min(line).alias("first_line"), F.min(text).alias("example")
     )
     members = shapes.dropna(subset="shape").selectExpr("shape", "documents", "first_line", f"inline({_ALL_MEMBERS})")
     typed = members.withColumn("spark_type", F.expr("substring_index(schema_of_variant(value), '<', 1)"))

@@ -104,7 +104,7 @@ def load_report(spark: SparkSession, config: Config) -> DataFrame:
         return read_target(spark, config, name).select(
             F.lit(name).alias("target"),
             F.lit(target.table).alias("table_name"),
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.expr(f"{consumers} AS consumer_count"),
         )
 

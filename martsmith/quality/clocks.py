@@ -20,7 +20,7 @@ def audit_clocks(transactions: DataFrame) -> DataFrame:
              WHEN sync_time > create_time + INTERVAL {LATE_AFTER_HOURS} HOURS THEN 'late' END AS state"""
     delay = "datediff(CAST(sync_time AS date), CAST(create_time AS date)) AS delay"
     return transactions.selectExpr("store_code", state, delay).groupBy("store_code").agg(
-        F.expr("count(*) AS txn_count"),
+        F.count("*").alias("txn_count"),
         *(F.expr(f"count_if(state = '{name}') AS {name}_count") for name in _STATES),
         F.expr("max(if(state = 'late', delay, NULL)) AS longest_delay_days"),
     )

@@ -37,7 +37,7 @@ def match_fanout(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """How many ids have each combination of registration and address rows, and the pairs a join would make."""
     ids = rows_per_id(feeds, {"CP": "registration_rows", "ADDR": "address_rows"})
     combinations = ids.groupBy(F.expr("consumer_id IS NULL AS null_id"), "registration_rows", "address_rows")
-    return combinations.agg(F.expr("count(*) AS consumer_count")).selectExpr(
+    return combinations.agg(F.count("*").alias("consumer_count")).selectExpr(
         "*", "if(null_id, 0, consumer_count * registration_rows * address_rows) AS paired_rows"
     )
 
@@ -52,7 +52,7 @@ def id_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
     # A tidied id has at most one row per combination of flags here.
     spellings = spellings.withColumn("registered", F.max("in_registrations").over(Window.partitionBy("tidied")))
     return spellings.groupBy(*flags).agg(
-        F.expr("sum(count) AS consumer_count"),
+        F.sum("count").alias("consumer_count"),
         F.expr("sum(if(registered AND NOT in_registrations, count, 0)) AS repairable_count"),
     )
 
@@ -67,7 +67,7 @@ def frequent_ids(feeds: Mapping[str, DataFrame], share: float = 0.005) -> DataFr
     summary = ("count(*) AS rows", f"approx_top_k_accumulate(consumer_id, {tracked}) AS sketch")
     parts = tagged({feed: partial_sketches(ids, *summary) for feed, ids in feeds.items()}, "feed")
     merged = parts.groupBy("feed").agg(
-        F.expr("sum(rows) AS feed_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        F.sum("rows").alias("feed_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
     tops = merged.selectExpr("feed", "feed_rows", f"inline(approx_top_k_estimate(sketch, {candidates}))")
     reported = tops.where(f"count >= {0.75 * share!r}d * feed_rows")

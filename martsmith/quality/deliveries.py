@@ -17,11 +17,11 @@ def audit_files(lines: DataFrame, expected: Iterable[DelimitedSource], delimiter
     Lines are counted by text and then by number of fields, so only a few rows per file reach the last step.
     """
     texts = lines.groupBy("file_name", F.expr("if(trim(line_text) = '', NULL, line_text) AS text")).agg(
-        F.expr("count(*) AS copies"), F.min("line_no").alias("first_no")
+        F.count("*").alias("copies"), F.min("line_no").alias("first_no")
     )
     widths = texts.groupBy("file_name", F.array_size(split_fields("text", delimiter)).alias("width")).agg(
         F.expr("sum(if(text IS NULL, 0, copies)) AS lines"),
-        F.expr("count(text) AS texts"),
+        F.count("text").alias("texts"),
         F.expr("min(if(text IS NULL, NULL, struct(first_no, text, copies))) AS first"),
     )
     header = F.expr("min(if(first IS NULL, NULL, struct(first, width)))").over(Window.partitionBy("file_name"))

@@ -15,10 +15,10 @@ def reconcile(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     """One row per id that is missing, surplus, repeated or different. ``pending`` says if the next load covers it."""
     # The values only matter where an id has a single row, and then the minimum is that row's value.
     copies = warehouse.where("txn_id IS NOT NULL").groupBy("txn_id").agg(
-        F.expr("count(*) AS copies"),
-        F.expr("sum(amount) AS warehouse_amount"),
-        F.expr("min(create_time) AS warehouse_time"),
-        F.expr("min(cust_id) AS warehouse_cust_id"),
+        F.count("*").alias("copies"),
+        F.sum("amount").alias("warehouse_amount"),
+        F.min("create_time").alias("warehouse_time"),
+        F.min("cust_id").alias("warehouse_cust_id"),
     )
     originals = source.selectExpr(
         "app_transaction_id AS txn_id", "true AS in_source", "create_time", "amount", "cust_id", "sync_time"

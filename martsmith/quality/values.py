@@ -32,10 +32,10 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     values = tagged({name: value_counts(rows) for name, rows in tables.items()}, "table_name")
     return values.groupBy("table_name", F.lower("column_name").alias("column_name")).agg(
-        F.expr("sum(count) AS row_count"),
+        F.sum("count").alias("row_count"),
         F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),
         F.expr("sum(if(trim(value) = '', count, 0)) AS blank_count"),
-        F.expr("count(value) AS distinct_count"),
+        F.count("value").alias("distinct_count"),
         F.expr("min(length(value)) AS min_length"),
         F.expr("max(length(value)) AS max_length"),
         commonest("value", "count").alias("top_value"),
@@ -55,10 +55,10 @@ def audit_integer_casts(rows: DataFrame, columns: Mapping[str, str]) -> DataFram
              WHEN text = CAST(value AS string) THEN 'clean'
              ELSE 'normalized' END AS outcome"""
     return texts.withColumn("value", F.coalesce(*casts)).groupBy("column_name", F.expr(outcome)).agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("count(text) AS text_count"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
+        F.sum("count").alias("row_count"),
+        F.count("text").alias("text_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 
@@ -82,9 +82,9 @@ def conflicting_attributes(registrations: DataFrame) -> DataFrame:
     values = registrations.where("regis_cnsm_id IS NOT NULL").unpivot(
         "regis_cnsm_id", _CONSUMER_ATTRIBUTES, "attribute", "value"
     )
-    counted = values.groupBy(F.expr("regis_cnsm_id AS cnsm_id"), "attribute", "value").count()
+    counted = values.groupBy(F.col("regis_cnsm_id").alias("cnsm_id"), "attribute", "value").count()
     attributes = counted.groupBy("cnsm_id", "attribute").agg(
-        F.expr("count(value) AS value_count"),
+        F.count("value").alias("value_count"),
         commonest("value", "count").alias("top_value"),
         F.expr("max(if(value IS NULL, 0, count)) AS top_count"),
         F.expr("sum(if(value IS NULL, count, 0)) AS null_count"),

@@ -67,7 +67,7 @@ def array_sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 def array_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts have each number of different descriptions."""
     sizes = account_array_summary(spark, data_dir).groupBy("count_of_unique_transaction_types")
-    return sizes.agg(F.expr("count(*) AS account_count"))
+    return sizes.agg(F.count("*").alias("account_count"))
 
 
 def array_contains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,4 +32,4 @@ def nested_field_select(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_when_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a company with its tier and headcount, which shows misspellings that fall to the default."""
     companies = read_table(spark, data_dir, "employees").groupBy("company", service_tier("company").alias("tier"))
-    return companies.agg(F.expr("count(*) AS employee_count"))
+    return companies.agg(F.count("*").alias("employee_count"))

@@ -26,31 +26,31 @@ def purchase_summaries(transactions: DataFrame, today: date) -> DataFrame:
     """Each buyer's last purchase date, number of purchases and spend before ``today``."""
     return purchases(transactions).where(f"create_time < TIMESTAMP_NTZ '{today}'").groupBy("cust_id").agg(
         F.expr("CAST(max(create_time) AS date) AS last_date"),
-        F.expr("count(*) AS purchase_count"),
+        F.count("*").alias("purchase_count"),
         total("amount").alias("amount_total"),
     )
 
 
 def profiles(registrations: DataFrame, documents: DataFrame, transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per registered consumer. Each feed is reduced to one row per id first, so none multiplies another."""
-    consumers = registrations.where("regis_cnsm_id IS NOT NULL").groupBy(F.expr("regis_cnsm_id AS cnsm_id")).agg(
-        F.min(iso_date("regis_date")).alias("registered_on"), F.expr("count(DISTINCT child_id) AS child_count")
+    consumers = registrations.where("regis_cnsm_id IS NOT NULL").groupBy(F.col("regis_cnsm_id").alias("cnsm_id")).agg(
+        F.min(iso_date("regis_date")).alias("registered_on"), F.count_distinct("child_id").alias("child_count")
     )
-    addresses = documents.groupBy(F.expr("consumer_id AS cnsm_id")).agg(F.expr("count(*) AS addresses"))
-    stores = transactions.groupBy(F.expr("cust_id AS cnsm_id"), "store_code").agg(
-        F.expr("count(*) AS visits"),
-        F.expr("sum(amount) AS amount"),
-        F.expr("min(create_time) AS first_txn"),
-        F.expr("max(create_time) AS last_txn"),
+    addresses = documents.groupBy(F.col("consumer_id").alias("cnsm_id")).agg(F.count("*").alias("addresses"))
+    stores = transactions.groupBy(F.col("cust_id").alias("cnsm_id"), "store_code").agg(
+        F.count("*").alias("visits"),
+        F.sum("amount").alias("amount"),
+        F.min("create_time").alias("first_txn"),
+        F.max("create_time").alias("last_txn"),
     )
     spending = stores.groupBy("cnsm_id").agg(
-        F.expr("sum(visits) AS visits"),
-        F.expr("sum(amount) AS amount"),
-        F.expr("min(first_txn) AS first_txn"),
-        F.expr("max(last_txn) AS last_txn"),
+        F.sum("visits").alias("visits"),
+        F.sum("amount").alias("amount"),
+        F.min("first_txn").alias("first_txn"),
+        F.max("last_txn").alias("last_txn"),
         commonest("store_code", "visits").alias("home_store"),
     )
-    receipts = receipts.groupBy(F.expr("cust_id AS cnsm_id")).agg(F.expr("count(DISTINCT receipt_id) AS receipts"))
+    receipts = receipts.groupBy(F.col("cust_id").alias("cnsm_id")).agg(F.count_distinct("receipt_id").alias("receipts"))
     for feed in (addresses, spending, receipts):
         consumers = consumers.join(feed, "cnsm_id", "left")
     return consumers.selectExpr(
@@ -69,14 +69,14 @@ def profiles(registrations: DataFrame, documents: DataFrame, transactions: DataF
 
 def cohorts(registrations: DataFrame, transactions: DataFrame) -> DataFrame:
     """For each month of first sign-up and each month since: the cohort's size, its buyers and their spend."""
-    signed_up = registrations.where("regis_cnsm_id IS NOT NULL").groupBy(F.expr("regis_cnsm_id AS cust_id"))
+    signed_up = registrations.where("regis_cnsm_id IS NOT NULL").groupBy(F.col("regis_cnsm_id").alias("cust_id"))
     members = signed_up.agg(F.trunc(F.min(iso_date("regis_date")), "month").alias("cohort_month")).dropna()
-    sizes = members.groupBy("cohort_month").agg(F.expr("count(cust_id) AS cohort_size"))
+    sizes = members.groupBy("cohort_month").agg(F.count("cust_id").alias("cohort_size"))
     months = purchases(transactions).groupBy("cust_id", month_of("create_time").alias("month"))
-    activity = months.agg(F.expr("sum(amount) AS amount")).join(members, "cust_id").where("month >= cohort_month")
+    activity = months.agg(F.sum("amount").alias("amount")).join(members, "cust_id").where("month >= cohort_month")
     month_no = "(year(month) - year(cohort_month)) * 12 + month(month) - month(cohort_month) AS month_no"
     cells = activity.groupBy("cohort_month", F.expr(month_no)).agg(
-        F.expr("count(*) AS buyer_count"), total("amount").alias("amount_total")
+        F.count("*").alias("buyer_count"), total("amount").alias("amount_total")
     )
     return cells.join(sizes, "cohort_month").selectExpr(
         "cohort_month",
@@ -94,7 +94,7 @@ def top_spenders(transactions: DataFrame, documents: DataFrame, count: int = 10)
     Spark cuts each task's rows to ``count`` per state before the shuffle, so a large state is no bottleneck.
     """
     spend = transactions.where("cust_id IS NOT NULL AND amount IS NOT NULL").groupBy("cust_id").agg(
-        total("amount").alias("amount_total"), F.expr("count(*) AS txn_count")
+        total("amount").alias("amount_total"), F.count("*").alias("txn_count")
     )
     placed = spend.join(latest_addresses(documents, "state").dropna(), "cust_id")
     rank = F.row_number().over(Window.partitionBy("state").orderBy(F.desc("amount_total"), "cust_id"))
@@ -131,7 +131,7 @@ def moves_between_states(documents: DataFrame) -> DataFrame:
     in_order = OrderedGroups.of(homes, ["consumer_id"], ["updated_at", "_id"]).add(from_state=LastBefore("to_state"))
     moves = in_order.rows().where("from_state <> to_state")
     by_route = moves.groupBy(month_of("updated_at").alias("move_month"), "from_state", "to_state")
-    return by_route.agg(F.expr("count(*) AS move_count"))
+    return by_route.agg(F.count("*").alias("move_count"))
 
 
 def consumer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

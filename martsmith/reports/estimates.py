@@ -19,14 +19,14 @@ def buyer_sketches(transactions: DataFrame) -> DataFrame:
     """For each store and month, its transactions and a HyperLogLog sketch of its buyers."""
     usable = transactions.where("cust_id IS NOT NULL AND store_code IS NOT NULL AND create_time IS NOT NULL")
     return usable.groupBy("store_code", month_of("create_time").alias("txn_month")).agg(
-        F.expr("count(*) AS txn_count"), F.expr(f"hll_sketch_agg(xxhash64(cust_id), {_HLL_LOG_SIZE}) AS buyers")
+        F.count("*").alias("txn_count"), F.expr(f"hll_sketch_agg(xxhash64(cust_id), {_HLL_LOG_SIZE}) AS buyers")
     )
 
 
 def buyer_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct buyers per store and month, per store, per month and overall. Null stands for all stores or months."""
     return sketches.cube("store_code", "txn_month").agg(
-        F.expr("sum(txn_count) AS txn_count"), F.expr("hll_sketch_estimate(hll_union_agg(buyers)) AS consumer_estimate")
+        F.sum("txn_count").alias("txn_count"), F.expr("hll_sketch_estimate(hll_union_agg(buyers)) AS consumer_estimate")
     )
 
 
@@ -34,7 +34,7 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the amounts per channel and month. Each is an amount that occurs."""
     groups = transactions.where("amount IS NOT NULL").groupBy("channel", month_of("create_time").alias("txn_month"))
     sketched = groups.agg(
-        F.expr("count(*) AS txn_count"),
+        F.count("*").alias("txn_count"),
         F.expr(f"percentile_approx(amount, array(0.5d, 0.9d, 0.99d), {_QUANTILE_ACCURACY}) AS points"),
     )
     return sketched.selectExpr("*", "points[0] AS p50", "points[1] AS p90", "points[2] AS p99").drop("points")

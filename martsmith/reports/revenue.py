@@ -19,19 +19,19 @@ def regional_rollup(transactions: DataFrame, documents: DataFrame) -> DataFrame:
     its first month only. That makes the distinct counts plain sums.
     """
     months = transactions.groupBy("cust_id", month_of("create_time").alias("txn_month")).agg(
-        F.expr("count(*) AS txn_count"), F.expr("sum(amount) AS amount")
+        F.count("*").alias("txn_count"), F.sum("amount").alias("amount")
     )
     placed = months.join(latest_addresses(documents, "state", "city"), "cust_id", "left")
     placed = placed.withColumn("month_no", F.row_number().over(Window.partitionBy("cust_id").orderBy("txn_month")))
     finest = placed.groupBy("state", "city", "txn_month").agg(
-        F.expr("sum(txn_count) AS txn_count"),
-        F.expr("sum(amount) AS amount"),
-        F.expr("count(cust_id) AS buyers"),
+        F.sum("txn_count").alias("txn_count"),
+        F.sum("amount").alias("amount"),
+        F.count("cust_id").alias("buyers"),
         F.expr("count_if(cust_id IS NOT NULL AND month_no = 1) AS first_buyers"),
     )
     levels = finest.rollup("state", "city", "txn_month").agg(
         F.expr("3 - bit_count(grouping_id()) AS group_level"),
-        F.expr("sum(txn_count) AS txn_count"),
+        F.sum("txn_count").alias("txn_count"),
         total("amount").alias("amount_total"),
         F.expr("if(grouping_id() = 0, sum(buyers), sum(first_buyers)) AS consumer_count"),
     )
@@ -45,7 +45,7 @@ def trailing_store_revenue(transactions: DataFrame, days: int = 28) -> DataFrame
     over. Buyers are a running sum of those starts and ends, so no visit is copied to every day that it counts for.
     """
     visits = transactions.where("store_code IS NOT NULL AND create_time IS NOT NULL")
-    visits = visits.groupBy("store_code", "cust_id", F.expr(_TXN_DATE)).agg(F.expr("sum(amount) AS amount"))
+    visits = visits.groupBy("store_code", "cust_id", F.expr(_TXN_DATE)).agg(F.sum("amount").alias("amount"))
     next_visit = F.lead("txn_date").over(Window.partitionBy("store_code", "cust_id").orderBy("txn_date"))
     changes = visits.withColumn("next_visit", next_visit).selectExpr(
         "store_code",
@@ -54,7 +54,7 @@ def trailing_store_revenue(transactions: DataFrame, days: int = 28) -> DataFrame
             AS (txn_date, traded, amount, buyers)""",
     )
     daily = changes.groupBy("store_code", "txn_date").agg(
-        F.expr("max(traded) AS traded"), total("amount").alias("day_amount"), F.expr("sum(buyers) AS buyers")
+        F.max("traded").alias("traded"), total("amount").alias("day_amount"), F.sum("buyers").alias("buyers")
     )
     by_day = Window.partitionBy("store_code").orderBy(F.unix_date("txn_date"))
     trailing = daily.withColumns({
@@ -73,14 +73,14 @@ def spend_by_youngest_child(transactions: DataFrame, registrations: DataFrame) -
         births.selectExpr("regis_cnsm_id AS cust_id", "born AS txn_date", "born"),
     ])
     days = events.groupBy("cust_id", "txn_date").agg(
-        F.expr("count(txn_count) AS txn_count"), F.expr("sum(amount) AS amount"), F.expr("max(born) AS born")
+        F.count("txn_count").alias("txn_count"), F.sum("amount").alias("amount"), F.max("born").alias("born")
     )
     days = days.withColumn("youngest", F.max("born").over(Window.partitionBy("cust_id").orderBy("txn_date")))
     buyers = days.where("txn_count > 0").groupBy("cust_id", completed_years("youngest", "txn_date").alias("age_years"))
-    buyers = buyers.agg(F.expr("sum(txn_count) AS txn_count"), F.expr("sum(amount) AS amount"))
+    buyers = buyers.agg(F.sum("txn_count").alias("txn_count"), F.sum("amount").alias("amount"))
     return buyers.groupBy("age_years").agg(
-        F.expr("sum(txn_count) AS txn_count"),
-        F.expr("count(cust_id) AS consumer_count"),
+        F.sum("txn_count").alias("txn_count"),
+        F.count("cust_id").alias("consumer_count"),
         total("amount").alias("amount_total"),
     )
 

@@ -31,7 +31,7 @@ def filled_lines(lines: DataFrame) -> DataFrame:
 
 def file_headers(lines: DataFrame, delimiter: str) -> DataFrame:
     """Each file's first filled line: its place as ``header_no`` and its lower-case fields as ``header``."""
-    first = filled_lines(lines).groupBy("file_name").agg(F.expr("min(struct(line_no, line_text)) AS line"))
+    first = filled_lines(lines).groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("line"))
     first = first.select("file_name", F.expr("line.line_no AS header_no"), ascii_lower("line.line_text").alias("text"))
     return computed_once(first.select("file_name", "header_no", split_fields("text", delimiter).alias("header")))
 

@@ -36,17 +36,23 @@ class RelationalSource(Connection, ABC):
         query = f"SELECT * FROM ({self.query}) unfiltered WHERE {condition}" if condition else self.query
         if self.split_column is None or self.ranges == 1:
             return self._fetch(spark, query)
-        return self._fetch(spark, query, range_conditions(self.split_column, self._split_points(spark, query)))
+        if self.balance:
+            keys = self._keys(spark, f"SELECT {self.split_column} FROM ({query}) keyed")
+            split_points = balanced_split_points(keys.toDF("split_key"), "split_key", self.ranges)
+        else:
+            split_points = self._even_split_points(spark, query)
+        return self._fetch(spark, query, range_conditions(self.split_column, split_points))
 
-    def _split_points(self, spark: SparkSession, query: str) -> list[int]:
+    def _even_split_points(self, spark: SparkSession, query: str) -> list[int]:
         key = self.split_column
-        if self.balance:
-            keys = self._fetch(spark, f"SELECT {key} AS split_key FROM ({query}) keyed")
-            return balanced_split_points(keys, "split_key", self.ranges)
         extremes = f"SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM ({query}) keyed"
         low, high = self.bounds or self._fetch(spark, extremes).first()
         return [] if low is None else even_split_points(int(low), int(high), self.ranges)
 
+    def _keys(self, spark: SparkSession, query: str) -> DataFrame:
+        """The rows of a query for the key alone. Until they have been read, only equal widths can share them out."""
+        return self._fetch(spark, query, range_conditions(self.split_column, self._even_split_points(spark, query)))
+
     @abstractmethod
     def _fetch(self, spark: SparkSession, query: str, conditions: list[str] | None = None) -> DataFrame:
         """The rows of a query, with one reader for each of the conditions."""
@@ -72,6 +78,10 @@ class ExportedDatabaseSource(RelationalSource):
 
     tables: Mapping[str, str]
 
+    def _keys(self, spark: SparkSession, query: str) -> DataFrame:
+        """Files are read in parallel as they are."""
+        return self._fetch(spark, query)
+
     def _fetch(self, spark: SparkSession, query: str, conditions: list[str] | None = None) -> DataFrame:
         frames = {name: spark.read.parquet(path, **self.connector_options()) for name, path in self.tables.items()}
         names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)

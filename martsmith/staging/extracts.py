@@ -27,7 +27,7 @@ def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """Nearly equal ranges of a unique whole-number key, with the first and last id and the exact rows of each."""
     passed = "".join(f" + if({key} > {point}L, 1, 0)" for point in balanced_split_points(rows, key, ranges))
     return rows.selectExpr(key, f"1{passed} AS range_no").groupBy("range_no").agg(
-        F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.expr("count(*) AS row_count")
+        F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count("*").alias("row_count")
     )
 
 
@@ -62,7 +62,7 @@ def current_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each market, the receipt lines that a load today would stage and the age of its newest file."""
     lines = stamp(read_table(spark, data_dir, "receipt_deltas"), date.today())
     return lines.groupBy("market", "ins_dt").agg(
-        F.expr("count(*) AS line_count"), F.expr("datediff(ins_dt, max(file_date)) AS days_since_last_file")
+        F.count("*").alias("line_count"), F.expr("datediff(ins_dt, max(file_date)) AS days_since_last_file")
     )
 
 

@@ -21,7 +21,7 @@ class AccountDescriptions(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         table = self.table("accounts")
         accounts = rows.groupBy("account_number").agg(
-            F.expr("collect_set(description) AS descriptions"), F.expr("min(movie_day) AS first_movie_on")
+            F.collect_set("description").alias("descriptions"), F.min("movie_day").alias("first_movie_on")
         )
         if table.exists():
             accounts = computed_once(accounts)

@@ -58,7 +58,7 @@ class ReceiptTotals(StreamJob):
         logged = log.read()
         touched = logged.join(logged.where(f"batch = {batch}").select("receipt_id"), "receipt_id", "left_semi")
         receipts = touched.groupBy("receipt_id").agg(
-            F.expr(f"max(if(batch < {batch}, state, NULL)) AS old"), F.expr("max(state) AS new")
+            F.expr(f"max(if(batch < {batch}, state, NULL)) AS old"), F.max("state").alias("new")
         )
         moves = receipts.where("NOT old <=> new").selectExpr("stack(2, -1L, old, 1L, new) AS (sign, state)")
         changes = moves.where("NOT state.is_void").selectExpr(
@@ -68,7 +68,7 @@ class ReceiptTotals(StreamJob):
             "if(sign > 0, state.amount, -state.amount) AS amount_total",
         )
         summed = union_all([changes, totals.read()] if totals.exists() else [changes]).groupBy("store_code", "txn_date")
-        summed = summed.agg(F.expr("sum(receipt_count) AS receipt_count"), total("amount_total").alias("amount_total"))
+        summed = summed.agg(F.sum("receipt_count").alias("receipt_count"), total("amount_total").alias("amount_total"))
         totals.replace(summed.where("receipt_count > 0"), batch)
 
     def result(self) -> DataFrame:

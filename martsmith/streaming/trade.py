@@ -44,9 +44,9 @@ class HourlyRevenue(StreamJob):
         # One row per hour and channel is small at any volume, so the totals are replaced whole.
         hours = union_all([counted, totals.read()] if totals.exists() else [counted]).groupBy("hour_start", "channel")
         summed = hours.agg(
-            F.expr("sum(txn_count) AS txn_count"),
+            F.sum("txn_count").alias("txn_count"),
             total("amount_total").alias("amount_total"),
-            F.expr("sum(late_count) AS late_count"),
+            F.sum("late_count").alias("late_count"),
         )
         divert = partial(self.table("diverted").append, rows.where("reason IS NOT NULL"), batch)
         run_together(self.spark, [partial(totals.replace, summed, batch), divert])
@@ -107,9 +107,9 @@ def _numbered(spans: DataFrame) -> DataFrame:
 
 def _summed_up(spans: DataFrame) -> DataFrame:
     visits = spans.groupBy("cust_id", "visit").agg(
-        F.expr("min(visit_start) AS visit_start"),
-        F.expr("max(visit_end) AS visit_end"),
-        F.expr("sum(txn_count) AS txn_count"),
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
+        F.sum("txn_count").alias("txn_count"),
         total("amount_total").alias("amount_total"),
     )
     return visits.drop("visit")

@@ -1,27 +1,47 @@
 """Every job that has a statement in plain SQL returns what the statement says."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from martsmith.catalog import batch_jobs
 from martsmith.definitions import definition, has_definition
-from tests.support import assert_same, run_sql, sample_data
+from tests.support import LARGE_DATA_SETTINGS, assert_same, run_sql, sample_data
 
 # Surrogate keys that a job is free to choose. Other tests check the rules that they must follow.
 FREE_KEYS = {"regis_key", "child_key", "old_key"}
 
 JOBS = {name: job for name, job in batch_jobs().items() if has_definition(name)}
 
+# The odd rows have no customers and orders.
+CASES = [(name, "sample_data") for name in JOBS]
+CASES += [(name, "odd_rows_with_heavy_keys_split") for name in JOBS if name != "configured_sql_target"]
+
 
 def check(spark, name: str, data_dir: str) -> None:
     expected = run_sql(data_dir, definition(name))
     assert_same(JOBS[name](spark, data_dir).drop(*FREE_KEYS - set(expected.column_names)), expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_data(spark, name):
-    check(spark, name, sample_data("sf0.001"))
+@pytest.fixture(scope="module")
+def running_checks(request, spark, odd_data) -> Iterator[dict[tuple[str, str], Future]]:
+    """Jobs on so few rows mostly wait, so the selected cases run side by side."""
+    as_if_large = spark.newSession()
+    for setting, value in LARGE_DATA_SETTINGS.items():
+        as_if_large.conf.set(setting, value)
+    inputs = {"sample_data": (spark, sample_data("sf0.001")), "odd_rows_with_heavy_keys_split": (as_if_large, odd_data)}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+
+    def start(name: str, data: str) -> Future:
+        session, data_dir = inputs[data]
+        return pool.submit(check, session, name, data_dir)
+
+    yield {(case["name"], case["data"]): start(**case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "configured_sql_target"])
-def test_on_odd_rows_with_heavy_keys_split(spark, as_if_large, odd_data, name):
-    check(spark, name, odd_data)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_a_job_returns_what_its_statement_says(running_checks, name, data):
+    running_checks[name, data].result()

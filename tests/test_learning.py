@@ -161,6 +161,8 @@ def test_linkage_finds_second_sign_ups_and_spares_relatives_and_placeholders(spa
             sign_up(f"D{person}", person, f"M{person}", street.upper(), born.isoformat())
         elif person % 20 == 2:
             sign_up(f" c{person}\xa0", person, None, None, None)
+        elif person % 20 == 3:
+            sign_up(f"D{person}", person, None, street.replace("Elm", "Eml"), born.strftime("%Y%m%d"))
 
     data_dir = write_tables(tmp_path, registration_extract=registrations, address_docs=documents)
     rows = duplicate_consumer_linkage(spark, data_dir).collect()
