@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 from martsmith.catalog import batch_jobs, stream_jobs
 from martsmith.operators.reshape import first_rows, stamp
-from martsmith.plans.checks import check_report
-from martsmith.plans.config import Config, load_config
+from martsmith.plans.checks import FailedCheckError, check_report
+from martsmith.plans.config import Config, ConfigError, load_config
 from martsmith.plans.load import load_report, load_targets, target_rows
 from martsmith.plans.refresh import refresh
 from martsmith.plans.stage import feed_rows, stage_feeds, staging_report
+from martsmith.storage.snapshots import EmptyDeliveryError, MissingSnapshotError
 from martsmith.storage.tables import StoredTable
 
 
@@ -22,7 +23,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martsmith").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (ConfigError, EmptyDeliveryError, FailedCheckError, MissingSnapshotError) as problem:
+        raise SystemExit(f"martsmith: {problem}") from problem
 
 
 def _stage(options: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """Submit independent Spark jobs side by side, so that one job's tail does not leave the cluster idle."""
 
+import contextvars
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,5 +22,7 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     if len(steps) <= 1:
         return [step() for step in steps]
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
     return [step.result() for step in running]

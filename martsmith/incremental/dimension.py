@@ -11,18 +11,20 @@ from martsmith.operators.keys import highest_key, lowest_keys, with_dimension_ke
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import lookup
-from martsmith.storage.scratch import new_folder
+from martsmith.storage.scratch import new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
 
 _NO_DATE = "CAST(NULL AS date)"
 
 
+@own_scratch()
 def build_dimension(dimension: StoredTable, registrations: DataFrame, addresses: DataFrame) -> None:
     """Store the first dimension. ``added_on`` and ``retired_on`` stay null until an update sets them."""
     members = with_unique_key(registration_members(registrations, addresses), "regis_key")
     dimension.replace(members.selectExpr("*", f"{_NO_DATE} AS added_on", f"{_NO_DATE} AS retired_on"))
 
 
+@own_scratch()
 def refresh_dimension(dimension: StoredTable, updates: DataFrame, addresses: DataFrame, load_date: date) -> None:
     """Replace the members of each consumer in ``updates`` with those of its newest delivery.
 
@@ -50,6 +52,7 @@ def refresh_dimension(dimension: StoredTable, updates: DataFrame, addresses: Dat
     dimension.merge(rows, ["regis_key"])
 
 
+@own_scratch()
 def add_late_members(dimension: StoredTable, updates: DataFrame, addresses: DataFrame) -> None:
     """Add the consumers that the dimension lacks, dated by the first file that names them. No stored row changes."""
     stored = dimension.read()

@@ -10,7 +10,7 @@ from martsmith.concurrency import run_together
 from martsmith.feeds import CUTOVER_DATE, read_table
 from martsmith.functions.casts import iso_date, money
 from martsmith.operators.sizes import computed_once
-from martsmith.storage.scratch import new_folder
+from martsmith.storage.scratch import new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
 
 _POSITION = "struct(file_date, file_name, line_no) AS position"
@@ -31,6 +31,7 @@ def last_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+@own_scratch()
 def merge_receipts(receipts: StoredTable, quarantine: StoredTable, lines: DataFrame) -> None:
     """Apply delta lines that are newer than what is stored, and set aside those without a receipt id.
 

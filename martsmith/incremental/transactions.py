@@ -12,7 +12,7 @@ from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import having_keys, lookup
 from martsmith.plans.retail import retail_config
 from martsmith.sources.relational import RelationalSource
-from martsmith.storage.scratch import materialize, new_folder
+from martsmith.storage.scratch import materialize, new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
 
 _FACT_COLUMNS = ("txn_id", "create_time", "amount", "cust_id", "sync_time")
@@ -23,6 +23,7 @@ def seed_fact(fact: StoredTable, rows: DataFrame) -> None:
     fact.replace(rows.selectExpr(*_FACT_COLUMNS, "0 AS load_no", "false AS replaced"))
 
 
+@own_scratch()
 def load_changes(fact: StoredTable, source: RelationalSource) -> int:
     """Upsert the rows that the source wrote at or after the fact's newest ``sync_time``. Returns the load's number.
 
@@ -39,6 +40,7 @@ def load_changes(fact: StoredTable, source: RelationalSource) -> int:
     return load_no
 
 
+@own_scratch()
 def add_to_daily_totals(totals: StoredTable, transactions: DataFrame, batch: int) -> None:
     """Add a numbered batch of transactions to the totals per day and store, rewriting only the days it touches."""
     if totals.holds_batch(batch):

@@ -134,6 +134,13 @@ class Config:
         """The same mart with other lists of work."""
         return replace(self, stage=stage, load=load)
 
+    def check_secrets(self) -> None:
+        """Fail if the environment lacks a secret that the listed work needs."""
+        for name in self.stage:
+            self.feeds[name].source.check_secrets()
+        if self.load:
+            self.warehouse.check_secrets()
+
 
 def load_config(*paths: str | Path, **variables: str) -> Config:
     """Read TOML or YAML files. A later file replaces an earlier one's settings, and its named entries one by one."""

@@ -17,7 +17,7 @@ from martsmith.operators.reshape import LOAD_DATE_COLUMN, union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.plans.checks import enforce_checks
 from martsmith.plans.config import Config, ConfigError, SurrogateKey, Target
-from martsmith.storage.scratch import materialize
+from martsmith.storage.scratch import materialize, own_scratch
 from martsmith.storage.snapshots import MissingSnapshotError, StagingArea
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ def target_rows(spark: SparkSession, config: Config, name: str, on: date = date.
     return _with_key(rows, target.key) if target.key else rows
 
 
+@own_scratch()
 def load_target(spark: SparkSession, config: Config, name: str, on: date = date.max) -> None:
     """Publish one target. If it has checks, its rows are stored first, so the rows checked are the rows published."""
     rows = target_rows(spark, config, name, on)
@@ -58,8 +59,7 @@ def load_target(spark: SparkSession, config: Config, name: str, on: date = date.
 def load_targets(spark: SparkSession, config: Config, on: date = date.max) -> None:
     """Load the listed targets, each after the dimensions it looks up. Nothing is written if a feed is not staged."""
     require_staged(spark, config, on)
-    if config.load:
-        config.warehouse.check_secrets()
+    config.covering(load=config.load).check_secrets()
     for wave in list(load_order(config)):
         run_together(spark, (partial(load_target, spark, config, name, on) for name in wave))
 

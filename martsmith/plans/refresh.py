@@ -83,14 +83,19 @@ def refresh(
     staged has been corrected. ``only_stage`` stages just those feeds and leaves the run open, for feeds that arrive
     hours before the rest.
     """
+    if only_stage is not None:
+        config = config.covering(stage=only_stage)
+    config.check_secrets()
     waves = list(load_order(config))
-    feeds = config.covering(stage=only_stage).stage if only_stage is not None else config.stage
     journal = _Journal.open(spark, f"{config.staging_root}/_refresh_runs", load_date or date.today(), start_over)
     load_date = journal.load_date()
     log.info("Refreshing for %s, with the journal %s", load_date, journal.folder)
     staging = StagingArea(spark, config.staging_root)
 
-    staged = [name for name in feeds if not (journal.has(f"stage-{name}") and staging.is_finished(name, load_date))]
+    def is_staged(name: str) -> bool:
+        return journal.has(f"stage-{name}") and staging.is_finished(name, load_date)
+
+    staged = [name for name in config.stage if not is_staged(name)]
     journal.run_together("stage", staged, lambda name: stage_feed(spark, config, name, load_date))
     if only_stage is not None:
         return RefreshOutcome(load_date, staged, [], finished=False)

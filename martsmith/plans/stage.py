@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martsmith.concurrency import run_together
 from martsmith.operators.reshape import promote, union_all
 from martsmith.plans.config import Config, Feed
+from martsmith.storage.scratch import own_scratch
 from martsmith.storage.snapshots import StagingArea
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,7 @@ def feed_rows(spark: SparkSession, feed: Feed) -> DataFrame:
     return promote(feed.source.read(spark), feed.promote).drop(*feed.drop)
 
 
+@own_scratch()
 def stage_feed(spark: SparkSession, config: Config, name: str, load_date: date) -> None:
     feed = config.feeds[name]
     StagingArea(spark, config.staging_root).write(
@@ -33,8 +35,7 @@ def stage_feeds(spark: SparkSession, config: Config, load_date: date | None = No
     The date defaults to today and is taken once, so a run that crosses midnight still stamps all feeds alike.
     """
     load_date = load_date or date.today()
-    for name in config.stage:
-        config.feeds[name].source.check_secrets()
+    config.covering(stage=config.stage).check_secrets()
     run_together(spark, (partial(stage_feed, spark, config, name, load_date) for name in config.stage))
     return load_date
 

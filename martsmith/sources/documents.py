@@ -29,7 +29,9 @@ def with_parsed_object(lines: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and overlooks what follows. The line is therefore parsed as the first
     element of an array whose second is the line's own hash: the hash only arrives there if nothing stands between.
     """
-    fenced = lines.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS _fenced")
+    parse = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    # Going through a generator keeps Spark from copying the parse into each filter on its result.
+    fenced = lines.selectExpr("*", f"explode(array({parse})) AS _fenced")
     whole = rf"try_variant_get(_fenced, '$[1]', 'bigint') = xxhash64({text}) AND {text} RLIKE r'\A[ \t\r\n]*[{{]'"
     return fenced.withColumn(name, F.expr(f"CASE WHEN {whole} THEN variant_get(_fenced, '$[0]') END")).drop("_fenced")
 

@@ -1,8 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from martsmith.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_cleanup: ContextVar[contextlib.ExitStack | None] = ContextVar("step_cleanup", default=None)
+
 
 @functools.cache
 def _single_machine_folder() -> str:
@@ -32,17 +37,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def own_scratch() -> Iterator[None]:
+    """Remove the scratch tables made within a step as soon as it ends. No frame that reads them may outlive it."""
+    with contextlib.ExitStack() as cleanup:
+        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a new scratch table and read them back.
 
     This cuts the lineage, pins down values that could differ between evaluations, and tells Spark the true size
-    of the rows, so that it broadcasts them only if they are small. The table goes when the application ends.
+    of the rows, so that it broadcasts them only if they are small. The table is removed at the end of the
+    ``own_scratch`` step that made it, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     file_system, own_folder = locate(spark, folder)
-    file_system.deleteOnExit(own_folder)
+    cleanup = _step_cleanup.get()
+    if cleanup is None:
+        file_system.deleteOnExit(own_folder)
+    else:
+        cleanup.callback(file_system.delete, own_folder, True)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

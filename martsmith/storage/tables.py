@@ -5,6 +5,7 @@ the folders making up the table. Until that record exists, readers see the table
 leaves nothing to clean up and can simply be run again. One job writes to a table at a time.
 """
 
+import bisect
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -110,8 +111,19 @@ class StoredTable:
         return [folder for folder in present if folder not in used]
 
     def _latest(self) -> _Commit:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return _Commit(**files.read_record(self.spark, f"{self.path}/commits/{names[-1]}")) if names else _Commit()
+        """Commits are numbered without gaps, so the last is found by bisection, however many a stream has made."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._record(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        last = bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        return _Commit(**files.read_record(self.spark, self._record(last))) if last else _Commit()
+
+    def _record(self, number: int) -> str:
+        return f"{self.path}/commits/{number:012d}.json"
 
     def _holds(self, latest: _Commit, batch: int | None) -> bool:
         if batch is None or latest.batch is None:
@@ -152,7 +164,7 @@ class StoredTable:
 
     def _commit(self, latest: _Commit, schema: dict, folders: list[str], retired: list[str], batch: int | None) -> None:
         commit = _Commit(latest.number + 1, schema, folders, retired, latest.batch if batch is None else batch)
-        files.write_record(self.spark, f"{self.path}/commits/{commit.number:012d}.json", asdict(commit))
+        files.write_record(self.spark, self._record(commit.number), asdict(commit))
 
 
 def _is_one_of(file_names: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.connection import Connection
-from martsmith.storage.scratch import materialize
+from martsmith.storage.scratch import materialize, own_scratch
 from martsmith.storage.tables import StoredTable
 
 
@@ -48,6 +48,7 @@ class ParquetWarehouse(Warehouse):
     def table(self, spark: SparkSession, table: str) -> StoredTable:
         return StoredTable(spark, f"{self.root}/{table.replace('.', '/')}")
 
+    @own_scratch()
     def replace(self, table: str, rows: DataFrame) -> None:
         self.table(rows.sparkSession, table).replace(self._for_writers(rows) if self.max_writers else rows)
 
@@ -62,6 +63,7 @@ class ConnectorWarehouse(Warehouse):
     format: str
     table_option: str = "dbtable"
 
+    @own_scratch()
     def replace(self, table: str, rows: DataFrame) -> None:
         ready = self._for_writers(rows) if self.max_writers else rows
         ready.write.save(format=self.format, mode="overwrite", **self._options(table))
@@ -83,6 +85,7 @@ class JdbcWarehouse(Warehouse):
     url: str
     rename: str = "ALTER TABLE {table} RENAME TO {name}"
 
+    @own_scratch()
     def replace(self, table: str, rows: DataFrame) -> None:
         spark = rows.sparkSession
         ready = self._for_writers(rows)

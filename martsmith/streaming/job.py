@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.feeds import SCHEMAS
+from martsmith.storage.scratch import own_scratch
 from martsmith.storage.tables import StoredTable
 
 
@@ -52,7 +53,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the given interval, such as ``"5 minutes"``, or without one until nothing is waiting."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
@@ -62,3 +63,7 @@ class StreamJob(ABC):
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+
+    @own_scratch()
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        self.apply(rows, batch)

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from martsmith.feeds import read_table
 from martsmith.identity.purchases import receipt_transaction_match
 from martsmith.plans.retail import retail_config
 from martsmith.quality.consumer_ids import feed_key_coverage, hot_join_keys
@@ -12,6 +13,7 @@ from martsmith.quality.deliveries import drop_folder_audit, missing_deliveries
 from martsmith.quality.reconciliation import source_warehouse_reconciliation
 from martsmith.reports import consumers, revenue
 from martsmith.reports.clients import employee_tiers
+from martsmith.sources.documents import with_parsed_object
 from martsmith.staging.extracts import current_load_date, preview_rows, warehouse_query_scan
 from tests.support import sample_data, settings
 
@@ -61,6 +63,14 @@ def test_the_mark_and_the_key_ranges_reach_the_source_files(plan_of):
     assert len(pushed) > 1 and all("GreaterThanOrEqual(sync_time" in p and "(app_transaction_id," in p for p in pushed)
 
 
+def test_a_document_is_parsed_once_however_it_is_filtered(plan_of):
+    def readable(spark, data_dir):
+        lines = read_table(spark, data_dir, "address_export")
+        return with_parsed_object(lines, "doc", "parsed").where("parsed IS NOT NULL")
+
+    assert plan_of(readable).count("parseJson") == 1
+
+
 def test_top_rows_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of(preview_rows)
     assert re.search(r"row_number\(\), 10, Partial", plan_of(consumers.top_consumers_per_state))

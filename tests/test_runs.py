@@ -160,8 +160,9 @@ def test_the_deployment_example_is_valid_and_asks_for_its_secrets_before_any_wri
     monkeypatch.delenv("TILLS_PASSWORD", raising=False)
     example = Path(__file__).parents[1] / "examples" / "deployment.toml"
     config = load_config(CONFIGS / "retail.toml", example, data_dir="unused", work_dir=str(tmp_path))
-    with pytest.raises(KeyError, match="TILLS_PASSWORD"):
-        stage_feeds(spark, config)
+    for run in (stage_feeds, refresh):
+        with pytest.raises(KeyError, match="TILLS_PASSWORD"):
+            run(spark, config)
     assert not list(tmp_path.iterdir())
 
 
@@ -209,6 +210,8 @@ def test_the_command_line(spark, tmp_path, config, capsys):
     common = ["-c", str(tmp_path / "mart.toml"), "--set", f"home={tmp_path}", "--date", "2024-01-01"]
     main(["preview", "PEOPLE", *common])
     assert "12.7" in capsys.readouterr().out and not (tmp_path / "staging").exists()
+    with pytest.raises(SystemExit, match="Not staged: HOMES, PEOPLE"):
+        main(["load", *common])
     main(["stage", *common])
     main(["load", "RESIDENTS", *common])
     assert rows_of(read_target(spark, config, "RESIDENTS")) == residents(DAY_1)

@@ -1,8 +1,10 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
+from martsmith.concurrency import run_together
 from martsmith.storage import files, scratch
 from martsmith.storage.tables import StoredTable
 from tests.support import frame, rows_of
@@ -52,6 +54,13 @@ def test_a_batch_is_taken_once_and_in_order(spark, table):
         table.append(rows, 0)
 
 
+def test_the_newest_of_many_loads_is_found(spark, table):
+    assert not table.exists()
+    for load in range(9):
+        table.replace(spark.range(load, load + 1))
+        assert StoredTable(spark, table.path).read().first().id == load
+
+
 def test_only_a_replacement_may_change_the_schema(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a")]))
     with pytest.raises(ValueError, match="columns"):
@@ -81,3 +90,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored, count = scratch.materialize_counted(spark.range(10), "id > 6")
     assert count == 3 and all(shared in path for path in stored.inputFiles())
     assert scratch.materialize_counted(stored.join(stored.where("id < 0"), "id"))[1] == 0
+
+
+def test_a_step_removes_its_own_scratch_tables_and_no_others(spark):
+    def folder_of_new_table() -> Path:
+        return Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path).parent
+
+    earlier = folder_of_new_table()
+    with pytest.raises(ZeroDivisionError), scratch.own_scratch():
+        own = run_together(spark, [folder_of_new_table] * 2)
+        assert all(folder.exists() for folder in own)
+        raise ZeroDivisionError
+    assert not any(folder.exists() for folder in own) and earlier.exists() and folder_of_new_table().exists()
