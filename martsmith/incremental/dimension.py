@@ -10,7 +10,7 @@ from martsmith.mart.members import MEMBER_COLUMNS, registration_members
 from martsmith.operators.keys import highest_key, lowest_keys, with_dimension_key, with_unique_key
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
-from martsmith.operators.skew import lookup
+from martsmith.operators.skew import lookup, not_yet_in
 from martsmith.storage.scratch import new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
 
@@ -36,7 +36,7 @@ def refresh_dimension(dimension: StoredTable, updates: DataFrame, addresses: Dat
     delivered = lookup(updates, newest, ["regis_cnsm_id"], "inner").where("file_date = newest_date")
     stored = dimension.read()
     held = lookup(stored, newest.selectExpr("regis_cnsm_id AS cnsm_id"), ["cnsm_id"], "left_semi")
-    wanted = registration_members(delivered, addresses).selectExpr("*", "true AS wanted")
+    wanted = registration_members(delivered, _addresses_of(newest, addresses)).selectExpr("*", "true AS wanted")
 
     compared = union_all([held, wanted]).groupBy(*MEMBER_COLUMNS).agg(
         *(F.max(name).alias(name) for name in ("regis_key", "added_on", "retired_on")),
@@ -56,10 +56,9 @@ def refresh_dimension(dimension: StoredTable, updates: DataFrame, addresses: Dat
 def add_late_members(dimension: StoredTable, updates: DataFrame, addresses: DataFrame) -> None:
     """Add the consumers that the dimension lacks, dated by the first file that names them. No stored row changes."""
     stored = dimension.read()
-    known = stored.selectExpr("cnsm_id AS regis_cnsm_id").distinct()
-    late = computed_once(lookup(updates, known, ["regis_cnsm_id"], "left_anti"))
+    late = computed_once(not_yet_in(updates, stored.selectExpr("cnsm_id AS regis_cnsm_id"), ["regis_cnsm_id"]))
     first_seen = late.groupBy(F.col("regis_cnsm_id").alias("cnsm_id")).agg(F.min("file_date").alias("added_on"))
-    members = lookup(registration_members(late, addresses), first_seen, ["cnsm_id"], "inner")
+    members = lookup(registration_members(late, _addresses_of(late, addresses)), first_seen, ["cnsm_id"], "inner")
     keyed = with_unique_key(members, "regis_key", above=highest_key(stored, "regis_key"))
     dimension.append(keyed.selectExpr("*", f"{_NO_DATE} AS retired_on"))
 
@@ -116,3 +115,9 @@ def late_member_rekey(spark: SparkSession, data_dir: str, work_dir: str | None =
     rekey_unknown(fact, dimension)
     had_no_key = fact.read().where("NOT registered OR known_since IS NOT NULL")
     return had_no_key.selectExpr("app_transaction_id", "cust_id", "registered AS resolved", "known_since", "regis_key")
+
+
+def _addresses_of(registrations: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The addresses of the consumers that an update is about, so that all others are read but not shuffled."""
+    consumers = registrations.selectExpr("regis_cnsm_id AS consumer_id").distinct()
+    return lookup(addresses, consumers, ["consumer_id"], "left_semi")

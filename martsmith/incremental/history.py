@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.feeds import CUTOVER_DATE, read_table
-from martsmith.operators.skew import lookup
-from martsmith.storage.scratch import new_folder
+from martsmith.operators.sizes import computed_once
+from martsmith.storage.scratch import new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
 
 _STATE = "struct(regis_lty_id AS lty_id, regis_channel, regis_gender, regis_city)"
@@ -31,6 +31,7 @@ def versions(daily_states: DataFrame) -> DataFrame:
     return dated.selectExpr("*", "valid_to IS NULL AS is_current")
 
 
+@own_scratch()
 def apply_files(history: StoredTable, states: StoredTable, updates: DataFrame) -> None:
     """Bring the history of the consumers in ``updates`` up to date, whatever order the files come in.
 
@@ -40,8 +41,9 @@ def apply_files(history: StoredTable, states: StoredTable, updates: DataFrame) -
     lines = updates.where("regis_cnsm_id IS NOT NULL").selectExpr(
         "regis_cnsm_id AS cnsm_id", "file_date", f"struct(file_name, line_no, {_STATE} AS state) AS line"
     )
-    states.append(lines.groupBy("cnsm_id", "file_date").agg(F.max("line").alias("line")))
-    affected = lookup(states.read(), lines.select("cnsm_id").distinct(), ["cnsm_id"], "left_semi")
+    days = computed_once(lines.groupBy("cnsm_id", "file_date").agg(F.max("line").alias("line")))
+    states.append(days)
+    affected = states.read().join(days.select("cnsm_id"), "cnsm_id", "left_semi")
     history.merge(versions(affected), ["cnsm_id"])
 
 

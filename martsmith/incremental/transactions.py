@@ -34,9 +34,10 @@ def load_changes(fact: StoredTable, source: RelationalSource) -> int:
     mark, load_no = stored.selectExpr("CAST(max(sync_time) AS string)", "coalesce(max(load_no), 0) + 1").first()
     fetched = source.read(fact.spark, f"sync_time >= '{mark}'" if mark else None)
     fetched = materialize(fetched.withColumnRenamed("app_transaction_id", "txn_id").select(*_FACT_COLUMNS))
-    known = lookup(stored.select("txn_id"), fetched.select("txn_id"), ["txn_id"], "left_semi").distinct()
+    known = computed_once(lookup(stored.select("txn_id"), fetched.select("txn_id"), ["txn_id"], "left_semi").distinct())
     flagged = fetched.join(known.selectExpr("txn_id", "true AS known"), "txn_id", "left")
-    fact.merge(flagged.selectExpr(*_FACT_COLUMNS, f"{load_no} AS load_no", "known IS NOT NULL AS replaced"), ["txn_id"])
+    rows = flagged.selectExpr(*_FACT_COLUMNS, f"{load_no} AS load_no", "known IS NOT NULL AS replaced")
+    fact.merge(rows, ["txn_id"], replacing=known)
     return load_no
 
 
@@ -49,17 +50,18 @@ def add_to_daily_totals(totals: StoredTable, transactions: DataFrame, batch: int
     days = dated.groupBy(F.expr("CAST(create_time AS date) AS txn_date"), "store_code").agg(
         F.count("*").alias("txn_count"), total("amount").alias("amount_total"), F.count("*").alias("batch_count")
     )
+    days = computed_once(days)
+    touched = days.select("txn_date")
     if totals.exists():
-        days = computed_once(days)
-        earlier = having_keys(totals.read(), days.select("txn_date")).drop("batch", "batch_count")
+        earlier = having_keys(totals.read(), touched).drop("batch", "batch_count")
         days = union_all([days, earlier]).groupBy("txn_date", "store_code").agg(
             F.sum("txn_count").alias("txn_count"),
             total("amount_total").alias("amount_total"),
             F.expr("coalesce(sum(batch_count), 0) AS batch_count"),
         )
     # A day has one row per store, so one task per day is balanced and writes one file.
-    writers = totals.spark.sparkContext.defaultParallelism
-    totals.merge(days.withColumn("batch", F.lit(batch)).repartition(writers, "txn_date"), ["txn_date"], batch=batch)
+    days = days.withColumn("batch", F.lit(batch)).repartition(totals.spark.sparkContext.defaultParallelism, "txn_date")
+    totals.merge(days, ["txn_date"], replacing=touched, batch=batch)
 
 
 def incremental_transaction_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,8 @@ class StagingArea:
         if not allow_empty and rows.isEmpty():
             raise EmptyDeliveryError(f"Feed {feed} delivered no rows for {load_date}; its snapshot stays as it is")
         self._check_is_ours(feed)
-        stamped = stamp(rows, load_date)
+        # The count goes to Spark's listeners. Observing first also spares a union a sort by its constant date.
+        stamped = stamp(rows.observe(f"staged_{feed}", F.count("*").alias("row_count")), load_date)
         if keep_history:
             stamped.drop(LOAD_DATE_COLUMN).write.parquet(self._day_folder(feed, load_date), mode="overwrite")
         else:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martsmith.functions.text import literal, quoted
+from martsmith.operators.sizes import will_be_broadcast
 from martsmith.operators.skew import having_keys, lacking_keys
 from martsmith.storage import files
+from martsmith.storage.scratch import materialize, own_scratch
 
 _LOAD_COLUMN = "load_folder"
 _FILE = f"substring_index(_metadata.file_path, '/{_LOAD_COLUMN}=', -1)"
@@ -69,16 +71,17 @@ class StoredTable:
             schema = self._same_schema(latest, rows)
             self._commit(latest, schema, [*latest.folders, self._write(rows)], latest.retired_files, batch)
 
+    @own_scratch()
     def merge(
         self,
         rows: DataFrame,
         on: Sequence[str],
         *,
-        delete: DataFrame | None = None,
+        replacing: DataFrame | None = None,
         within: str = "true",
         batch: int | None = None,
     ) -> None:
-        """Add ``rows``, dropping the stored rows that share their key with one of them or with a row of ``delete``.
+        """Add ``rows``, dropping the stored rows that share a key with them, or instead with those of ``replacing``.
 
         Null keys are equal. Only the files that hold a dropped row are written again. ``within`` is a condition
         that all such rows are known to meet, which spares the search for them the other partitions.
@@ -90,10 +93,13 @@ class StoredTable:
         added = [self._write(rows)]
         folders, retired = latest.folders, latest.retired_files
         if folders:
-            keys = self._scan(_Commit(schema=schema, folders=added)).select(*on)
-            keys = keys if delete is None else keys.union(delete.select(*on))
+            keys = (self._scan(_Commit(schema=schema, folders=added)) if replacing is None else replacing).select(*on)
             stored = self._current(latest)
             hits = having_keys(stored.where(within).select(*on, "_file"), keys)
+            if not will_be_broadcast(keys):
+                # Most keys of a large load are new. Those that were found may be few enough to broadcast.
+                hits = materialize(hits)
+                keys = hits.select(*on)
             touched = [row["_file"] for row in hits.select("_file").distinct().collect()]
             if touched:
                 added.append(self._write(lacking_keys(stored.where(_is_one_of(touched)).drop("_file"), keys)))

@@ -38,14 +38,8 @@ class RegistrationDimension(StreamJob):
         sides.append(arrived.selectExpr("*", f"{batch}L AS batch"), batch)
 
         seen = sides.read()
-
-        def pairs(registration_batches: str, address_batches: str) -> DataFrame:
-            return members.pair_up(
-                seen.where(f"side = 'registration' AND {registration_batches}").select(*members.REGISTRATION_COLUMNS),
-                seen.where(f"side = 'address' AND {address_batches}").select("cnsm_id", *members.ADDRESS_COLUMNS),
-            )
-
-        added = union_all([pairs(f"batch = {batch}", "true"), pairs(f"batch < {batch}", f"batch = {batch}")])
+        new, earlier = computed_once(seen.where(f"batch = {batch}")), seen.where(f"batch < {batch}")
+        added = union_all([_pairs(new, seen), _pairs(earlier, new)])
         above = highest_key(dimension.read(), "regis_key") if dimension.exists() else 0
         dimension.append(with_unique_key(added, "regis_key", above), batch)
 
@@ -79,3 +73,10 @@ class TransactionFact(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table("txn_fact").read()
+
+
+def _pairs(registrations: DataFrame, addresses: DataFrame) -> DataFrame:
+    return members.pair_up(
+        registrations.where("side = 'registration'").select(*members.REGISTRATION_COLUMNS),
+        addresses.where("side = 'address'").select("cnsm_id", *members.ADDRESS_COLUMNS),
+    )

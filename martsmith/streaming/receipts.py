@@ -56,8 +56,8 @@ class ReceiptTotals(StreamJob):
         log.append(last_lines(rows).selectExpr("receipt_id", state, f"{batch}L AS batch"), batch)
 
         logged = log.read()
-        touched = logged.join(logged.where(f"batch = {batch}").select("receipt_id"), "receipt_id", "left_semi")
-        receipts = touched.groupBy("receipt_id").agg(
+        delivered = computed_once(logged.where(f"batch = {batch}").select("receipt_id"))
+        receipts = logged.join(delivered, "receipt_id", "left_semi").groupBy("receipt_id").agg(
             F.expr(f"max(if(batch < {batch}, state, NULL)) AS old"), F.max("state").alias("new")
         )
         moves = receipts.where("NOT old <=> new").selectExpr("stack(2, -1L, old, 1L, new) AS (sign, state)")

@@ -90,8 +90,8 @@ class ConsumerVisits(StreamJob):
         numbered = _numbered(union_all([spans.selectExpr("*", "true AS is_new"), held]))
         grew = F.max("is_new").over(Window.partitionBy("cust_id", "visit"))
         changed = materialize(numbered.withColumn("grew", grew).where("grew"))
-        absorbed = changed.where("is_new IS NULL")
-        visits.merge(_summed_up(changed), ["cust_id", "visit_start"], delete=absorbed, batch=batch)
+        absorbed = computed_once(changed.where("is_new IS NULL").select("cust_id", "visit_start"))
+        visits.merge(_summed_up(changed), absorbed.columns, replacing=absorbed, batch=batch)
 
     def result(self) -> DataFrame:
         return self.table("visits").read()

@@ -26,6 +26,15 @@ LARGE_DATA_SETTINGS = {
 
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# The tests only read task metrics from the event log, and these events would make up most of it.
+_UNLOGGED_EVENTS = [
+    "SparkListenerTaskStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 def start_spark(shared_folder: Path) -> SparkSession:
     """A local session in a time zone with daylight saving, which no result may depend on."""
@@ -37,6 +46,13 @@ def start_spark(shared_folder: Path) -> SparkSession:
             "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.stream.error.file={shared_folder}/derby.log",
             "spark.checkpoint.dir": str(shared_folder),
             "spark.sql.warehouse.dir": str(shared_folder / "warehouse"),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(shared_folder),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_UNLOGGED_EVENTS),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

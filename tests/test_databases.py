@@ -52,6 +52,7 @@ def test_secrets_come_from_the_environment_and_are_never_shown(monkeypatch):
     with pytest.raises(KeyError, match="SALES_PASSWORD"):
         source.connector_options()
     # Made up for the test.
+    # The password is made up for this test.
     monkeypatch.setenv("SALES_PASSWORD", "not-a-real-password")
     assert source.connector_options() == {"password": "not-a-real-password"}
     assert "not-a-real-password" not in repr(source)

@@ -180,6 +180,7 @@ WAREHOUSE = {"kind": "parquet", "root": "w"}
         ({"feeds": {"A": {"source": {"kind": "ftp"}}}}, "kind"),
         ({"feeds": {"A": FILE | {"promot": {}}}}, "promot"),
         ({"feeds": {"A": {"source": {"kind": "delimited", "location": "x", "delimiter": ""}}}}, "delimiter"),
+        # A password made up for this test.
         ({"feeds": {"A": {"source": {"kind": "connector", "options": {"password": "x"}}}}}, "secrets"),
         ({"targets": {"T": {"table": "t", "sources": []}}}, "query or a builder"),
         ({"load": ["T"], "targets": {"T": {"table": "t", "sources": ["A"], "query": "q"}}}, "sources of T"),

@@ -31,8 +31,10 @@ def test_merge_replaces_inserts_and_deletes_with_nulls_equal(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (4, "d"), (4, "d")]))
     before = table.read()
     changes = frame(spark, SCHEMA, [(1, None), (None, "e"), (3, "f")])
-    table.merge(changes, ["key"], delete=frame(spark, "key int", [(2,)]))
-    assert rows_of(table.read()) == {(1, None): 1, (None, "e"): 1, (3, "f"): 1, (4, "d"): 2}
+    table.merge(changes, ["key"])
+    assert rows_of(table.read()) == {(1, None): 1, (2, "b"): 1, (None, "e"): 1, (3, "f"): 1, (4, "d"): 2}
+    table.merge(frame(spark, SCHEMA, [(5, "g")]), ["key"], replacing=frame(spark, "key int", [(2,), (None,)]))
+    assert rows_of(table.read()) == {(1, None): 1, (3, "f"): 1, (4, "d"): 2, (5, "g"): 1}
     assert before.count() == 6
 
 
