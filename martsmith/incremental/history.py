@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.feeds import CUTOVER_DATE, read_table
+from martsmith.operators.ordered import as_of_join
 from martsmith.operators.sizes import computed_once
 from martsmith.storage.scratch import new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
@@ -13,13 +14,21 @@ from martsmith.storage.tables import StoredTable
 _STATE = "struct(regis_lty_id AS lty_id, regis_channel, regis_gender, regis_city)"
 
 
-def versions(daily_states: DataFrame) -> DataFrame:
-    """Turn ``(cnsm_id, file_date, line)`` into versions. The day's last line counts, and a change opens a version.
+def daily_states(updates: DataFrame) -> DataFrame:
+    """``(cnsm_id, file_date, line)`` with each consumer's last line of each day."""
+    lines = updates.where("regis_cnsm_id IS NOT NULL").selectExpr(
+        "regis_cnsm_id AS cnsm_id", "file_date", f"struct(file_name, line_no, {_STATE} AS state) AS line"
+    )
+    return lines.groupBy("cnsm_id", "file_date").agg(F.max("line").alias("line"))
+
+
+def versions(states: DataFrame) -> DataFrame:
+    """Turn the ``daily_states`` of any number of loads into versions. Each change opens a version.
 
     Lines are reduced to one per consumer and day first, so the calendar bounds what a window has to hold.
     """
     by_date = Window.partitionBy("cnsm_id").orderBy("file_date")
-    days = daily_states.groupBy("cnsm_id", "file_date").agg(F.expr("max(line).state AS state"))
+    days = states.groupBy("cnsm_id", "file_date").agg(F.expr("max(line).state AS state"))
     changes = days.withColumn("before", F.lag("state").over(by_date)).where("NOT state <=> before")
     dated = changes.select(
         "cnsm_id",
@@ -38,15 +47,21 @@ def apply_files(history: StoredTable, states: StoredTable, updates: DataFrame) -
     ``states`` keeps what each consumer looked like on each day, including days without a change. A late file can
     turn such a day into the start of a version, which the history alone could not tell.
     """
-    lines = updates.where("regis_cnsm_id IS NOT NULL").selectExpr(
-        "regis_cnsm_id AS cnsm_id", "file_date", f"struct(file_name, line_no, {_STATE} AS state) AS line"
-    )
-    days = computed_once(lines.groupBy("cnsm_id", "file_date").agg(F.max("line").alias("line")))
+    days = computed_once(daily_states(updates))
     states.append(days)
     affected = states.read().join(days.select("cnsm_id"), "cnsm_id", "left_semi")
     history.merge(versions(affected), ["cnsm_id"])
 
 
+def with_version_at_purchase(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Each transaction with its consumer's version of that day, or with nulls before the consumer's first version."""
+    purchases = transactions.selectExpr("app_transaction_id", "cust_id", "CAST(create_time AS date) AS txn_date")
+    opened = history.withColumnsRenamed({"cnsm_id": "cust_id", "valid_from": "txn_date"}).drop("valid_to", "is_current")
+    return as_of_join(
+        purchases, opened, on="cust_id", time="txn_date", event_id="app_transaction_id", version_id="version_no"
+    )
+
+
 def registration_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutover: date = CUTOVER_DATE
 ) -> DataFrame:
@@ -57,3 +72,9 @@ def registration_history(
     for files in (f"file_date < DATE '{cutover}'", f"file_date >= DATE '{cutover}'"):
         apply_files(history, states, updates.where(files))
     return history.read()
+
+
+def fact_registration_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card, channel and city that each buyer had on the day of purchase, whatever has changed since."""
+    history = computed_once(versions(daily_states(read_table(spark, data_dir, "registration_updates"))))
+    return with_version_at_purchase(read_table(spark, data_dir, "transaction_sync"), history)

@@ -11,6 +11,7 @@ from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import having_keys, lookup
 from martsmith.plans.retail import retail_config
+from martsmith.quality.reconciliation import differing_ranges, range_start
 from martsmith.sources.relational import RelationalSource
 from martsmith.storage.scratch import materialize, new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
@@ -41,6 +42,22 @@ def load_changes(fact: StoredTable, source: RelationalSource) -> int:
     return load_no
 
 
+@own_scratch()
+def reload_differing_ranges(fact: StoredTable, source: DataFrame) -> None:
+    """Replace the id ranges in which the fact differs from ``source``, which has the same columns.
+
+    This mends what fetching changes never sees: deleted, missed and doubled rows. Rows without an id stay.
+    """
+    stored = fact.read()
+    ranges = materialize(differing_ranges(source, stored).select("first_id"))
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("first_id", range_start("txn_id"))
+        return lookup(placed, ranges, ["first_id"], "left_semi").drop("first_id")
+
+    fact.merge(in_ranges(source), ["txn_id"], replacing=in_ranges(stored.select("txn_id")))
+
+
 @own_scratch()
 def add_to_daily_totals(totals: StoredTable, transactions: DataFrame, batch: int) -> None:
     """Add a numbered batch of transactions to the totals per day and store, rewriting only the days it touches."""
@@ -75,6 +92,16 @@ def incremental_transaction_load(spark: SparkSession, data_dir: str, work_dir: s
     return fact.read().selectExpr(*_FACT_COLUMNS, outcome)
 
 
+def warehouse_range_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Make the warehouse fact agree with the source again, loading only the id ranges that have drifted."""
+    fact = StoredTable(spark, f"{work_dir or new_folder(spark, 'incremental')}/repaired_txn_fct")
+    if not fact.exists():
+        fact.replace(read_table(spark, data_dir, "txn_fct").withColumn("reloaded", F.lit(False)))
+    source = read_table(spark, data_dir, "transaction_sync").withColumnRenamed("app_transaction_id", "txn_id")
+    reload_differing_ranges(fact, source.select(*_FACT_COLUMNS).withColumn("reloaded", F.lit(True)))
+    return fact.read()
+
+
 def daily_totals_restatement(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutover: date = CUTOVER_DATE
 ) -> DataFrame:

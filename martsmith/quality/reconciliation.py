@@ -1,14 +1,14 @@
 """Comparing the tills' transactions with the warehouse's copy of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.feeds import read_table
 from martsmith.operators.ordered import LastBefore, OrderedGroups
 from martsmith.operators.reshape import union_all
 
-# Ranges are 2^10 ids wide.
-_RANGE_BITS = 10
+# A power of two, so that clearing the low bits of an id gives the start of its range.
+_RANGE_WIDTH = 1024
 
 
 def reconcile(source: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -40,28 +40,28 @@ def reconcile(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
 
 
+def range_start(txn_id: str) -> Column:
+    return F.col(txn_id).bitwiseAND(-_RANGE_WIDTH)
+
+
 def differing_ranges(source: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """The ranges of ids in which the two sides hold different rows, judged by a count and a checksum of each range.
+    """The ranges of ``txn_id`` in which two copies of the fact differ, judged by a count and a checksum of each.
 
     Only those sums are shuffled, so this costs little more than reading both sides.
     """
     # The hash skips nulls, so it is also told where they are.
     checksum = "shiftright(xxhash64(txn_id, create_time, isnull(create_time), amount, isnull(amount), cust_id), 16)"
-    sides = {1: source.withColumnRenamed("app_transaction_id", "txn_id"), -1: warehouse.where("txn_id IS NOT NULL")}
-    rows = union_all(
-        side.selectExpr(f"shiftright(txn_id, {_RANGE_BITS}) AS range_no", f"{sign} AS sign", f"{checksum} AS checksum")
-        for sign, side in sides.items()
-    )
-    ranges = rows.groupBy("range_no").agg(
-        F.expr("count_if(sign > 0) AS source_rows"),
-        F.expr("count_if(sign < 0) AS warehouse_rows"),
-        F.expr("try_sum(sign * checksum) AS imbalance"),
+    rows = union_all([
+        source.selectExpr("txn_id", "true AS in_source", f"{checksum} AS checksum"),
+        warehouse.selectExpr("txn_id", "false AS in_source", f"-{checksum} AS checksum"),
+    ])
+    ranges = rows.where("txn_id IS NOT NULL").groupBy(range_start("txn_id").alias("first_id")).agg(
+        F.expr("count_if(in_source) AS source_rows"),
+        F.expr("count_if(NOT in_source) AS warehouse_rows"),
+        F.try_sum("checksum").alias("imbalance"),
     )
     return ranges.where("source_rows <> warehouse_rows OR imbalance <> 0").selectExpr(
-        f"shiftleft(range_no, {_RANGE_BITS}) AS first_id",
-        f"shiftleft(range_no, {_RANGE_BITS}) + {2**_RANGE_BITS - 1} AS last_id",
-        "source_rows",
-        "warehouse_rows",
+        "first_id", f"first_id + {_RANGE_WIDTH - 1} AS last_id", "source_rows", "warehouse_rows"
     )
 
 
@@ -102,7 +102,8 @@ def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 def warehouse_drift_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap nightly check that names the id ranges worth reconciling or loading again."""
-    return differing_ranges(read_table(spark, data_dir, "transaction_sync"), read_table(spark, data_dir, "txn_fct"))
+    source = read_table(spark, data_dir, "transaction_sync").withColumnRenamed("app_transaction_id", "txn_id")
+    return differing_ranges(source, read_table(spark, data_dir, "txn_fct"))
 
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

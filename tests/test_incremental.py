@@ -1,6 +1,7 @@
 """Updates can be repeated and reordered, and keys that facts hold never change."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -11,7 +12,7 @@ from martsmith.mart.loads import retail_txn_fact
 from martsmith.quality.values import registration_validation
 from martsmith.storage.snapshots import StagingArea
 from martsmith.storage.tables import StoredTable
-from tests.support import assert_same, frame, rows_of, run_sql
+from tests.support import assert_same, frame, rows_of, run_sql, write_tables
 
 # Newest files first, with one range delivered twice.
 OUT_OF_ORDER = [
@@ -103,3 +104,17 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_data, t
     parts = (StagingArea(spark, f"{tmp_path}/{area}").read("CP") for area in ("staging", "quarantine"))
     accepted, rejected = (rows_of(part.drop("reasons", "ins_dt")) for part in parts)
     assert accepted and accepted + rejected == rows_of(read_table(spark, odd_data, "registration_extract"))
+
+
+def test_a_repair_reloads_only_drifted_ranges_and_then_has_nothing_to_do(spark, tmp_path):
+    def row(number: int | None, amount: int = 1) -> dict:
+        return {"app_transaction_id": number, "txn_id": number, "amount": Decimal(amount)}
+
+    source = [row(number) for number in (1, 2, 2000, 3000, 4000, 5000, 5001)]
+    warehouse = [row(None), row(1), row(2), row(2000, 9), row(3000), row(3000), row(4001), row(5000), row(9000)]
+    data_dir = write_tables(tmp_path / "data", transaction_sync=source, txn_fct=warehouse)
+    expected = {(number, 1, False): 1 for number in (None, 1, 2)}
+    expected |= {(number, 1, True): 1 for number in (2000, 3000, 4000, 5000, 5001)}
+    for _ in range(2):
+        repaired = transactions.warehouse_range_repair(spark, data_dir, str(tmp_path))
+        assert rows_of(repaired.select("txn_id", "amount", "reloaded")) == expected
