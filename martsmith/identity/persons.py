@@ -87,7 +87,9 @@ def weigh_clues(clues: DataFrame) -> DataFrame:
 
 def link_ids(registrations: DataFrame, clues: DataFrame, model: DataFrame, min_precision: float) -> DataFrame:
     """Each id with the id that survives for its person, preferring a cleanly typed one, and how it was linked."""
-    trusted = clues.join(model.where(f"precision >= {min_precision!r}").select(*_POOL), _POOL, "left_semi")
+    # The model has one row per kind of clue and order of magnitude, a few hundred at most for any amount of data.
+    pools = F.broadcast(model.where(F.col("precision") >= min_precision).select(*_POOL))
+    trusted = clues.join(pools, _POOL, "left_semi")
     components = connected_components(star_links(trusted, "person", _CLUE)).toDF("person", "component")
     ids = registrations.selectExpr("regis_cnsm_id AS cnsm_id").dropna().distinct()
     ids = ids.withColumn("person", F.coalesce(loose_text("cnsm_id"), F.lit("")))

@@ -9,7 +9,7 @@ from martsmith.feeds import CUTOVER_DATE, read_table
 from martsmith.functions.measures import total
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
-from martsmith.operators.skew import having_keys, lookup
+from martsmith.operators.skew import having_keys, lookup, shared_keys
 from martsmith.plans.retail import retail_config
 from martsmith.quality.reconciliation import differing_ranges, range_start
 from martsmith.sources.relational import RelationalSource
@@ -35,7 +35,7 @@ def load_changes(fact: StoredTable, source: RelationalSource) -> int:
     mark, load_no = stored.selectExpr("CAST(max(sync_time) AS string)", "coalesce(max(load_no), 0) + 1").first()
     fetched = source.read(fact.spark, f"sync_time >= '{mark}'" if mark else None)
     fetched = materialize(fetched.withColumnRenamed("app_transaction_id", "txn_id").select(*_FACT_COLUMNS))
-    known = computed_once(lookup(stored.select("txn_id"), fetched.select("txn_id"), ["txn_id"], "left_semi").distinct())
+    known = computed_once(shared_keys(stored, fetched.select("txn_id")))
     flagged = fetched.join(known.selectExpr("txn_id", "true AS known"), "txn_id", "left")
     rows = flagged.selectExpr(*_FACT_COLUMNS, f"{load_no} AS load_no", "known IS NOT NULL AS replaced")
     fact.merge(rows, ["txn_id"], replacing=known)
@@ -55,7 +55,7 @@ def reload_differing_ranges(fact: StoredTable, source: DataFrame) -> None:
         placed = rows.withColumn("first_id", range_start("txn_id"))
         return lookup(placed, ranges, ["first_id"], "left_semi").drop("first_id")
 
-    fact.merge(in_ranges(source), ["txn_id"], replacing=in_ranges(stored.select("txn_id")))
+    fact.merge(in_ranges(source), ["txn_id"], replacing=in_ranges(stored).select("txn_id"))
 
 
 @own_scratch()

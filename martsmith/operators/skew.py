@@ -65,9 +65,18 @@ def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _by_key(rows, keys, "left_anti")
 
 
+def shared_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys`` that a much larger table has too. Nulls are equal.
+
+    If ``keys`` can be broadcast, Spark filters the table first. If not, it merges the table's repeats first.
+    """
+    present = table.select(_packed(keys.columns)).distinct()
+    return present.join(_packed_keys(keys), "_key", "left_semi").select("_key.*")
+
+
 def not_yet_in(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key a much larger table lacks. The table is filtered by their keys instead of being shuffled."""
-    return lacking_keys(rows, having_keys(table.select(*on), rows.select(*on)))
+    return lacking_keys(rows, shared_keys(table, rows.select(*on)))
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -84,9 +93,17 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
 
 def _by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    key = f"struct({', '.join(map(quoted, keys.columns))}) AS _key"
-    keys = keys if will_be_broadcast(keys) else keys.distinct()
-    return lookup(rows.selectExpr("*", key), keys.selectExpr(key), ["_key"], how).drop("_key")
+    return lookup(rows.select("*", _packed(keys.columns)), _packed_keys(keys), ["_key"], how).drop("_key")
+
+
+def _packed(names: Sequence[str]) -> Column:
+    """The columns as one struct, within which nulls are equal."""
+    return F.struct(*map(quoted, names)).alias("_key")
+
+
+def _packed_keys(keys: DataFrame) -> DataFrame:
+    packed = keys.select(_packed(keys.columns))
+    return packed if will_be_broadcast(packed) else packed.distinct()
 
 
 def _key_hash(on: Sequence[str]) -> str:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martsmith.operators.skew import having_keys, heavy_keys, join_many, lacking_keys, lookup, not_yet_in
+from martsmith.operators.skew import having_keys, heavy_keys, join_many, lacking_keys, lookup, not_yet_in, shared_keys
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -53,4 +53,5 @@ def test_key_filters_treat_nulls_as_equal(spark):
     keys = frame(spark, "a int, b string", [(1, None), (None, None), (None, None)])
     assert rows_of(having_keys(rows, keys)) == {(1, None): 20, (None, None): 1}
     assert rows_of(lacking_keys(rows, keys)) == {(None, "x"): 1, (1, "x"): 1}
+    assert rows_of(shared_keys(rows, keys)) == {(1, None): 1, (None, None): 1}
     assert rows_of(not_yet_in(rows, keys, ["a", "b"])) == {(None, "x"): 1, (1, "x"): 1}
