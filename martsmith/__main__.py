@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from martsmith.catalog import batch_jobs, stream_jobs
-from martsmith.operators.reshape import first_rows, stamp
+from martsmith.operators.reshape import first_rows, stamp, today
 from martsmith.plans.checks import FailedCheckError, check_report
 from martsmith.plans.config import Config, ConfigError, load_config
 from martsmith.plans.load import load_report, load_targets, target_rows
@@ -61,7 +61,7 @@ def _preview(options: argparse.Namespace) -> None:
             rows = target_rows(spark, config, name, options.date or date.max)
         else:
             feed = config.covering(stage=[name]).feeds[name]
-            rows = stamp(feed_rows(spark, feed), options.date or date.today())
+            rows = stamp(feed_rows(spark, feed), options.date or today(spark))
         print(name)
         rows.printSchema()
         first_rows(rows, options.rows).show(options.rows, truncate=False)

@@ -4,12 +4,17 @@ import functools
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOAD_DATE_COLUMN = "ins_dt"
 
 
+def today(spark: SparkSession) -> date:
+    """The date in the session's time zone, as a value that stays the same when a run crosses midnight."""
+    return spark.sql("SELECT current_date()").first()[0]
+
+
 def stamp(rows: DataFrame, load_date: date) -> DataFrame:
     """Put the load date last on every row, in place of any column of that name."""
     return rows.drop(LOAD_DATE_COLUMN).selectExpr("*", f"DATE '{load_date.isoformat()}' AS {LOAD_DATE_COLUMN}")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from martsmith.concurrency import run_together
+from martsmith.operators.reshape import today
 from martsmith.plans.config import Config
 from martsmith.plans.load import load_order, load_target, require_staged
 from martsmith.plans.stage import stage_feed
@@ -87,7 +88,7 @@ def refresh(
         config = config.covering(stage=only_stage)
     config.check_secrets()
     waves = list(load_order(config))
-    journal = _Journal.open(spark, f"{config.staging_root}/_refresh_runs", load_date or date.today(), start_over)
+    journal = _Journal.open(spark, f"{config.staging_root}/_refresh_runs", load_date or today(spark), start_over)
     load_date = journal.load_date()
     log.info("Refreshing for %s, with the journal %s", load_date, journal.folder)
     staging = StagingArea(spark, config.staging_root)

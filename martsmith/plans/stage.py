@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.concurrency import run_together
-from martsmith.operators.reshape import promote, union_all
+from martsmith.operators.reshape import promote, today, union_all
 from martsmith.plans.config import Config, Feed
 from martsmith.storage.scratch import own_scratch
 from martsmith.storage.snapshots import StagingArea
@@ -30,11 +30,8 @@ def stage_feed(spark: SparkSession, config: Config, name: str, load_date: date)
 
 
 def stage_feeds(spark: SparkSession, config: Config, load_date: date | None = None) -> date:
-    """Stage the listed feeds side by side and return their load date.
-
-    The date defaults to today and is taken once, so a run that crosses midnight still stamps all feeds alike.
-    """
-    load_date = load_date or date.today()
+    """Stage the listed feeds side by side under one load date, by default today, and return that date."""
+    load_date = load_date or today(spark)
     config.covering(stage=config.stage).check_secrets()
     run_together(spark, (partial(stage_feed, spark, config, name, load_date) for name in config.stage))
     return load_date

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.operators.ranges import balanced_split_points
-from martsmith.operators.reshape import first_rows, promote, stamp
+from martsmith.operators.reshape import first_rows, promote, stamp, today
 from martsmith.plans.config import Feed
 from martsmith.plans.retail import retail_config
 from martsmith.plans.stage import feed_rows
@@ -60,7 +60,7 @@ def stamp_load_date(spark: SparkSession, data_dir: str, load_date: date = LOAD_D
 
 def current_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each market, the receipt lines that a load today would stage and the age of its newest file."""
-    lines = stamp(read_table(spark, data_dir, "receipt_deltas"), date.today())
+    lines = stamp(read_table(spark, data_dir, "receipt_deltas"), today(spark))
     return lines.groupBy("market", "ins_dt").agg(
         F.count("*").alias("line_count"), F.expr("datediff(ins_dt, max(file_date)) AS days_since_last_file")
     )

@@ -46,8 +46,12 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     _listed: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    def version(self) -> int:
+        """The number of loads that have taken effect."""
+        return self._latest().number
+
     def exists(self) -> bool:
-        return self._latest().number > 0
+        return self.version() > 0
 
     def holds_batch(self, batch: int | None) -> bool:
         return self._holds(self._latest(), batch)

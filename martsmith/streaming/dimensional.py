@@ -51,8 +51,7 @@ class RegistrationDimension(StreamJob):
 class TransactionFact(StreamJob):
     """Append transactions to the fact with their consumer's lowest key in a stored ``dimension``.
 
-    The keys are reduced to one per consumer when the job first runs, not for every batch. Call ``reload_keys``
-    after the dimension has changed.
+    The keys are reduced to one per consumer once for each version of the dimension, and not for every batch.
     """
 
     reads = ("transaction_sync",)
@@ -62,13 +61,10 @@ class TransactionFact(StreamJob):
     def prepare(self, transactions: DataFrame) -> DataFrame:
         return transactions.select("app_transaction_id", "cust_id", "create_time", "amount")
 
-    def reload_keys(self) -> None:
-        self.table("member_keys").replace(lowest_keys(self.dimension.read(), "cnsm_id", "regis_key"))
-
     def apply(self, rows: DataFrame, batch: int) -> None:
-        member_keys = self.table("member_keys")
-        if not member_keys.exists():
-            self.reload_keys()
+        member_keys, version = self.table("member_keys"), self.dimension.version()
+        if not member_keys.holds_batch(version):
+            member_keys.replace(lowest_keys(self.dimension.read(), "cnsm_id", "regis_key"), version)
         self.table("txn_fact").append(keyed_transactions(rows, member_keys.read()), batch)
 
     def result(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
-from datetime import date
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -80,6 +81,10 @@ def test_hot_keys_are_found_without_shuffling_ids(plan_of):
     assert set(re.findall(r"hashpartitioning\((\w+)", plan_of(hot_join_keys))) == {"_merger", "feed"}
 
 
-def test_the_load_date_defaults_to_one_value_for_today(spark):
-    days = {row.ins_dt for row in current_load_date(spark, sample_data("sf0.001")).collect()}
-    assert len(days) == 1 and 0 <= (date.today() - days.pop()).days <= 1
+@pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "Pacific/Pago_Pago"])
+def test_the_load_date_defaults_to_today_in_the_sessions_time_zone(spark, zone):
+    """These two zones never have the same date."""
+    before = datetime.now(ZoneInfo(zone)).date()
+    with settings(spark, {"spark.sql.session.timeZone": zone}):
+        days = {row.ins_dt for row in current_load_date(spark, sample_data("sf0.001")).collect()}
+    assert days in ({before}, {datetime.now(ZoneInfo(zone)).date()})

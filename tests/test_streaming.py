@@ -91,6 +91,16 @@ def test_each_transaction_is_appended_once_with_its_key(spark, odd_data, tmp_pat
     }
 
 
+def test_the_fact_picks_up_new_members_and_leaves_earlier_rows_alone(spark, tmp_path):
+    dimension = StoredTable(spark, f"{tmp_path}/dimension")
+    job = TransactionFact(spark, str(tmp_path), dimension)
+    for batch, member in enumerate([("other", 1), ("late", 2)]):
+        dimension.append(frame(spark, "cnsm_id string, regis_key bigint", [member]))
+        sale = frame(spark, "transaction_sync", [{"app_transaction_id": batch, "cust_id": "late"}])
+        job.apply(job.prepare(sale), batch)
+    assert rows_of(job.result().select("app_transaction_id", "regis_key")) == {(0, -1): 1, (1, 2): 1}
+
+
 def test_hourly_totals_divert_late_and_undated_rows(spark, tmp_path, run_shuffled):
     job = HourlyRevenue(spark, str(tmp_path))
     run_shuffled(job)
