@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -77,8 +78,8 @@ def _job(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of raw tables."""
     job = batch_jobs()[options.name]
     dates = [name for name, parameter in inspect.signature(job).parameters.items() if parameter.annotation is date]
-    arguments = _arguments_for(job, {"work_dir": options.work_dir, dates[0] if dates else "date": options.date})
-    result = job(_session(), options.data_dir, **arguments)
+    given = {"work_dir": options.work_dir, dates[0] if dates else "date": options.date}
+    result = _call(job, _session(), options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -89,7 +90,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Keep a stream's tables current from the files that land in a folder."""
     kind, spark = stream_jobs()[options.name], _session()
     dimension = StoredTable(spark, options.dimension) if options.dimension else None
-    job = kind(spark, options.work_dir, **_arguments_for(kind, {"dimension": dimension}))
+    job = _call(kind, spark, options.work_dir, dimension=dimension)
     job.start(*job.landed_in(options.landing_dir), every=options.every).awaitTermination()
 
 
@@ -101,13 +102,14 @@ def _config(options: argparse.Namespace) -> Config:
     return load_config(*options.config, **dict(options.variables))
 
 
-def _arguments_for(job: Callable, values: dict[str, object]) -> dict[str, object]:
-    """The values that were given. One that the job has no parameter for ends the program."""
-    given = {name: value for name, value in values.items() if value is not None}
-    unused = given.keys() - inspect.signature(job).parameters.keys()
-    if unused:
-        raise SystemExit(f"{job.__name__} takes no {' and no '.join(sorted(unused))}")
-    return given
+def _call(job: Callable, *arguments: object, **options: object) -> Any:
+    """Call a job with the options that were given, or end the program if they are not the ones it takes."""
+    given = {name: value for name, value in options.items() if value is not None}
+    try:
+        inspect.signature(job).bind(*arguments, **given)
+    except TypeError as problem:
+        raise SystemExit(f"martsmith: {job.__name__}: {problem}") from problem
+    return job(*arguments, **given)
 
 
 def _variable(text: str) -> tuple[str, str]:

@@ -1,12 +1,15 @@
 """The ready-made jobs and streams, started by name."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from martsmith.__main__ import main
 from martsmith.catalog import batch_jobs, stream_jobs
+from martsmith.plans.config import load_config
+from martsmith.plans.load import read_target
 from martsmith.streaming.trade import HourlyRevenue
 from tests.support import arrow_table, rows_of, sample_data
 
@@ -24,9 +27,24 @@ def test_a_job_takes_its_date_and_folders(spark, tmp_path):
     assert (tmp_path / "work" / "staging" / "ADDR" / "ins_dt=2025-03-04").is_dir()
 
 
-def test_an_option_that_a_job_cannot_use_is_refused(spark):
-    with pytest.raises(SystemExit, match="takes no date"):
+def test_surplus_and_missing_options_are_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="employee_tiers.*unexpected.*date"):
         main(["job", "employee_tiers", sample_data("sf0.001"), "--date", "2025-03-04"])
+    with pytest.raises(SystemExit, match="TransactionFact.*missing.*dimension"):
+        main(["stream", "TransactionFact", str(tmp_path), str(tmp_path)])
+
+
+def test_the_configuration_in_the_readme_runs(spark, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = readme.split("```toml")[1].split("```")[0]
+    (tmp_path / "mart.toml").write_text(example.replace("s3a:/", str(tmp_path)))
+    deliveries = {"people/1.csv": "ID|AGE\na|040\na|40.5\nb|7\n", "homes/1.json": '{"id":"a","address":{"city":"X"}}'}
+    for name, text in deliveries.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True)
+        (tmp_path / "inbox" / name).write_text(text)
+    main(["refresh", "-c", f"{tmp_path}/mart.toml"])
+    residents = read_target(spark, load_config(tmp_path / "mart.toml"), "RESIDENTS")
+    assert rows_of(residents.drop("resident_key")) == {("a", 40, "X"): 1}
 
 
 def test_a_stream_catches_up_on_each_start(spark, tmp_path):
