@@ -21,7 +21,9 @@ from martsmith.storage import files
 from martsmith.storage.scratch import materialize, own_scratch
 
 _LOAD_COLUMN = "load_folder"
-_FILE = f"substring_index(_metadata.file_path, '/{_LOAD_COLUMN}=', -1)"
+
+# Where a row is stored. Its place in the file sets exact copies apart, so that a join can spread them over tasks.
+_LOCATION = {"_file": f"substring_index(_metadata.file_path, '/{_LOAD_COLUMN}=', -1)", "_place": "_metadata.row_index"}
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ class StoredTable:
         latest = self._latest()
         if latest.number == 0:
             raise LookupError(f"No table has been stored at {self.path}")
-        return self._current(latest).drop("_file")
+        return self._current(latest).drop(*_LOCATION)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's only rows, and their schema its schema."""
@@ -99,14 +101,14 @@ class StoredTable:
         if folders:
             keys = (self._scan(_Commit(schema=schema, folders=added)) if replacing is None else replacing).select(*on)
             stored = self._current(latest)
-            hits = having_keys(stored.where(within).select(*on, "_file"), keys)
+            hits = having_keys(stored.where(within).select(*on, *_LOCATION), keys).drop("_place")
             if not will_be_broadcast(keys):
                 # Most keys of a large load are new. Those that were found may be few enough to broadcast.
                 hits = materialize(hits)
                 keys = hits.select(*on)
             touched = [row["_file"] for row in hits.select("_file").distinct().collect()]
             if touched:
-                added.append(self._write(lacking_keys(stored.where(_is_one_of(touched)).drop("_file"), keys)))
+                added.append(self._write(lacking_keys(stored.where(_is_one_of(touched)), keys).drop(*_LOCATION)))
                 folders, retired = _still_needed(folders, stored.inputFiles(), {*retired, *touched})
         self._commit(latest, schema, folders + added, retired, batch)
 
@@ -169,7 +171,7 @@ class StoredTable:
         schema = StructType.fromJson(commit.schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         rows = reader.parquet(*map(self._folder, commit.folders))
-        rows = rows.selectExpr(*map(quoted, schema.names), f"{_FILE} AS _file")
+        rows = rows.selectExpr(*map(quoted, schema.names), *(f"{value} AS {name}" for name, value in _LOCATION.items()))
         return rows.where(~_is_one_of(commit.retired_files)) if commit.retired_files else rows
 
     def _commit(self, latest: _Commit, schema: dict, folders: list[str], retired: list[str], batch: int | None) -> None:
