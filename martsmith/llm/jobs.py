@@ -5,7 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.llm import divergence, language, mixing, neighbours, packing, quality, token_counts, tokenizing
+from martsmith.llm import (
+    divergence,
+    extraction,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    token_counts,
+    tokenizing,
+)
 from martsmith.llm.frames import spread
 
 CONTEXT_TOKENS = 2048
@@ -45,6 +57,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    pages = read(spark, data_dir, "pages")
+    text = extraction.main_text(F.col("html"), extraction.fit(pages))
+    extracted = spread(pages).select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's tokens, and flag those that do not fit the context."""
     n_tokens = token_counts.token_count(spark, F.col("text"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
@@ -60,6 +80,23 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(documents).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, with a digest of what is left."""
+    return repeats.cut_repeats(read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the least id among its exact and near copies, which is the one to keep."""
+    classes = near_duplicates.duplicate_classes(read(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place every document's tokens in as few training sequences as possible."""
     return packing_manifest(read(spark, data_dir), tokenizer_dir)
