@@ -116,7 +116,7 @@ class BlockReader:
     def _start(self, tag: str, attributes: str) -> None:
         bits, unseen = self._describe(tag, attributes)
         if tag not in _UNSEEN_TAGS:
-            self._flush()
+            self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._close(self._open[-1].tag)
         if not (tag in _UNSEEN_TAGS and attributes.endswith("/")):
@@ -127,13 +127,17 @@ class BlockReader:
 
     def _close(self, tag: str) -> None:
         if tag not in INLINE_TAGS and tag not in _UNSEEN_TAGS:
-            self._flush()
+            self._end_block()
         while self._open_counts.get(tag):
             closed = self._open.pop().tag
             self._open_counts[closed] -= 1
             if closed == tag:
                 break
 
+    def _end_block(self) -> None:
+        if not self._open[-1].unseen:
+            self._flush()
+
     def _flush(self) -> None:
         if self._parts:
             raw, element = "".join(self._parts), self._open[-1]
