@@ -34,13 +34,14 @@ def plan_mix(
     agree in ``doc_id``, ``source`` and ``text`` all count towards the sizes and share one draw.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = materialize(documents.select(_key().alias("key"), "doc_id", "source", size.alias("size")))
-    sources = materialize(_targets(sized, weights, share, max_epochs))
+    sized = documents.select(_key().alias("key"), "doc_id", F.struct("source").alias("of"), size.alias("size"))
+    units = materialize(sized.groupBy("key", "doc_id", "of", "size").agg(F.count("*").alias("rows")))
+    sources = materialize(_targets(units, weights, share, max_epochs))
 
-    units = sized.groupBy("key", "doc_id", F.struct("source").alias("of"), "size").agg(F.count("*").alias("rows"))
+    # All sources stand in one line that is cut into even slices, so a large source is shared among tasks like any other.
     units = lookup(units, sources, ["of"], "inner").withColumn("place", draw("key", F.lit(seed)))
-    lined_up = OrderedGroups.of(units, ["of"], ["size", "place", "key"]).add(before=TotalBefore("expected")).rows()
-    start = F.col("before") + draw("of", F.lit(seed)).cast(_COPIES)
+    lined_up = OrderedGroups.of(units, [], ["of", "size", "place", "key"]).add(before=TotalBefore("expected")).rows()
+    start = F.col("before") - F.col("before_source") + draw("of", F.lit(seed)).cast(_COPIES)
     copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("long")
     planned = lined_up.select("*", copies.alias("copies"), F.explode(F.sequence(F.lit(1), "rows")))
     return planned.select("key", "doc_id", "of.source", "size", "source_size", "target", "copies")
@@ -57,9 +58,11 @@ def _key() -> Column:
     return row_key("doc_id", "source", "text")
 
 
-def _targets(sized: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
+def _targets(units: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
     """One row per source. The windows run over these totals, not over documents."""
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = units.groupBy(F.col("of.source").alias("source")).agg(
+        F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").cast("decimal(14,0)").alias("units")
+    )
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
         weight = F.coalesce(*named, F.lit(0.0))
@@ -77,6 +80,7 @@ def _targets(sized: DataFrame, weights: Weights, share: float, max_epochs: float
     levels = sources.withColumn("level", F.try_divide(share * F.sum("source_size").over(everything) - capped, open_weight))
     target = F.least("cap", F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
-    return levels.withColumn("target", target).select(
-        F.struct("source").alias("of"), "source_size", "target", expected.alias("expected")
-    )
+    targets = levels.withColumn("target", target).withColumn("expected", expected)
+    earlier = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("units") * F.col("expected")).over(earlier).cast("decimal(28,12)"), F.lit(0))
+    return targets.select(F.struct("source").alias("of"), "source_size", "target", "expected", before.alias("before_source"))
