@@ -11,10 +11,20 @@ from martsmith.functions.text import literal
 
 _MEMBERS = "array<struct<names: array<string>, value: variant>>"
 
-# One level of members for each brace in the text, which is at least as many as the document is deep.
+# How deeply the braces outside strings nest, in one pass over them.
+_DEPTH = r"""
+    aggregate(
+        regexp_extract_all(example, r'"(?:[^"\\]++|\\.)*+"|([{}])'),
+        named_struct('open', 0, 'deepest', 1),
+        (seen, brace) -> named_struct(
+            'open', seen.open + CASE brace WHEN '{' THEN 1 WHEN '}' THEN -1 ELSE 0 END,
+            'deepest', greatest(seen.deepest, seen.open)),
+        seen -> seen.deepest)"""
+
+# One level of members for each level of nesting.
 _ALL_MEMBERS = f"""
     aggregate(
-        sequence(1, regexp_count(example, '[{{]')),
+        sequence(1, {_DEPTH}),
         CAST(array(array(struct(array(), parse_json(example)))) AS array<{_MEMBERS}>),
         (levels, level) -> array_append(levels, CAST(flatten(transform(element_at(levels, -1), parent ->
             coalesce(transform(map_entries(try_cast(parent.value AS map<string, variant>)), member ->
@@ -53,16 +63,14 @@ def members_by_shape(documents: DataFrame, parsed: str, text: str, line: str) ->
     return typed.drop("value").withColumn("json_type", F.expr(_JSON_TYPE))
 
 
-def discover_fields(members: DataFrame, limit: int, reserved: Iterable[str] = ()) -> tuple[list[Field], bool]:
-    """The ``limit`` commonest members that hold values, and whether those are all of them."""
+def discover_fields(members: DataFrame, reserved: Iterable[str] = ()) -> list[Field]:
+    """All members that hold values. Of those that would share a column name, the commonest gets it."""
     with_values = members.where("spark_type <> 'OBJECT'").groupBy("names")
     found = with_values.agg(F.collect_set("spark_type").alias("types"), F.sum("documents").alias("documents"))
-    commonest = found.orderBy(F.desc("documents"), "names").take(limit + 1)
+    commonest_first = sorted(found.collect(), key=lambda row: (-row.documents, row.names))
     taken = {name.lower() for name in reserved}
-    fields = [
-        Field(tuple(row.names), _free_name(row.names, taken), _common_type(row.types)) for row in commonest[:limit]
-    ]
-    return sorted(fields, key=lambda field: field.column), len(commonest) <= limit
+    fields = [Field(tuple(row.names), _free_name(row.names, taken), _common_type(row.types)) for row in commonest_first]
+    return sorted(fields, key=lambda field: field.column)
 
 
 def with_fields(documents: DataFrame, parsed: str, fields: Sequence[Field]) -> DataFrame:

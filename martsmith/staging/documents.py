@@ -13,7 +13,6 @@ from martsmith.storage.scratch import materialize, new_folder
 from martsmith.storage.snapshots import stage_and_quarantine
 
 FEED = "ADDR_EXPORT"
-MAX_COLUMNS = 1000
 
 # Column, and the member that it is taken from.
 _ADDRESS_MEMBERS = {
@@ -54,18 +53,18 @@ def field_census(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_all_fields(lines: DataFrame, work_dir: str, load_date: date, max_columns: int = MAX_COLUMNS) -> DataFrame:
+def stage_all_fields(lines: DataFrame, work_dir: str, load_date: date) -> DataFrame:
     """Stage the well-formed lines with a typed column for every field that any of them has; quarantine the rest.
 
-    The schema comes from all lines, not from a sample. If there are more fields than ``max_columns``, as when ids
-    are used as names, the commonest get columns and the whole line is kept beside them as ``doc``.
+    The schema comes from all lines, not from a sample, and no field is left out however rare it is or however many
+    there are. Look at ``field_census`` first if a source might use ids as names.
     """
     parsed = with_parsed_object(lines, "doc", "parsed")
     members = members_by_shape(parsed, "parsed", "doc", "line_id")
-    fields, complete = discover_fields(members, max_columns, reserved=[*parsed.columns, LOAD_DATE_COLUMN])
+    fields = discover_fields(members, reserved=[*parsed.columns, LOAD_DATE_COLUMN])
     typed = with_fields(parsed.where("parsed IS NOT NULL"), "parsed", fields).drop("parsed")
     unreadable = parsed.where("parsed IS NULL").drop("parsed")
-    return stage_and_quarantine(FEED, typed.drop("doc") if complete else typed, unreadable, work_dir, load_date)[0]
+    return stage_and_quarantine(FEED, typed.drop("doc"), unreadable, work_dir, load_date)[0]
 
 
 def document_export_scan(

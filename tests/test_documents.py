@@ -1,6 +1,7 @@
 """Raw JSON lines, against Python's own parser."""
 
 import json
+import time
 from collections import defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
@@ -125,7 +126,17 @@ def test_discovery_loses_no_value(spark, tmp_path, export):
     assert filled == {number: values(parse(line)) for number, line in lines.items() if parse(line) is not None}
 
 
-def test_fields_beyond_the_column_limit_stay_in_the_kept_line(spark, tmp_path):
-    lines = [(n, json.dumps({"common": n, f"key{n}": n})) for n in range(5)]
-    staged = documents.stage_all_fields(frame(spark, "address_export", lines), str(tmp_path), LOAD_DATE, max_columns=1)
-    assert rows_of(staged) == {(n, line, n, LOAD_DATE): 1 for n, line in lines}
+def test_many_rare_fields_are_laid_out_like_a_few(spark, tmp_path):
+    lines = [(n, json.dumps({"common": n} | {f"key{n}_{k}": k for k in range(300)})) for n in range(5)]
+    staged = documents.stage_all_fields(frame(spark, "address_export", lines), str(tmp_path), LOAD_DATE)
+    assert len(staged.columns) == 1503 and "doc" not in staged.columns
+    assert rows_of(staged.select("common", "key4_299")) == {(n, 299 if n == 4 else None): 1 for n in range(5)}
+
+
+def test_long_arrays_and_wide_objects_take_linear_time_and_deep_nesting_counts_in_full(spark):
+    wide = {"list": [{"a": "}{"}] * 40_000} | {f"k{n}": {"v": n} for n in range(5000)}
+    deep = '{"s":"\\"}}}","d":' * 60 + "1" + "}" * 60
+    started = time.monotonic()
+    census = documents.field_census(frame(spark, "address_export", [(0, json.dumps(wide)), (1, deep)]))
+    paths = {row.path for row in census.collect()}
+    assert len(paths) == 1 + 2 * 5000 + 2 * 60 and ".".join("d" * 60) in paths and time.monotonic() - started < 20
