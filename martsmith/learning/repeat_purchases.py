@@ -13,9 +13,6 @@ from martsmith.reports.consumers import purchases
 from martsmith.storage.scratch import materialize, new_folder
 from martsmith.storage.tables import StoredTable
 
-# Several months are learned from, so that one unusual month, such as December, does not set the level.
-_TRAINING_MONTHS = 4
-
 # Histories are compared over one year, which also keeps a till's reset clock from passing for a long history.
 _FEATURES = {
     "recency": "ln(least(recency_days, 365))",
@@ -64,13 +61,17 @@ def with_scores(consumers: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, month: date = CUTOVER_DATE
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, month: date = CUTOVER_DATE, training_months: int = 4
 ) -> DataFrame:
-    """Learn from the months before ``month``, store the model, and score each past buyer beside what it really did."""
+    """Learn from the months before ``month``, store the model, and score each past buyer beside what it really did.
+
+    ``training_months`` bounds the labelled rows: one per past buyer for each of that many months. Several are used so
+    that one unusual month, such as December, does not set the level. Histories always reach back to the first purchase.
+    """
     if month.day != 1:
         raise ValueError("month must be the first day of a month")
     model = StoredTable(spark, f"{work_dir or new_folder(spark, 'models')}/repeat_purchases")
-    examples = materialize(histories(read_table(spark, data_dir, "transaction_sync"), month, _TRAINING_MONTHS))
+    examples = materialize(histories(read_table(spark, data_dir, "transaction_sync"), month, training_months))
     model.replace(learn_weights(examples.where(f"month < DATE '{month}'")))
     scored = with_scores(examples.where(f"month = DATE '{month}'"), model.read())
     return scored.select("cust_id", "recency_days", "bought", "score")

@@ -18,7 +18,6 @@ _FEATURES = ["ln(purchase_count)", "ln(CAST(amount_total / purchase_count AS dou
 _MODEL = "segment int, centre array<double>, mean array<double>, deviation array<double>"
 
 _CELL_WIDTH = 0.125
-_ENOUGH_CELLS = 100
 _STARTS = 4
 
 
@@ -44,8 +43,6 @@ def learn_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
         return spark.createDataFrame([], _MODEL)
     points = habits.selectExpr(*(f"{x} AS x{n}" for n, x in enumerate(_standardized(mean, deviation))))
     cells, cell_count = _pooled(points, [f"floor({x} / {_CELL_WIDTH})" for x in points.columns])
-    if cell_count < _ENOUGH_CELLS:
-        cells, cell_count = _pooled(points, points.columns)
 
     if cell_count <= segments:
         centres = [row.point for row in cells.collect()]

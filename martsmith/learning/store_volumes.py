@@ -14,8 +14,6 @@ from martsmith.feeds import CUTOVER_DATE, read_table
 from martsmith.storage.scratch import materialize
 
 _WEEKS_IN_YEAR = 52
-_LEVEL_WEEKS = 13
-_SHARE_WEEKS = 26
 
 # A store's own weekday pattern counts as much as the chain's once it rests on this many purchases.
 _PATTERN_PRIOR = 500
@@ -30,8 +28,14 @@ def daily_purchases(transactions: DataFrame) -> DataFrame:
     return usable.groupBy("store_code", F.expr("CAST(create_time AS date) AS txn_date")).count()
 
 
-def forecast_volumes(daily: DataFrame, start: date, weeks: int = 4) -> DataFrame:
-    """``(store_code, txn_date, forecast_count)`` for whole weeks from ``start``, from the days before it alone."""
+def forecast_volumes(
+    daily: DataFrame, start: date, weeks: int = 4, level_weeks: int = 13, share_weeks: int = 26
+) -> DataFrame:
+    """``(store_code, txn_date, forecast_count)`` for whole weeks from ``start``, from the days before it alone.
+
+    The chain's usual week is taken from the last ``level_weeks``, and the stores' shares from the last ``share_weeks``,
+    each at most a year. A store that sold nothing in that time counts as closed and is forecast 0.
+    """
     history = daily.where(f"txn_date < DATE '{start}'").selectExpr(
         "store_code",
         "count",
@@ -42,18 +46,18 @@ def forecast_volumes(daily: DataFrame, start: date, weeks: int = 4) -> DataFrame
     weekly, by_day = [0] * _WEEKS_IN_YEAR, [0] * 7
     for weeks_back, day_no, count in chain:
         weekly[weeks_back] += count
-        by_day[day_no] += count if weeks_back < _SHARE_WEEKS else 0
+        by_day[day_no] += count if weeks_back < share_weeks else 0
     recent = max(sum(by_day), 1)
 
     stores = history.groupBy("store_code").agg(
-        *(F.expr(f"sum(if(weeks_back < {_SHARE_WEEKS} AND day_no = {n}, count, 0)) AS day_{n}") for n in range(7))
+        *(F.expr(f"sum(if(weeks_back < {share_weeks} AND day_no = {n}, count, 0)) AS day_{n}") for n in range(7))
     )
     own = " + ".join(f"day_{n}" for n in range(7))
     pattern = ", ".join(f"day_{n} + {_PATTERN_PRIOR * by_day[n] / recent!r}d" for n in range(7))
     days = stores.selectExpr(
         "store_code", f"{own} AS own", f"array({pattern}) AS pattern", f"explode(sequence(0, {7 * weeks - 1})) AS ahead"
     )
-    level = _weekly_level(weekly, weeks)
+    level = _weekly_level(weekly, weeks, level_weeks)
     return days.selectExpr(
         "store_code",
         f"date_add(DATE '{start}', ahead) AS txn_date",
@@ -75,10 +79,13 @@ def with_volume_status(days: DataFrame) -> DataFrame:
     return days.selectExpr("*", deviation).selectExpr("*", status)
 
 
-def store_volume_forecast(spark: SparkSession, data_dir: str, start: date = CUTOVER_DATE) -> DataFrame:
+def store_volume_forecast(
+    spark: SparkSession, data_dir: str, start: date = CUTOVER_DATE, level_weeks: int = 13, share_weeks: int = 26
+) -> DataFrame:
     """Forecast four weeks for every store with a history, beside the purchases that each day really had."""
     daily = materialize(daily_purchases(read_table(spark, data_dir, "transaction_sync")))
-    return forecast_volumes(daily, start).join(daily, ["store_code", "txn_date"], "left").selectExpr(
+    forecast = forecast_volumes(daily, start, level_weeks=level_weeks, share_weeks=share_weeks)
+    return forecast.join(daily, ["store_code", "txn_date"], "left").selectExpr(
         "store_code", "txn_date", "coalesce(count, 0) AS actual_count", "forecast_count"
     )
 
@@ -88,12 +95,12 @@ def load_volume_alerts(spark: SparkSession, data_dir: str, start: date = CUTOVER
     return with_volume_status(store_volume_forecast(spark, data_dir, start))
 
 
-def _weekly_level(weekly: list[int], weeks: int) -> float:
+def _weekly_level(weekly: list[int], weeks: int, level_weeks: int) -> float:
     """The middle of three guesses: the last week, the usual recent week, and the same weeks a year ago.
 
     Each fails in its own way, after a holiday, a trend or a short history, and the middle one ignores that failure.
     """
     traded = max((back for back, count in enumerate(weekly) if count), default=0) + 1
-    usual = statistics.median(weekly[: min(traded, _LEVEL_WEEKS)])
+    usual = statistics.median(weekly[: min(traded, level_weeks)])
     year_ago = statistics.mean(weekly[-weeks:]) if traded == _WEEKS_IN_YEAR else usual
     return float(statistics.median([weekly[0], usual, year_ago]))
