@@ -5,13 +5,14 @@ each meeting is verified on the whole texts, so the result is exact. The kind of
 
 - In a block of a few texts, all have the same signature.
 - A short text has one for each way of deleting up to two characters. Close texts have such a remainder in common.
-- A long text has one for each stretch that could be a third of a close text. Two edits leave a third of the
-  shorter text intact, shifted by at most two places.
+- A long text is cut into chunks and asks only for its three rarest. Two edits leave one of them intact in any close
+  text, shifted by at most two places. What many texts have in common, such as a shared prefix, is never asked for.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martsmith.operators.keys import with_unique_key
 from martsmith.operators.reshape import union_all
@@ -21,6 +22,7 @@ from martsmith.storage.scratch import materialize, materialize_counted
 
 _FEW_TEXTS = 24
 _SHORT_TEXT = 32
+_CHUNK_WIDTHS = (2, 4, 8)
 
 
 def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
@@ -33,12 +35,7 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     texts = lookup(texts, blocks, block, "inner").selectExpr(f"struct({', '.join(block)}) AS block", "text", "crowded")
     texts, in_crowds = materialize_counted(with_unique_key(texts, "id"), "crowded")
 
-    signed = texts.where("NOT crowded").selectExpr("id", "xxhash64(block) AS sign")
-    if in_crowds:
-        crowds = texts.where("crowded").repartition(task_count(texts), "id").selectExpr("*", "length(text) AS size")
-        signed = materialize(union_all([signed, _deletions(crowds), _thirds(crowds)]))
-    met = join_many(signed.toDF("id_a", "sign"), signed.toDF("id_b", "sign"), ["sign"]).where("id_a < id_b")
-    met = computed_once(met.select("id_a", "id_b").distinct())
+    met = _meetings(texts, in_crowds > 0)
 
     for side in ("a", "b"):
         spelled = texts.selectExpr(f"id AS id_{side}", f"struct(block, length(text) AS size, text) AS {side}")
@@ -55,6 +52,19 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     )
 
 
+def _meetings(texts: DataFrame, any_crowds: bool) -> DataFrame:
+    """``(id_a, id_b)`` where one text asks for a signature that the other offers."""
+    asked = offered = texts.where("NOT crowded").selectExpr("id", "xxhash64(block) AS sign")
+    if any_crowds:
+        crowds = texts.where("crowded").repartition(task_count(texts), "id").selectExpr("*", "length(text) AS size")
+        long = crowds.where(f"size > {_SHORT_TEXT}")
+        mutual = materialize(union_all([asked, _deletions(crowds)]))
+        stretches = materialize(_chunks(long, 2).select("id", "sign").distinct())
+        asked, offered = union_all([mutual, materialize(_rarest_chunks(long, stretches))]), union_all([mutual, stretches])
+    met = join_many(asked.toDF("id_a", "sign"), offered.toDF("id_b", "sign"), ["sign"]).where("id_a < id_b")
+    return computed_once(met.select("id_a", "id_b").distinct())
+
+
 def _deletions(texts: DataFrame) -> DataFrame:
     """Delete the characters at offsets ``i`` and ``j``. An offset past the end, or ``j = i``, deletes nothing more."""
     remainder = "concat(substr(text, 1, i), substr(text, i + 2, greatest(j - i - 1, 0)), substr(text, j + 2))"
@@ -66,13 +76,21 @@ def _deletions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _thirds(texts: DataFrame) -> DataFrame:
-    """Where third ``k`` of a close text of length ``n`` could stand in this one."""
-    stretch = "substr(text, greatest(k * (n div 3) + shift, 0) + 1, n div 3)"
+def _chunks(texts: DataFrame, shifts: int) -> DataFrame:
+    """The stretches within ``shifts`` places of where each chunk of each width starts."""
+    start = "chunk * width + shift"
     return (
-        texts.where(f"size > {_SHORT_TEXT}")
-        .selectExpr("*", "explode(sequence(size - 2, size)) AS n")
-        .selectExpr("*", "explode(sequence(0, 2)) AS k")
-        .selectExpr("*", "explode(sequence(-2, 2)) AS shift")
-        .selectExpr("id", f"xxhash64(block, n, k, {stretch}) AS sign")
+        texts.selectExpr("*", f"explode(array{_CHUNK_WIDTHS}) AS width")
+        .selectExpr("*", f"explode(sequence(0, (size + {shifts}) div width - 1)) AS chunk")
+        .selectExpr("*", f"explode(sequence(-{shifts}, {shifts})) AS shift")
+        .where(f"{start} BETWEEN 0 AND size - width")
+        .selectExpr("id", "width", f"xxhash64(block, width, chunk, substr(text, {start} + 1, width)) AS sign")
     )
+
+
+def _rarest_chunks(texts: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each text, three chunks of the one width at which the fewest texts offer them."""
+    counted = lookup(_chunks(texts, 0), offered.groupBy("sign").count(), ["sign"], "inner")
+    rarest = counted.groupBy("id", "width").agg(F.expr("slice(sort_array(collect_list(struct(count, sign))), 1, 3) AS three"))
+    cheapest = "min_by(three.sign, struct(aggregate(three.count, 0L, (total, n) -> total + n), width)) AS signs"
+    return rarest.groupBy("id").agg(F.expr(cheapest)).selectExpr("id", "explode(signs) AS sign")

@@ -1,6 +1,7 @@
 """Models are judged on data that they did not learn from, and against simple rivals."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -170,3 +171,29 @@ def test_linkage_finds_second_sign_ups_and_spares_relatives_and_placeholders(spa
     assert {row.cnsm_id: row.member_id for row in rows} == {name: f"C{person}" for name, person in person_of.items()}
     assert len({row.member_key for row in rows}) == 1500
     assert {row.linked_by for row in rows if row.cnsm_id[0] == "D"} == {"clues"}
+
+
+def test_linkage_is_precise_and_finds_noisy_copies_of_the_samples_consumers(spark, tmp_path):
+    """The second sign-ups are made up: a new id, and perhaps a new card, a lost number or a mistyped street."""
+    draw, data_dir = random.Random(5), sample_data("sf0.1")
+    registrations, documents = (
+        pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("registration_extract", "address_docs")
+    )
+    housed = {row["consumer_id"] for row in documents}
+    clean = {row["regis_cnsm_id"] for row in registrations if re.fullmatch(r"C0*[1-9]\d*", row["regis_cnsm_id"] or "")}
+    noise = {consumer: draw.choice(["card", "number", "street"]) for consumer in draw.sample(sorted(clean & housed), 600)}
+    for row in [row for row in registrations if row["regis_cnsm_id"] in noise]:
+        consumer = row["regis_cnsm_id"]
+        changed = {"card": {"regis_lty_id": f"M{consumer}"}, "number": {"regis_id": None}}.get(noise[consumer], {})
+        registrations.append(row | changed | {"regis_cnsm_id": f"D{consumer}"})
+    for row in [row for row in documents if row["consumer_id"] in noise and row["address"]]:
+        street = row["address"]["street"]
+        street = street[:-1] if street and noise[row["consumer_id"]] == "street" else street
+        copy = {"_id": f"D{row['_id']}", "consumer_id": f"D{row['consumer_id']}", "address": row["address"] | {"street": street}}
+        documents.append(row | copy)
+
+    planted = write_tables(tmp_path, registration_extract=registrations, address_docs=documents)
+    rows = duplicate_consumer_linkage(spark, planted).collect()
+    linked = [row for row in rows if row.linked_by == "clues"]
+    right = [row for row in linked if row.cnsm_id == f"D{row.member_id}"]
+    assert len(right) >= 0.98 * len(linked) and len(right) >= 0.85 * len(noise)

@@ -3,13 +3,14 @@
 import itertools
 import random
 import re
+import string
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from martsmith.identity.households import near_duplicate_addresses
-from martsmith.operators import cooccurrence
+from martsmith.operators import cooccurrence, similarity
 from martsmith.operators.similarity import close_texts
 from tests.support import frame, rows_of, sample_data
 
@@ -44,6 +45,17 @@ def test_close_texts_in_small_and_crowded_blocks(spark, as_if_large):
     assert rows_of(close_texts(frame(spark, "block string, road string", rows), ["block"], "road")) == expected
 
 
+def test_long_streets_with_a_shared_prefix_meet_few_others(spark, monkeypatch):
+    draw, meetings, find = random.Random(1), [], similarity._meetings
+    prefix = "1 the very long avenue of the first of may at "
+    streets = [prefix + "".join(draw.choices(string.ascii_lowercase, k=16)) for _ in range(20_000)]
+    typos = [street[:20] + street[21:-3] + "#" + street[-2:] for street in streets[:50]]
+    monkeypatch.setattr(similarity, "_meetings", lambda *given: meetings.append(find(*given)) or meetings[0])
+    found = close_texts(frame(spark, "block int, road string", [(0, road) for road in streets + typos]), ["block"], "road")
+    assert rows_of(found) == {(0, typo, street, 2): 1 for typo, street in zip(typos, streets)}
+    assert meetings[0].count() < len(streets)
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_near_duplicate_addresses(spark, odd_data, data):
     data_dir = odd_data if data == "odd" else sample_data("sf0.01")
