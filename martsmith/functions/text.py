@@ -26,18 +26,25 @@ def house_number(street: str) -> Column:
     return F.regexp_extract(street, r"\A[0-9]*", 0)
 
 
-def split_fields(line: str, delimiter: str) -> Column:
-    """Split a line at each delimiter that is outside double quotes. The fields keep their quotes."""
-    escaped = rf"\x{{{ord(delimiter):x}}}"
-    field = rf'{escaped}((?:[^"{escaped}]++|"[^"]*+"?)*+)'
+def split_fields(line: str, delimiter: str, escape: str = '"') -> Column:
+    """Split a line at each delimiter that is outside double quotes. The fields keep their quotes.
+
+    Within quotes, ``escape`` shields the next character. As a quote itself, it stands for doubled quotes.
+    """
+    between, shield = _code_point(delimiter), _code_point(escape)
+    inside = '[^"]*+' if escape == '"' else rf'(?:[^"{shield}]++|{shield}.?)*+'
+    field = rf'(?s){between}((?:[^"{between}]++|"{inside}"?)*+)'
     with_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
-    return F.when(F.contains(line, F.lit('"')), with_quotes).otherwise(F.split(line, escaped))
+    return F.when(F.contains(line, F.lit('"')), with_quotes).otherwise(F.split(line, between))
 
 
-def unquote_sql(field: str) -> str:
-    """SQL for a field's value: enclosing quotes removed, doubled quotes inside them halved, empty text as null."""
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(CASE WHEN {field} LIKE '"%"' THEN {inside} ELSE {field} END, '')"""
+def unquote_sql(field: str, escape: str = '"') -> str:
+    """SQL for a field's value: enclosing quotes removed, escapes inside them undone, empty text as null."""
+    inside, shield = f"substr({field}, 2, length({field}) - 2)", _code_point(escape)
+    plain = f"""replace({inside}, '""', '"')"""
+    if escape != '"':
+        plain = f"""regexp_replace({inside}, r'{shield}(["{shield}])', '$1')"""
+    return f"""nullif(CASE WHEN {field} LIKE '"%"' THEN {plain} ELSE {field} END, '')"""
 
 
 def quoted(name: str) -> str:
@@ -48,3 +55,7 @@ def quoted(name: str) -> str:
 def literal(text: str) -> str:
     """Any text as a SQL string literal. Dollar signs are escaped too, as Spark would expand ``${...}``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def _code_point(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"

@@ -17,8 +17,6 @@ from martsmith.functions.text import ascii_lower, quoted, split_fields, unquote_
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import lookup
 
-_MAX_DISCOVERED_COLUMNS = 2000
-
 
 def name_pattern(glob: str) -> str:
     """The regular expression for a file name pattern in which ``*`` and ``?`` are wildcards."""
@@ -29,35 +27,37 @@ def filled_lines(lines: DataFrame) -> DataFrame:
     return lines.where("trim(line_text) <> ''")
 
 
-def file_headers(lines: DataFrame, delimiter: str) -> DataFrame:
+def file_headers(lines: DataFrame, delimiter: str, escape: str = '"') -> DataFrame:
     """Each file's first filled line: its place as ``header_no`` and its lower-case fields as ``header``."""
     first = filled_lines(lines).groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("line"))
     first = first.select("file_name", F.expr("line.line_no AS header_no"), ascii_lower("line.line_text").alias("text"))
-    return computed_once(first.select("file_name", "header_no", split_fields("text", delimiter).alias("header")))
+    return computed_once(first.select("file_name", "header_no", split_fields("text", delimiter, escape).alias("header")))
 
 
-def parse_lines(lines: DataFrame, delimiter: str, columns: Sequence[str] | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, delimiter: str, columns: Sequence[str] | None = None, escape: str = '"') -> DataFrame:
     """Turn ``(file_name, line_no, line_text)`` into one row of text ``columns`` per record.
 
     Blank lines are skipped and the first other line of a file is its header. Names match regardless of ASCII case.
     A field that is empty, or that the line or the file lacks, is null; nothing is trimmed. Without ``columns``,
     every name in any header becomes a column.
     """
-    headers = file_headers(lines, delimiter).withColumn("header", F.expr(f"transform(header, h -> {unquote_sql('h')})"))
+    names = F.expr(f"transform(header, name -> {unquote_sql('name', escape)})")
+    headers = file_headers(lines, delimiter, escape).withColumn("header", names)
     columns = columns or _all_names(headers)
     wanted = F.array(*map(F.lit, columns))
     places = F.transform(wanted, lambda name: (F.array_position("header", ascii_lower(name)) - 1).cast("int"))
     layouts = headers.select("file_name", "header_no", places.alias("places"))
     records = lookup(filled_lines(lines), layouts, ["file_name"], "inner").where("line_no > header_no")
-    fields = records.select("places", split_fields("line_text", delimiter).alias("fields"))
+    fields = records.select("places", split_fields("line_text", delimiter, escape).alias("fields"))
     picked = fields.selectExpr(*(f"get(fields, places[{n}]) AS field_{n}" for n in range(len(columns))))
-    return picked.selectExpr(*(f"{unquote_sql(f'field_{n}')} AS {quoted(name)}" for n, name in enumerate(columns)))
+    values = (f"{unquote_sql(f'field_{n}', escape)} AS {quoted(name)}" for n, name in enumerate(columns))
+    return picked.selectExpr(*values)
 
 
 def _all_names(headers: DataFrame) -> list[str]:
     names = headers.selectExpr("posexplode(header) AS (place, name)").where("name IS NOT NULL")
-    found = names.groupBy("name").min("place").orderBy("min(place)", "name").take(_MAX_DISCOVERED_COLUMNS + 1)
-    if not 0 < len(found) <= _MAX_DISCOVERED_COLUMNS:
+    found = names.groupBy("name").min("place").orderBy("min(place)", "name").collect()
+    if not found:
         raise ValueError("The files have no usable header; check the location or list the columns")
     return [row.name for row in found]
 
@@ -66,6 +66,7 @@ def _all_names(headers: DataFrame) -> list[str]:
 class DelimitedSource(Connection):
     """The files matching ``pattern`` at ``location``, which may be any URI that Spark reads (``s3a://``, ``sftp://``).
 
+    A quote inside a quoted field is doubled, or follows ``escape`` if that is another character, such as a backslash.
     With ``layout = "lines"`` the location is instead a Parquet table in which a collector has archived the folder
     as ``(file_name, line_no, line_text)``.
     """
@@ -73,6 +74,7 @@ class DelimitedSource(Connection):
     location: str
     pattern: str = "*"
     delimiter: str = "|"
+    escape: str = '"'
     columns: Sequence[str] | None = None
     layout: str = "files"
 
@@ -80,6 +82,8 @@ class DelimitedSource(Connection):
         super().__post_init__()
         if len(self.delimiter) != 1 or self.delimiter == '"':
             raise ValueError(f"The delimiter must be one character other than a quote, not {self.delimiter!r}")
+        if len(self.escape) != 1 or self.escape == self.delimiter:
+            raise ValueError(f"The escape must be one character other than the delimiter, not {self.escape!r}")
         if self.layout not in ("files", "lines"):
             raise ValueError(f"The layout must be 'files' or 'lines', not {self.layout!r}")
 
@@ -87,7 +91,9 @@ class DelimitedSource(Connection):
         """The matching files as ``(file_name, line_no, line_text)``; ``line_no`` sorts a file's lines in order."""
         reader = spark.read.options(**self.connector_options())
         if self.layout == "lines":
-            return reader.parquet(self.location).where(F.col("file_name").rlike(name_pattern(self.pattern)))
+            # Parquet can test the pattern's fixed beginning on its statistics, but not a regular expression.
+            name, beginning = F.col("file_name"), re.split(r"[*?]", self.pattern)[0]
+            return reader.parquet(self.location).where(name.startswith(beginning) & name.rlike(name_pattern(self.pattern)))
         return reader.text(self.location, pathGlobFilter=self.pattern).selectExpr(
             "_metadata.file_path AS file_name",
             "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS place) AS line_no",
@@ -95,4 +101,4 @@ class DelimitedSource(Connection):
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return parse_lines(self.lines(spark), self.delimiter, self.columns)
+        return parse_lines(self.lines(spark), self.delimiter, self.columns, self.escape)

@@ -39,3 +39,16 @@ def test_a_folder_without_matching_files_gives_no_rows(spark, tmp_path):
     assert DelimitedSource(location=str(tmp_path), pattern="*.csv", columns=["a"]).read(spark).collect() == []
     with pytest.raises(ValueError, match="no usable header"):
         DelimitedSource(location=str(tmp_path), pattern="*.csv").read(spark)
+
+
+def test_a_backslash_can_escape_quotes_and_itself(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("\n".join(['"a\\"b"|c|d', r'"say \"x|y\""|"end\\"|c:\new', r'""|"\\\"|\n"|']))
+    rows = DelimitedSource(location=str(tmp_path), escape="\\").read(spark)
+    assert rows.columns == ['a"b', "c", "d"]
+    assert rows_of(rows) == {('say "x|y"', "end\\", "c:\\new"): 1, (None, '\\"|\\n', None): 1}
+
+
+def test_a_header_may_have_any_number_of_names(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("\n".join("|".join(f"{kind}{n}" for n in range(2100)) for kind in "cv"))
+    rows = DelimitedSource(location=str(tmp_path)).read(spark)
+    assert len(rows.columns) == 2100 and rows.select("c2099").first()[0] == "v2099"
