@@ -1,9 +1,9 @@
 """Purchases that appear more than once: in both feeds, posted twice, or amended and refunded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.feeds import read_table
+from martsmith.feeds import WALK_IN_CONSUMER, read_table
 from martsmith.functions.casts import iso_date, money
 from martsmith.incremental.receipts import last_lines
 from martsmith.operators.graphs import find_roots
@@ -14,6 +14,7 @@ from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize
 
 _PURCHASE = ["cust_id", "amount", "day"]
+_SALE = ["cust_id", "store_code", "amount"]
 
 
 def match_receipts(lines: DataFrame, transactions: DataFrame, max_days: int = 1) -> DataFrame:
@@ -61,22 +62,26 @@ def find_repeats(transactions: DataFrame, max_seconds: int = 60) -> DataFrame:
     )
 
 
-def distinct_purchases(transactions: DataFrame, lines: DataFrame, max_days: int = 1) -> DataFrame:
+def distinct_purchases(transactions: DataFrame, lines: DataFrame, shared_account: str = WALK_IN_CONSUMER) -> DataFrame:
     """Both sales feeds as one, less repeated postings and the receipts that are superseded, void or also in a till.
 
-    A receipt is taken to be a till's purchase if consumer and amount agree and the days are at most ``max_days`` apart.
+    A receipt is a till's purchase if consumer, store and amount agree and the days are at most one apart, and each
+    transaction stands for one receipt at most. Under the ``shared_account`` such a match can be two strangers paying
+    the same price, so there the receipt stays and is marked as a ``possible_duplicate``.
     """
     repeats = computed_once(find_repeats(transactions).select("app_transaction_id"))
-    posted = transactions.join(repeats, "app_transaction_id", "left_anti")
+    posted = transactions.join(repeats, "app_transaction_id", "left_anti").withColumn("day", F.to_date("create_time"))
     receipts = computed_once(last_lines(lines).where("NOT is_void").withColumnRenamed("receipt_date", "day"))
-    unposted = lookup(receipts, _candidates(receipts, transactions, max_days), _PURCHASE, "left_anti")
-    shared = ("cust_id", "store_code", "amount")
-    feeds = {
-        "SB": posted.selectExpr(
-            "CAST(app_transaction_id AS string) AS txn_ref", "CAST(create_time AS date) AS txn_date", *shared
-        ),
-        "OL": unposted.selectExpr("receipt_id AS txn_ref", "day AS txn_date", *shared),
-    }
+    receipts = receipts.select("receipt_id", *_SALE, "day")
+    placed = OrderedGroups.of(receipts, [*_SALE, "day"], ["receipt_id"]).add(place=TotalBefore("1")).rows()
+    judged = lookup(placed, _matches_per_day(receipts, posted), [*_SALE, "day"])
+    judged = judged.selectExpr("*", "coalesce(place < matches, false) AS matched")
+    unposted = judged.where(~F.col("matched") | (F.col("cust_id") == shared_account))
+
+    def as_facts(sales: DataFrame, reference: str, doubtful: str) -> DataFrame:
+        return sales.selectExpr(f"string({reference}) AS txn_ref", "day AS txn_date", *_SALE, f"{doubtful} AS possible_duplicate")
+
+    feeds = {"SB": as_facts(posted, "app_transaction_id", "false"), "OL": as_facts(unposted, "receipt_id", "matched")}
     return tagged(feeds, "source_feed")
 
 
@@ -150,3 +155,24 @@ def _candidates(receipts: DataFrame, transactions: DataFrame, max_days: int) ->
     return met.groupBy(*_PURCHASE).agg(
         F.sum("transactions").alias("candidates"), F.expr("min(struct(abs(shift), app_transaction_id, shift)) AS best")
     )
+
+
+def _matches_per_day(receipts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """For each kind of sale and day, how many receipts find a transaction of their own.
+
+    Receipts take transactions of the same day first, then those left from the day before, then from the day after.
+    Equal sales are interchangeable, so this is done on daily counts, and the calendar bounds what a window holds.
+    """
+    sides = [receipts.selectExpr(*_SALE, "day", "1 AS asked"), transactions.selectExpr(*_SALE, "day", "1 AS offered")]
+    days = union_all(sides).dropna(subset=[*_SALE, "day"]).groupBy(*_SALE, "day")
+    days = days.agg(F.count("asked").alias("asked"), F.count("offered").alias("offered"))
+    by_day = Window.partitionBy(*_SALE).orderBy(F.unix_date("day"))
+
+    def on_day(shift: int, count: Column) -> Column:
+        return F.coalesce(F.sum(count).over(by_day.rangeBetween(shift, shift)), F.lit(0))
+
+    days = days.withColumn("matches", F.least("asked", "offered")).withColumn("spare", F.expr("offered - matches"))
+    for shift in (-1, 1):
+        days = days.withColumn("taken", F.least(F.expr("asked - matches"), on_day(shift, F.col("spare"))))
+        days = days.withColumns({"matches": F.expr("matches + taken"), "spare": F.col("spare") - on_day(-shift, F.col("taken"))})
+    return days.where("matches > 0").select(*_SALE, "day", "matches")

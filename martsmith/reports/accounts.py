@@ -51,9 +51,9 @@ def account_description_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's descriptions as one line of text, for tools that cannot read lists."""
+    """Each account's descriptions as one line of JSON, for tools that cannot read lists."""
     sets = description_sets(read_table(spark, data_dir, "account_activity"))
-    return sets.select("account_number", F.array_join(_DESCRIPTIONS, "|").alias("descriptions"))
+    return sets.select("account_number", F.to_json(_DESCRIPTIONS).alias("descriptions"))
 
 
 def array_sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:

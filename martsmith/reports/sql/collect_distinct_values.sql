@@ -1,3 +1,3 @@
-SELECT account_number, coalesce(string_agg(DISTINCT description, '|' ORDER BY description), '') AS descriptions
+SELECT account_number, CAST(to_json(list_sort(list_distinct(list(description)))) AS VARCHAR) AS descriptions
 FROM account_activity
 GROUP BY account_number
