@@ -10,6 +10,9 @@ LOAD_DATE = date(2024, 2, 1)
 # Jobs that build a table and then update it split the deliveries here; models learn from what lies before.
 CUTOVER_DATE = date(2024, 1, 1)
 
+# The day on which the full registration extract was taken.
+EXTRACT_DATE = date(2023, 11, 1)
+
 # A transaction is late if the database wrote it more than this long after the purchase.
 LATE_AFTER_HOURS = 24
 
@@ -31,6 +34,7 @@ SCHEMAS = {
         "receipt_date string, amount string, store_code string, change_type string"
     ),
     "registration_extract": f"{_REGISTRATION}, child_id string, child_gender string, child_dob string",
+    "registration_reextract": f"{_REGISTRATION}, child_id string, child_gender string, child_dob string",
     "registration_updates": f"file_name string, line_no bigint, file_date date, {_REGISTRATION}",
     "address_docs": (
         "_id string, consumer_id string, "

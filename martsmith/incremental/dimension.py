@@ -7,21 +7,28 @@ from pyspark.sql import functions as F
 
 from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.mart.members import MEMBER_COLUMNS, registration_members
-from martsmith.operators.keys import highest_key, lowest_keys, with_dimension_key, with_unique_key
+from martsmith.operators.keys import lowest_keys, with_dimension_key, with_next_keys
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
-from martsmith.operators.skew import lookup, not_yet_in
+from martsmith.operators.skew import lacking_keys, lookup
 from martsmith.storage.scratch import new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
 
 _NO_DATE = "CAST(NULL AS date)"
 
 
+def with_new_keys(members: DataFrame, dimension: StoredTable, key: str) -> tuple[DataFrame, dict[str, int]]:
+    """The members with keys that the dimension has never used, and the marks that their load must set."""
+    keyed, highest = with_next_keys(members, key, dimension.marks().get("highest_key", 0))
+    return keyed, {"highest_key": highest}
+
+
 @own_scratch()
 def build_dimension(dimension: StoredTable, registrations: DataFrame, addresses: DataFrame) -> None:
     """Store the first dimension. ``added_on`` and ``retired_on`` stay null until an update sets them."""
-    members = with_unique_key(registration_members(registrations, addresses), "regis_key")
-    dimension.replace(members.selectExpr("*", f"{_NO_DATE} AS added_on", f"{_NO_DATE} AS retired_on"))
+    members, marks = with_new_keys(registration_members(registrations, addresses), dimension, "regis_key")
+    members = members.selectExpr("*", f"{_NO_DATE} AS added_on", f"{_NO_DATE} AS retired_on")
+    dimension.replace(members, index="cnsm_id", marks=marks)
 
 
 @own_scratch()
@@ -34,8 +41,7 @@ def refresh_dimension(dimension: StoredTable, updates: DataFrame, addresses: Dat
     consumers = updates.where("regis_cnsm_id IS NOT NULL").groupBy("regis_cnsm_id")
     newest = computed_once(consumers.agg(F.max("file_date").alias("newest_date")))
     delivered = lookup(updates, newest, ["regis_cnsm_id"], "inner").where("file_date = newest_date")
-    stored = dimension.read()
-    held = lookup(stored, newest.selectExpr("regis_cnsm_id AS cnsm_id"), ["cnsm_id"], "left_semi")
+    held = dimension.rows_with(newest.selectExpr("regis_cnsm_id AS cnsm_id"))
     wanted = registration_members(delivered, _addresses_of(newest, addresses)).selectExpr("*", "true AS wanted")
 
     compared = union_all([held, wanted]).groupBy(*MEMBER_COLUMNS).agg(
@@ -43,24 +49,25 @@ def refresh_dimension(dimension: StoredTable, updates: DataFrame, addresses: Dat
         F.expr("count(wanted) > 0 AS wanted"),
     )
     changed = compared.where("regis_key IS NULL OR wanted = (retired_on IS NOT NULL)")
-    rows = with_unique_key(changed, "new_key", above=highest_key(stored, "regis_key")).selectExpr(
+    changed, marks = with_new_keys(changed, dimension, "new_key")
+    rows = changed.selectExpr(
         "coalesce(regis_key, new_key) AS regis_key",
         *MEMBER_COLUMNS,
         f"if(regis_key IS NULL, DATE '{load_date}', added_on) AS added_on",
         f"if(wanted, NULL, DATE '{load_date}') AS retired_on",
     )
-    dimension.merge(rows, ["regis_key"])
+    dimension.merge(rows, ["cnsm_id", "regis_key"], marks=marks)
 
 
 @own_scratch()
 def add_late_members(dimension: StoredTable, updates: DataFrame, addresses: DataFrame) -> None:
     """Add the consumers that the dimension lacks, dated by the first file that names them. No stored row changes."""
-    stored = dimension.read()
-    late = computed_once(not_yet_in(updates, stored.selectExpr("cnsm_id AS regis_cnsm_id"), ["regis_cnsm_id"]))
+    known = dimension.rows_with(updates.selectExpr("regis_cnsm_id AS cnsm_id")).selectExpr("cnsm_id AS regis_cnsm_id")
+    late = computed_once(lacking_keys(updates, known.distinct()))
     first_seen = late.groupBy(F.col("regis_cnsm_id").alias("cnsm_id")).agg(F.min("file_date").alias("added_on"))
     members = lookup(registration_members(late, _addresses_of(late, addresses)), first_seen, ["cnsm_id"], "inner")
-    keyed = with_unique_key(members, "regis_key", above=highest_key(stored, "regis_key"))
-    dimension.append(keyed.selectExpr("*", f"{_NO_DATE} AS retired_on"))
+    keyed, marks = with_new_keys(members, dimension, "regis_key")
+    dimension.append(keyed.selectExpr("*", f"{_NO_DATE} AS retired_on"), marks=marks)
 
 
 def fact_table(spark: SparkSession, path: str) -> StoredTable:
@@ -80,7 +87,7 @@ def rekey_unknown(fact: StoredTable, dimension: StoredTable) -> None:
     members = members.agg(F.min("regis_key").alias("regis_key"), F.min("added_on").alias("known_since"))
     unknown = fact.read().where("NOT registered").drop("regis_key", "known_since")
     repaired = lookup(unknown, members, ["cust_id"], "inner").withColumn("registered", F.lit(True))
-    fact.merge(repaired, ["app_transaction_id"], within="NOT registered")
+    fact.merge(repaired, ["app_transaction_id"])
 
 
 def registration_dim_refresh(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.feeds import CUTOVER_DATE, read_table
+from martsmith.feeds import CUTOVER_DATE, EXTRACT_DATE, read_table
 from martsmith.operators.ordered import as_of_join
 from martsmith.operators.sizes import computed_once
 from martsmith.storage.scratch import new_folder, own_scratch
@@ -22,6 +22,17 @@ def daily_states(updates: DataFrame) -> DataFrame:
     return lines.groupBy("cnsm_id", "file_date").agg(F.max("line").alias("line"))
 
 
+def extract_states(extract: DataFrame, day: date) -> DataFrame:
+    """A full extract as the ``daily_states`` of its day, before any file of that day.
+
+    Where a consumer's rows disagree, the commonest of them counts, and of equally common ones the greatest.
+    """
+    rows = extract.where("regis_cnsm_id IS NOT NULL").selectExpr("regis_cnsm_id AS cnsm_id", f"{_STATE} AS state")
+    line = "struct('' AS file_name, 0L AS line_no, max(struct(count, state)).state AS state) AS line"
+    consumers = rows.groupBy("cnsm_id", "state").count().groupBy("cnsm_id").agg(F.expr(line))
+    return consumers.selectExpr("cnsm_id", f"DATE '{day}' AS file_date", "line")
+
+
 def versions(states: DataFrame) -> DataFrame:
     """Turn the ``daily_states`` of any number of loads into versions. Each change opens a version.
 
@@ -48,9 +59,12 @@ def apply_files(history: StoredTable, states: StoredTable, updates: DataFrame) -
     turn such a day into the start of a version, which the history alone could not tell.
     """
     days = computed_once(daily_states(updates))
-    states.append(days)
-    affected = states.read().join(days.select("cnsm_id"), "cnsm_id", "left_semi")
-    history.merge(versions(affected), ["cnsm_id"])
+    consumers, day = days.select("cnsm_id"), ["cnsm_id", "file_date"]
+    if states.exists():
+        held = states.rows_with(days.select(*day)).withColumnRenamed("line", "held")
+        days = days.join(held, day, "left").where("held IS NULL OR line > held").drop("held")
+    states.merge(days, day)
+    history.merge(versions(states.rows_with(consumers)), ["cnsm_id"])
 
 
 def with_version_at_purchase(transactions: DataFrame, history: DataFrame) -> DataFrame:
@@ -74,7 +88,9 @@ def registration_history(
     return history.read()
 
 
-def fact_registration_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The card, channel and city that each buyer had on the day of purchase, whatever has changed since."""
-    history = computed_once(versions(daily_states(read_table(spark, data_dir, "registration_updates"))))
+def fact_registration_as_of(spark: SparkSession, data_dir: str, extract_date: date = EXTRACT_DATE) -> DataFrame:
+    """The card, channel and city that each buyer had on the day of purchase, by the extract and the files since."""
+    extracted = extract_states(read_table(spark, data_dir, "registration_extract"), extract_date)
+    updated = daily_states(read_table(spark, data_dir, "registration_updates"))
+    history = computed_once(versions(extracted.unionByName(updated)))
     return with_version_at_purchase(read_table(spark, data_dir, "transaction_sync"), history)

@@ -40,7 +40,7 @@ def merge_receipts(receipts: StoredTable, quarantine: StoredTable, lines: DataFr
     changes = last_lines(lines)
     if receipts.exists():
         changes = computed_once(changes)
-        held = receipts.read().join(changes.select("receipt_id"), "receipt_id", "left_semi")
+        held = receipts.rows_with(changes.select("receipt_id"))
         compared = changes.join(held.selectExpr("receipt_id", "position AS held"), "receipt_id", "left")
         changes = compared.where("held IS NULL OR position > held").drop("held")
     set_aside = partial(quarantine.merge, lines.where("receipt_id IS NULL").distinct(), ["file_name", "line_no"])

@@ -9,19 +9,21 @@ from martsmith.feeds import CUTOVER_DATE, read_table
 from martsmith.functions.measures import total
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
-from martsmith.operators.skew import having_keys, lookup, shared_keys
-from martsmith.plans.retail import retail_config
+from martsmith.operators.skew import lookup
+from martsmith.plans.retail import retail_feeds
 from martsmith.quality.reconciliation import differing_ranges, range_start
 from martsmith.sources.relational import RelationalSource
 from martsmith.storage.scratch import materialize, new_folder, own_scratch
 from martsmith.storage.tables import StoredTable
 
-_FACT_COLUMNS = ("txn_id", "create_time", "amount", "cust_id", "sync_time")
+_COMPARED = ("txn_id", "create_time", "amount", "cust_id")
+_FACT_COLUMNS = (*_COMPARED, "sync_time")
 
 
 def seed_fact(fact: StoredTable, rows: DataFrame) -> None:
     """Start the stored fact from an existing copy. Each row notes the load that wrote it and if it replaced any."""
-    fact.replace(rows.selectExpr(*_FACT_COLUMNS, "0 AS load_no", "false AS replaced"))
+    seeded = rows.selectExpr(*_FACT_COLUMNS, "0 AS load_no", "false AS replaced")
+    fact.replace(seeded, index="txn_id", marks={"sync_time": _newest(rows), "load_no": 0})
 
 
 @own_scratch()
@@ -29,33 +31,37 @@ def load_changes(fact: StoredTable, source: RelationalSource) -> int:
     """Upsert the rows that the source wrote at or after the fact's newest ``sync_time``. Returns the load's number.
 
     Rows at the mark itself are fetched again, because more may have been written within the same instant. The mark
-    is read from the fact, so it only moves when a load has taken effect.
+    is stored with the fact, so it only moves when a load has taken effect. The fact lies in id ranges, and only those
+    that the fetched ids fall in are searched.
     """
-    stored = fact.read()
-    mark, load_no = stored.selectExpr("CAST(max(sync_time) AS string)", "coalesce(max(load_no), 0) + 1").first()
+    marks = fact.marks()
+    mark, load_no = marks["sync_time"], marks["load_no"] + 1
     fetched = source.read(fact.spark, f"sync_time >= '{mark}'" if mark else None)
     fetched = materialize(fetched.withColumnRenamed("app_transaction_id", "txn_id").select(*_FACT_COLUMNS))
-    known = computed_once(shared_keys(stored, fetched.select("txn_id")))
+    known = computed_once(fact.rows_with(fetched.select("txn_id")).select("txn_id").distinct())
     flagged = fetched.join(known.selectExpr("txn_id", "true AS known"), "txn_id", "left")
     rows = flagged.selectExpr(*_FACT_COLUMNS, f"{load_no} AS load_no", "known IS NOT NULL AS replaced")
-    fact.merge(rows, ["txn_id"], replacing=known)
+    fact.merge(rows, ["txn_id"], replacing=known, marks={"sync_time": _newest(fetched) or mark, "load_no": load_no})
     return load_no
 
 
 @own_scratch()
-def reload_differing_ranges(fact: StoredTable, source: DataFrame) -> None:
-    """Replace the id ranges in which the fact differs from ``source``, which has the same columns.
+def repair_drift(fact: StoredTable, source: DataFrame) -> None:
+    """Reload the ids for which the fact differs from ``source``, which has the same columns.
 
-    This mends what fetching changes never sees: deleted, missed and doubled rows. Rows without an id stay.
+    Checksums find the id ranges that have drifted, and only their rows are compared. This mends what fetching changes
+    never sees: deleted, missed and doubled rows. Rows without an id stay.
     """
     stored = fact.read()
     ranges = materialize(differing_ranges(source, stored).select("first_id"))
 
-    def in_ranges(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("first_id", range_start("txn_id"))
-        return lookup(placed, ranges, ["first_id"], "left_semi").drop("first_id")
+    def in_ranges(rows: DataFrame, sign: int) -> DataFrame:
+        placed = rows.select(*_COMPARED, F.lit(sign).alias("sign"), range_start("txn_id").alias("first_id"))
+        return lookup(placed, ranges, ["first_id"], "left_semi")
 
-    fact.merge(in_ranges(source), ["txn_id"], replacing=in_ranges(stored).select("txn_id"))
+    balances = in_ranges(source, 1).union(in_ranges(stored, -1)).groupBy(*_COMPARED).sum("sign")
+    drifted = materialize(balances.where("`sum(sign)` <> 0").select("txn_id").distinct())
+    fact.merge(source.join(drifted, "txn_id", "left_semi"), ["txn_id"], replacing=drifted)
 
 
 @own_scratch()
@@ -70,7 +76,7 @@ def add_to_daily_totals(totals: StoredTable, transactions: DataFrame, batch: int
     days = computed_once(days)
     touched = days.select("txn_date")
     if totals.exists():
-        earlier = having_keys(totals.read(), touched).drop("batch", "batch_count")
+        earlier = totals.rows_with(touched).drop("batch", "batch_count")
         days = union_all([days, earlier]).groupBy("txn_date", "store_code").agg(
             F.sum("txn_count").alias("txn_count"),
             total("amount_total").alias("amount_total"),
@@ -83,22 +89,21 @@ def add_to_daily_totals(totals: StoredTable, transactions: DataFrame, batch: int
 
 def incremental_transaction_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Catch the warehouse fact up with the source, and return it with what the load did to each row."""
-    work_dir = work_dir or new_folder(spark, "incremental")
-    fact = StoredTable(spark, f"{work_dir}/txn_fct")
+    fact = StoredTable(spark, f"{work_dir or new_folder(spark, 'incremental')}/txn_fct")
     if not fact.exists():
         seed_fact(fact, read_table(spark, data_dir, "txn_fct"))
-    load_no = load_changes(fact, retail_config(spark, data_dir, work_dir).feeds["SB"].source)
+    load_no = load_changes(fact, retail_feeds(data_dir)["SB"].source)
     outcome = f"CASE WHEN load_no < {load_no} THEN 'kept' WHEN replaced THEN 'replaced' ELSE 'added' END AS outcome"
     return fact.read().selectExpr(*_FACT_COLUMNS, outcome)
 
 
 def warehouse_range_repair(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Make the warehouse fact agree with the source again, loading only the id ranges that have drifted."""
+    """Make the warehouse fact agree with the source again, loading only the rows that have drifted."""
     fact = StoredTable(spark, f"{work_dir or new_folder(spark, 'incremental')}/repaired_txn_fct")
     if not fact.exists():
-        fact.replace(read_table(spark, data_dir, "txn_fct").withColumn("reloaded", F.lit(False)))
+        fact.replace(read_table(spark, data_dir, "txn_fct").withColumn("reloaded", F.lit(False)), index="txn_id")
     source = read_table(spark, data_dir, "transaction_sync").withColumnRenamed("app_transaction_id", "txn_id")
-    reload_differing_ranges(fact, source.select(*_FACT_COLUMNS).withColumn("reloaded", F.lit(True)))
+    repair_drift(fact, source.select(*_FACT_COLUMNS).withColumn("reloaded", F.lit(True)))
     return fact.read()
 
 
@@ -120,3 +125,7 @@ def daily_totals_restatement(
         .selectExpr("txn_date", "store_code", "txn_count", "amount_total", "if(batch = 1, batch_count, 0) AS new_count")
         .selectExpr("*", "new_count > 0 AND new_count < txn_count AS restated")
     )
+
+
+def _newest(rows: DataFrame) -> str | None:
+    return rows.selectExpr("CAST(max(sync_time) AS string)").first()[0]

@@ -13,6 +13,7 @@ from martsmith.plans.load import load_report, load_targets, read_target, target_
 from martsmith.plans.refresh import refresh
 from martsmith.plans.retail import retail_config
 from martsmith.plans.stage import stage_feed, stage_feeds
+from martsmith.storage.scratch import new_folder
 
 
 def load_mart_targets(
@@ -35,6 +36,23 @@ def checked_mart_load(
     return check_report(spark, config)
 
 
+def catalog_mart_publish(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
+) -> DataFrame:
+    """Publish the mart by name from one extract and then from the next, and count by consumer what plain SQL sees."""
+    work_dir = work_dir or new_folder(spark, "mart")
+    first = retail_config(spark, data_dir, work_dir, "split_extracts", "catalog")
+    second = retail_config(spark, data_dir, work_dir, "split_extracts", "catalog", "next_extract")
+    for config in (first, second.covering(stage=["CP"], load=second.load)):
+        stage_feeds(spark, config, load_date)
+        load_targets(spark, config)
+    return spark.sql("""
+        WITH sales AS (SELECT regis_key, count(*) AS fact_rows FROM DATAMART.RTL_TXN_FCT GROUP BY regis_key)
+        SELECT cnsm_id, count(cnsm_id) AS member_rows, coalesce(sum(fact_rows), 0) AS fact_rows
+        FROM DATAMART.REGIS_DIM FULL JOIN sales USING (regis_key)
+        GROUP BY cnsm_id""")
+
+
 def registration_dim(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
 ) -> DataFrame:

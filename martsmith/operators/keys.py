@@ -17,26 +17,22 @@ UNKNOWN_KEY = -1
 _ROWS_PER_PARTITION = 2**33
 
 
-def with_unique_key(rows: DataFrame, key: str, above: int = 0) -> DataFrame:
-    """Put a unique key greater than ``above`` first on each row, without a shuffle.
+def with_unique_key(rows: DataFrame, key: str) -> DataFrame:
+    """Put a unique positive key first on each row, without a shuffle.
 
     The keys have gaps and depend on the layout of the rows. Store them before anything refers to them.
     """
-    return rows.selectExpr(f"monotonically_increasing_id() + {above + 1}L AS {key}", "*")
+    return rows.selectExpr(f"monotonically_increasing_id() + 1 AS {key}", "*")
 
 
-def highest_key(dimension: DataFrame, key: str) -> int:
-    return dimension.agg(F.max(key)).first()[0] or 0
+def with_next_keys(rows: DataFrame, key: str, above: int) -> tuple[DataFrame, int]:
+    """Key the rows from ``above + 1`` on without gaps or a shuffle, and return them with the highest key now in use."""
+    return _numbered(rows.withColumn(SLICE, F.spark_partition_id()), key, above)
 
 
 def with_dense_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Number the rows from 1 in ascending ``order``, nulls first, with no task seeing more than its own range."""
-    in_order = slice_in_order(rows, order).sortWithinPartitions(*order)
-    placed = materialize(in_order.selectExpr("*", f"monotonically_increasing_id() % {_ROWS_PER_PARTITION} AS _place"))
-    sizes = dict(placed.groupBy(SLICE).count().collect())
-    starts = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    first_key = f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}]"
-    return placed.selectExpr(f"{first_key} + _place AS {key}", "*").drop(SLICE, "_place")
+    return _numbered(slice_in_order(rows, order).sortWithinPartitions(*order), key, 0)[0]
 
 
 def with_stable_key(rows: DataFrame, key: str, natural_key: Sequence[str]) -> DataFrame:
@@ -70,3 +66,12 @@ def with_dimension_key(facts: DataFrame, keys: DataFrame, column: str, flag: str
     return found.select(
         *facts.columns, F.expr(f"{key} IS NOT NULL AS {flag}"), F.expr(f"coalesce({key}, {UNKNOWN_KEY}) AS {key}")
     )
+
+
+def _numbered(sliced: DataFrame, key: str, above: int) -> tuple[DataFrame, int]:
+    """Each row's place in its partition, plus the number of rows in the partitions before."""
+    placed = materialize(sliced.selectExpr("*", f"monotonically_increasing_id() % {_ROWS_PER_PARTITION} AS _place"))
+    sizes = dict(placed.groupBy(SLICE).count().collect())
+    starts = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=above + 1)
+    first_key = f"array({', '.join(f'{start}L' for start in starts)})[{SLICE}]"
+    return placed.selectExpr(f"{first_key} + _place AS {key}", "*").drop(SLICE, "_place"), above + sum(sizes.values())

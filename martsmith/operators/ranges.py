@@ -1,6 +1,8 @@
 """Ranges of a whole-number key, for sharing a table out among parallel readers."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +11,16 @@ from martsmith.operators.sketches import partial_sketches
 # A quantile sketch of this size is exact up to as many rows, and beyond that misplaces a point by about 0.02%.
 _SKETCH_SIZE = 16_384
 
+# Spans are counted in at most this many parts at a time, until none has more than a quarter of a range's share.
+_PARTS_PER_PASS = 128
+_SPANS_PER_RANGE = 4
+
+
+class KeySpan(NamedTuple):
+    low: int
+    high: int
+    rows: int
+
 
 def even_split_points(low: int, high: int, ranges: int) -> list[int]:
     """The last key of each range but the final one, for ranges of equal width."""
@@ -29,6 +41,25 @@ def balanced_split_points(rows: DataFrame, key: str, ranges: int) -> list[int]:
     return sorted(set(ends or []))[:-1]
 
 
+def counted_split_points(measure: Callable[[list[tuple[int, int]] | None], list[KeySpan]], ranges: int) -> list[int]:
+    """``balanced_split_points`` from grouped counts. ``measure`` gives the span of keys in each part, or of all keys.
+
+    Crowded spans are cut into parts of equal width and counted again. A span shrinks to the keys that it really
+    has, so a jump in the ids costs one pass however wide it is.
+    """
+    spans = measure(None)
+    total = sum(span.rows for span in spans)
+    while crowded := [span for span in spans if span.rows * ranges * _SPANS_PER_RANGE > total and span.low < span.high]:
+        crowded, parts = sorted(crowded)[: _PARTS_PER_PASS // 2], []
+        for low, high, _ in crowded:
+            ends = [*even_split_points(low, high, _PARTS_PER_PASS // len(crowded)), high]
+            parts += zip([low, *(end + 1 for end in ends)], ends)
+        spans = [span for span in spans if span not in crowded] + measure(parts)
+    passed = dict(zip((span.high for span in sorted(spans)), itertools.accumulate(span.rows for span in sorted(spans))))
+    nearest = {min(passed, key=lambda end: abs(passed[end] * ranges - total * n)) for n in range(1, ranges + 1) if passed}
+    return sorted(nearest)[:-1]
+
+
 def range_conditions(key: str, split_points: Sequence[int]) -> list[str]:
     """SQL conditions of which every row meets exactly one. The outer ranges are open, and the first takes nulls."""
     if not split_points:

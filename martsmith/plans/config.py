@@ -11,7 +11,7 @@ from pathlib import Path
 from typing import Any
 
 from martsmith.sources import ConnectorSource, DelimitedSource, ExportedDatabaseSource, JdbcSource, Source
-from martsmith.storage.warehouse import ConnectorWarehouse, JdbcWarehouse, ParquetWarehouse, Warehouse
+from martsmith.storage.warehouse import CatalogWarehouse, ConnectorWarehouse, JdbcWarehouse, ParquetWarehouse, Warehouse
 
 _SOURCE_KINDS = {
     "jdbc": JdbcSource,
@@ -19,7 +19,12 @@ _SOURCE_KINDS = {
     "delimited": DelimitedSource,
     "connector": ConnectorSource,
 }
-_WAREHOUSE_KINDS = {"parquet": ParquetWarehouse, "jdbc": JdbcWarehouse, "connector": ConnectorWarehouse}
+_WAREHOUSE_KINDS = {
+    "catalog": CatalogWarehouse,
+    "parquet": ParquetWarehouse,
+    "jdbc": JdbcWarehouse,
+    "connector": ConnectorWarehouse,
+}
 _KEY_KINDS = ("unique", "dense", "stable")
 _NAMED_SECTIONS = ("feeds", "targets", "checks")
 

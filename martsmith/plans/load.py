@@ -38,7 +38,7 @@ def target_rows(spark: SparkSession, config: Config, name: str, on: date = date.
         rows = pkgutil.resolve_name(target.builder)(*sources.values())
     for entry in target.lookups:
         dimension = config.targets[entry.dimension]
-        stored = config.warehouse.read(spark, dimension.table)
+        stored = read_target(spark, config, entry.dimension)
         member_keys = computed_once(keys.lowest_keys(stored, entry.member, dimension.key.column))
         rows = keys.with_dimension_key(rows, member_keys, entry.column, entry.flag)
     return _with_key(rows, target.key) if target.key else rows
@@ -90,7 +90,8 @@ def load_order(config: Config) -> Iterator[list[str]]:
 
 
 def read_target(spark: SparkSession, config: Config, name: str) -> DataFrame:
-    return config.warehouse.read(spark, config.targets[name].table)
+    target = config.targets[name]
+    return config.warehouse.read(spark, target.table, target.key.column if target.key else None)
 
 
 def load_report(spark: SparkSession, config: Config) -> DataFrame:
@@ -100,12 +101,11 @@ def load_report(spark: SparkSession, config: Config) -> DataFrame:
 
     def measure(name: str) -> DataFrame:
         target = config.targets[name]
-        consumers = f"count(DISTINCT {target.consumer_column})" if target.consumer_column else "CAST(NULL AS bigint)"
-        return read_target(spark, config, name).select(
+        return config.warehouse.counts(spark, target.table, target.consumer_column).select(
             F.lit(name).alias("target"),
             F.lit(target.table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.expr(f"{consumers} AS consumer_count"),
+            "row_count",
+            F.col("distinct_count").alias("consumer_count"),
         )
 
     return union_all(map(measure, config.load))

@@ -1,10 +1,11 @@
 """The configurations that ship with the library, for a folder of raw retail tables."""
 
+from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from martsmith.plans.config import Config, load_config
+from martsmith.plans.config import Config, Feed, load_config
 from martsmith.storage.scratch import new_folder
 
 CONFIGS = Path(__file__).parent / "configs"
@@ -14,3 +15,8 @@ def retail_config(spark: SparkSession, data_dir: str, work_dir: str | None, *ove
     """``retail.toml`` with the named files laid over it. Without ``work_dir``, output goes to a new shared folder."""
     paths = [CONFIGS / f"{name}.toml" for name in ("retail", *overlays)]
     return load_config(*paths, data_dir=data_dir, work_dir=work_dir or new_folder(spark, "mart"))
+
+
+def retail_feeds(data_dir: str) -> Mapping[str, Feed]:
+    """The feeds of ``retail.toml``, for jobs that only read and so need no folder to write to."""
+    return load_config(CONFIGS / "retail.toml", data_dir=data_dir, work_dir="").feeds

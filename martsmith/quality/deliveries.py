@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martsmith.feeds import read_table
 from martsmith.functions.text import ascii_lower, literal, split_fields
-from martsmith.plans.retail import retail_config
+from martsmith.plans.retail import retail_feeds
 from martsmith.sources.delimited import DelimitedSource, name_pattern
 
 
@@ -73,7 +73,7 @@ def delivery_gaps(lines: DataFrame) -> DataFrame:
 
 def drop_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every file in the drop folder against the configured feeds. Files of no feed are counted but ignored."""
-    sources = (feed.source for feed in retail_config(spark, data_dir, None).feeds.values())
+    sources = (feed.source for feed in retail_feeds(data_dir).values())
     expected = [source for source in sources if isinstance(source, DelimitedSource)]
     return audit_files(read_table(spark, data_dir, "drop_lines"), expected)
 

@@ -7,7 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.connection import Connection
-from martsmith.operators.ranges import balanced_split_points, even_split_points, range_conditions
+from martsmith.operators.ranges import (
+    KeySpan,
+    balanced_split_points,
+    counted_split_points,
+    even_split_points,
+    range_conditions,
+)
 from martsmith.operators.reshape import union_all
 
 
@@ -15,16 +21,16 @@ from martsmith.operators.reshape import union_all
 class RelationalSource(Connection, ABC):
     """A ``query`` in the source's own dialect, shared among ``ranges`` readers by the whole number ``split_column``.
 
-    The ranges have equal widths between ``bounds``, which the source is asked for if they are not given. With
-    ``balance`` they have equal numbers of rows instead, at the price of a pass over the key; that suits ids with
-    large jumps. Bounds only share out the work: rows outside them, and rows with a null key, are read too.
+    The ranges have nearly equal numbers of rows, however the ids jump; the source counts them. Given ``bounds``, or
+    without ``balance``, they have equal widths instead. Bounds only share out the work: rows outside them, and rows
+    with a null key, are read too.
     """
 
     query: str
     split_column: str | None = None
     ranges: int = 8
     bounds: Sequence[int] | None = None
-    balance: bool = False
+    balance: bool = True
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -36,11 +42,8 @@ class RelationalSource(Connection, ABC):
         query = f"SELECT * FROM ({self.query}) unfiltered WHERE {condition}" if condition else self.query
         if self.split_column is None or self.ranges == 1:
             return self._fetch(spark, query)
-        if self.balance:
-            keys = self._keys(spark, f"SELECT {self.split_column} FROM ({query}) keyed")
-            split_points = balanced_split_points(keys.toDF("split_key"), "split_key", self.ranges)
-        else:
-            split_points = self._even_split_points(spark, query)
+        balanced = self.balance and self.bounds is None
+        split_points = self._balanced_split_points(spark, query) if balanced else self._even_split_points(spark, query)
         return self._fetch(spark, query, range_conditions(self.split_column, split_points))
 
     def _even_split_points(self, spark: SparkSession, query: str) -> list[int]:
@@ -49,9 +52,20 @@ class RelationalSource(Connection, ABC):
         low, high = self.bounds or self._fetch(spark, extremes).first()
         return [] if low is None else even_split_points(int(low), int(high), self.ranges)
 
-    def _keys(self, spark: SparkSession, query: str) -> DataFrame:
-        """The rows of a query for the key alone. Until they have been read, only equal widths can share them out."""
-        return self._fetch(spark, query, range_conditions(self.split_column, self._even_split_points(spark, query)))
+    def _balanced_split_points(self, spark: SparkSession, query: str) -> list[int]:
+        """The source only ever returns a count and two ends for each part that it is asked about."""
+        key = self.split_column
+
+        def measure(parts: Sequence[tuple[int, int]] | None) -> list[KeySpan]:
+            cases = " ".join(f"WHEN {key} BETWEEN {low} AND {high} THEN {n}" for n, (low, high) in enumerate(parts or ()))
+            within = f"{key} BETWEEN {parts[0][0]} AND {parts[-1][1]}" if parts else f"{key} IS NOT NULL"
+            part = f"CASE {cases} ELSE -1 END" if parts else "0"
+            keyed = f"SELECT {part} AS part_no, {key} AS part_key FROM ({query}) keyed WHERE {within}"
+            ends = "MIN(part_key) AS low_key, MAX(part_key) AS high_key, COUNT(*) AS row_count"
+            counted = self._fetch(spark, f"SELECT {ends} FROM ({keyed}) parts WHERE part_no >= 0 GROUP BY part_no")
+            return [KeySpan(*map(int, row)) for row in counted.collect()]
+
+        return counted_split_points(measure, self.ranges)
 
     @abstractmethod
     def _fetch(self, spark: SparkSession, query: str, conditions: list[str] | None = None) -> DataFrame:
@@ -78,9 +92,10 @@ class ExportedDatabaseSource(RelationalSource):
 
     tables: Mapping[str, str]
 
-    def _keys(self, spark: SparkSession, query: str) -> DataFrame:
-        """Files are read in parallel as they are."""
-        return self._fetch(spark, query)
+    def _balanced_split_points(self, spark: SparkSession, query: str) -> list[int]:
+        """Files can be read in parallel as they are, so one pass with a sketch does."""
+        keys = self._fetch(spark, f"SELECT {self.split_column} AS split_key FROM ({query}) keyed")
+        return balanced_split_points(keys, "split_key", self.ranges)
 
     def _fetch(self, spark: SparkSession, query: str, conditions: list[str] | None = None) -> DataFrame:
         frames = {name: spark.read.parquet(path, **self.connector_options()) for name, path in self.tables.items()}

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.operators.ranges import balanced_split_points
 from martsmith.operators.reshape import first_rows, promote, stamp, today
-from martsmith.plans.config import Feed
-from martsmith.plans.retail import retail_config
+from martsmith.plans.retail import retail_feeds
 from martsmith.plans.stage import feed_rows
 
 
 def warehouse_query_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the configured extract of the warehouse's transaction fact. Only the columns it names are fetched."""
-    return feed_rows(spark, _feed(spark, data_dir, "TXN_FCT"))
+    return feed_rows(spark, retail_feeds(data_dir)["TXN_FCT"])
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 5, load_date: date = LOAD_DATE) -> DataFrame:
@@ -38,19 +37,19 @@ def balanced_key_ranges(spark: SparkSession, data_dir: str, ranges: int = 16) ->
 
 def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address collection as its source delivers it, with the nested address written out as JSON."""
-    documents = _feed(spark, data_dir, "ADDR").source.read(spark)
+    documents = retail_feeds(data_dir)["ADDR"].source.read(spark)
     return documents.withColumn("address", F.to_json("address", {"ignoreNullFields": "false"}))
 
 
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address fields that staging promotes, by document id, to trace a staged address to its document."""
-    feed = _feed(spark, data_dir, "ADDR")
+    feed = retail_feeds(data_dir)["ADDR"]
     return promote(feed.source.read(spark), feed.promote).select("_id", "consumer_id", *feed.promote)
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses once staging has dropped the document id and the nested address."""
-    return feed_rows(spark, _feed(spark, data_dir, "ADDR"))
+    return feed_rows(spark, retail_feeds(data_dir)["ADDR"])
 
 
 def stamp_load_date(spark: SparkSession, data_dir: str, load_date: date = LOAD_DATE) -> DataFrame:
@@ -64,7 +63,3 @@ def current_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy("market", "ins_dt").agg(
         F.count("*").alias("line_count"), F.expr("datediff(ins_dt, max(file_date)) AS days_since_last_file")
     )
-
-
-def _feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
-    return retail_config(spark, data_dir, None).feeds[name]

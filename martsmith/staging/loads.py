@@ -23,7 +23,7 @@ def stage_transactions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
 ) -> DataFrame:
     """Copy the tills' transaction table, read in parallel id ranges, with every value as it is."""
-    return _stage_one(spark, data_dir, work_dir, "SB", load_date)
+    return _stage_one(spark, data_dir, work_dir, "SB", load_date, "transaction_ranges")
 
 
 def stage_receipts(
@@ -89,7 +89,9 @@ def _no_snapshot(updates: DataFrame) -> DataFrame:
     return updates.selectExpr("*", "file_date AS ins_dt").drop("file_date").limit(0)
 
 
-def _stage_one(spark: SparkSession, data_dir: str, work_dir: str | None, feed: str, load_date: date) -> DataFrame:
-    config = retail_config(spark, data_dir, work_dir).covering(stage=[feed])
+def _stage_one(
+    spark: SparkSession, data_dir: str, work_dir: str | None, feed: str, load_date: date, *overlays: str
+) -> DataFrame:
+    config = retail_config(spark, data_dir, work_dir, *overlays).covering(stage=[feed])
     stage_feeds(spark, config, load_date)
     return StagingArea(spark, config.staging_root).read(feed, load_date)

@@ -1,5 +1,7 @@
 """Dated staging: each feed is Parquet under ``<root>/<feed>/ins_dt=<load date>/``."""
 
+import time
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,6 +16,7 @@ from martsmith.storage import files
 
 # Written after the data, so a date without it is unfinished. It holds the schema, which an empty snapshot needs.
 _MARKER = "_snapshot.json"
+_SPARES = "_spare"
 
 
 class EmptyDeliveryError(ValueError):
@@ -38,18 +41,37 @@ class StagingArea:
 
         The load replaces the feed's whole folder, earlier dates and columns included, or with ``keep_history``
         only its own date. An empty delivery is refused before anything is touched, unless ``allow_empty`` says
-        that it is expected. A load that fails midway has no marker, so nothing downstream reads it.
+        that it is expected. Whenever a load fails, readers are left with a whole snapshot: before anything is
+        overwritten, the new one is finished in a spare folder, which stands in until the feed's own is finished too.
         """
         if not allow_empty and rows.isEmpty():
             raise EmptyDeliveryError(f"Feed {feed} delivered no rows for {load_date}; its snapshot stays as it is")
         self._check_is_ours(feed)
         # The count goes to Spark's listeners. Observing first also spares a union a sort by its constant date.
         stamped = stamp(rows.observe(f"staged_{feed}", F.count("*").alias("row_count")), load_date)
-        if keep_history:
-            stamped.drop(LOAD_DATE_COLUMN).write.parquet(self._day_folder(feed, load_date), mode="overwrite")
-        else:
-            self._overwrite(feed, stamped, "static")
-        self._mark_finished(feed, load_date, stamped.schema)
+        at_risk = [day for day in self.load_dates(feed) if day == load_date or not keep_history]
+        if not at_risk:
+            self._store(feed, stamped, load_date, keep_history)
+            return
+        spare = StagingArea(self.spark, f"{self.root}/{_SPARES}/{feed}/{time.time_ns():020d}")
+        spare._store(feed, stamped, load_date, keep_history)
+        self._store(feed, spare.read(feed), load_date, keep_history)
+        file_system, own_folder = files.locate(self.spark, spare.root)
+        file_system.delete(own_folder, True)
+
+    def append(self, feed: str, rows: DataFrame, days: Iterable[date]) -> None:
+        """Add rows to the snapshots of the ``days`` that their ``ins_dt`` names, as a stream does."""
+        self._check_is_ours(feed)
+        rows.write.parquet(f"{self.root}/{feed}", mode="append", partitionBy=LOAD_DATE_COLUMN)
+        for day in set(days) - set(self._own_dates(feed)):
+            self._mark_finished(feed, day, rows.schema)
+
+    def rows_on(self, feed: str, days: Iterable[date], schema: StructType) -> DataFrame:
+        """What the folders of some days hold, finished or not. No other day's folder is listed."""
+        folders = [folder for day in days if files.exists(self.spark, folder := self._day_folder(feed, day))]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{feed}").parquet(*folders)
 
     def backfill(self, feed: str, rows: DataFrame, date_column: str) -> None:
         """Store many snapshots in one pass, dated by ``date_column``. Dates without rows stay as they were."""
@@ -63,10 +85,7 @@ class StagingArea:
 
     def load_dates(self, feed: str) -> list[date]:
         """The dates of the feed's finished snapshots, oldest first."""
-        prefix = f"{LOAD_DATE_COLUMN}="
-        names = files.list_names(self.spark, f"{self.root}/{feed}")
-        days = (date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
-        return [day for day in days if self.is_finished(feed, day)]
+        return sorted(self._holders(feed))
 
     def is_finished(self, feed: str, load_date: date) -> bool:
         return files.exists(self.spark, f"{self._day_folder(feed, load_date)}/{_MARKER}")
@@ -77,12 +96,40 @@ class StagingArea:
 
     def read(self, feed: str, on: date = date.max) -> DataFrame:
         """The snapshot in force on a day, by default the newest. No other date's folder is opened."""
-        day = self.date_in_force(feed, on)
-        if day is None:
+        holders = {day: holder for day, holder in self._holders(feed).items() if day <= on}
+        if not holders:
             raise MissingSnapshotError(f"Feed {feed} has no finished snapshot under {self.root}")
-        folder = self._day_folder(feed, day)
-        schema = StructType.fromJson(files.read_record(self.spark, f"{folder}/{_MARKER}"))
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{feed}").parquet(folder)
+        day = max(holders)
+        schema = files.read_record(self.spark, f"{holders[day]._day_folder(feed, day)}/{_MARKER}")
+        reader = self.spark.read.schema(StructType.fromJson(schema)).option("basePath", f"{holders[day].root}/{feed}")
+        return reader.parquet(holders[day]._day_folder(feed, day))
+
+    def _own_dates(self, feed: str) -> list[date]:
+        prefix = f"{LOAD_DATE_COLUMN}="
+        names = files.list_names(self.spark, f"{self.root}/{feed}")
+        days = (date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return [day for day in days if self.is_finished(feed, day)]
+
+    def _holders(self, feed: str) -> dict[date, "StagingArea"]:
+        """Where each finished snapshot lies. A spare counts only if no load of the feed has finished after it."""
+        holders = dict.fromkeys(self._own_dates(feed), self)
+        for name in reversed(files.list_names(self.spark, f"{self.root}/{_SPARES}/{feed}")):
+            spare = StagingArea(self.spark, f"{self.root}/{_SPARES}/{feed}/{name}")
+            for day in spare._own_dates(feed):
+                superseded = any(self._finished_at(feed, own) > spare._finished_at(feed, day) for own in holders)
+                return holders if superseded else {day: spare} | holders
+        return holders
+
+    def _finished_at(self, feed: str, day: date) -> int:
+        file_system, marker = files.locate(self.spark, f"{self._day_folder(feed, day)}/{_MARKER}")
+        return file_system.getFileStatus(marker).getModificationTime()
+
+    def _store(self, feed: str, stamped: DataFrame, load_date: date, keep_history: bool) -> None:
+        if keep_history:
+            stamped.drop(LOAD_DATE_COLUMN).write.parquet(self._day_folder(feed, load_date), mode="overwrite")
+        else:
+            self._overwrite(feed, stamped, "static")
+        self._mark_finished(feed, load_date, stamped.schema)
 
     def _check_is_ours(self, feed: str) -> None:
         """Guard against a mistyped root: Spark may only overwrite a folder that holds nothing but snapshots."""

@@ -1,38 +1,50 @@
-"""Parquet tables whose loads take effect whole or not at all.
+"""Parquet tables whose loads take effect whole or not at all, and cost what they change.
 
 Every load writes to a folder of its own under ``data/`` and then adds a small record under ``commits/`` that names
 the folders making up the table. Until that record exists, readers see the table as it was, so a stopped load
 leaves nothing to clean up and can simply be run again. One job writes to a table at a time.
+
+A merge reads nothing that is stored. It writes its rows, and under ``dropped/`` the keys whose earlier rows no longer
+count. Once a table has more than a few loads, the newest are folded into one.
 """
 
 import bisect
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martsmith.functions.text import literal, quoted
-from martsmith.operators.sizes import will_be_broadcast
-from martsmith.operators.skew import having_keys, lacking_keys
+from martsmith.functions.text import quoted
+from martsmith.operators.sizes import has_small_input
+from martsmith.operators.skew import having_keys, lookup
 from martsmith.storage import files
 from martsmith.storage.scratch import materialize, own_scratch
 
-_LOAD_COLUMN = "load_folder"
+MAX_LOADS = 8
 
-# Where a row is stored. Its place in the file sets exact copies apart, so that a join can spread them over tasks.
-_LOCATION = {"_file": f"substring_index(_metadata.file_path, '/{_LOAD_COLUMN}=', -1)", "_place": "_metadata.row_index"}
+_LOAD = "load_folder"
+# A whole number that rises with an indexed column, or else its hash. Files and their pages cover narrow ranges of it.
+_SLOT = "_slot"
+_ROWS_PER_PAGE = 2000
+# A search for more values than this is bounded by their least and greatest instead. It finds the same rows.
+_MAX_SEARCHED_SLOTS = 256
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """``loads`` maps folder names, which sort by age, to their bytes. Those in ``merges`` also drop ``key`` values."""
+
     number: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    retired_files: list[str] = field(default_factory=list)
+    loads: dict[str, int] = field(default_factory=dict)
+    merges: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    index: str | None = None
     batch: int | None = None
+    marks: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -40,13 +52,14 @@ class StoredTable:
     """A table that can be replaced, appended to and merged into.
 
     A load may carry a ``batch`` number, rising from load to load. A batch that the table already holds is skipped,
-    which makes a repeated load or a replayed micro-batch harmless.
+    which makes a repeated load or a replayed micro-batch harmless. It may also set ``marks``: small values, such as
+    the highest key, that take effect with it and spare the next load a scan. A table's first load can name a column
+    as its ``index``, by which ``rows_with`` then skips files and pages.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    _listed: dict[int, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of loads that have taken effect."""
@@ -58,69 +71,144 @@ class StoredTable:
     def holds_batch(self, batch: int | None) -> bool:
         return self._holds(self._latest(), batch)
 
+    def marks(self) -> dict:
+        return self._latest().marks
+
     def read(self) -> DataFrame:
         """The table as it is now. Later loads do not change what the returned frame reads."""
-        latest = self._latest()
-        if latest.number == 0:
-            raise LookupError(f"No table has been stored at {self.path}")
-        return self._current(latest).drop(*_LOCATION)
+        return self._resolved(self._existing())
+
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all of its columns. Nulls are equal."""
+        return self._resolved(self._existing(), keys)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def folders(self) -> list[str]:
+        """Where the current loads lie. After ``replace`` or ``compact`` that is one folder of plain Parquet."""
+        return [self._folder("data", name) for name in self._existing().loads]
+
+    def replace(
+        self, rows: DataFrame, batch: int | None = None, *, index: str | None = None, marks: Mapping | None = None
+    ) -> None:
         """Make ``rows`` the table's only rows, and their schema its schema."""
         latest = self._latest()
         if not self._holds(latest, batch):
-            self._commit(latest, rows.schema.jsonValue(), [self._write(rows)], [], batch)
+            self._load(_Commit(latest.number, batch=latest.batch), rows, batch, index, marks)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: int | None = None, *, index: str | None = None, marks: Mapping | None = None
+    ) -> None:
         latest = self._latest()
         if not self._holds(latest, batch):
-            schema = self._same_schema(latest, rows)
-            self._commit(latest, schema, [*latest.folders, self._write(rows)], latest.retired_files, batch)
+            self._load(latest, rows, batch, index, marks)
 
-    @own_scratch()
     def merge(
         self,
         rows: DataFrame,
         on: Sequence[str],
         *,
         replacing: DataFrame | None = None,
-        within: str = "true",
         batch: int | None = None,
+        marks: Mapping | None = None,
     ) -> None:
         """Add ``rows``, dropping the stored rows that share a key with them, or instead with those of ``replacing``.
 
-        Null keys are equal. Only the files that hold a dropped row are written again. ``within`` is a condition
-        that all such rows are known to meet, which spares the search for them the other partitions.
+        Null keys are equal. A table that begins with a merge is indexed by the first column of the key.
         """
         latest = self._latest()
         if self._holds(latest, batch):
             return
-        schema = self._same_schema(latest, rows)
-        added = [self._write(rows)]
-        folders, retired = latest.folders, latest.retired_files
-        if folders:
-            keys = (self._scan(_Commit(schema=schema, folders=added)) if replacing is None else replacing).select(*on)
-            stored = self._current(latest)
-            hits = having_keys(stored.where(within).select(*on, *_LOCATION), keys).drop("_place")
-            if not will_be_broadcast(keys):
-                # Most keys of a large load are new. Those that were found may be few enough to broadcast.
-                hits = materialize(hits)
-                keys = hits.select(*on)
-            touched = [row["_file"] for row in hits.select("_file").distinct().collect()]
-            if touched:
-                added.append(self._write(lacking_keys(stored.where(_is_one_of(touched)), keys).drop(*_LOCATION)))
-                folders, retired = _still_needed(folders, stored.inputFiles(), {*retired, *touched})
-        self._commit(latest, schema, folders + added, retired, batch)
+        if latest.merges and latest.key != list(on):
+            latest = self._folded(latest, list(latest.loads))
+        self._load(replace(latest, key=list(on)), rows, batch, on[0], marks, merging=True, replacing=replacing)
 
     def compact(self) -> None:
-        """Rewrite the table as one load of well-sized files, after many small appends or merges."""
-        self.replace(self.read().hint("rebalance", *self.partition_by))
+        """Rewrite the table as one load of well-sized files, after which reading it takes no join."""
+        latest = self._existing()
+        self._commit(self._folded(latest, list(latest.loads)))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed loads. A retention job may delete them once no reader or load is running."""
-        used = {self._folder(name) for name in self._latest().folders}
-        present = (f"{self.path}/data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
-        return [folder for folder in present if folder not in used]
+        used = {f"{_LOAD}={name}" for name in self._latest().loads}
+        present = ((area, name) for area in ("data", "dropped") for name in files.list_names(self.spark, f"{self.path}/{area}"))
+        return [f"{self.path}/{area}/{name}" for area, name in present if name not in used]
+
+    @own_scratch()
+    def _load(
+        self,
+        commit: _Commit,
+        rows: DataFrame,
+        batch: int | None,
+        index: str | None,
+        marks: Mapping | None,
+        merging: bool = False,
+        replacing: DataFrame | None = None,
+    ) -> None:
+        if commit.schema is None:
+            commit = replace(commit, schema=rows.schema.jsonValue(), index=None if index in self.partition_by else index)
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{self.path} has the columns {stored}, but the load has {dict(rows.dtypes)}")
+        if len(commit.loads) >= MAX_LOADS:
+            commit = self._folded(commit, _worth_folding(commit.loads))
+
+        name, merges = _load_name(commit, "b"), commit.merges
+        size = self._write(commit, "data", name, rows)
+        if merging and commit.loads:
+            keys = self._scan(commit, "data", [name]) if replacing is None else replacing
+            size += self._write(commit, "dropped", name, keys.select(*map(quoted, commit.key)))
+            merges = [*merges, name]
+        commit = replace(commit, loads=commit.loads | {name: size}, merges=merges, marks=commit.marks | dict(marks or {}))
+        self._commit(commit if batch is None else replace(commit, batch=batch))
+
+    @own_scratch()
+    def _folded(self, commit: _Commit, newest: list[str]) -> _Commit:
+        """The same table with some of its newest loads written again as one."""
+        older = {name: size for name, size in commit.loads.items() if name not in newest}
+        merges, name = [name for name in commit.merges if name in newest], _load_name(commit, "a")
+        rows = self._resolved(replace(commit, loads=dict.fromkeys(newest, 0), merges=merges))
+        size = self._write(commit, "data", name, rows.hint("rebalance", *self.partition_by))
+        kept = [name for name in commit.merges if name in older]
+        if older and merges:
+            keys = self._scan(commit, "dropped", merges).select(*map(quoted, commit.key)).distinct()
+            size += self._write(commit, "dropped", name, keys)
+            kept.append(name)
+        return replace(commit, loads=older | {name: size}, merges=kept)
+
+    def _resolved(self, commit: _Commit, keys: DataFrame | None = None) -> DataFrame:
+        """Each load's rows, less those whose key a later load dropped."""
+        searched = _among_slots(keys, commit.index) if keys is not None and commit.index in keys.columns else None
+
+        def scan(area: str, loads: Sequence[str], columns: Sequence[str]) -> DataFrame:
+            rows = self._scan(commit, area, loads)
+            if searched is not None and commit.index in columns:
+                rows = rows.where(searched)
+            return having_keys(rows, keys) if keys is not None and set(keys.columns) <= set(columns) else rows
+
+        columns = StructType.fromJson(commit.schema).names
+        rows = scan("data", list(commit.loads), columns)
+        if commit.merges:
+            key = F.struct(*map(quoted, commit.key)).alias("_key")
+            dropped = scan("dropped", commit.merges, commit.key).groupBy(key).agg(F.max(_LOAD).alias("_dropped_by"))
+            rows = lookup(rows.select("*", key), dropped, ["_key"]).where(f"_dropped_by IS NULL OR _dropped_by <= {_LOAD}")
+        return rows.select(*map(quoted, columns))
+
+    def _scan(self, commit: _Commit, area: str, loads: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        schema = StructType([column for column in schema if area == "data" or column.name in commit.key])
+        reader = self.spark.read.schema(schema.add(_SLOT, "long")).option("basePath", f"{self.path}/{area}")
+        rows = reader.parquet(*(self._folder(area, name) for name in loads))
+        # A load without any file does not reveal the column that its folder's name stands for.
+        return rows if _LOAD in rows.columns else rows.withColumn(_LOAD, F.lit(None).cast("string"))
+
+    def _write(self, commit: _Commit, area: str, name: str, rows: DataFrame) -> int:
+        partitions, options = list(self.partition_by) if area == "data" else [], {}
+        if commit.index in rows.columns:
+            rows = rows.withColumn(_SLOT, _slot(rows, commit.index))
+            if not has_small_input(rows):
+                rows = materialize(rows).repartitionByRange(*partitions, _SLOT, F.xxhash64(*map(quoted, rows.columns)))
+            rows, options = rows.sortWithinPartitions(*partitions, _SLOT), {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
+        rows.write.options(**options).parquet(self._folder(area, name), partitionBy=partitions or None)
+        return files.size_of(self.spark, self._folder(area, name))
 
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so the last is found by bisection, however many a stream has made."""
@@ -134,8 +222,11 @@ class StoredTable:
         last = bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
         return _Commit(**files.read_record(self.spark, self._record(last))) if last else _Commit()
 
-    def _record(self, number: int) -> str:
-        return f"{self.path}/commits/{number:012d}.json"
+    def _existing(self) -> _Commit:
+        latest = self._latest()
+        if latest.number == 0:
+            raise LookupError(f"No table has been stored at {self.path}")
+        return latest
 
     def _holds(self, latest: _Commit, batch: int | None) -> bool:
         if batch is None or latest.batch is None:
@@ -144,48 +235,45 @@ class StoredTable:
             raise ValueError(f"{self.path} is already at batch {latest.batch}, so batch {batch} is out of order")
         return batch == latest.batch
 
-    def _same_schema(self, latest: _Commit, rows: DataFrame) -> dict:
-        if latest.schema is None:
-            return rows.schema.jsonValue()
-        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(latest.schema)}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.path} has the columns {stored}, but the load has {dict(rows.dtypes)}")
-        return latest.schema
+    def _commit(self, commit: _Commit) -> None:
+        number = commit.number + 1
+        files.write_record(self.spark, self._record(number), asdict(replace(commit, number=number)))
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{_LOAD_COLUMN}={name}"
+    def _record(self, number: int) -> str:
+        return f"{self.path}/commits/{number:012d}.json"
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"w{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder(name), partitionBy=list(self.partition_by) or None)
-        return name
+    def _folder(self, area: str, name: str) -> str:
+        return f"{self.path}/{area}/{_LOAD}={name}"
 
-    def _current(self, latest: _Commit) -> DataFrame:
-        """The scan of a commit is kept until the next, because listing many partitions takes a job of its own."""
-        if latest.number not in self._listed:
-            self._listed.clear()
-            self._listed[latest.number] = self._scan(latest)
-        return self._listed[latest.number]
 
-    def _scan(self, commit: _Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*map(self._folder, commit.folders))
-        rows = rows.selectExpr(*map(quoted, schema.names), *(f"{value} AS {name}" for name, value in _LOCATION.items()))
-        return rows.where(~_is_one_of(commit.retired_files)) if commit.retired_files else rows
+def _load_name(commit: _Commit, step: str) -> str:
+    """Within one commit, older loads are folded in step ``a`` before its own rows are written in step ``b``."""
+    return f"w{commit.number + 1:012d}{step}-{uuid.uuid4().hex}"
+
 
-    def _commit(self, latest: _Commit, schema: dict, folders: list[str], retired: list[str], batch: int | None) -> None:
-        commit = _Commit(latest.number + 1, schema, folders, retired, latest.batch if batch is None else batch)
-        files.write_record(self.spark, self._record(commit.number), asdict(commit))
+def _worth_folding(loads: dict[str, int]) -> list[str]:
+    """The newest few loads, and each older one that is not much larger than all after it. Large ones rarely move."""
+    names, sizes = list(loads), list(loads.values())
+    first = len(names) - 2
+    while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return names[first:]
 
 
-def _is_one_of(file_names: Sequence[str]) -> Column:
-    """A condition on file metadata alone, which Spark applies to the listing before it opens anything."""
-    return F.expr(f"_file IN ({', '.join(map(literal, file_names))})")
+def _slot(rows: DataFrame, index: str) -> Column:
+    if dict(rows.dtypes)[index] in ("int", "bigint"):
+        return F.coalesce(F.col(quoted(index)).cast("long"), F.lit(0))
+    return F.xxhash64(quoted(index))
 
 
-def _still_needed(folders: list[str], paths: list[str], retired: set[str]) -> tuple[list[str], list[str]]:
-    """The folders in which one of ``paths`` is not retired, and the retired files within those folders."""
-    listed = {path.rpartition(f"/{_LOAD_COLUMN}=")[2] for path in paths}
-    live = {file.partition("/")[0] for file in listed - retired}
-    return [name for name in folders if name in live], sorted(f for f in retired if f.partition("/")[0] in live)
+def _among_slots(keys: DataFrame, index: str) -> Column:
+    """A condition that all rows with these keys meet, and that Parquet can test on its statistics."""
+    slots = keys.select(_slot(keys, index).alias(_SLOT))
+    few = [row[0] for row in slots.distinct().take(_MAX_SEARCHED_SLOTS + 1)]
+    if len(few) > _MAX_SEARCHED_SLOTS:
+        return F.col(_SLOT).between(*slots.select(F.min(_SLOT), F.max(_SLOT)).first())
+    # Parquet judges a long IN list only by its ends, but each side of an OR on its own.
+    tests = [f"{_SLOT} = {slot}L" for slot in few] or ["false"]
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(tests[place : place + 2])})" for place in range(0, len(tests), 2)]
+    return F.expr(tests[0])

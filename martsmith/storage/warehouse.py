@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.connection import Connection
+from martsmith.functions.text import literal, quoted
+from martsmith.sources.relational import JdbcSource
 from martsmith.storage.scratch import materialize, own_scratch
 from martsmith.storage.tables import StoredTable
 
@@ -30,8 +32,13 @@ class Warehouse(Connection, ABC):
         """Publish ``rows`` as the whole table."""
 
     @abstractmethod
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table as it is stored."""
+    def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
+        """The table as it is stored. A database is read in parallel ranges of the whole-number column ``key``."""
+
+    def counts(self, spark: SparkSession, table: str, distinct: str | None) -> DataFrame:
+        """One row with the table's ``row_count`` and the ``distinct_count`` of a column, if one is named."""
+        different = f"count(DISTINCT {distinct})" if distinct else "CAST(NULL AS bigint)"
+        return self.read(spark, table).selectExpr("count(*) AS row_count", f"{different} AS distinct_count")
 
     def _for_writers(self, rows: DataFrame) -> DataFrame:
         """Compute the rows into a temporary folder at full width, then hand them to the permitted writers."""
@@ -52,10 +59,25 @@ class ParquetWarehouse(Warehouse):
     def replace(self, table: str, rows: DataFrame) -> None:
         self.table(rows.sparkSession, table).replace(self._for_writers(rows) if self.max_writers else rows)
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
         return self.table(spark, table).read()
 
 
+@dataclass(frozen=True, kw_only=True)
+class CatalogWarehouse(ParquetWarehouse):
+    """Parquet tables that plain SQL reads by name. Each name is a view in Spark's catalog of the current load."""
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        super().replace(table, rows)
+        spark, (database, _, _) = rows.sparkSession, table.rpartition(".")
+        (folder,) = self.table(spark, table).folders()
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(f'{self.root}/{database}')}")
+        # Altering a view swaps it in one step, whereas replacing it would drop it first.
+        verb = "ALTER" if spark.catalog.tableExists(table) else "CREATE"
+        spark.sql(f"{verb} VIEW {table} AS SELECT * FROM parquet.{quoted(folder)}")
+
+
 @dataclass(frozen=True, kw_only=True)
 class ConnectorWarehouse(Warehouse):
     """A bulk-loading Spark connector, by format name. Surviving a failed load is up to the connector."""
@@ -68,7 +90,7 @@ class ConnectorWarehouse(Warehouse):
         ready = self._for_writers(rows) if self.max_writers else rows
         ready.write.save(format=self.format, mode="overwrite", **self._options(table))
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
         return spark.read.load(format=self.format, **self._options(table))
 
     def _options(self, table: str) -> dict[str, str]:
@@ -79,11 +101,15 @@ class ConnectorWarehouse(Warehouse):
 class JdbcWarehouse(Warehouse):
     """A SQL database. Rows are loaded into a side table, counted, and swapped in by one transaction.
 
-    ``rename`` is the database's statement for renaming ``{table}`` to ``{name}`` within its schema.
+    ``rename`` is the database's statement for renaming ``{table}`` to ``{name}`` within its schema, and ``quote`` its
+    mark around column names. The swap is atomic where a transaction covers such statements. In MySQL it does not, and
+    readers can find the table missing for a moment.
     """
 
     url: str
     rename: str = "ALTER TABLE {table} RENAME TO {name}"
+    quote: str = '"'
+    readers: int = 8
 
     @own_scratch()
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -101,13 +127,23 @@ class JdbcWarehouse(Warehouse):
                 self._drop_if_present(connection, side_table)
             raise
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        options = {"preferTimestampNTZ": "true"} | self.connector_options()
-        return spark.read.jdbc(self.url, table, properties=options)
+    def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
+        return self._query(spark, f"SELECT * FROM {table}", key)
+
+    def counts(self, spark: SparkSession, table: str, distinct: str | None) -> DataFrame:
+        """The database does the counting."""
+        different = f", COUNT(DISTINCT {self.quote}{distinct}{self.quote}) AS distinct_count" if distinct else ""
+        counted = self._query(spark, f"SELECT COUNT(*) AS row_count{different} FROM {table}")
+        second = "distinct_count" if distinct else "NULL"
+        return counted.selectExpr("bigint(row_count) AS row_count", f"bigint({second}) AS distinct_count")
+
+    def _query(self, spark: SparkSession, query: str, key: str | None = None) -> DataFrame:
+        split = {"split_column": key and f"{self.quote}{key}{self.quote}", "ranges": self.readers}
+        return JdbcSource(url=self.url, options=self.options, secrets=self.secrets, query=query, **split).read(spark)
 
     def _check_count(self, spark: SparkSession, table: str, expected: int) -> None:
         """A task that is retried after it committed would leave its rows in the side table twice."""
-        loaded = self.read(spark, f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0]
+        loaded = self.counts(spark, table, None).first().row_count
         if loaded != expected:
             raise RuntimeError(f"{table} received {loaded} rows instead of {expected}")
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.operators.sizes import computed_once
-from martsmith.operators.skew import having_keys
 from martsmith.reports.accounts import MOVIES
 from martsmith.streaming.job import StreamJob
 
@@ -25,7 +24,7 @@ class AccountDescriptions(StreamJob):
         )
         if table.exists():
             accounts = computed_once(accounts)
-            held = having_keys(table.read(), accounts.select("account_number")).selectExpr(
+            held = table.rows_with(accounts.select("account_number")).selectExpr(
                 "account_number AS held_number", "descriptions AS held", "first_movie_on AS held_movie_on"
             )
             united = accounts.join(held, F.expr("account_number <=> held_number"), "left").withColumns({

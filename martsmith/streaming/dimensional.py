@@ -4,12 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from martsmith.incremental.dimension import keyed_transactions
+from martsmith.incremental.dimension import keyed_transactions, with_new_keys
 from martsmith.mart import members
-from martsmith.operators.keys import highest_key, lowest_keys, with_unique_key
+from martsmith.operators.keys import lowest_keys
 from martsmith.operators.reshape import tagged, union_all
 from martsmith.operators.sizes import computed_once
-from martsmith.operators.skew import not_yet_in
+from martsmith.operators.skew import lacking_keys
+from martsmith.storage.scratch import materialize
 from martsmith.storage.tables import StoredTable
 from martsmith.streaming.job import StreamJob
 
@@ -17,8 +18,9 @@ from martsmith.streaming.job import StreamJob
 class RegistrationDimension(StreamJob):
     """Pair streamed registrations and addresses, whichever comes first and however long the other takes.
 
-    The distinct rows of both sides are kept with the batch that first brought them. A batch's new members are the
-    pairs with at least one new side, so no member is added twice and no stored key ever changes.
+    The distinct rows of both sides are kept by consumer, with the batch that first brought them, and a batch looks up
+    only its own consumers. Its new members are the pairs with at least one new side, so no member is added twice and
+    no stored key ever changes.
     """
 
     reads = ("registration_updates", "address_docs")
@@ -31,17 +33,20 @@ class RegistrationDimension(StreamJob):
         return tagged(sides, "side").where("cnsm_id IS NOT NULL")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sides, dimension = self.table("sides", ["side"]), self.table("regis_dim")
+        sides, dimension = self.table("sides"), self.table("regis_dim")
+        if dimension.holds_batch(batch):
+            return
         arrived = computed_once(rows.distinct())
+        earlier = arrived.limit(0)
         if sides.exists():
-            arrived = not_yet_in(arrived, sides.read(), arrived.columns)
-        sides.append(arrived.selectExpr("*", f"{batch}L AS batch"), batch)
-
-        seen = sides.read()
-        new, earlier = computed_once(seen.where(f"batch = {batch}")), seen.where(f"batch < {batch}")
-        added = union_all([_pairs(new, seen), _pairs(earlier, new)])
-        above = highest_key(dimension.read(), "regis_key") if dimension.exists() else 0
-        dimension.append(with_unique_key(added, "regis_key", above), batch)
+            held = sides.rows_with(arrived.select("cnsm_id").distinct())
+            earlier = materialize(held.where(f"batch < {batch}").drop("batch"))
+        new = computed_once(lacking_keys(arrived, earlier))
+        sides.append(new.selectExpr("*", f"{batch}L AS batch"), batch, index="cnsm_id")
+
+        added = union_all([_pairs(new, union_all([new, earlier])), _pairs(earlier, new)])
+        keyed, marks = with_new_keys(added, dimension, "regis_key")
+        dimension.append(keyed, batch, marks=marks)
 
     def result(self) -> DataFrame:
         return self.table("regis_dim").read()

@@ -3,46 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.feeds import SCHEMAS
 from martsmith.functions.measures import total
 from martsmith.incremental.receipts import last_lines
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import not_yet_in
+from martsmith.storage.snapshots import StagingArea
 from martsmith.streaming.job import StreamJob
 
+_FEED = "OL"
 _LINE = ["file_name", "line_no"]
 
 
 class ReceiptStaging(StreamJob):
-    """Stage each delivered line once under its delivery date, however often and however late its file is fetched."""
+    """Stage each delivered line once under its delivery date, however often and however late its file is fetched.
+
+    The lines go to the feed ``OL`` of the staging area ``<folder>/staging``, where a mart target or any Parquet reader
+    finds them. Lines that the folder already holds are skipped, so a batch that is replayed after a crash adds only
+    what is missing.
+    """
 
     reads = ("receipt_deltas",)
 
+    @property
+    def staging(self) -> StagingArea:
+        return StagingArea(self.spark, f"{self.folder}/staging")
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.selectExpr("*", "file_date AS ins_dt").drop("file_date")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        staged = self.table("staging", ["ins_dt"])
-        if staged.holds_batch(batch):
-            return
         lines = computed_once(rows.distinct())
-        if staged.exists():
-            # A line that comes again has the same date, so only the batch's own dates are searched.
-            days = ", ".join(f"DATE '{row.ins_dt}'" for row in lines.select("ins_dt").distinct().collect())
-            lines = not_yet_in(lines, staged.read().where(f"ins_dt IN ({days or 'NULL'})"), _LINE)
+        # A line that comes again has the same date, so only the batch's own dates are searched.
+        days = [row.ins_dt for row in lines.select("ins_dt").distinct().collect()]
+        lines = not_yet_in(lines, self.staging.rows_on(_FEED, days, lines.schema), _LINE)
         # Ranges keep a date's lines together in few files, yet split a date that is too large for one task.
         writers = self.spark.sparkContext.defaultParallelism
-        staged.append(lines.repartitionByRange(writers, "ins_dt", *_LINE), batch)
+        self.staging.append(_FEED, lines.repartitionByRange(writers, "ins_dt", *_LINE), days)
 
     def result(self) -> DataFrame:
-        return self.table("staging", ["ins_dt"]).read()
+        schema = self.prepare(self.spark.createDataFrame([], SCHEMAS["receipt_deltas"])).schema
+        return self.staging.rows_on(_FEED, self.staging.load_dates(_FEED), schema)
 
 
 class ReceiptTotals(StreamJob):
     """Keep the count and sum of live receipts per store and day, taking back what corrections and voids undo.
 
-    Each batch appends its last line of every receipt to a log. A receipt whose last line has changed is subtracted
-    from its old total and added to its new one. The totals, one row per store and day, are small and replaced whole.
+    Each receipt's last line is stored by its id, with the line that it replaced. A batch looks up only its own
+    receipts, subtracts those that changed from their old totals and adds them to their new ones. The totals, one row
+    per store and day, are small and replaced whole.
     """
 
     reads = ("receipt_deltas",)
@@ -51,16 +61,18 @@ class ReceiptTotals(StreamJob):
         return lines.where("receipt_id IS NOT NULL").drop("market")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        log, totals = self.table("receipt_lines"), self.table("totals")
-        state = "struct(position, is_void, store_code, receipt_date, amount) AS state"
-        log.append(last_lines(rows).selectExpr("receipt_id", state, f"{batch}L AS batch"), batch)
-
-        logged = log.read()
-        delivered = computed_once(logged.where(f"batch = {batch}").select("receipt_id"))
-        receipts = logged.join(delivered, "receipt_id", "left_semi").groupBy("receipt_id").agg(
-            F.expr(f"max(if(batch < {batch}, state, NULL)) AS old"), F.max("state").alias("new")
-        )
-        moves = receipts.where("NOT old <=> new").selectExpr("stack(2, -1L, old, 1L, new) AS (sign, state)")
+        receipts, totals = self.table("receipts"), self.table("totals")
+        state = "struct(position, is_void, store_code, receipt_date, amount) AS new"
+        arrived = computed_once(last_lines(rows).selectExpr("receipt_id", state))
+        held = receipts.rows_with(arrived.select("receipt_id")) if receipts.exists() else arrived.limit(0)
+        if receipts.holds_batch(batch):
+            changed = held.where(f"batch = {batch}")
+        else:
+            compared = arrived.join(held.selectExpr("receipt_id", "new AS old"), "receipt_id", "left")
+            changed = computed_once(compared.where("old IS NULL OR new > old").selectExpr("*", f"{batch}L AS batch"))
+            receipts.merge(changed, ["receipt_id"], batch=batch)
+
+        moves = changed.selectExpr("inline(array(struct(-1L AS sign, old AS state), struct(1L AS sign, new AS state)))")
         changes = moves.where("NOT state.is_void").selectExpr(
             "state.store_code",
             "state.receipt_date AS txn_date",

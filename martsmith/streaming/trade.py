@@ -10,7 +10,6 @@ from martsmith.feeds import LATE_AFTER_HOURS
 from martsmith.functions.measures import total
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
-from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize
 from martsmith.streaming.job import StreamJob
 
@@ -83,10 +82,10 @@ class ConsumerVisits(StreamJob):
         )
         spans = _summed_up(single)
         if not visits.exists():
-            visits.replace(_summed_up(_numbered(spans)), batch)
+            visits.replace(_summed_up(_numbered(spans)), batch, index="cust_id")
             return
         spans = computed_once(spans)
-        held = lookup(visits.read(), spans.select("cust_id").distinct(), ["cust_id"], "left_semi")
+        held = visits.rows_with(spans.select("cust_id").distinct())
         numbered = _numbered(union_all([spans.selectExpr("*", "true AS is_new"), held]))
         grew = F.max("is_new").over(Window.partitionBy("cust_id", "visit"))
         changed = materialize(numbered.withColumn("grew", grew).where("grew"))

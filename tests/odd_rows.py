@@ -42,7 +42,7 @@ FILE_DATES = [date(2023, 12, 30) + timedelta(days=n) for n in (0, 1, 2, 5, 11, 1
 def tables() -> dict[str, list[dict]]:
     draw = random.Random(7)
     transactions = _transactions(draw)
-    return {
+    found = {
         "transaction_sync": transactions,
         "txn_fct": _warehouse_copy(draw, transactions),
         "receipt_deltas": _delivered(draw, 150, _receipt, markets=True),
@@ -53,6 +53,12 @@ def tables() -> dict[str, list[dict]]:
         "account_activity": _repeated(draw, [_booking(draw) for _ in range(80)]),
         "employees": _repeated(draw, [_employee(draw) for _ in range(20)]),
     }
+    # One consumer leaves, two stay exactly as they were, and the others lose, repeat and gain rows.
+    steady = [row for row in found["registration_extract"] if row["regis_cnsm_id"] in ("C2", "C3")]
+    others = [row for row in found["registration_extract"] if row["regis_cnsm_id"] not in ("C2", "C3", "C4")]
+    joined = [_registration(draw, ("C8",) * 9) | _child(draw) for _ in range(25)]
+    joined = [row for row in joined if row["regis_cnsm_id"] not in ("C2", "C3", "C4")]
+    return found | {"registration_reextract": steady + draw.choices(others, k=len(others)) + joined}
 
 
 def _moment(draw: random.Random) -> datetime | None:
@@ -79,7 +85,7 @@ def _transactions(draw: random.Random) -> list[dict]:
             "channel": draw.choice(WORDS[:5]),
             "parent_transaction_id": parents.get(number, 19 if draw.random() < 0.1 else None),
             "sync_time": (created or MOMENTS[0]) + draw.choice(DELAYS),
-            "note": draw.choice([None, "", 'a|"b"\nc', "😀" * 3000]),
+            "note": draw.choice([None, "", 'a|"b"\nc\\', "😀" * 3000]),
         })
     return rows
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martsmith.sources import JdbcSource
-from martsmith.storage.warehouse import ConnectorWarehouse, JdbcWarehouse, ParquetWarehouse
+from martsmith.storage.warehouse import CatalogWarehouse, ConnectorWarehouse, JdbcWarehouse, ParquetWarehouse
 from tests.support import frame, rows_of
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -28,7 +28,7 @@ def sales(url: str, **settings) -> JdbcSource:
     return JdbcSource(url=url, options=DERBY, query="SELECT * FROM sales", split_column='"id"', **settings)
 
 
-@pytest.mark.parametrize("settings", [{"ranges": 1}, {"ranges": 3}, {"bounds": (1, 100)}, {"balance": True}])
+@pytest.mark.parametrize("settings", [{"ranges": 1}, {"ranges": 3}, {"bounds": (1, 100)}, {"balance": False}])
 def test_every_row_is_read_once_whatever_the_ranges(spark, url, settings):
     assert rows_of(sales(url, **settings).read(spark)) == dict.fromkeys(ROWS, 1)
 
@@ -37,8 +37,29 @@ def test_balanced_ranges_even_out_a_jump_in_the_ids(spark, url):
     def sizes(source: JdbcSource) -> list[int]:
         return sorted(row["count"] for row in source.read(spark).groupBy(F.spark_partition_id()).count().collect())
 
-    assert sizes(sales(url, ranges=4)) == [199, 201]
-    assert sizes(sales(url, ranges=4, balance=True)) == [99, 100, 100, 101]
+    assert sizes(sales(url, ranges=4, balance=False)) == [199, 201]
+    for ranges in (4, 32):
+        found = sizes(sales(url, ranges=ranges))
+        assert len(found) == ranges and found[-1] <= 1.4 * len(ROWS) / ranges
+
+
+def test_a_warehouse_table_is_read_in_parallel_and_counted_by_the_database(spark, url, capsys):
+    warehouse = JdbcWarehouse(url=url, options=DERBY, readers=4)
+    rows = warehouse.read(spark, "sales", "id")
+    assert rows_of(rows) == dict.fromkeys(ROWS, 1)
+    assert all(90 <= row["count"] <= 110 for row in rows.groupBy(F.spark_partition_id()).count().collect())
+    assert rows_of(warehouse.counts(spark, "sales", "id")) == {(len(IDS), len(IDS) - 1): 1}
+    warehouse.counts(spark, "sales", "id").explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_plain_sql_sees_exactly_the_current_load_of_a_catalog_table(spark, tmp_path):
+    warehouse = CatalogWarehouse(root=str(tmp_path / "a mart"))
+    warehouse.replace("PUBLISHED.SALES", spark.range(10))
+    warehouse.replace("PUBLISHED.SALES", spark.range(5).selectExpr("string(id) AS code"))
+    with pytest.raises(PySparkException):
+        warehouse.replace("PUBLISHED.SALES", spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) AS id"))
+    assert rows_of(spark.newSession().sql("SELECT * FROM PUBLISHED.SALES")) == {(str(n),): 1 for n in range(5)}
 
 
 def test_the_database_applies_the_condition(spark, url):
@@ -51,7 +72,6 @@ def test_secrets_come_from_the_environment_and_are_never_shown(monkeypatch):
     source = JdbcSource(url="jdbc:none", query="SELECT 1", secrets={"password": "SALES_PASSWORD"})
     with pytest.raises(KeyError, match="SALES_PASSWORD"):
         source.connector_options()
-    # Made up for the test.
     # The password is made up for this test.
     monkeypatch.setenv("SALES_PASSWORD", "not-a-real-password")
     assert source.connector_options() == {"password": "not-a-real-password"}

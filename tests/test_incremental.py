@@ -1,15 +1,17 @@
 """Updates can be repeated and reordered, and keys that facts hold never change."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from martsmith.definitions import definition
 from martsmith.feeds import read_table
-from martsmith.incremental import dimension, history, receipts, transactions
+from martsmith.identity.purchases import distinct_purchases
+from martsmith.incremental import dimension, history, mart, receipts, transactions
 from martsmith.mart.loads import retail_txn_fact
 from martsmith.quality.values import registration_validation
+from martsmith.storage import files
 from martsmith.storage.snapshots import StagingArea
 from martsmith.storage.tables import StoredTable
 from tests.support import assert_same, frame, rows_of, run_sql, write_tables
@@ -38,17 +40,18 @@ def test_a_batch_applied_twice_counts_once_and_spares_other_days(spark, odd_data
 def test_receipt_files_may_come_in_any_order_and_twice(spark, odd_data, tmp_path):
     table, quarantine = StoredTable(spark, f"{tmp_path}/receipts"), StoredTable(spark, f"{tmp_path}/quarantine")
     lines = read_table(spark, odd_data, "receipt_deltas")
-    for files in OUT_OF_ORDER:
-        receipts.merge_receipts(table, quarantine, lines.where(files))
+    for delivered in OUT_OF_ORDER:
+        receipts.merge_receipts(table, quarantine, lines.where(delivered))
     assert_same(receipts.current_receipts(table), run_sql(odd_data, definition("receipt_delta_merge")))
     assert rows_of(quarantine.read()) == rows_of(lines.where("receipt_id IS NULL").distinct())
 
 
 def test_registration_files_may_come_in_any_order_and_twice(spark, odd_data, tmp_path):
     versions, states = StoredTable(spark, f"{tmp_path}/history"), StoredTable(spark, f"{tmp_path}/states")
-    for files in OUT_OF_ORDER:
-        history.apply_files(versions, states, read_table(spark, odd_data, "registration_updates").where(files))
+    for delivered in OUT_OF_ORDER:
+        history.apply_files(versions, states, read_table(spark, odd_data, "registration_updates").where(delivered))
     assert_same(versions.read(), run_sql(odd_data, definition("registration_history")))
+    assert set(rows_of(states.read().select("cnsm_id", "file_date")).values()) == {1}
 
 
 def test_a_refresh_keeps_old_keys_and_can_be_repeated(spark, odd_data, tmp_path):
@@ -106,15 +109,69 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_data, t
     assert accepted and accepted + rejected == rows_of(read_table(spark, odd_data, "registration_extract"))
 
 
-def test_a_repair_reloads_only_drifted_ranges_and_then_has_nothing_to_do(spark, tmp_path):
+def test_a_repair_reloads_only_drifted_rows_and_then_has_nothing_to_do(spark, tmp_path):
     def row(number: int | None, amount: int = 1) -> dict:
         return {"app_transaction_id": number, "txn_id": number, "amount": Decimal(amount)}
 
     source = [row(number) for number in (1, 2, 2000, 3000, 4000, 5000, 5001)]
     warehouse = [row(None), row(1), row(2), row(2000, 9), row(3000), row(3000), row(4001), row(5000), row(9000)]
     data_dir = write_tables(tmp_path / "data", transaction_sync=source, txn_fct=warehouse)
-    expected = {(number, 1, False): 1 for number in (None, 1, 2)}
-    expected |= {(number, 1, True): 1 for number in (2000, 3000, 4000, 5000, 5001)}
+    expected = {(number, 1, False): 1 for number in (None, 1, 2, 5000)}
+    expected |= {(number, 1, True): 1 for number in (2000, 3000, 4000, 5001)}
     for _ in range(2):
         repaired = transactions.warehouse_range_repair(spark, data_dir, str(tmp_path))
         assert rows_of(repaired.select("txn_id", "amount", "reloaded")) == expected
+
+
+def test_a_consumer_found_only_in_the_extract_gets_its_commonest_row(spark, tmp_path):
+    sales = [
+        {"app_transaction_id": month, "cust_id": consumer, "create_time": datetime(2023, month, 1)}
+        for month, consumer in [(10, "a"), (11, "a"), (12, "b")]
+    ]
+    extract = [{"regis_cnsm_id": consumer, "regis_city": city} for consumer, city in ["aX", "aX", "aY", "bX"]]
+    update = {"regis_cnsm_id": "b", "regis_city": "Z", "file_name": "f", "line_no": 1, "file_date": date(2023, 11, 8)}
+    data_dir = write_tables(tmp_path, transaction_sync=sales, registration_extract=extract, registration_updates=[update])
+    found = history.fact_registration_as_of(spark, data_dir).select("app_transaction_id", "version_no", "regis_city")
+    assert rows_of(found) == {(10, None, None): 1, (11, 1, "X"): 1, (12, 2, "Z"): 1}
+
+
+def test_a_transaction_cancels_one_receipt_of_its_own_store_and_none_of_the_shared_account(spark):
+    posted = [(1, "a", "S1", 10), (2, "shared", "S1", 10), (3, "b", "S1", 9), (4, "b", "S1", 11)]
+    printed = {"same": "a", "second": "a", "elsewhere": "shared", "doubtful": "shared", "b1": "b", "b2": "b", "b3": "b"}
+    sales = [(number, consumer, datetime(2023, 5, day), Decimal(5), store) for number, consumer, store, day in posted]
+    lines = [
+        ("f", place, date(2023, 6, 1), "m", name, consumer, "2023-05-10", "5", "S2" if name == "elsewhere" else "S1")
+        for place, (name, consumer) in enumerate(printed.items())
+    ]
+    found = distinct_purchases(frame(spark, "transaction_sync", sales), frame(spark, "receipt_deltas", lines), "shared")
+    kept = {"1": False, "2": False, "3": False, "4": False, "second": False, "elsewhere": False, "b3": False}
+    assert dict(found.select("txn_ref", "possible_duplicate").collect()) == kept | {"doubtful": True}
+
+
+@pytest.mark.parametrize("commits_before_a_stop", [6, 7])
+def test_a_stopped_refresh_of_the_mart_ends_like_a_full_reload(spark, odd_data, tmp_path, monkeypatch, commits_before_a_stop):
+    commit, commits = files.write_record, []
+
+    def commit_until_stopped(*arguments) -> None:
+        commits.append(arguments)
+        if len(commits) > commits_before_a_stop:
+            raise ConnectionError("stopped")
+        commit(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_record", commit_until_stopped)
+        mart.incremental_mart_refresh(spark, odd_data, str(tmp_path))
+    first, again = (mart.incremental_mart_refresh(spark, odd_data, str(tmp_path)) for _ in range(2))
+    assert rows_of(first) == rows_of(again)
+    assert_same(first.drop("old_key", "regis_key"), run_sql(odd_data, definition("incremental_mart_refresh")))
+
+    tables = mart.IncrementalMart(spark, str(tmp_path))
+    registrations, addresses = (read_table(spark, odd_data, name) for name in ("registration_reextract", "address_docs"))
+    members = tables.table("REGIS_DIM").read()
+    assert rows_of(members.drop("regis_key")) == rows_of(mart.registration_members(registrations, addresses))
+    assert rows_of(tables.table("CHILD_DIM").read().drop("child_key")) == rows_of(mart.children(registrations))
+    lowest, facts = dict(members.groupBy("cnsm_id").min("regis_key").collect()), first.collect()
+    assert all(row.regis_key == lowest.get(row.cust_id, -1) for row in facts)
+    assert all(row.old_key == row.regis_key for row in facts if row.cust_id in ("C2", "C3") and row.was_registered)
+    owners = {(key, row.cust_id) for row in facts for key in (row.old_key, row.regis_key) if key != -1}
+    assert len(owners) == len(dict(owners))

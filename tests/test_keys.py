@@ -20,9 +20,9 @@ def test_dense_keys_of_nothing(spark):
     assert keys.with_dense_key(frame(spark, "name string", []), "key", ["name"]).collect() == []
 
 
-def test_unique_keys_lie_above_the_given_key(spark):
-    found = [row.key for row in keys.with_unique_key(spark.range(50, numPartitions=7), "key", above=2**40).collect()]
-    assert len(set(found)) == 50 and min(found) > 2**40
+def test_next_keys_follow_the_given_key_without_gaps(spark):
+    keyed, highest = keys.with_next_keys(spark.range(50, numPartitions=7).where("id % 10 > 1"), "key", above=2**40)
+    assert sorted(row.key for row in keyed.collect()) == list(range(2**40 + 1, 2**40 + 41)) and highest == 2**40 + 40
 
 
 def test_stable_keys_can_be_computed_elsewhere_and_tell_similar_values_apart(spark):

@@ -8,14 +8,22 @@ import pytest
 
 from martsmith.feeds import read_table
 from martsmith.identity.purchases import receipt_transaction_match
-from martsmith.plans.retail import retail_config
+from martsmith.plans.retail import retail_config, retail_feeds
 from martsmith.quality.consumer_ids import feed_key_coverage, hot_join_keys
 from martsmith.quality.deliveries import drop_folder_audit, missing_deliveries
 from martsmith.quality.reconciliation import source_warehouse_reconciliation
 from martsmith.reports import consumers, revenue
 from martsmith.reports.clients import employee_tiers
 from martsmith.sources.documents import with_parsed_object
-from martsmith.staging.extracts import current_load_date, preview_rows, warehouse_query_scan
+from martsmith.staging.extracts import (
+    current_load_date,
+    document_scan,
+    drop_columns,
+    flatten_struct,
+    preview_rows,
+    warehouse_query_scan,
+)
+from martsmith.storage import scratch
 from tests.support import sample_data, settings
 
 FULL_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
@@ -58,12 +66,25 @@ def test_only_the_selected_columns_and_nested_fields_are_read(plan_of):
 
 def test_the_mark_and_the_key_ranges_reach_the_source_files(plan_of):
     def changes(spark, data_dir):
-        return retail_config(spark, data_dir, None).feeds["SB"].source.read(spark, "sync_time >= '2024-01-01 00:00:00'")
+        since = "sync_time >= '2024-01-01 00:00:00'"
+        return retail_config(spark, data_dir, None, "transaction_ranges").feeds["SB"].source.read(spark, since)
 
     pushed = re.findall(r"PushedFilters: .*", plan_of(changes))
     assert len(pushed) > 1 and all("GreaterThanOrEqual(sync_time" in p and "(app_transaction_id," in p for p in pushed)
 
 
+def test_an_export_is_scanned_once_and_a_file_patterns_beginning_is_pushed_down(plan_of):
+    assert plan_of(lambda spark, data_dir: retail_feeds(data_dir)["SB"].source.read(spark)).count("ReadSchema") == 1
+    lines = plan_of(lambda spark, data_dir: retail_feeds(data_dir)["OL"].source.lines(spark))
+    assert "StringStartsWith(file_name,receipts_)" in lines
+
+
+@pytest.mark.parametrize("job", [warehouse_query_scan, document_scan, drop_columns, flatten_struct])
+def test_jobs_that_only_read_need_no_shared_folder(spark, monkeypatch, job):
+    monkeypatch.setattr(scratch, "shared_folder", None)
+    assert job(spark, sample_data("sf0.001")).count()
+
+
 def test_a_document_is_parsed_once_however_it_is_filtered(plan_of):
     def readable(spark, data_dir):
         lines = read_table(spark, data_dir, "address_export")

@@ -60,3 +60,28 @@ def test_a_folder_with_other_content_is_never_overwritten(spark, staging, tmp_pa
     with pytest.raises(FileExistsError, match="notes.txt"):
         staging.write("F", frame(spark, "n int", [(1,)]), DAY_1)
     assert (tmp_path / "F" / "notes.txt").read_text() == "keep"
+
+
+@pytest.mark.parametrize("keep_history", [False, True])
+def test_a_failed_load_leaves_a_whole_snapshot_in_force(spark, staging, tmp_path, monkeypatch, keep_history):
+    def numbers(expression: str):
+        return spark.range(100, numPartitions=4).selectExpr(f"{expression} AS n")
+
+    staging.write("F", numbers("1L"), DAY_1)
+    with pytest.raises(PySparkException):
+        staging.write("F", numbers("if(id = 99, raise_error('lost'), id)"), DAY_1, keep_history=keep_history)
+    assert rows_of(staging.read("F")) == {(1, DAY_1): 100}
+
+    def fail_once_overwritten(area: StagingArea, *arguments) -> None:
+        if area.root == staging.root:
+            raise ConnectionError("stopped")
+        mark(area, *arguments)
+
+    mark = StagingArea._mark_finished
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(StagingArea, "_mark_finished", fail_once_overwritten)
+        staging.write("F", numbers("2L"), DAY_1, keep_history=keep_history)
+    assert rows_of(staging.read("F")) == {(2, DAY_1): 100}
+
+    staging.write("F", numbers("3L"), DAY_2)
+    assert staging.load_dates("F") == [DAY_2] and rows_of(spark.read.parquet(str(tmp_path / "F"))) == {(3, DAY_2): 100}

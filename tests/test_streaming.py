@@ -14,6 +14,7 @@ from martsmith.definitions import definition, expand
 from martsmith.feeds import read_table
 from martsmith.incremental.dimension import build_dimension
 from martsmith.storage import files
+from martsmith.storage.snapshots import StagingArea
 from martsmith.storage.tables import StoredTable
 from martsmith.streaming.accounts import AccountDescriptions
 from martsmith.streaming.dimensional import RegistrationDimension, TransactionFact
@@ -29,11 +30,13 @@ TRANSACTIONS = odd_rows.tables()["transaction_sync"]
 @pytest.fixture
 def run_shuffled(spark, odd_data, monkeypatch):
     """Deliver tables in three shuffled parts. The second run breaks right after its first commit to a table."""
-    commit = files.write_record
 
-    def commit_then_break(*arguments) -> None:
-        commit(*arguments)
-        raise ConnectionError("stopped")
+    def then_break(step):
+        def broken(*arguments, **options) -> None:
+            step(*arguments, **options)
+            raise ConnectionError("stopped")
+
+        return broken
 
     def run(job: StreamJob) -> None:
         for part in range(3):
@@ -45,7 +48,8 @@ def run_shuffled(spark, odd_data, monkeypatch):
             streams = job.landed_in(job.folder)
             if part == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                    patch.setattr(files, "write_record", commit_then_break)
+                    patch.setattr(files, "write_record", then_break(files.write_record))
+                    patch.setattr(StagingArea, "append", then_break(StagingArea.append))
                     job.catch_up(*streams)
             else:
                 job.catch_up(*streams)
@@ -57,7 +61,10 @@ def test_each_receipt_line_is_staged_once(spark, odd_data, tmp_path, run_shuffle
     job = ReceiptStaging(spark, str(tmp_path))
     run_shuffled(job)
     expected = run_sql(odd_data, "SELECT DISTINCT * EXCLUDE (file_date), file_date FROM receipt_deltas")
-    assert rows_of(job.result()) == rows_of(expected)
+    assert rows_of(job.result()) == rows_of(spark.read.parquet(f"{tmp_path}/staging/OL")) == rows_of(expected)
+    newest = job.result().agg({"ins_dt": "max"}).first()[0]
+    as_a_target_reads_it = StagingArea(spark, f"{tmp_path}/staging").read("OL")
+    assert rows_of(as_a_target_reads_it) == rows_of(job.result().where(f"ins_dt = '{newest}'"))
 
 
 def test_receipt_totals_take_back_corrections_and_voids(spark, odd_data, tmp_path, run_shuffled):

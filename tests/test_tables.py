@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -6,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from martsmith.concurrency import run_together
 from martsmith.storage import files, scratch
-from martsmith.storage.tables import StoredTable
+from martsmith.storage.tables import MAX_LOADS, StoredTable
 from tests.support import frame, rows_of
 
 SCHEMA = "key int, value string"
@@ -80,6 +82,25 @@ def test_compaction_keeps_rows_and_batch_and_frees_the_old_folders(spark, table)
     assert len(table.unused_folders()) == 3 and all(Path(folder).exists() for folder in table.unused_folders())
 
 
+def test_many_mixed_loads_equal_a_list_and_keep_few_folders(spark, table):
+    draw, expected = random.Random(3), []
+    for load in range(22):
+        rows = [(draw.choice([None, *range(40)]), f"v{load % 5}") for _ in range(300 if load == 0 else 4)]
+        changes, column = frame(spark, SCHEMA, rows), int(load in (15, 16))
+        if load % 4 == 3:
+            table.append(changes)
+        else:
+            table.merge(changes, [changes.columns[column]])
+            expected = [row for row in expected if row[column] not in {new[column] for new in rows}]
+        expected += rows
+        assert len(table.folders()) <= MAX_LOADS
+        if load % 7 == 0 or load == 12:
+            assert rows_of(table.read()) == Counter(expected)
+    for keys in ([], [None, 3, 7], range(-300, 20)):
+        found = table.rows_with(frame(spark, "key int", [(key,) for key in keys]))
+        assert rows_of(found) == Counter(row for row in expected if row[0] in keys)
+
+
 def test_a_record_is_never_overwritten(spark, tmp_path):
     files.write_record(spark, f"{tmp_path}/r.json", {"first": "é"})
     with pytest.raises(FileExistsError):

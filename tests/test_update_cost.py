@@ -1,4 +1,4 @@
-"""A small update to a large table shuffles rows in proportion to the update, not to the table."""
+"""A small update to a large table reads, shuffles and writes in proportion to the update, not to the table."""
 
 import os
 import re
@@ -17,28 +17,39 @@ from martsmith.feeds import SCHEMAS
 from martsmith.incremental.dimension import add_late_members, build_dimension, refresh_dimension
 from martsmith.incremental.history import apply_files
 from martsmith.incremental.receipts import merge_receipts
+from martsmith.incremental.transactions import load_changes, seed_fact
+from martsmith.sources import ExportedDatabaseSource
 from martsmith.storage.scratch import materialize
 from martsmith.storage.tables import StoredTable
 from martsmith.streaming.accounts import AccountDescriptions
 from martsmith.streaming.dimensional import RegistrationDimension
 from martsmith.streaming.receipts import ReceiptStaging, ReceiptTotals
 from martsmith.streaming.trade import ConsumerVisits
-from tests.support import settings
+from tests.support import rows_of, settings
 
-STORED_ROWS = 40_000
-HISTORY, UPDATE = (0, STORED_ROWS), (STORED_ROWS - 10, STORED_ROWS + 10)
+STORED_ROWS = 120_000
+HISTORY, UPDATE = (0, STORED_ROWS), (STORED_ROWS - 2, STORED_ROWS + 1)
 
 # Each made-up row has a key of its own that does not compress. Other columns are null.
 KEY = "md5(CAST(id AS string))"
 VALUES = {
     **dict.fromkeys(["cust_id", "consumer_id", "regis_cnsm_id", "receipt_id", "description", "file_name"], KEY),
     "account_number": "xxhash64(id)",
-    "file_date": "DATE '2024-01-01'",
+    "app_transaction_id": "id",
+    "txn_id": "id",
+    "sync_time": "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id)",
+    "file_date": "date_add(DATE '2024-01-01', int(id div 10000))",
     "create_time": "TIMESTAMP_NTZ '2024-01-01'",
     "regis_city": "version",
     "line_no": "version",
 }
 
+METRICS = {
+    "shuffled": '"Shuffle Bytes Written',
+    "written": '"Output Metrics":{"Bytes Written',
+    "rows_read": r'"Input Metrics":{"Bytes Read":\d+,"Records Read',
+}
+
 
 @pytest.fixture(autouse=True)
 def only_the_update_can_be_broadcast(spark) -> Iterator[None]:
@@ -55,12 +66,13 @@ def rows(spark, table: str, ids: tuple[int, int]) -> DataFrame:
     return materialize(numbered.selectExpr(*columns))
 
 
-def shuffled_bytes(spark, action: Callable[[], None]) -> int:
+def cost(spark, action: Callable[[], None]) -> dict[str, int]:
     with next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")).open(errors="replace") as log:
         log.seek(0, os.SEEK_END)
         new_events(spark, log)
         action()
-        return sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', new_events(spark, log))))
+        events = new_events(spark, log)
+    return {name: sum(map(int, re.findall(rf'{metric}":(\d+)', events))) for name, metric in METRICS.items()}
 
 
 def new_events(spark, log: TextIO) -> str:
@@ -76,14 +88,17 @@ def new_events(spark, log: TextIO) -> str:
     return events
 
 
-def assert_cheap(spark, update: Callable[[], None]) -> None:
-    """Shuffling the stored keys alone would take over eight bytes each."""
-    assert shuffled_bytes(spark, update) < 2 * STORED_ROWS
+def assert_cheap(spark, update: Callable[[], None], other_rows: int = 0) -> None:
+    """Shuffling or writing the stored keys alone would take over eight bytes each."""
+    found = cost(spark, update)
+    assert found["shuffled"] < STORED_ROWS and found["written"] < STORED_ROWS
+    assert found["rows_read"] < STORED_ROWS / 3 + other_rows
 
 
-def test_the_measure_notices_a_shuffle_of_the_stored_keys(spark):
+def test_the_measure_notices_a_pass_over_the_stored_keys(spark):
     keys = rows(spark, "account_activity", HISTORY).select("account_number")
-    assert shuffled_bytes(spark, keys.distinct().count) > 8 * STORED_ROWS
+    found = cost(spark, lambda: materialize(keys.distinct()))
+    assert min(found["shuffled"], found["written"]) > 7 * STORED_ROWS and found["rows_read"] >= STORED_ROWS
 
 
 @pytest.mark.parametrize(
@@ -108,6 +123,20 @@ def test_updates_of_the_dimension(spark, tmp_path):
     dimension, addresses = StoredTable(spark, str(tmp_path)), rows(spark, "address_docs", (0, UPDATE[1]))
     build_dimension(dimension, rows(spark, "registration_extract", HISTORY), addresses)
     update = rows(spark, "registration_updates", UPDATE)
-    assert_cheap(spark, lambda: add_late_members(dimension, update, addresses))
-    assert_cheap(spark, lambda: refresh_dimension(dimension, update, addresses, date(2024, 1, 1)))
+    # The addresses are a feed and not a stored table, so each update scans them.
+    assert_cheap(spark, lambda: add_late_members(dimension, update, addresses), 3 * STORED_ROWS)
+    assert_cheap(spark, lambda: refresh_dimension(dimension, update, addresses, date(2024, 1, 1)), 3 * STORED_ROWS)
     assert dimension.read().where("retired_on IS NULL").count() == UPDATE[1]
+
+
+def test_a_load_of_changed_transactions(spark, tmp_path):
+    fact = StoredTable(spark, f"{tmp_path}/fact")
+    seed_fact(fact, rows(spark, "txn_fct", HISTORY))
+    rows(spark, "transaction_sync", UPDATE).write.parquet(f"{tmp_path}/source")
+    source = ExportedDatabaseSource(tables={"sales": f"{tmp_path}/source"}, query="SELECT * FROM sales")
+    assert_cheap(spark, lambda: load_changes(fact, source))
+    assert rows_of(fact.read().groupBy("load_no", "replaced").count()) == {
+        (0, False, STORED_ROWS - 1): 1,
+        (1, True, 1): 1,
+        (1, False, 1): 1,
+    }
