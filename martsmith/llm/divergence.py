@@ -33,7 +33,7 @@ class Rules:
     max_repeat_percent: int = 50
     max_character_distance: float = 0.25
     max_word_distance: float = 0.28
-    min_words_for_histogram: int = 80
+    min_words_for_histogram: int = 50
     noise_allowance: float = 2.0
 
     def base_failed(self, counts: TextCounts) -> np.ndarray:
@@ -82,7 +82,7 @@ def verdict(text: Column, languages: list[Reference], rules: Rules = Rules()) ->
     and the distances are null. Of equally near languages the first by name is reported.
     """
     judge = per_text(lambda texts: _judge(texts, languages, rules), _VERDICT)
-    return judge(F.coalesce(F.make_valid_utf8(text), F.lit("")))
+    return judge(whole_text(text))
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -105,7 +105,8 @@ def _count(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.Recor
             texts = batch["text"].filter(pc.is_in(batch["lang"], pa.array([lang], batch["lang"].type)))
             tallies = [tally for part in slices(texts) for tally in _tallies(texts[part], rules)]
             if tallies:
-                summed = pa.concat_tables(tallies).group_by(["kind", "item"], use_threads=False).aggregate([("n", "sum")])
+                summed = pa.concat_tables(tallies).group_by(["kind", "item"], use_threads=False)
+                summed = summed.aggregate([("n", "sum")])
                 summed = summed.add_column(0, "lang", pa.repeat(pa.scalar(lang, pa.string()), summed.num_rows))
                 yield from summed.rename_columns(["lang", "kind", "item", "n"]).to_batches()
 
