@@ -27,7 +27,9 @@ _HEADER = path_bits(["header"])
 _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore.".split()
 
 
-def fit(pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 100_000, layouts: int = 1500, steps: int = 400) -> BiLstm:
+def fit(
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 100_000, layouts: int = 1500, steps: int = 400
+) -> BiLstm:
     """Train on at most ``max_pages`` pages of up to ``max_page_bytes``, and on random ``layouts`` of their prose.
 
     Nobody has to label anything: a sampled page that marks up its article labels its own blocks, and a layout's article
@@ -36,9 +38,11 @@ def fit(pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 100_000, l
     small = pages.select(whole_text("html").alias("html")).where(F.octet_length("html").between(1, max_page_bytes))
     reader = BlockReader()
     sampled = [reader.read(page) for page in sample_of(small, max_pages, F.col("html"), F.col("html")).to_pylist()]
-    examples = [(blocks, labels) for blocks in sampled if any(labels := [_marked_as_content(block) for block in blocks])]
+    marked = ((blocks, [_marked_as_content(block) for block in blocks]) for blocks in sampled)
+    examples = [(blocks, labels) for blocks, labels in marked if any(labels)]
 
-    maker = LayoutMaker([word for blocks in sampled for block in blocks for word in block.text.split()] or _FILLER, seed=0)
+    prose = [word for blocks in sampled for block in blocks for word in block.text.split()]
+    maker = LayoutMaker(prose or _FILLER, seed=0)
     for page, article in (maker.page() for _ in range(layouts)):
         if blocks := reader.read(page):
             examples.append((blocks, [block.text in article for block in blocks]))
@@ -55,7 +59,7 @@ def main_text(page: Column, labeller: BiLstm) -> Column:
     def extract(pages: pa.Array) -> dict[str, list[str]]:
         return {"text": main_texts(pages.to_pylist(), labeller)}
 
-    return per_text(extract, "text string")(F.coalesce(F.make_valid_utf8(page), F.lit("")))["text"]
+    return per_text(extract, "text string")(whole_text(page))["text"]
 
 
 def main_texts(pages: list[str], labeller: BiLstm) -> list[str]:
@@ -99,7 +103,8 @@ def _bits(numbers: tuple[int, ...]) -> np.ndarray:
 
 
 def _marked_as_content(block: Block) -> bool:
-    return bool(block.path & _CONTENT) and not block.path & _FURNITURE and not (block.path & _HEADER and block.link_share > 0.5)
+    is_menu = block.path & _HEADER and block.link_share > 0.5
+    return bool(block.path & _CONTENT) and not block.path & _FURNITURE and not is_menu
 
 
 def _train(examples: list[tuple[list[Block], list[bool]]], steps: int) -> BiLstm:

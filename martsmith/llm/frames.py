@@ -17,9 +17,9 @@ T = TypeVar("T")
 _SMALL_BYTES_PER_CORE = 8 << 20
 
 
-def whole_text(column: str = "text") -> Column:
+def whole_text(text: Column | str = "text") -> Column:
     """The text as valid UTF-8, with null as empty."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def row_key(*columns: str) -> Column:

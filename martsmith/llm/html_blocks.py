@@ -4,6 +4,7 @@ import functools
 import html
 import re
 import zlib
+from collections.abc import Sequence
 from typing import NamedTuple
 
 # Elements that do not interrupt a block of text.
@@ -15,7 +16,8 @@ INLINE_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("canvas iframe noscript object select svg template".split())
 # The open elements that a start tag ends.
-_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_TERMS, _CELLS = ("dt", "dd"), ("td", "th")
+_ENDS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
 # Tags, and words in classes, ids and roles, that get a place of their own in a tag-path vector. Others are hashed.
 CONTENT_TAGS = "article main".split()
@@ -67,7 +69,7 @@ class _Element(NamedTuple):
     unseen: bool
 
 
-def path_bits(tags: list[str] = (), words: list[str] = ()) -> int:
+def path_bits(tags: Sequence[str], words: Sequence[str] = ()) -> int:
     bits = 0
     for name in (*(f"<{tag}" for tag in tags), *words):
         bits |= _BITS.get(name) or 1 << len(_NAMED) + zlib.crc32(name.encode()) % _HASHED_BITS
@@ -122,7 +124,8 @@ class BlockReader:
         if not (tag in _UNSEEN_TAGS and attributes.endswith("/")):
             above = self._open[-1]
             self._elements += 1
-            self._open.append(_Element(tag, above.path | bits, bits, self._elements, above.number, above.unseen or unseen))
+            path, unseen = above.path | bits, above.unseen or unseen
+            self._open.append(_Element(tag, path, bits, self._elements, above.number, unseen))
             self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
     def _close(self, tag: str) -> None:
@@ -143,7 +146,8 @@ class BlockReader:
             raw, element = "".join(self._parts), self._open[-1]
             if text := " ".join(raw.split()):
                 link_share = min(1.0, self._linked / len(raw))
-                self._blocks.append(Block(text, element.path, element.leaf, len(self._open), element.parent, link_share))
+                depth = len(self._open)
+                self._blocks.append(Block(text, element.path, element.leaf, depth, element.parent, link_share))
             self._parts = []
         self._linked, self._in_link = 0, False
 

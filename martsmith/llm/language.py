@@ -31,7 +31,7 @@ _EXHAUSTIVE_CODE_LANGUAGES = 6
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``code`` and ``trust`` have a row per language, ``log_ratios`` one per n-gram bucket, and all a column per bit."""
+    """``code`` and ``trust`` have a row per language, ``log_ratios`` one per n-gram bucket. Columns are bits."""
 
     languages: list[str]
     code: np.ndarray
@@ -99,17 +99,17 @@ def language_of(text: Column, model: LanguageModel, min_lead: float = 0.1) -> Co
     ``min_lead``. Ties go to the first language by name. A null text, one without a letter, or any text under a model
     that saw no examples, is ``und`` with score 0. Repeated rows get the same answer.
     """
-    predict = per_text(lambda texts: model.predict(texts, min_lead), "lang_pred string, score double, ambiguous boolean")
-    return predict(F.coalesce(F.make_valid_utf8(text), F.lit("")))
+    schema = "lang_pred string, score double, ambiguous boolean"
+    predict = per_text(lambda texts: model.predict(texts, min_lead), schema)
+    return predict(whole_text(text))
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows whose language is neither undetermined nor ambiguous, with the predicted ``lang`` where it was null."""
     judged = spread(documents).select(F.struct("*").alias("row"), language_of(F.col("text"), model).alias("found"))
     kept = judged.where((F.col("found.score") > 0) & ~F.col("found.ambiguous"))
-    return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred")).alias("row")).select(
-        "row.*"
-    )
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
+    return kept.select(labelled.alias("row")).select("row.*")
 
 
 def codewords(languages: int) -> np.ndarray:

@@ -38,7 +38,7 @@ def plan_mix(
     units = materialize(sized.groupBy("key", "doc_id", "of", "size").agg(F.count("*").alias("rows")))
     sources = materialize(_targets(units, weights, share, max_epochs))
 
-    # All sources stand in one line that is cut into even slices, so a large source is shared among tasks like any other.
+    # All sources stand in one line that is cut into even slices, so a large source is shared among many tasks.
     units = lookup(units, sources, ["of"], "inner").withColumn("place", draw("key", F.lit(seed)))
     lined_up = OrderedGroups.of(units, [], ["of", "size", "place", "key"]).add(before=TotalBefore("expected")).rows()
     start = F.col("before") - F.col("before_source") + draw("of", F.lit(seed)).cast(_COPIES)
@@ -47,7 +47,9 @@ def plan_mix(
     return planned.select("key", "doc_id", "of.source", "size", "source_size", "target", "copies")
 
 
-def mix(documents: DataFrame, weights: Weights, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0) -> DataFrame:
+def mix(
+    documents: DataFrame, weights: Weights, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
+) -> DataFrame:
     """Each row, with all its columns, as often as ``plan_mix`` takes it. An empty table stays empty."""
     taken = plan_mix(documents, weights, share, max_epochs, seed).where("copies > 0").select("key", "copies").distinct()
     rows = keyed_rows(documents, _key()).join(materialize(taken), "key")
@@ -77,10 +79,12 @@ def _targets(units: DataFrame, weights: Weights, share: float, max_epochs: float
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     capped = F.coalesce(F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    levels = sources.withColumn("level", F.try_divide(share * F.sum("source_size").over(everything) - capped, open_weight))
+    budget = share * F.sum("source_size").over(everything)
+    levels = sources.withColumn("level", F.try_divide(budget - capped, open_weight))
     target = F.least("cap", F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0)))
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
     targets = levels.withColumn("target", target).withColumn("expected", expected)
     earlier = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(F.col("units") * F.col("expected")).over(earlier).cast("decimal(28,12)"), F.lit(0))
-    return targets.select(F.struct("source").alias("of"), "source_size", "target", "expected", before.alias("before_source"))
+    source = F.struct("source").alias("of")
+    return targets.select(source, "source_size", "target", "expected", before.alias("before_source"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -44,7 +44,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest by cosine, ties to the smaller id.
 
-    Both frames have ``vec_id`` and ``embedding``. Every vector is indexed, in hashed blocks of about ``block_rows``, and
+    Both frames have ``vec_id`` and ``embedding``. All vectors are indexed, in blocks of about ``block_rows``, and
     every block of queries searches every block of the index. A query never finds its own id, and with fewer than ``k``
     candidates it gets them all. Rows with a null id, and vectors that are null, zero, or hold a null or non-finite
     number, take no part. Only vectors of equal length are compared. An id that repeats counts once, at its best score.
@@ -53,7 +53,7 @@ def nearest_neighbours(
     index_blocks = max(1, math.ceil(vectors.count() / block_rows))
     query_blocks = max(1, math.ceil(queries.count() / block_rows))
 
-    def tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+    def tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
         others = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
         return rows.select("*", block, others).groupBy("dimensions", "index_block", "query_block")
@@ -63,7 +63,8 @@ def nearest_neighbours(
 
     asked = tiles(queries, "query_block", query_blocks, "index_block", index_blocks)
     indexed = tiles(vectors, "index_block", index_blocks, "query_block", query_blocks)
-    found = asked.cogroup(indexed).applyInArrow(search, _FOUND).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    found = asked.cogroup(indexed).applyInArrow(search, _FOUND)
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -11,6 +11,8 @@ from martsmith.llm.html_blocks import CONTENT_WORDS, FURNITURE_WORDS
 
 _NEUTRAL_WORDS = "box col container grid inner item layout page row wrap wrapper".split()
 _THREAD_WORDS = "comments discussion replies".split()
+_LISTS = [("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("figure", "figcaption")]
+_ARTICLES = [("article", []), ("article", CONTENT_WORDS), ("main", []), ("div", CONTENT_WORDS)]
 
 
 class LayoutMaker:
@@ -60,8 +62,9 @@ class LayoutMaker:
         for _ in range(pick([1, 2, 3, 4, 6, 9, 14, 22])):
             kind = self.random.random()
             if kind < 0.08:
-                outer, inner = pick([("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("figure", "figcaption")])
-                body += f"<{outer}>{''.join(self._block(inner, 1, 25, kept=True) for _ in range(pick([1, 3, 5])))}</{outer}>"
+                outer, inner = pick(_LISTS)
+                items = "".join(self._block(inner, 1, 25, kept=True) for _ in range(pick([1, 3, 5])))
+                body += f"<{outer}>{items}</{outer}>"
             elif kind < 0.2:
                 body += self._block(pick(["h2", "h3", "h4", "blockquote", "pre"]), 1, 30, kept=True)
             elif kind < 0.27 and self.named:
@@ -73,7 +76,7 @@ class LayoutMaker:
             title = self._wrap(title, "header", [])
         body = self._wrap(body, "div", CONTENT_WORDS) if self.random.random() < 0.3 else self._neutral(body)
         body += self._thread() * (self.random.random() < 0.15)
-        return self._wrap(title + body, *pick([("article", []), ("article", CONTENT_WORDS), ("main", []), ("div", CONTENT_WORDS)]))
+        return self._wrap(title + body, *pick(_ARTICLES))
 
     def _links(self) -> str:
         links = [f'<a href="/">{html.escape(self._prose(1, 6))}</a>' for _ in range(self.random.randint(2, 8))]

@@ -71,7 +71,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
         statistics = text_statistics(texts)
         return {"score": np.where(statistics[:, 0] > 0, model.scores(statistics), 0.0)}
 
-    return per_text(score, "score double")(F.coalesce(F.make_valid_utf8(text), F.lit("")))["score"]
+    return per_text(score, "score double")(whole_text(text))["score"]
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
@@ -122,7 +122,8 @@ def _tell_apart(positives: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Logistic regression of trusted against unlabelled."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return sigmoid(mixed @ weights) @ mixed / len(mixed) - sigmoid(-positives @ weights) @ positives / len(positives)
+        from_mixed = sigmoid(mixed @ weights) @ mixed / len(mixed)
+        return from_mixed - sigmoid(-positives @ weights) @ positives / len(positives)
 
     return _descend(gradient, np.zeros(positives.shape[1]), 0.003 + 3 / len(positives))
 

@@ -14,7 +14,7 @@ from martsmith.llm.arrays import sigmoid
 
 @dataclass(frozen=True)
 class BiLstm:
-    """``parameters`` are the dense input layer, the gates of each direction and the output layer, biases last in each."""
+    """``parameters`` are the input layer, the gates of each direction and the output layer, each with biases last."""
 
     parameters: list[np.ndarray]
 
@@ -22,7 +22,8 @@ class BiLstm:
     def untrained(cls, inputs: int, embedding: int, hidden: int, random: np.random.Generator) -> "BiLstm":
         gates = (embedding + hidden, 4 * hidden)
         shapes = [(inputs, embedding), gates, gates, (embedding + 2 * hidden, 1)]
-        return cls([(random.standard_normal((rows + 1, columns)) / rows**0.5).astype(np.float32) for rows, columns in shapes])
+        drawn = (random.standard_normal((rows + 1, columns)) / rows**0.5 for rows, columns in shapes)
+        return cls([values.astype(np.float32) for values in drawn])
 
     def logits(self, inputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return self._forward(inputs, offsets, ([], []), remember=False)[-1]
@@ -40,7 +41,8 @@ class BiLstm:
             d_gates, earlier = _back_through_time(gates[width:-1], tape, d_hidden)
             d_directions.append(_affine_gradient(np.hstack([embedded, earlier]), d_gates))
             d_embedded = d_embedded + d_gates @ gates[:width].T
-        return [_affine_gradient(inputs, d_embedded * (embedded > 0)), *d_directions, _affine_gradient(joined, d_logits)]
+        d_dense = _affine_gradient(inputs, d_embedded * (embedded > 0))
+        return [d_dense, *d_directions, _affine_gradient(joined, d_logits)]
 
     def _forward(self, inputs: np.ndarray, offsets: np.ndarray, tapes: tuple[list, list], remember: bool) -> tuple:
         dense, *directions, output = self.parameters
@@ -89,7 +91,8 @@ def _back_through_time(recurrent: np.ndarray, tape: list, d_states: np.ndarray)
         d_cell = carried_cell[:lanes] + d_hidden * opened[:, 2 * size :] * (1 - squashed**2)
         d_opened = np.hstack([d_cell * earlier_cell, d_cell * candidate, d_hidden * squashed]) * opened * (1 - opened)
         d_gates[rows] = d_raw = np.hstack([d_opened, d_cell * opened[:, size : 2 * size] * (1 - candidate**2)])
-        earlier[rows], carried_hidden[:lanes], carried_cell[:lanes] = earlier_hidden, d_raw @ recurrent.T, d_cell * opened[:, :size]
+        earlier[rows] = earlier_hidden
+        carried_hidden[:lanes], carried_cell[:lanes] = d_raw @ recurrent.T, d_cell * opened[:, :size]
     return d_gates, earlier
 
 

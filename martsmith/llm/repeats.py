@@ -57,7 +57,8 @@ def repeated_spans(
 
     announced = shards.groupBy("shard").applyInArrow(task(search.announce), PARCELS)
     shared = stored(announced.groupBy("address").applyInArrow(task(search.find_shared), PARCELS))
-    fragments = shards.groupBy("shard").cogroup(shared.groupBy("address")).applyInArrow(task(search.send_shared), PARCELS)
+    informed = shards.groupBy("shard").cogroup(shared.groupBy("address"))
+    fragments = informed.applyInArrow(task(search.send_shared), PARCELS)
     windows = fragments.groupBy("address").applyInArrow(task(search.merge), PARCELS)
     layout = "doc_id long, text_hash int, spans array<struct<start: int, end: int>>"
     spans = windows.groupBy("address").applyInArrow(task(search.gather), layout)
@@ -83,7 +84,7 @@ def cut_repeats(documents: DataFrame, min_length: int = 50, **limits: int) -> Da
 def remove_repeats(documents: DataFrame, min_length: int = 50, **limits: int) -> DataFrame:
     """The rows with their repeated spans cut out of ``text``, less those of which nothing is left.
 
-    A character that a span cuts in two goes with it. Rows without a repeat, null and empty texts included, are unchanged.
+    A character that a span cuts in two goes with it. Rows without a repeat, null and empty texts too, are unchanged.
     """
     rows = _with_spans(documents, min_length, limits)
     rows = rows.select("row", _outside_spans(whole_characters=True).cast("string").alias("left"))
@@ -166,7 +167,8 @@ class _Search:
         settled = _joined(self._spans(records[later], 0, records["windows"][later]))
         addresses = (fragments.anchors[~later] >> _COUNT_BITS) % np.uint64(self.shards)
         own = shard[0].as_py()
-        return pa.concat_tables([send(records[~later], addresses, own), send(settled, np.full(len(settled), own), _SETTLED)])
+        passing_through = send(settled, np.full(len(settled), own), _SETTLED)
+        return pa.concat_tables([send(records[~later], addresses, own), passing_through])
 
     def merge(self, parcels: pa.Table) -> pa.Table:
         """The spans of the windows that an earlier document has, addressed by document."""
@@ -192,7 +194,7 @@ class _Search:
         return pa.table({"doc_id": spans["doc_id"][firsts], "text_hash": spans["text_hash"][firsts], "spans": lists})
 
     def _earliest_documents(self, fragments: np.ndarray, earliest: np.ndarray) -> np.ndarray:
-        """For each window of each distinct fragment. A fragment that is alone at its anchor has nothing to merge with."""
+        """For each window of each distinct fragment. One that is alone at its anchor has nothing to merge with."""
         found = np.repeat(earliest[:, None], self.fragmenter.max_windows, axis=1)
         _, anchor, counts = np.unique(fragments["anchor"], return_inverse=True, return_counts=True)
         meeting = np.flatnonzero(counts[anchor] > 1)

@@ -11,11 +11,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import normalizers
 
 from martsmith.llm.arrays import offsets_of
-from martsmith.llm.frames import once_per_worker, per_text
+from martsmith.llm.frames import once_per_worker, per_text, whole_text
 from martsmith.llm.transducer import START, Transducer
 
 _CHUNK = 128
@@ -36,7 +35,7 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
         return {"n": count_tokens(transducer(), texts.to_pylist())}
 
-    return per_text(count, "n long")(F.coalesce(F.make_valid_utf8(text), F.lit("")))["n"]
+    return per_text(count, "n long")(whole_text(text))["n"]
 
 
 def count_tokens(transducer: Transducer, texts: list[str], chunk: int = _CHUNK) -> np.ndarray:

@@ -35,7 +35,8 @@ def document_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capa
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
                 ids, offsets = encoder().encode(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _pieces(batch["doc_id"][part], ended, np.diff(offsets) + 1, capacity)
 
     texts = spread(documents.select(documents["doc_id"].cast("long").alias("doc_id"), whole_text().alias("text")))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -91,7 +92,7 @@ class Encoder:
 
     def _ask_about_words(self, words: pa.Array) -> pa.Array:
         """Plain words that begin with a space stay apart when strung together, which saves a call for each."""
-        plain = pc.match_substring_regex(words.cast(pa.string()), r"^ [\pL\pN[:punct:]]+$").to_numpy(zero_copy_only=False)
+        plain = np.asarray(pc.match_substring_regex(words.cast(pa.string()), r"^ [\pL\pN[:punct:]]+$"))
         data, offsets = flat_bytes(words.filter(plain))
         lines = binary_array(data, np.append(offsets[:-1:_WORDS_PER_CALL], offsets[-1])).cast(pa.string())
         ids = self._ask(lines.to_pylist()).flatten()
@@ -111,7 +112,7 @@ def _splits_at_words(spec: dict) -> bool:
     )
     return (
         spec["normalizer"] is None
-        and (splitting.get("type"), splitting.get("use_regex"), splitting.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitting.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and model["type"] == "BPE"
         and not (model["dropout"] or model["end_of_word_suffix"] or model["continuing_subword_prefix"])
         and added_stay_whole

@@ -29,7 +29,7 @@ def labeller(spark) -> BiLstm:
     [
         ("<p>a<b>b</b>c<br>d\n\t e</p><P>&amp;lt; &#233;&eacute; &nosuch;", ["abc d e", "&lt; éé &nosuch;"]),
         ("<title>t</title><script>if (a<b) x='</p>'</script><style>p{}</style>x<!-- <p>y -->z", ["xz"]),
-        ("<div title='a>b'>1 < 2<div hidden>no<p>no</div>3<svg/><svg><text>no</text></svg>4</span></div>", ["1 < 2", "34"]),
+        ("<div title='a>b'>1 < 2<div hidden>no<p>no</div>3<svg/><svg><g>no</g></svg>4</span></div>", ["1 < 2", "34"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<p style='display: none'>no<p>e<!-- open", ["a", "b", "c", "d", "e"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("", []),

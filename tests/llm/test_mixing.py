@@ -22,8 +22,9 @@ def corpus(spark):
 def targets_by_resharing(sizes: dict, weights: dict) -> dict:
     capped: dict = {}
     while True:
-        level = (sum(sizes.values()) - sum(capped.values())) / sum(weights[name] for name in sizes if name not in capped)
-        over = {name: 3 * size for name, size in sizes.items() if name not in capped and level * weights[name] > 3 * size}
+        uncapped = [name for name in sizes if name not in capped]
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(weights[name] for name in uncapped)
+        over = {name: 3 * sizes[name] for name in uncapped if level * weights[name] > 3 * sizes[name]}
         if not over:
             return {name: capped.get(name, level * weights[name]) for name in sizes}
         capped |= over
@@ -31,7 +32,8 @@ def targets_by_resharing(sizes: dict, weights: dict) -> dict:
 
 def test_sources_come_within_one_document_of_their_targets(corpus):
     plan = mixing.plan_mix(corpus, (5, 2, 1)).collect()
-    assert {row.doc_id: row.size for row in plan} == {row.doc_id: len((row.text or "").encode().split()) for row in corpus.collect()}
+    words = {row.doc_id: len((row.text or "").encode().split()) for row in corpus.collect()}
+    assert {row.doc_id: row.size for row in plan} == words
     sizes = {name: sum(row.size for row in plan if row.source == name) for name in SOURCES}
     targets = targets_by_resharing(sizes, dict(zip(SOURCES, [5, 2, 1] * 3)))
     assert any(targets[name] == 3 * sizes[name] for name in SOURCES)
@@ -50,7 +52,8 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_partitioning(spark, corpu
 
 
 def test_the_mix_repeats_whole_rows_and_unnamed_sources_get_nothing(spark):
-    rows = with_clashing_columns(documents(spark, ["a b", "a b", "c d e f"], doc_id=[None, None, 2], source=[None, None, "s"]))
+    rows = documents(spark, ["a b", "a b", "c d e f"], doc_id=[None, None, 2], source=[None, None, "s"])
+    rows = with_clashing_columns(rows)
     mixed = mixing.mix(rows, {None: 1})
     assert mixed.columns == rows.columns and rows_of(mixed.select("doc_id", "text")) == {(None, "a b"): 4}
 

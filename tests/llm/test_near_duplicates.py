@@ -13,7 +13,10 @@ from tests.support import rows_of
 
 def classes_by_brute_force(texts: list[str], idf_strength: float) -> dict[int, int]:
     different = {text: text.lower().split() for text in texts}
-    counts = {text: Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))) for text, words in different.items()}
+    counts = {
+        text: Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
+        for text, words in different.items()
+    }
     frequency = Counter(shingle for shingles in counts.values() for shingle in shingles)
     idf = {shingle: 1 - idf_strength * math.log(n) / math.log(len(different)) for shingle, n in frequency.items()}
     weights = [{shingle: (1 + math.log(n)) * idf[shingle] for shingle, n in counts[text].items()} for text in texts]

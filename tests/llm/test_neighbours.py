@@ -11,7 +11,8 @@ def recall(found: list, ids: np.ndarray, vectors: np.ndarray, every: int) -> flo
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines, place = unit @ unit.T - 3 * np.eye(len(ids)), {vec_id: row for row, vec_id in enumerate(ids)}
     assert all(row.score == pytest.approx(cosines[place[row.query_id], place[row.vec_id]], abs=1e-12) for row in found)
-    truth = {(ids[row], ids[other]) for row in np.flatnonzero(ids % every == 0) for other in np.argsort(-cosines[row])[:5]}
+    queries = np.flatnonzero(ids % every == 0)
+    truth = {(ids[row], ids[other]) for row in queries for other in np.argsort(-cosines[row])[:5]}
     assert len(found) == len(truth)
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
 

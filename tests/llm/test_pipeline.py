@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         kept[name] = docs.collect()
     ids = {name: [row.doc_id for row in rows] for name, rows in kept.items()}
     assert set(range(44)) <= set(ids["identify_languages"]) and not set(range(44, 49)) & set(ids["identify_languages"])
-    assert [ids["drop_near_duplicates"].count(number) for number in (0, 1, 2, 40, 41, 42, 43, None)] == [1, 1, 1, 0, 0, 1, 1, 1]
+    copies = [ids["drop_near_duplicates"].count(number) for number in (0, 1, 2, 40, 41, 42, 43, None)]
+    assert copies == [1, 1, 1, 0, 0, 1, 1, 1]
     cut = {row.doc_id: row for row in kept["cut_repeated_passages"]}
     assert [cut[number].text for number in range(40)] == clean
     assert passage in cut[42].text and cut[43].text == f" {prose(51, 90)}" and cut[43].n_chars == len(cut[43].text)

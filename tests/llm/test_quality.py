@@ -38,7 +38,7 @@ def test_odd_texts_get_a_score_whatever_was_learned(spark, trusted):
 
 def test_base_counts_are_what_their_statement_says(spark, tmp_path):
     texts = [*ODD_TEXTS, "a b c a b c d", "a a a a", "x\n \nx\n \nx\r\nx", "a#b *$ %&|<>", (prose(1, 40) + "\n") * 900]
-    pq.write_table(arrow_table(DOCUMENTS, [(number, text) for number, text in enumerate(texts)]), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table(DOCUMENTS, list(enumerate(texts))), tmp_path / "documents.parquet")
     for data_dir in (str(tmp_path), sample_data("sf0.001")):
         expected = run_sql(data_dir, definition("base_quality_counts"))
         assert_same(jobs.quality_rule_verdicts(spark, data_dir).select(*expected.column_names), expected)
@@ -51,7 +51,8 @@ def test_the_distance_is_0_for_equal_and_1_for_disjoint_histograms():
 
 def test_texts_unlike_every_language_go_and_a_wrong_label_does_no_harm(spark):
     clean = [prose(seed, 60 + 20 * seed, name) for name in ("aa", "bb") for seed in range(30)]
-    junk = [prose(1, 300).upper(), prose(2, 300).replace(" ", "### "), " ".join(f"kalomi{'nu' * n}" for n in range(200))]
+    keywords = " ".join(f"kalomi{'nu' * n}" for n in range(200))
+    junk = [prose(1, 300).upper(), prose(2, 300).replace(" ", "### "), keywords]
     labelled = documents(spark, clean, lang=["aa"] * 30 + [None] * 30)
     verdict = divergence.verdict(F.col("text"), divergence.references(with_clashing_columns(labelled)))
     judged = documents(spark, clean + junk + ["too short"], lang=["bb"] * 64).select("doc_id", verdict.alias("found"))

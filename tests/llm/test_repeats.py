@@ -38,7 +38,8 @@ def test_every_window_lies_in_one_fragment_and_equal_windows_share_an_anchor(len
 @pytest.mark.parametrize("limits", [{}, {"shard_bytes": 3000, "max_fragments": 3}])
 def test_what_is_kept_equals_brute_force(spark, limits):
     story, passage, phrase = prose(1, 400, "cc"), prose(2, 60), prose(3, 30)[:55]
-    texts = [story, story, *(edited(story, seed, 8) for seed in range(5)), *ODD_TEXTS, *ODD_TEXTS, passage[:49], passage[:50]]
+    texts = [story, story, *(edited(story, seed, 8) for seed in range(5)), *ODD_TEXTS, *ODD_TEXTS]
+    texts += [passage[:49], passage[:50]]
     texts += [f"{prose(seed, 9)} {passage} {passage}" for seed in range(4)]
     texts += [f"{prose(seed, 5)}{phrase[seed % 7 : 55 - seed % 5]}{prose(-seed, 5)}" for seed in range(40)]
     doc_ids = random.Random(0).sample(range(-20, 200), len(texts))
