@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import jobs, language, mixing, near_duplicates, repeats
-from martsmith.storage.scratch import materialize
+from martsmith.storage.scratch import new_folder, own_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +46,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a folder. Each one's result stays in ``<work_dir>/<stage>``."""
+    work_dir = work_dir or new_folder(spark, "corpus")
     docs = jobs.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with own_scratch():
+            stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
+        docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs
