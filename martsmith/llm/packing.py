@@ -4,6 +4,7 @@ Pieces of one length are interchangeable, so the packing is decided on the histo
 sequences at a time. That plan is global, yet its size is bounded by the capacity and not by the number of pieces.
 """
 
+import itertools
 from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from martsmith.storage.scratch import materialize
 
 
 class Slots(NamedTuple):
-    """Places for ``count`` pieces of a length, from its ``first_rank`` on: ``each`` to a sequence, from ``offset``."""
+    """Places for ``count`` pieces of a length, ``each`` to a sequence from ``offset`` on. Ranks go shortest first."""
 
     length: int
     first_rank: int
@@ -43,7 +44,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     layout = ", ".join(f"{name} long" for name in Slots._fields)
     slots = pieces.sparkSession.createDataFrame(plan_slots(histogram, capacity), layout)
-    ranked = OrderedGroups.of(rows, ["length"], ["tie"]).add(rank=TotalBefore("1L")).rows()
+    ranked = OrderedGroups.of(rows, [], ["length", "tie"]).add(rank=TotalBefore("1L")).rows()
     # The plan has at most three runs of sequences per length, each with at most one row per length.
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < first_rank + count")
     return placed.selectExpr(
@@ -65,7 +66,8 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 class _Plan:
     def __init__(self, histogram: Mapping[int, int], capacity: int):
-        self.histogram, self.left, self.capacity = histogram, dict(histogram), capacity
+        self.left, self.capacity = dict(sorted(histogram.items())), capacity
+        self.last_ranks = dict(zip(self.left, itertools.accumulate(self.left.values())))
         self.slots: list[Slots] = []
         self.runs_by_gap: dict[int, list[tuple[int, int]]] = defaultdict(list)
         self.sequences = 0
@@ -77,7 +79,7 @@ class _Plan:
     def place(self, length: int, first: int, sequences: int, each: int, gap: int) -> int:
         """Put ``each`` pieces into every sequence of a run, and return the gap that is left."""
         if sequences and each:
-            rank = self.histogram[length] - self.left[length]
+            rank = self.last_ranks[length] - self.left[length]
             self.slots.append(Slots(length, rank, sequences * each, first, each, self.capacity - gap))
             self.left[length] -= sequences * each
         return gap - each * length
