@@ -66,7 +66,8 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray) -> tuple[np.ndarray,
     """Each chunk's map on all states that can enter it: per entry, the next chunk's entry and the count.
 
     An entry is a chunk and a state. The first entries are one guess per chunk, which is exact after white space, and
-    then the end of all chunks. Entries are added until every map's results are in the domain of the next.
+    then the end of all chunks. Entries are added until every map's results are in the domain of the next. A long run
+    of one pattern can keep a state that no guess has, so such a state is also tried ever further ahead.
     """
     guesses, _ = _run(transducer, np.full(len(chunks), START), chunks[:, -_LOOK_BACK:])
     guesses = np.concatenate([[START], guesses])
@@ -75,16 +76,15 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray) -> tuple[np.ndarray,
     places, states = np.arange(len(chunks)), guesses[:-1]
     while len(places):
         exits, emitted = _run(transducer, states, chunks[places])
-        following, new = places + 1, []
+        following, known = places + 1, len(others)
         for lane in np.flatnonzero(exits != guesses[following]).tolist():
-            entry = (int(following[lane]), int(exits[lane]))
-            if entry not in others:
-                others[entry] = len(guesses) + len(others)
-                new.append(entry)
-            following[lane] = others[entry]
+            following[lane] = others.setdefault((int(following[lane]), int(exits[lane])), len(guesses) + len(others))
+        for state, place in {state: place for place, state in sorted(list(others)[known:])}.items():
+            for ahead in range(place + 1, min(place + 2 ** len(counts), len(chunks))):
+                others.setdefault((ahead, state), len(guesses) + len(others))
         successors.append(following)
         counts.append(emitted)
-        places, states = np.array(new, np.int64).reshape(-1, 2).T
+        places, states = np.array(list(others)[known:], np.int64).reshape(-1, 2).T
     end = len(chunks)
     return np.insert(np.concatenate(successors), end, end), np.insert(np.concatenate(counts), end, 0), end
 
