@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martsmith.functions.text import quoted
 from martsmith.operators.ordered import OrderedGroups, TotalBefore
 from martsmith.storage.scratch import materialize
 
@@ -34,9 +35,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     a hash of the row, so reruns agree, and repeated rows each get a place. A null length, or one outside 1 to
     ``capacity``, is refused. No pieces give no rows.
     """
-    row = F.struct("*")
     pieces = pieces.drop("sequence_id", "offset")
-    rows = materialize(pieces.select(F.col("length").cast("long"), F.xxhash64(row).alias("tie"), row.alias("row")))
+    tie = F.xxhash64(*(quoted(name) for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind))
+    rows = materialize(pieces.select(F.col("length").cast("long"), tie.alias("tie"), F.struct("*").alias("row")))
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(length).count().collect())
     if None in histogram:
@@ -54,6 +55,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def sequences(placed: DataFrame) -> DataFrame:
+    """``(sequence_id, doc_ids, offsets, ids)`` from packed pieces that have their ``ids``, ready to train on."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return placed.groupBy("sequence_id").agg(in_order.alias("pieces")).selectExpr(
+        "sequence_id",
+        "pieces.doc_id AS doc_ids",
+        "pieces.offset AS offsets",
+        "aggregate(pieces.ids, X'', (joined, more) -> concat(joined, more)) AS ids",
+    )
+
+
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     """Where the pieces of each length go, given how many there are."""
     plan = _Plan(histogram, capacity)

@@ -54,7 +54,7 @@ def documents(spark: SparkSession, texts: list, **columns: list) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
+    return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING), "map('a', 1) AS tags")
 
 
 def without_earlier_windows(rows: list[tuple[int | None, str | None]], length: int) -> list[bytes]:

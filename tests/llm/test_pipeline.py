@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         columns, docs = docs.dtypes, materialize(stage(spark, docs, ""))
         assert docs.dtypes == columns
-        kept[name] = docs.collect()
+        kept[name] = docs.drop("tags").collect()
     ids = {name: [row.doc_id for row in rows] for name, rows in kept.items()}
     assert set(range(44)) <= set(ids["identify_languages"]) and not set(range(44, 49)) & set(ids["identify_languages"])
     copies = [ids["drop_near_duplicates"].count(number) for number in (0, 1, 2, 40, 41, 42, 43, None)]

@@ -19,7 +19,8 @@ from tests.support import frame, rows_of, sample_data
 
 WORD_BPE, BYTE_BPE = jobs.tokenizer_file("word_bpe_49k.json"), jobs.tokenizer_file("byte_bpe_50k.json")
 PARTS = [*"'stremvldSa .,!<|>\n\t1é́  \x85\x1cİΣ你", "the", "ing", "  ", "</w>", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=40).map("".join) | st.text(max_size=30), min_size=1, max_size=20)
+TEXT = st.lists(st.sampled_from(PARTS), max_size=40).map("".join) | st.text(max_size=30)
+TEXTS = st.lists(TEXT, min_size=1, max_size=20)
 THOROUGH = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
 
@@ -56,6 +57,14 @@ def test_counts_of_odd_and_long_texts_and_of_the_sample(spark, word_bpe):
     assert documents(spark, []).select(count).collect() == []
 
 
+@pytest.mark.parametrize("pattern", ["a", "=", "ha", "!?.", "0a"])
+def test_a_long_run_of_one_pattern_takes_few_rounds(transducer, word_bpe, monkeypatch, pattern):
+    texts, rounds, run = [f"the {pattern * 60_001} end", prose(1, 2000)], [], token_counts._run
+    monkeypatch.setattr(token_counts, "_run", lambda *given: rounds.append(1) or run(*given))
+    assert token_counts.count_tokens(transducer, texts).tolist() == [len(ids(word_bpe, text)) for text in texts]
+    assert len(rounds) < 30
+
+
 def test_a_tokenizer_that_does_not_compile_is_refused():
     with pytest.raises(ValueError, match="compile"):
         Transducer(Path(BYTE_BPE).read_text())
@@ -66,7 +75,8 @@ def test_a_tokenizer_that_does_not_compile_is_refused():
 def test_ids_put_together_from_words_equal_the_librarys(encoder, texts):
     found, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert encoder.by_word
-    assert [part.tolist() for part in np.split(found, offsets[1:-1])] == [ids(encoder.tokenizer, text) for text in texts]
+    expected = [ids(encoder.tokenizer, text) for text in texts]
+    assert [part.tolist() for part in np.split(found, offsets[1:-1])] == expected
 
 
 def test_pieces_give_back_each_document_and_sequences_have_no_gaps(spark, encoder, as_if_large):
@@ -85,6 +95,16 @@ def test_pieces_give_back_each_document_and_sequences_have_no_gaps(spark, encode
     assert max(filled.values()) <= 1024 and len(filled) <= math.ceil(filled.total() / 1024) + 1
 
 
+def test_sequences_decode_to_their_documents(spark, encoder):
+    texts = [prose(seed, 3 + seed) for seed in range(12)]
+    pieces = tokenizing.document_pieces(documents(spark, texts), BYTE_BPE, end_id=50256, capacity=128)
+    decoded = {}
+    for row in packing.sequences(packing.pack(pieces, 128)).collect():
+        parts = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        decoded |= {doc_id: encoder.tokenizer.decode(part.tolist()) for doc_id, part in zip(row.doc_ids, parts)}
+    assert decoded == dict(enumerate(texts))
+
+
 def packed_one_by_one(lengths: list[int], capacity: int) -> list[int]:
     large, loads = sorted(length for length in lengths if 3 * length > capacity), []
     while large:
