@@ -79,7 +79,8 @@ def distinct_purchases(transactions: DataFrame, lines: DataFrame, shared_account
     unposted = judged.where(~F.col("matched") | (F.col("cust_id") == shared_account))
 
     def as_facts(sales: DataFrame, reference: str, doubtful: str) -> DataFrame:
-        return sales.selectExpr(f"string({reference}) AS txn_ref", "day AS txn_date", *_SALE, f"{doubtful} AS possible_duplicate")
+        flag = f"{doubtful} AS possible_duplicate"
+        return sales.selectExpr(f"string({reference}) AS txn_ref", "day AS txn_date", *_SALE, flag)
 
     feeds = {"SB": as_facts(posted, "app_transaction_id", "false"), "OL": as_facts(unposted, "receipt_id", "matched")}
     return tagged(feeds, "source_feed")
@@ -174,5 +175,6 @@ def _matches_per_day(receipts: DataFrame, transactions: DataFrame) -> DataFrame:
     days = days.withColumn("matches", F.least("asked", "offered")).withColumn("spare", F.expr("offered - matches"))
     for shift in (-1, 1):
         days = days.withColumn("taken", F.least(F.expr("asked - matches"), on_day(shift, F.col("spare"))))
-        days = days.withColumns({"matches": F.expr("matches + taken"), "spare": F.col("spare") - on_day(-shift, F.col("taken"))})
+        spare = F.col("spare") - on_day(-shift, F.col("taken"))
+        days = days.withColumns({"matches": F.expr("matches + taken"), "spare": spare})
     return days.where("matches > 0").select(*_SALE, "day", "matches")

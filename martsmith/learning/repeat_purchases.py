@@ -61,7 +61,11 @@ def with_scores(consumers: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, month: date = CUTOVER_DATE, training_months: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    month: date = CUTOVER_DATE,
+    training_months: int = 4,
 ) -> DataFrame:
     """Learn from the months before ``month``, store the model, and score each past buyer beside what it really did.
 

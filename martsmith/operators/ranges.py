@@ -56,7 +56,8 @@ def counted_split_points(measure: Callable[[list[tuple[int, int]] | None], list[
             parts += zip([low, *(end + 1 for end in ends)], ends)
         spans = [span for span in spans if span not in crowded] + measure(parts)
     passed = dict(zip((span.high for span in sorted(spans)), itertools.accumulate(span.rows for span in sorted(spans))))
-    nearest = {min(passed, key=lambda end: abs(passed[end] * ranges - total * n)) for n in range(1, ranges + 1) if passed}
+    shares = [total * number / ranges for number in range(1, ranges + 1) if total]
+    nearest = {min(passed, key=lambda end: abs(passed[end] - share)) for share in shares}
     return sorted(nearest)[:-1]
 
 

@@ -60,7 +60,8 @@ def _meetings(texts: DataFrame, any_crowds: bool) -> DataFrame:
         long = crowds.where(f"size > {_SHORT_TEXT}")
         mutual = materialize(union_all([asked, _deletions(crowds)]))
         stretches = materialize(_chunks(long, 2).select("id", "sign").distinct())
-        asked, offered = union_all([mutual, materialize(_rarest_chunks(long, stretches))]), union_all([mutual, stretches])
+        asked = union_all([mutual, materialize(_rarest_chunks(long, stretches))])
+        offered = union_all([mutual, stretches])
     met = join_many(asked.toDF("id_a", "sign"), offered.toDF("id_b", "sign"), ["sign"]).where("id_a < id_b")
     return computed_once(met.select("id_a", "id_b").distinct())
 
@@ -91,6 +92,7 @@ def _chunks(texts: DataFrame, shifts: int) -> DataFrame:
 def _rarest_chunks(texts: DataFrame, offered: DataFrame) -> DataFrame:
     """For each text, three chunks of the one width at which the fewest texts offer them."""
     counted = lookup(_chunks(texts, 0), offered.groupBy("sign").count(), ["sign"], "inner")
-    rarest = counted.groupBy("id", "width").agg(F.expr("slice(sort_array(collect_list(struct(count, sign))), 1, 3) AS three"))
+    three = "slice(sort_array(collect_list(struct(count, sign))), 1, 3) AS three"
+    rarest = counted.groupBy("id", "width").agg(F.expr(three))
     cheapest = "min_by(three.sign, struct(aggregate(three.count, 0L, (total, n) -> total + n), width)) AS signs"
     return rarest.groupBy("id").agg(F.expr(cheapest)).selectExpr("id", "explode(signs) AS sign")

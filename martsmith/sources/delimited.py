@@ -31,7 +31,8 @@ def file_headers(lines: DataFrame, delimiter: str, escape: str = '"') -> DataFra
     """Each file's first filled line: its place as ``header_no`` and its lower-case fields as ``header``."""
     first = filled_lines(lines).groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("line"))
     first = first.select("file_name", F.expr("line.line_no AS header_no"), ascii_lower("line.line_text").alias("text"))
-    return computed_once(first.select("file_name", "header_no", split_fields("text", delimiter, escape).alias("header")))
+    header = split_fields("text", delimiter, escape)
+    return computed_once(first.select("file_name", "header_no", header.alias("header")))
 
 
 def parse_lines(lines: DataFrame, delimiter: str, columns: Sequence[str] | None = None, escape: str = '"') -> DataFrame:
@@ -93,7 +94,8 @@ class DelimitedSource(Connection):
         if self.layout == "lines":
             # Parquet can test the pattern's fixed beginning on its statistics, but not a regular expression.
             name, beginning = F.col("file_name"), re.split(r"[*?]", self.pattern)[0]
-            return reader.parquet(self.location).where(name.startswith(beginning) & name.rlike(name_pattern(self.pattern)))
+            matches = name.startswith(beginning) & name.rlike(name_pattern(self.pattern))
+            return reader.parquet(self.location).where(matches)
         return reader.text(self.location, pathGlobFilter=self.pattern).selectExpr(
             "_metadata.file_path AS file_name",
             "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS place) AS line_no",

@@ -57,7 +57,8 @@ class RelationalSource(Connection, ABC):
         key = self.split_column
 
         def measure(parts: Sequence[tuple[int, int]] | None) -> list[KeySpan]:
-            cases = " ".join(f"WHEN {key} BETWEEN {low} AND {high} THEN {n}" for n, (low, high) in enumerate(parts or ()))
+            numbered = enumerate(parts or ())
+            cases = " ".join(f"WHEN {key} BETWEEN {low} AND {high} THEN {n}" for n, (low, high) in numbered)
             within = f"{key} BETWEEN {parts[0][0]} AND {parts[-1][1]}" if parts else f"{key} IS NOT NULL"
             part = f"CASE {cases} ELSE -1 END" if parts else "0"
             keyed = f"SELECT {part} AS part_no, {key} AS part_key FROM ({query}) keyed WHERE {within}"

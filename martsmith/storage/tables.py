@@ -129,8 +129,8 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed loads. A retention job may delete them once no reader or load is running."""
         used = {f"{_LOAD}={name}" for name in self._latest().loads}
-        present = ((area, name) for area in ("data", "dropped") for name in files.list_names(self.spark, f"{self.path}/{area}"))
-        return [f"{self.path}/{area}/{name}" for area, name in present if name not in used]
+        areas = [f"{self.path}/{area}" for area in ("data", "dropped")]
+        return [f"{area}/{name}" for area in areas for name in files.list_names(self.spark, area) if name not in used]
 
     @own_scratch()
     def _load(
@@ -144,7 +144,8 @@ class StoredTable:
         replacing: DataFrame | None = None,
     ) -> None:
         if commit.schema is None:
-            commit = replace(commit, schema=rows.schema.jsonValue(), index=None if index in self.partition_by else index)
+            index = None if index in self.partition_by else index
+            commit = replace(commit, schema=rows.schema.jsonValue(), index=index)
         stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has the columns {stored}, but the load has {dict(rows.dtypes)}")
@@ -157,7 +158,8 @@ class StoredTable:
             keys = self._scan(commit, "data", [name]) if replacing is None else replacing
             size += self._write(commit, "dropped", name, keys.select(*map(quoted, commit.key)))
             merges = [*merges, name]
-        commit = replace(commit, loads=commit.loads | {name: size}, merges=merges, marks=commit.marks | dict(marks or {}))
+        marks = commit.marks | dict(marks or {})
+        commit = replace(commit, loads=commit.loads | {name: size}, merges=merges, marks=marks)
         self._commit(commit if batch is None else replace(commit, batch=batch))
 
     @own_scratch()
@@ -189,7 +191,8 @@ class StoredTable:
         if commit.merges:
             key = F.struct(*map(quoted, commit.key)).alias("_key")
             dropped = scan("dropped", commit.merges, commit.key).groupBy(key).agg(F.max(_LOAD).alias("_dropped_by"))
-            rows = lookup(rows.select("*", key), dropped, ["_key"]).where(f"_dropped_by IS NULL OR _dropped_by <= {_LOAD}")
+            rows = lookup(rows.select("*", key), dropped, ["_key"])
+            rows = rows.where(f"_dropped_by IS NULL OR _dropped_by <= {_LOAD}")
         return rows.select(*map(quoted, columns))
 
     def _scan(self, commit: _Commit, area: str, loads: Sequence[str]) -> DataFrame:
@@ -206,7 +209,8 @@ class StoredTable:
             rows = rows.withColumn(_SLOT, _slot(rows, commit.index))
             if not has_small_input(rows):
                 rows = materialize(rows).repartitionByRange(*partitions, _SLOT, F.xxhash64(*map(quoted, rows.columns)))
-            rows, options = rows.sortWithinPartitions(*partitions, _SLOT), {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
+            rows = rows.sortWithinPartitions(*partitions, _SLOT)
+            options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
         rows.write.options(**options).parquet(self._folder(area, name), partitionBy=partitions or None)
         return files.size_of(self.spark, self._folder(area, name))
 

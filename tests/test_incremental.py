@@ -130,7 +130,8 @@ def test_a_consumer_found_only_in_the_extract_gets_its_commonest_row(spark, tmp_
     ]
     extract = [{"regis_cnsm_id": consumer, "regis_city": city} for consumer, city in ["aX", "aX", "aY", "bX"]]
     update = {"regis_cnsm_id": "b", "regis_city": "Z", "file_name": "f", "line_no": 1, "file_date": date(2023, 11, 8)}
-    data_dir = write_tables(tmp_path, transaction_sync=sales, registration_extract=extract, registration_updates=[update])
+    registrations = {"registration_extract": extract, "registration_updates": [update]}
+    data_dir = write_tables(tmp_path, transaction_sync=sales, **registrations)
     found = history.fact_registration_as_of(spark, data_dir).select("app_transaction_id", "version_no", "regis_city")
     assert rows_of(found) == {(10, None, None): 1, (11, 1, "X"): 1, (12, 2, "Z"): 1}
 
@@ -149,7 +150,9 @@ def test_a_transaction_cancels_one_receipt_of_its_own_store_and_none_of_the_shar
 
 
 @pytest.mark.parametrize("commits_before_a_stop", [6, 7])
-def test_a_stopped_refresh_of_the_mart_ends_like_a_full_reload(spark, odd_data, tmp_path, monkeypatch, commits_before_a_stop):
+def test_a_stopped_refresh_of_the_mart_ends_like_a_full_reload(
+    spark, odd_data, tmp_path, monkeypatch, commits_before_a_stop
+):
     commit, commits = files.write_record, []
 
     def commit_until_stopped(*arguments) -> None:
@@ -166,7 +169,8 @@ def test_a_stopped_refresh_of_the_mart_ends_like_a_full_reload(spark, odd_data,
     assert_same(first.drop("old_key", "regis_key"), run_sql(odd_data, definition("incremental_mart_refresh")))
 
     tables = mart.IncrementalMart(spark, str(tmp_path))
-    registrations, addresses = (read_table(spark, odd_data, name) for name in ("registration_reextract", "address_docs"))
+    registrations = read_table(spark, odd_data, "registration_reextract")
+    addresses = read_table(spark, odd_data, "address_docs")
     members = tables.table("REGIS_DIM").read()
     assert rows_of(members.drop("regis_key")) == rows_of(mart.registration_members(registrations, addresses))
     assert rows_of(tables.table("CHILD_DIM").read().drop("child_key")) == rows_of(mart.children(registrations))

@@ -181,7 +181,8 @@ def test_linkage_is_precise_and_finds_noisy_copies_of_the_samples_consumers(spar
     )
     housed = {row["consumer_id"] for row in documents}
     clean = {row["regis_cnsm_id"] for row in registrations if re.fullmatch(r"C0*[1-9]\d*", row["regis_cnsm_id"] or "")}
-    noise = {consumer: draw.choice(["card", "number", "street"]) for consumer in draw.sample(sorted(clean & housed), 600)}
+    copied = draw.sample(sorted(clean & housed), 600)
+    noise = {consumer: draw.choice(["card", "number", "street"]) for consumer in copied}
     for row in [row for row in registrations if row["regis_cnsm_id"] in noise]:
         consumer = row["regis_cnsm_id"]
         changed = {"card": {"regis_lty_id": f"M{consumer}"}, "number": {"regis_id": None}}.get(noise[consumer], {})
@@ -189,7 +190,8 @@ def test_linkage_is_precise_and_finds_noisy_copies_of_the_samples_consumers(spar
     for row in [row for row in documents if row["consumer_id"] in noise and row["address"]]:
         street = row["address"]["street"]
         street = street[:-1] if street and noise[row["consumer_id"]] == "street" else street
-        copy = {"_id": f"D{row['_id']}", "consumer_id": f"D{row['consumer_id']}", "address": row["address"] | {"street": street}}
+        copy = {"_id": f"D{row['_id']}", "consumer_id": f"D{row['consumer_id']}"}
+        copy["address"] = row["address"] | {"street": street}
         documents.append(row | copy)
 
     planted = write_tables(tmp_path, registration_extract=registrations, address_docs=documents)

@@ -51,7 +51,8 @@ def test_long_streets_with_a_shared_prefix_meet_few_others(spark, monkeypatch):
     streets = [prefix + "".join(draw.choices(string.ascii_lowercase, k=16)) for _ in range(20_000)]
     typos = [street[:20] + street[21:-3] + "#" + street[-2:] for street in streets[:50]]
     monkeypatch.setattr(similarity, "_meetings", lambda *given: meetings.append(find(*given)) or meetings[0])
-    found = close_texts(frame(spark, "block int, road string", [(0, road) for road in streets + typos]), ["block"], "road")
+    roads = frame(spark, "block int, road string", [(0, road) for road in streets + typos])
+    found = close_texts(roads, ["block"], "road")
     assert rows_of(found) == {(0, typo, street, 2): 1 for typo, street in zip(typos, streets)}
     assert meetings[0].count() < len(streets)
 
