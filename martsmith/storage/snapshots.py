@@ -1,5 +1,6 @@
 """Dated staging: each feed is Parquet under ``<root>/<feed>/ins_dt=<load date>/``."""
 
+import secrets
 import time
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -62,7 +63,9 @@ class StagingArea:
     def append(self, feed: str, rows: DataFrame, days: Iterable[date]) -> None:
         """Add rows to the snapshots of the ``days`` that their ``ins_dt`` names, as a stream does."""
         self._check_is_ours(feed)
-        rows.write.parquet(f"{self.root}/{feed}", mode="append", partitionBy=LOAD_DATE_COLUMN)
+        # Under the usual attempt number, Spark would also publish the finished tasks that a crashed write left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+        writer.parquet(f"{self.root}/{feed}", mode="append", partitionBy=LOAD_DATE_COLUMN)
         for day in set(days) - set(self._own_dates(feed)):
             self._mark_finished(feed, day, rows.schema)
 

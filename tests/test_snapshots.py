@@ -85,3 +85,10 @@ def test_a_failed_load_leaves_a_whole_snapshot_in_force(spark, staging, tmp_path
 
     staging.write("F", numbers("3L"), DAY_2)
     assert staging.load_dates("F") == [DAY_2] and rows_of(spark.read.parquet(str(tmp_path / "F"))) == {(3, DAY_2): 100}
+
+
+def test_an_append_does_not_publish_what_a_crashed_one_left_behind(spark, staging, tmp_path):
+    rows = frame(spark, "n int, ins_dt date", [(1, DAY_1)])
+    rows.write.parquet(f"{tmp_path}/F/_temporary/0/task_202401010000000000_0001_m_000000", partitionBy="ins_dt")
+    staging.append("F", rows, [DAY_1])
+    assert rows_of(staging.read("F")) == {(1, DAY_1): 1}
