@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, and its result is written as Parquet before the next begins, so a lost
-executor never costs more than part of one stage. All stages but the last return the columns that they were given. A
-table without rows passes through all of them; the operators' own docstrings say how they treat nulls and repeats.
+executor never costs more than part of one stage. All stages but the last return the columns that they were given,
+whatever their names. Texts count in full at any length, and a table without rows passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +13,42 @@ from martsmith.storage.scratch import new_folder, own_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or of ambiguous language, and fill in ``lang`` where it is null."""
+    """Drop documents without a letter or of ambiguous language, and fill in ``lang`` where it is null.
+
+    Null and empty texts go, and so does everything if no row has a ``lang`` to learn from. Repeated rows fare alike.
+    """
     return language.keep_identified(docs, language.fit(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies."""
+    """Keep the document with the least id of each class of exact and near copies.
+
+    Of repeated rows one stays, null and empty texts form one class, and rows without a ``doc_id`` all stay.
+    """
     return near_duplicates.keep_one_per_class(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, drop documents that had nothing else, and recount ``n_chars``."""
+    """Cut passages that an earlier document has, drop documents that had nothing else, and recount ``n_chars``.
+
+    Null and empty texts are unchanged, rows with one ``doc_id`` spare each other, and a null ``doc_id`` comes last.
+    """
     return repeats.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share. Copies keep their ``doc_id``."""
+    """Repeat or leave out documents until each source has its share. Copies keep their ``doc_id``.
+
+    Null is a source of its own, null and empty texts weigh nothing, and repeated rows are each taken equally often.
+    """
     return mixing.mix(docs, jobs.SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, each copy included, its place in a training sequence."""
+    """Give every piece of every document, each copy included, its place in a training sequence.
+
+    A null or empty text is one end-of-document token, and pieces of equal length are placed in the order of a hash.
+    """
     return jobs.packing_manifest(docs)
 
 
