@@ -39,9 +39,9 @@ def transform(text: np.ndarray) -> Transform:
 def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarray]:
     """Interleave the shards' suffixes by their first ``depth`` symbols, as if their texts had been one.
 
-    Also returns each suffix's common prefix with the one before it, up to ``depth``. Each round is one stable counting
+    Also returns each suffix's common prefix with the one before it, up to ``depth``. Each pass is one stable counting
     sort of the transforms' symbols, which makes the interleave right for one more symbol. A border between two
-    suffixes that first appears in a round gives their common prefix.
+    suffixes that first appears in a pass gives their common prefix.
     """
     starts = offsets_of([len(shard.symbols) for shard in shards])
     symbols = np.concatenate([shard.symbols for shard in shards])

@@ -81,8 +81,7 @@ def verdict(text: Column, languages: list[Reference], rules: Rules = Rules()) ->
     no part. Null and empty texts have no words and fail the base rules. Without references only those rules apply,
     and the distances are null. Of equally near languages the first by name is reported.
     """
-    judge = per_text(lambda texts: _judge(texts, languages, rules), _VERDICT)
-    return judge(whole_text(text))
+    return per_text(lambda texts: _verdicts(texts, languages, rules), _VERDICT)(whole_text(text))
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -125,7 +124,7 @@ def _tallies(texts: pa.Array, rules: Rules) -> Iterator[pa.Table]:
         yield pa.table({"kind": pa.repeat(kind, len(items)), "item": items, "n": n})
 
 
-def _judge(texts: pa.Array, languages: list[Reference], rules: Rules) -> dict[str, object]:
+def _verdicts(texts: pa.Array, languages: list[Reference], rules: Rules) -> dict[str, object]:
     counts = TextCounts.of(texts)
     words, base_failed = counts.words, rules.base_failed(counts)
     found = {

@@ -50,7 +50,7 @@ class Fragmenter:
             run_firsts.append(first + changed)
             run_anchors.append(first + anchors[changed].astype(np.int64))
         run_firsts, run_anchors = np.concatenate(run_firsts), np.concatenate(run_anchors)
-        # A run that was cut only because it crossed from one round into the next is put together again.
+        # A run that was cut only because it crossed from one block into the next is put together again.
         whole = np.append(True, run_anchors[2:] != run_anchors[1:-1]) if count else []
         run_firsts, run_anchors = run_firsts[1:][whole], run_anchors[1:][whole]
 

@@ -72,7 +72,8 @@ def fit(labelled: DataFrame, calibration_rows: int = 2000) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter teach nothing.
 
     N-grams are counted over all rows. The two calibration numbers of each bit and the decoding weights come from a
-    sample of at most ``calibration_rows`` texts per language. The model grows with the languages, not with the rows.
+    sample of at most ``calibration_rows`` texts times the number of languages, drawn evenly from them. The model grows
+    with the languages, not with the rows.
     """
     examples = spread(labelled.select(whole_text().alias("text"), F.col("lang").cast("string").alias("lang")))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

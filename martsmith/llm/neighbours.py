@@ -114,7 +114,7 @@ class CollisionIndex:
     def _colliding(self, firsts: np.ndarray, widths: np.ndarray, radius: float) -> np.ndarray:
         if radius >= _DIAMETER:
             return np.arange(len(self.ids))
-        # Places before a window wrap round to large unsigned numbers, so one comparison tests both of its ends.
+        # Places before a window wrap around to large unsigned numbers, so one comparison tests both of its ends.
         inside = (self.places - firsts[:, None] < widths[:, None]).view(np.uint8)
         collisions = inside.sum(axis=0, dtype=np.min_scalar_type(self.hashing.projections))
         return np.flatnonzero(collisions >= self.hashing.threshold)

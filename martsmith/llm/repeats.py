@@ -1,6 +1,6 @@
 """Removing every passage that an earlier document also has, by merging Burrows-Wheeler transforms.
 
-One transform of a whole corpus would be shuffled once per round of its merge. So the suffixes are first divided by
+One transform of a whole corpus would be shuffled once per pass of its merge. So the suffixes are first divided by
 anchor (see ``fragments``): two suffixes that share a whole window have the same one, and only they need to meet.
 
 1. Each shard of text announces its anchors, and learns which of them other shards have too.

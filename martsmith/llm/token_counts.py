@@ -90,7 +90,7 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray) -> tuple[np.ndarray,
 
 
 def _scan(successors: np.ndarray, counts: np.ndarray, chunks: int) -> np.ndarray:
-    """The count from each entry to the end. Every round composes each map with the next and doubles its reach."""
+    """The count from each entry to the end. Every pass composes each map with the next and doubles its reach."""
     for _ in range(chunks.bit_length()):
         counts, successors = counts + counts[successors], successors[successors]
     return counts

@@ -58,11 +58,11 @@ def test_counts_of_odd_and_long_texts_and_of_the_sample(spark, word_bpe):
 
 
 @pytest.mark.parametrize("pattern", ["a", "=", "ha", "!?.", "0a"])
-def test_a_long_run_of_one_pattern_takes_few_rounds(transducer, word_bpe, monkeypatch, pattern):
-    texts, rounds, run = [f"the {pattern * 60_001} end", prose(1, 2000)], [], token_counts._run
-    monkeypatch.setattr(token_counts, "_run", lambda *given: rounds.append(1) or run(*given))
+def test_a_long_run_of_one_pattern_takes_few_passes(transducer, word_bpe, monkeypatch, pattern):
+    texts, passes, run = [f"the {pattern * 60_001} end", prose(1, 2000)], [], token_counts._run
+    monkeypatch.setattr(token_counts, "_run", lambda *given: passes.append(1) or run(*given))
     assert token_counts.count_tokens(transducer, texts).tolist() == [len(ids(word_bpe, text)) for text in texts]
-    assert len(rounds) < 30
+    assert len(passes) < 30
 
 
 def test_a_tokenizer_that_does_not_compile_is_refused():
