@@ -6,8 +6,9 @@
 3. Texts that share a band, directly or through others, form a cluster of candidates.
 4. Exact weighted Jaccard similarities are computed within each cluster, and only links that span its classes are kept.
 
-A large cluster is cut into blocks that are each verified with its most typical text. Only the members that do not
-thereby join that text's class then meet the other blocks. So a family of copies costs linear work, and no link is lost.
+A large cluster is cut into blocks that are each verified with its most typical text, so a family of copies costs linear
+work. A member that does not thereby join that text's class then meets each block in which it has a band-mate, so no
+candidate goes unverified. Only very many texts that share bands without being similar enough cost more than that.
 """
 
 import math
@@ -23,7 +24,7 @@ from martsmith.llm import weighted_minhash
 from martsmith.llm.arrays import flat_bytes, mix, ranges, slices
 from martsmith.llm.frames import keyed_rows, row_key, spread, whole_text
 from martsmith.llm.parcels import PARCELS, look_up, receive, send, shard_count, stored, task
-from martsmith.operators.graphs import connected_components, star_links
+from martsmith.operators.graphs import connected_components
 from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize, materialize_counted
 
@@ -33,6 +34,8 @@ _LINKS = "a long, b long, with_pivot boolean, split boolean"
 # way back with how common it is as a 24-bit fraction.
 _KEY_BITS, _MAX_COUNT, _FRACTION_BITS = np.uint64(40), 255, np.uint64(24)
 _KEY_MASK, _FRACTION_MASK = np.uint64((1 << 40) - 1), np.uint64((1 << 24) - 1)
+_MEMBER = ("doc_id", "cluster", "is_pivot", "split")
+# A text with more shared shingles than this takes up more than one row of a block.
 _FEATURES_PER_MEMBER = 2000
 
 
@@ -64,12 +67,11 @@ def duplicate_classes(
     texts = spread(documents).select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     texts = texts.withColumn("copy", row_key("text"))
     rows = materialize(texts.select("doc_id", "copy", F.octet_length("text").alias("bytes")))
-    originals = rows.groupBy("copy").agg(F.min("doc_id").alias("original"))
+    originals = materialize(rows.groupBy("copy").agg(F.min("doc_id").alias("original")))
     rows = materialize(lookup(rows, originals, ["copy"], "inner"))
 
     vectors = _vectors(texts, rows, similarity, shard_bytes)
-    buckets = vectors.select("doc_id", F.explode("bands").alias("band"))
-    clusters = connected_components(star_links(materialize(buckets), "doc_id", ["band"])).toDF("doc_id", "cluster")
+    clusters = connected_components(_band_links(vectors)).toDF("doc_id", "cluster")
     classes = _verified_classes(vectors, clusters, similarity.threshold, block_rows).toDF("original", "class_id")
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "original"))
     return lookup(rows, materialize(classes), ["original"]).select("doc_id", class_id.alias("class_id"))
@@ -79,7 +81,7 @@ def keep_one_per_class(documents: DataFrame, similarity: Similarity = Similarity
     """One row, with all its columns, of the least ``doc_id`` of each class. Rows without an id all stay."""
     leaders = duplicate_classes(documents, similarity).where("doc_id = class_id").select(F.col("doc_id").alias("key"))
     rows = keyed_rows(documents, F.col("doc_id").cast("long")).join(stored(leaders), "key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row")))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row.text")))
     kept = rows.select("row", place.alias("place")).where("place = 1").select("row.*")
     return kept.union(documents.where(F.col("doc_id").isNull()))
 
@@ -110,7 +112,8 @@ class _Weigher:
         _, shingled = self._shingled(texts, told)
         keys, counts = np.unique(self._keys([shingles for shingles, _ in shingled]), return_counts=True)
         records = -(-counts // _MAX_COUNT)
-        parts = np.minimum(np.repeat(counts, records) - _MAX_COUNT * ranges(np.zeros_like(records), records), _MAX_COUNT)
+        remaining = np.repeat(counts, records) - _MAX_COUNT * ranges(np.zeros_like(records), records)
+        parts = np.minimum(remaining, _MAX_COUNT)
         keys = np.repeat(keys, records)
         packed = (keys << np.uint64(8) | parts.astype(np.uint64)).view(np.uint8).reshape(-1, 8)[:, :6]
         return send(packed, keys >> _KEY_BITS, shard[0].as_py())
@@ -168,7 +171,8 @@ class _Weigher:
         rows = np.unique(names, return_index=True)[1]
         texts = texts.take(rows[~np.isin(names[rows], told["skip"].drop_null().to_numpy())])
         column, words = texts["text"].combine_chunks(), self.similarity.words_per_shingle
-        shingled = [text for part in slices(column, 1 << 20) for text in weighted_minhash.shingle_counts(column[part], words)]
+        parts = (weighted_minhash.shingle_counts(column[part], words) for part in slices(column, 1 << 20))
+        shingled = [text for part in parts for text in part]
         return texts["doc_id"].to_pylist(), shingled
 
     def _keys(self, shingles: list[np.ndarray]) -> np.ndarray:
@@ -176,6 +180,13 @@ class _Weigher:
         return (hashes >> _KEY_BITS) % np.uint64(self.shards) << _KEY_BITS | hashes & _KEY_MASK
 
 
+def _band_links(vectors: DataFrame) -> DataFrame:
+    """Links that connect all holders of a band: each to the least, and not every one to every other."""
+    holders = materialize(vectors.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band")))
+    least = holders.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("greatest")).where("b < greatest")
+    return lookup(holders, materialize(least.drop("greatest")), ["band"], "inner").select("a", "b")
+
+
 def _verified_classes(vectors: DataFrame, clusters: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """``(doc_id, class_id)`` for the members of the clusters."""
 
@@ -184,23 +195,26 @@ def _verified_classes(vectors: DataFrame, clusters: DataFrame, threshold: float,
         grouped = filled.groupBy("cluster", "row", "column")
         return stored(grouped.applyInArrow(lambda tile: _spanning_links(tile, threshold), _LINKS))
 
-    members = materialize(clusters.join(vectors.select("doc_id", "size", "typicality"), "doc_id"))
+    members = materialize(clusters.join(vectors.select("doc_id", "size", "typicality", "bands"), "doc_id"))
     pivot = F.max(F.struct("typicality", "doc_id"))["doc_id"]
-    layouts = members.groupBy("cluster").agg(_block_count(block_rows).alias("blocks"), pivot.alias("pivot"))
-    members, in_large_clusters = materialize_counted(lookup(members, layouts, ["cluster"], "inner"), "blocks > 1")
-    blocks = F.when(F.expr("doc_id = pivot"), _every("blocks")).otherwise(F.array(_own("blocks")))
-    links = links_within(_tiles(members, F.lit(0), F.explode(blocks)))
+    blocks = _block_count(block_rows)
+    layouts = materialize(members.groupBy("cluster").agg(blocks.alias("blocks"), pivot.alias("pivot")))
+    members = lookup(members, layouts, ["cluster"], "inner").withColumn("column", _own_block("blocks"))
+    members = members.selectExpr("*", "doc_id = pivot AS is_pivot", "blocks > 1 AS split")
+    members, in_large_clusters = materialize_counted(members, "split")
+    columns = F.expr("explode(if(is_pivot, sequence(0L, blocks - 1), array(column))) AS column")
+    links = links_within(members.select(*_MEMBER, F.lit(0).alias("row"), columns))
     finished = links.where("NOT split").select("a", "b").distinct()
     if not in_large_clusters:
         return finished
 
-    large, open_links = members.where("blocks > 1"), links.where("split")
+    large, open_links = members.where("split"), links.where("split")
     unsettled = large.join(open_links.where("with_pivot").selectExpr("a AS doc_id"), "doc_id", "left_anti")
-    rows = materialize(unsettled.groupBy("cluster").agg(_block_count(block_rows).alias("rows")))
-    asking = _tiles(lookup(unsettled, rows, ["cluster"], "inner"), _own("rows"), F.explode(_every("blocks")))
-    asked = _tiles(lookup(large, rows, ["cluster"], "inner"), F.explode(_every("rows")), _own("blocks"))
-    joined = connected_components(open_links.union(links_within(asking.union(asked).distinct())).select("a", "b"))
-    least = joined.groupBy("component").agg(F.min("node").alias("least"))
+    rows = materialize(unsettled.groupBy("cluster").agg(blocks.alias("rows")))
+    unsettled = materialize(lookup(unsettled, rows, ["cluster"], "inner").withColumn("row", _own_block("rows")))
+    tiles = _visits(unsettled, "row", large, "column").unionByName(_visits(large, "column", unsettled, "row"))
+    joined = connected_components(open_links.union(links_within(materialize(tiles.distinct()))).select("a", "b"))
+    least = materialize(joined.groupBy("component").agg(F.min("node").alias("least")))
     return finished.union(lookup(joined, least, ["component"], "inner").select("node", "least"))
 
 
@@ -208,17 +222,17 @@ def _block_count(block_rows: int) -> Column:
     return F.ceil(F.greatest(F.count("*"), F.sum("size") / _FEATURES_PER_MEMBER) / block_rows)
 
 
-def _own(blocks: str) -> Column:
+def _own_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
 
-def _every(blocks: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
-
-
-def _tiles(members: DataFrame, row: Column, column: Column) -> DataFrame:
-    roles = F.expr("doc_id = pivot AS is_pivot"), F.expr("blocks > 1 AS split")
-    return members.select("doc_id", "cluster", *roles, row.alias("row"), column.alias("column"))
+def _visits(guests: DataFrame, own_block: str, hosts: DataFrame, their_block: str) -> DataFrame:
+    """Each guest once for every block of the hosts in which one shares a band with it."""
+    band = F.explode("bands").alias("band")
+    hosting = hosts.select(their_block, band).groupBy("band").agg(F.collect_set(their_block).alias("blocks"))
+    met = lookup(materialize(guests.select(*_MEMBER, own_block, band)), materialize(hosting), ["band"], "inner")
+    blocks = met.groupBy(*_MEMBER, own_block).agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
+    return blocks.select(*_MEMBER, own_block, F.explode("blocks").alias(their_block))
 
 
 def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
@@ -227,7 +241,8 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
     doc_ids = tile["doc_id"].to_numpy()
     features, offsets = flat_bytes(tile["features"].combine_chunks())
     weights, _ = flat_bytes(tile["weights"].combine_chunks())
-    similar = weighted_minhash.similarities(features.view("<u8"), weights.view("<f4"), offsets // 8, tile["total"].to_numpy())
+    totals = tile["total"].to_numpy()
+    similar = weighted_minhash.similarities(features.view("<u8"), weights.view("<f4"), offsets // 8, totals)
     linked = (similar >= threshold - 1e-6) | (doc_ids == doc_ids[:, None])
     least = doc_ids[weighted_minhash.components(linked)]
     with_pivot = np.isin(least, least[tile["is_pivot"].to_numpy()])
