@@ -5,7 +5,7 @@ PySpark has no call for Spark's own size estimates, so they are read from the JV
 
 from pyspark.sql import DataFrame
 
-from martsmith.storage.scratch import materialize
+from martsmith.storage.scratch import input_bytes, materialize
 
 
 def has_small_input(rows: DataFrame) -> bool:
@@ -13,9 +13,7 @@ def has_small_input(rows: DataFrame) -> bool:
 
     So little data is not worth balancing. A frame that multiplies its rows must be stored before it is asked about.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= _broadcast_threshold(rows)
+    return input_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

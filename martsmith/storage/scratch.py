@@ -14,6 +14,8 @@ from martsmith.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALL_BYTES_PER_CORE = 16 << 20
+
 _step_cleanup: ContextVar[contextlib.ExitStack | None] = ContextVar("step_cleanup", default=None)
 
 
@@ -52,6 +54,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     of the rows, so that it broadcasts them only if they are small. The table is removed at the end of the
     ``own_scratch`` step that made it, or else when the application ends.
     """
+    return _written(_in_few_files(rows))
+
+
+def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, also counting during the write the rows that meet ``condition``."""
+    seen = Observation()
+    stored = _written(_in_few_files(rows).observe(seen, F.expr(f"count_if({condition}) AS matching")))
+    return stored, seen.get["matching"]
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of all that the frame reads. PySpark has no call for it, so it comes from the JVM side."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """In a session that does not merge small partitions, a small result would be one tiny file for each of them."""
+    spark = rows.sparkSession
+    merging = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if all(spark.conf.get(name) == "true" for name in merging):
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    is_small = input_bytes(rows) <= cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and int(spark.conf.get("spark.sql.shuffle.partitions")) > cores else rows
+
+
+def _written(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
@@ -62,10 +92,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     else:
         cleanup.callback(file_system.delete, own_folder, True)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """``materialize``, also counting during the write the rows that meet ``condition``."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS matching")))
-    return stored, seen.get["matching"]

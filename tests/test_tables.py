@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from martsmith.concurrency import run_together
 from martsmith.storage import files, scratch
 from martsmith.storage.tables import MAX_LOADS, StoredTable
-from tests.support import frame, rows_of
+from tests.support import LARGE_DATA_SETTINGS, frame, rows_of, settings
 
 SCHEMA = "key int, value string"
 
@@ -115,6 +115,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert scratch.materialize_counted(stored.join(stored.where("id < 0"), "id"))[1] == 0
 
 
+def test_a_small_scratch_table_has_few_files_even_if_partitions_are_not_merged(spark):
+    with settings(spark, LARGE_DATA_SETTINGS | {"spark.sql.shuffle.partitions": "50"}):
+        stored, count = scratch.materialize_counted(spark.range(1000).groupBy("id").count())
+        assert scratch.materialize_counted(stored.where("id < 0").distinct())[1] == 0
+    assert count == 1000 and len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_step_removes_its_own_scratch_tables_and_no_others(spark):
     def folder_of_new_table() -> Path:
         return Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path).parent
