@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from martsmith.llm.arrays import slices
+from martsmith.storage.scratch import input_bytes
 
 T = TypeVar("T")
 
@@ -36,9 +37,8 @@ def keyed_rows(rows: DataFrame, key: Column) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table over all cores if its few files would keep most of them idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores else rows
+    is_small = input_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def sample_of(rows: DataFrame, limit: int, identity: Column, value: Column) -> pa.ChunkedArray:
