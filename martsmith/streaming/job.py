@@ -13,10 +13,15 @@ from martsmith.storage.scratch import own_scratch
 from martsmith.storage.tables import StoredTable
 
 
-def read_landing(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere under ``folder``, with the declared schema of ``table``."""
-    # Spark would otherwise pass over files whose modification time is a week behind the newest that it has seen.
-    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
+def read_landing(
+    spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None, max_file_age: str = "36500d"
+) -> DataFrame:
+    """A stream of the Parquet files that appear anywhere under ``folder``, with the declared schema of ``table``.
+
+    Spark remembers the name of every file within ``max_file_age`` of the newest, and passes over older ones. By default
+    no file is too old. Where files never land with a time far in the past, a shorter age bounds that memory.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=max_file_age)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)
