@@ -152,23 +152,22 @@ class _Search:
         anchors, which, counts = np.unique(fragments.anchors >> _COUNT_BITS, return_inverse=True, return_counts=True)
         states = look_up(anchors, told >> _COUNT_BITS, told & _COUNT_MASK)[which]
         plain = fragments.where((states == _SHARED) | (states == 0) & (counts[which] > 1))
-        split = self.fragmenter.single_windows(data, fragments.where(states == _CROWDED))
-        fragments = Fragments(*map(np.concatenate, zip(plain, split)))
 
-        rows = np.searchsorted(offsets, fragments.starts, "right") - 1
-        records = np.empty(len(rows), self._record())
-        records["doc_id"], records["text_hash"] = texts["doc_id"].to_numpy()[rows], texts["text_hash"].to_numpy()[rows]
-        records["start"] = fragments.starts - offsets[rows] + texts["offset"].to_numpy()[rows]
-        records["windows"], records["anchor"] = fragments.windows, fragments.anchors >> np.uint64(32)
-        records["symbols"] = self.fragmenter.symbols(data, fragments)
-
-        identity, earliest = _identical(records)
-        later = records["doc_id"] > earliest[identity]
-        settled = _joined(self._spans(records[later], 0, records["windows"][later]))
-        addresses = (fragments.anchors[~later] >> _COUNT_BITS) % np.uint64(self.shards)
-        own = shard[0].as_py()
-        passing_through = send(settled, np.full(len(settled), own), _SETTLED)
-        return pa.concat_tables([send(records[~later], addresses, own), passing_through])
+        def earliest_only(found: Fragments) -> tuple[Fragments, np.ndarray, np.ndarray]:
+            """The fragments that no earlier document of the shard has, their records, and the spans of the others."""
+            records = self._records(found, texts, data, offsets)
+            identity, earliest = _identical(records)
+            later = records["doc_id"] > earliest[identity]
+            return found.where(~later), records[~later], self._spans(records[later], 0, records["windows"][later])
+
+        crowded, _, copies = earliest_only(fragments.where(states == _CROWDED))
+        split = self.fragmenter.single_windows(data, crowded)
+        sent, records, more_copies = earliest_only(Fragments(*map(np.concatenate, zip(plain, split))))
+        own, settled = shard[0].as_py(), _joined(np.concatenate([copies, more_copies]))
+        return pa.concat_tables([
+            send(records, (sent.anchors >> _COUNT_BITS) % np.uint64(self.shards), own),
+            send(settled, np.full(len(settled), own), _SETTLED),
+        ])
 
     def merge(self, parcels: pa.Table) -> pa.Table:
         """The spans of the windows that an earlier document has, addressed by document."""
@@ -209,6 +208,15 @@ class _Search:
             found[rows] = owners[:, : self.fragmenter.max_windows]
         return found
 
+    def _records(self, fragments: Fragments, texts: pa.Table, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        rows = np.searchsorted(offsets, fragments.starts, "right") - 1
+        records = np.empty(len(rows), self._record())
+        records["doc_id"], records["text_hash"] = texts["doc_id"].to_numpy()[rows], texts["text_hash"].to_numpy()[rows]
+        records["start"] = fragments.starts - offsets[rows] + texts["offset"].to_numpy()[rows]
+        records["windows"], records["anchor"] = fragments.windows, fragments.anchors >> np.uint64(32)
+        records["symbols"] = self.fragmenter.symbols(data, fragments)
+        return records
+
     def _record(self) -> np.dtype:
         place = [("doc_id", "<i8"), ("text_hash", "<i4"), ("start", "<i4"), ("windows", "<u2"), ("anchor", "<u4")]
         return np.dtype([*place, ("symbols", "u1", self.fragmenter.max_bytes + 1)])
