@@ -9,12 +9,15 @@ from typing import NamedTuple
 
 # Elements that do not interrupt a block of text.
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rb rp rt ruby s "
+    "samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that never have content, and those whose content a reader never sees as text.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset("canvas iframe noscript object select svg template".split())
+_UNSEEN_TAGS = frozenset(
+    "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
+_WITHIN_BLOCKS = INLINE_TAGS | _UNSEEN_TAGS
 # The open elements that a start tag ends.
 _TERMS, _CELLS = ("dt", "dd"), ("td", "th")
 _ENDS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
@@ -37,7 +40,7 @@ PATH_BITS = len(_NAMED) + _HASHED_BITS
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    |<(script|style|title|textarea)(?=[\s/>])(?![^>]*+(?<=/)>).*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
     |<[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -45,6 +48,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 # Numeric references with more digits than any character has, which Python would refuse to convert.
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -102,26 +106,32 @@ class BlockReader:
             self._linked += len(text) * self._in_link
 
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not closing
         if tag == "br":
             self._text(" ")
-        elif tag == "a":
-            self._in_link = not closing
         elif tag in ("html", "head", "body"):
             self._flush()
         elif closing:
             self._close(tag)
         elif tag in _VOID_TAGS:
             self._text(" " * (tag not in INLINE_TAGS))
-        elif tag not in INLINE_TAGS:
+        elif tag not in INLINE_TAGS or self._hides(tag, attributes):
             self._start(tag, attributes)
 
+    def _hides(self, tag: str, attributes: str) -> bool:
+        """An inline element is followed only if it is hidden, or if its end tag could be taken for a hidden one's."""
+        return bool(self._open_counts.get(tag) or _MAY_HIDE.search(attributes) and self._describe(tag, attributes)[1])
+
     def _start(self, tag: str, attributes: str) -> None:
         bits, unseen = self._describe(tag, attributes)
-        if tag not in _UNSEEN_TAGS:
+        if tag not in _WITHIN_BLOCKS:
             self._end_block()
+            if self._open[-1].tag in INLINE_TAGS:
+                self._close("p")
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._close(self._open[-1].tag)
-        if not (tag in _UNSEEN_TAGS and attributes.endswith("/")):
+        if not (tag in _WITHIN_BLOCKS and attributes.endswith("/")):
             above = self._open[-1]
             self._elements += 1
             path, unseen = above.path | bits, above.unseen or unseen
@@ -129,9 +139,11 @@ class BlockReader:
             self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
     def _close(self, tag: str) -> None:
-        if tag not in INLINE_TAGS and tag not in _UNSEEN_TAGS:
+        if tag not in _WITHIN_BLOCKS and not self._open_counts.get(tag):
             self._end_block()
         while self._open_counts.get(tag):
+            if self._open[-1].tag not in _WITHIN_BLOCKS:
+                self._end_block()
             closed = self._open.pop().tag
             self._open_counts[closed] -= 1
             if closed == tag:

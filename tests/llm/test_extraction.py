@@ -31,6 +31,10 @@ def labeller(spark) -> BiLstm:
         ("<title>t</title><script>if (a<b) x='</p>'</script><style>p{}</style>x<!-- <p>y -->z", ["xz"]),
         ("<div title='a>b'>1 < 2<div hidden>no<p>no</div>3<svg/><svg><g>no</g></svg>4</span></div>", ["1 < 2", "34"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<p style='display: none'>no<p>e<!-- open", ["a", "b", "c", "d", "e"]),
+        ("<svg><title/><style/></svg><p>a<script src='x'/>b<script a='/>'>no</script></p>c", ["ab", "c"]),
+        ("<p>a<span hidden><span>no</span>no</span>b<a style='DISPLAY:NONE'>no</a> <i class='none'>c</i>", ["ab c"]),
+        ("<p>a<span hidden>no</p>b<p>c<b hidden>no<p>d<i hidden/>e", ["a", "b", "c", "de"]),
+        ("<p>a <video><source src='x'><p>no</video>b<picture><img></picture>c <ruby>d</ruby>e", ["a bc de"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("", []),
     ],
@@ -39,7 +43,9 @@ def test_blocks_are_read_as_a_browser_shows_them(page, texts):
     assert [block.text for block in BlockReader().read(page)] == texts
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</b></div>", "<a b='", "<", "<!--", "<script>", '<p x="'])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "</b></div>", "<a b='", "<", "<!--", "<script>", '<p x="', "<title /", "<b hidden><p>"]
+)
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     BlockReader().read(piece * 50_000)
