@@ -4,11 +4,7 @@
 2. A text with too little weight in shingles that any other has cannot reach the threshold, and is done. The others
    get a banded signature by improved consistent weighted sampling.
 3. Texts that share a band, directly or through others, form a cluster of candidates.
-4. Exact weighted Jaccard similarities are computed within each cluster, and only links that span its classes are kept.
-
-A large cluster is cut into blocks that are each verified with its most typical text, so a family of copies costs linear
-work. A member that does not thereby join that text's class then meets each block in which it has a band-mate, so no
-candidate goes unverified. Only very many texts that share bands without being similar enough cost more than that.
+4. Exact weighted Jaccard similarities divide each cluster into classes (see ``verification``).
 """
 
 import math
@@ -17,26 +13,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.llm import weighted_minhash
-from martsmith.llm.arrays import flat_bytes, mix, ranges, slices
+from martsmith.llm.arrays import mix, ranges, slices
 from martsmith.llm.frames import keyed_rows, row_key, spread, whole_text
 from martsmith.llm.parcels import PARCELS, look_up, receive, send, shard_count, stored, task
+from martsmith.llm.verification import Verifier
 from martsmith.operators.graphs import connected_components
 from martsmith.operators.skew import lookup
-from martsmith.storage.scratch import materialize, materialize_counted
+from martsmith.storage.scratch import materialize
 
 _VECTORS = "doc_id long, total double, typicality double, size long, bands array<long>, features binary, weights binary"
-_LINKS = "a long, b long, with_pivot boolean, split boolean"
 # A shingle travels as its address and 40 more bits of its hash: with a count on the way out, in 6 bytes, and on the
 # way back with how common it is as a 24-bit fraction.
 _KEY_BITS, _MAX_COUNT, _FRACTION_BITS = np.uint64(40), 255, np.uint64(24)
 _KEY_MASK, _FRACTION_MASK = np.uint64((1 << 40) - 1), np.uint64((1 << 24) - 1)
-_MEMBER = ("doc_id", "cluster", "is_pivot", "split")
-# A text with more shared shingles than this takes up more than one row of a block.
-_FEATURES_PER_MEMBER = 2000
 
 
 @dataclass(frozen=True)
@@ -72,7 +65,7 @@ def duplicate_classes(
 
     vectors = _vectors(texts, rows, similarity, shard_bytes)
     clusters = connected_components(_band_links(vectors)).toDF("doc_id", "cluster")
-    classes = _verified_classes(vectors, clusters, similarity.threshold, block_rows).toDF("original", "class_id")
+    classes = Verifier(vectors, similarity.threshold, block_rows).classes(clusters).toDF("original", "class_id")
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "original"))
     return lookup(rows, materialize(classes), ["original"]).select("doc_id", class_id.alias("class_id"))
 
@@ -185,65 +178,3 @@ def _band_links(vectors: DataFrame) -> DataFrame:
     holders = materialize(vectors.select(F.col("doc_id").alias("a"), F.explode("bands").alias("band")))
     least = holders.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("greatest")).where("b < greatest")
     return lookup(holders, materialize(least.drop("greatest")), ["band"], "inner").select("a", "b")
-
-
-def _verified_classes(vectors: DataFrame, clusters: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """``(doc_id, class_id)`` for the members of the clusters."""
-
-    def links_within(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(vectors.select("doc_id", "total", "features", "weights"), "doc_id")
-        grouped = filled.groupBy("cluster", "row", "column")
-        return stored(grouped.applyInArrow(lambda tile: _spanning_links(tile, threshold), _LINKS))
-
-    members = materialize(clusters.join(vectors.select("doc_id", "size", "typicality", "bands"), "doc_id"))
-    pivot = F.max(F.struct("typicality", "doc_id"))["doc_id"]
-    blocks = _block_count(block_rows)
-    layouts = materialize(members.groupBy("cluster").agg(blocks.alias("blocks"), pivot.alias("pivot")))
-    members = lookup(members, layouts, ["cluster"], "inner").withColumn("column", _own_block("blocks"))
-    members = members.selectExpr("*", "doc_id = pivot AS is_pivot", "blocks > 1 AS split")
-    members, in_large_clusters = materialize_counted(members, "split")
-    columns = F.expr("explode(if(is_pivot, sequence(0L, blocks - 1), array(column))) AS column")
-    links = links_within(members.select(*_MEMBER, F.lit(0).alias("row"), columns))
-    finished = links.where("NOT split").select("a", "b").distinct()
-    if not in_large_clusters:
-        return finished
-
-    large, open_links = members.where("split"), links.where("split")
-    unsettled = large.join(open_links.where("with_pivot").selectExpr("a AS doc_id"), "doc_id", "left_anti")
-    rows = materialize(unsettled.groupBy("cluster").agg(blocks.alias("rows")))
-    unsettled = materialize(lookup(unsettled, rows, ["cluster"], "inner").withColumn("row", _own_block("rows")))
-    tiles = _visits(unsettled, "row", large, "column").unionByName(_visits(large, "column", unsettled, "row"))
-    joined = connected_components(open_links.union(links_within(materialize(tiles.distinct()))).select("a", "b"))
-    least = materialize(joined.groupBy("component").agg(F.min("node").alias("least")))
-    return finished.union(lookup(joined, least, ["component"], "inner").select("node", "least"))
-
-
-def _block_count(block_rows: int) -> Column:
-    return F.ceil(F.greatest(F.count("*"), F.sum("size") / _FEATURES_PER_MEMBER) / block_rows)
-
-
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
-
-
-def _visits(guests: DataFrame, own_block: str, hosts: DataFrame, their_block: str) -> DataFrame:
-    """Each guest once for every block of the hosts in which one shares a band with it."""
-    band = F.explode("bands").alias("band")
-    hosting = hosts.select(their_block, band).groupBy("band").agg(F.collect_set(their_block).alias("blocks"))
-    met = lookup(materialize(guests.select(*_MEMBER, own_block, band)), materialize(hosting), ["band"], "inner")
-    blocks = met.groupBy(*_MEMBER, own_block).agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-    return blocks.select(*_MEMBER, own_block, F.explode("blocks").alias(their_block))
-
-
-def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """Each member of a tile with the least id of its class there."""
-    tile = tile.sort_by("doc_id")
-    doc_ids = tile["doc_id"].to_numpy()
-    features, offsets = flat_bytes(tile["features"].combine_chunks())
-    weights, _ = flat_bytes(tile["weights"].combine_chunks())
-    totals = tile["total"].to_numpy()
-    similar = weighted_minhash.similarities(features.view("<u8"), weights.view("<f4"), offsets // 8, totals)
-    linked = (similar >= threshold - 1e-6) | (doc_ids == doc_ids[:, None])
-    least = doc_ids[weighted_minhash.components(linked)]
-    with_pivot = np.isin(least, least[tile["is_pivot"].to_numpy()])
-    return pa.table({"a": doc_ids, "b": least, "with_pivot": with_pivot, "split": tile["split"]})

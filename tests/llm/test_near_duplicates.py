@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from martsmith.llm import near_duplicates, weighted_minhash
+from martsmith.llm import near_duplicates, verification, weighted_minhash
 from martsmith.llm.arrays import mix
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
@@ -59,6 +59,36 @@ def test_a_family_that_is_most_of_the_corpus_is_still_one_class(spark):
     assert rows_of(found.select("class_id")) == {(0,): 301, (301,): 1}
 
 
+def two_families(members: int) -> list[str]:
+    """Near copies of two texts that begin alike, so that they share bands without being similar enough."""
+    shared = prose(1, 230)
+    stories = [f"{shared} {prose(seed, 70)}" for seed in (2, 3)]
+    return [edited(stories[seed // members], seed, 1) for seed in range(2 * members)]
+
+
+def test_two_families_that_share_bands_cost_linear_work(spark, monkeypatch):
+    verify, verified = verification.Verifier._links, []
+
+    def counting(verifier, tiles):
+        verified.append(tiles.count())
+        return verify(verifier, tiles)
+
+    monkeypatch.setattr(verification.Verifier, "_links", counting)
+    found = near_duplicates.duplicate_classes(documents(spark, two_families(300)), block_rows=20)
+    assert rows_of(found.select("class_id")) == {(0,): 300, (300,): 300}
+    assert len(verified) > 1 and sum(verified) < 2 * 600
+
+
+def test_a_thin_chain_between_two_families_is_not_lost(spark):
+    texts = two_families(25)
+    first, second = texts[0].split(), texts[-1].split()
+    texts += [" ".join(first[:cut] + second[cut:]) for cut in (285, 270, 255, 240)]
+    texts += [edited(texts[1], seed, 9) for seed in range(8)]
+    found = near_duplicates.duplicate_classes(documents(spark, texts), block_rows=4)
+    expected = classes_by_brute_force(texts, near_duplicates.Similarity().idf_strength)
+    assert dict(found.collect()) == expected and expected[49] == 0 and len(set(expected.values())) > 1
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     story, other = prose(1, 300), prose(2, 300)
     texts = [story, story, edited(story, 1, 2), other, None, "", " ", story, None]
