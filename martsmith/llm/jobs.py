@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from martsmith.llm import (
     divergence,
     extraction,
+    infilling,
     language,
     mixing,
     near_duplicates,
     neighbours,
     packing,
+    periodic_runs,
     quality,
     repeats,
+    simhash,
     token_counts,
     tokenizing,
 )
@@ -119,3 +122,28 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the least id that a chain of nearly equal fingerprints leads to."""
+    found = simhash.components(read(spark, data_dir))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of the output and the way back."""
+    return infilling.rearrange(read(spark, data_dir), with_output=False)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs and its most repeated one, with digests of all runs and of the collapsed text."""
+    found = spread(documents).select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found"))
+    listing = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n')), '')"
+    return found.select("doc_id", "found.*", periodic_runs.most_repeated(F.col("found.runs")).alias("top")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "top.*",
+        "1000 * top.length DIV top.period AS exponent_milli",
+        f"sha2({listing}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

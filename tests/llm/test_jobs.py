@@ -10,6 +10,11 @@ from martsmith.llm import jobs
 from tests.llm.corpora import CLASHING, DOCUMENTS, ODD_TEXTS, prose
 from tests.support import arrow_table
 
+
+def periodic_run_report(spark, data_dir: str):
+    return jobs.periodic_run_report(jobs.read(spark, data_dir))
+
+
 PER_DOCUMENT = [
     jobs.document_languages,
     jobs.quality_scores,
@@ -18,8 +23,12 @@ PER_DOCUMENT = [
     jobs.repeated_passages,
     jobs.near_duplicate_classes,
     jobs.source_mix,
+    jobs.simhash_components,
+    jobs.infilling_digests,
+    periodic_run_report,
 ]
 EXTRA = [*CLASHING, "held_out", "verdict", "value", "draw", "n_tokens", "kept", "piece", "ids", "of", "x", "class_id"]
+EXTRA += ["fingerprint", "component_id", "n", "form", "output", "runs", "top", "start", "period"]
 DOCUMENT_ROWS = [
     *((number, prose(number, 70), "aa", "s", 1) for number in range(12)),
     *((100 + number, text) for number, text in enumerate(ODD_TEXTS)),
