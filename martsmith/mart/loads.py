@@ -29,7 +29,7 @@ def load_mart_targets(
 def checked_mart_load(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
 ) -> DataFrame:
-    """Rebuild the mart, publishing each table only once it has passed its checks, and report what they found."""
+    """Rebuild the mart, publishing it only once every table has passed its checks, and report what they found."""
     config = retail_config(spark, data_dir, work_dir, "split_extracts", "checked_targets")
     stage_feeds(spark, config, load_date)
     load_targets(spark, config)

@@ -92,7 +92,7 @@ class Target:
 
 @dataclass(frozen=True, kw_only=True)
 class Check:
-    """One demand on a target's rows. If it fails and ``blocks``, the published table stays as it is.
+    """One demand on a target's rows. If it fails and ``blocks``, all published tables stay as they are.
 
     ``condition`` is SQL that must be true for each row, ``unique`` lists columns whose values may not repeat
     together, and ``min_rows`` is the least number of rows.

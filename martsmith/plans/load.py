@@ -1,9 +1,9 @@
-"""The mart run: rebuild each listed target from staged snapshots and publish it."""
+"""The mart run: rebuild each listed target from staged snapshots, and publish them all in one step."""
 
 import graphlib
 import logging
 import pkgutil
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
 
@@ -17,51 +17,88 @@ from martsmith.operators.reshape import LOAD_DATE_COLUMN, union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.plans.checks import enforce_checks
 from martsmith.plans.config import Config, ConfigError, SurrogateKey, Target
+from martsmith.sessions import private_session
 from martsmith.storage.scratch import materialize, own_scratch
 from martsmith.storage.snapshots import MissingSnapshotError, StagingArea
+from martsmith.storage.warehouse import Draft, Load
 
 log = logging.getLogger(__name__)
 
 
-def target_rows(spark: SparkSession, config: Config, name: str, on: date = date.max) -> DataFrame:
-    """The rows that a target would be loaded with, from the snapshots in force on a day."""
+def selected_rows(spark: SparkSession, config: Config, name: str, on: date = date.max) -> DataFrame:
+    """What a target's query or builder makes of the snapshots in force on a day, before any key is added."""
     target = config.targets[name]
     if target.query is not None:
-        spark = _private_session(spark, target)
+        spark = _query_session(spark, target)
     staging = StagingArea(spark, config.staging_root)
     sources = {feed: staging.read(feed, on) for feed in target.sources}
-    if target.query is not None:
-        for feed, snapshot in sources.items():
-            snapshot.createOrReplaceTempView(feed)
-        rows = spark.sql(target.query)
-    else:
-        rows = pkgutil.resolve_name(target.builder)(*sources.values())
+    if target.query is None:
+        return pkgutil.resolve_name(target.builder)(*sources.values())
+    for feed, snapshot in sources.items():
+        snapshot.createOrReplaceTempView(feed)
+    return spark.sql(target.query)
+
+
+def with_keys(rows: DataFrame, config: Config, name: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the keys that a target looks up in ``dimensions``, which go by target name, and then its own."""
+    target = config.targets[name]
     for entry in target.lookups:
-        dimension = config.targets[entry.dimension]
-        stored = read_target(spark, config, entry.dimension)
-        member_keys = computed_once(keys.lowest_keys(stored, entry.member, dimension.key.column))
+        key = config.targets[entry.dimension].key.column
+        member_keys = computed_once(keys.lowest_keys(dimensions[entry.dimension], entry.member, key))
         rows = keys.with_dimension_key(rows, member_keys, entry.column, entry.flag)
     return _with_key(rows, target.key) if target.key else rows
 
 
+def target_rows(
+    spark: SparkSession, config: Config, name: str, on: date = date.max, draft: Draft | None = None
+) -> DataFrame:
+    """The rows that a target would be loaded with. Keys come from the run's ``draft``, or from published tables."""
+    tables = draft or config.warehouse
+    looked_up = {entry.dimension: config.targets[entry.dimension] for entry in config.targets[name].lookups}
+    dimensions = {other: tables.read(spark, target.table, target.key.column) for other, target in looked_up.items()}
+    return with_keys(selected_rows(spark, config, name, on), config, name, dimensions)
+
+
 @own_scratch()
-def load_target(spark: SparkSession, config: Config, name: str, on: date = date.max) -> None:
-    """Publish one target. If it has checks, its rows are stored first, so the rows checked are the rows published."""
-    rows = target_rows(spark, config, name, on)
+def prepare_target(spark: SparkSession, config: Config, name: str, on: date, draft: Draft) -> Load:
+    """Add a target to a draft. If it has checks, its rows are stored first, so those checked are those published."""
+    rows = target_rows(spark, config, name, on, draft)
     if config.checks.get(name):
         rows = materialize(rows)
         enforce_checks(config, name, rows)
-    table = config.targets[name].table
-    config.warehouse.replace(table, rows)
-    log.info("Published %s as %s", name, table)
+    load = draft.write(config.targets[name].table, rows)
+    log.info("Prepared %s as %s", name, load.table)
+    return load
 
 
-def load_targets(spark: SparkSession, config: Config, on: date = date.max) -> None:
-    """Load the listed targets, each after the dimensions it looks up. Nothing is written if a feed is not staged."""
+def load_targets(spark: SparkSession, config: Config, on: date = date.max) -> list[Load]:
+    """Rebuild the listed targets, each after the dimensions it looks up, and publish them together.
+
+    If any of them fails, readers keep all tables as they were. Nothing is written if a feed is not staged.
+    """
+    if not config.load:
+        return []
     require_staged(spark, config, on)
     config.covering(load=config.load).check_secrets()
-    for wave in list(load_order(config)):
-        run_together(spark, (partial(load_target, spark, config, name, on) for name in wave))
+    waves = list(load_order(config))
+    require_dependants(spark, config)
+    with config.warehouse.drafting(spark) as draft:
+        for wave in waves:
+            run_together(spark, (partial(prepare_target, spark, config, name, on, draft) for name in wave))
+    log.info("Published %s", ", ".join(draft.loads))
+    return list(draft.loads.values())
+
+
+def require_dependants(spark: SparkSession, config: Config) -> None:
+    """Refuse to give a dimension new keys while a published table that is not listed would keep the old ones."""
+    for name, target in config.targets.items():
+        rekeyed = [
+            entry.dimension
+            for entry in target.lookups
+            if entry.dimension in config.load and config.targets[entry.dimension].key.kind != "stable"
+        ]
+        if rekeyed and name not in config.load and config.warehouse.has_table(spark, target.table):
+            raise ConfigError(f"{name} holds keys of {', '.join(rekeyed)}, so it must be loaded in the same run")
 
 
 def require_staged(spark: SparkSession, config: Config, on: date) -> None:
@@ -111,14 +148,10 @@ def load_report(spark: SparkSession, config: Config) -> DataFrame:
     return union_all(map(measure, config.load))
 
 
-def _private_session(spark: SparkSession, target: Target) -> SparkSession:
-    """A session with the caller's settings, which keeps a target's views and ANSI mode to itself."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.caseSensitive", "false")
-    if target.ansi is not None:
-        session.conf.set("spark.sql.ansi.enabled", target.ansi)
+def _query_session(spark: SparkSession, target: Target) -> SparkSession:
+    """A session that keeps a target's views and ANSI mode to itself."""
+    ansi = {} if target.ansi is None else {"spark.sql.ansi.enabled": target.ansi}
+    session = private_session(spark, {"spark.sql.caseSensitive": False} | ansi)
     register_casts(session, target.query)
     return session
 

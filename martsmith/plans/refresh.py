@@ -1,8 +1,8 @@
 """Staging and mart load as one run that picks up where it stopped."""
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 from martsmith.concurrency import run_together
 from martsmith.operators.reshape import today
 from martsmith.plans.config import Config
-from martsmith.plans.load import load_order, load_target, require_staged
+from martsmith.plans.load import load_order, prepare_target, require_dependants, require_staged
 from martsmith.plans.stage import stage_feed
 from martsmith.storage import files
 from martsmith.storage.snapshots import StagingArea
+from martsmith.storage.warehouse import Draft, Load
 
 log = logging.getLogger(__name__)
 
@@ -49,24 +50,32 @@ class _Journal:
         journal.note(_STARTED, load_date=load_date.isoformat())
         return journal
 
-    def load_date(self) -> date:
-        return date.fromisoformat(files.read_record(self.spark, f"{self.folder}/{_STARTED}.json")["load_date"])
+    def details(self, step: str) -> dict:
+        return files.read_record(self.spark, f"{self.folder}/{step}.json")
 
     def has(self, step: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{step}.json")
 
-    def note(self, step: str, **details: str) -> None:
+    def note(self, step: str, **details: object) -> None:
         if not self.has(step):
             files.write_record(self.spark, f"{self.folder}/{step}.json", details)
 
-    def run_together(self, kind: str, names: Sequence[str], action: Callable[[str], None]) -> None:
-        """Run an action for each name side by side, noting each as soon as it has finished."""
+    def note_load(self, target: str, load: Load | None) -> None:
+        attempts = self._attempts(target)
+        attempts.write(attempts.last_number() + 1, asdict(load) if load else {})
 
-        def step(name: str) -> None:
-            action(name)
-            self.note(f"{kind}-{name}")
+    def loads(self, targets: Sequence[str]) -> list[Load]:
+        """What the run has prepared for these targets."""
+        noted = (attempts.read(attempts.last_number()) for attempts in map(self._attempts, targets))
+        return [Load(**load) for load in noted if load]
 
-        run_together(self.spark, (partial(step, name) for name in names))
+    def forget_loads(self) -> None:
+        """Tables share their keys, so if one must be prepared again, all must."""
+        for target in files.list_names(self.spark, f"{self.folder}/loads"):
+            self.note_load(target, None)
+
+    def _attempts(self, target: str) -> files.RecordLog:
+        return files.RecordLog(self.spark, f"{self.folder}/loads/{target}")
 
 
 def refresh(
@@ -79,6 +88,8 @@ def refresh(
 ) -> RefreshOutcome:
     """Stage the listed feeds, then load the listed targets, noting each finished step in a journal.
 
+    The targets are published together once the last is ready, so readers never see part of a run.
+
     If the last run did not finish, this call continues it: it keeps that run's load date, skips the finished steps
     and does the others from their start. ``start_over`` abandons such a run instead, as when a feed that is already
     staged has been corrected. ``only_stage`` stages just those feeds and leaves the run open, for feeds that arrive
@@ -88,25 +99,37 @@ def refresh(
         config = config.covering(stage=only_stage)
     config.check_secrets()
     waves = list(load_order(config))
+    require_dependants(spark, config)
     journal = _Journal.open(spark, f"{config.staging_root}/_refresh_runs", load_date or today(spark), start_over)
-    load_date = journal.load_date()
+    load_date = date.fromisoformat(journal.details(_STARTED)["load_date"])
     log.info("Refreshing for %s, with the journal %s", load_date, journal.folder)
     staging = StagingArea(spark, config.staging_root)
 
     def is_staged(name: str) -> bool:
         return journal.has(f"stage-{name}") and staging.is_finished(name, load_date)
 
+    def stage(name: str) -> None:
+        stage_feed(spark, config, name, load_date)
+        journal.note(f"stage-{name}")
+
     staged = [name for name in config.stage if not is_staged(name)]
-    journal.run_together("stage", staged, lambda name: stage_feed(spark, config, name, load_date))
+    if staged or not all(config.warehouse.is_intact(spark, load) for load in journal.loads(config.load)):
+        journal.forget_loads()
+    run_together(spark, (partial(stage, name) for name in staged))
     if only_stage is not None:
         return RefreshOutcome(load_date, staged, [], finished=False)
 
     require_staged(spark, config, load_date)
-    loaded: list[str] = []
+    draft = Draft(config.warehouse, {load.table: load for load in journal.loads(config.load)})
+    loaded = [name for wave in waves for name in wave if config.targets[name].table not in draft.loads]
+
+    def prepare(name: str) -> None:
+        journal.note_load(name, prepare_target(spark, config, name, load_date, draft))
+
     for wave in waves:
-        due = [name for name in wave if not journal.has(f"load-{name}")]
-        journal.run_together("load", due, lambda name: load_target(spark, config, name, load_date))
-        loaded += due
+        run_together(spark, (partial(prepare, name) for name in wave if name in loaded))
+    if draft.loads:
+        config.warehouse.publish(spark, list(draft.loads.values()))
     journal.note(_FINISHED)
     log.info("Finished the refresh for %s", load_date)
     return RefreshOutcome(load_date, staged, loaded, finished=True)

@@ -12,8 +12,11 @@ CONFIGS = Path(__file__).parent / "configs"
 
 
 def retail_config(spark: SparkSession, data_dir: str, work_dir: str | None, *overlays: str) -> Config:
-    """``retail.toml`` with the named files laid over it. Without ``work_dir``, output goes to a new shared folder."""
-    paths = [CONFIGS / f"{name}.toml" for name in ("retail", *overlays)]
+    """``retail.toml`` with the named files laid over it. Without ``work_dir``, output goes to a new shared folder.
+
+    Many ready-made jobs can run side by side, so their tables take names in the catalog only if an overlay says so.
+    """
+    paths = [CONFIGS / f"{name}.toml" for name in ("retail", "unnamed", *overlays)]
     return load_config(*paths, data_dir=data_dir, work_dir=work_dir or new_folder(spark, "mart"))
 
 

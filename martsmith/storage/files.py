@@ -1,7 +1,9 @@
 """Listings and small JSON records on any file system that Spark can reach (HDFS, S3A, local and so on)."""
 
+import bisect
 import json
 import uuid
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,3 +54,32 @@ def write_record(spark: SparkSession, path: str, record: dict) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
+
+
+@dataclass(frozen=True)
+class RecordLog:
+    """Records numbered from 1 without gaps. Adding the next is the one step in which a change takes effect."""
+
+    spark: SparkSession
+    folder: str
+
+    def last_number(self) -> int:
+        """Found by bisection, however many records a stream has made. 0 if there are none."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
+    def read(self, number: int) -> dict:
+        """Record 0 stands for the time before the first, and is empty."""
+        return read_record(self.spark, self._path(number)) if number else {}
+
+    def write(self, number: int, record: dict) -> None:
+        write_record(self.spark, self._path(number), record)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:012d}.json"

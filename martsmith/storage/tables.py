@@ -8,7 +8,6 @@ A merge reads nothing that is stored. It writes its rows, and under ``dropped/``
 count. Once a table has more than a few loads, the newest are folded into one.
 """
 
-import bisect
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -215,16 +214,8 @@ class StoredTable:
         return files.size_of(self.spark, self._folder(area, name))
 
     def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so the last is found by bisection, however many a stream has made."""
-
-        def is_free(number: int) -> bool:
-            return not files.exists(self.spark, self._record(number))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        last = bisect.bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
-        return _Commit(**files.read_record(self.spark, self._record(last))) if last else _Commit()
+        commits = self._commits()
+        return _Commit(**commits.read(commits.last_number()))
 
     def _existing(self) -> _Commit:
         latest = self._latest()
@@ -241,10 +232,10 @@ class StoredTable:
 
     def _commit(self, commit: _Commit) -> None:
         number = commit.number + 1
-        files.write_record(self.spark, self._record(number), asdict(replace(commit, number=number)))
+        self._commits().write(number, asdict(replace(commit, number=number)))
 
-    def _record(self, number: int) -> str:
-        return f"{self.path}/commits/{number:012d}.json"
+    def _commits(self) -> files.RecordLog:
+        return files.RecordLog(self.spark, f"{self.path}/commits")
 
     def _folder(self, area: str, name: str) -> str:
         return f"{self.path}/{area}/{_LOAD}={name}"

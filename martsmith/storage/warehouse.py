@@ -1,19 +1,52 @@
-"""Places where mart tables are published. Each replaces a table's rows and schema in one step."""
+"""Places where mart tables are published.
+
+A rebuilt dimension has new keys, so a fact must never be seen beside the dimension of another run. Every warehouse
+therefore takes tables in two phases: each is first prepared where no reader looks, and then all are published at once.
+"""
 
 import contextlib
+import hashlib
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martsmith.connection import Connection
 from martsmith.functions.text import literal, quoted
 from martsmith.sources.relational import JdbcSource
+from martsmith.storage import files
 from martsmith.storage.scratch import materialize, own_scratch
-from martsmith.storage.tables import StoredTable
+
+
+@dataclass(frozen=True)
+class Load:
+    """All rows of a ``table``, finished at ``place``. It is plain data, so that a run can note it and resume."""
+
+    table: str
+    place: str
+    schema: dict | None = None
+
+
+@dataclass(frozen=True)
+class Draft:
+    """The tables that a run has prepared so far."""
+
+    warehouse: "Warehouse"
+    loads: dict[str, Load] = field(default_factory=dict)
+
+    def write(self, table: str, rows: DataFrame) -> Load:
+        self.loads[table] = self.warehouse.prepare(table, rows)
+        return self.loads[table]
+
+    def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
+        """The table as it will be once the draft is published."""
+        if table in self.loads:
+            return self.warehouse.read_load(spark, self.loads[table], key)
+        return self.warehouse.read(spark, table, key)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -28,12 +61,49 @@ class Warehouse(Connection, ABC):
             raise ValueError("max_writers must be at least 1")
 
     @abstractmethod
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Publish ``rows`` as the whole table."""
+    def prepare(self, table: str, rows: DataFrame) -> Load:
+        """Store ``rows`` as the next content of the table, without showing them to its readers."""
+
+    @abstractmethod
+    def publish(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        """Replace the rows and schemas of all these tables in one step. Other tables stay as they are."""
+
+    @abstractmethod
+    def discard(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        """Free the space of loads that this run prepared and that readers do not see."""
+
+    @abstractmethod
+    def is_intact(self, spark: SparkSession, load: Load) -> bool:
+        """Whether a load that was prepared earlier can still be published."""
+
+    @abstractmethod
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table is known to be published."""
 
     @abstractmethod
     def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
-        """The table as it is stored. A database is read in parallel ranges of the whole-number column ``key``."""
+        """The table as it is published. A database is read in parallel ranges of the whole-number column ``key``."""
+
+    def read_load(self, spark: SparkSession, load: Load, key: str | None = None) -> DataFrame:
+        return self.read(spark, load.place, key)
+
+    @contextlib.contextmanager
+    def drafting(self, spark: SparkSession) -> Iterator[Draft]:
+        """Publish the tables written within the block when it ends, or none of them if it fails."""
+        draft = Draft(self)
+        try:
+            yield draft
+        except Exception:
+            with contextlib.suppress(Exception):
+                self.discard(spark, list(draft.loads.values()))
+            raise
+        if draft.loads:
+            self.publish(spark, list(draft.loads.values()))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Publish ``rows`` as one whole table."""
+        with self.drafting(rows.sparkSession) as draft:
+            draft.write(table, rows)
 
     def counts(self, spark: SparkSession, table: str, distinct: str | None) -> DataFrame:
         """One row with the table's ``row_count`` and the ``distinct_count`` of a column, if one is named."""
@@ -46,49 +116,151 @@ class Warehouse(Connection, ABC):
         return ready.coalesce(self.max_writers) if self.max_writers else ready
 
 
+@dataclass(frozen=True)
+class Release:
+    """All tables of a Parquet warehouse as one publication left them. Later publications do not change it."""
+
+    spark: SparkSession
+    number: int
+    loads: dict[str, Load]
+
+    def read(self, table: str) -> DataFrame:
+        if table not in self.loads:
+            raise LookupError(f"No table {table} has been published")
+        return _read_folder(self.spark, self.loads[table])
+
+
 @dataclass(frozen=True, kw_only=True)
 class ParquetWarehouse(Warehouse):
-    """Tables as Parquet under ``root``; ``DATAMART.REGIS_DIM`` lives in ``<root>/DATAMART/REGIS_DIM``."""
+    """Tables as Parquet under ``root``. Each load of ``DATAMART.REGIS_DIM`` is a folder in ``DATAMART/REGIS_DIM``.
+
+    Publishing adds one numbered record under ``_releases``, which names the current folder of every table. One job
+    publishes at a time.
+    """
 
     root: str
 
-    def table(self, spark: SparkSession, table: str) -> StoredTable:
-        return StoredTable(spark, f"{self.root}/{table.replace('.', '/')}")
+    def open(self, spark: SparkSession, number: int | None = None) -> Release:
+        """The current release or an earlier one. Read tables that must match through one such object."""
+        records = self._records(spark)
+        number = records.last_number() if number is None else number
+        return Release(spark, number, {table: Load(**load) for table, load in records.read(number).items()})
 
     @own_scratch()
-    def replace(self, table: str, rows: DataFrame) -> None:
-        self.table(rows.sparkSession, table).replace(self._for_writers(rows) if self.max_writers else rows)
+    def prepare(self, table: str, rows: DataFrame) -> Load:
+        folder = f"{self._table_folder(table)}/load-{uuid.uuid4().hex}"
+        (self._for_writers(rows) if self.max_writers else rows).write.parquet(folder)
+        return Load(table, folder, rows.schema.jsonValue())
+
+    def publish(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        current = self.open(spark)
+        tables = {load.table: asdict(load) for load in [*current.loads.values(), *loads]}
+        self._records(spark).write(current.number + 1, tables)
+
+    def roll_back(self, spark: SparkSession, number: int) -> None:
+        """Publish the tables of an earlier release again, all in one step and without copying a row."""
+        loads = list(self.open(spark, number).loads.values())
+        gone = [load.table for load in loads if not self.is_intact(spark, load)]
+        if gone:
+            raise LookupError(f"The files of release {number} are gone for {', '.join(gone)}")
+        self.publish(spark, loads)
+
+    def discard(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        in_use = self.open(spark).loads.values()
+        for load in loads:
+            if load not in in_use:
+                file_system, own_folder = files.locate(spark, load.place)
+                file_system.delete(own_folder, True)
+
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """Folders of replaced or failed loads. A retention job may delete them once no reader or load is running."""
+        return [
+            f"{self._table_folder(table)}/{name}"
+            for table, load in self.open(spark).loads.items()
+            for name in files.list_names(spark, self._table_folder(table))
+            if name.startswith("load-") and not load.place.endswith(f"/{name}")
+        ]
+
+    def is_intact(self, spark: SparkSession, load: Load) -> bool:
+        return files.exists(spark, load.place)
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        return table in self.open(spark).loads
 
     def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
-        return self.table(spark, table).read()
+        return self.open(spark).read(table)
+
+    def read_load(self, spark: SparkSession, load: Load, key: str | None = None) -> DataFrame:
+        return _read_folder(spark, load)
+
+    def _records(self, spark: SparkSession) -> files.RecordLog:
+        return files.RecordLog(spark, f"{self.root}/_releases")
+
+    def _table_folder(self, table: str) -> str:
+        return f"{self.root}/{table.replace('.', '/')}"
 
 
 @dataclass(frozen=True, kw_only=True)
 class CatalogWarehouse(ParquetWarehouse):
-    """Parquet tables that plain SQL reads by name. Each name is a view in Spark's catalog of the current load."""
+    """Parquet tables that plain SQL reads by name. Each name is a view in Spark's catalog of the current load.
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        super().replace(table, rows)
-        spark, (database, _, _) = rows.sparkSession, table.rpartition(".")
-        (folder,) = self.table(spark, table).folders()
-        if database:
+    A catalog changes one view at a time. So before several tables change, each view is made to choose between its old
+    and its new load by the number in one further view, and altering that one switches them all.
+    """
+
+    def publish(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        super().publish(spark, loads)
+        self.register(spark)
+
+    def register(self, spark: SparkSession) -> None:
+        """Make the names show the current release. This also fills a new catalog, or ends a stopped publication."""
+        switch = f"default.release_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        shown = self.open(spark, spark.table(switch).first().number if spark.catalog.tableExists(switch) else 0)
+        current = self.open(spark)
+        changing = [table for table, load in shown.loads.items() if load != current.loads[table]]
+        if len(changing) > 1:
+            switched = f"(SELECT number FROM {switch}) = {current.number}"
+            for table in changing:
+                self._define(spark, table, _either_load(shown.loads[table], current.loads[table], switched))
+        self._define(spark, switch, f"SELECT {current.number} AS number")
+        for table, load in current.loads.items():
+            self._define(spark, table, f"SELECT * FROM parquet.{quoted(load.place)}")
+
+    def _define(self, spark: SparkSession, view: str, query: str) -> None:
+        if database := view.rpartition(".")[0]:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(f'{self.root}/{database}')}")
         # Altering a view swaps it in one step, whereas replacing it would drop it first.
-        verb = "ALTER" if spark.catalog.tableExists(table) else "CREATE"
-        spark.sql(f"{verb} VIEW {table} AS SELECT * FROM parquet.{quoted(folder)}")
+        spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
 
 
 @dataclass(frozen=True, kw_only=True)
 class ConnectorWarehouse(Warehouse):
-    """A bulk-loading Spark connector, by format name. Surviving a failed load is up to the connector."""
+    """A bulk-loading Spark connector, by format name.
+
+    Spark offers no transactions over connectors, so here alone each table is replaced as soon as it is prepared, and
+    surviving a failed load is up to the connector.
+    """
 
     format: str
     table_option: str = "dbtable"
 
     @own_scratch()
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def prepare(self, table: str, rows: DataFrame) -> Load:
         ready = self._for_writers(rows) if self.max_writers else rows
         ready.write.save(format=self.format, mode="overwrite", **self._options(table))
+        return Load(table, table)
+
+    def publish(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        """The tables are in place already."""
+
+    def discard(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        """Nothing is kept aside."""
+
+    def is_intact(self, spark: SparkSession, load: Load) -> bool:
+        return True
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        return False
 
     def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
         return spark.read.load(format=self.format, **self._options(table))
@@ -99,11 +271,11 @@ class ConnectorWarehouse(Warehouse):
 
 @dataclass(frozen=True, kw_only=True)
 class JdbcWarehouse(Warehouse):
-    """A SQL database. Rows are loaded into a side table, counted, and swapped in by one transaction.
+    """A SQL database. Rows are loaded into side tables and counted, and one transaction swaps them all in.
 
     ``rename`` is the database's statement for renaming ``{table}`` to ``{name}`` within its schema, and ``quote`` its
     mark around column names. The swap is atomic where a transaction covers such statements. In MySQL it does not, and
-    readers can find the table missing for a moment.
+    readers can find a table missing or not yet swapped for a moment.
     """
 
     url: str
@@ -112,20 +284,32 @@ class JdbcWarehouse(Warehouse):
     readers: int = 8
 
     @own_scratch()
-    def replace(self, table: str, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        ready = self._for_writers(rows)
-        side_table = f"{table}_LOAD_{uuid.uuid4().hex[:8].upper()}"
-        try:
-            ready.write.jdbc(self.url, side_table, properties=self.connector_options())
-            self._check_count(spark, side_table, ready.count())
-            with self._transaction(spark) as connection:
-                self._drop_if_present(connection, table)
-                connection.createStatement().execute(self.rename.format(table=side_table, name=table.split(".")[-1]))
-        except Exception:
-            with contextlib.suppress(Exception), self._transaction(spark) as connection:
-                self._drop_if_present(connection, side_table)
-            raise
+    def prepare(self, table: str, rows: DataFrame) -> Load:
+        spark, ready = rows.sparkSession, self._for_writers(rows)
+        load = Load(table, f"{table}_LOAD_{uuid.uuid4().hex[:8].upper()}")
+        with self._discarded_on_failure(spark, [load]):
+            ready.write.jdbc(self.url, load.place, properties=self.connector_options())
+            self._check_count(spark, load.place, ready.count())
+        return load
+
+    def publish(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        with self._discarded_on_failure(spark, loads), self._transaction(spark) as connection:
+            for load in loads:
+                self._drop_if_present(connection, load.table)
+                name = load.table.rpartition(".")[2]
+                connection.createStatement().execute(self.rename.format(table=load.place, name=name))
+
+    def discard(self, spark: SparkSession, loads: Sequence[Load]) -> None:
+        with self._transaction(spark) as connection:
+            for load in loads:
+                self._drop_if_present(connection, load.place)
+
+    def is_intact(self, spark: SparkSession, load: Load) -> bool:
+        return self.has_table(spark, load.place)
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        with self._transaction(spark) as connection:
+            return self._is_present(connection, table)
 
     def read(self, spark: SparkSession, table: str, key: str | None = None) -> DataFrame:
         return self._query(spark, f"SELECT * FROM {table}", key)
@@ -147,6 +331,15 @@ class JdbcWarehouse(Warehouse):
         if loaded != expected:
             raise RuntimeError(f"{table} received {loaded} rows instead of {expected}")
 
+    @contextlib.contextmanager
+    def _discarded_on_failure(self, spark: SparkSession, loads: Sequence[Load]) -> Iterator[None]:
+        try:
+            yield
+        except Exception:
+            with contextlib.suppress(Exception):
+                self.discard(spark, loads)
+            raise
+
     @contextlib.contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[Any]:
         properties = spark._jvm.java.util.Properties()
@@ -163,8 +356,12 @@ class JdbcWarehouse(Warehouse):
         finally:
             connection.close()
 
+    def _drop_if_present(self, connection: Any, table: str) -> None:
+        if self._is_present(connection, table):
+            connection.createStatement().execute(f"DROP TABLE {table}")
+
     @staticmethod
-    def _drop_if_present(connection: Any, table: str) -> None:
+    def _is_present(connection: Any, table: str) -> bool:
         catalog = connection.getMetaData()
         stored_name = table.lower() if catalog.storesLowerCaseIdentifiers() else table
         stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else stored_name
@@ -174,5 +371,20 @@ class JdbcWarehouse(Warehouse):
         while found.next():
             present = present or found.getString("TABLE_NAME") == name
         found.close()
-        if present:
-            connection.createStatement().execute(f"DROP TABLE {table}")
+        return present
+
+
+def _read_folder(spark: SparkSession, load: Load) -> DataFrame:
+    return spark.read.schema(StructType.fromJson(load.schema)).parquet(load.place)
+
+
+def _either_load(old: Load, new: Load, switched: str) -> str:
+    """SQL for the old rows until ``switched`` holds and for the new ones from then on, both in the old columns."""
+    before, after = (
+        [(column.name, column.dataType.simpleString()) for column in StructType.fromJson(load.schema)]
+        for load in (old, new)
+    )
+    columns = ", ".join(quoted(name) if (name, kind) in after else "NULL" for name, kind in before)
+    return f"""
+        SELECT * FROM parquet.{quoted(old.place)} WHERE NOT {switched}
+        UNION ALL SELECT {columns} FROM parquet.{quoted(new.place)} WHERE {switched}"""
