@@ -1,5 +1,5 @@
 """Jobs that keep tables current from files as they land.
 
-Rows of these feeds can be months late and none may be dropped, so no watermark could ever expire any state. The
-jobs therefore keep their state in the stored tables themselves, where it can be queried and does not fill executors.
+Rows of these feeds can be months late and none may be dropped, so no job has a watermark and no state ever expires.
+Jobs that must remember every key therefore keep their state on disk (see ``state``).
 """

@@ -3,44 +3,31 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.sizes import computed_once
 from martsmith.reports.accounts import MOVIES
-from martsmith.streaming.job import StreamJob
+from martsmith.streaming.state import StatefulJob
 
 
-class AccountDescriptions(StreamJob):
-    """Keep each account's descriptions and the day of its first movie. Only accounts that change are written."""
+class AccountDescriptions(StatefulJob):
+    """Keep each account's descriptions and the day of its first movie. A batch writes only its own accounts."""
 
     reads = ("account_activity",)
+    output_mode = "update"
 
     def prepare(self, bookings: DataFrame) -> DataFrame:
-        movie_day = f"if(description = '{MOVIES}', posted_on, NULL) AS movie_day"
-        return bookings.selectExpr("account_number", "description", movie_day)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        table = self.table("accounts")
-        accounts = rows.groupBy("account_number").agg(
-            F.collect_set("description").alias("descriptions"), F.min("movie_day").alias("first_movie_on")
+        accounts = bookings.groupBy("account_number").agg(
+            F.collect_set("description").alias("descriptions"),
+            F.expr(f"min(if(description = '{MOVIES}', posted_on, NULL)) AS first_movie_on"),
         )
-        if table.exists():
-            accounts = computed_once(accounts)
-            held = table.rows_with(accounts.select("account_number")).selectExpr(
-                "account_number AS held_number", "descriptions AS held", "first_movie_on AS held_movie_on"
-            )
-            united = accounts.join(held, F.expr("account_number <=> held_number"), "left").withColumns({
-                "descriptions": F.expr("array_union(descriptions, coalesce(held, array()))"),
-                "first_movie_on": F.expr("least(first_movie_on, held_movie_on)"),
-            })
-            grew = "held IS NULL OR size(descriptions) > size(held)"
-            accounts = united.where(f"{grew} OR NOT first_movie_on <=> held_movie_on")
-        changed = accounts.selectExpr(
+        return accounts.selectExpr(
             "account_number",
             "sort_array(descriptions, false) AS descriptions",
             "size(descriptions) AS description_count",
             f"array_contains(descriptions, '{MOVIES}') AS went_to_movies",
             "first_movie_on",
         )
-        table.merge(changed, ["account_number"], batch=batch)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.table("accounts").merge(rows, ["account_number"], batch=batch)
 
     def result(self) -> DataFrame:
         return self.table("accounts").read()

@@ -1,52 +1,62 @@
 """Growing the registration dimension and the transaction fact from streams."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from martsmith.feeds import WALK_IN_CONSUMER
 from martsmith.incremental.dimension import keyed_transactions, with_new_keys
 from martsmith.mart import members
 from martsmith.operators.keys import lowest_keys
-from martsmith.operators.reshape import tagged, union_all
-from martsmith.operators.sizes import computed_once
-from martsmith.operators.skew import lacking_keys
-from martsmith.storage.scratch import materialize
+from martsmith.storage import files
 from martsmith.storage.tables import StoredTable
 from martsmith.streaming.job import StreamJob
+from martsmith.streaming.state import StatefulJob
 
 
-class RegistrationDimension(StreamJob):
+@dataclass(frozen=True)
+class RegistrationDimension(StatefulJob):
     """Pair streamed registrations and addresses, whichever comes first and however long the other takes.
 
-    The distinct rows of both sides are kept by consumer, with the batch that first brought them, and a batch looks up
-    only its own consumers. Its new members are the pairs with at least one new side, so no member is added twice and
-    no stored key ever changes.
+    The state holds the distinct rows of both sides, so the join of the two streams yields each member exactly once,
+    and no stored key ever changes.
+
+    A consumer's registrations are dealt into ``pieces``, and its addresses copied to each, so that one consumer never
+    falls to a single task. The ``shared_accounts`` get ``shared_pieces``. All three are fixed by the first run.
     """
 
     reads = ("registration_updates", "address_docs")
 
+    pieces: int = 4
+    shared_accounts: Sequence[str] = (WALK_IN_CONSUMER,)
+    shared_pieces: int = 256
+
     def prepare(self, registrations: DataFrame, addresses: DataFrame) -> DataFrame:
-        sides = {
-            "registration": members.typed_registrations(registrations),
-            "address": members.member_addresses(addresses),
-        }
-        return tagged(sides, "side").where("cnsm_id IS NOT NULL")
+        sides = members.typed_registrations(registrations), members.member_addresses(addresses)
+        registrations, addresses = (side.where("cnsm_id IS NOT NULL").dropDuplicates() for side in sides)
+        pieces = F.when(F.col("cnsm_id").isin(list(self.shared_accounts)), self.shared_pieces).otherwise(self.pieces)
+        dealt = registrations.withColumn("piece", F.pmod(F.hash(*members.REGISTRATION_COLUMNS), pieces))
+        copied = addresses.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return dealt.join(copied, ["cnsm_id", "piece"]).select(*members.MEMBER_COLUMNS)
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Refuse other pieces than the state was built with, under which new rows would miss their partners."""
+        wanted = {"pieces": self.pieces, "shared": dict.fromkeys(self.shared_accounts, self.shared_pieces)}
+        layouts = files.RecordLog(self.spark, f"{self.folder}/layout")
+        if not layouts.last_number():
+            layouts.write(1, wanted)
+        if layouts.read(1) != wanted:
+            raise ValueError(f"The state in {self.folder} is divided as {layouts.read(1)}, not as {wanted}")
+        return super().start(*streams, every=every)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sides, dimension = self.table("sides"), self.table("regis_dim")
-        if dimension.holds_batch(batch):
-            return
-        arrived = computed_once(rows.distinct())
-        earlier = arrived.limit(0)
-        if sides.exists():
-            held = sides.rows_with(arrived.select("cnsm_id").distinct())
-            earlier = materialize(held.where(f"batch < {batch}").drop("batch"))
-        new = computed_once(lacking_keys(arrived, earlier))
-        sides.append(new.selectExpr("*", f"{batch}L AS batch"), batch, index="cnsm_id")
-
-        added = union_all([_pairs(new, union_all([new, earlier])), _pairs(earlier, new)])
-        keyed, marks = with_new_keys(added, dimension, "regis_key")
-        dimension.append(keyed, batch, marks=marks)
+        dimension = self.table("regis_dim")
+        if not dimension.holds_batch(batch):
+            keyed, marks = with_new_keys(rows, dimension, "regis_key")
+            dimension.append(keyed, batch, marks=marks)
 
     def result(self) -> DataFrame:
         return self.table("regis_dim").read()
@@ -74,10 +84,3 @@ class TransactionFact(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table("txn_fact").read()
-
-
-def _pairs(registrations: DataFrame, addresses: DataFrame) -> DataFrame:
-    return members.pair_up(
-        registrations.where("side = 'registration'").select(*members.REGISTRATION_COLUMNS),
-        addresses.where("side = 'address'").select("cnsm_id", *members.ADDRESS_COLUMNS),
-    )

@@ -36,13 +36,19 @@ class StreamJob(ABC):
     """
 
     reads: ClassVar[Sequence[str]]
+    output_mode: ClassVar[str] = "append"
 
     spark: SparkSession
     folder: str
 
+    @property
+    def session(self) -> SparkSession:
+        """The session in which the job's streams are opened."""
+        return self.spark
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The row-by-row part of the job. It runs on the stream, so unused columns and rows are never read."""
+        """The part of the job that runs on the stream itself, so that unused columns and rows are never read."""
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -54,11 +60,11 @@ class StreamJob(ABC):
 
     def landed_in(self, landing_dir: str, max_files_per_batch: int | None = None) -> list[DataFrame]:
         """The job's streams, from a folder that has a subfolder for each table that it reads."""
-        return [read_landing(self.spark, f"{landing_dir}/{table}", table, max_files_per_batch) for table in self.reads]
+        return [read_landing(self.session, f"{landing_dir}/{name}", name, max_files_per_batch) for name in self.reads]
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the given interval, such as ``"5 minutes"``, or without one until nothing is waiting."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.feeds import SCHEMAS
+from martsmith.functions.casts import iso_date, money
 from martsmith.functions.measures import total
-from martsmith.incremental.receipts import last_lines
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import not_yet_in
 from martsmith.storage.snapshots import StagingArea
 from martsmith.streaming.job import StreamJob
+from martsmith.streaming.state import StatefulJob, with_previous
 
 _FEED = "OL"
 _LINE = ["file_name", "line_no"]
@@ -47,32 +48,31 @@ class ReceiptStaging(StreamJob):
         return self.staging.rows_on(_FEED, self.staging.load_dates(_FEED), schema)
 
 
-class ReceiptTotals(StreamJob):
+class ReceiptTotals(StatefulJob):
     """Keep the count and sum of live receipts per store and day, taking back what corrections and voids undo.
 
-    Each receipt's last line is stored by its id, with the line that it replaced. A batch looks up only its own
-    receipts, subtracts those that changed from their old totals and adds them to their new ones. The totals, one row
-    per store and day, are small and replaced whole.
+    The state holds each receipt's last line and the one that it replaced. A batch subtracts the receipts that changed
+    from their old totals and adds them to their new ones. The totals, one row per store and day, are small and
+    replaced whole.
     """
 
     reads = ("receipt_deltas",)
+    output_mode = "update"
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return lines.where("receipt_id IS NOT NULL").drop("market")
+        line = F.struct(
+            F.struct("file_date", "file_name", "line_no").alias("position"),
+            F.expr("change_type <=> 'VOID' AS is_void"),
+            "store_code",
+            iso_date("receipt_date").alias("receipt_date"),
+            money("amount").alias("amount"),
+        )
+        last_lines = lines.where("receipt_id IS NOT NULL").groupBy("receipt_id").agg(F.max(line).alias("line"))
+        return with_previous(last_lines, "receipt_id", "line")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        receipts, totals = self.table("receipts"), self.table("totals")
-        state = "struct(position, is_void, store_code, receipt_date, amount) AS new"
-        arrived = computed_once(last_lines(rows).selectExpr("receipt_id", state))
-        held = receipts.rows_with(arrived.select("receipt_id")) if receipts.exists() else arrived.limit(0)
-        if receipts.holds_batch(batch):
-            changed = held.where(f"batch = {batch}")
-        else:
-            compared = arrived.join(held.selectExpr("receipt_id", "new AS old"), "receipt_id", "left")
-            changed = computed_once(compared.where("old IS NULL OR new > old").selectExpr("*", f"{batch}L AS batch"))
-            receipts.merge(changed, ["receipt_id"], batch=batch)
-
-        moves = changed.selectExpr("inline(array(struct(-1L AS sign, old AS state), struct(1L AS sign, new AS state)))")
+        totals = self.table("totals")
+        moves = rows.selectExpr("inline(array(struct(-1L AS sign, old AS state), struct(1L AS sign, new AS state)))")
         changes = moves.where("NOT state.is_void").selectExpr(
             "state.store_code",
             "state.receipt_date AS txn_date",

@@ -9,9 +9,8 @@ from martsmith.concurrency import run_together
 from martsmith.feeds import LATE_AFTER_HOURS
 from martsmith.functions.measures import total
 from martsmith.operators.reshape import union_all
-from martsmith.operators.sizes import computed_once
-from martsmith.storage.scratch import materialize
 from martsmith.streaming.job import StreamJob
+from martsmith.streaming.state import StatefulJob
 
 VISIT_GAP_MINUTES = 30
 
@@ -54,60 +53,46 @@ class HourlyRevenue(StreamJob):
         return self.table("hourly_totals").read()
 
 
-class ConsumerVisits(StreamJob):
+class ConsumerVisits(StatefulJob):
     """Group each consumer's transactions into visits that end after half an hour without one.
 
-    A batch is first summed up per consumer and half hour of the clock, since such rows always share a visit. That
-    bounds even the busiest consumer's rows by the calendar. The half hours are then joined up with each other and
-    with the stored visits, which lets a late row unite two visits. Only visits that change are written.
+    Rows of one consumer and half hour of the clock always share a visit, so the state and the stored table hold one
+    total for each. That divides even the walk-in account, whose visit never ends, into keys of fixed size. Reading the
+    result joins neighbouring half hours up, which is also how a late row comes to unite two visits.
     """
 
     reads = ("transaction_sync",)
+    output_mode = "update"
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
-        return transactions.select("cust_id", "create_time", "amount").dropna(subset=["cust_id", "create_time"])
+        minutes = "unix_date(CAST(create_time AS date)) * 1440L + hour(create_time) * 60 + minute(create_time)"
+        half_hour = F.expr(f"floor(({minutes}) / {VISIT_GAP_MINUTES}) AS half_hour")
+        return transactions.dropna(subset=["cust_id", "create_time"]).groupBy("cust_id", half_hour).agg(
+            F.min("create_time").alias("first_time"),
+            F.max("create_time").alias("last_time"),
+            F.count("*").alias("txn_count"),
+            total("amount").alias("amount_total"),
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        visits = self.table("visits")
-        if visits.holds_batch(batch):
-            return
-        slot = f"(hour(create_time) * 60 + minute(create_time)) div {VISIT_GAP_MINUTES}"
-        single = rows.selectExpr(
-            "cust_id",
-            "create_time AS visit_start",
-            "create_time AS visit_end",
-            "1L AS txn_count",
-            "amount AS amount_total",
-            f"struct(CAST(create_time AS date), {slot}) AS visit",
-        )
-        spans = _summed_up(single)
-        if not visits.exists():
-            visits.replace(_summed_up(_numbered(spans)), batch, index="cust_id")
-            return
-        spans = computed_once(spans)
-        held = visits.rows_with(spans.select("cust_id").distinct())
-        numbered = _numbered(union_all([spans.selectExpr("*", "true AS is_new"), held]))
-        grew = F.max("is_new").over(Window.partitionBy("cust_id", "visit"))
-        changed = materialize(numbered.withColumn("grew", grew).where("grew"))
-        absorbed = computed_once(changed.where("is_new IS NULL").select("cust_id", "visit_start"))
-        visits.merge(_summed_up(changed), absorbed.columns, replacing=absorbed, batch=batch)
+        self.table("half_hours").merge(rows, ["cust_id", "half_hour"], batch=batch)
 
     def result(self) -> DataFrame:
-        return self.table("visits").read()
-
+        return _visits(self.table("half_hours").read())
 
-def _numbered(spans: DataFrame) -> DataFrame:
-    """Give spans that overlap, or are at most the gap apart, the same ``visit`` number."""
-    in_order = Window.partitionBy("cust_id").orderBy("visit_start", "visit_end")
-    reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.expr(f"if(visit_start <= reached + INTERVAL {VISIT_GAP_MINUTES} MINUTES, 0, 1)")
-    return spans.withColumn("reached", reached).withColumn("visit", F.sum(opens).over(in_order)).drop("reached")
+    def visits_of(self, consumers: DataFrame) -> DataFrame:
+        """The visits of the ``cust_id`` values in a frame."""
+        return _visits(self.table("half_hours").rows_with(consumers.select("cust_id")))
 
 
-def _summed_up(spans: DataFrame) -> DataFrame:
-    visits = spans.groupBy("cust_id", "visit").agg(
-        F.min("visit_start").alias("visit_start"),
-        F.max("visit_end").alias("visit_end"),
+def _visits(half_hours: DataFrame) -> DataFrame:
+    """The window is safe for the busiest consumer too, who has at most 48 of these rows a day."""
+    in_order = Window.partitionBy("cust_id").orderBy("half_hour")
+    reach = F.lag("last_time").over(in_order) + F.expr(f"INTERVAL {VISIT_GAP_MINUTES} MINUTES")
+    opening = half_hours.withColumn("opens", F.when(F.col("first_time") <= reach, 0).otherwise(1))
+    visits = opening.withColumn("visit", F.sum("opens").over(in_order)).groupBy("cust_id", "visit").agg(
+        F.min("first_time").alias("visit_start"),
+        F.max("last_time").alias("visit_end"),
         F.sum("txn_count").alias("txn_count"),
         total("amount_total").alias("amount_total"),
     )

@@ -1,8 +1,9 @@
 """Streaming jobs give the result of one batch over all rows, however the rows arrive and wherever a run breaks."""
 
+import os
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -18,15 +19,25 @@ from martsmith.storage.snapshots import StagingArea
 from martsmith.storage.tables import StoredTable
 from martsmith.streaming.accounts import AccountDescriptions
 from martsmith.streaming.dimensional import RegistrationDimension, TransactionFact
-from martsmith.streaming.job import StreamJob
+from martsmith.streaming.job import StreamJob, read_landing
 from martsmith.streaming.receipts import ReceiptStaging, ReceiptTotals
 from martsmith.streaming.trade import ConsumerVisits, HourlyRevenue
 from tests import odd_rows
-from tests.support import frame, rows_of, run_sql
+from tests.support import arrow_table, frame, rows_of, run_sql
 
 TRANSACTIONS = odd_rows.tables()["transaction_sync"]
 
 
+def land(job: StreamJob, rows: list[dict]) -> None:
+    """Add a file to the job's only stream, whole and later than all before it."""
+    folder = Path(job.folder, job.reads[0])
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(job.reads[0], rows), folder / ".upload")
+    os.utime(folder / ".upload", (number + 1, number + 1))
+    (folder / ".upload").rename(folder / f"{number}.parquet")
+
+
 @pytest.fixture
 def run_shuffled(spark, odd_data, monkeypatch):
     """Deliver tables in three shuffled parts. The second run breaks right after its first commit to a table."""
@@ -84,6 +95,9 @@ def test_the_dimension_grows_from_both_sides(spark, odd_data, tmp_path, run_shuf
         SELECT DISTINCT * FROM {{registrations_with_addresses}}"""
     assert rows_of(job.result().drop("regis_key")) == rows_of(run_sql(odd_data, expand(members)))
     assert set(rows_of(job.result().select("regis_key")).values()) == {1}
+    divided_otherwise = RegistrationDimension(spark, str(tmp_path), shared_accounts=["C1"])
+    with pytest.raises(ValueError, match="is divided as"):
+        divided_otherwise.catch_up(*divided_otherwise.landed_in(job.folder))
 
 
 def test_each_transaction_is_appended_once_with_its_key(spark, odd_data, tmp_path, run_shuffled):
@@ -145,10 +159,42 @@ def test_a_late_row_unites_two_visits(spark, tmp_path):
         return datetime(2023, 3, 12, 1, 45) + timedelta(minutes=minute)
 
     job = ConsumerVisits(spark, str(tmp_path))
-    for batch, minutes in enumerate([[0, 60, 91], [], [30]]):
-        rows = [{"cust_id": "a", "create_time": at(minute), "amount": Decimal(1)} for minute in minutes]
-        job.apply(job.prepare(frame(spark, "transaction_sync", rows)), batch)
+    for minutes in [[0, 60, 91], [], [30]]:
+        land(job, [{"cust_id": "a", "create_time": at(minute), "amount": Decimal(1)} for minute in minutes])
+    job.catch_up(*job.landed_in(job.folder, max_files_per_batch=1))
     assert rows_of(job.result()) == {("a", at(0), at(60), 3, 3): 1, ("a", at(91), at(91), 1, 1): 1}
+    assert rows_of(job.visits_of(frame(spark, "cust_id string", [("a",), ("b",)]))) == rows_of(job.result())
+
+
+def test_a_running_job_moves_a_receipt_only_for_newer_lines(spark, tmp_path):
+    def deliver(*lines: tuple[int, str, str]) -> None:
+        receipt = {"receipt_id": "R", "file_date": date(2024, 1, 1), "file_name": "f", "amount": "5"}
+        land(job, [receipt | dict(zip(["line_no", "store_code", "change_type"], line)) for line in lines])
+
+    job = ReceiptTotals(spark, str(tmp_path), state_partitions=1)
+    deliver((5, "S1", "NEW"))
+    job.catch_up(*job.landed_in(job.folder))
+    running = job.start(*job.landed_in(job.folder), every="0 seconds")
+    steps = [
+        ([(1, "S0", "NEW")], "S1"),
+        ([(6, "S2", "FIX"), (7, "S3", "FIX"), (8, "S4", "FIX")], "S4"),
+        ([(9, "S4", "VOID")], None),
+        ([(10, "S5", "FIX"), (9, "S4", "VOID")], "S5"),
+    ]
+    try:
+        for lines, store in steps:
+            deliver(*lines)
+            running.processAllAvailable()
+            assert rows_of(job.result()) == ({(store, None, 1, 5): 1} if store else {})
+    finally:
+        running.stop()
+
+
+def test_a_stateful_job_leaves_the_callers_session_alone_and_refuses_its_streams(spark, tmp_path):
+    before, job = spark.conf.getAll, AccountDescriptions(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="state store"):
+        job.start(read_landing(spark, str(tmp_path), "account_activity"))
+    assert spark.conf.getAll == before
 
 
 def test_account_descriptions_accumulate(spark, odd_data, tmp_path, run_shuffled):

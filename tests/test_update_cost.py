@@ -101,16 +101,28 @@ def test_the_measure_notices_a_pass_over_the_stored_keys(spark):
     assert min(found["shuffled"], found["written"]) > 7 * STORED_ROWS and found["rows_read"] >= STORED_ROWS
 
 
-@pytest.mark.parametrize(
-    "kind", [AccountDescriptions, ConsumerVisits, ReceiptStaging, ReceiptTotals, RegistrationDimension]
-)
-def test_a_micro_batch(spark, tmp_path, kind):
-    job = kind(spark, str(tmp_path))
+def test_a_micro_batch_of_receipts_to_stage(spark, tmp_path):
+    job = ReceiptStaging(spark, str(tmp_path))
     history, update = (job.prepare(*(rows(spark, table, ids) for table in job.reads)) for ids in (HISTORY, UPDATE))
     job.apply(history, 0)
     assert_cheap(spark, lambda: job.apply(update, 1))
 
 
+@pytest.mark.parametrize("kind", [AccountDescriptions, ConsumerVisits, ReceiptTotals, RegistrationDimension])
+def test_a_batch_of_scattered_keys_costs_the_same_after_ten_times_the_history(spark, tmp_path, kind):
+    def cost_after(history: int) -> dict[str, int]:
+        job = kind(spark, f"{tmp_path}/{history}", state_partitions=2)
+        for ids in [(0, history), (history - 8000, history + 2000)]:
+            for table in job.reads:
+                rows(spark, table, ids).write.parquet(f"{job.folder}/{table}/{ids[0]}")
+            found = cost(spark, lambda: job.catch_up(*job.landed_in(job.folder)))
+        assert any(Path(job.folder, "progress", "state").rglob("*.sst"))
+        return found
+
+    small, large = cost_after(STORED_ROWS // 10), cost_after(STORED_ROWS)
+    assert all(0 < large[name] < 1.2 * small[name] for name in METRICS)
+
+
 @pytest.mark.parametrize(("load", "table"), [(merge_receipts, "receipt_deltas"), (apply_files, "registration_updates")])
 def test_a_merge_of_files(spark, tmp_path, load, table):
     tables = [StoredTable(spark, f"{tmp_path}/{name}") for name in ("first", "second")]
