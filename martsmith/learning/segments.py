@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from martsmith.concurrency import run_together
 from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.reports.consumers import purchase_summaries
-from martsmith.storage.scratch import materialize, materialize_counted, new_folder
+from martsmith.storage.scratch import materialize, new_folder
 from martsmith.storage.tables import StoredTable
 
 _FEATURES = ["ln(purchase_count)", "ln(CAST(amount_total / purchase_count AS double))", "ln(recency_days)"]
 _MODEL = "segment int, centre array<double>, mean array<double>, deviation array<double>"
 
-_CELL_WIDTH = 0.125
+_FIRST_CELL_WIDTH = 0.125
+# The share of the whole cost that may lie within cells, where no split can reach it.
+_POOLING_LOSS = 0.03
 _STARTS = 4
 
 
@@ -31,7 +33,8 @@ def learn_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
     """The model: each segment's centre in standardized units, with the scaling that defines those units.
 
     Consumers are first pooled in cells an eighth of a standard deviation wide. The iterations then run over the
-    weighted cells, whose number hardly grows with the consumers, which makes several starts affordable.
+    weighted cells, whose number hardly grows with the consumers, which makes several starts affordable. While the cells
+    are coarse compared with the segments found, as when consumers form a few tight groups, they are made finer.
     """
     spark = habits.sparkSession
     moments = habits.selectExpr(
@@ -42,15 +45,14 @@ def learn_segments(habits: DataFrame, segments: int = 4) -> DataFrame:
     if mean[0] is None:
         return spark.createDataFrame([], _MODEL)
     points = habits.selectExpr(*(f"{x} AS x{n}" for n, x in enumerate(_standardized(mean, deviation))))
-    cells, cell_count = _pooled(points, [f"floor({x} / {_CELL_WIDTH})" for x in points.columns])
-
-    if cell_count <= segments:
-        centres = [row.point for row in cells.collect()]
-    else:
-        weighted = cells.select(array_to_vector("point").alias("features"), "weight")
-        starts = (KMeans(k=segments, weightCol="weight", seed=seed, maxIter=40, tol=0.002) for seed in range(_STARTS))
-        fits = run_together(spark, (partial(start.fit, weighted) for start in starts))
-        centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
+    width = _FIRST_CELL_WIDTH
+    while True:
+        cells = _pooled(points, width)
+        cell_count, within_cells = cells.select(F.count("*"), F.sum("scatter")).first()
+        centres, cost = _best_centres(cells, cell_count, segments, width)
+        if within_cells <= _POOLING_LOSS * (cost + within_cells):
+            break
+        width /= 8
     scaling = f"{_array(mean)}, {_array(deviation)}"
     rows = ", ".join(f"({number}, {_array(centre)}, {scaling})" for number, centre in enumerate(sorted(centres)))
     return spark.sql(f"VALUES {rows} AS model(segment, centre, mean, deviation)")
@@ -84,10 +86,26 @@ def _standardized(mean: list[float], deviation: list[float]) -> list[str]:
     return [f"({x} - {m!r}d) / {d!r}d" if d else "0d" for x, m, d in zip(_FEATURES, mean, deviation)]
 
 
-def _pooled(points: DataFrame, cell: list[str]) -> tuple[DataFrame, int]:
-    centroid = f"array({', '.join(f'avg({x})' for x in points.columns)}) AS point"
-    cells = points.groupBy(F.expr(f"struct({', '.join(cell)}) AS cell"))
-    return materialize_counted(cells.agg(F.expr(centroid), F.expr("CAST(count(*) AS double) AS weight")).drop("cell"))
+def _pooled(points: DataFrame, width: float) -> DataFrame:
+    """Each cell's mean ``point``, its consumers as ``weight``, and their squared distances from it as ``scatter``."""
+    scatter = " + ".join(f"if(min({x}) < max({x}), var_pop({x}), 0d)" for x in points.columns)
+    cells = points.groupBy(*(F.rint(F.col(x) / width) for x in points.columns)).agg(
+        F.array(*map(F.avg, points.columns)).alias("point"),
+        F.count("*").cast("double").alias("weight"),
+        F.expr(f"count(*) * ({scatter}) AS scatter"),
+    )
+    return materialize(cells.select("point", "weight", "scatter"))
+
+
+def _best_centres(cells: DataFrame, cell_count: int, segments: int, width: float) -> tuple[list[list[float]], float]:
+    """The centres of the best of several starts, and its cost. With a cell or less per segment, that is nothing."""
+    if cell_count <= segments:
+        return [row.point for row in cells.collect()], 0.0
+    weighted = cells.select(array_to_vector("point").alias("features"), "weight")
+    starts = (KMeans(k=segments, weightCol="weight", seed=seed, maxIter=40, tol=width / 64) for seed in range(_STARTS))
+    fits = run_together(cells.sparkSession, (partial(start.fit, weighted) for start in starts))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()], best.summary.trainingCost
 
 
 def _array(numbers: list[float]) -> str:

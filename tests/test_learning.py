@@ -65,6 +65,18 @@ def test_segments_are_close_to_the_best_and_the_stored_model_reproduces_them(spa
     assert rows_of(segments.assign_segments(habits, stored)) == rows_of(result)
 
 
+def test_two_tight_groups_still_give_four_good_segments(spark):
+    rows = [(f"c{n}", 1 + n % 2, (10_000 + n) * (1 + n % 2 * 99), 1 + n % 2) for n in range(300)]
+    habits = frame(spark, "cust_id string, purchase_count long, amount_total long, recency_days int", rows)
+    found = segments.assign_segments(habits, segments.learn_segments(habits)).toPandas()
+    mean_amount = found.amount_total / found.purchase_count
+    points = np.log(np.column_stack([found.purchase_count, mean_amount, found.recency_days]))
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    groups = [points[found.segment == segment] for segment in range(4)]
+    assert all(len(group) for group in groups)
+    assert sum(len(group) * group.var(axis=0).sum() for group in groups) <= 1.1 * best_cost_of_many_starts(points)
+
+
 @pytest.mark.parametrize("consumers", [0, 1, 3])
 def test_segments_of_too_few_consumers(spark, consumers):
     rows = [(f"c{n}", 2, 10, 1 + n // 2) for n in range(consumers)]
