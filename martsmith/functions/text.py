@@ -26,25 +26,32 @@ def house_number(street: str) -> Column:
     return F.regexp_extract(street, r"\A[0-9]*", 0)
 
 
-def split_fields(line: str, delimiter: str, escape: str = '"') -> Column:
-    """Split a line at each delimiter that is outside double quotes. The fields keep their quotes.
+def split_fields(line: str, delimiter: str, escape: str = '"', quote: str = '"') -> Column:
+    """Split a line at each delimiter that is outside quotes. The fields keep their quotes.
 
-    Within quotes, ``escape`` shields the next character. As a quote itself, it stands for doubled quotes.
+    Within quotes, ``escape`` shields the next character. As the quote itself, it stands for doubled quotes.
     """
-    between, shield = _code_point(delimiter), _code_point(escape)
-    inside = '[^"]*+' if escape == '"' else rf'(?:[^"{shield}]++|{shield}.?)*+'
-    field = rf'(?s){between}((?:[^"{between}]++|"{inside}"?)*+)'
+    between, shield, mark = map(_code_point, (delimiter, escape, quote))
+    inside = f"[^{mark}]*+" if escape == quote else f"(?:[^{mark}{shield}]++|{shield}.?)*+"
+    field = f"(?s){between}((?:[^{mark}{between}]++|{mark}{inside}{mark}?)*+)"
     with_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(field), 1)
-    return F.when(F.contains(line, F.lit('"')), with_quotes).otherwise(F.split(line, between))
+    return F.when(F.contains(line, F.lit(quote)), with_quotes).otherwise(F.split(line, between))
 
 
-def unquote_sql(field: str, escape: str = '"') -> str:
+def unquote_sql(field: str, escape: str = '"', quote: str = '"') -> str:
     """SQL for a field's value: enclosing quotes removed, escapes inside them undone, empty text as null."""
-    inside, shield = f"substr({field}, 2, length({field}) - 2)", _code_point(escape)
-    plain = f"""replace({inside}, '""', '"')"""
-    if escape != '"':
-        plain = f"""regexp_replace({inside}, r'{shield}(["{shield}])', '$1')"""
-    return f"""nullif(CASE WHEN {field} LIKE '"%"' THEN {plain} ELSE {field} END, '')"""
+    inside, shield, mark = f"substr({field}, 2, length({field}) - 2)", _code_point(escape), literal(quote)
+    plain = f"replace({inside}, {literal(2 * quote)}, {mark})"
+    if escape != quote:
+        plain = f"regexp_replace({inside}, r'{shield}([{_code_point(quote)}{shield}])', '$1')"
+    is_quoted = f"startswith({field}, {mark}) AND endswith({field}, {mark}) AND {field} <> {mark}"
+    return f"nullif(CASE WHEN {is_quoted} THEN {plain} ELSE {field} END, '')"
+
+
+def count_quotes(line: str, escape: str = '"', quote: str = '"') -> Column:
+    """How many quotes a line has, less those that follow an escape other than the quote itself."""
+    text = F.col(line) if escape == quote else F.regexp_replace(line, f"(?s){_code_point(escape)}.", "")
+    return F.length(text) - F.length(F.replace(text, F.lit(quote)))
 
 
 def quoted(name: str) -> str:

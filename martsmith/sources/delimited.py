@@ -2,7 +2,7 @@
 
 Spark's CSV reader applies one file's header to all files, and so silently misaligns those that order their columns
 differently. Here the files are read as lines, which keeps large files splittable, and every line finds its fields
-through the header of its own file. A record is one line.
+through the header of its own file. Where quoted fields hold line breaks, ``records`` first joins the lines up.
 """
 
 import re
@@ -16,6 +16,8 @@ from martsmith.connection import Connection
 from martsmith.functions.text import ascii_lower, quoted, split_fields, unquote_sql
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import lookup
+from martsmith.sources.records import whole_records
+from martsmith.storage.scratch import materialize
 
 
 def name_pattern(glob: str) -> str:
@@ -27,31 +29,33 @@ def filled_lines(lines: DataFrame) -> DataFrame:
     return lines.where("trim(line_text) <> ''")
 
 
-def file_headers(lines: DataFrame, delimiter: str, escape: str = '"') -> DataFrame:
+def file_headers(lines: DataFrame, delimiter: str, escape: str = '"', quote: str = '"') -> DataFrame:
     """Each file's first filled line: its place as ``header_no`` and its lower-case fields as ``header``."""
     first = filled_lines(lines).groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("line"))
     first = first.select("file_name", F.expr("line.line_no AS header_no"), ascii_lower("line.line_text").alias("text"))
-    header = split_fields("text", delimiter, escape)
+    header = split_fields("text", delimiter, escape, quote)
     return computed_once(first.select("file_name", "header_no", header.alias("header")))
 
 
-def parse_lines(lines: DataFrame, delimiter: str, columns: Sequence[str] | None = None, escape: str = '"') -> DataFrame:
+def parse_lines(
+    lines: DataFrame, delimiter: str, columns: Sequence[str] | None = None, escape: str = '"', quote: str = '"'
+) -> DataFrame:
     """Turn ``(file_name, line_no, line_text)`` into one row of text ``columns`` per record.
 
     Blank lines are skipped and the first other line of a file is its header. Names match regardless of ASCII case.
     A field that is empty, or that the line or the file lacks, is null; nothing is trimmed. Without ``columns``,
     every name in any header becomes a column.
     """
-    names = F.expr(f"transform(header, name -> {unquote_sql('name', escape)})")
-    headers = file_headers(lines, delimiter, escape).withColumn("header", names)
+    names = F.expr(f"transform(header, name -> {unquote_sql('name', escape, quote)})")
+    headers = file_headers(lines, delimiter, escape, quote).withColumn("header", names)
     columns = columns or _all_names(headers)
     wanted = F.array(*map(F.lit, columns))
     places = F.transform(wanted, lambda name: (F.array_position("header", ascii_lower(name)) - 1).cast("int"))
     layouts = headers.select("file_name", "header_no", places.alias("places"))
     records = lookup(filled_lines(lines), layouts, ["file_name"], "inner").where("line_no > header_no")
-    fields = records.select("places", split_fields("line_text", delimiter, escape).alias("fields"))
+    fields = records.select("places", split_fields("line_text", delimiter, escape, quote).alias("fields"))
     picked = fields.selectExpr(*(f"get(fields, places[{n}]) AS field_{n}" for n in range(len(columns))))
-    values = (f"{unquote_sql(f'field_{n}', escape)} AS {quoted(name)}" for n, name in enumerate(columns))
+    values = (f"{unquote_sql(f'field_{n}', escape, quote)} AS {quoted(name)}" for n, name in enumerate(columns))
     return picked.selectExpr(*values)
 
 
@@ -67,7 +71,10 @@ def _all_names(headers: DataFrame) -> list[str]:
 class DelimitedSource(Connection):
     """The files matching ``pattern`` at ``location``, which may be any URI that Spark reads (``s3a://``, ``sftp://``).
 
-    A quote inside a quoted field is doubled, or follows ``escape`` if that is another character, such as a backslash.
+    A ``quote`` inside a quoted field is doubled, or follows ``escape`` if there is one, such as a backslash. A record
+    is one line, so that a stray quote spoils only its own. With ``multiline``, line breaks within quotes are data, and
+    a file whose quotes stay open to its end, or for much over ``max_record_bytes``, is refused.
+
     With ``layout = "lines"`` the location is instead a Parquet table in which a collector has archived the folder
     as ``(file_name, line_no, line_text)``.
     """
@@ -75,32 +82,44 @@ class DelimitedSource(Connection):
     location: str
     pattern: str = "*"
     delimiter: str = "|"
-    escape: str = '"'
+    quote: str = '"'
+    escape: str | None = None
+    multiline: bool = False
+    max_record_bytes: int = 256 << 20
     columns: Sequence[str] | None = None
     layout: str = "files"
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if len(self.delimiter) != 1 or self.delimiter == '"':
+        if len(self.quote) != 1:
+            raise ValueError(f"The quote must be one character, not {self.quote!r}")
+        if len(self.delimiter) != 1 or self.delimiter == self.quote:
             raise ValueError(f"The delimiter must be one character other than a quote, not {self.delimiter!r}")
-        if len(self.escape) != 1 or self.escape == self.delimiter:
+        if self.escape is not None and (len(self.escape) != 1 or self.escape == self.delimiter):
             raise ValueError(f"The escape must be one character other than the delimiter, not {self.escape!r}")
+        if self.multiline and self.layout == "lines":
+            raise ValueError("Archived lines have lost their line breaks, so records cannot span them")
         if self.layout not in ("files", "lines"):
             raise ValueError(f"The layout must be 'files' or 'lines', not {self.layout!r}")
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """The matching files as ``(file_name, line_no, line_text)``; ``line_no`` sorts a file's lines in order."""
+        """The matching files as ``(file_name, line_no, line_text)``; ``line_no`` sorts a file's records in order."""
         reader = spark.read.options(**self.connector_options())
         if self.layout == "lines":
             # Parquet can test the pattern's fixed beginning on its statistics, but not a regular expression.
             name, beginning = F.col("file_name"), re.split(r"[*?]", self.pattern)[0]
             matches = name.startswith(beginning) & name.rlike(name_pattern(self.pattern))
             return reader.parquet(self.location).where(matches)
-        return reader.text(self.location, pathGlobFilter=self.pattern).selectExpr(
+        lines = reader.text(self.location, pathGlobFilter=self.pattern, lineSep="\n" if self.multiline else None)
+        lines = lines.selectExpr(
             "_metadata.file_path AS file_name",
             "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS place) AS line_no",
             "value AS line_text",
         )
+        if self.multiline:
+            return whole_records(lines, self.quote, self.escape or self.quote, self.max_record_bytes)
+        return lines
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return parse_lines(self.lines(spark), self.delimiter, self.columns, self.escape)
+        lines = materialize(self.lines(spark)) if self.multiline else self.lines(spark)
+        return parse_lines(lines, self.delimiter, self.columns, self.escape or self.quote, self.quote)

@@ -1,8 +1,10 @@
 import gzip
+import random
 
 import pytest
 
 from martsmith.sources import DelimitedSource
+from martsmith.sources.records import UnclosedQuoteError
 from tests.support import rows_of, settings
 
 
@@ -52,3 +54,37 @@ def test_a_header_may_have_any_number_of_names(spark, tmp_path):
     (tmp_path / "wide.csv").write_text("\n".join("|".join(f"{kind}{n}" for n in range(2100)) for kind in "cv"))
     rows = DelimitedSource(location=str(tmp_path)).read(spark)
     assert len(rows.columns) == 2100 and rows.select("c2099").first()[0] == "v2099"
+
+
+@pytest.mark.parametrize(("quote", "escape", "line_end"), [('"', None, "\n"), ("'", None, "\r\n"), ('"', "\\", "\n")])
+def test_records_of_several_lines_survive_wherever_a_file_is_divided(
+    spark, as_if_large, tmp_path, quote, escape, line_end
+):
+    def enclosed(value: str) -> str:
+        value = value.replace(escape, 2 * escape) if escape else value
+        return quote + value.replace(quote, (escape or quote) + quote) + quote
+
+    dice = random.Random(0)
+    bits = ["\n", "\r\n", "\r", "\n\n", '"', "'", "|", "\\", " ", "é😀", '\n7|"a"|"b"\n', "id|a|b"]
+    rows = [(str(n), *("".join(dice.choices(bits, k=dice.randrange(6))) for _ in "ab")) for n in range(1500)]
+    rows[700] = ("700", "a field that fills many blocks\n" * 300, "")
+    lines = ["id|a|b", *("|".join([number, *map(enclosed, values)]) for number, *values in rows)]
+    (tmp_path / "big.csv").write_bytes(line_end.join(lines).encode())
+    (tmp_path / "other.csv").write_bytes(f"\nb|id\n{quote}x\ny{quote}|last\n\n".encode())
+
+    dialect = {"quote": quote, "escape": escape, "multiline": True}
+    source = DelimitedSource(location=str(tmp_path), columns=["id", "a", "b"], **dialect)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1999", "spark.sql.files.openCostInBytes": "0"}):
+        assert source.lines(spark).select("line_no.block").distinct().count() > 15
+        found = rows_of(source.read(spark))
+    assert found == {tuple(value or None for value in row): 1 for row in [*rows, ("last", "", "x\ny")]}
+
+
+@pytest.mark.parametrize("ending", ["", '"\n'])
+def test_a_quote_that_stays_open_too_long_names_its_file(spark, tmp_path, ending):
+    # The file is deliberately damaged.
+    (tmp_path / "cut.csv").write_text('id|note\n1|"begins\n' + "2|more\n" * 2000 + ending)
+    source = DelimitedSource(location=str(tmp_path), multiline=True, max_record_bytes=5000 if ending else 10**6)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        with pytest.raises(UnclosedQuoteError, match="cut.csv"):
+            source.read(spark)
