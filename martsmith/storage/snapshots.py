@@ -1,11 +1,14 @@
 """Dated staging: each feed is Parquet under ``<root>/<feed>/ins_dt=<load date>/``."""
 
+import itertools
 import secrets
 import time
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from martsmith.storage import files
 # Written after the data, so a date without it is unfinished. It holds the schema, which an empty snapshot needs.
 _MARKER = "_snapshot.json"
 _SPARES = "_spare"
+# A rewrite's copy stands in for the feed's unfinished dates from when it is ready until it is closed.
+_REWRITES, _READY, _CLOSED = "_rewrites", "_ready.json", "_closed.json"
 
 
 class EmptyDeliveryError(ValueError):
@@ -28,6 +33,22 @@ class MissingSnapshotError(LookupError):
     """A feed has no finished snapshot for the day that was asked for."""
 
 
+class SnapshotGroup(NamedTuple):
+    """Snapshots with one schema, as a single scan."""
+
+    days: list[date]
+    rows: DataFrame
+
+
+class _Rewrite(NamedTuple):
+    folder: str
+    schema: StructType
+    file_counts: dict[date, int]
+
+    def rows_on(self, spark: SparkSession, days: list[date]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(f"{self.folder}/rows").where(F.col(LOAD_DATE_COLUMN).isin(days))
+
+
 @dataclass(frozen=True)
 class StagingArea:
     """Snapshots of feeds. Readers only ever see one finished load date of a feed."""
@@ -47,7 +68,7 @@ class StagingArea:
         """
         if not allow_empty and rows.isEmpty():
             raise EmptyDeliveryError(f"Feed {feed} delivered no rows for {load_date}; its snapshot stays as it is")
-        self._check_is_ours(feed)
+        self._before_writing(feed)
         # The count goes to Spark's listeners. Observing first also spares a union a sort by its constant date.
         stamped = stamp(rows.observe(f"staged_{feed}", F.count("*").alias("row_count")), load_date)
         at_risk = [day for day in self.load_dates(feed) if day == load_date or not keep_history]
@@ -62,36 +83,68 @@ class StagingArea:
 
     def append(self, feed: str, rows: DataFrame, days: Iterable[date]) -> None:
         """Add rows to the snapshots of the ``days`` that their ``ins_dt`` names, as a stream does."""
-        self._check_is_ours(feed)
+        self._before_writing(feed)
         # Under the usual attempt number, Spark would also publish the finished tasks that a crashed write left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
         writer.parquet(f"{self.root}/{feed}", mode="append", partitionBy=LOAD_DATE_COLUMN)
-        for day in set(days) - set(self._own_dates(feed)):
-            self._mark_finished(feed, day, rows.schema)
+        self._mark_all_finished(feed, [day for day in set(days) if not self.is_finished(feed, day)], rows.schema)
 
     def rows_on(self, feed: str, days: Iterable[date], schema: StructType) -> DataFrame:
         """What the folders of some days hold, finished or not. No other day's folder is listed."""
-        folders = [folder for day in days if files.exists(self.spark, folder := self._day_folder(feed, day))]
+        folders = [folder for day in days if files.exists(self.spark, folder := self.day_folder(feed, day))]
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{feed}").parquet(*folders)
 
     def backfill(self, feed: str, rows: DataFrame, date_column: str) -> None:
         """Store many snapshots in one pass, dated by ``date_column``. Dates without rows stay as they were."""
-        self._check_is_ours(feed)
+        self._before_writing(feed)
         seen = Observation()
         load_day = F.expr(f"coalesce({date_column}, raise_error('{date_column} must not be null'))")
         dated = rows.withColumn(LOAD_DATE_COLUMN, load_day).drop(*{date_column} - {LOAD_DATE_COLUMN})
         self._overwrite(feed, dated.observe(seen, F.collect_set(LOAD_DATE_COLUMN).alias("days")), "dynamic")
-        for day in seen.get["days"]:
-            self._mark_finished(feed, day, dated.schema)
+        self._mark_all_finished(feed, seen.get["days"], dated.schema)
+
+    def rewrite(self, feed: str, rows: DataFrame, file_counts: Mapping[date, int]) -> None:
+        """Replace the snapshots of some days, in one pass, with rows derived from them, in so many files each.
+
+        The rows are first copied aside. If the run then stops while a day is being replaced, readers get that day from
+        the copy, and the next write or ``recover`` finishes it.
+        """
+        self._before_writing(feed)
+        folders = [self.day_folder(feed, day) for day in set(file_counts) & set(self._own_dates(feed))]
+        in_files = self.spark.read.option("basePath", f"{self.root}/{feed}").option("mergeSchema", True)
+        if folders and (lost := set(in_files.parquet(*folders).columns) - set(rows.columns)):
+            raise ValueError(f"Files appended to {feed} have columns that its snapshots lack: {sorted(lost)}")
+        copy = _Rewrite(f"{self.root}/{_REWRITES}/{feed}/{time.time_ns():020d}", rows.schema, dict(file_counts))
+        rows.write.parquet(f"{copy.folder}/rows")
+        wanted = {day.isoformat(): count for day, count in file_counts.items()}
+        files.write_record(self.spark, f"{copy.folder}/{_READY}", {"schema": rows.schema.jsonValue(), "files": wanted})
+        self._restore(feed, copy, file_counts)
+        file_system, own_folder = files.locate(self.spark, copy.folder)
+        file_system.delete(own_folder, True)
+
+    def recover(self, feed: str) -> None:
+        """Finish the days that a stopped ``rewrite`` left half replaced."""
+        for stopped in list(self._stopped_rewrites(feed)):
+            self._restore(feed, stopped, stopped.file_counts.keys() - set(self._own_dates(feed)))
+            files.write_record(self.spark, f"{stopped.folder}/{_CLOSED}", {})
+
+    def unused_folders(self, feed: str) -> list[str]:
+        """What stopped loads and rewrites of a feed left aside, for a retention job to delete while none is running."""
+        in_use = {holder.root for holder in self._holders(feed).values()}
+        in_use |= {stopped.folder for stopped in self._stopped_rewrites(feed)}
+        areas = [f"{self.root}/{area}/{feed}" for area in (_SPARES, _REWRITES)]
+        aside = (f"{area}/{name}" for area in areas for name in files.list_names(self.spark, area))
+        return [folder for folder in aside if folder not in in_use]
 
     def load_dates(self, feed: str) -> list[date]:
         """The dates of the feed's finished snapshots, oldest first."""
-        return sorted(self._holders(feed))
+        copied = (day for stopped in self._stopped_rewrites(feed) for day in stopped.file_counts)
+        return sorted({*self._holders(feed), *copied})
 
     def is_finished(self, feed: str, load_date: date) -> bool:
-        return files.exists(self.spark, f"{self._day_folder(feed, load_date)}/{_MARKER}")
+        return files.exists(self.spark, f"{self.day_folder(feed, load_date)}/{_MARKER}")
 
     def date_in_force(self, feed: str, on: date = date.max) -> date | None:
         """The latest finished load date on or before ``on``."""
@@ -99,13 +152,46 @@ class StagingArea:
 
     def read(self, feed: str, on: date = date.max) -> DataFrame:
         """The snapshot in force on a day, by default the newest. No other date's folder is opened."""
-        holders = {day: holder for day, holder in self._holders(feed).items() if day <= on}
-        if not holders:
+        day = self.date_in_force(feed, on)
+        if day is None:
             raise MissingSnapshotError(f"Feed {feed} has no finished snapshot under {self.root}")
-        day = max(holders)
-        schema = files.read_record(self.spark, f"{holders[day]._day_folder(feed, day)}/{_MARKER}")
-        reader = self.spark.read.schema(StructType.fromJson(schema)).option("basePath", f"{holders[day].root}/{feed}")
-        return reader.parquet(holders[day]._day_folder(feed, day))
+        return self.by_schema(feed, [day])[0].rows
+
+    def by_schema(self, feed: str, days: Iterable[date]) -> list[SnapshotGroup]:
+        """The snapshots of some of the feed's load dates, in order of each group's first date."""
+        holders, alike, groups = self._holders(feed), defaultdict(list), []
+        for day in sorted(set(days) & holders.keys()):
+            schema = files.read_record(self.spark, f"{holders[day].day_folder(feed, day)}/{_MARKER}")
+            alike[holders[day], StructType.fromJson(schema).toNullable()].append(day)
+        for (holder, schema), held in alike.items():
+            groups.append(SnapshotGroup(held, holder.rows_on(feed, held, schema)))
+        for stopped in self._stopped_rewrites(feed):
+            if copied := sorted(set(days) & stopped.file_counts.keys() - holders.keys()):
+                groups.append(SnapshotGroup(copied, stopped.rows_on(self.spark, copied)))
+        return sorted(groups, key=lambda group: group.days)
+
+    def _stopped_rewrites(self, feed: str) -> Iterator[_Rewrite]:
+        for name in files.list_names(self.spark, area := f"{self.root}/{_REWRITES}/{feed}"):
+            if {_READY, _CLOSED} & set(files.list_names(self.spark, f"{area}/{name}")) == {_READY}:
+                ready = files.read_record(self.spark, f"{area}/{name}/{_READY}")
+                file_counts = {date.fromisoformat(day): count for day, count in ready["files"].items()}
+                yield _Rewrite(f"{area}/{name}", StructType.fromJson(ready["schema"]), file_counts)
+
+    def _restore(self, feed: str, copy: _Rewrite, days: Iterable[date]) -> None:
+        """Write days from a copy. Each file goes to one task, and a day's files to different ones."""
+        if not (days := sorted(days)):
+            return
+        counts = [copy.file_counts[day] for day in days]
+        firsts = itertools.accumulate(counts, initial=0)
+        spans = ", ".join(f"DATE '{day}', array({first}, {count})" for day, first, count in zip(days, firsts, counts))
+        rows = copy.rows_on(self.spark, days).withColumn("_files", F.expr(f"map({spans})[{LOAD_DATE_COLUMN}]"))
+        rows = rows.withColumn("_files", F.expr("int(_files[0] + monotonically_increasing_id() % _files[1])"))
+        tasks = min(sum(counts), max(*counts, self.spark.sparkContext.defaultParallelism))
+        self._overwrite(feed, rows.repartitionById(tasks, "_files").drop("_files"), "dynamic")
+        filled = {day for (day,) in rows.select(LOAD_DATE_COLUMN).distinct().collect()}
+        self._mark_all_finished(feed, filled, copy.schema)
+        for day in set(days) - filled:
+            self._store(feed, copy.rows_on(self.spark, [day]), day, keep_history=True)
 
     def _own_dates(self, feed: str) -> list[date]:
         prefix = f"{LOAD_DATE_COLUMN}="
@@ -124,32 +210,36 @@ class StagingArea:
         return holders
 
     def _finished_at(self, feed: str, day: date) -> int:
-        file_system, marker = files.locate(self.spark, f"{self._day_folder(feed, day)}/{_MARKER}")
+        file_system, marker = files.locate(self.spark, f"{self.day_folder(feed, day)}/{_MARKER}")
         return file_system.getFileStatus(marker).getModificationTime()
 
     def _store(self, feed: str, stamped: DataFrame, load_date: date, keep_history: bool) -> None:
         if keep_history:
-            stamped.drop(LOAD_DATE_COLUMN).write.parquet(self._day_folder(feed, load_date), mode="overwrite")
+            stamped.drop(LOAD_DATE_COLUMN).write.parquet(self.day_folder(feed, load_date), mode="overwrite")
         else:
             self._overwrite(feed, stamped, "static")
         self._mark_finished(feed, load_date, stamped.schema)
 
-    def _check_is_ours(self, feed: str) -> None:
-        """Guard against a mistyped root: Spark may only overwrite a folder that holds nothing but snapshots."""
+    def _before_writing(self, feed: str) -> None:
+        """Guard against a mistyped root, as Spark may only overwrite snapshots, and finish any stopped rewrite."""
         names = files.list_names(self.spark, f"{self.root}/{feed}")
         foreign = [name for name in names if not name.startswith((f"{LOAD_DATE_COLUMN}=", "_SUCCESS", "_temporary"))]
         if foreign:
             raise FileExistsError(f"{self.root}/{feed} holds {foreign[0]}, which is not part of a snapshot")
+        self.recover(feed)
 
-    def _day_folder(self, feed: str, day: date) -> str:
+    def day_folder(self, feed: str, day: date) -> str:
         return f"{self.root}/{feed}/{LOAD_DATE_COLUMN}={day.isoformat()}"
 
     def _overwrite(self, feed: str, rows: DataFrame, scope: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", scope).partitionBy(LOAD_DATE_COLUMN)
         writer.parquet(f"{self.root}/{feed}", mode="overwrite")
 
+    def _mark_all_finished(self, feed: str, days: Iterable[date], schema: StructType) -> None:
+        run_together(self.spark, (partial(self._mark_finished, feed, day, schema) for day in days))
+
     def _mark_finished(self, feed: str, day: date, schema: StructType) -> None:
-        files.write_record(self.spark, f"{self._day_folder(feed, day)}/{_MARKER}", schema.jsonValue())
+        files.write_record(self.spark, f"{self.day_folder(feed, day)}/{_MARKER}", schema.jsonValue())
 
 
 def stage_and_quarantine(
