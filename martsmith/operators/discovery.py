@@ -69,7 +69,7 @@ def discover_fields(members: DataFrame, reserved: Iterable[str] = ()) -> list[Fi
     found = with_values.agg(F.collect_set("spark_type").alias("types"), F.sum("documents").alias("documents"))
     commonest_first = sorted(found.collect(), key=lambda row: (-row.documents, row.names))
     taken = {name.lower() for name in reserved}
-    fields = [Field(tuple(row.names), _free_name(row.names, taken), _common_type(row.types)) for row in commonest_first]
+    fields = [Field(tuple(row.names), free_name(row.names, taken), _common_type(row.types)) for row in commonest_first]
     return sorted(fields, key=lambda field: field.column)
 
 
@@ -94,7 +94,7 @@ def with_fields(documents: DataFrame, parsed: str, fields: Sequence[Field]) -> D
     return documents.select("*", *map(value, fields)).drop(*holder.values())
 
 
-def _free_name(names: Sequence[str], taken: set[str]) -> str:
+def free_name(names: Sequence[str], taken: set[str]) -> str:
     """A plain lower-case column name. Members that would share one, like ``city`` and ``City``, are numbered."""
     base = re.sub(r"[^a-z0-9]+", "_", "_".join(names).lower()).strip("_") or "field"
     name, number = base, 1

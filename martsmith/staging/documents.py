@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.operators.discovery import discover_fields, members_by_shape, with_fields
+from martsmith.operators.json_nodes import leaves
 from martsmith.operators.reshape import LOAD_DATE_COLUMN, union_all
 from martsmith.sources.documents import member_text, with_parsed_object
+from martsmith.storage.child_tables import ChildTables
 from martsmith.storage.scratch import materialize, new_folder
-from martsmith.storage.snapshots import stage_and_quarantine
+from martsmith.storage.snapshots import StagingArea, stage_and_quarantine
 
 FEED = "ADDR_EXPORT"
 
@@ -67,6 +69,15 @@ def stage_all_fields(lines: DataFrame, work_dir: str, load_date: date) -> DataFr
     return stage_and_quarantine(FEED, typed.drop("doc"), unreadable, work_dir, load_date)[0]
 
 
+def stage_with_child_tables(lines: DataFrame, work_dir: str, load_date: date) -> ChildTables:
+    """Stage the well-formed lines as a parent table and a child table for each array; quarantine the rest."""
+    staging, quarantine = (StagingArea(lines.sparkSession, f"{work_dir}/{area}") for area in ("staging", "quarantine"))
+    parsed, tables = with_parsed_object(lines, "doc", "parsed"), ChildTables(staging, FEED)
+    quarantine.write(FEED, parsed.where("parsed IS NULL").drop("parsed"), load_date, allow_empty=True)
+    tables.write(parsed.where("parsed IS NOT NULL"), "line_id", "doc", load_date)
+    return tables
+
+
 def document_export_scan(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
 ) -> DataFrame:
@@ -86,3 +97,12 @@ def stage_with_discovered_schema(
     """Stage the export without a declared schema, losing none of its fields, and return the snapshot."""
     lines = read_table(spark, data_dir, "address_export")
     return stage_all_fields(lines, work_dir or new_folder(spark, "documents"), load_date)
+
+
+def document_child_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_date: date = LOAD_DATE
+) -> DataFrame:
+    """Stage the export with a child table per array, rebuild the documents from the tables, and list their values."""
+    lines = read_table(spark, data_dir, "address_export")
+    tables = stage_with_child_tables(lines, work_dir or new_folder(spark, "documents"), load_date)
+    return leaves(tables.documents().toDF("line_id", "doc"), "line_id", "doc")
