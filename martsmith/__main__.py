@@ -8,16 +8,29 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from martsmith.catalog import batch_jobs, stream_jobs
 from martsmith.operators.reshape import first_rows, stamp, today
 from martsmith.plans.checks import FailedCheckError, check_report
+from martsmith.plans.colocate import extend_colocated, store_colocated
 from martsmith.plans.config import Config, ConfigError, load_config
+from martsmith.plans.erase import erase
 from martsmith.plans.load import load_report, load_targets, target_rows
 from martsmith.plans.refresh import refresh
 from martsmith.plans.stage import feed_rows, stage_feeds, staging_report
-from martsmith.storage.snapshots import EmptyDeliveryError, MissingSnapshotError
+from martsmith.plans.unload import unload
+from martsmith.privacy.erasure import due_consumers
+from martsmith.sources.records import UnclosedQuoteError
+from martsmith.storage.exports import DamagedExportError
+from martsmith.storage.history import FeedHistory
+from martsmith.storage.snapshots import EmptyDeliveryError, MissingSnapshotError, StagingArea
 from martsmith.storage.tables import StoredTable
+from martsmith.storage.upkeep import Upkeep, maintain
+
+_EXPECTED_PROBLEMS = (
+    ConfigError, DamagedExportError, EmptyDeliveryError, FailedCheckError, MissingSnapshotError, UnclosedQuoteError
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (ConfigError, EmptyDeliveryError, FailedCheckError, MissingSnapshotError) as problem:
+    except _EXPECTED_PROBLEMS as problem:
         raise SystemExit(f"martsmith: {problem}") from problem
 
 
@@ -39,7 +52,7 @@ def _stage(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Rebuild targets from staging and publish them."""
+    """Rebuild targets from staging and publish them together."""
     config = _config(options)
     config, spark = config.covering(load=options.names or config.load), _session()
     load_targets(spark, config, options.date or date.max)
@@ -68,6 +81,51 @@ def _preview(options: argparse.Namespace) -> None:
         first_rows(rows, options.rows).show(options.rows, truncate=False)
 
 
+def _colocate(options: argparse.Namespace) -> None:
+    """Store the fact and its dimension in shared buckets, or append the staged sales to them."""
+    config, on = _config(options), options.date or date.max
+    if options.append is None:
+        store_colocated(_session(), config, on, options.where)
+    else:
+        extend_colocated(_session(), config, on, options.where, options.append)
+
+
+def _export(options: argparse.Namespace) -> None:
+    """Deliver feeds to other systems as delimited files with a manifest."""
+    config = _config(options)
+    for feed in options.names or config.exports:
+        unload(_session(), config, feed)
+
+
+def _drift(options: argparse.Namespace) -> None:
+    """Show over which load dates each column of staged feeds had which name and type."""
+    config = _config(options)
+    for feed in options.names or config.stage:
+        report = FeedHistory.of(StagingArea(_session(), config.staging_root), feed, options.date or date.max).report()
+        spans = report.groupBy(*report.drop("load_date").columns).agg(F.min("load_date"), F.max("load_date"))
+        print(feed)
+        spans.orderBy("column_name", "min(load_date)").show(spans.count(), truncate=False)
+
+
+def _maintain(options: argparse.Namespace) -> None:
+    """Compact staged feeds, and print the expired and unused folders for a retention job to delete."""
+    config, spark = _config(options), _session()
+    staging, folders = StagingArea(spark, config.staging_root), []
+    for feed in config.covering(stage=options.names or list(config.upkeep)).stage:
+        outcome = maintain(staging, feed, options.date or today(spark), config.upkeep.get(feed, Upkeep()))
+        folders += outcome.expired_folders + staging.unused_folders(feed)
+    for folder in folders + (config.warehouse.unused_folders(spark) if config.warehouse else []):
+        print(folder)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase consumers from staging and the mart, and print the replaced folders for a retention job to delete."""
+    config, spark = _config(options), _session()
+    consumers = due_consumers(spark.read.parquet(options.requests), options.date or today(spark))
+    for folder in erase(spark, config, consumers).stale_folders:
+        print(folder)
+
+
 def _list(options: argparse.Namespace) -> None:
     """List the ready-made jobs and streams."""
     for name, job in (batch_jobs() | stream_jobs()).items():
@@ -128,9 +186,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    def configured(name: str, run: Callable, names: str) -> argparse.ArgumentParser:
+    def configured(name: str, run: Callable, names: str | None = None) -> argparse.ArgumentParser:
         added = command(name, run)
-        added.add_argument("names", nargs="*", help=names)
+        if names:
+            added.add_argument("names", nargs="*", help=names)
         added.add_argument("-c", "--config", action="append", required=True, help="TOML or YAML; later files win")
         added.add_argument(
             "--set", dest="variables", action="append", default=[], type=_variable, metavar="NAME=VALUE",
@@ -144,6 +203,14 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = configured("refresh", _refresh, "stage only these feeds and leave the run open")
     refreshing.add_argument("--start-over", action="store_true", help="abandon a run that did not finish")
     configured("preview", _preview, "feeds or targets to show").add_argument("--rows", type=int, default=5)
+    colocating = configured("colocate", _colocate)
+    colocating.add_argument("--append", type=int, metavar="BATCH", help="append once under this rising number")
+    colocating.add_argument("--where", default="true", help="a SQL condition on the fact rows to take")
+    configured("export", _export, "feeds to deliver instead of all that have an export")
+    configured("drift", _drift, "feeds to describe instead of the configured list")
+    configured("maintain", _maintain, "feeds to maintain instead of all that have an upkeep")
+    erasing = configured("erase", _erase)
+    erasing.add_argument("requests", help="a Parquet table of consumer_id and requested_on")
     command("list", _list)
 
     job = command("job", _job)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from martsmith.streaming.job import StreamJob
 
-_PACKAGES = ("staging", "mart", "incremental", "quality", "identity", "reports", "learning", "streaming")
+_PACKAGES = ("staging", "mart", "incremental", "quality", "privacy", "identity", "reports", "learning", "streaming")
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -43,6 +43,7 @@ SCHEMAS = {
     "address_export": "line_id bigint, doc string",
     "drop_lines": "file_name string, line_no bigint, line_text string",
     "account_activity": "account_number bigint, posted_on date, amount decimal(12,2), description string",
+    "erasure_requests": "request_id bigint, consumer_id string, requested_on date",
     "employees": "company string, employee struct<firstname: string, lastname: string, email: string>",
 }
 

@@ -1,10 +1,12 @@
-"""Publishing single tables outside a configured run."""
+"""Publishing single tables outside a mart run, to a warehouse or as files for another system."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.feeds import read_table
 from martsmith.functions.measures import total
+from martsmith.plans.retail import retail_config
+from martsmith.plans.unload import unload
 from martsmith.storage.scratch import new_folder
 from martsmith.storage.warehouse import ParquetWarehouse, Warehouse
 
@@ -28,3 +30,13 @@ def coalesced_write(spark: SparkSession, data_dir: str, work_dir: str | None = N
     totals = by_channel.agg(F.count("*").alias("txn_count"), total("amount").alias("amount_total"))
     warehouse.replace("DATAMART.STORE_CHANNEL_TOTALS", totals)
     return warehouse.read(spark, "DATAMART.STORE_CHANNEL_TOTALS")
+
+
+def warehouse_unload(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Deliver the warehouse extract as delimited files, verify them, and show each record with its file's totals."""
+    config = retail_config(spark, data_dir, work_dir)
+    unload(spark, config, "TXN_FCT")
+    export = config.exports["TXN_FCT"]
+    export.verify(spark)
+    listed = export.records(spark).join(export.manifest(spark), "file_name")
+    return listed.select("record_text", "file_name", "file_rows", "file_bytes", "file_amount")

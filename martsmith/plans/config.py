@@ -11,6 +11,8 @@ from pathlib import Path
 from typing import Any
 
 from martsmith.sources import ConnectorSource, DelimitedSource, ExportedDatabaseSource, JdbcSource, Source
+from martsmith.storage.exports import DelimitedExport
+from martsmith.storage.upkeep import Upkeep
 from martsmith.storage.warehouse import CatalogWarehouse, ConnectorWarehouse, JdbcWarehouse, ParquetWarehouse, Warehouse
 
 _SOURCE_KINDS = {
@@ -26,7 +28,7 @@ _WAREHOUSE_KINDS = {
     "connector": ConnectorWarehouse,
 }
 _KEY_KINDS = ("unique", "dense", "stable")
-_NAMED_SECTIONS = ("feeds", "targets", "checks")
+_NAMED_SECTIONS = ("feeds", "targets", "checks", "erasure", "exports", "upkeep")
 
 
 class ConfigError(ValueError):
@@ -73,7 +75,8 @@ class Target:
 
     Its rows come from ``query``, SQL in which each source is a view, or from ``builder``, the ``module:function``
     name of a function that takes the sources as DataFrames. ``ansi = false`` runs SQL that was written for Spark 2
-    or 3, where a bad cast gives null. The load report counts the distinct values of ``consumer_column``.
+    or 3, where a bad cast gives null. The load report counts the distinct values of ``consumer_column``. Sources
+    listed in ``with_history`` show all their load dates in one schema, and the others only the date in force.
     """
 
     table: str
@@ -84,10 +87,13 @@ class Target:
     key: SurrogateKey | None = None
     lookups: Sequence[KeyLookup] = ()
     consumer_column: str | None = None
+    with_history: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if (self.query is None) == (self.builder is None):
             raise ValueError("a target needs either a query or a builder")
+        if not set(self.with_history) <= set(self.sources):
+            raise ValueError("with_history may only name the target's sources")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -108,15 +114,44 @@ class Check:
             raise ValueError("a check needs exactly one of condition, unique and min_rows")
 
 
+@dataclass(frozen=True, kw_only=True)
+class Colocation:
+    """Two targets to keep under ``root`` in the same ``buckets``: a ``fact`` and a ``dimension`` that it looks up."""
+
+    root: str
+    dimension: str
+    fact: str
+    buckets: int
+
+    def __post_init__(self) -> None:
+        if self.buckets < 1:
+            raise ValueError("there must be at least one bucket")
+
+
+@dataclass(frozen=True, kw_only=True)
+class ErasureRule:
+    """The rows whose ``column`` names an erased consumer vanish, or with ``keep_rows`` only lose that id."""
+
+    column: str
+    keep_rows: bool = False
+
+
 @dataclass(frozen=True, kw_only=True)
 class Config:
-    """``stage`` and ``load`` list the feeds and targets that a run covers; an empty list means no work."""
+    """``stage`` and ``load`` list the feeds and targets that a run covers; an empty list means no work.
+
+    ``exports`` and ``upkeep`` go by the name of a feed, and ``erasure`` by that of a feed or a target.
+    """
 
     staging_root: str
     warehouse: Warehouse | None = None
     feeds: Mapping[str, Feed] = field(default_factory=dict)
     targets: Mapping[str, Target] = field(default_factory=dict)
     checks: Mapping[str, Mapping[str, Check]] = field(default_factory=dict)
+    colocation: Colocation | None = None
+    erasure: Mapping[str, ErasureRule] = field(default_factory=dict)
+    exports: Mapping[str, DelimitedExport] = field(default_factory=dict)
+    upkeep: Mapping[str, Upkeep] = field(default_factory=dict)
     stage: Sequence[str] = ()
     load: Sequence[str] = ()
 
@@ -127,6 +162,13 @@ class Config:
         _require_defined("stage", self.stage, self.feeds)
         _require_defined("load", self.load, self.targets)
         _require_defined("checks", self.checks, self.targets)
+        _require_defined("erasure", self.erasure, [*self.feeds, *self.targets])
+        _require_defined("exports", self.exports, self.feeds)
+        _require_defined("upkeep", self.upkeep, self.feeds)
+        if self.colocation:
+            _require_defined("the colocation", [self.colocation.fact], self.targets)
+            looked_up = [entry.dimension for entry in self.targets[self.colocation.fact].lookups]
+            _require_defined("the colocation as a look-up of its fact", [self.colocation.dimension], looked_up)
         keyed = {name for name, target in self.targets.items() if target.key}
         for name in self.load:
             target = self.targets[name]
@@ -166,6 +208,11 @@ def parse_config(settings: Mapping[str, Any], **variables: str) -> Config:
         "targets": {name: _target(name, spec) for name, spec in (settings.get("targets") or {}).items()},
         "checks": {name: _target_checks(name, specs) for name, specs in (settings.get("checks") or {}).items()},
     }
+    for section, kind in {"erasure": ErasureRule, "exports": DelimitedExport, "upkeep": Upkeep}.items():
+        specs = settings.get(section) or {}
+        parts[section] = {name: _built(f"{section}.{name}", kind, spec) for name, spec in specs.items()}
+    if "colocation" in settings:
+        parts["colocation"] = _built("the colocation", Colocation, settings["colocation"])
     if "warehouse" in settings:
         parts["warehouse"] = _of_kind("the warehouse", _WAREHOUSE_KINDS, settings["warehouse"])
     return _built("the configuration", Config, settings | parts)

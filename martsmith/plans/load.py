@@ -17,7 +17,9 @@ from martsmith.operators.reshape import LOAD_DATE_COLUMN, union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.plans.checks import enforce_checks
 from martsmith.plans.config import Config, ConfigError, SurrogateKey, Target
+from martsmith.plans.suppression import without_erased
 from martsmith.sessions import private_session
+from martsmith.storage.history import FeedHistory
 from martsmith.storage.scratch import materialize, own_scratch
 from martsmith.storage.snapshots import MissingSnapshotError, StagingArea
 from martsmith.storage.warehouse import Draft, Load
@@ -31,7 +33,12 @@ def selected_rows(spark: SparkSession, config: Config, name: str, on: date = dat
     if target.query is not None:
         spark = _query_session(spark, target)
     staging = StagingArea(spark, config.staging_root)
-    sources = {feed: staging.read(feed, on) for feed in target.sources}
+
+    def source(feed: str) -> DataFrame:
+        staged = FeedHistory.of(staging, feed, on).rows() if feed in target.with_history else staging.read(feed, on)
+        return without_erased(staged, config, feed)
+
+    sources = {feed: source(feed) for feed in target.sources}
     if target.query is None:
         return pkgutil.resolve_name(target.builder)(*sources.values())
     for feed, snapshot in sources.items():

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martsmith.concurrency import run_together
 from martsmith.operators.reshape import promote, today, union_all
 from martsmith.plans.config import Config, Feed
+from martsmith.plans.suppression import without_erased
 from martsmith.storage.scratch import own_scratch
 from martsmith.storage.snapshots import StagingArea
 
@@ -23,8 +24,9 @@ def feed_rows(spark: SparkSession, feed: Feed) -> DataFrame:
 @own_scratch()
 def stage_feed(spark: SparkSession, config: Config, name: str, load_date: date) -> None:
     feed = config.feeds[name]
+    rows = without_erased(feed_rows(spark, feed), config, name)
     StagingArea(spark, config.staging_root).write(
-        name, feed_rows(spark, feed), load_date, keep_history=feed.keep_history, allow_empty=feed.allow_empty
+        name, rows, load_date, keep_history=feed.keep_history, allow_empty=feed.allow_empty
     )
     log.info("Staged %s for %s", name, load_date)
 

@@ -37,6 +37,10 @@ MOMENTS = [
 STEPS = [timedelta(seconds=n) for n in (0, 0, 0, 60, 60.000001, 120, 180, 1980, 3780.000001, -1)]
 DELAYS = [timedelta(hours=n) for n in (0, -1, 24, 24.001, 9000)]
 FILE_DATES = [date(2023, 12, 30) + timedelta(days=n) for n in (0, 1, 2, 5, 11, 12, 20)]
+ERASURE_REQUESTS = [
+    (" c6", None), ("C2\xa0", date(2024, 2, 1)), ("C2", date(2023, 1, 1)), ("C3", date(2024, 2, 2)), ("É", None),
+    ("😀", None), ("unknown", None), (None, None), ("", None), (" \xa0", None),
+]
 
 
 def tables() -> dict[str, list[dict]]:
@@ -50,6 +54,7 @@ def tables() -> dict[str, list[dict]]:
         "registration_updates": _delivered(draw, 70, lambda draw: _registration(draw, ("C8", "C9"))),
         "address_docs": [_document(draw, number) for number in range(45)],
         "drop_lines": _drop_lines(),
+        "erasure_requests": [(number, *request) for number, request in enumerate(ERASURE_REQUESTS)],
         "account_activity": _repeated(draw, [_booking(draw) for _ in range(80)]),
         "employees": _repeated(draw, [_employee(draw) for _ in range(20)]),
     }

@@ -8,10 +8,12 @@ import pytest
 
 from martsmith.__main__ import main
 from martsmith.catalog import batch_jobs, stream_jobs
+from martsmith.plans.colocate import colocated_tables
 from martsmith.plans.config import load_config
 from martsmith.plans.load import read_target
+from martsmith.plans.retail import CONFIGS
 from martsmith.streaming.trade import HourlyRevenue
-from tests.support import arrow_table, rows_of, sample_data
+from tests.support import arrow_table, rows_of, sample_data, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -55,3 +57,19 @@ def test_a_stream_catches_up_on_each_start(spark, tmp_path):
         pq.write_table(sale, landing / f"{delivery}.parquet")
         main(["stream", "HourlyRevenue", str(landing.parent), f"{tmp_path}/work"])
     assert rows_of(HourlyRevenue(spark, f"{tmp_path}/work").result()) == {(hour, None, 2, 0, 0): 1}
+
+
+def test_colocating_exporting_and_upkeep(spark, tmp_path, capsys):
+    sale = {"app_transaction_id": 1, "txn_id": 1, "cust_id": "a"}
+    data_dir = write_tables(tmp_path / "raw", transaction_sync=[sale], txn_fct=[sale], erasure_requests=[(1, "A")])
+    paths = [str(CONFIGS / f"{name}.toml") for name in ("retail", "unnamed", "split_extracts")]
+    variables = {"data_dir": data_dir, "work_dir": str(tmp_path)}
+    config = load_config(*paths, **variables)
+    common = [*(f"--config={path}" for path in paths), *(f"--set={name}={value}" for name, value in variables.items())]
+    requests = f"{data_dir}/erasure_requests.parquet"
+    for command in (["stage"], ["colocate"], ["colocate", "--append=1"], ["erase", requests], ["export"], ["maintain"]):
+        main([*command, *common])
+    assert rows_of(colocated_tables(spark, config).facts().select("txn_ref", "cust_id")) == {("1", None): 2}
+    assert config.exports["TXN_FCT"].records(spark).first().record_text == "1|||"
+    main(["drift", "SB", *common])
+    assert "parent_transaction_id" in capsys.readouterr().out
