@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.llm.frames import spread, whole_text
-from martsmith.storage.scratch import input_bytes
 
 _RESULT = (
     "doc_id long, n long, form string, prefix_chars long, middle_chars long, "
@@ -66,19 +65,19 @@ def rearrange(
     *,
     with_output: bool = True,
     units_per_chunk: int = 2048,
-    partition_bytes: int = 8 << 20,
+    partition_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Each row's ``output`` and its ``form`` (psm, spm or plain), with the digests of it and of the restored text.
 
     A unit is a run of ASCII letters or any other code point. ``n`` counts them, and cuts fall between them.
     ``prefix_chars`` and ``middle_chars`` are null for a plain text. Null and empty texts, and those that contain a
     sentinel, stay plain, null as empty. Repeated rows each get their own, equal result, a null ``doc_id`` draws as
-    the empty string, and an empty table gives no rows. A task sorts about ``partition_bytes`` of the stored input.
+    the empty string, and an empty table gives no rows. A task sorts about ``partition_bytes`` of text.
     """
     texts = spread(documents).select(F.col("doc_id").cast("long"), whole_text().cast("binary")).toDF("doc_id", "text")
     rows = texts.select("*", F.xxhash64("doc_id", "text")).rdd
-    stored_bytes = input_bytes(texts) if texts.inputFiles() else 0
-    partitions = max(math.ceil(stored_bytes / partition_bytes), rows.getNumPartitions(), 1)
+    text_bytes = documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(math.ceil(text_bytes / partition_bytes), rows.getNumPartitions(), 1)
 
     def keyed_pieces(task: int, rows: Iterable[tuple]) -> Iterator[tuple]:
         # Counting equal rows keeps them apart and spreads them, the same way in whatever order a retry reads them.
