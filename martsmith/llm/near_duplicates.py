@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +21,16 @@ from martsmith.llm import weighted_minhash
 from martsmith.llm.arrays import mix, ranges, slices
 from martsmith.llm.frames import keyed_rows, row_key, spread, whole_text
 from martsmith.llm.parcels import PARCELS, look_up, receive, send, shard_count, stored, task
-from martsmith.llm.verification import Verifier
+from martsmith.llm.verification import Verifier, prefix_lengths
+from martsmith.llm.weighted_minhash import Shingles
 from martsmith.operators.graphs import connected_components
 from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize
 
-_VECTORS = "doc_id long, total double, typicality double, size long, bands array<long>, features binary, weights binary"
+_VECTORS = (
+    "doc_id long, total double, typicality double, size long, bands array<long>, features binary, weights binary, "
+    "short_prefix long, long_prefix long"
+)
 # A shingle travels as its address and 40 more bits of its hash: with a count on the way out, in 6 bytes, and on the
 # way back with how common it is as a 24-bit fraction.
 _KEY_BITS, _MAX_COUNT, _FRACTION_BITS = np.uint64(40), 255, np.uint64(24)
@@ -34,16 +39,20 @@ _KEY_MASK, _FRACTION_MASK = np.uint64((1 << 40) - 1), np.uint64((1 << 24) - 1)
 
 @dataclass(frozen=True)
 class Similarity:
-    """A shingle weighs ``(1 + ln tf) * (1 - idf_strength * ln df / ln N)``.
+    """A shingle weighs ``(1 + ln tf) * ln(N / families) / ln N``, the classic TF-IDF with each family counted once.
 
-    At a strength of 1 that is the classic TF-IDF up to a constant. It is lower by default because near copies make
-    their own shingles frequent, so that under the full IDF a large family would consist only of its differences. With
-    20 bands of 4 samples, a pair at similarity 0.8 fails to become a candidate three times in 100,000.
+    Near copies make their own shingles frequent, so by plain document frequencies a large family would consist only of
+    its differences. A text's family is therefore taken to be as large as the number of texts that have its rarest
+    passage of ``passage_shingles``, going by the commonest shingle there, and its frequencies are divided by that.
+    Scattered edits leave every passage frequent, so copies keep their weight. A page with a passage of its own is a
+    family of one, and the template around it loses its weight.
+
+    With 20 bands of 4 samples, a pair at similarity 0.8 fails to become a candidate three times in 100,000.
     """
 
     threshold: float = 0.8
     words_per_shingle: int = 5
-    idf_strength: float = 0.25
+    passage_shingles: int = 50
     bands: int = 20
     samples_per_band: int = 4
 
@@ -55,7 +64,7 @@ def duplicate_classes(
 
     Case and white space are ignored, and a text shorter than a shingle is one shingle. A text without words is only
     like identical texts, null counting as empty. Rows with one ``doc_id`` are one document, and a null ``doc_id`` has
-    a null class. ``shard_bytes`` and ``block_rows`` bound the memory of a task.
+    a null class. An empty table gives no rows. ``shard_bytes`` and ``block_rows`` bound the memory of a task.
     """
     texts = spread(documents).select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     texts = texts.withColumn("copy", row_key("text"))
@@ -103,7 +112,7 @@ class _Weigher:
     def count(self, shard: tuple[pa.Scalar, ...], texts: pa.Table, told: pa.Table) -> pa.Table:
         """In how many of the shard's texts each shingle occurs. A count beyond one byte takes several records."""
         _, shingled = self._shingled(texts, told)
-        keys, counts = np.unique(self._keys([shingles for shingles, _ in shingled]), return_counts=True)
+        keys, counts = np.unique(self._keys(shingled), return_counts=True)
         records = -(-counts // _MAX_COUNT)
         remaining = np.repeat(counts, records) - _MAX_COUNT * ranges(np.zeros_like(records), records)
         parts = np.minimum(remaining, _MAX_COUNT)
@@ -127,49 +136,58 @@ class _Weigher:
         replies, addresses = receive(told.filter(pc.is_valid(told["payload"])), "<u8")
         keys = addresses.astype(np.uint64) << _KEY_BITS | replies >> _FRACTION_BITS
         order = np.argsort(keys)
-        own, which = np.unique(self._keys([shingles for shingles, _ in shingled]), return_inverse=True)
+        own, which = np.unique(self._keys(shingled), return_inverse=True)
         commonness = look_up(own, keys[order], (replies[order] & _FRACTION_MASK) / _FRACTION_MASK)[which]
-        by_text = np.split(commonness, np.cumsum([len(shingles) for shingles, _ in shingled]))
-        vectors = [self._vector(doc_id, *text, common) for doc_id, text, common in zip(doc_ids, shingled, by_text)]
+        by_text = np.split(commonness, np.cumsum([len(text.different) for text in shingled]))
+        vectors = [self._vector(doc_id, text, common) for doc_id, text, common in zip(doc_ids, shingled, by_text)]
         layout = [
             *[("doc_id", pa.int64()), ("total", pa.float64()), ("typicality", pa.float64()), ("size", pa.int64())],
             *[("bands", pa.list_(pa.int64())), ("features", pa.binary()), ("weights", pa.binary())],
+            *[("short_prefix", pa.int64()), ("long_prefix", pa.int64())],
         ]
         return pa.Table.from_pylist([vector for vector in vectors if vector], pa.schema(layout))
 
-    def _vector(self, doc_id: int, shingles: np.ndarray, counts: np.ndarray, commonness: np.ndarray) -> dict | None:
-        settings, shared = self.similarity, commonness > 0
-        if not shared.any():
+    def _vector(self, doc_id: int, text: Shingles, commonness: np.ndarray) -> dict | None:
+        settings, shared, (_, shingles, counts) = self.similarity, commonness > 0, text
+
+        def can_be_similar(weights: np.ndarray) -> bool:
+            return weights[shared].sum() >= (settings.threshold - 1e-6) * weights.sum()
+
+        if not shared.any() or not can_be_similar(1 + np.log(counts)):
             return None
-        idf = np.maximum(1 - settings.idf_strength * commonness, 1e-6)
+        along_text = commonness[np.searchsorted(shingles, text.in_order)]
+        family = sliding_window_view(along_text, min(settings.passage_shingles, len(along_text))).max(axis=1).min()
+        idf = np.clip(1 - commonness + family, 1e-6, 1)
         weights = (1 + np.log(counts)) * idf
-        if weights[shared].sum() < (settings.threshold - 1e-6) * weights.sum():
+        if not can_be_similar(weights):
             return None
         samples = weighted_minhash.weighted_samples(shingles, weights, settings.bands * settings.samples_per_band)
         # Each further occurrence is a feature that carries what it adds, so the lesser of two weights is a shared sum.
-        occurrence = ranges(np.ones(shared.sum(), np.int64), counts[shared])
-        added = np.where(occurrence > 1, np.log(occurrence / np.maximum(occurrence - 1, 1)), 1)
+        rarest_first = np.flatnonzero(shared)[np.argsort(commonness[shared], kind="stable")]
+        occurrence = ranges(np.ones(len(rarest_first), np.int64), counts[rarest_first])
+        owner = np.repeat(rarest_first, counts[rarest_first])
+        added = idf[owner] * np.where(occurrence > 1, np.log(occurrence / np.maximum(occurrence - 1, 1)), 1)
         return {
             "doc_id": doc_id,
             "total": weights.sum(),
             "typicality": commonness.mean(),
             "size": len(occurrence),
             "bands": weighted_minhash.band_keys(samples, settings.bands),
-            "features": mix(np.repeat(shingles[shared], counts[shared]) + occurrence.astype(np.uint64)).tobytes(),
-            "weights": (np.repeat(idf[shared], counts[shared]) * added).astype(np.float32).tobytes(),
-        }
+            "features": mix(shingles[owner] + occurrence.astype(np.uint64)).tobytes(),
+            "weights": added.astype(np.float32).tobytes(),
+        } | prefix_lengths(added, weights.sum(), settings.threshold)
 
-    def _shingled(self, texts: pa.Table, told: pa.Table) -> tuple[list[int], list[tuple[np.ndarray, np.ndarray]]]:
+    def _shingled(self, texts: pa.Table, told: pa.Table) -> tuple[list[int], list[Shingles]]:
         names = texts["name"].to_numpy()
         rows = np.unique(names, return_index=True)[1]
         texts = texts.take(rows[~np.isin(names[rows], told["skip"].drop_null().to_numpy())])
         column, words = texts["text"].combine_chunks(), self.similarity.words_per_shingle
-        parts = (weighted_minhash.shingle_counts(column[part], words) for part in slices(column, 1 << 20))
+        parts = (weighted_minhash.shingles_of(column[part], words) for part in slices(column, 1 << 20))
         shingled = [text for part in parts for text in part]
         return texts["doc_id"].to_pylist(), shingled
 
-    def _keys(self, shingles: list[np.ndarray]) -> np.ndarray:
-        hashes = np.concatenate([np.zeros(0, np.uint64), *shingles])
+    def _keys(self, texts: list[Shingles]) -> np.ndarray:
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(text.different for text in texts)])
         return (hashes >> _KEY_BITS) % np.uint64(self.shards) << _KEY_BITS | hashes & _KEY_MASK
 
 

@@ -2,13 +2,15 @@
 
 A cluster of candidates is cut into blocks that are each verified with one typical text, the pivot, so a family of
 copies costs linear work. Members that thereby join the pivot's class are settled. The others meet each block in which
-they have a band-mate, so no candidate goes unverified. Two things keep a second family from meeting all of the first:
+they could have a partner, so no link is lost. Three things keep those meetings few:
 
+- Two similar texts must share one of the rarest features of each, their prefixes (Xiao and others, 2008). Only texts
+  that do so meet, so pages that have nothing in common but a template do not.
 - The weighted Jaccard distance is a metric, so texts whose distances to the pivot differ too much cannot be similar.
-  Those distances are rounded to rings, and only band-mates in nearby rings meet.
+  Those distances are rounded to rings, and only texts in nearby rings meet.
 - While pivots settle a fair share of a cluster, the rest is verified among itself with a pivot of its own.
 
-Only very many texts that share bands, are about as far from the pivot and form no large family cost quadratic work.
+Only very many texts that share prefixes, are about as far from the pivot and form no large family cost quadratic work.
 """
 
 import math
@@ -29,7 +31,7 @@ from martsmith.storage.scratch import materialize, materialize_counted
 
 # ``rings`` and ``reach`` are sets of rings, one to a bit: where a text lies, and where a similar one could.
 _LINKS = "a long, b long, settled boolean, peers long, rings long, reach long, split boolean"
-_TRAITS = ("size", "typicality", "bands")
+_TRAITS = ("size", "typicality")
 _MEMBER = ("doc_id", "cluster", "is_pivot", "split")
 _RINGS = 24
 # A text with more shared shingles than this takes up more than one row of a block.
@@ -39,9 +41,19 @@ _BLOCKS_PER_LIST = 1024
 _FAIR_SHARE = 0.05
 
 
+def prefix_lengths(weights: np.ndarray, total: float, threshold: float) -> dict[str, int]:
+    """How many of a text's features, rarest first, must hold the first that it shares with a similar text.
+
+    Their overlap is at least ``threshold`` of the heavier one's ``total``, and a greater share of the lighter one's.
+    """
+    from_here_on = np.cumsum(weights[::-1])[::-1]
+    shares = {"long_prefix": threshold, "short_prefix": 2 * threshold / (1 + threshold)}
+    return {name: np.count_nonzero(from_here_on >= (share - 1e-5) * total) for name, share in shares.items()}
+
+
 @dataclass(frozen=True)
 class Verifier:
-    """``vectors`` has each candidate's bands and weighted features. A task sees up to two blocks of them."""
+    """``vectors`` has each candidate's weighted features, rarest first. A task sees up to two blocks of them."""
 
     vectors: DataFrame
     threshold: float
@@ -108,9 +120,14 @@ class Verifier:
         if not any_guests:
             return []
         hosts = looking_in(members.where("settled OR NOT again"), "open_rings")
+        guests, hosts = (self._with_prefixes(side) for side in (guests, hosts))
         tiles = _visits(guests, "row", hosts, "column").unionByName(_visits(hosts, "column", guests, "row"))
         return [self._links(materialize(tiles.distinct()))]
 
+    def _with_prefixes(self, members: DataFrame) -> DataFrame:
+        prefixes = self.vectors.selectExpr("doc_id", "short_prefix", "substr(features, 1, 8 * long_prefix) AS prefix")
+        return materialize(members.join(prefixes, "doc_id"))
+
     def _links(self, tiles: DataFrame) -> DataFrame:
         threshold = self.threshold
         filled = tiles.join(self.vectors.select("doc_id", "total", "features", "weights"), "doc_id")
@@ -126,17 +143,21 @@ def _own_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
 
-def _by_band_and_ring(members: DataFrame, rings: str, *columns: str | Column) -> DataFrame:
+def _by_feature_and_ring(members: DataFrame, rings: str, *columns: str | Column) -> DataFrame:
     ring = F.expr(f"explode(filter(sequence(0, {_RINGS}), ring -> getbit({rings}, ring) = 1)) AS ring")
-    return members.select("*", ring).select(*columns, "ring", F.explode("bands").alias("band"))
+    places = members.select("*", ring).selectExpr("*", "explode(sequence(0, length(prefix) DIV 8 - 1)) AS place")
+    feature = F.expr("xxhash64(substr(prefix, 8 * place + 1, 8), ring) AS feature_in_ring")
+    return places.select(*columns, feature, F.expr("place < short_prefix AS early"))
 
 
 def _visits(guests: DataFrame, own_block: str, hosts: DataFrame, their_block: str) -> DataFrame:
-    """Each guest once for every block of the hosts in which one within its reach shares a band with it."""
+    """Each guest once for every block with a host in reach whose prefix meets its own, early for either of them."""
     span = F.expr(f"`{their_block}` DIV {_BLOCKS_PER_LIST} AS span")
-    hosting = _by_band_and_ring(hosts, "rings", their_block, span).groupBy("band", "ring", "span")
+    hosting = _by_feature_and_ring(hosts, "rings", their_block, span)
+    hosting = hosting.groupBy("feature_in_ring", "span", F.col("early").alias("early_for_host"))
     hosting = materialize(hosting.agg(F.collect_set(their_block).alias("blocks")))
-    met = join_many(materialize(_by_band_and_ring(guests, "reach", *_MEMBER, own_block)), hosting, ["band", "ring"])
+    asking = materialize(_by_feature_and_ring(guests, "reach", *_MEMBER, own_block))
+    met = join_many(asking, hosting, ["feature_in_ring"]).where("early OR early_for_host")
     blocks = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks")
     visits = met.groupBy(*_MEMBER, own_block, "span").agg(blocks)
     return visits.select(*_MEMBER, own_block, F.explode("blocks").alias(their_block))

@@ -1,5 +1,7 @@
 """Word shingles, their consistent weighted samples (Ioffe, 2010) and their exact weighted Jaccard similarity."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,8 +13,16 @@ _FEATURES_AT_ONCE = 2048
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_counts(texts: pa.Array, words_per_shingle: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text, the hashes of its different lower-cased shingles and their counts. A shorter text is one shingle."""
+class Shingles(NamedTuple):
+    """The hashes of a text's shingles ``in_order``, and the sorted ``different`` ones with their ``counts``."""
+
+    in_order: np.ndarray
+    different: np.ndarray
+    counts: np.ndarray
+
+
+def shingles_of(texts: pa.Array, words_per_shingle: int) -> list[Shingles]:
+    """The lower-cased shingles of each text. A text shorter than a shingle is one."""
     words = Words.of(pc.utf8_lower(texts))
     # Blanks after each text make the shingle at its first word cover all of a short one.
     blanks = words_per_shingle - 1
@@ -24,7 +34,8 @@ def shingle_counts(texts: pa.Array, words_per_shingle: int) -> list[tuple[np.nda
     shingles = mix(shingles)
     sizes = np.where(words.counts > 0, np.maximum(words.counts - blanks, 1), 0)
     starts = offsets_of(words.counts + blanks)
-    return [np.unique(shingles[start : start + size], return_counts=True) for start, size in zip(starts, sizes)]
+    in_order = (shingles[start : start + size] for start, size in zip(starts, sizes))
+    return [Shingles(text, *np.unique(text, return_counts=True)) for text in in_order]
 
 
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -52,18 +63,22 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
 
 
 def similarities(features: np.ndarray, weights: np.ndarray, offsets: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The weighted Jaccard similarity among the sets between ``offsets``, in which a feature has one weight."""
+    """The weighted Jaccard similarity among the sets between ``offsets``.
+
+    Of any two sets, one must weigh none of their common features more than the other does.
+    """
     _, column, holders = np.unique(features, return_inverse=True, return_counts=True)
     shared = np.flatnonzero(holders[column] > 1)
     shared = shared[np.argsort(column[shared])]
     row, column = owners(offsets)[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
-    roots, overlap = np.sqrt(weights[shared].astype(np.float64)), np.zeros((len(totals), len(totals)))
+    weights, overlap = weights[shared], np.zeros((len(totals), len(totals)))
     columns = int((holders > 1).sum())
     for first in range(0, columns, _FEATURES_AT_ONCE):
         part = slice(*np.searchsorted(column, [first, first + _FEATURES_AT_ONCE]))
         dense = np.zeros((len(totals), min(_FEATURES_AT_ONCE, columns - first)))
-        dense[row[part], column[part] - first] = roots[part]
-        overlap += dense @ dense.T
+        dense[row[part], column[part] - first] = weights[part]
+        overlap += dense @ np.sign(dense).T
+    overlap = np.minimum(overlap, overlap.T)
     return overlap / (totals[:, None] + totals - overlap)
 
 

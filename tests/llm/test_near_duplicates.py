@@ -11,15 +11,20 @@ from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
 
-def classes_by_brute_force(texts: list[str], idf_strength: float) -> dict[int, int]:
+def classes_by_brute_force(texts: list[str]) -> dict[int, int]:
     different = {text: text.lower().split() for text in texts}
-    counts = {
-        text: Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
-        for text, words in different.items()
+    shingled = {
+        text: [tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))] for text, words in different.items()
     }
-    frequency = Counter(shingle for shingles in counts.values() for shingle in shingles)
-    idf = {shingle: 1 - idf_strength * math.log(n) / math.log(len(different)) for shingle, n in frequency.items()}
-    weights = [{shingle: (1 + math.log(n)) * idf[shingle] for shingle, n in counts[text].items()} for text in texts]
+    frequency = Counter(shingle for shingles in shingled.values() for shingle in set(shingles))
+
+    def weighted(shingles: list[tuple]) -> dict[tuple, float]:
+        along = [frequency[shingle] for shingle in shingles]
+        family = min(max(along[start : start + 50]) for start in range(max(len(along) - 49, 1)))
+        idf = {shingle: math.log(len(different) / max(frequency[shingle] / family, 1)) for shingle in shingles}
+        return {shingle: (1 + math.log(n)) * idf[shingle] for shingle, n in Counter(shingles).items()}
+
+    weights = [weighted(shingled[text]) for text in texts]
     labels = list(range(len(texts)))
     for (a, first), (b, second) in itertools.combinations(enumerate(weights), 2):
         overlap = sum(min(first[shingle], second[shingle]) for shingle in first.keys() & second.keys())
@@ -48,7 +53,7 @@ def test_classes_equal_brute_force_also_when_clusters_are_cut_into_blocks(spark,
     texts += [f"{prose(seed, 50)} {passage}" for seed in range(10, 30)]
     texts += [f"{passage} {passage}", f"{passage} {passage} {passage}", "one two", "One  two", "one three"]
     found = near_duplicates.duplicate_classes(documents(spark, texts), **limits)
-    expected = classes_by_brute_force(texts, near_duplicates.Similarity().idf_strength)
+    expected = classes_by_brute_force(texts)
     assert dict(found.collect()) == expected and len({expected[number] for number in range(40, 53)}) == 1
 
 
@@ -66,14 +71,41 @@ def two_families(members: int) -> list[str]:
     return [edited(stories[seed // members], seed, 1) for seed in range(2 * members)]
 
 
-def test_two_families_that_share_bands_cost_linear_work(spark, monkeypatch):
-    verify, verified = verification.Verifier._links, []
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """The number of rows in each pass of verification."""
+    verify, rows = verification.Verifier._links, []
 
     def counting(verifier, tiles):
-        verified.append(tiles.count())
+        rows.append(tiles.count())
         return verify(verifier, tiles)
 
     monkeypatch.setattr(verification.Verifier, "_links", counting)
+    return rows
+
+
+def test_pages_that_only_share_a_template_stay_apart(spark):
+    texts = [f"{prose(0, 900)} {prose(seed, 70)}" for seed in range(1, 201)]
+    assert near_duplicates.duplicate_classes(documents(spark, texts)).where("doc_id <> class_id").isEmpty()
+
+
+def test_templated_pages_that_were_fetched_twice_cost_linear_work(spark, verified):
+    pages, template = 1000, prose(0, 400)
+    texts = [f"{template} {prose(1 + number // 2, 70)} fetched{number}" for number in range(2 * pages)]
+    found = near_duplicates.duplicate_classes(documents(spark, texts), block_rows=20)
+    assert dict(found.collect()) == {number: number - number % 2 for number in range(2 * pages)}
+    assert len(verified) > 1 and sum(verified) < 4 * len(texts)
+
+
+def test_a_lower_threshold_finds_copies_in_which_every_twentieth_word_differs(spark):
+    stories = [prose(seed, 200) for seed in range(40)]
+    texts = [*stories, *(edited(story, seed, 10) for seed, story in enumerate(stories))]
+    looser = near_duplicates.Similarity(threshold=0.55, bands=40, samples_per_band=3)
+    found = near_duplicates.duplicate_classes(documents(spark, texts), looser)
+    assert dict(found.collect()) == {number: number % 40 for number in range(80)}
+
+
+def test_two_families_that_share_bands_cost_linear_work(spark, verified):
     found = near_duplicates.duplicate_classes(documents(spark, two_families(300)), block_rows=20)
     assert rows_of(found.select("class_id")) == {(0,): 300, (300,): 300}
     assert len(verified) > 1 and sum(verified) < 2 * 600
@@ -85,7 +117,7 @@ def test_a_thin_chain_between_two_families_is_not_lost(spark):
     texts += [" ".join(first[:cut] + second[cut:]) for cut in (285, 270, 255, 240)]
     texts += [edited(texts[1], seed, 9) for seed in range(8)]
     found = near_duplicates.duplicate_classes(documents(spark, texts), block_rows=4)
-    expected = classes_by_brute_force(texts, near_duplicates.Similarity().idf_strength)
+    expected = classes_by_brute_force(texts)
     assert dict(found.collect()) == expected and expected[49] == 0 and len(set(expected.values())) > 1
 
 
