@@ -3,18 +3,32 @@
 Each random projection of the unit vectors is a sorted array. A vector collides with a query on a projection if it lies
 in a window around the query's own value. Windows widen with the search radius, which stands in for rehashing, and the
 vectors that collide often enough are verified with their exact cosine.
+
+The arrays are kept per block of vectors, and a block holds vectors of one region. A query first searches its own
+region. The radius found there decides which other regions it visits, and how wide its windows are in them.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martsmith.llm.arrays import changes
+from martsmith.llm.frames import sample_of
+from martsmith.llm.regions import Regions
+from martsmith.operators.sizes import task_count
+from martsmith.operators.skew import lookup
+from martsmith.storage.scratch import materialize, materialize_counted
+
 _FOUND = "query_id long, vec_id long, score double"
+_SAMPLED_PER_REGION = 16
 _FIRST_RADIUS = 0.25
 # Unit vectors are never further apart than this, so a search that gets here verifies everything.
 _DIAMETER = 2.0
@@ -40,33 +54,34 @@ class Hashing:
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int, hashing: Hashing = Hashing(), block_rows: int = 8192
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    hashing: Hashing = Hashing(),
+    block_rows: int = 8192,
+    sample_rows: int = 20_000,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest by cosine, ties to the smaller id.
 
-    Both frames have ``vec_id`` and ``embedding``. All vectors are indexed, in blocks of about ``block_rows``, and
-    every block of queries searches every block of the index. A query never finds its own id, and with fewer than ``k``
-    candidates it gets them all. Rows with a null id, and vectors that are null, zero, or hold a null or non-finite
-    number, take no part. Only vectors of equal length are compared. An id that repeats counts once, at its best score.
+    Both frames have ``vec_id`` and ``embedding``. All vectors are indexed, in blocks of at most about ``block_rows``,
+    and each is shuffled at most twice however many queries there are. The regions are fitted on ``sample_rows`` of
+    them, and there is at most one per 16 of those.
+
+    A query never finds its own id, and with fewer than ``k`` candidates it gets them all. Rows with a null id, and
+    vectors that are null, zero, or hold a null or non-finite number, take no part. Only vectors of equal length are
+    compared. An id that repeats counts once, at its best score. An empty table gives no rows.
     """
     queries, vectors = _usable(queries), _usable(vectors)
-    index_blocks = max(1, math.ceil(vectors.count() / block_rows))
-    query_blocks = max(1, math.ceil(queries.count() / block_rows))
-
-    def tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
-        others = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
-        return rows.select("*", block, others).groupBy("dimensions", "index_block", "query_block")
+    regions = _fitted_regions(vectors, k, block_rows, sample_rows)
+    vectors, queries = (materialize(_with_regions(rows, regions)) for rows in (vectors, queries))
+    blocks = materialize(vectors.groupBy("region").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    search = partial(_search, vectors, blocks, k, hashing)
 
-    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        return _search(asked, indexed, k, hashing)
-
-    asked = tiles(queries, "query_block", query_blocks, "index_block", index_blocks)
-    indexed = tiles(vectors, "index_block", index_blocks, "query_block", query_blocks)
-    found = asked.cogroup(indexed).applyInArrow(search, _FOUND)
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    at_home = materialize(_best(search(queries.withColumn("radius", F.lit(math.inf))), k))
+    radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "sqrt(abs(2 - 2 * score)) AS radius")
+    bounded = queries.join(radii, "vec_id", "left").fillna(math.inf, "radius")
+    visitors, visits = materialize_counted(_with_regions(bounded, regions))
+    return _best(search(visitors).union(at_home.drop("rank")), k) if visits else at_home
 
 
 class CollisionIndex:
@@ -82,20 +97,22 @@ class CollisionIndex:
         self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
         np.put_along_axis(self.places, order, np.arange(len(ids)), axis=1)
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids and cosines found for each query. It stops once its k-th best lies within the radius searched."""
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids and cosines found for each query, which stops once its radius covers its k-th best or its bound."""
         norms = np.sqrt((queries * queries).sum(axis=1))
         centres = self.directions @ (queries / norms[:, None]).T
         found = [(self.ids[:0], self.norms[:0])] * len(ids)
-        searching, radii = np.arange(len(ids)), np.full(len(ids), _FIRST_RADIUS)
+        searching, radii = np.arange(len(ids)), np.where(np.isinf(bounds), _FIRST_RADIUS, bounds)
         while len(searching):
             firsts, widths = self._windows(centres[:, searching], radii[searching])
-            reached = np.full(len(searching), np.inf)
+            reached = bounds[searching]
             for lane, query in enumerate(searching):
                 rows = self._colliding(firsts[lane], widths[lane], radii[query])
                 found[query] = self._verify(rows[self.ids[rows] != ids[query]], queries[query], norms[query], k)
                 if len(found[query][0]) == k:
-                    reached[lane] = math.sqrt(max(0.0, 2 - 2 * found[query][1][-1]))
+                    reached[lane] = min(reached[lane], math.sqrt(max(0.0, 2 - 2 * found[query][1][-1])))
             unfinished = (reached > radii[searching]) & (radii[searching] < _DIAMETER)
             # Radii double, but end at the k-th distance found, or creep up as they near that of unrelated vectors.
             wider = np.where(radii[searching] < 1, 2 * radii[searching], radii[searching] + 0.2)
@@ -129,22 +146,81 @@ class CollisionIndex:
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-    return usable.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions"))
+    return usable.select(F.col("vec_id").cast("long"), "embedding")
+
+
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length. Scaling each by a power of two changes no cosine and keeps its squares within range."""
+    vectors = np.asarray(pc.list_flatten(embeddings), np.float64).reshape(len(embeddings), -1)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _units_by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and unit vectors of the embeddings of each length."""
+    lengths = np.asarray(pc.list_value_length(embeddings))
+    for length in np.unique(lengths):
+        vectors = _matrix(embeddings.filter(pa.array(lengths == length)))
+        yield np.flatnonzero(lengths == length), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
 
+def _fitted_regions(vectors: DataFrame, k: int, block_rows: int, sample_rows: int) -> dict[int, Regions]:
+    """By vector length, regions of about half a block. A length too rare for the sample is a single region."""
+    sample, rows = sample_of(vectors, sample_rows, F.col("vec_id"), F.col("embedding")), vectors.count()
+    per_region = max(_SAMPLED_PER_REGION, len(sample) * block_rows / (2 * max(rows, 1)))
+    samples = (units for _, units in _units_by_length(sample))
+    return {units.shape[1]: Regions.fit(units, math.ceil(len(units) / per_region), k) for units in samples}
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors. Scaling each by a power of two changes no cosine and keeps its squares within range."""
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
-    return rows["vec_id"].to_numpy(), np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
+def _with_regions(rows: DataFrame, regions: dict[int, Regions]) -> DataFrame:
+    """Each row with its own ``region``, or if it has one and a ``radius``, once for every other within reach."""
 
-def _search(asked: pa.Table, indexed: pa.Table, k: int, hashing: Hashing) -> pa.Table:
-    query_ids, found = np.zeros(0, np.int64), []
-    if asked.num_rows and indexed.num_rows:
-        query_ids, queries = _matrix(asked)
-        found = CollisionIndex(*_matrix(indexed), hashing).search(query_ids, queries, k)
-    return pa.table({
-        "query_id": np.repeat(query_ids, np.array([len(ids) for ids, _ in found], np.int64)),
-        "vec_id": np.concatenate([np.zeros(0, np.int64), *(ids for ids, _ in found)]),
-        "score": np.concatenate([np.zeros(0), *(scores for _, scores in found)]),
-    })
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places, units in _units_by_length(batch["embedding"]):
+                own, first = regions.get(units.shape[1], Regions(units[:1], 1)), units.shape[1] << 32
+                if "radius" in batch.schema.names:
+                    near = own.gaps(units) <= own.reach * batch["radius"].to_numpy()[places, None] + 1e-6
+                    near[np.arange(len(places)), batch["region"].to_numpy()[places] - first] = False
+                    found, numbers = batch.drop_columns("region").take(places[near.nonzero()[0]]), near.nonzero()[1]
+                else:
+                    found, numbers = batch.take(places), own.homes(units)
+                yield found.append_column("region", pa.array(first + numbers))
+
+    return rows.mapInArrow(routed, rows.drop("region").withColumn("region", F.lit(None).cast("long")).schema)
+
+
+def _search(vectors: DataFrame, blocks: DataFrame, k: int, hashing: Hashing, queries: DataFrame) -> DataFrame:
+    """What the queries find in every block of their ``region``. A block's vectors reach its task ahead of them."""
+    members = lookup(vectors, blocks, ["region"], "inner").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    visitors = lookup(queries, blocks, ["region"], "inner").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    both = members.unionByName(visitors, allowMissingColumns=True).drop("blocks")
+    in_order = both.repartition(task_count(both), "region", "block").sortWithinPartitions("region", "block", "radius")
+    return in_order.mapInArrow(lambda batches: _search_blocks(batches, k, hashing), _FOUND)
+
+
+def _search_blocks(batches: Iterator[pa.RecordBatch], k: int, hashing: Hashing) -> Iterator[pa.RecordBatch]:
+    """Sort each block's projections once, and let any number of queries stream past them."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        keys = batch["region"], batch["block"], pc.is_null(batch["radius"])
+        starts = np.flatnonzero(np.any([changes(np.asarray(key)) for key in keys], axis=0))
+        return (batch[start:end] for start, end in itertools.pairwise([*starts, len(batch)]))
+
+    parts = itertools.chain.from_iterable(map(runs, batches))
+    for _, block in itertools.groupby(parts, key=lambda rows: (rows["region"][0], rows["block"][0])):
+        members, index = [], None
+        for rows in block:
+            if rows["radius"].null_count:
+                members.append((rows["vec_id"].to_numpy(), _matrix(rows["embedding"])))
+            elif members:
+                index = index or CollisionIndex(*map(np.concatenate, zip(*members)), hashing)
+                asking = rows["vec_id"].to_numpy()
+                ids, scores = zip(*index.search(asking, _matrix(rows["embedding"]), rows["radius"].to_numpy(), k))
+                found = np.repeat(asking, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
+                yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -31,6 +31,27 @@ def test_recall_over_many_blocks_of_clustered_vectors(spark):
     assert recall(found, np.arange(1500), vectors, 3) >= 0.95
 
 
+def test_among_clustered_vectors_a_query_visits_few_blocks_however_many_there_are(spark, monkeypatch):
+    search, visits = neighbours._search, []
+
+    def counting(vectors, blocks, k, hashing, queries):
+        visits.append(queries.join(blocks, "region").groupBy().sum("blocks").first()[0])
+        return search(vectors, blocks, k, hashing, queries)
+
+    def blocks_per_query(clusters: int) -> float:
+        random = np.random.default_rng(0)
+        vectors = random.standard_normal((clusters, 64)).repeat(100, axis=0)
+        vectors += 0.2 * random.standard_normal(vectors.shape)
+        rows = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+        visits.clear()
+        found = neighbours.nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, 5, block_rows=200).collect()
+        assert recall(found, np.arange(len(vectors)), vectors, 20) >= 0.95
+        return 20 * sum(visits) / len(vectors)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    assert blocks_per_query(12) < 2.5 and blocks_per_query(48) < 2.5
+
+
 def test_few_vectors_collide_often_enough_to_be_verified():
     vectors = np.random.default_rng(0).standard_normal((4000, 64))
     index = neighbours.CollisionIndex(np.arange(4000), vectors, neighbours.Hashing())
