@@ -31,11 +31,15 @@ _EXHAUSTIVE_CODE_LANGUAGES = 6
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``code`` and ``trust`` have a row per language, ``log_ratios`` one per n-gram bucket. Columns are bits."""
+    """Columns are bits. ``log_ratios`` has a row per n-gram bucket, the other tables one per language.
+
+    ``typical`` is the evidence that a language's own texts give on average, which places its codeword on that scale.
+    """
 
     languages: list[str]
     code: np.ndarray
     log_ratios: np.ndarray
+    typical: np.ndarray
     slopes: np.ndarray
     intercepts: np.ndarray
     trust: np.ndarray
@@ -56,15 +60,27 @@ class LanguageModel:
         margins = np.clip(evidence * self.slopes + self.intercepts, -30, 30) / 2
         return np.exp(-margins) @ (self.trust * (self.code > 0)).T + np.exp(margins) @ (self.trust * (self.code < 0)).T
 
+    def leads(self, evidence: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Where each text lies between its chosen codeword, at 1, and the middle of the way to any other, at 0.
+
+        The losses cannot tell: the classifiers are so sure that a slight majority for a language already decides them.
+        """
+        leads = np.ones(len(evidence))
+        for language in np.unique(chosen):
+            ways, own = self.typical - self.typical[language], chosen == language
+            gone = (evidence[own] - self.typical[language]) @ ways.T / np.maximum((ways * ways).sum(axis=1), 1e-12)
+            leads[own] = 1 - 2 * gone.max(axis=1)
+        return leads
+
     def predict(self, texts: pa.Array, min_lead: float) -> dict[str, np.ndarray]:
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.languages)
         names, score, lead = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
         if known.any():
-            shares = self.losses(self.evidence(texts.filter(known))) ** -2
-            shares /= shares.sum(axis=1, keepdims=True)
-            ranked = np.sort(np.pad(shares, ((0, 0), (1, 0))), axis=1)
-            names[known] = np.array(self.languages, object)[shares.argmax(axis=1)]
-            score[known], lead[known] = ranked[:, -1], ranked[:, -1] - ranked[:, -2]
+            evidence = self.evidence(texts.filter(known))
+            shares = self.losses(evidence) ** -2
+            chosen = shares.argmax(axis=1)
+            names[known] = np.array(self.languages, object)[chosen]
+            score[known], lead[known] = shares.max(axis=1) / shares.sum(axis=1), self.leads(evidence, chosen)
         return {"lang_pred": names, "score": score, "ambiguous": known & (lead < min_lead)}
 
 
@@ -87,18 +103,21 @@ def fit(labelled: DataFrame, calibration_rows: int = 2000) -> LanguageModel:
     code = codewords(len(languages))
     bits = code.shape[1]
     uniform = np.full(code.shape, 1 / bits)
-    model = LanguageModel(languages, code, _log_ratios(counts[:, :-1], code), np.ones(bits), np.zeros(bits), uniform)
+    shares = counts[:, :-1] / np.maximum(counts[:, :-1].sum(axis=1, keepdims=True), 1)
+    log_ratios = _log_ratios(shares, code)
+    model = LanguageModel(languages, code, log_ratios, shares @ log_ratios, np.ones(bits), np.zeros(bits), uniform)
     if len(languages) < 2:
         return model
     return _calibrated(model, examples, dict(zip(languages, counts[:, -1].tolist())), calibration_rows)
 
 
-def language_of(text: Column, model: LanguageModel, min_lead: float = 0.1) -> Column:
+def language_of(text: Column, model: LanguageModel, min_lead: float = 0.25) -> Column:
     """``struct(lang_pred, score, ambiguous)`` for a whole text of any length.
 
-    ``score`` is the chosen language's share of the belief, and ``ambiguous`` says that it leads the next by less than
-    ``min_lead``. Ties go to the first language by name. A null text, one without a letter, or any text under a model
-    that saw no examples, is ``und`` with score 0. Repeated rows get the same answer.
+    ``score`` is the chosen language's share of the belief. ``ambiguous`` says that the text is less than ``min_lead``
+    of the way from a tie with another language to a typical text of this one, as mixed texts and unknown scripts are.
+    Ties go to the first language by name. A null text, one without a letter, or any text under a model that saw no
+    examples, is ``und`` with score 0. Repeated rows get the same answer.
     """
     schema = "lang_pred string, score double, ambiguous boolean"
     predict = per_text(lambda texts: model.predict(texts, min_lead), schema)
@@ -152,11 +171,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"lang": [language] * len(seen), "bucket": seen.astype(np.int32), "n": counts[seen]})
 
 
-def _log_ratios(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
+def _log_ratios(shares: np.ndarray, code: np.ndarray) -> np.ndarray:
     """Naive Bayes weights between the two sides of each bit, on which all languages count equally."""
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     sides = [shares.T @ (side / np.maximum(side.sum(axis=0), 1)) for side in (code > 0, code < 0)]
-    floor = 0.1 / counts.shape[1]
+    floor = 0.1 / shares.shape[1]
     return np.log((sides[0] + floor) / (sides[1] + floor)).astype(np.float32)
 
 

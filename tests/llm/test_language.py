@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -52,6 +54,28 @@ def test_a_text_between_two_codewords_is_flagged(model):
     assert model.predict(pa.array(["xyx"]), min_lead=0.9)["ambiguous"][0]
 
 
+def test_mixed_texts_and_unknown_scripts_are_flagged_and_clean_ones_are_not(spark, model):
+    mixed = [f"{prose(seed, 80, 'aa')} {prose(seed, 80, name)}" for seed in range(100, 150) for name in ("bb", "cc")]
+    scripts = [{letter: first + letter % 24 for letter in range(97, 123)} for first in (0x3B1, 0x430, 0x4E00)]
+    foreign = [prose(seed, 80).translate(script) for seed in range(30) for script in scripts]
+    clean = [prose(seed, 40, name) for seed in range(100, 150) for name in SYLLABLES]
+    flagged = [np.mean([row.ambiguous for row in predictions(spark, model, kind)]) for kind in (mixed, foreign, clean)]
+    assert min(flagged[:2]) >= 0.9 and flagged[2] < 0.02
+
+
+def test_decoding_equals_summing_each_codewords_weighted_losses(model):
+    texts = pa.array([prose(seed, 1 + seed % 4, name) for seed in range(30) for name in SYLLABLES])
+    found = model.predict(texts, min_lead=0)
+    for evidence, name, score in zip(model.evidence(texts), found["lang_pred"], found["score"]):
+        margins = [value * slope + shift for value, slope, shift in zip(evidence, model.slopes, model.intercepts)]
+        losses = [
+            sum(weight * math.exp(-bit * margin / 2) for bit, weight, margin in zip(codeword, trust, margins))
+            for codeword, trust in zip(model.code, model.trust)
+        ]
+        assert name == model.languages[losses.index(min(losses))]
+        assert score == pytest.approx(min(losses) ** -2 / sum(loss**-2 for loss in losses))
+
+
 def test_no_examples_or_a_single_language(spark):
     assert predictions(spark, language.fit(documents(spark, [])), ["words"])[0].lang_pred == "und"
     single = language.fit(documents(spark, ["some words"], lang=["aa"]))
