@@ -4,6 +4,8 @@ A bidirectional LSTM reads each page's leaf blocks as tag-path and hashed-word v
 light of the whole page (after Leonhardt, Anand and Khosla, 2020).
 """
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,25 +30,37 @@ _FILLER = "lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusm
 
 
 def fit(
-    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 100_000, layouts: int = 1500, steps: int = 400
+    pages: DataFrame,
+    drawn_by: str = "html",
+    max_pages: int = 200,
+    max_blocks: int = 300,
+    layouts: int = 1500,
+    steps: int = 400,
 ) -> BiLstm:
-    """Train on at most ``max_pages`` pages of up to ``max_page_bytes``, and on random ``layouts`` of their prose.
+    """Train on ``max_pages`` pages of any size, drawn by a column's hash, and on random ``layouts`` of their prose.
 
     Nobody has to label anything: a sampled page that marks up its article labels its own blocks, and a layout's article
-    is known. Without pages, the layouts are filled with placeholder text.
+    is known. Each page is read whole, and gives at most ``max_blocks`` evenly spaced blocks and twenty words of prose
+    for each of those. Without pages, the layouts are filled with placeholder text.
     """
-    small = pages.select(whole_text("html").alias("html")).where(F.octet_length("html").between(1, max_page_bytes))
-    reader = BlockReader()
-    sampled = [reader.read(page) for page in sample_of(small, max_pages, F.col("html"), F.col("html")).to_pylist()]
-    marked = ((blocks, [_marked_as_content(block) for block in blocks]) for blocks in sampled)
-    examples = [(blocks, labels) for blocks, labels in marked if any(labels)]
 
-    prose = [word for blocks in sampled for block in blocks for word in block.text.split()]
-    maker = LayoutMaker(prose or _FILLER, seed=0)
-    for page, article in (maker.page() for _ in range(layouts)):
-        if blocks := reader.read(page):
-            examples.append((blocks, [block.text in article for block in blocks]))
-    return _train(examples, steps)
+    def lessons(texts: pa.Array) -> dict[str, tuple]:
+        found = [_lesson(BlockReader().read(page), max_blocks) for page in texts.to_pylist()]
+        return dict(zip(("vectors", "labels", "prose"), zip(*found)))
+
+    lesson = per_text(lessons, "vectors binary, labels array<boolean>, prose string")(whole_text("html"))
+    sampled = sample_of(pages, max_pages, F.col(drawn_by), lesson).to_pylist()
+    examples = [
+        (np.frombuffer(page["vectors"], np.float32).reshape(len(page["labels"]), -1), page["labels"])
+        for page in sampled
+        if any(page["labels"])
+    ]
+    maker = LayoutMaker([word for page in sampled for word in page["prose"].split()] or _FILLER, seed=0)
+    reader, made = BlockReader(), (maker.page() for _ in range(layouts))
+    read = [(blocks, article) for page, article in made if (blocks := reader.read(page))]
+    vectors, offsets = block_vectors([blocks for blocks, _ in read])
+    labels = ([block.text in article for block in blocks] for blocks, article in read)
+    return _train([*examples, *zip(np.split(vectors, offsets[1:-1]), labels)], steps)
 
 
 def main_text(page: Column, labeller: BiLstm) -> Column:
@@ -107,8 +121,18 @@ def _marked_as_content(block: Block) -> bool:
     return bool(block.path & _CONTENT) and not block.path & _FURNITURE and not is_menu
 
 
-def _train(examples: list[tuple[list[Block], list[bool]]], steps: int) -> BiLstm:
-    vectors, offsets = block_vectors([blocks for blocks, _ in examples])
+def _lesson(blocks: list[Block], max_blocks: int) -> tuple[bytes, list[bool], str]:
+    """The vectors and labels of some of a page's blocks, and some of its words."""
+    if not blocks:
+        return b"", [], ""
+    chosen = np.unique(np.linspace(0, len(blocks) - 1, max_blocks).round().astype(int))
+    words = (word for block in blocks for word in block.text.split())
+    labels = [_marked_as_content(blocks[place]) for place in chosen]
+    return block_vectors([blocks])[0][chosen].tobytes(), labels, " ".join(itertools.islice(words, 20 * max_blocks))
+
+
+def _train(examples: list[tuple[np.ndarray, list[bool]]], steps: int) -> BiLstm:
+    vectors, offsets = np.vstack([page for page, _ in examples]), offsets_of([len(page) for page, _ in examples])
     labels = np.concatenate([labels for _, labels in examples]).astype(np.float32)
     random, lengths = np.random.default_rng(0), np.diff(offsets)
     labeller = BiLstm.untrained(vectors.shape[1], _EMBEDDING, _HIDDEN, random)

@@ -7,17 +7,18 @@ import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
-# Elements that do not interrupt a block of text.
-INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rb rp rt ruby s "
-    "samp small span strike strong sub sup time tt u var wbr".split()
+# Elements that interrupt a block of text. As in a browser, all others, known or not, are inline.
+_BLOCK_TAGS = frozenset(
+    "address article aside blockquote button caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol option p pre search section summary "
+    "table tbody td tfoot th thead tr ul".split()
 )
 # Elements that never have content, and those whose content a reader never sees as text.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset(
     "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_WITHIN_BLOCKS = INLINE_TAGS | _UNSEEN_TAGS
+_ALWAYS_FOLLOWED = _BLOCK_TAGS | _UNSEEN_TAGS
 # The open elements that a start tag ends.
 _TERMS, _CELLS = ("dt", "dd"), ("td", "th")
 _ENDS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
@@ -33,8 +34,12 @@ FURNITURE_WORDS = (
     "navigation newsletter notice pagination popup promo related replies reply search share side sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget"
 ).split()
+# An inline element with one of these is no part of the sentence around it, so it is a block of its own.
+ADVERT_WORDS = "ad ads advert advertisement promo sponsor sponsored".split()
 _NAMED = [*(f"<{tag}" for tag in CONTENT_TAGS + FURNITURE_TAGS + OTHER_TAGS), *CONTENT_WORDS, *FURNITURE_WORDS]
 _BITS = {name: 1 << place for place, name in enumerate(_NAMED)}
+_ADVERT_BITS = sum(_BITS[word] for word in ADVERT_WORDS)
+_TELLING_BITS = sum(_BITS[word] for word in CONTENT_WORDS + FURNITURE_WORDS)
 _HASHED_BITS = 16
 PATH_BITS = len(_NAMED) + _HASHED_BITS
 
@@ -48,13 +53,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
+_MAY_TELL = re.compile(r"hidden|none|(?:class|id|role)\s*+=", re.IGNORECASE)
 # Numeric references with more digits than any character has, which Python would refuse to convert.
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Block(NamedTuple):
-    """``path`` has a bit for each name above the text and ``leaf`` for those of its own element."""
+    """``path`` has a bit for each name above all of the text and ``leaf`` for those of its own element."""
 
     text: str
     path: int
@@ -65,12 +70,15 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """``block`` is the place among the open elements of the innermost that holds a block, which may be this one."""
+
     tag: str
     path: int
     leaf: int
     number: int
     parent: int
     unseen: bool
+    block: int
 
 
 def path_bits(tags: Sequence[str], words: Sequence[str] = ()) -> int:
@@ -88,9 +96,9 @@ class BlockReader:
 
     def read(self, page: str) -> list[Block]:
         self._blocks: list[Block] = []
-        self._open, self._open_counts = [_Element("", 0, 0, 0, 0, False)], {}
+        self._open, self._open_counts = [_Element("", 0, 0, 0, 0, False, 0)], {}
         self._parts: list[str] = []
-        self._linked, self._in_link, self._elements = 0, False, 0
+        self._path, self._linked, self._in_link, self._elements = -1, 0, False, 0
         pieces = _MARKUP.split(page)
         self._text(pieces[0])
         for closing, tag, attributes, text in zip(pieces[2::5], pieces[3::5], pieces[4::5], pieces[5::5]):
@@ -104,6 +112,8 @@ class BlockReader:
         if text and not self._open[-1].unseen:
             self._parts.append(html.unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
             self._linked += len(text) * self._in_link
+            if not text.isspace():
+                self._path &= self._open[-1].path
 
     def _tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":
@@ -115,34 +125,42 @@ class BlockReader:
         elif closing:
             self._close(tag)
         elif tag in _VOID_TAGS:
-            self._text(" " * (tag not in INLINE_TAGS))
-        elif tag not in INLINE_TAGS or self._hides(tag, attributes):
+            self._text(" " * (tag not in ("img", "wbr")))
+        elif tag in _ALWAYS_FOLLOWED or self._is_followed(tag, attributes):
             self._start(tag, attributes)
 
-    def _hides(self, tag: str, attributes: str) -> bool:
-        """An inline element is followed only if it is hidden, or if its end tag could be taken for a hidden one's."""
-        return bool(self._open_counts.get(tag) or _MAY_HIDE.search(attributes) and self._describe(tag, attributes)[1])
+    def _is_followed(self, tag: str, attributes: str) -> bool:
+        """Whether an inline element is hidden, has a telling name, or has an end tag that could be such a one's."""
+        if "-" in tag or _MAY_TELL.search(attributes):
+            bits, unseen = self._describe(tag, attributes)
+            if unseen or bits & _TELLING_BITS:
+                return True
+        return bool(self._open_counts.get(tag))
 
     def _start(self, tag: str, attributes: str) -> None:
         bits, unseen = self._describe(tag, attributes)
-        if tag not in _WITHIN_BLOCKS:
+        if tag in _BLOCK_TAGS:
             self._end_block()
-            if self._open[-1].tag in INLINE_TAGS:
+            if self._open[-1].tag not in _ALWAYS_FOLLOWED:
                 self._close("p")
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._close(self._open[-1].tag)
-        if not (tag in _WITHIN_BLOCKS and attributes.endswith("/")):
-            above = self._open[-1]
-            self._elements += 1
-            path, unseen = above.path | bits, above.unseen or unseen
-            self._open.append(_Element(tag, path, bits, self._elements, above.number, unseen))
-            self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
+        elif attributes.endswith("/"):
+            return
+        above, block = self._open[-1], self._open[-1].block
+        if tag in _BLOCK_TAGS or bits & _ADVERT_BITS and not unseen:
+            self._end_block()
+            block = len(self._open)
+        self._elements += 1
+        path, unseen = above.path | bits, above.unseen or unseen
+        self._open.append(_Element(tag, path, bits, self._elements, above.number, unseen, block))
+        self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
     def _close(self, tag: str) -> None:
-        if tag not in _WITHIN_BLOCKS and not self._open_counts.get(tag):
+        if tag in _BLOCK_TAGS and not self._open_counts.get(tag):
             self._end_block()
         while self._open_counts.get(tag):
-            if self._open[-1].tag not in _WITHIN_BLOCKS:
+            if self._open[-1].block == len(self._open) - 1:
                 self._end_block()
             closed = self._open.pop().tag
             self._open_counts[closed] -= 1
@@ -155,18 +173,18 @@ class BlockReader:
 
     def _flush(self) -> None:
         if self._parts:
-            raw, element = "".join(self._parts), self._open[-1]
+            raw, element = "".join(self._parts), self._open[self._open[-1].block]
             if text := " ".join(raw.split()):
-                link_share = min(1.0, self._linked / len(raw))
-                depth = len(self._open)
-                self._blocks.append(Block(text, element.path, element.leaf, depth, element.parent, link_share))
+                leaf, link_share = element.leaf | self._path & ~element.path, min(1.0, self._linked / len(raw))
+                self._blocks.append(Block(text, self._path, leaf, element.block + 1, element.parent, link_share))
             self._parts = []
-        self._linked, self._in_link = 0, False
+        self._path, self._linked, self._in_link = -1, 0, False
 
 
 def _describe(tag: str, attributes: str) -> tuple[int, bool]:
     """The bits of an element's names, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = [values.get(name, "") for name in ("class", "id", "role")] + [tag] * ("-" in tag)
+    words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
     hidden = tag in _UNSEEN_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return path_bits([tag], [word.lower() for word in words]), hidden
+    return path_bits([tag] * (tag in _BLOCK_TAGS), words), hidden

@@ -63,7 +63,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of each web page."""
     pages = read(spark, data_dir, "pages")
-    text = extraction.main_text(F.col("html"), extraction.fit(pages))
+    text = extraction.main_text(F.col("html"), extraction.fit(pages, drawn_by="page_id"))
     extracted = spread(pages).select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

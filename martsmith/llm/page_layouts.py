@@ -7,7 +7,7 @@ arrangements, with telling names, unknown names or none, so that the labeller al
 import html
 import random
 
-from martsmith.llm.html_blocks import CONTENT_WORDS, FURNITURE_WORDS
+from martsmith.llm.html_blocks import ADVERT_WORDS, CONTENT_WORDS, FURNITURE_WORDS
 
 _NEUTRAL_WORDS = "box col container grid inner item layout page row wrap wrapper".split()
 _THREAD_WORDS = "comments discussion replies".split()
@@ -70,6 +70,8 @@ class LayoutMaker:
             elif kind < 0.27 and self.named:
                 body += self._furniture(1)
             body += self._block(paragraph, *pick([(1, 20), (15, 300), (15, 300)]), kept=True)
+            if self.named and self.random.random() < 0.06:
+                body += self._wrap(html.escape(self._prose(1, 60)), pick(["span", "ins", "a"]), ADVERT_WORDS)
         if not self.named:
             return self._wrap(title + body, pick(["div", "section", "td"]), [])
         if self.random.random() < 0.2:

@@ -36,6 +36,7 @@ def labeller(spark) -> BiLstm:
         ("<p>a<span hidden>no</p>b<p>c<b hidden>no<p>d<i hidden/>e", ["a", "b", "c", "de"]),
         ("<p>a <video><source src='x'><p>no</video>b<picture><img></picture>c <ruby>d</ruby>e", ["a bc de"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>un<x-tip>known</x-tip> <i class='search'>a</i>b<ins class='ad'>buy</ins>c", ["unknown ab", "buy", "c"]),
         ("", []),
     ],
 )
@@ -83,6 +84,40 @@ def test_the_article_is_found_in_templates_that_the_sample_lacks(labeller, page)
     assert extraction.main_texts([page], labeller) == [" ".join(STORY)]
 
 
+@pytest.mark.parametrize("element", ["ins class='ad advert'", "span class='sponsored'", "site-footer"])
+def test_inline_adverts_at_the_end_of_an_article_go(labeller, element):
+    adverts = (f"<{element}>{prose(seed, 3 + 2 * seed)}</{element.split()[0]}>" for seed in range(20))
+    pages = [f"<nav>{LINKS}</nav><article>{ARTICLE}</p>{advert}</article>" for advert in adverts]
+    assert set(extraction.main_texts(pages, labeller)) == {" ".join(STORY)}
+
+
+def test_padding_the_pages_with_a_large_script_does_not_change_the_model(spark):
+    pages = jobs.read(spark, sample_data("sf0.001"), "pages")
+    padded = pages.withColumn("html", F.concat(F.lit(f"<script>{'x' * 150_000}</script>"), "html"))
+    first, second = (extraction.fit(rows, "page_id", layouts=20, steps=5).parameters for rows in (pages, padded))
+    assert all(map(np.array_equal, first, second))
+
+
+def test_the_forward_pass_equals_one_step_at_a_time():
+    def states(gates: np.ndarray, embedded: np.ndarray) -> list[np.ndarray]:
+        found, cell = [np.zeros(2)], np.zeros(2)
+        for vector in embedded:
+            *raw, candidate = np.split(np.concatenate([vector, found[-1], [1]]) @ gates, 4)
+            forget, remember, show = 1 / (1 + np.exp(-np.array(raw)))
+            cell = forget * cell + remember * np.tanh(candidate)
+            found.append(show * np.tanh(cell))
+        return found[1:]
+
+    random = np.random.default_rng(0)
+    model, inputs, expected = BiLstm.untrained(3, 4, 2, random), random.standard_normal((8, 3)), []
+    dense, forwards, backwards, output = model.parameters
+    for page in np.split(inputs, [2, 7]):
+        embedded = np.maximum(page @ dense[:-1] + dense[-1], 0)
+        both = zip(embedded, states(forwards, embedded), states(backwards, embedded[::-1])[::-1])
+        expected += [np.concatenate([*parts, [1]]) @ output[:, 0] for parts in both]
+    assert model.logits(inputs, np.array([0, 2, 7, 8])) == pytest.approx(expected)
+
+
 def test_held_out_layouts_are_labelled(labeller):
     maker = LayoutMaker(prose(0, 5000, "bb").split(), seed=99)
     pages, articles = zip(*(maker.page() for _ in range(200)))
