@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from martsmith.llm.frames import draw, keyed_rows, row_key
 from martsmith.operators.ordered import OrderedGroups, TotalBefore
 from martsmith.operators.skew import lookup
-from martsmith.storage.scratch import materialize
+from martsmith.storage.scratch import materialize, materialize_counted
 
 Weights = Sequence[float] | Mapping[str | None, float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # Exact decimals make the prefix sums, and so the sample, the same in whichever order tasks add them up.
-_COPIES = "decimal(18,12)"
+_COPIES, _SUMMED_COPIES, _ROWS = "decimal(18,12)", "decimal(24,12)", "decimal(12,0)"
 
 
 def plan_mix(
@@ -30,30 +30,51 @@ def plan_mix(
     offset each is taken once per whole number that it spans. So a document is taken its expected number of times
     rounded up or down, and a source misses its target by less than its longest document.
 
-    Null and empty texts have size 0, null is a source like any other, and equal sizes are ordered by a hash. Rows that
-    agree in ``doc_id``, ``source`` and ``text`` all count towards the sizes and share one draw.
+    Null and empty texts have size 0, null is a source like any other, and equal sizes are ordered by a hash. Repeated
+    rows stand side by side in the line and are drawn like any others.
     """
+    lined_up = _lined_up(documents, weights, share, max_epochs, seed)
+    rows = lined_up.withColumn("twins_before", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    return rows.select("key", "doc_id", "of.source", "size", "source_size", "target", _copies().alias("copies"))
+
+
+def mix(
+    documents: DataFrame, weights: Weights, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
+) -> DataFrame:
+    """Each row, with all its columns, as often as ``plan_mix`` takes it. An empty table stays empty."""
+    places = _lined_up(documents, weights, share, max_epochs, seed).where("floor(start + together) > floor(start)")
+    places, repeated = materialize_counted(places.select("key", "rows", "start", "expected"), "rows > 1")
+    keyed = keyed_rows(documents, _key())
+    rows = keyed.join(places.where("rows = 1"), "key").withColumn("twins_before", F.lit(0))
+    if repeated:
+        order = F.struct(F.xxhash64(F.col("row").cast("string")), F.monotonically_increasing_id())
+        twins = materialize(lookup(keyed, places.where("rows > 1"), ["key"], "inner").withColumn("order", order))
+        twins = OrderedGroups.of(twins, ["key"], ["order"]).add(twins_before=TotalBefore("1L")).rows()
+        rows = rows.unionByName(twins.drop("order"))
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")
+
+
+def _lined_up(documents: DataFrame, weights: Weights, share: float, max_epochs: float, seed: int) -> DataFrame:
+    """One row per different document, with how many ``rows`` it has and the ``start`` of their stretch of the line."""
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = documents.select(_key().alias("key"), "doc_id", F.struct("source").alias("of"), size.alias("size"))
     units = materialize(sized.groupBy("key", "doc_id", "of", "size").agg(F.count("*").alias("rows")))
     sources = materialize(_targets(units, weights, share, max_epochs))
 
     # All sources stand in one line that is cut into even slices, so a large source is shared among many tasks.
-    units = lookup(units, sources, ["of"], "inner").withColumn("place", draw("key", F.lit(seed)))
-    lined_up = OrderedGroups.of(units, [], ["of", "size", "place", "key"]).add(before=TotalBefore("expected")).rows()
+    units = lookup(units, sources, ["of"], "inner").withColumns({
+        "place": draw("key", F.lit(seed)),
+        "together": (F.col("rows").cast(_ROWS) * F.col("expected")).cast(_SUMMED_COPIES),
+    })
+    lined_up = OrderedGroups.of(units, [], ["of", "size", "place", "key"]).add(before=TotalBefore("together")).rows()
     start = F.col("before") - F.col("before_source") + draw("of", F.lit(seed)).cast(_COPIES)
-    copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("long")
-    planned = lined_up.select("*", copies.alias("copies"), F.explode(F.sequence(F.lit(1), "rows")))
-    return planned.select("key", "doc_id", "of.source", "size", "source_size", "target", "copies")
+    return lined_up.withColumn("start", start.cast(_SUMMED_COPIES))
 
 
-def mix(
-    documents: DataFrame, weights: Weights, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
-) -> DataFrame:
-    """Each row, with all its columns, as often as ``plan_mix`` takes it. An empty table stays empty."""
-    taken = plan_mix(documents, weights, share, max_epochs, seed).where("copies > 0").select("key", "copies").distinct()
-    rows = keyed_rows(documents, _key()).join(materialize(taken), "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+def _copies() -> Column:
+    """How many whole numbers lie in a row's own part of the line."""
+    start = F.col("start") + F.col("twins_before").cast(_ROWS) * F.col("expected")
+    return (F.floor(start + F.col("expected")) - F.floor(start)).cast("long")
 
 
 def _key() -> Column:
@@ -63,7 +84,7 @@ def _key() -> Column:
 def _targets(units: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
     """One row per source. The windows run over these totals, not over documents."""
     sources = units.groupBy(F.col("of.source").alias("source")).agg(
-        F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.count("*").cast("decimal(14,0)").alias("units")
+        F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.sum("rows").cast(_ROWS).alias("rows")
     )
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
@@ -85,6 +106,6 @@ def _targets(units: DataFrame, weights: Weights, share: float, max_epochs: float
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
     targets = levels.withColumn("target", target).withColumn("expected", expected)
     earlier = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.col("units") * F.col("expected")).over(earlier).cast("decimal(28,12)"), F.lit(0))
+    before = F.coalesce(F.sum(F.col("rows") * F.col("expected")).over(earlier).cast(_SUMMED_COPIES), F.lit(0))
     source = F.struct("source").alias("of")
     return targets.select(source, "source_size", "target", "expected", before.alias("before_source"))

@@ -1,10 +1,14 @@
+import itertools
 import math
 import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from martsmith.llm import mixing
+from martsmith.llm.frames import draw
+from martsmith.storage import scratch
 from tests.llm.corpora import documents, with_clashing_columns
 from tests.support import LARGE_DATA_SETTINGS, rows_of, settings
 
@@ -58,11 +62,39 @@ def test_the_mix_repeats_whole_rows_and_unnamed_sources_get_nothing(spark):
     assert mixed.columns == rows.columns and rows_of(mixed.select("doc_id", "text")) == {(None, "a b"): 4}
 
 
+def test_a_very_long_text_is_counted_in_full(spark):
+    assert rows_of(mixing.plan_mix(documents(spark, ["w " * 10**6]), (1,)).select("size", "copies")) == {(10**6, 1): 1}
+
+
 def test_tables_without_rows_or_words(spark):
     assert mixing.mix(documents(spark, []), (1,)).collect() == []
     assert rows_of(mixing.plan_mix(documents(spark, [None, ""]), (1,)).select("target", "copies")) == {(0.0, 0): 2}
 
 
-def test_no_python_runs_on_the_executors(corpus, capsys):
+def test_copies_equal_a_plain_prefix_sum(corpus):
+    plan = mixing.plan_mix(corpus, (5, 2, 1))
+    offset, place = draw(F.struct("source"), F.lit(0)), draw("key", F.lit(0))
+    lined_up = plan.withColumn("offset", offset).orderBy("source", "size", place).collect()
+    for _, rows in itertools.groupby(lined_up, key=lambda row: row.source):
+        for number, row in enumerate(rows):
+            start, end = (row.offset + passed * row.target / row.source_size for passed in (number, number + 1))
+            assert row.copies == math.floor(end) - math.floor(start)
+
+
+def test_a_source_of_equal_rows_keeps_the_bound(spark):
+    rows = documents(spark, ["w " * 10] * 2000, doc_id=[1] * 2000, source=["a", "b"] * 1000)
+    planned = dict(mixing.plan_mix(rows, (5, 2)).groupBy("source").sum("copies").collect())
+    assert abs(planned["a"] - 2000 * 5 / 7) < 1 and abs(planned["b"] - 2000 * 2 / 7) < 1
+    assert dict(mixing.mix(rows, (5, 2)).groupBy("source").count().collect()) == planned
+
+
+def test_no_python_runs_on_the_executors_in_any_job(corpus, capsys, monkeypatch):
+    def explained(rows):
+        rows.explain()
+        return write(rows)
+
+    write = scratch._written
+    monkeypatch.setattr(scratch, "_written", explained)
     mixing.mix(corpus, (5, 2, 1)).explain()
-    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 4 and not re.search("Python|Arrow|Pandas", plans)
