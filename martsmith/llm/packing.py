@@ -48,10 +48,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ranked = OrderedGroups.of(rows, [], ["length", "tie"]).add(rank=TotalBefore("1L")).rows()
     # The plan has at most three runs of sequences per length, each with at most one row per length.
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < first_rank + count")
+    # Copies of a piece have adjacent ranks, so ranks are dealt out over a run's sequences instead of filling each.
     return placed.selectExpr(
         "row.*",
-        "first_sequence + (rank - first_rank) DIV each AS sequence_id",
-        "offset + (rank - first_rank) % each * length AS offset",
+        "first_sequence + (rank - first_rank) % (count DIV each) AS sequence_id",
+        "offset + (rank - first_rank) DIV (count DIV each) * length AS offset",
     )
 
 

@@ -138,3 +138,8 @@ def test_repeated_rows_clashing_names_empty_tables_and_bad_lengths(spark):
     assert jobs.packing_manifest(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="no length"):
         packing.pack(frame(spark, "length int", [(9,), (None,), (1,)]), 8)
+
+
+def test_copies_of_a_piece_go_to_different_sequences(spark):
+    pieces = spark.range(120).selectExpr("id DIV 3 AS doc_id", "10 AS length")
+    assert set(rows_of(packing.pack(pieces, 100).select("doc_id", "sequence_id")).values()) == {1}
