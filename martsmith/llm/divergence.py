@@ -79,7 +79,7 @@ def verdict(text: Column, languages: list[Reference], rules: Rules = Rules()) ->
 
     A text is kept if it passes the base rules and is within both limits of any one language, so its own label plays
     no part. Null and empty texts have no words and fail the base rules. Without references only those rules apply,
-    and the distances are null. Of equally near languages the first by name is reported.
+    and the distances are null. Of equally near languages the first by name is reported. Repeated rows fare alike.
     """
     return per_text(lambda texts: _verdicts(texts, languages, rules), _VERDICT)(whole_text(text))
 

@@ -65,7 +65,10 @@ def fit_statistics(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | N
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
-    """From 0 to 1 for a whole text, higher if it is likelier to be good. Null and wordless texts score 0."""
+    """From 0 to 1 for a whole text, higher if it is likelier to be good. Null and wordless texts score 0.
+
+    Repeated rows get the same score.
+    """
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
         statistics = text_statistics(texts)

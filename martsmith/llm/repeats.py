@@ -69,7 +69,8 @@ def cut_repeats(documents: DataFrame, min_length: int = 50, **limits: int) -> Da
     """``(doc_id, n_bytes, spans, kept)`` for each row, where ``kept`` is the bytes outside the repeated spans.
 
     Strings are judged on the input and never cross documents, and a repeat within one document stays. A null text is
-    empty. Rows with the same ``doc_id`` take nothing from each other, and a null ``doc_id`` comes after all others.
+    empty. Rows with the same ``doc_id`` take nothing from each other, and a null ``doc_id`` comes after all others. An
+    empty table gives no rows.
     """
     rows = _with_spans(documents.select("doc_id", "text"), min_length, limits)
     text = whole_text("row.text").cast("binary")

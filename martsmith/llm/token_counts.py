@@ -27,8 +27,9 @@ _MAX_STATES = 400_000
 def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     """The number of tokens that the ``tokenizers`` library gives a whole text, with none added and none cut off.
 
-    A special string inside a text is one token, as by that library's default. Null, empty and blank texts have 0. The
-    file is read where the job is submitted and shipped to the executors.
+    A special string inside a text is one token, as by that library's default. Null, empty and blank texts have 0, and
+    repeated rows get the same count. An empty table gives no rows. The file is read where the job is submitted and
+    shipped to the executors.
     """
     transducer = once_per_worker(spark, Transducer, Path(tokenizer_file).read_text(encoding="utf-8"))
 

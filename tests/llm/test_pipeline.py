@@ -1,10 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from martsmith.storage.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashing_columns
-from tests.support import arrow_table
+from tests.support import arrow_table, sample_data
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -39,3 +40,24 @@ def test_a_table_without_rows_or_values_passes_through(spark, tmp_path, rows):
     pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and {"doc_id", "piece", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stage(name: str, expression: str) -> tuple:
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.selectExpr(f"{expression} AS doc_id")
+
+        return name, apply
+
+    def run(last_expression: str, data_dir: str = str(tmp_path)) -> int:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id + 1"), stage("last", last_expression)])
+        return corpus_pipeline.run(spark, data_dir, f"{tmp_path}/work").first().doc_id
+
+    started = []
+    pq.write_table(arrow_table(DOCUMENTS, [(1,)]), tmp_path / "documents.parquet")
+    with pytest.raises(PySparkException):
+        run("if(doc_id = 2, raise_error('lost'), 0)")
+    assert run("10 * doc_id") == run("0") == 20 and started == ["first", "last", "last"]
+    with pytest.raises(ValueError, match="other documents"):
+        run("0", sample_data("sf0.001"))

@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -28,7 +31,8 @@ def test_held_out_labels_are_predicted(spark):
 
 @pytest.mark.parametrize("trusted", [0, 1, 30])
 def test_odd_texts_get_a_score_whatever_was_learned(spark, trusted):
-    rows = with_clashing_columns(documents(spark, [*(prose(seed, 80) for seed in range(40)), *ODD_TEXTS]))
+    texts = [*(prose(seed, 80) for seed in range(40)), *ODD_TEXTS, prose(0, 100_000)]
+    rows = with_clashing_columns(documents(spark, texts))
     model = quality.fit(rows, rows.where(f"doc_id < {trusted}"))
     scored = rows.where("doc_id >= 40").select("doc_id", quality.quality_score(F.col("text"), model).alias("found"))
     scores = [row.found for row in scored.orderBy("doc_id").collect()]
@@ -63,3 +67,46 @@ def test_without_references_only_the_base_rules_apply(spark):
     assert divergence.references(documents(spark, [])) == divergence.references(documents(spark, [None, "short"])) == []
     found = documents(spark, [prose(1, 50).upper()]).select(divergence.verdict(F.col("text"), [])).first()[0]
     assert found.kept and found.character_distance is None
+
+
+def test_no_small_step_lowers_the_non_negative_risk_of_the_fitted_weights():
+    random, prior = np.random.default_rng(2), 0.6
+    trusted = random.standard_normal((400, 1))
+    unlabelled = random.standard_normal((900, 1)) + 2.5 * (random.random((900, 1)) > prior)
+    model = quality.fit_statistics(trusted, unlabelled, prior)
+
+    def risk(weights: np.ndarray) -> float:
+        moved = quality.QualityModel(prior, model.centre, model.scale, weights)
+        on_trusted, on_unlabelled = (sum(moved.scores(rows)) / len(rows) for rows in (trusted, unlabelled))
+        return prior * (1 - on_trusted) + max(0, on_unlabelled - prior * on_trusted)
+
+    nearby = model.weights + 0.1 * random.standard_normal((50, len(model.weights)))
+    assert risk(model.weights) < min(map(risk, nearby)) + 0.003 and risk(model.weights) < 0.5 * risk(0 * model.weights)
+
+
+def test_word_distances_equal_the_textbook_formula_and_decide_the_verdict(spark):
+    def shares(texts: list[str]) -> dict:
+        words = " ".join(texts).replace(".", "").split()
+        counts = Counter(word if word in reference.common_words else "" for word in words)
+        return {word: count / len(words) for word, count in counts.items()}
+
+    def distance(p: dict, q: dict) -> float:
+        middle = {word: (p.get(word, 0) + q.get(word, 0)) / 2 for word in p | q}
+        return math.sqrt(sum(side[word] * math.log2(side[word] / middle[word]) for side in (p, q) for word in side) / 2)
+
+    corpus = [prose(seed, 300) for seed in range(30)]
+    (reference,) = divergence.references(documents(spark, corpus))
+    texts = [prose(99, 3000), " ".join(word for word in prose(98, 3000).split() if len(word) > 3)]
+    verdicts = documents(spark, texts).orderBy("doc_id").select(divergence.verdict(F.col("text"), [reference]))
+    found = [row[0] for row in verdicts.collect()]
+    assert [row.word_distance for row in found] == pytest.approx([distance(shares([t]), shares(corpus)) for t in texts])
+    assert [row.kept for row in found] == [True, False]
+
+
+def test_held_out_labels_change_no_prediction(spark, tmp_path):
+    data_dir = sample_data("sf0.001")
+    for table, column, other in [("documents", "lang", F.lit("zz")), ("labels", "quality", 1 - F.col("quality"))]:
+        changed = F.when(jobs.held_out(), other).otherwise(F.col(column))
+        jobs.read(spark, data_dir, table).withColumn(column, changed).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (jobs.document_languages, jobs.quality_scores):
+        assert_same(job(spark, str(tmp_path)), job(spark, data_dir).toArrow())
