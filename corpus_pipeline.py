@@ -5,12 +5,17 @@ executor never costs more than part of one stage. All stages but the last return
 whatever their names. Texts count in full at any length, and a table without rows passes through every stage.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import jobs, language, mixing, near_duplicates, repeats
+from martsmith.storage import files
 from martsmith.storage.scratch import new_folder, own_scratch
 
+_FINISHED = "_finished.json"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or of ambiguous language, and fill in ``lang`` where it is null.
@@ -39,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share. Copies keep their ``doc_id``.
 
-    Null is a source of its own, null and empty texts weigh nothing, and repeated rows are each taken equally often.
+    Null is a source of its own, null and empty texts weigh nothing, and repeated rows are drawn like any others.
     """
     return mixing.mix(docs, jobs.SOURCE_WEIGHTS)
 
@@ -62,11 +67,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder. Each one's result stays in ``<work_dir>/<stage>``."""
+    """Apply all stages to the ``documents`` table of a folder. Each one's result stays in ``<work_dir>/<stage>``.
+
+    Run again with the same ``work_dir``, it skips the stages that finished. A stage that stopped while it was writing
+    starts over in ``<stage>-2``, and so on.
+    """
     work_dir = work_dir or new_folder(spark, "corpus")
     docs = jobs.read(spark, sf_dir)
     for name, stage in STAGES:
-        with own_scratch():
-            stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
-        docs = spark.read.parquet(f"{work_dir}/{name}")
+        folder = _finished_or_free(spark, f"{work_dir}/{name}")
+        if not files.exists(spark, folder):
+            with own_scratch():
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            files.write_record(spark, f"{folder}/{_FINISHED}", {"input": sf_dir})
+        elif files.read_record(spark, f"{folder}/{_FINISHED}") != {"input": sf_dir}:
+            raise ValueError(f"{folder} was made from other documents than those in {sf_dir}")
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def _finished_or_free(spark: SparkSession, folder: str) -> str:
+    attempts = itertools.chain([folder], (f"{folder}-{number}" for number in itertools.count(2)))
+    return next(at for at in attempts if files.exists(spark, f"{at}/{_FINISHED}") or not files.exists(spark, at))
