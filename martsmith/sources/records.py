@@ -4,6 +4,7 @@ A reader that starts in the middle of a file cannot tell whether it is inside qu
 gives each such file to a single task. Here the file is still read in blocks. Only a line with an odd number of quotes
 opens or closes a field, so each block is summed up by how many such lines it has and where the first and last lie. A
 prefix scan over those summaries then tells every block whether it begins inside a record, and where that record began.
+Only the blocks that hold parts of such records are shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -27,24 +28,27 @@ def whole_records(lines: DataFrame, quote: str, escape: str, max_record_bytes: i
     flips = (count_quotes("line_text", escape, quote) % 2).alias("flips")
     # Storing the lines pins the blocks, whose bounds could differ between two scans of the files.
     lines = materialize(lines.select("file_name", "line_no.*", "line_text", flips))
-    continued = _continued_blocks(lines, max_record_bytes)
+    blocks, any_span = _blocks_with_parts(lines, max_record_bytes)
+    if any_span:
+        single = lines.join(blocks, ["file_name", "block"], "left_anti").drop("flips")
+        lines = single.unionByName(_joined_up(lines.join(blocks, ["file_name", "block"])))
+    text = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text) AS line_text")
+    return lines.select("file_name", F.struct("block", "place").alias("line_no"), text)
 
-    # The lines that end a record move to the block in which it began, after which every block holds whole records.
-    home = F.expr("if(began_in IS NULL OR place > first_flip, block, began_in)")
-    homed = lines.join(continued, ["file_name", "block"], "left").withColumn("home", home)
+
+def _joined_up(lines: DataFrame) -> DataFrame:
+    """The lines that end a record move to the block in which it began, after which every block holds whole records."""
+    homed = lines.withColumn("home", F.expr("if(began_in IS NULL OR place > first_flip, block, began_in)"))
     in_order = Window.partitionBy("file_name", "home").orderBy("block", "place")
-    in_order = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = homed.withColumn("starts", 1 - (F.sum("flips").over(in_order) - F.col("flips")) % 2)
-    records = starts.withColumn("record", F.sum("starts").over(in_order)).groupBy("file_name", "home", "record")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = homed.withColumn("starts", 1 - (F.sum("flips").over(so_far) - F.col("flips")) % 2)
+    records = starts.withColumn("record", F.sum("starts").over(so_far)).groupBy("file_name", "home", "record")
     parts = F.sort_array(F.collect_list(F.struct("block", "place", "line_text")))["line_text"]
-    text = F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "")
-    return records.agg(text.alias("line_text")).selectExpr(
-        "file_name", "struct(home AS block, record AS place) AS line_no", "line_text"
-    )
+    return records.agg(F.array_join(parts, "\n")).toDF("file_name", "block", "place", "line_text")
 
 
-def _continued_blocks(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """``(file_name, block, first_flip, began_in)`` for the blocks that begin inside quotes."""
+def _blocks_with_parts(lines: DataFrame, max_record_bytes: int) -> tuple[DataFrame, int]:
+    """``(file_name, block, first_flip, began_in)`` for the blocks in which a record spans lines, and their number."""
     blocks = lines.groupBy("file_name", "block").agg(
         F.sum("flips").alias("flips"),
         F.expr("min(if(flips = 1, place, NULL)) AS first_flip"),
@@ -59,7 +63,7 @@ def _continued_blocks(lines: DataFrame, max_record_bytes: int) -> DataFrame:
         "ends_open": (F.sum("flips").over(in_order) % 2 == 1) & F.lead("block").over(in_order).isNull(),
     })
     unclosed = f"ends_open OR flips = 0 AND bytes_so_far - opened.bytes_so_far > {max_record_bytes}"
-    scanned, any_unclosed = materialize_counted(scanned, unclosed)
-    if any_unclosed:
-        raise UnclosedQuoteError(f"{scanned.where(unclosed).first().file_name} has a quoted field that does not end")
-    return scanned.dropna(subset="opened").selectExpr("file_name", "block", "first_flip", "opened.block AS began_in")
+    scanned, count = materialize_counted(scanned.where("flips > 0 OR opened IS NOT NULL"))
+    if count and (damaged := scanned.where(unclosed).first()):
+        raise UnclosedQuoteError(f"{damaged.file_name} has a quoted field that does not end")
+    return scanned.selectExpr("file_name", "block", "first_flip", "opened.block AS began_in"), count

@@ -88,3 +88,10 @@ def test_a_quote_that_stays_open_too_long_names_its_file(spark, tmp_path, ending
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         with pytest.raises(UnclosedQuoteError, match="cut.csv"):
             source.read(spark)
+
+
+def test_files_that_could_span_lines_but_do_not_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "plain.csv").write_bytes(b'id|note\r\n1|"a ""b"""\r\n')
+    source = DelimitedSource(location=str(tmp_path), multiline=True)
+    source.lines(spark).explain()
+    assert "Exchange" not in capsys.readouterr().out and rows_of(source.read(spark)) == {("1", 'a "b"'): 1}
