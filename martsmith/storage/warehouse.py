@@ -8,7 +8,7 @@ import contextlib
 import hashlib
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -241,7 +241,7 @@ class ConnectorWarehouse(Warehouse):
     """A bulk-loading Spark connector, by format name.
 
     Spark offers no transactions over connectors, so here alone each table is replaced as soon as it is prepared, and
-    surviving a failed load is up to the connector.
+    surviving a failed load is up to the connector. For a database, prefer ``JdbcWarehouse`` with a ``load_format``.
     """
 
     format: str
@@ -279,9 +279,13 @@ class JdbcWarehouse(Warehouse):
     ``rename`` is the database's statement for renaming ``{table}`` to ``{name}`` within its schema, and ``quote`` its
     mark around column names. The swap is atomic where a transaction covers such statements. In MySQL it does not, and
     readers can find a table missing or not yet swapped for a moment.
+
+    The side tables are filled over JDBC, or by the bulk connector that ``load_format`` names, with ``load_options``.
     """
 
     url: str
+    load_format: str = "jdbc"
+    load_options: Mapping[str, str] = field(default_factory=dict)
     rename: str = "ALTER TABLE {table} RENAME TO {name}"
     quote: str = '"'
     readers: int = 8
@@ -290,8 +294,9 @@ class JdbcWarehouse(Warehouse):
     def prepare(self, table: str, rows: DataFrame) -> Load:
         spark, ready = rows.sparkSession, self._for_writers(rows)
         load = Load(table, f"{table}_LOAD_{uuid.uuid4().hex[:8].upper()}")
+        options = {**self.connector_options(), **self.load_options, "url": self.url, "dbtable": load.place}
         with self._discarded_on_failure(spark, [load]):
-            ready.write.jdbc(self.url, load.place, properties=self.connector_options())
+            ready.write.save(format=self.load_format, **options)
             self._check_count(spark, load.place, ready.count())
         return load
 
