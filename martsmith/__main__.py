@@ -27,6 +27,7 @@ from martsmith.storage.history import FeedHistory
 from martsmith.storage.snapshots import EmptyDeliveryError, MissingSnapshotError, StagingArea
 from martsmith.storage.tables import StoredTable
 from martsmith.storage.upkeep import Upkeep, maintain
+from martsmith.storage.warehouse import CatalogWarehouse, ParquetWarehouse
 
 _EXPECTED_PROBLEMS = (
     ConfigError, DamagedExportError, EmptyDeliveryError, FailedCheckError, MissingSnapshotError, UnclosedQuoteError
@@ -81,6 +82,19 @@ def _preview(options: argparse.Namespace) -> None:
         first_rows(rows, options.rows).show(options.rows, truncate=False)
 
 
+def _release(options: argparse.Namespace) -> None:
+    """Show the published release, after naming its tables in the catalog or going back to an earlier one."""
+    warehouse, spark = _config(options).warehouse, _session()
+    if not isinstance(warehouse, ParquetWarehouse):
+        raise ConfigError("Only catalog and parquet warehouses keep their releases")
+    if options.roll_back is not None:
+        warehouse.roll_back(spark, options.roll_back)
+    elif isinstance(warehouse, CatalogWarehouse):
+        warehouse.register(spark)
+    release = warehouse.open(spark)
+    print(f"Release {release.number}", *(f"{table:32} {load.place}" for table, load in release.loads.items()), sep="\n")
+
+
 def _colocate(options: argparse.Namespace) -> None:
     """Store the fact and its dimension in shared buckets, or append the staged sales to them."""
     config, on = _config(options), options.date or date.max
@@ -203,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = configured("refresh", _refresh, "stage only these feeds and leave the run open")
     refreshing.add_argument("--start-over", action="store_true", help="abandon a run that did not finish")
     configured("preview", _preview, "feeds or targets to show").add_argument("--rows", type=int, default=5)
+    configured("release", _release).add_argument("--roll-back", type=int, metavar="NUMBER")
     colocating = configured("colocate", _colocate)
     colocating.add_argument("--append", type=int, metavar="BATCH", help="append once under this rising number")
     colocating.add_argument("--where", default="true", help="a SQL condition on the fact rows to take")

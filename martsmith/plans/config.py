@@ -35,15 +35,31 @@ class ConfigError(ValueError):
     """The configuration is incomplete or contradicts itself."""
 
 
+@dataclass(frozen=True, kw_only=True)
+class JsonColumn:
+    """The column with each document's JSON ``text``, and the one with its unique ``key``."""
+
+    key: str
+    text: str
+
+
 @dataclass(frozen=True, kw_only=True)
 class Feed:
-    """A source, with the nested fields to ``promote`` and the columns to ``drop`` before it is staged."""
+    """A source, with the nested fields to ``promote`` and the columns to ``drop`` before it is staged.
+
+    With ``child_tables``, its documents are taken apart, and a target can read the array ``tags`` as ``<feed>__tags``.
+    """
 
     source: Source
     promote: Mapping[str, str] = field(default_factory=dict)
     drop: Sequence[str] = ()
     keep_history: bool = False
     allow_empty: bool = False
+    child_tables: JsonColumn | None = None
+
+    def __post_init__(self) -> None:
+        if self.child_tables and self.keep_history:
+            raise ValueError("child tables keep no history")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -169,10 +185,16 @@ class Config:
             _require_defined("the colocation", [self.colocation.fact], self.targets)
             looked_up = [entry.dimension for entry in self.targets[self.colocation.fact].lookups]
             _require_defined("the colocation as a look-up of its fact", [self.colocation.dimension], looked_up)
+        child_prefixes = tuple(f"{name}__" for name, feed in self.feeds.items() if feed.child_tables)
+        if any(name.startswith(child_prefixes) for name in self.feeds):
+            raise ConfigError(f"Names that begin with {' or '.join(child_prefixes)} are taken by child tables")
+        if any(f"{name}__" in child_prefixes for name in self.erasure):
+            raise ConfigError("An erasure rule would not reach the child tables of its feed")
         keyed = {name for name, target in self.targets.items() if target.key}
         for name in self.load:
             target = self.targets[name]
-            _require_defined(f"the sources of {name}", target.sources, self.feeds)
+            sources = [source for source in target.sources if not source.startswith(child_prefixes)]
+            _require_defined(f"the sources of {name}", sources, self.feeds)
             _require_defined(f"the look-ups of {name}", {entry.dimension for entry in target.lookups}, keyed)
         if self.load and self.warehouse is None:
             raise ConfigError("There are targets to load but no warehouse")
@@ -220,7 +242,8 @@ def parse_config(settings: Mapping[str, Any], **variables: str) -> Config:
 
 def _feed(name: str, spec: dict) -> Feed:
     source = _of_kind(f"the source of feed {name}", _SOURCE_KINDS, spec.get("source", {}))
-    return _built(f"feed {name}", Feed, spec | {"source": source})
+    column = _built(f"the child tables of {name}", JsonColumn, spec["child_tables"]) if "child_tables" in spec else None
+    return _built(f"feed {name}", Feed, spec | {"source": source, "child_tables": column})
 
 
 def _target(name: str, spec: dict) -> Target:

@@ -10,8 +10,9 @@ from martsmith.concurrency import run_together
 from martsmith.operators.reshape import promote, today, union_all
 from martsmith.plans.config import Config, Feed
 from martsmith.plans.suppression import without_erased
+from martsmith.storage.child_tables import ChildTables
 from martsmith.storage.scratch import own_scratch
-from martsmith.storage.snapshots import StagingArea
+from martsmith.storage.snapshots import EmptyDeliveryError, StagingArea
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +24,15 @@ def feed_rows(spark: SparkSession, feed: Feed) -> DataFrame:
 
 @own_scratch()
 def stage_feed(spark: SparkSession, config: Config, name: str, load_date: date) -> None:
-    feed = config.feeds[name]
+    feed, staging = config.feeds[name], StagingArea(spark, config.staging_root)
     rows = without_erased(feed_rows(spark, feed), config, name)
-    StagingArea(spark, config.staging_root).write(
-        name, rows, load_date, keep_history=feed.keep_history, allow_empty=feed.allow_empty
-    )
+    if not feed.child_tables:
+        staging.write(name, rows, load_date, keep_history=feed.keep_history, allow_empty=feed.allow_empty)
+    elif feed.allow_empty or not rows.isEmpty():
+        column, quarantine = feed.child_tables, StagingArea(spark, f"{config.staging_root}/_quarantine")
+        ChildTables(staging, name).write_lines(rows, column.key, column.text, load_date, quarantine)
+    else:
+        raise EmptyDeliveryError(f"Feed {name} delivered no rows for {load_date}; its tables stay as they are")
     log.info("Staged %s for %s", name, load_date)
 
 

@@ -72,9 +72,8 @@ def stage_all_fields(lines: DataFrame, work_dir: str, load_date: date) -> DataFr
 def stage_with_child_tables(lines: DataFrame, work_dir: str, load_date: date) -> ChildTables:
     """Stage the well-formed lines as a parent table and a child table for each array; quarantine the rest."""
     staging, quarantine = (StagingArea(lines.sparkSession, f"{work_dir}/{area}") for area in ("staging", "quarantine"))
-    parsed, tables = with_parsed_object(lines, "doc", "parsed"), ChildTables(staging, FEED)
-    quarantine.write(FEED, parsed.where("parsed IS NULL").drop("parsed"), load_date, allow_empty=True)
-    tables.write(parsed.where("parsed IS NOT NULL"), "line_id", "doc", load_date)
+    tables = ChildTables(staging, FEED)
+    tables.write_lines(lines, "line_id", "doc", load_date, quarantine)
     return tables
 
 

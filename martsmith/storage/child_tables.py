@@ -22,6 +22,7 @@ from martsmith.operators import json_nodes
 from martsmith.operators.discovery import free_name
 from martsmith.operators.json_nodes import ANY_POSITION
 from martsmith.operators.reshape import LOAD_DATE_COLUMN
+from martsmith.sources.documents import with_parsed_object
 from martsmith.storage.scratch import materialize, own_scratch
 from martsmith.storage.snapshots import MissingSnapshotError, StagingArea
 
@@ -47,11 +48,20 @@ class Member(NamedTuple):
 
 @dataclass(frozen=True)
 class ChildTables:
-    """The tables of the collection ``feed``. Their layout is staged beside them, as ``<feed>__layout``."""
+    """The tables of the collection ``feed``. Their layout is staged beside them, as ``<feed>__layout``.
+
+    All feeds whose names begin with ``<feed>__`` belong to the collection.
+    """
 
     staging: StagingArea
     feed: str
 
+    def write_lines(self, lines: DataFrame, key: str, text: str, load_date: date, quarantine: StagingArea) -> None:
+        """Stage the lines that are exactly one JSON object, and put the others into ``quarantine`` as they are."""
+        parsed = with_parsed_object(lines, text, "_parsed")
+        quarantine.write(self.feed, parsed.where("_parsed IS NULL").drop("_parsed"), load_date, allow_empty=True)
+        self.write(parsed.where("_parsed IS NOT NULL"), key, text, load_date)
+
     @own_scratch()
     def write(self, documents: DataFrame, key: str, text: str, load_date: date, max_members: int = 5000) -> None:
         """Stage well-formed JSON objects with unique keys. The layout is found from all of them, which are parsed once.
@@ -75,8 +85,10 @@ class ChildTables:
         listed = F.from_json(F.lit(json.dumps([member._asdict() for member in members])), _LAYOUT)
         layout = self.staging.spark.range(1, numPartitions=1).select(F.inline(listed))
         # While the tables are of different loads, an empty layout keeps anyone from rebuilding documents from them.
-        if self.staging.load_dates(self._layout_feed):
-            self.staging.write(self._layout_feed, layout.limit(0), load_date, allow_empty=True)
+        # Child tables whose arrays no longer occur are emptied too, so that no target reads their old rows.
+        outdated = set(self.staging.feeds(f"{self.feed}__")) - {member.feed for member in members}
+        for name in sorted(outdated, key=lambda name: name != self._layout_feed):
+            self.staging.write(name, self.staging.read(name).limit(0), load_date, allow_empty=True)
         run_together(self.staging.spark, (partial(write_table, *table) for table in _by_table(members).items()))
         self.staging.write(self._layout_feed, layout, load_date)
 

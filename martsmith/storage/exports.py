@@ -86,7 +86,8 @@ class DelimitedExport:
     @own_scratch()
     def deliver(self, rows: DataFrame) -> None:
         """Write the files, measure them, and publish their manifest if they hold each row exactly once."""
-        spark, delivery = rows.sparkSession, {"folder": f"delivery-{uuid.uuid4().hex}", "columns": rows.columns}
+        spark = rows.sparkSession
+        delivery = {"folder": f"delivery-{uuid.uuid4().hex}", "columns": rows.columns, "delimiter": self.delimiter}
         if self.amount_column not in (None, *rows.columns):
             raise ValueError(f"The export has no column {self.amount_column}")
         exported = write_files(rows, self._path(delivery, "data"), self.delimiter, self.max_file_bytes)
@@ -95,7 +96,7 @@ class DelimitedExport:
         if (found := tuple(sums.first())) != exported:
             raise DamagedExportError(f"The files' records and checksum are {found} instead of {exported}")
         deliveries = self._deliveries(spark)
-        deliveries.write(deliveries.last_number() + 1, delivery | {"delimiter": self.delimiter, "rows": exported[0]})
+        deliveries.write(deliveries.last_number() + 1, delivery | {"rows": exported[0]})
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         """For each file of the newest delivery, its records, bytes, amount and the sum of its records' CRC-32."""
@@ -121,7 +122,8 @@ class DelimitedExport:
     def _measured(self, spark: SparkSession, delivery: dict) -> DataFrame:
         amount = F.lit(None)
         if self.amount_column:
-            amount = F.get(split_fields("record_text", self.delimiter), delivery["columns"].index(self.amount_column))
+            fields = split_fields("record_text", delivery["delimiter"])
+            amount = F.get(fields, delivery["columns"].index(self.amount_column))
         records = self._records(spark, delivery).withColumn("amount", amount.try_cast("decimal(22,2)"))
         sizes = spark.read.format("binaryFile").load(self._path(delivery, "data"))
         sizes = sizes.selectExpr("substring_index(path, '/', -1) AS file_name", "length")
@@ -134,7 +136,7 @@ class DelimitedExport:
 
     def _records(self, spark: SparkSession, delivery: dict) -> DataFrame:
         lines = DelimitedSource(location=self._path(delivery, "data"), multiline=True).lines(spark)
-        records = lines.where(F.col("line_text") != self.delimiter.join(delivery["columns"]))
+        records = lines.where(F.col("line_text") != delivery["delimiter"].join(delivery["columns"]))
         return records.selectExpr("substring_index(file_name, '/', -1) AS file_name", "line_text AS record_text")
 
     def _manifest(self, spark: SparkSession, delivery: dict) -> DataFrame:

@@ -138,6 +138,11 @@ class StagingArea:
         aside = (f"{area}/{name}" for area in areas for name in files.list_names(self.spark, area))
         return [folder for folder in aside if folder not in in_use]
 
+    def feeds(self, prefix: str) -> list[str]:
+        """The feeds whose names begin so and that have a finished snapshot."""
+        names = files.list_names(self.spark, self.root)
+        return [name for name in names if name.startswith(prefix) and self.load_dates(name)]
+
     def load_dates(self, feed: str) -> list[date]:
         """The dates of the feed's finished snapshots, oldest first."""
         copied = (day for stopped in self._stopped_rewrites(feed) for day in stopped.file_counts)

@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from martsmith.operators.json_nodes import leaves
+from martsmith.plans.config import parse_config
+from martsmith.plans.load import read_target
+from martsmith.plans.refresh import refresh
 from martsmith.staging.documents import FEED, document_child_tables, stage_with_child_tables
 from martsmith.storage.child_tables import ChildTables
 from martsmith.storage.snapshots import StagingArea
@@ -22,6 +25,7 @@ DOCUMENTS = [
     r' { "" : {"": [""]}, "a/b": 1, "a~1b": "1", "*": [{"~*": [{}]}], "`x.${y}\\": "\"[{é😀\n\\" } ',
     '{"document": 12345678901234567890123456789012345678901234567890, "position": "true", "layout": [null, "null"]}',
     '{"tags": [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, {"value": "[]"}, ["deep"]], "ins_dt": "{}"}',
+    '{"deep":' * 40 + "[[[1]]]" + "}" * 40,
     "{}",
     "{}",
 ]
@@ -87,7 +91,22 @@ def test_a_reload_replaces_the_layout_and_ids_as_names_are_refused(spark, tmp_pa
     tables = ChildTables(StagingArea(spark, str(tmp_path)), "DOCS")
     tables.write(frame(spark, "address_export", [(1, '{"a": [1]}')]), "line_id", "doc", DAY)
     tables.write(frame(spark, "address_export", []), "line_id", "doc", DAY)
-    assert tables.documents().collect() == []
+    assert tables.documents().collect() == tables.staging.read("DOCS__a").collect() == []
     by_id = frame(spark, "address_export", [(n, f'{{"id{n}": 1}}') for n in range(20)])
     with pytest.raises(ValueError, match="over 10 different members"):
         tables.write(by_id, "line_id", "doc", DAY, max_members=10)
+
+
+def test_a_configured_target_reads_a_child_table(spark, tmp_path):
+    frame(spark, "address_export", [(1, DOCUMENTS[0]), (2, "cut off")]).write.parquet(f"{tmp_path}/export")
+    source = {"kind": "connector", "location": f"{tmp_path}/export"}
+    config = parse_config({
+        "staging_root": f"{tmp_path}/staging",
+        "warehouse": {"kind": "parquet", "root": f"{tmp_path}/warehouse"},
+        "feeds": {"DOCS": {"source": source, "child_tables": {"key": "line_id", "text": "doc"}}},
+        "targets": {"T": {"table": "T", "sources": ["DOCS__tags"], "query": "SELECT position, value FROM DOCS__tags"}},
+        "stage": ["DOCS"],
+        "load": ["T"],
+    })
+    refresh(spark, config, DAY)
+    assert rows_of(read_target(spark, config, "T")) == {(0, "a"): 1, (1, "b"): 1}

@@ -36,7 +36,7 @@ def test_surplus_and_missing_options_are_named(spark, tmp_path):
         main(["stream", "TransactionFact", str(tmp_path), str(tmp_path)])
 
 
-def test_the_configuration_in_the_readme_runs(spark, tmp_path):
+def test_the_configuration_in_the_readme_runs(spark, tmp_path, capsys):
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     example = readme.split("```toml")[1].split("```")[0]
     (tmp_path / "mart.toml").write_text(example.replace("s3a:/", str(tmp_path)))
@@ -45,6 +45,8 @@ def test_the_configuration_in_the_readme_runs(spark, tmp_path):
         (tmp_path / "inbox" / name).parent.mkdir(parents=True)
         (tmp_path / "inbox" / name).write_text(text)
     main(["refresh", "-c", f"{tmp_path}/mart.toml"])
+    main(["release", "-c", f"{tmp_path}/mart.toml", "--roll-back", "1"])
+    assert "Release 2\nMART.RESIDENTS" in capsys.readouterr().out
     residents = read_target(spark, load_config(tmp_path / "mart.toml"), "RESIDENTS")
     assert rows_of(residents.drop("resident_key")) == {("a", 40, "X"): 1}
 
