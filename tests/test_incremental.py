@@ -14,6 +14,7 @@ from martsmith.quality.values import registration_validation
 from martsmith.storage import files
 from martsmith.storage.snapshots import StagingArea
 from martsmith.storage.tables import StoredTable
+from martsmith.storage.warehouse import ParquetWarehouse
 from tests.support import assert_same, frame, rows_of, run_sql, write_tables
 
 # Newest files first, with one range delivered twice.
@@ -83,21 +84,25 @@ def test_a_retired_member_that_returns_gets_its_key_back(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def updated_tables(spark, folder: str) -> list:
+    return [StoredTable(spark, f"{folder}/regis_dim").read(), dimension.fact_table(spark, f"{folder}/txn_fact").read()]
+
+
+def published_tables(spark, folder: str) -> list:
+    release = ParquetWarehouse(root=f"{folder}/warehouse").open(spark)
+    return [release.read("DATAMART.REGIS_DIM"), release.read("DATAMART.RTL_TXN_FCT")]
+
+
 @pytest.mark.parametrize(
-    ("job", "fact_path", "partitions", "dimension_path"),
-    [
-        (dimension.late_member_rekey, "txn_fact", ["registered"], "regis_dim"),
-        (retail_txn_fact, "warehouse/DATAMART/RTL_TXN_FCT", [], "warehouse/DATAMART/REGIS_DIM"),
-    ],
+    ("job", "tables"), [(dimension.late_member_rekey, updated_tables), (retail_txn_fact, published_tables)]
 )
-def test_every_stored_fact_has_its_consumers_lowest_key(
-    spark, odd_data, tmp_path, job, fact_path, partitions, dimension_path
-):
+def test_every_stored_fact_has_its_consumers_lowest_key(spark, odd_data, tmp_path, job, tables):
     job(spark, odd_data, str(tmp_path))
-    members = StoredTable(spark, f"{tmp_path}/{dimension_path}").read().select("regis_key", "cnsm_id").collect()
+    stored_dimension, stored_fact = tables(spark, str(tmp_path))
+    members = stored_dimension.select("regis_key", "cnsm_id").collect()
     assert len(dict(members)) == len(members)
     lowest = {member: key for key, member in sorted(members, reverse=True)}
-    facts = StoredTable(spark, f"{tmp_path}/{fact_path}", partitions).read().select("cust_id", "regis_key").collect()
+    facts = stored_fact.select("cust_id", "regis_key").collect()
     assert len(facts) >= read_table(spark, odd_data, "transaction_sync").count()
     assert all(key == lowest.get(consumer, -1) for consumer, key in facts)
 
