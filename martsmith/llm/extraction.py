@@ -5,6 +5,7 @@ light of the whole page (after Leonhardt, Anand and Khosla, 2020).
 """
 
 import itertools
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def fit(
     lesson = per_text(lessons, "vectors binary, labels array<boolean>, prose string")(whole_text("html"))
     sampled = sample_of(pages, max_pages, F.col(drawn_by), lesson).to_pylist()
     examples = [
-        (np.frombuffer(page["vectors"], np.float32).reshape(len(page["labels"]), -1), page["labels"])
+        (np.frombuffer(zlib.decompress(page["vectors"]), np.float32).reshape(len(page["labels"]), -1), page["labels"])
         for page in sampled
         if any(page["labels"])
     ]
@@ -122,13 +123,14 @@ def _marked_as_content(block: Block) -> bool:
 
 
 def _lesson(blocks: list[Block], max_blocks: int) -> tuple[bytes, list[bool], str]:
-    """The vectors and labels of some of a page's blocks, and some of its words."""
+    """The vectors, which are mostly zeros and so compressed, and labels of some of a page's blocks, and some words."""
     if not blocks:
         return b"", [], ""
     chosen = np.unique(np.linspace(0, len(blocks) - 1, max_blocks).round().astype(int))
     words = (word for block in blocks for word in block.text.split())
     labels = [_marked_as_content(blocks[place]) for place in chosen]
-    return block_vectors([blocks])[0][chosen].tobytes(), labels, " ".join(itertools.islice(words, 20 * max_blocks))
+    vectors = zlib.compress(block_vectors([blocks])[0][chosen].tobytes())
+    return vectors, labels, " ".join(itertools.islice(words, 20 * max_blocks))
 
 
 def _train(examples: list[tuple[np.ndarray, list[bool]]], steps: int) -> BiLstm:
