@@ -59,9 +59,9 @@ def test_classes_equal_brute_force_also_when_clusters_are_cut_into_blocks(spark,
 
 def test_a_family_that_is_most_of_the_corpus_is_still_one_class(spark):
     story = prose(1, 400)
-    texts = [story, *(edited(story, seed, 3) for seed in range(300)), prose(2, 30_000)]
+    texts = [story, *(edited(story, seed, 3) for seed in range(1000)), prose(2, 30_000)]
     found = near_duplicates.duplicate_classes(documents(spark, texts), block_rows=50)
-    assert rows_of(found.select("class_id")) == {(0,): 301, (301,): 1}
+    assert rows_of(found.select("class_id")) == {(0,): 1001, (1001,): 1}
 
 
 def two_families(members: int) -> list[str]:
