@@ -10,9 +10,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from martsmith.definitions import definition, expand
-from martsmith.feeds import read_table
+from martsmith.feeds import WALK_IN_CONSUMER, read_table
 from martsmith.incremental.dimension import build_dimension
 from martsmith.storage import files
 from martsmith.storage.snapshots import StagingArea
@@ -206,3 +207,14 @@ def test_account_descriptions_accumulate(spark, odd_data, tmp_path, run_shuffled
         SELECT account_number, min(posted_on) FILTER (description = 'Movies')
         FROM account_activity GROUP BY 1"""
     assert rows_of(job.result().select("account_number", "first_movie_on")) == rows_of(run_sql(odd_data, first_movies))
+
+
+def test_a_shared_accounts_registrations_meet_its_addresses_in_every_partition(spark, tmp_path):
+    job = RegistrationDimension(spark, str(tmp_path), state_partitions=4)
+    kiosk = [{"regis_cnsm_id": WALK_IN_CONSUMER, "regis_id": str(number)} for number in range(400)]
+    homes = [{"consumer_id": WALK_IN_CONSUMER, "address": {"city": city}} for city in "AB"]
+    for table, rows in zip(job.reads, (kiosk, homes)):
+        frame(spark, table, rows).write.parquet(f"{job.folder}/{table}")
+    job.catch_up(*job.landed_in(job.folder))
+    rows_per_task = rows_of(job.result().select(F.input_file_name()))
+    assert rows_per_task.total() == 800 and max(rows_per_task.values()) < 320
