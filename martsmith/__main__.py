@@ -25,6 +25,7 @@ from martsmith.sources.records import UnclosedQuoteError
 from martsmith.storage.exports import DamagedExportError
 from martsmith.storage.history import FeedHistory
 from martsmith.storage.snapshots import EmptyDeliveryError, MissingSnapshotError, StagingArea
+from martsmith.storage.suppression import SuppressionList
 from martsmith.storage.tables import StoredTable
 from martsmith.storage.upkeep import Upkeep, maintain
 from martsmith.storage.warehouse import CatalogWarehouse, ParquetWarehouse
@@ -162,8 +163,11 @@ def _stream(options: argparse.Namespace) -> None:
     """Keep a stream's tables current from the files that land in a folder."""
     kind, spark = stream_jobs()[options.name], _session()
     dimension = StoredTable(spark, options.dimension) if options.dimension else None
-    job = _call(kind, spark, options.work_dir, dimension=dimension)
+    suppressed = SuppressionList.of(spark, options.erasures_of) if options.erasures_of else None
+    job = _call(kind, spark, options.work_dir, dimension=dimension, suppressed=suppressed)
     job.start(*job.landed_in(options.landing_dir), every=options.every).awaitTermination()
+    for folder in job.stale_folders() if suppressed else ():
+        print(folder)
 
 
 def _session() -> SparkSession:
@@ -241,6 +245,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("work_dir", help="holds the stream's tables and saved progress")
     stream.add_argument("--every", help="such as '5 minutes'; by default the stream stops once it has caught up")
     stream.add_argument("--dimension", help="the stored registration dimension, for TransactionFact")
+    stream.add_argument(
+        "--erasures-of", metavar="STAGING_ROOT",
+        help="keep the consumers erased from this staging area out, and print the folders for a retention job",
+    )
     return parser
 
 

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from martsmith.feeds import LOAD_DATE, read_table
 from martsmith.mart.members import MEMBER_COLUMNS, registration_members
-from martsmith.operators.keys import lowest_keys, with_dimension_key, with_next_keys
+from martsmith.operators.keys import UNKNOWN_KEY, lowest_keys, with_dimension_key, with_next_keys
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import lacking_keys, lookup
 from martsmith.storage.scratch import new_folder, own_scratch
+from martsmith.storage.suppression import ErasureRule
 from martsmith.storage.tables import StoredTable
 
+# An erased consumer's members vanish, and their sales stay as those of nobody.
+ERASE_MEMBERS = ErasureRule(column="cnsm_id")
+ERASE_BUYERS = ErasureRule(column="cust_id", keep_rows=True, resets={"registered": False, "regis_key": UNKNOWN_KEY})
+
 _NO_DATE = "CAST(NULL AS date)"
 
 

@@ -5,7 +5,7 @@ comes last, and what it has to change is derived from a stored list of the keys
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -15,22 +15,42 @@ from pyspark.sql import functions as F
 from martsmith.concurrency import run_together
 from martsmith.feeds import CUTOVER_DATE, read_table
 from martsmith.functions.casts import iso_date, money
-from martsmith.incremental.dimension import with_new_keys
+from martsmith.incremental.dimension import ERASE_BUYERS, ERASE_MEMBERS, with_new_keys
 from martsmith.mart.members import registration_members
 from martsmith.operators.keys import UNKNOWN_KEY, lowest_keys, with_dimension_key
 from martsmith.operators.reshape import tagged, union_all
 from martsmith.operators.skew import lookup
 from martsmith.storage.scratch import materialize, new_folder, own_scratch
+from martsmith.storage.suppression import SuppressionList, open_table
 from martsmith.storage.tables import StoredTable
 
+# The fact comes first, so that a stopped erasure leaves no sale with the key of a member that is gone.
+_ERASURE = {
+    "RTL_TXN_FCT": replace(ERASE_BUYERS, resets={**ERASE_BUYERS.resets, "old_key": UNKNOWN_KEY}),
+    "REGIS_DIM": ERASE_MEMBERS,
+    "CHILD_DIM": ERASE_MEMBERS,
+    "keys_in_use": ERASE_MEMBERS,
+}
+
 
 @dataclass(frozen=True)
 class IncrementalMart:
+    """The tables under ``root``. Given the list of ``suppressed`` consumers, every refresh applies it."""
+
     spark: SparkSession
     root: str
+    suppressed: SuppressionList | None = None
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}")
+        return open_table(self.spark, f"{self.root}/{name}", self.suppressed, _ERASURE.get(name))
+
+    def erase(self) -> list[str]:
+        """Take newly listed consumers out without waiting for a refresh, and name the tables that held any."""
+        return [name for name in _ERASURE if self.suppressed and self.table(name).erase()]
+
+    def stale_folders(self) -> list[str]:
+        """Replaced files that may still hold erased consumers, for a retention job to delete between refreshes."""
+        return [folder for name in _ERASURE for folder in self.table(name).unused_folders()]
 
     @own_scratch()
     def refresh(self, batch: int, registrations: DataFrame, addresses: DataFrame, new_sales: DataFrame) -> None:
@@ -40,6 +60,7 @@ class IncrementalMart:
         stored sales, only those of consumers whose lowest key changed are written again. Each sale notes the
         ``old_key`` that its consumer had before the batch that wrote it.
         """
+        self.erase()
         dimensions = [
             (self.table("REGIS_DIM"), registration_members(registrations, addresses), "regis_key"),
             (self.table("CHILD_DIM"), children(registrations), "child_key"),

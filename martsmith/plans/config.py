@@ -12,6 +12,7 @@ from typing import Any
 
 from martsmith.sources import ConnectorSource, DelimitedSource, ExportedDatabaseSource, JdbcSource, Source
 from martsmith.storage.exports import DelimitedExport
+from martsmith.storage.suppression import ErasureRule
 from martsmith.storage.upkeep import Upkeep
 from martsmith.storage.warehouse import CatalogWarehouse, ConnectorWarehouse, JdbcWarehouse, ParquetWarehouse, Warehouse
 
@@ -144,14 +145,6 @@ class Colocation:
             raise ValueError("there must be at least one bucket")
 
 
-@dataclass(frozen=True, kw_only=True)
-class ErasureRule:
-    """The rows whose ``column`` names an erased consumer vanish, or with ``keep_rows`` only lose that id."""
-
-    column: str
-    keep_rows: bool = False
-
-
 @dataclass(frozen=True, kw_only=True)
 class Config:
     """``stage`` and ``load`` list the feeds and targets that a run covers; an empty list means no work.

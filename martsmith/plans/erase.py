@@ -8,14 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.concurrency import run_together
-from martsmith.operators.reshape import LOAD_DATE_COLUMN
 from martsmith.plans.colocate import colocated_tables
 from martsmith.plans.config import Config, ConfigError
 from martsmith.plans.load import read_target
-from martsmith.plans.suppression import erased_rows, suppress, without_erased
+from martsmith.plans.suppression import erased_rows, without_erased
 from martsmith.storage.scratch import own_scratch
 from martsmith.storage.snapshots import StagingArea
-from martsmith.storage.upkeep import file_census
+from martsmith.storage.suppression import SuppressionList
 from martsmith.storage.warehouse import ConnectorWarehouse, Draft
 
 log = logging.getLogger(__name__)
@@ -41,10 +40,11 @@ def erase(spark: SparkSession, config: Config, consumer_ids: DataFrame) -> Erasu
     targets = [name for name in config.erasure if name in config.targets]
     if targets and (config.warehouse is None or isinstance(config.warehouse, ConnectorWarehouse)):
         raise ConfigError("This warehouse cannot rewrite a table from itself; erase from the feeds and load it again")
-    suppress(config, consumer_ids)
-    staging = StagingArea(spark, config.staging_root)
+    suppressed, staging = SuppressionList.of(spark, config.staging_root), StagingArea(spark, config.staging_root)
+    suppressed.add(consumer_ids)
+    remove = partial(suppressed.now().remove_from_feed, staging)
     feeds = [name for name in config.erasure if name in config.feeds]
-    rewritten = run_together(spark, (partial(_erase_from_feed, staging, config, feed) for feed in feeds))
+    rewritten = run_together(spark, (partial(remove, feed, config.erasure[feed]) for feed in feeds))
     stale, tables = [folder for feed in feeds for folder in staging.unused_folders(feed)], []
     if targets:
         with config.warehouse.drafting(spark) as draft:
@@ -56,19 +56,6 @@ def erase(spark: SparkSession, config: Config, consumer_ids: DataFrame) -> Erasu
     return ErasureOutcome({feed: days for feed, days in zip(feeds, rewritten) if days}, tables, stale)
 
 
-def _erase_from_feed(staging: StagingArea, config: Config, feed: str) -> list[date]:
-    staging.recover(feed)
-    affected = []
-    for group in staging.by_schema(feed, staging.load_dates(feed)):
-        if config.erasure[feed].column.lower() in map(str.lower, group.rows.columns):
-            days = erased_rows(group.rows, config, feed).select(LOAD_DATE_COLUMN).distinct()
-            affected += [day for (day,) in days.collect()]
-    for group in staging.by_schema(feed, affected):
-        as_many_files = dict(file_census(group.rows).select(LOAD_DATE_COLUMN, "file_count").collect())
-        staging.rewrite(feed, without_erased(group.rows, config, feed), as_many_files)
-    return sorted(affected)
-
-
 def _erase_from_target(spark: SparkSession, config: Config, name: str, draft: Draft) -> None:
     table = config.targets[name].table
     if config.warehouse.has_table(spark, table):

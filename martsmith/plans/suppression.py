@@ -1,36 +1,17 @@
-"""The list of erased consumers, which every staging run, mart load and export applies.
+"""Applying the list of erased consumers to every staging run, mart load and export."""
 
-The list holds digests of the ids and not the ids. Anyone who can guess an id can still test it against them, so the
-list needs the same protection as staging itself, where it lies.
-"""
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martsmith.functions.text import ascii_upper, quoted
 from martsmith.operators.keys import UNKNOWN_KEY
-from martsmith.operators.skew import lookup
 from martsmith.plans.config import Config
-from martsmith.storage.tables import StoredTable
-
-_DIGEST = "_id_digest"
-
-
-def suppression_list(spark: SparkSession, config: Config) -> StoredTable:
-    return StoredTable(spark, f"{config.staging_root}/_suppressed")
-
-
-def suppress(config: Config, consumer_ids: DataFrame) -> None:
-    """Add the ids in a frame's only column to the list. Null and blank ids name nobody."""
-    listed = suppression_list(consumer_ids.sparkSession, config)
-    digests = consumer_ids.select(_digest(consumer_ids.columns[0])).dropna().distinct()
-    listed.append(digests.join(listed.read(), _DIGEST, "left_anti") if listed.exists() else digests)
+from martsmith.storage.suppression import ErasureRule, SuppressionList
 
 
 def erased_rows(rows: DataFrame, config: Config, name: str) -> DataFrame:
     """The rows of the feed or target ``name`` that belong to a listed consumer."""
-    listed = suppression_list(rows.sparkSession, config).read()
-    return lookup(rows.select("*", _digest(config.erasure[name].column)), listed, [_DIGEST], "left_semi").drop(_DIGEST)
+    return SuppressionList.of(rows.sparkSession, config.staging_root).now().among(rows, config.erasure[name].column)
 
 
 def without_erased(rows: DataFrame, config: Config, name: str) -> DataFrame:
@@ -38,27 +19,13 @@ def without_erased(rows: DataFrame, config: Config, name: str) -> DataFrame:
 
     A listed consumer's rows vanish, or with ``keep_rows`` lose their id and every key that was looked up by it.
     """
-    listed = suppression_list(rows.sparkSession, config)
-    if name not in config.erasure or not listed.exists():
-        return rows
-    rule = config.erasure[name]
-    marked = lookup(rows.select("*", _digest(rule.column)), listed.read().withColumn("_erased", F.lit(True)), [_DIGEST])
-    if not rule.keep_rows:
-        return marked.where("_erased IS NULL").select(*map(quoted, rows.columns))
-    blanks = {rule.column: None}
-    for entry in config.targets[name].lookups if name in config.targets else ():
-        if entry.column == rule.column:
-            blanks |= {entry.flag: False, config.targets[entry.dimension].key.column: UNKNOWN_KEY}
-    blanks = {column.lower(): F.lit(blank) for column, blank in blanks.items()}
-
-    def blanked(column: str) -> Column:
-        value = F.col(quoted(column))
-        return F.when(F.col("_erased"), blanks.get(column.lower(), value)).otherwise(value).alias(column)
-
-    return marked.select(*map(blanked, rows.columns))
+    erased = SuppressionList.of(rows.sparkSession, config.staging_root).now() if name in config.erasure else None
+    return erased.removed_from(rows, _rule(config, name)) if erased else rows
 
 
-def _digest(column: str) -> Column:
-    """Ids match whatever their ASCII case, and whatever spaces or no-break spaces surround them."""
-    plain = ascii_upper(F.btrim(F.col(quoted(column)).cast("string"), F.lit("  ")))
-    return F.unhex(F.sha2(F.nullif(plain, F.lit("")), 256)).alias(_DIGEST)
+def _rule(config: Config, name: str) -> ErasureRule:
+    rule, looked_up = config.erasure[name], {}
+    for entry in config.targets[name].lookups if name in config.targets else ():
+        if entry.column == rule.column:
+            looked_up |= {entry.flag: False, config.targets[entry.dimension].key.column: UNKNOWN_KEY}
+    return replace(rule, resets={**looked_up, **rule.resets})

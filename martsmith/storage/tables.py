@@ -33,7 +33,7 @@ _MAX_SEARCHED_SLOTS = 256
 
 
 @dataclass(frozen=True)
-class _Commit:
+class Commit:
     """``loads`` maps folder names, which sort by age, to their bytes. Those in ``merges`` also drop ``key`` values."""
 
     number: int = 0
@@ -91,7 +91,7 @@ class StoredTable:
         """Make ``rows`` the table's only rows, and their schema its schema."""
         latest = self._latest()
         if not self._holds(latest, batch):
-            self._load(_Commit(latest.number, batch=latest.batch), rows, batch, index, marks)
+            self._load(Commit(latest.number, batch=latest.batch), rows, batch, index, marks)
 
     def append(
         self, rows: DataFrame, batch: int | None = None, *, index: str | None = None, marks: Mapping | None = None
@@ -134,7 +134,7 @@ class StoredTable:
     @own_scratch()
     def _load(
         self,
-        commit: _Commit,
+        commit: Commit,
         rows: DataFrame,
         batch: int | None,
         index: str | None,
@@ -162,7 +162,7 @@ class StoredTable:
         self._commit(commit if batch is None else replace(commit, batch=batch))
 
     @own_scratch()
-    def _folded(self, commit: _Commit, newest: list[str]) -> _Commit:
+    def _folded(self, commit: Commit, newest: list[str]) -> Commit:
         """The same table with some of its newest loads written again as one."""
         older = {name: size for name, size in commit.loads.items() if name not in newest}
         merges, name = [name for name in commit.merges if name in newest], _load_name(commit, "a")
@@ -175,7 +175,7 @@ class StoredTable:
             kept.append(name)
         return replace(commit, loads=older | {name: size}, merges=kept)
 
-    def _resolved(self, commit: _Commit, keys: DataFrame | None = None) -> DataFrame:
+    def _resolved(self, commit: Commit, keys: DataFrame | None = None) -> DataFrame:
         """Each load's rows, less those whose key a later load dropped."""
         searched = _among_slots(keys, commit.index) if keys is not None and commit.index in keys.columns else None
 
@@ -194,7 +194,7 @@ class StoredTable:
             rows = rows.where(f"_dropped_by IS NULL OR _dropped_by <= {_LOAD}")
         return rows.select(*map(quoted, columns))
 
-    def _scan(self, commit: _Commit, area: str, loads: Sequence[str]) -> DataFrame:
+    def _scan(self, commit: Commit, area: str, loads: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         schema = StructType([column for column in schema if area == "data" or column.name in commit.key])
         reader = self.spark.read.schema(schema.add(_SLOT, "long")).option("basePath", f"{self.path}/{area}")
@@ -202,7 +202,7 @@ class StoredTable:
         # A load without any file does not reveal the column that its folder's name stands for.
         return rows if _LOAD in rows.columns else rows.withColumn(_LOAD, F.lit(None).cast("string"))
 
-    def _write(self, commit: _Commit, area: str, name: str, rows: DataFrame) -> int:
+    def _write(self, commit: Commit, area: str, name: str, rows: DataFrame) -> int:
         partitions, options = list(self.partition_by) if area == "data" else [], {}
         if commit.index in rows.columns:
             rows = rows.withColumn(_SLOT, _slot(rows, commit.index))
@@ -213,24 +213,24 @@ class StoredTable:
         rows.write.options(**options).parquet(self._folder(area, name), partitionBy=partitions or None)
         return files.size_of(self.spark, self._folder(area, name))
 
-    def _latest(self) -> _Commit:
+    def _latest(self) -> Commit:
         commits = self._commits()
-        return _Commit(**commits.read(commits.last_number()))
+        return Commit(**commits.read(commits.last_number()))
 
-    def _existing(self) -> _Commit:
+    def _existing(self) -> Commit:
         latest = self._latest()
         if latest.number == 0:
             raise LookupError(f"No table has been stored at {self.path}")
         return latest
 
-    def _holds(self, latest: _Commit, batch: int | None) -> bool:
+    def _holds(self, latest: Commit, batch: int | None) -> bool:
         if batch is None or latest.batch is None:
             return False
         if batch < latest.batch:
             raise ValueError(f"{self.path} is already at batch {latest.batch}, so batch {batch} is out of order")
         return batch == latest.batch
 
-    def _commit(self, commit: _Commit) -> None:
+    def _commit(self, commit: Commit) -> None:
         number = commit.number + 1
         self._commits().write(number, asdict(replace(commit, number=number)))
 
@@ -241,7 +241,7 @@ class StoredTable:
         return f"{self.path}/{area}/{_LOAD}={name}"
 
 
-def _load_name(commit: _Commit, step: str) -> str:
+def _load_name(commit: Commit, step: str) -> str:
     """Within one commit, older loads are folded in step ``a`` before its own rows are written in step ``b``."""
     return f"w{commit.number + 1:012d}{step}-{uuid.uuid4().hex}"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.feeds import WALK_IN_CONSUMER
-from martsmith.incremental.dimension import keyed_transactions, with_new_keys
+from martsmith.incremental.dimension import ERASE_BUYERS, ERASE_MEMBERS, keyed_transactions, with_new_keys
 from martsmith.mart import members
 from martsmith.operators.keys import lowest_keys
 from martsmith.storage import files
@@ -29,6 +29,7 @@ class RegistrationDimension(StatefulJob):
     """
 
     reads = ("registration_updates", "address_docs")
+    erasure = {"regis_dim": ERASE_MEMBERS}
 
     pieces: int = 4
     shared_accounts: Sequence[str] = (WALK_IN_CONSUMER,)
@@ -70,6 +71,7 @@ class TransactionFact(StreamJob):
     """
 
     reads = ("transaction_sync",)
+    erasure = {"member_keys": ERASE_MEMBERS, "txn_fact": ERASE_BUYERS}
 
     dimension: StoredTable
 

@@ -1,15 +1,17 @@
 """What all streaming jobs have in common: a landing folder, saved progress, and exactly-once table updates."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martsmith.concurrency import run_together
 from martsmith.feeds import SCHEMAS
 from martsmith.storage.scratch import own_scratch
+from martsmith.storage.suppression import ErasureRule, SuppressionList, open_table
 from martsmith.storage.tables import StoredTable
 
 
@@ -33,13 +35,18 @@ class StreamJob(ABC):
 
     After a stop, Spark delivers the unfinished batch again under the same number. Every table records the last
     batch that it took, so tables that already have it are skipped and the others catch up.
+
+    Given the list of ``suppressed`` consumers, the job keeps them out of the tables that have an ``erasure`` rule, and
+    takes out those who are listed later, also while it runs. Spark's state store and the landed files keep them.
     """
 
     reads: ClassVar[Sequence[str]]
     output_mode: ClassVar[str] = "append"
+    erasure: ClassVar[Mapping[str, ErasureRule]] = {}
 
     spark: SparkSession
     folder: str
+    suppressed: SuppressionList | None = field(default=None, kw_only=True)
 
     @property
     def session(self) -> SparkSession:
@@ -64,6 +71,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the given interval, such as ``"5 minutes"``, or without one until nothing is waiting."""
+        self.erase()
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
@@ -72,9 +80,19 @@ class StreamJob(ABC):
         """Process what has landed since the last run, and stop."""
         self.start(*streams).awaitTermination()
 
+    def erase(self) -> None:
+        """Take newly listed consumers out of the tables. A running job does this itself after every batch."""
+        if self.suppressed:
+            run_together(self.spark, [self.table(name).erase for name in self.erasure])
+
+    def stale_folders(self) -> list[str]:
+        """Replaced files that may still hold erased consumers, for a retention job to delete between runs."""
+        return [folder for name in self.erasure for folder in self.table(name).unused_folders()]
+
     def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+        return open_table(self.spark, f"{self.folder}/{name}", self.suppressed, self.erasure.get(name), partition_by)
 
     @own_scratch()
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         self.apply(rows, batch)
+        self.erase()

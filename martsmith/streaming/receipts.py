@@ -9,12 +9,16 @@ from martsmith.functions.measures import total
 from martsmith.operators.reshape import union_all
 from martsmith.operators.sizes import computed_once
 from martsmith.operators.skew import not_yet_in
+from martsmith.storage import files
+from martsmith.storage.scratch import own_scratch
 from martsmith.storage.snapshots import StagingArea
+from martsmith.storage.suppression import ErasureRule
 from martsmith.streaming.job import StreamJob
 from martsmith.streaming.state import StatefulJob, with_previous
 
 _FEED = "OL"
 _LINE = ["file_name", "line_no"]
+_ERASURE = ErasureRule(column="cust_id", keep_rows=True)
 
 
 class ReceiptStaging(StreamJob):
@@ -39,10 +43,27 @@ class ReceiptStaging(StreamJob):
         # A line that comes again has the same date, so only the batch's own dates are searched.
         days = [row.ins_dt for row in lines.select("ins_dt").distinct().collect()]
         lines = not_yet_in(lines, self.staging.rows_on(_FEED, days, lines.schema), _LINE)
+        if self.suppressed and (erased := self.suppressed.now()):
+            lines = erased.removed_from(lines, _ERASURE)
         # Ranges keep a date's lines together in few files, yet split a date that is too large for one task.
         writers = self.spark.sparkContext.defaultParallelism
         self.staging.append(_FEED, lines.repartitionByRange(writers, "ins_dt", *_LINE), days)
 
+    @own_scratch()
+    def erase(self) -> None:
+        """The lines of newly listed consumers lose their id. Only the delivery dates that hold one are rewritten."""
+        erased = self.suppressed.now() if self.suppressed else None
+        applied = files.RecordLog(self.spark, f"{self.folder}/erasures")
+        version, last = erased.version if erased else None, applied.last_number()
+        # A run without the list is recorded too, so that the next run with it searches what that one staged.
+        if applied.read(last).get("version") != version:
+            if erased:
+                erased.remove_from_feed(self.staging, _FEED, _ERASURE)
+            applied.write(last + 1, {"version": version})
+
+    def stale_folders(self) -> list[str]:
+        return self.staging.unused_folders(_FEED)
+
     def result(self) -> DataFrame:
         schema = self.prepare(self.spark.createDataFrame([], SCHEMAS["receipt_deltas"])).schema
         return self.staging.rows_on(_FEED, self.staging.load_dates(_FEED), schema)

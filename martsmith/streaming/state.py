@@ -56,7 +56,7 @@ class StatefulJob(StreamJob):
     @own_scratch()
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         """Computing the rows advances the state, so it must happen once and in full, even for a replayed batch."""
-        self.apply(materialize(rows), batch)
+        super()._run_batch(materialize(rows), batch)
 
 
 def with_previous(greatest: DataFrame, key: str, value: str) -> DataFrame:

@@ -9,6 +9,7 @@ from martsmith.concurrency import run_together
 from martsmith.feeds import LATE_AFTER_HOURS
 from martsmith.functions.measures import total
 from martsmith.operators.reshape import union_all
+from martsmith.storage.suppression import ErasureRule
 from martsmith.streaming.job import StreamJob
 from martsmith.streaming.state import StatefulJob
 
@@ -23,6 +24,7 @@ class HourlyRevenue(StreamJob):
     """
 
     reads = ("transaction_sync",)
+    erasure = {"diverted": ErasureRule(column="cust_id", keep_rows=True)}
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         reason = f"""
@@ -63,6 +65,7 @@ class ConsumerVisits(StatefulJob):
 
     reads = ("transaction_sync",)
     output_mode = "update"
+    erasure = {"half_hours": ErasureRule(column="cust_id")}
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
         minutes = "unix_date(CAST(create_time AS date)) * 1440L + hour(create_time) * 60 + minute(create_time)"
