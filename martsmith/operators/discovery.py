@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import literal
+from martsmith.operators.json_nodes import ANY_POSITION, nodes
+
+MAX_FIELDS = 2000
 
 _MEMBERS = "array<struct<names: array<string>, value: variant>>"
 
@@ -48,6 +51,10 @@ class Field:
     column: str
     sql_type: str
 
+    @property
+    def pointer(self) -> str:
+        return "".join("/" + name.replace("~", "~0").replace("/", "~1") for name in self.names)
+
 
 def members_by_shape(documents: DataFrame, parsed: str, text: str, line: str) -> DataFrame:
     """One row per document shape and member: ``(shape, documents, first_line, names, spark_type, json_type)``.
@@ -63,14 +70,37 @@ def members_by_shape(documents: DataFrame, parsed: str, text: str, line: str) ->
     return typed.drop("value").withColumn("json_type", F.expr(_JSON_TYPE))
 
 
-def discover_fields(members: DataFrame, reserved: Iterable[str] = ()) -> list[Field]:
-    """All members that hold values. Of those that would share a column name, the commonest gets it."""
+def discover_fields(
+    members: DataFrame, reserved: Iterable[str] = (), max_fields: int = MAX_FIELDS
+) -> tuple[list[Field], bool]:
+    """The ``max_fields`` commonest members that hold values, and whether there are any others.
+
+    Of members that would share a column name, the commonest gets it. Ties go to the first by name.
+    """
     with_values = members.where("spark_type <> 'OBJECT'").groupBy("names")
     found = with_values.agg(F.collect_set("spark_type").alias("types"), F.sum("documents").alias("documents"))
-    commonest_first = sorted(found.collect(), key=lambda row: (-row.documents, row.names))
+    commonest = found.orderBy(F.desc("documents"), "names").take(max_fields + 1)
     taken = {name.lower() for name in reserved}
-    fields = [Field(tuple(row.names), free_name(row.names, taken), _common_type(row.types)) for row in commonest_first]
-    return sorted(fields, key=lambda field: field.column)
+    fields = [Field(tuple(row.names), free_name(row.names, taken), _common_type(row.types)) for row in commonest]
+    return sorted(fields[:max_fields], key=lambda field: field.column), len(fields) > max_fields
+
+
+def other_values(text: str, fields: Sequence[Field]) -> Column:
+    """The values of a well-formed document that lie in none of the fields, with numbers exactly as they were written.
+
+    The map goes from each value's JSON Pointer, such as ``/visits/C17/0``, to its ``json_type`` and ``text``.
+    """
+
+    def is_other(node: Column) -> Column:
+        outermost_array = F.substring_index(node["table"], ANY_POSITION, 1)
+        member = F.when(node["table"] == "", node["member"]).otherwise(outermost_array)
+        return node["is_leaf"] & ~member.isin("", *(field.pointer for field in fields))
+
+    def entry(node: Column) -> Column:
+        value = F.struct(node["json_type"].alias("json_type"), node["text"].alias("text"))
+        return F.struct(F.concat(node["row"], node["member"]), value)
+
+    return F.map_from_entries(F.transform(F.filter(nodes(text), is_other), entry))
 
 
 def with_fields(documents: DataFrame, parsed: str, fields: Sequence[Field]) -> DataFrame:

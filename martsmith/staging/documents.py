@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.feeds import LOAD_DATE, read_table
-from martsmith.operators.discovery import discover_fields, members_by_shape, with_fields
+from martsmith.operators.discovery import MAX_FIELDS, discover_fields, members_by_shape, other_values, with_fields
 from martsmith.operators.json_nodes import leaves
 from martsmith.operators.reshape import LOAD_DATE_COLUMN, union_all
 from martsmith.sources.documents import member_text, with_parsed_object
@@ -15,6 +15,7 @@ from martsmith.storage.scratch import materialize, new_folder
 from martsmith.storage.snapshots import StagingArea, stage_and_quarantine
 
 FEED = "ADDR_EXPORT"
+OTHER_FIELDS = "_other_fields"
 
 # Column, and the member that it is taken from.
 _ADDRESS_MEMBERS = {
@@ -55,16 +56,19 @@ def field_census(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_all_fields(lines: DataFrame, work_dir: str, load_date: date) -> DataFrame:
+def stage_all_fields(lines: DataFrame, work_dir: str, load_date: date, max_fields: int = MAX_FIELDS) -> DataFrame:
     """Stage the well-formed lines with a typed column for every field that any of them has; quarantine the rest.
 
     The schema comes from all lines, not from a sample, and no field is left out however rare it is or however many
-    there are. Look at ``field_census`` first if a source might use ids as names.
+    there are. A source that uses ids as names has more than any table can have columns, so beyond the ``max_fields``
+    commonest, the values go by their pointers into the map ``_other_fields``.
     """
     parsed = with_parsed_object(lines, "doc", "parsed")
     members = members_by_shape(parsed, "parsed", "doc", "line_id")
-    fields = discover_fields(members, reserved=[*parsed.columns, LOAD_DATE_COLUMN])
+    fields, has_others = discover_fields(members, [*parsed.columns, LOAD_DATE_COLUMN], max_fields)
     typed = with_fields(parsed.where("parsed IS NOT NULL"), "parsed", fields).drop("parsed")
+    if has_others:
+        typed = typed.withColumn(OTHER_FIELDS, other_values("doc", fields))
     unreadable = parsed.where("parsed IS NULL").drop("parsed")
     return stage_and_quarantine(FEED, typed.drop("doc"), unreadable, work_dir, load_date)[0]
 

@@ -133,6 +133,39 @@ def test_many_rare_fields_are_laid_out_like_a_few(spark, tmp_path):
     assert rows_of(staged.select("common", "key4_299")) == {(n, 299 if n == 4 else None): 1 for n in range(5)}
 
 
+def test_ids_used_as_names_go_into_a_map_and_not_into_ever_more_columns(spark, tmp_path):
+    lines = [(n, json.dumps({"common": n, "visits": {f"C{n:05d}": [n]}})) for n in range(10_000)]
+    staged = documents.stage_all_fields(frame(spark, "address_export", lines), str(tmp_path), LOAD_DATE, max_fields=2)
+    assert staged.columns == ["line_id", "common", "visits_c00000", documents.OTHER_FIELDS, "ins_dt"]
+    others = dict(staged.select("common", documents.OTHER_FIELDS).collect())
+    assert others == {0: {}} | {n: {f"/visits/C{n:05d}/0": ("number", str(n))} for n in range(1, 10_000)}
+
+
+@pytest.mark.parametrize("max_fields", [0, 3, 12])
+def test_every_value_is_in_a_column_or_else_exactly_in_the_map(spark, tmp_path, max_fields):
+    def scalars(value: object, pointer: str = "", member: str = "") -> Iterator[tuple[str, str | None, str]]:
+        """The pointer and text of each scalar or empty array, and the member that holds it or its outermost array."""
+        if value == []:
+            yield pointer, None, member
+        elif isinstance(value, dict | list):
+            for name, inner in value.items() if isinstance(value, dict) else enumerate(value):
+                below = pointer + "/" + str(name).replace("~", "~0").replace("/", "~1")
+                yield from scalars(inner, below, below if member == pointer and isinstance(value, dict) else member)
+        elif value is not None:
+            yield pointer, value if isinstance(value, str) else json.dumps(value), member
+
+    texts = [*ODD_LINES, *['{"a/b~":[[1],{"c":2.50}]}'] * 9]
+    lines = frame(spark, "address_export", list(enumerate(texts)))
+    staged = documents.stage_all_fields(lines, str(tmp_path), LOAD_DATE, max_fields).drop("ins_dt").collect()
+    assert sorted(row.line_id for row in staged) == [n for n, text in enumerate(texts) if parse(text) is not None]
+    for number, *columns, others in staged:
+        expected = list(scalars(json.loads(texts[number], parse_int=str, parse_float=str)))
+        in_map = {pointer: text for pointer, text, _ in expected if pointer in others and text is not None}
+        in_columns = {member for pointer, _, member in expected if pointer not in others}
+        assert {pointer: value.text for pointer, value in others.items() if value.text is not None} == in_map
+        assert len(columns) == max_fields and sum(value is not None for value in columns) == len(in_columns)
+
+
 def test_long_arrays_and_wide_objects_take_linear_time_and_deep_nesting_counts_in_full(spark):
     wide = {"list": [{"a": "}{"}] * 40_000} | {f"k{n}": {"v": n} for n in range(5000)}
     deep = '{"s":"\\"}}}","d":' * 60 + "1" + "}" * 60
