@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from martsmith.llm.arrays import sigmoid, slices
 from martsmith.llm.frames import draw, per_text, spread, whole_text
+from martsmith.storage.scratch import materialize, own_scratch
 
 UNDETERMINED = "und"
 
 _BUCKET_BITS = 17
+_BUCKETS, _BUCKETS_PER_BLOCK = 1 << _BUCKET_BITS, 1 << 12
 # For n-grams of 2, 3 and 4 bytes: the mask that cuts them from a 32-bit word, and their hash multiplier.
 _ORDERS = ((0xFFFF, 0x9E3779B1), (0xFFFFFF, 0x85EBCA77), (0xFFFFFFFF, 0xC2B2AE3D))
 _WINDOW_BYTES = 1 << 16
@@ -84,31 +86,30 @@ class LanguageModel:
         return {"lang_pred": names, "score": score, "ambiguous": known & (lead < min_lead)}
 
 
+@own_scratch()
 def fit(labelled: DataFrame, calibration_rows: int = 2000) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter teach nothing.
 
     N-grams are counted over all rows. The two calibration numbers of each bit and the decoding weights come from a
     sample of at most ``calibration_rows`` texts times the number of languages, drawn evenly from them. The model grows
-    with the languages, not with the rows.
+    with the languages, not with the rows, and only it reaches the driver: the counts stay on the cluster.
     """
     examples = spread(labelled.select(whole_text().alias("text"), F.col("lang").cast("string").alias("lang")))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counted = examples.mapInArrow(_count_ngrams, "lang string, bucket int, n long").groupBy("lang", "bucket").sum("n")
-    counted = counted.toArrow()
-    languages = sorted(pc.unique(counted["lang"]).to_pylist())
-    counts = np.zeros((len(languages), (1 << _BUCKET_BITS) + 1))
-    rows = pc.index_in(counted["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts[rows, counted["bucket"].to_numpy()] = counted["sum(n)"].to_numpy()
+    counted = examples.mapInArrow(_count_ngrams, "lang string, bucket int, n long")
+    counted = materialize(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
+    sums = (F.expr(f"sum(if(bucket {test} {_BUCKETS}, n, 0))") for test in "<=")
+    sizes = sorted(counted.groupBy("lang").agg(*sums).toDF("lang", "ngrams", "texts").collect())
+    languages = [size.lang for size in sizes]
 
     code = codewords(len(languages))
     bits = code.shape[1]
     uniform = np.full(code.shape, 1 / bits)
-    shares = counts[:, :-1] / np.maximum(counts[:, :-1].sum(axis=1, keepdims=True), 1)
-    log_ratios = _log_ratios(shares, code)
-    model = LanguageModel(languages, code, log_ratios, shares @ log_ratios, np.ones(bits), np.zeros(bits), uniform)
+    log_ratios, typical = _classifiers(counted, {size.lang: size.ngrams for size in sizes}, code)
+    model = LanguageModel(languages, code, log_ratios, typical, np.ones(bits), np.zeros(bits), uniform)
     if len(languages) < 2:
         return model
-    return _calibrated(model, examples, dict(zip(languages, counts[:, -1].tolist())), calibration_rows)
+    return _calibrated(model, examples, {size.lang: size.texts for size in sizes}, calibration_rows)
 
 
 def language_of(text: Column, model: LanguageModel, min_lead: float = 0.25) -> Column:
@@ -162,7 +163,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            counts = np.zeros((1 << _BUCKET_BITS) + 1, np.int64)
+            counts = np.zeros(_BUCKETS + 1, np.int64)
             counts[-1] = len(texts)
             for part in slices(texts, 1 << 19):
                 buckets = [window for text in _lower_bytes(texts[part]) for window in _ngram_buckets(text)]
@@ -171,10 +172,32 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"lang": [language] * len(seen), "bucket": seen.astype(np.int32), "n": counts[seen]})
 
 
+def _classifiers(counted: DataFrame, ngrams: dict[str, int], code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The model's ``log_ratios`` and ``typical``, worked out by tasks that each see one block of buckets."""
+
+    def weigh(block: tuple[pa.Scalar, ...], counts: pa.Table) -> pa.Table:
+        rows = pc.index_in(counts["lang"], pa.array(list(ngrams), pa.string())).to_numpy()
+        shares, totals = np.zeros((len(ngrams), _BUCKETS_PER_BLOCK)), np.array(list(ngrams.values()))
+        shares[rows, counts["bucket"].to_numpy() % _BUCKETS_PER_BLOCK] = counts["n"].to_numpy() / totals[rows]
+        ratios = _log_ratios(shares, code)
+        parts = {"block": block[0].as_py(), "ratios": ratios.tobytes(), "typical": (shares @ ratios).tobytes()}
+        return pa.Table.from_pylist([parts])
+
+    blocks = counted.where(F.col("bucket") < _BUCKETS).selectExpr("*", f"bucket DIV {_BUCKETS_PER_BLOCK} AS block")
+    weighed = blocks.groupBy("block").applyInArrow(weigh, "block long, ratios binary, typical binary")
+    bits = code.shape[1]
+    log_ratios = np.zeros((_BUCKETS // _BUCKETS_PER_BLOCK, _BUCKETS_PER_BLOCK * bits), np.float32)
+    typical = np.zeros(code.shape)
+    for block, ratios, share_of_typical in sorted(weighed.collect()):
+        log_ratios[block] = np.frombuffer(ratios, np.float32)
+        typical += np.frombuffer(share_of_typical).reshape(code.shape)
+    return log_ratios.reshape(_BUCKETS, bits), typical
+
+
 def _log_ratios(shares: np.ndarray, code: np.ndarray) -> np.ndarray:
     """Naive Bayes weights between the two sides of each bit, on which all languages count equally."""
     sides = [shares.T @ (side / np.maximum(side.sum(axis=0), 1)) for side in (code > 0, code < 0)]
-    floor = 0.1 / shares.shape[1]
+    floor = 0.1 / _BUCKETS
     return np.log((sides[0] + floor) / (sides[1] + floor)).astype(np.float32)
 
 

@@ -76,6 +76,21 @@ def test_decoding_equals_summing_each_codewords_weighted_losses(model):
         assert score == pytest.approx(min(losses) ** -2 / sum(loss**-2 for loss in losses))
 
 
+def test_classifiers_weighed_block_by_block_equal_those_from_plain_counts(spark):
+    alphabets = [{letter: letter + 300 + 40 * n for letter in range(97, 123)} for n in range(30)]
+    texts = {f"l{n:02d}": "a " + prose(n, 40).translate(alphabet) for n, alphabet in enumerate(alphabets)}
+    model = language.fit(documents(spark, list(texts.values()), lang=list(texts)))
+    lowered = language._lower_bytes(pa.array(texts.values()))
+    buckets = [np.concatenate(list(language._ngram_buckets(text))) for text in lowered]
+    shares = np.array([np.bincount(found, minlength=len(model.log_ratios)) / len(found) for found in buckets])
+    floor = 0.1 / shares.shape[1]
+    for bit, ratios in zip(model.code.T, model.log_ratios.T):
+        expected = np.log((shares[bit > 0].mean(axis=0) + floor) / (shares[bit < 0].mean(axis=0) + floor))
+        assert np.allclose(ratios, expected, atol=1e-5)
+    assert np.allclose(model.typical, shares @ model.log_ratios)
+    assert list(model.predict(pa.array(texts.values()), min_lead=0)["lang_pred"]) == list(texts)
+
+
 def test_no_examples_or_a_single_language(spark):
     assert predictions(spark, language.fit(documents(spark, [])), ["words"])[0].lang_pred == "und"
     single = language.fit(documents(spark, ["some words"], lang=["aa"]))
