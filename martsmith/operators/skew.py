@@ -55,6 +55,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table, [*on, "_piece"], how).drop("_piece")
 
 
+def lookup_in_stream(stream: DataFrame, table: DataFrame, on: Sequence[str], how: str, pieces: int = 32) -> DataFrame:
+    """``lookup`` for a stream. That cannot be sampled, so every key is dealt into pieces unless the table is small."""
+    if will_be_broadcast(table):
+        return stream.join(table, list(on), how)
+    dealt = stream.withColumn("_piece", F.spark_partition_id() % pieces)
+    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))))
+    return dealt.join(copied, [*on, "_piece"], how).drop("_piece")
+
+
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all of its columns. Nulls are equal."""
     return _by_key(rows, keys, "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.text import ascii_upper, quoted
 from martsmith.operators.reshape import LOAD_DATE_COLUMN
-from martsmith.operators.skew import lookup
+from martsmith.operators.skew import lookup, lookup_in_stream
 from martsmith.storage.scratch import materialize, materialize_counted, own_scratch
 from martsmith.storage.snapshots import StagingArea
 from martsmith.storage.tables import StoredTable, Commit
@@ -62,6 +62,10 @@ class Erased:
 
         return marked.select(*map(blanked, rows.columns))
 
+    def dropped_from_stream(self, stream: DataFrame, column: str) -> DataFrame:
+        marked = stream.select("*", _digest(column))
+        return lookup_in_stream(marked, self.digests, [_DIGEST], "left_anti").drop(_DIGEST)
+
     def remove_from_feed(self, staging: StagingArea, feed: str, rule: ErasureRule) -> list[date]:
         """Write the load dates that hold a listed id again, in as many files as before, and return them."""
         staging.recover(feed)

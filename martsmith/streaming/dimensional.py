@@ -29,6 +29,7 @@ class RegistrationDimension(StatefulJob):
     """
 
     reads = ("registration_updates", "address_docs")
+    consumer_columns = ("regis_cnsm_id", "consumer_id")
     erasure = {"regis_dim": ERASE_MEMBERS}
 
     pieces: int = 4

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martsmith.concurrency import run_together
 from martsmith.feeds import SCHEMAS
 from martsmith.storage.scratch import own_scratch
-from martsmith.storage.suppression import ErasureRule, SuppressionList, open_table
+from martsmith.storage.suppression import Erased, ErasureRule, SuppressionList, open_table
 from martsmith.storage.tables import StoredTable
 
 
@@ -37,7 +37,7 @@ class StreamJob(ABC):
     batch that it took, so tables that already have it are skipped and the others catch up.
 
     Given the list of ``suppressed`` consumers, the job keeps them out of the tables that have an ``erasure`` rule, and
-    takes out those who are listed later, also while it runs. Spark's state store and the landed files keep them.
+    takes out those who are listed later, also while it runs. The landed files stay as they are.
     """
 
     reads: ClassVar[Sequence[str]]
@@ -80,6 +80,10 @@ class StreamJob(ABC):
         """Process what has landed since the last run, and stop."""
         self.start(*streams).awaitTermination()
 
+    def erased(self) -> Erased | None:
+        """The consumers to keep out as of now, if there are any."""
+        return self.suppressed.now() if self.suppressed else None
+
     def erase(self) -> None:
         """Take newly listed consumers out of the tables. A running job does this itself after every batch."""
         if self.suppressed:

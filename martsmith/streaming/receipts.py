@@ -43,7 +43,7 @@ class ReceiptStaging(StreamJob):
         # A line that comes again has the same date, so only the batch's own dates are searched.
         days = [row.ins_dt for row in lines.select("ins_dt").distinct().collect()]
         lines = not_yet_in(lines, self.staging.rows_on(_FEED, days, lines.schema), _LINE)
-        if self.suppressed and (erased := self.suppressed.now()):
+        if erased := self.erased():
             lines = erased.removed_from(lines, _ERASURE)
         # Ranges keep a date's lines together in few files, yet split a date that is too large for one task.
         writers = self.spark.sparkContext.defaultParallelism
@@ -52,8 +52,7 @@ class ReceiptStaging(StreamJob):
     @own_scratch()
     def erase(self) -> None:
         """The lines of newly listed consumers lose their id. Only the delivery dates that hold one are rewritten."""
-        erased = self.suppressed.now() if self.suppressed else None
-        applied = files.RecordLog(self.spark, f"{self.folder}/erasures")
+        erased, applied = self.erased(), files.RecordLog(self.spark, f"{self.folder}/erasures")
         version, last = erased.version if erased else None, applied.last_number()
         # A run without the list is recorded too, so that the next run with it searches what that one staged.
         if applied.read(last).get("version") != version:

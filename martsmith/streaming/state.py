@@ -6,7 +6,9 @@ executor or a restarted job fetches it.
 """
 
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,14 @@ class StatefulJob(StreamJob):
 
     ``state_partitions`` is fixed by the job's first run. By default it is the session's number of shuffle partitions,
     on a single machine at most one per core.
+
+    If the state would hold consumers, ``consumer_columns`` names their id in each stream. The rows of those who are
+    erased when a run starts never reach it. What it took earlier stays, as Spark cannot delete from an aggregation's or
+    a join's state; only a new ``folder`` is rid of that.
     """
 
+    consumer_columns: ClassVar[Sequence[str]] = ()
+
     state_partitions: int | None = field(default=None, kw_only=True)
 
     @functools.cached_property
@@ -51,6 +59,8 @@ class StatefulJob(StreamJob):
             raise ValueError("Open the streams with the job's landed_in or in its session, which has the state store")
         # Changes are folded into snapshots in the background, for which a run that stops at once leaves no time.
         self.session.conf.set(_SAVE_ONLY_CHANGES, every is not None)
+        if self.consumer_columns and (erased := self.erased()):
+            streams = map(erased.dropped_from_stream, streams, self.consumer_columns)
         return super().start(*streams, every=every)
 
     @own_scratch()

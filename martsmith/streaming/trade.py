@@ -65,6 +65,7 @@ class ConsumerVisits(StatefulJob):
 
     reads = ("transaction_sync",)
     output_mode = "update"
+    consumer_columns = ("cust_id",)
     erasure = {"half_hours": ErasureRule(column="cust_id")}
 
     def prepare(self, transactions: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from martsmith.storage.tables import StoredTable
 from martsmith.streaming.dimensional import RegistrationDimension, TransactionFact
 from martsmith.streaming.receipts import ReceiptStaging
 from martsmith.streaming.trade import ConsumerVisits, HourlyRevenue
-from tests.support import arrow_table, frame, rows_of, write_tables
+from tests.support import arrow_table, frame, rows_of, settings, write_tables
 
 NOON = datetime(2023, 5, 1, 12)
 SALES = "id int, who string, amount int"
@@ -158,6 +158,17 @@ def test_restarted_streams_forget_a_consumer_whose_rows_keep_coming(spark, suppr
     assert not any(holds_leaver(job.folder, job.stale_folders()) for job in jobs)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_erased_consumers_never_enter_a_streams_state(spark, suppressed, tmp_path, broadcast_bytes):
+    forget(suppressed, "leaver")
+    land(tmp_path, "transaction_sync", purchases(0))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        job = ConsumerVisits(spark, f"{tmp_path}/visits", suppressed=suppressed, state_partitions=2)
+        job.catch_up(*job.landed_in(str(tmp_path)))
+    state = job.session.read.format("statestore").load(f"{job.folder}/progress")
+    assert rows_of(state.select("key.cust_id")) == rows_of(job.result().select("cust_id")) == {("STAYER",): 1}
+
+
 def test_a_running_stream_follows_the_list(spark, suppressed, tmp_path):
     job = HourlyRevenue(spark, f"{tmp_path}/work", suppressed=suppressed)
     land(tmp_path, "transaction_sync", purchases(0))
