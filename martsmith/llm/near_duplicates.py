@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martsmith.llm import weighted_minhash
 from martsmith.llm.arrays import mix, ranges, slices
 from martsmith.llm.frames import keyed_rows, row_key, spread, whole_text
-from martsmith.llm.parcels import PARCELS, look_up, receive, send, shard_count, stored, task
+from martsmith.llm.parcels import look_up, posted, receive, send, shard_count, stored, task
 from martsmith.llm.verification import Verifier, prefix_lengths
 from martsmith.llm.weighted_minhash import Shingles
 from martsmith.operators.graphs import connected_components
@@ -97,8 +97,8 @@ def _vectors(texts: DataFrame, rows: DataFrame, similarity: Similarity, shard_by
     shards = texts.where("doc_id IS NOT NULL").select(shard.alias("shard"), name.alias("name"), "doc_id", "text")
     copies = rows.where("doc_id <> original").select(shard.alias("address"), name.alias("skip"))
 
-    counts = shards.groupBy("shard").cogroup(copies.groupBy("address")).applyInArrow(task(weigher.count), PARCELS)
-    frequencies = stored(counts.groupBy("address").applyInArrow(task(weigher.total), PARCELS))
+    counts = posted(shards.groupBy("shard").cogroup(copies.groupBy("address")), weigher.count, weigher.shards)
+    frequencies = stored(posted(counts.groupBy("address"), weigher.total, weigher.shards))
     told = frequencies.unionByName(copies, allowMissingColumns=True).groupBy("address")
     return stored(shards.groupBy("shard").cogroup(told).applyInArrow(task(weigher.weigh), _VECTORS))
 

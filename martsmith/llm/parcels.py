@@ -2,21 +2,29 @@
 
 A corpus has about as many shingles as words. As rows of their own they would take several times its size to shuffle,
 so each shard of text packs what it has for one address into one parcel.
+
+Among very many shards, each has only a record or two for any other. Parcels then travel in sacks over a square grid of
+the shards: along the sender's row to the column of their address, and from there along that column. A shard then sends
+two rows for each column of the grid instead of one for each shard, and passes on about as much as it sends itself.
 """
 
+import functools
 import inspect
 import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 
-from martsmith.llm.arrays import binary_array, flat_bytes, run_starts
+from martsmith.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts
 from martsmith.operators.sizes import task_count
 from martsmith.storage.scratch import materialize
 
-PARCELS = "address int, sender int, payload binary"
+_PARCELS = "address int, sender int, payload binary"
+_SACKS = "address int, labels binary, payload binary"
+# Up to here, the parcels of a shard of a few megabytes outweigh their rows, so a second shuffle would not pay.
+_MAX_DIRECT_SHARDS = 1 << 16
 
 _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -43,6 +51,27 @@ def task(method: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
     return functions[len(inspect.signature(method).parameters)]
 
 
+def posted(groups: GroupedData | PandasCogroupedOps, method: Callable[..., pa.Table], shards: int) -> DataFrame:
+    """The parcels that ``method`` makes of each shard's key and tables, as rows to be grouped by ``address``.
+
+    Whichever way they travel, ``receive`` gives the same records and senders.
+    """
+    if shards <= _MAX_DIRECT_SHARDS:
+        return groups.applyInArrow(task(method), _PARCELS)
+    columns = math.isqrt(shards)
+
+    @functools.wraps(method)
+    def along_row(shard: tuple[pa.Scalar, ...], *tables: pa.Table) -> pa.Table:
+        parcels, row_start = method(shard, *tables), shard[0].as_py() // columns * columns
+        return _sacked(parcels, row_start + parcels["address"].to_numpy() % columns)
+
+    def along_column(sacks: pa.Table) -> pa.Table:
+        parcels = unpacked(sacks)
+        return _sacked(parcels, parcels["address"].to_numpy())
+
+    return groups.applyInArrow(task(along_row), _SACKS).groupBy("address").applyInArrow(along_column, _SACKS)
+
+
 def send(records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
     """One parcel for each address."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
@@ -56,13 +85,36 @@ def send(records: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
 
 def receive(parcels: pa.Table, layout: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
     """The records of all parcels, and the sender of each."""
+    parcels = unpacked(parcels)
     data, offsets = flat_bytes(parcels["payload"].combine_chunks())
     return data.view(layout), np.repeat(parcels["sender"].to_numpy(), np.diff(offsets) // np.dtype(layout).itemsize)
 
 
+def unpacked(arrived: pa.Table) -> pa.Table:
+    """The single parcels, also if they came in sacks."""
+    if "labels" not in arrived.column_names:
+        return arrived
+    labels, data = (flat_bytes(arrived[name].combine_chunks())[0] for name in ("labels", "payload"))
+    addresses, senders, sizes = labels.view("<i4").reshape(-1, 3).T
+    return pa.table({"address": addresses, "sender": senders, "payload": binary_array(data, offsets_of(sizes))})
+
+
 def look_up(keys: np.ndarray, sorted_keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The value of each key, or 0."""
     if not len(sorted_keys):
         return np.zeros(len(keys), values.dtype)
     places = np.searchsorted(sorted_keys, keys) % len(sorted_keys)
     return np.where(sorted_keys[places] == keys, values[places], 0)
+
+
+def _sacked(parcels: pa.Table, next_stops: np.ndarray) -> pa.Table:
+    """One sack for each next stop, labelled with the address, sender and size of every parcel in it."""
+    order = np.argsort(next_stops, kind="stable")
+    parcels, bounds = parcels.take(order), np.append(run_starts(next_stops[order]), len(order))
+    data, offsets = flat_bytes(parcels["payload"].combine_chunks())
+    labels = np.column_stack([parcels["address"].to_numpy(), parcels["sender"].to_numpy(), np.diff(offsets)])
+    return pa.table({
+        "address": next_stops[order[bounds[:-1]]].astype(np.int32),
+        "labels": binary_array(labels.astype("<i4"), bounds),
+        "payload": binary_array(data, offsets[bounds]),
+    })

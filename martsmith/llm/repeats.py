@@ -24,7 +24,7 @@ from martsmith.llm import bwt
 from martsmith.llm.arrays import binary_array, changes, flat_bytes, mix, run_starts
 from martsmith.llm.fragments import Fragmenter, Fragments
 from martsmith.llm.frames import keyed_rows, spread, whole_text
-from martsmith.llm.parcels import PARCELS, look_up, receive, send, shard_count, stored, task
+from martsmith.llm.parcels import look_up, posted, receive, send, shard_count, stored, task, unpacked
 
 _SYMBOLS_PER_MERGE = 1 << 16
 _COUNT_BITS, _COUNT_MASK = np.uint64(8), np.uint64(0xFF)
@@ -55,11 +55,10 @@ def repeated_spans(
         F.col("text").substr(F.col("offset") + 1, F.lit(step + min_length - 1)).alias("text"),
     )
 
-    announced = shards.groupBy("shard").applyInArrow(task(search.announce), PARCELS)
-    shared = stored(announced.groupBy("address").applyInArrow(task(search.find_shared), PARCELS))
-    informed = shards.groupBy("shard").cogroup(shared.groupBy("address"))
-    fragments = informed.applyInArrow(task(search.send_shared), PARCELS)
-    windows = fragments.groupBy("address").applyInArrow(task(search.merge), PARCELS)
+    announced = posted(shards.groupBy("shard"), search.announce, search.shards)
+    shared = stored(posted(announced.groupBy("address"), search.find_shared, search.shards))
+    fragments = posted(shards.groupBy("shard").cogroup(shared.groupBy("address")), search.send_shared, search.shards)
+    windows = posted(fragments.groupBy("address"), search.merge, search.shards)
     layout = "doc_id long, text_hash int, spans array<struct<start: int, end: int>>"
     spans = windows.groupBy("address").applyInArrow(task(search.gather), layout)
     return stored(spans.select(F.struct("doc_id", "text_hash").alias("key"), "spans"))
@@ -135,7 +134,7 @@ class _Search:
         counts = np.bincount(which[repeated][different], minlength=len(anchors)).clip(1, _COUNT_MASK).astype(np.uint64)
         return send(anchors << _COUNT_BITS | counts, anchors % np.uint64(self.shards), shard[0].as_py())
 
-    def find_shared(self, parcels: pa.Table) -> pa.Table:
+    def find_shared(self, address: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
         """Tell each shard which of its anchors are elsewhere too, and which of those are crowded."""
         announced, senders = receive(parcels, "<u8")
         anchors = announced >> _COUNT_BITS
@@ -143,7 +142,7 @@ class _Search:
         crowded = np.bincount(which, announced & _COUNT_MASK)[which] > self.max_fragments
         told = (holders[which] > 1) | crowded
         states = np.where(crowded[told], _CROWDED, _SHARED).astype(np.uint64)
-        return send(anchors[told] << _COUNT_BITS | states, senders[told], 0)
+        return send(anchors[told] << _COUNT_BITS | states, senders[told], address[0].as_py())
 
     def send_shared(self, shard: tuple[pa.Scalar, ...], texts: pa.Table, parcels: pa.Table) -> pa.Table:
         """Fragments that can hold a repeat. One that an earlier document of this shard has too is settled here."""
@@ -170,8 +169,9 @@ class _Search:
             send(settled, np.full(len(settled), own), _SETTLED),
         ])
 
-    def merge(self, parcels: pa.Table) -> pa.Table:
+    def merge(self, address: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
         """The spans of the windows that an earlier document has, addressed by document."""
+        parcels = unpacked(parcels)
         is_settled = pc.equal(parcels["sender"], _SETTLED)
         records, _ = receive(parcels.filter(pc.invert(is_settled)), self._record())
         identity, earliest = _identical(records)
@@ -184,7 +184,7 @@ class _Search:
             self._spans(records[later], 0, records["windows"][later]),
             self._spans(records[["doc_id", "text_hash", "start"]][row], window, 1),
         ]))
-        return send(spans, mix(spans["doc_id"].astype(np.uint64)) % np.uint64(self.shards), 0)
+        return send(spans, mix(spans["doc_id"].astype(np.uint64)) % np.uint64(self.shards), address[0].as_py())
 
     def gather(self, parcels: pa.Table) -> pa.Table:
         spans = _joined(receive(parcels, _SPAN)[0])
