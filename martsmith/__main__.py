@@ -18,6 +18,7 @@ from martsmith.plans.config import Config, ConfigError, load_config
 from martsmith.plans.erase import erase
 from martsmith.plans.load import load_report, load_targets, target_rows
 from martsmith.plans.refresh import refresh
+from martsmith.plans.rollback import roll_back, with_releases
 from martsmith.plans.stage import feed_rows, stage_feeds, staging_report
 from martsmith.plans.unload import unload
 from martsmith.privacy.erasure import due_consumers
@@ -28,7 +29,7 @@ from martsmith.storage.snapshots import EmptyDeliveryError, MissingSnapshotError
 from martsmith.storage.suppression import SuppressionList
 from martsmith.storage.tables import StoredTable
 from martsmith.storage.upkeep import Upkeep, maintain
-from martsmith.storage.warehouse import CatalogWarehouse, ParquetWarehouse
+from martsmith.storage.warehouse import CatalogWarehouse
 
 _EXPECTED_PROBLEMS = (
     ConfigError, DamagedExportError, EmptyDeliveryError, FailedCheckError, MissingSnapshotError, UnclosedQuoteError
@@ -85,11 +86,10 @@ def _preview(options: argparse.Namespace) -> None:
 
 def _release(options: argparse.Namespace) -> None:
     """Show the published release, after naming its tables in the catalog or going back to an earlier one."""
-    warehouse, spark = _config(options).warehouse, _session()
-    if not isinstance(warehouse, ParquetWarehouse):
-        raise ConfigError("Only catalog and parquet warehouses keep their releases")
+    config = _config(options)
+    warehouse, spark = with_releases(config), _session()
     if options.roll_back is not None:
-        warehouse.roll_back(spark, options.roll_back)
+        roll_back(spark, config, options.roll_back)
     elif isinstance(warehouse, CatalogWarehouse):
         warehouse.register(spark)
     release = warehouse.open(spark)
@@ -129,7 +129,9 @@ def _maintain(options: argparse.Namespace) -> None:
     for feed in config.covering(stage=options.names or list(config.upkeep)).stage:
         outcome = maintain(staging, feed, options.date or today(spark), config.upkeep.get(feed, Upkeep()))
         folders += outcome.expired_folders + staging.unused_folders(feed)
-    for folder in folders + (config.warehouse.unused_folders(spark) if config.warehouse else []):
+    if config.warehouse:
+        folders += config.warehouse.expired_folders(spark, (target.table for target in config.targets.values()))
+    for folder in folders:
         print(folder)
 
 

@@ -11,7 +11,7 @@ from martsmith.concurrency import run_together
 from martsmith.plans.colocate import colocated_tables
 from martsmith.plans.config import Config, ConfigError
 from martsmith.plans.load import read_target
-from martsmith.plans.suppression import erased_rows, without_erased
+from martsmith.plans.suppression import holds_erased, without_erased
 from martsmith.storage.scratch import own_scratch
 from martsmith.storage.snapshots import StagingArea
 from martsmith.storage.suppression import SuppressionList
@@ -49,7 +49,8 @@ def erase(spark: SparkSession, config: Config, consumer_ids: DataFrame) -> Erasu
     if targets:
         with config.warehouse.drafting(spark) as draft:
             run_together(spark, (partial(_erase_from_target, spark, config, name, draft) for name in targets))
-        stale, tables = stale + config.warehouse.unused_folders(spark), sorted(draft.loads)
+        tables = sorted(draft.loads)
+        stale += config.warehouse.unused_folders(spark, (target.table for target in config.targets.values()))
     if config.colocation and colocated_tables(spark, config).exists():
         stale += _erase_from_buckets(spark, config)
     log.info("Erased from %d tables; %d folders of replaced loads are left to delete", len(tables), len(stale))
@@ -60,7 +61,7 @@ def _erase_from_target(spark: SparkSession, config: Config, name: str, draft: Dr
     table = config.targets[name].table
     if config.warehouse.has_table(spark, table):
         rows = read_target(spark, config, name)
-        if not erased_rows(rows, config, name).isEmpty():
+        if holds_erased(rows, config, name):
             draft.write(table, without_erased(rows, config, name))
 
 
@@ -68,7 +69,7 @@ def _erase_from_buckets(spark: SparkSession, config: Config) -> list[str]:
     """Store the colocated tables anew if they hold a listed id, and return their unused folders."""
     tables, pair = colocated_tables(spark, config), config.colocation
     sides = {pair.dimension: tables.dimension(), pair.fact: tables.facts()}
-    if any(not erased_rows(rows, config, name).isEmpty() for name, rows in sides.items() if name in config.erasure):
+    if any(holds_erased(rows, config, name) for name, rows in sides.items()):
         dimension, facts = (without_erased(rows, config, name) for name, rows in sides.items())
         tables.store(dimension, facts, config.targets[pair.dimension].key.column, pair.buckets)
     return tables.unused_folders()

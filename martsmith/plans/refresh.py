@@ -15,6 +15,7 @@ from martsmith.plans.load import load_order, prepare_target, require_dependants,
 from martsmith.plans.stage import stage_feed
 from martsmith.storage import files
 from martsmith.storage.snapshots import StagingArea
+from martsmith.storage.suppression import SuppressionList
 from martsmith.storage.warehouse import Draft, Load
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,7 @@ def refresh(
     If the last run did not finish, this call continues it: it keeps that run's load date, skips the finished steps
     and does the others from their start. ``start_over`` abandons such a run instead, as when a feed that is already
     staged has been corrected. ``only_stage`` stages just those feeds and leaves the run open, for feeds that arrive
-    hours before the rest.
+    hours before the rest. Targets that were prepared before an erasure are prepared again.
     """
     if only_stage is not None:
         config = config.covering(stage=only_stage)
@@ -113,8 +114,11 @@ def refresh(
         journal.note(f"stage-{name}")
 
     staged = [name for name in config.stage if not is_staged(name)]
-    if staged or not all(config.warehouse.is_intact(spark, load) for load in journal.loads(config.load)):
+    erasures = f"erasures-{SuppressionList.of(spark, config.staging_root).version()}"
+    intact = all(config.warehouse.is_intact(spark, load) for load in journal.loads(config.load))
+    if staged or not intact or not journal.has(erasures):
         journal.forget_loads()
+    journal.note(erasures)
     run_together(spark, (partial(stage, name) for name in staged))
     if only_stage is not None:
         return RefreshOutcome(load_date, staged, [], finished=False)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from martsmith.operators.keys import UNKNOWN_KEY
 from martsmith.plans.config import Config
-from martsmith.storage.suppression import ErasureRule, SuppressionList
+from martsmith.storage.suppression import Erased, ErasureRule, SuppressionList
 
 
-def erased_rows(rows: DataFrame, config: Config, name: str) -> DataFrame:
-    """The rows of the feed or target ``name`` that belong to a listed consumer."""
-    return SuppressionList.of(rows.sparkSession, config.staging_root).now().among(rows, config.erasure[name].column)
+def holds_erased(rows: DataFrame, config: Config, name: str) -> bool:
+    """Whether the feed or target ``name`` has an erasure rule, and any of these rows belongs to a listed consumer."""
+    erased = _erased(rows, config, name)
+    return erased is not None and not erased.among(rows, config.erasure[name].column).isEmpty()
 
 
 def without_erased(rows: DataFrame, config: Config, name: str) -> DataFrame:
@@ -19,10 +20,14 @@ def without_erased(rows: DataFrame, config: Config, name: str) -> DataFrame:
 
     A listed consumer's rows vanish, or with ``keep_rows`` lose their id and every key that was looked up by it.
     """
-    erased = SuppressionList.of(rows.sparkSession, config.staging_root).now() if name in config.erasure else None
+    erased = _erased(rows, config, name)
     return erased.removed_from(rows, _rule(config, name)) if erased else rows
 
 
+def _erased(rows: DataFrame, config: Config, name: str) -> Erased | None:
+    return SuppressionList.of(rows.sparkSession, config.staging_root).now() if name in config.erasure else None
+
+
 def _rule(config: Config, name: str) -> ErasureRule:
     rule, looked_up = config.erasure[name], {}
     for entry in config.targets[name].lookups if name in config.targets else ():

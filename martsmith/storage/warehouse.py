@@ -8,7 +8,7 @@ import contextlib
 import hashlib
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -87,13 +87,23 @@ class Warehouse(Connection, ABC):
     def read_load(self, spark: SparkSession, load: Load, key: str | None = None) -> DataFrame:
         return self.read(spark, load.place, key)
 
-    def unused_folders(self, spark: SparkSession) -> list[str]:
-        """Folders of replaced or failed loads. A retention job may delete them once no reader or load is running."""
+    def unused_folders(self, spark: SparkSession, tables: Iterable[str] = ()) -> list[str]:
+        """Folders of replaced or failed loads, of the published tables and of any further ``tables``.
+
+        A retention job may delete them once no reader or load is running.
+        """
         return []
 
+    def expired_folders(self, spark: SparkSession, tables: Iterable[str] = ()) -> list[str]:
+        """The unused folders, less those that are kept for slow readers and for rolling back."""
+        return self.unused_folders(spark, tables)
+
     @contextlib.contextmanager
-    def drafting(self, spark: SparkSession) -> Iterator[Draft]:
-        """Publish the tables written within the block when it ends, or none of them if it fails."""
+    def drafting(self, spark: SparkSession, restoring: Iterable[Load] = ()) -> Iterator[Draft]:
+        """Publish the tables written within the block when it ends, or none of them if it fails.
+
+        The earlier loads in ``restoring`` are published with them, unless the block writes their table.
+        """
         draft = Draft(self)
         try:
             yield draft
@@ -101,8 +111,8 @@ class Warehouse(Connection, ABC):
             with contextlib.suppress(Exception):
                 self.discard(spark, list(draft.loads.values()))
             raise
-        if draft.loads:
-            self.publish(spark, list(draft.loads.values()))
+        if loads := {load.table: load for load in restoring} | draft.loads:
+            self.publish(spark, list(loads.values()))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Publish ``rows`` as one whole table."""
@@ -139,10 +149,16 @@ class ParquetWarehouse(Warehouse):
     """Tables as Parquet under ``root``. Each load of ``DATAMART.REGIS_DIM`` is a folder in ``DATAMART/REGIS_DIM``.
 
     Publishing adds one numbered record under ``_releases``, which names the current folder of every table. One job
-    publishes at a time.
+    publishes at a time. The folders of the last ``keep_releases`` do not expire.
     """
 
     root: str
+    keep_releases: int = 2
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.keep_releases < 1:
+            raise ValueError("keep_releases must be at least 1")
 
     def open(self, spark: SparkSession, number: int | None = None) -> Release:
         """The current release or an earlier one. Read tables that must match through one such object."""
@@ -161,13 +177,15 @@ class ParquetWarehouse(Warehouse):
         tables = {load.table: asdict(load) for load in [*current.loads.values(), *loads]}
         self._records(spark).write(current.number + 1, tables)
 
-    def roll_back(self, spark: SparkSession, number: int) -> None:
-        """Publish the tables of an earlier release again, all in one step and without copying a row."""
+    def roll_back(self, spark: SparkSession, number: int, amend: Callable[[Draft], None] | None = None) -> None:
+        """Publish the tables of an earlier release again, all in one step. Only those that ``amend`` writes are new."""
         loads = list(self.open(spark, number).loads.values())
         gone = [load.table for load in loads if not self.is_intact(spark, load)]
         if gone:
             raise LookupError(f"The files of release {number} are gone for {', '.join(gone)}")
-        self.publish(spark, loads)
+        with self.drafting(spark, restoring=loads) as draft:
+            if amend:
+                amend(draft)
 
     def discard(self, spark: SparkSession, loads: Sequence[Load]) -> None:
         in_use = self.open(spark).loads.values()
@@ -176,13 +194,11 @@ class ParquetWarehouse(Warehouse):
                 file_system, own_folder = files.locate(spark, load.place)
                 file_system.delete(own_folder, True)
 
-    def unused_folders(self, spark: SparkSession) -> list[str]:
-        return [
-            f"{self._table_folder(table)}/{name}"
-            for table, load in self.open(spark).loads.items()
-            for name in files.list_names(spark, self._table_folder(table))
-            if name.startswith("load-") and not load.place.endswith(f"/{name}")
-        ]
+    def unused_folders(self, spark: SparkSession, tables: Iterable[str] = ()) -> list[str]:
+        return self._folders_outside(spark, 1, tables)
+
+    def expired_folders(self, spark: SparkSession, tables: Iterable[str] = ()) -> list[str]:
+        return self._folders_outside(spark, self.keep_releases, tables)
 
     def is_intact(self, spark: SparkSession, load: Load) -> bool:
         return files.exists(spark, load.place)
@@ -196,6 +212,17 @@ class ParquetWarehouse(Warehouse):
     def read_load(self, spark: SparkSession, load: Load, key: str | None = None) -> DataFrame:
         return _read_folder(spark, load)
 
+    def _folders_outside(self, spark: SparkSession, last_releases: int, tables: Iterable[str]) -> list[str]:
+        numbers = range(1, self._records(spark).last_number() + 1)[-last_releases:]
+        kept = [load for number in numbers for load in self.open(spark, number).loads.values()]
+        names = {load.place.rpartition("/")[2] for load in kept}
+        return [
+            f"{self._table_folder(table)}/{name}"
+            for table in sorted({*tables, *(load.table for load in kept)})
+            for name in files.list_names(spark, self._table_folder(table))
+            if name.startswith("load-") and name not in names
+        ]
+
     def _records(self, spark: SparkSession) -> files.RecordLog:
         return files.RecordLog(spark, f"{self.root}/_releases")
 

@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from martsmith.__main__ import main
+from martsmith.plans.config import load_config
 from martsmith.plans.erase import erase
 from martsmith.plans.load import load_targets, read_target
-from martsmith.plans.retail import retail_config
+from martsmith.plans.refresh import refresh
+from martsmith.plans.retail import CONFIGS, retail_config
 from martsmith.plans.stage import stage_feeds
 from martsmith.privacy.pseudonyms import SECRET_VARIABLE, coarsened, pseudonym, pseudonymous_sales_release
 from martsmith.storage.history import FeedHistory
@@ -27,6 +30,15 @@ def stored_values(folder: Path, leaving_out: list[str] = ()) -> set[str]:
     return {str(value) for path in paths for row in pq.ParquetFile(path).read().to_pylist() for value in row.values()}
 
 
+def stop(*arguments) -> None:
+    raise ConnectionError("stopped")
+
+
+def buyers_and_their_members(spark, config) -> Counter:
+    sales, members = (read_target(spark, config, name) for name in ("RTL_TXN_FCT", "REGIS_DIM"))
+    return rows_of(sales.join(members, "regis_key", "full").select("cust_id", "amount", "cnsm_id"))
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     people = ["LEAVER", " leaver\xa0", "STAYER"]
@@ -40,9 +52,6 @@ def data_dir(tmp_path) -> str:
 
 
 def test_erased_consumers_leave_every_file_in_use_and_stay_out_after_a_reload(spark, data_dir, tmp_path, monkeypatch):
-    def stop(*arguments) -> None:
-        raise ConnectionError("stopped")
-
     def sales() -> Counter:
         return rows_of(read_target(spark, config, "RTL_TXN_FCT").select("cust_id", "amount", "registered", "regis_key"))
 
@@ -71,6 +80,30 @@ def test_erased_consumers_leave_every_file_in_use_and_stay_out_after_a_reload(sp
     assert not any("LEAVER" in value.upper() for value in stored_values(tmp_path / "mart", outcome.stale_folders))
 
 
+def test_a_refresh_that_resumes_after_an_erasure_prepares_its_tables_again(spark, data_dir, tmp_path, monkeypatch):
+    config = retail_config(spark, data_dir, f"{tmp_path}/mart", "split_extracts")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ParquetWarehouse, "publish", stop)
+        refresh(spark, config, DAY_1)
+    stale = erase(spark, config, frame(spark, "id string", [("leaver",)])).stale_folders
+    refresh(spark, config)
+    assert buyers_and_their_members(spark, config) == {("STAYER", 5, "STAYER"): 1, (None, 5, None): 2}
+    assert not any("LEAVER" in value.upper() for value in stored_values(tmp_path / "mart", stale))
+
+
+def test_rolling_back_past_an_erasure_brings_nobody_back(spark, data_dir, tmp_path):
+    paths = [str(CONFIGS / f"{name}.toml") for name in ("retail", "unnamed", "split_extracts")]
+    variables = {"data_dir": data_dir, "work_dir": f"{tmp_path}/mart"}
+    config = load_config(*paths, **variables)
+    refresh(spark, config, DAY_1)
+    erase(spark, config, frame(spark, "id string", [("leaver",)]))
+    config.warehouse.replace("DATAMART.RTL_TXN_FCT", spark.range(1))
+    common = [*(f"--config={path}" for path in paths), *(f"--set={name}={value}" for name, value in variables.items())]
+    main(["release", "--roll-back=1", *common])
+    assert buyers_and_their_members(spark, config) == {("STAYER", 5, "STAYER"): 1, (None, 5, None): 2}
+    assert config.warehouse.open(spark).number == 4
+
+
 @pytest.mark.parametrize("secret", ["made-up", "é" * 32, "x" * 65])
 def test_pseudonyms_are_the_standard_hmac_and_no_plan_shows_the_key(spark, capsys, secret):
     ids = ["", "C1", "é😀", None]

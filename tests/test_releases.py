@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from martsmith.plans.config import Config, ConfigError, parse_config
 from martsmith.plans.load import load_targets
 from martsmith.plans.refresh import refresh
+from martsmith.plans.rollback import roll_back
 from martsmith.plans.stage import stage_feeds
 from martsmith.storage.warehouse import CatalogWarehouse, JdbcWarehouse, Load, ParquetWarehouse
 from tests.support import rows_of
@@ -79,6 +80,28 @@ def test_an_open_release_outlives_the_next_and_can_be_published_again(spark, tmp
     assert keys_of_b(config.warehouse.open(spark).read) == [1, 1]
 
 
+def test_no_roll_back_leaves_a_later_fact_beside_an_earlier_dimension(spark, tmp_path):
+    config = mart(tmp_path, "parquet")
+    (tmp_path / "names.csv").write_text("name\nb\n")
+    refresh(spark, config.covering(stage=["NAMES"], load=["PEOPLE"]), DAY)
+    (tmp_path / "names.csv").write_text("name\na\nb\n")
+    refresh(spark, config, DAY)
+    for number, reason in [(1, "VISITS holds keys of PEOPLE"), (3, "no release 3")]:
+        with pytest.raises(ConfigError, match=reason):
+            roll_back(spark, config, number)
+    assert keys_of_b(config.warehouse.open(spark).read) == [2, 2]
+
+
+def test_the_last_releases_do_not_expire_and_unpublished_loads_do(spark, tmp_path):
+    warehouse = ParquetWarehouse(root=str(tmp_path), keep_releases=2)
+    stopped = warehouse.prepare("NEW", spark.range(1))
+    for size in range(3):
+        warehouse.replace("T", spark.range(size))
+    first, second = (warehouse.open(spark, number).loads["T"].place for number in (1, 2))
+    assert set(warehouse.unused_folders(spark)) == {first, second}
+    assert warehouse.expired_folders(spark, ["NEW"]) == [stopped.place, first]
+
+
 def test_a_database_swaps_in_all_tables_or_none(spark, tmp_path):
     warehouse = JdbcWarehouse(url=f"jdbc:derby:{tmp_path}/db;create=true", **DERBY)
     warehouse.replace("FIRST_TABLE", spark.range(1))
