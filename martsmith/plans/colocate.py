@@ -1,9 +1,11 @@
-"""Loading the configured fact and its dimension into shared buckets, and extending the fact afterwards."""
+"""Loading the configured fact and its dimension into shared buckets, and extending and maintaining them."""
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from martsmith.operators.keys import with_next_keys
+from martsmith.operators.skew import lacking_keys
 from martsmith.plans.config import Config, ConfigError
 from martsmith.plans.load import selected_rows, target_rows, with_keys
 from martsmith.storage.buckets import ColocatedTables
@@ -28,9 +30,47 @@ def store_colocated(spark: SparkSession, config: Config, on: date = date.max, wh
 
 @own_scratch()
 def extend_colocated(
-    spark: SparkSession, config: Config, on: date = date.max, where: str = "true", batch: int | None = None
+    spark: SparkSession,
+    config: Config,
+    on: date = date.max,
+    where: str = "true",
+    batch: int | None = None,
+    *,
+    with_new_members: bool = False,
 ) -> None:
-    """Append the fact's staged rows that meet ``where``, with keys from the stored dimension."""
+    """Append the fact's staged rows that meet ``where``, with keys from the stored dimension.
+
+    ``with_new_members`` adds the staged members that the dimension lacks in the same step, so that the appended rows
+    find them. Stored rows never change: known members keep their values, and earlier facts their key or -1.
+    """
     tables, pair = colocated_tables(spark, config), config.colocation
+    if tables.holds_batch(batch):
+        return
+    dimension, members = tables.dimension(), None
+    if with_new_members:
+        members = materialize(_new_members(dimension, config, on))
+        dimension = dimension.unionByName(members)
     facts = selected_rows(spark, config, pair.fact, on).where(where)
-    tables.append(with_keys(facts, config, pair.fact, {pair.dimension: tables.dimension()}), batch)
+    tables.append(with_keys(facts, config, pair.fact, {pair.dimension: dimension}), batch, members)
+
+
+def maintain_colocated(spark: SparkSession, config: Config) -> list[str]:
+    """Bring the stored tables to the configured buckets and file size, and return their unused folders."""
+    tables, pair = colocated_tables(spark, config), config.colocation
+    if not tables.exists():
+        return []
+    if not tables.divide_into(pair.buckets):
+        tables.compact(pair.file_bytes)
+    return tables.unused_folders()
+
+
+def _new_members(dimension: DataFrame, config: Config, on: date) -> DataFrame:
+    """The staged rows that no fact could find in the dimension. Unless keys are stable, theirs follow its highest."""
+    pair = config.colocation
+    key = config.targets[pair.dimension].key
+    identity = {entry.member for entry in config.targets[pair.fact].lookups if entry.dimension == pair.dimension}
+    staged = selected_rows(dimension.sparkSession, config, pair.dimension, on)
+    unknown = lacking_keys(materialize(staged), dimension.select(*identity))
+    if key.kind == "stable":
+        return with_keys(unknown, config, pair.dimension, {})
+    return with_next_keys(unknown, key.column, dimension.groupBy().max(key.column).first()[0] or 0)[0]

@@ -133,12 +133,16 @@ class Check:
 
 @dataclass(frozen=True, kw_only=True)
 class Colocation:
-    """Two targets to keep under ``root`` in the same ``buckets``: a ``fact`` and a ``dimension`` that it looks up."""
+    """Two targets to keep under ``root`` in the same ``buckets``: a ``fact`` and a ``dimension`` that it looks up.
+
+    Upkeep folds appended loads together until their fact files come near ``file_bytes``.
+    """
 
     root: str
     dimension: str
     fact: str
     buckets: int
+    file_bytes: int = Upkeep.file_bytes
 
     def __post_init__(self) -> None:
         if self.buckets < 1:

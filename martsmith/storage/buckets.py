@@ -4,7 +4,8 @@ Both are bucketed tables of Spark's catalog, divided by the dimension's key and
 one piece 0. The fact rows of a key that would overfill its bucket are dealt over many pieces, and its dimension row is
 stored once for each. A key that only later becomes frequent gets its pieces then, so no stored row ever moves.
 
-Each load is a partition, and counts only once a record under ``_layouts`` names it. One job writes at a time.
+Each load is a partition with one file per bucket, and counts only once a record under ``_layouts`` names it. Small
+loads can be folded into one, bucket by bucket. One job writes at a time.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martsmith.concurrency import run_together
 from martsmith.functions.text import literal, quoted
+from martsmith.sessions import private_session
 from martsmith.storage import files
 from martsmith.storage.scratch import materialize_counted, own_scratch
 
@@ -26,6 +28,8 @@ _NAME_PREFIX = "colocated_"
 _LOAD = "load_name"
 # Pieces fall into buckets by their hash, so they are made much smaller than a bucket to fill all evenly.
 _PIECES_PER_BUCKET = 16
+# Unless a join or grouping needs the buckets, Spark would otherwise deal their files out by size.
+_TASK_PER_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": False}
 
 
 @dataclass(frozen=True)
@@ -60,16 +64,49 @@ class ColocatedTables:
         name, batch = f"{_NAME_PREFIX}{uuid.uuid4().hex}", self._layout().batch if self.exists() else None
         self._add_load(_Layout(name, key, buckets, columns, batch=batch), dimension, facts)
 
-    def append(self, facts: DataFrame, batch: int | None = None) -> None:
-        """Add fact rows to their buckets. A ``batch`` number that is not above the last one is skipped."""
+    def holds_batch(self, batch: int | None) -> bool:
+        last = self._layout().batch
+        return batch is not None and last is not None and batch <= last
+
+    def append(self, facts: DataFrame, batch: int | None = None, members: DataFrame | None = None) -> None:
+        """Add fact rows to their buckets, and in the same step any new ``members`` to the dimension.
+
+        A ``batch`` number that is not above the last one is skipped. A member whose key is in use is refused.
+        """
+        if self.holds_batch(batch):
+            return
+        layout = self._layout()
+        if members is None:
+            members = self._members(layout).limit(0)
+        elif taken := self._members(layout).join(members, layout.key, "left_semi").select(layout.key).first():
+            raise ValueError(f"The dimension already has the {layout.key} {taken[0]}")
+        self._add_load(layout if batch is None else replace(layout, batch=batch), members, facts)
+
+    def compact(self, file_bytes: int) -> int:
+        """Fold the loads whose fact files average under half of ``file_bytes`` into one, and return their number.
+
+        Each task merges one bucket's files, so nothing is shuffled. No row changes, larger loads are not read, and a
+        second run finds nothing to do. The folded loads are then among the ``unused_folders``.
+        """
+        before, folded = self._layout(), _load_name()
+        sizes = {load: self._fact_bytes(before, load) for load in before.loads}
+        small = [load for load, size in sizes.items() if 2 * size < file_bytes * before.buckets]
+        if len(small) < 2:
+            return 0
+        by_bucket = replace(self, spark=private_session(self.spark, _TASK_PER_BUCKET))
+        sides = {side: by_bucket._table(replace(before, loads=small), side) for side in before.columns}
+        by_bucket._commit(replace(before, loads=[load for load in before.loads if load not in small]), folded, sides)
+        return len(small)
+
+    def divide_into(self, buckets: int) -> bool:
+        """Store the same rows and keys in this many buckets, as when the fact has outgrown its own, unless they are."""
         layout = self._layout()
-        if batch is None:
-            self._add_load(layout, self.dimension(), facts)
-        elif layout.batch is None or batch > layout.batch:
-            self._add_load(replace(layout, batch=batch), self.dimension(), facts)
+        if layout.buckets != buckets:
+            self.store(self.dimension(), self.facts(), layout.key, buckets)
+        return layout.buckets != buckets
 
     def dimension(self) -> DataFrame:
-        return self._table(self._layout(), "dimension").where(f"{PIECE} = 0").drop(PIECE)
+        return self._members(self._layout())
 
     def facts(self) -> DataFrame:
         return self._table(self._layout(), "fact").drop(PIECE)
@@ -93,31 +130,46 @@ class ColocatedTables:
         return [f"{folder}/{name}" for folder, name in ours if name not in in_use[folder]]
 
     @own_scratch()
-    def _add_load(self, before: _Layout, dimension: DataFrame, facts: DataFrame) -> None:
-        key, load = before.key, f"l{uuid.uuid4().hex}"
-        stored = dict(self._table(before, "fact").drop(PIECE).dtypes)
-        if dict(facts.dtypes) != stored:
-            raise ValueError(f"The fact has the columns {stored}, but the load has {dict(facts.dtypes)}")
+    def _add_load(self, before: _Layout, members: DataFrame, facts: DataFrame) -> None:
+        key = before.key
+        for side, rows in [("dimension", members), ("fact", facts)]:
+            stored = dict(self._table(before, side).drop(PIECE).dtypes)
+            if dict(rows.dtypes) != stored:
+                raise ValueError(f"The {side} has the columns {stored}, but the load has {dict(rows.dtypes)}")
         facts, fact_rows = materialize_counted(facts)
         needed = _pieces_needed(facts, key, fact_rows / before.buckets)
         grown = {value: count for value, count in needed.items() if count > before.pieces.get(value, 1)}
-        after = replace(before, loads=[*before.loads, load], pieces=before.pieces | grown)
+        after = replace(before, pieces=before.pieces | grown)
 
-        dealt = facts.withColumn(PIECE, (F.monotonically_increasing_id() % _piece_count(after)).cast("int"))
-        members, first_new = dimension, F.lit(0)
-        if before.loads:
-            members, first_new = dimension.where(F.col(key).isin([int(value) for value in grown])), _piece_count(before)
-        copies = members.withColumn(PIECE, F.explode(F.sequence(first_new, _piece_count(after) - 1)))
+        def copies(rows: DataFrame, first_piece: Column) -> DataFrame:
+            return rows.withColumn(PIECE, F.explode(F.sequence(first_piece, _piece_count(after) - 1)))
 
-        def insert(side: str, rows: DataFrame) -> None:
-            # Spark divides by the same hash as it buckets by, so each task writes one file.
-            divided = rows.repartition(after.buckets, key, PIECE).withColumn(_LOAD, F.lit(load))
-            name = self._registered(before, side)
-            divided.select(*map(quoted, self.spark.table(name).columns)).write.insertInto(name)
+        outgrown = self._members(before).where(F.col(key).isin([int(value) for value in grown]))
+        sides = {
+            "dimension": copies(members, F.lit(0)).unionByName(copies(outgrown, _piece_count(before))),
+            "fact": facts.withColumn(PIECE, (F.monotonically_increasing_id() % _piece_count(after)).cast("int")),
+        }
+        # Spark divides by the same hash as it buckets by, so each task writes one file.
+        divided = {side: rows.repartition(after.buckets, key, PIECE) for side, rows in sides.items()}
+        self._commit(after, _load_name(), divided)
 
-        run_together(self.spark, [partial(insert, "fact", dealt), partial(insert, "dimension", copies)])
+    def _commit(self, layout: _Layout, load: str, sides: dict[str, DataFrame]) -> None:
+        """Write one load of both tables, and then make it count beside those of ``layout``."""
+
+        def insert(side: str) -> None:
+            name, rows = self._registered(layout, side), sides[side].withColumn(_LOAD, F.lit(load))
+            rows.select(*map(quoted, self.spark.table(name).columns)).write.insertInto(name)
+
+        run_together(self.spark, (partial(insert, side) for side in sides))
         layouts = self._layouts()
-        layouts.write(layouts.last_number() + 1, asdict(after))
+        layouts.write(layouts.last_number() + 1, asdict(replace(layout, loads=[*layout.loads, load])))
+
+    def _members(self, layout: _Layout) -> DataFrame:
+        return self._table(layout, "dimension").where(f"{PIECE} = 0").drop(PIECE)
+
+    def _fact_bytes(self, layout: _Layout, load: str) -> int:
+        folder = f"{self._folder(layout, 'fact')}/{_LOAD}={load}"
+        return files.size_of(self.spark, folder) if files.exists(self.spark, folder) else 0
 
     def _table(self, layout: _Layout, side: str) -> DataFrame:
         return self.spark.table(self._registered(layout, side)).where(F.col(_LOAD).isin(layout.loads)).drop(_LOAD)
@@ -146,6 +198,10 @@ class ColocatedTables:
         return files.RecordLog(self.spark, f"{self.root}/_layouts")
 
 
+def _load_name() -> str:
+    return f"l{uuid.uuid4().hex}"
+
+
 def _pieces_needed(facts: DataFrame, key: str, rows_per_bucket: float) -> dict[str, int]:
     """The keys with over a quarter of a bucket's rows, of which there can be at most four for each bucket."""
     frequent = facts.groupBy(key).count().where(F.col("count") > max(rows_per_bucket / 4, 1)).collect()

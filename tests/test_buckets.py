@@ -1,6 +1,7 @@
 """A fact and its dimension in shared buckets."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 
 from martsmith.definitions import definition
 from martsmith.mart.colocated import colocated_mart_load
+from martsmith.plans.colocate import colocated_tables, extend_colocated, maintain_colocated, store_colocated
+from martsmith.plans.config import Colocation, SurrogateKey
+from martsmith.plans.stage import stage_feeds
 from martsmith.storage import files
 from martsmith.storage.buckets import ColocatedTables
 from tests.support import assert_same, rows_of, run_sql
+from tests.test_releases import mart
 
 BUCKETS, MEMBERS, SALES = 8, 500, 24_000
 
@@ -22,6 +27,10 @@ def sales(spark, frequent_key: int) -> DataFrame:
     return spark.range(SALES).selectExpr(f"bigint({key}) AS member_key", "1 AS amount")
 
 
+def stop(*arguments) -> None:
+    raise ConnectionError("stopped")
+
+
 @pytest.fixture
 def tables(spark, tmp_path) -> ColocatedTables:
     tables = ColocatedTables(spark, str(tmp_path / "star schema"))
@@ -49,9 +58,6 @@ def test_an_append_moves_no_row_and_the_join_neither_shuffles_nor_overloads_a_ta
 
 
 def test_a_stopped_append_shows_nothing_and_a_repeated_one_counts_once(spark, tables, monkeypatch):
-    def stop(*arguments) -> None:
-        raise ConnectionError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(files, "write_record", stop)
         tables.append(sales(spark, 8), batch=1)
@@ -67,6 +73,55 @@ def test_a_stopped_append_shows_nothing_and_a_repeated_one_counts_once(spark, ta
     assert ColocatedTables(spark.newSession(), tables.root).matched().count() == 2 * SALES
 
 
+def test_a_new_member_meets_all_pieces_of_its_key_and_a_key_in_use_is_refused(spark, tables):
+    newcomer = spark.sql("SELECT 900L AS member_key, 'new' AS name")
+    tables.append(sales(spark, 900))
+    tables.append(sales(spark, 900).limit(1), members=newcomer)
+    with pytest.raises(ValueError, match="already has the member_key 900"):
+        tables.append(sales(spark, 900), members=newcomer)
+    assert rows_of(tables.matched().where("member_key = 900")) == {(900, 1, "new"): SALES // 3 + 1}
+    assert tables.dimension().count() == MEMBERS + 1
+
+
+def test_small_loads_are_folded_into_a_file_per_bucket_and_large_ones_stay(spark, tables, monkeypatch):
+    tables.append(spark.range(SALES).selectExpr("id AS member_key", "hash(id) AS amount"))
+    tables.compact(file_bytes=1 << 30)
+    large = set(tables.facts().inputFiles())
+    for batch in range(2):
+        tables.append(sales(spark, 10 + batch).limit(600), batch)
+    before = rows_of(tables.matched())
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_record", stop)
+        tables.compact(file_bytes=10_000)
+    assert tables.compact(file_bytes=10_000) == 2 and tables.compact(file_bytes=10_000) == 0
+    assert rows_of(tables.matched()) == before and tables.holds_batch(1)
+    in_use = set(tables.facts().inputFiles())
+    assert large < in_use and len(in_use) == 2 * BUCKETS
+    assert not any(Path(folder).name in path for folder in tables.unused_folders() for path in in_use)
+
+
+@pytest.mark.parametrize("kind", ["dense", "stable"])
+def test_appended_facts_find_new_members_and_other_buckets_keep_all_keys(spark, tmp_path, kind):
+    config = mart(tmp_path, "parquet")
+    pair = Colocation(root=f"{tmp_path}/star", dimension="PEOPLE", fact="VISITS", buckets=2)
+    people = replace(config.targets["PEOPLE"], key=SurrogateKey(column="person_key", kind=kind))
+    config = replace(config, colocation=pair, targets=config.targets | {"PEOPLE": people})
+    tables = colocated_tables(spark, config)
+    (tmp_path / "names.csv").write_text("name\nc\n")
+    stage_feeds(spark, config)
+    store_colocated(spark, config)
+    first = rows_of(tables.dimension())
+
+    (tmp_path / "names.csv").write_text("name\nb\nc\n")
+    stage_feeds(spark, config)
+    extend_colocated(spark, config, batch=1, with_new_members=True)
+    ((key, name),) = rows_of(tables.dimension()) - first
+    assert name == "b" and len(maintain_colocated(spark, replace(config, colocation=replace(pair, buckets=3)))) == 1
+    assert rows_of(tables.dimension()) == {**first, (key, "b"): 1}
+    assert rows_of(tables.matched()) == {(key, "b", 1, True, "b"): 1}
+
+
 def test_empty_tables_can_be_stored_and_extended(spark, tmp_path):
     tables, nothing = ColocatedTables(spark, str(tmp_path)), sales(spark, 7).limit(0)
     tables.store(nothing.toDF("member_key", "size"), nothing, "member_key", 2)
