@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martsmith.catalog import batch_jobs, stream_jobs
 from martsmith.operators.reshape import first_rows, stamp, today
 from martsmith.plans.checks import FailedCheckError, check_report
-from martsmith.plans.colocate import extend_colocated, store_colocated
+from martsmith.plans.colocate import extend_colocated, maintain_colocated, store_colocated
 from martsmith.plans.config import Config, ConfigError, load_config
 from martsmith.plans.erase import erase
 from martsmith.plans.load import load_report, load_targets, target_rows
@@ -30,9 +30,16 @@ from martsmith.storage.suppression import SuppressionList
 from martsmith.storage.tables import StoredTable
 from martsmith.storage.upkeep import Upkeep, maintain
 from martsmith.storage.warehouse import CatalogWarehouse
+from martsmith.streaming.state import StatefulJob, StateRebuildError
 
 _EXPECTED_PROBLEMS = (
-    ConfigError, DamagedExportError, EmptyDeliveryError, FailedCheckError, MissingSnapshotError, UnclosedQuoteError
+    ConfigError,
+    DamagedExportError,
+    EmptyDeliveryError,
+    FailedCheckError,
+    MissingSnapshotError,
+    StateRebuildError,
+    UnclosedQuoteError,
 )
 
 
@@ -97,12 +104,12 @@ def _release(options: argparse.Namespace) -> None:
 
 
 def _colocate(options: argparse.Namespace) -> None:
-    """Store the fact and its dimension in shared buckets, or append the staged sales to them."""
+    """Store the fact and its dimension in shared buckets, or append the staged sales and new members to them."""
     config, on = _config(options), options.date or date.max
     if options.append is None:
         store_colocated(_session(), config, on, options.where)
     else:
-        extend_colocated(_session(), config, on, options.where, options.append)
+        extend_colocated(_session(), config, on, options.where, options.append, with_new_members=True)
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -123,12 +130,14 @@ def _drift(options: argparse.Namespace) -> None:
 
 
 def _maintain(options: argparse.Namespace) -> None:
-    """Compact staged feeds, and print the expired and unused folders for a retention job to delete."""
+    """Compact staged feeds and colocated tables, and print the folders for a retention job to delete."""
     config, spark = _config(options), _session()
     staging, folders = StagingArea(spark, config.staging_root), []
     for feed in config.covering(stage=options.names or list(config.upkeep)).stage:
         outcome = maintain(staging, feed, options.date or today(spark), config.upkeep.get(feed, Upkeep()))
         folders += outcome.expired_folders + staging.unused_folders(feed)
+    if config.colocation and not options.names:
+        folders += maintain_colocated(spark, config)
     if config.warehouse:
         folders += config.warehouse.expired_folders(spark, (target.table for target in config.targets.values()))
     for folder in folders:
@@ -166,9 +175,14 @@ def _stream(options: argparse.Namespace) -> None:
     kind, spark = stream_jobs()[options.name], _session()
     dimension = StoredTable(spark, options.dimension) if options.dimension else None
     suppressed = SuppressionList.of(spark, options.erasures_of) if options.erasures_of else None
-    job = _call(kind, spark, options.work_dir, dimension=dimension, suppressed=suppressed)
+    given = {"dimension": dimension, "suppressed": suppressed, "state_partitions": options.state_partitions}
+    job = _call(kind, spark, options.work_dir, **given)
+    if options.rebuild_state:
+        if not isinstance(job, StatefulJob):
+            raise StateRebuildError(f"{options.name} has no state")
+        job = job.rebuild_state(options.landing_dir)
     job.start(*job.landed_in(options.landing_dir), every=options.every).awaitTermination()
-    for folder in job.stale_folders() if suppressed else ():
+    for folder in job.stale_folders() if suppressed or options.rebuild_state else ():
         print(folder)
 
 
@@ -251,6 +265,11 @@ def _parser() -> argparse.ArgumentParser:
         "--erasures-of", metavar="STAGING_ROOT",
         help="keep the consumers erased from this staging area out, and print the folders for a retention job",
     )
+    stream.add_argument("--state-partitions", type=int, help="takes effect in the first run, or with --rebuild-state")
+    stream.add_argument(
+        "--rebuild-state", action="store_true",
+        help="first build the state again from the landed files, without erased consumers; the tables stay",
+    )
     return parser
 
 

@@ -13,7 +13,7 @@ from martsmith.mart import members
 from martsmith.operators.keys import lowest_keys
 from martsmith.storage import files
 from martsmith.storage.tables import StoredTable
-from martsmith.streaming.job import StreamJob
+from martsmith.streaming.job import Sink, StreamJob
 from martsmith.streaming.state import StatefulJob
 
 
@@ -25,7 +25,7 @@ class RegistrationDimension(StatefulJob):
     and no stored key ever changes.
 
     A consumer's registrations are dealt into ``pieces``, and its addresses copied to each, so that one consumer never
-    falls to a single task. The ``shared_accounts`` get ``shared_pieces``. All three are fixed by the first run.
+    falls to a single task. The ``shared_accounts`` get ``shared_pieces``. Only ``rebuild_state`` can change these.
     """
 
     reads = ("registration_updates", "address_docs")
@@ -44,15 +44,15 @@ class RegistrationDimension(StatefulJob):
         copied = addresses.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.join(copied, ["cnsm_id", "piece"]).select(*members.MEMBER_COLUMNS)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _started(self, streams: Sequence[DataFrame], sink: Sink, progress: str, every: str | None) -> StreamingQuery:
         """Refuse other pieces than the state was built with, under which new rows would miss their partners."""
         wanted = {"pieces": self.pieces, "shared": dict.fromkeys(self.shared_accounts, self.shared_pieces)}
-        layouts = files.RecordLog(self.spark, f"{self.folder}/layout")
+        layouts = files.RecordLog(self.spark, f"{progress}/layout")
         if not layouts.last_number():
             layouts.write(1, wanted)
         if layouts.read(1) != wanted:
             raise ValueError(f"The state in {self.folder} is divided as {layouts.read(1)}, not as {wanted}")
-        return super().start(*streams, every=every)
+        return super()._started(streams, sink, progress, every)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         dimension = self.table("regis_dim")

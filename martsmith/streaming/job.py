@@ -1,7 +1,7 @@
 """What all streaming jobs have in common: a landing folder, saved progress, and exactly-once table updates."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -14,6 +14,10 @@ from martsmith.storage.scratch import own_scratch
 from martsmith.storage.suppression import Erased, ErasureRule, SuppressionList, open_table
 from martsmith.storage.tables import StoredTable
 
+PROGRESS = "progress"
+
+Sink = Callable[[DataFrame, int], None]
+
 
 def read_landing(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None, max_file_age: str = "36500d"
@@ -72,9 +76,10 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at the given interval, such as ``"5 minutes"``, or without one until nothing is waiting."""
         self.erase()
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        return self._started(streams, self._run_batch, self.progress_folder(), every)
+
+    def progress_folder(self) -> str:
+        return f"{self.folder}/{PROGRESS}"
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process what has landed since the last run, and stop."""
@@ -96,6 +101,11 @@ class StreamJob(ABC):
     def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
         return open_table(self.spark, f"{self.folder}/{name}", self.suppressed, self.erasure.get(name), partition_by)
 
+    def _started(self, streams: Sequence[DataFrame], sink: Sink, progress: str, every: str | None) -> StreamingQuery:
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(sink)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", progress).start()
+
     @own_scratch()
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         self.apply(rows, batch)

@@ -3,20 +3,25 @@
 A batch reads and writes the state of its own keys only, so its cost does not depend on how many keys came before. The
 state lies on the executors' disks, not in their memory, and is saved with the job's progress, from where a new
 executor or a restarted job fetches it.
+
+Spark can neither delete from such state nor divide it anew. For both, a second state is built from the landed files
+beside the first, and takes over once the two have seen the same files.
 """
 
 import functools
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from typing import ClassVar
+from dataclasses import asdict, dataclass, field, replace
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martsmith.sessions import private_session
+from martsmith.storage import files
 from martsmith.storage.scratch import materialize, own_scratch
-from martsmith.streaming.job import StreamJob
+from martsmith.streaming.job import PROGRESS, Sink, StreamJob
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SETTINGS = {
@@ -28,18 +33,30 @@ _SETTINGS = {
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": False,
 }
 _SAVE_ONLY_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_ATTEMPTS_TO_DRAW_LEVEL = 5
+
+
+class StateRebuildError(RuntimeError):
+    """The landed files do not give the state that the job has, so that one stays in force."""
+
+
+@dataclass(frozen=True)
+class _Generation:
+    """The subfolder with a state. Spark numbers its batches from 0, and the tables take them from ``first_batch``."""
+
+    name: str = PROGRESS
+    first_batch: int = 0
 
 
 @dataclass(frozen=True)
 class StatefulJob(StreamJob):
     """A job whose ``prepare`` aggregates, joins or removes repeats over all batches so far.
 
-    ``state_partitions`` is fixed by the job's first run. By default it is the session's number of shuffle partitions,
-    on a single machine at most one per core.
+    ``state_partitions`` is fixed by the job's first run, or by ``rebuild_state``. By default it is the session's number
+    of shuffle partitions, on a single machine at most one per core.
 
     If the state would hold consumers, ``consumer_columns`` names their id in each stream. The rows of those who are
-    erased when a run starts never reach it. What it took earlier stays, as Spark cannot delete from an aggregation's or
-    a join's state; only a new ``folder`` is rid of that.
+    erased when a run starts never reach it. What it took earlier stays until it is rebuilt.
     """
 
     consumer_columns: ClassVar[Sequence[str]] = ()
@@ -54,19 +71,57 @@ class StatefulJob(StreamJob):
         layout = {"spark.sql.shuffle.partitions": self.state_partitions or partitions}
         return private_session(self.spark, _SETTINGS | layout)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def progress_folder(self) -> str:
+        return f"{self.folder}/{self._generation().name}"
+
+    def stale_folders(self) -> list[str]:
+        in_use, names = self._generation().name, files.list_names(self.spark, self.folder)
+        states = [f"{self.folder}/{name}" for name in names if name.startswith(PROGRESS) and name != in_use]
+        return super().stale_folders() + states
+
+    def rebuild_state(self, landing_dir: str, max_files_per_batch: int | None = None, **changes: object) -> Self:
+        """Replace the state of a stopped job by one without erased consumers, and return the job to go on with.
+
+        ``changes`` are new values of the job's fields, such as more ``state_partitions``. The job first catches up as
+        usual. The replay then writes to no table, so all rows and keys stay, and if it stops or a file is no longer
+        there, the old state stays in force. Otherwise that is among the ``stale_folders`` afterwards.
+        """
+        successor, old, name = replace(self, **changes), self._generation(), f"{PROGRESS}-{uuid.uuid4().hex}"
+        current, rebuilt = self.progress_folder(), f"{self.folder}/{name}"
+        for _ in range(_ATTEMPTS_TO_DRAW_LEVEL):
+            self.catch_up(*self.landed_in(landing_dir, max_files_per_batch))
+            replayed = successor.landed_in(landing_dir, max_files_per_batch)
+            successor._started(replayed, _only_advance_state, rebuilt, None).awaitTermination()
+            taken, taken_again = (_files_taken(self.spark, progress) for progress in (current, rebuilt))
+            if gone := taken.subtract(taken_again).first():
+                raise StateRebuildError(f"The state holds rows of {gone.path}, which is no longer there")
+            if taken_again.subtract(taken).isEmpty():
+                last_batch = max(map(int, files.list_names(self.spark, f"{current}/offsets")), default=0)
+                new, generations = _Generation(name, old.first_batch + last_batch + 1), self._generations()
+                generations.write(generations.last_number() + 1, asdict(new))
+                return successor
+        raise StateRebuildError(f"Files keep landing in {landing_dir}; pause them for as long as one run takes")
+
+    def _started(self, streams: Sequence[DataFrame], sink: Sink, progress: str, every: str | None) -> StreamingQuery:
         if any(stream.sparkSession is not self.session for stream in streams):
             raise ValueError("Open the streams with the job's landed_in or in its session, which has the state store")
         # Changes are folded into snapshots in the background, for which a run that stops at once leaves no time.
         self.session.conf.set(_SAVE_ONLY_CHANGES, every is not None)
         if self.consumer_columns and (erased := self.erased()):
-            streams = map(erased.dropped_from_stream, streams, self.consumer_columns)
-        return super().start(*streams, every=every)
+            streams = list(map(erased.dropped_from_stream, streams, self.consumer_columns))
+        return super()._started(streams, sink, progress, every)
 
     @own_scratch()
     def _run_batch(self, rows: DataFrame, batch: int) -> None:
         """Computing the rows advances the state, so it must happen once and in full, even for a replayed batch."""
-        super()._run_batch(materialize(rows), batch)
+        super()._run_batch(materialize(rows), self._generation().first_batch + batch)
+
+    def _generation(self) -> _Generation:
+        generations = self._generations()
+        return _Generation(**generations.read(generations.last_number()))
+
+    def _generations(self) -> files.RecordLog:
+        return files.RecordLog(self.spark, f"{self.folder}/generations")
 
 
 def with_previous(greatest: DataFrame, key: str, value: str) -> DataFrame:
@@ -82,3 +137,13 @@ def with_previous(greatest: DataFrame, key: str, value: str) -> DataFrame:
     )
     changed = slots.where("NOT odd <=> even")
     return changed.selectExpr(key, "if(even IS NULL, NULL, least(odd, even)) AS old", "greatest(odd, even) AS new")
+
+
+def _only_advance_state(rows: DataFrame, batch: int) -> None:
+    rows.write.save(format="noop", mode="append")
+
+
+def _files_taken(spark: SparkSession, progress: str) -> DataFrame:
+    """The ``path`` of each file in the lists that Spark's file sources save as JSON lines with their progress."""
+    lists = [f"{progress}/sources/{number}" for number in files.list_names(spark, f"{progress}/sources")]
+    return spark.read.json(lists, "path string").dropna()
