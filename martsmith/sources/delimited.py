@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martsmith.connection import Connection
 from martsmith.functions.text import ascii_lower, quoted, split_fields, unquote_sql
-from martsmith.operators.sizes import computed_once
+from martsmith.operators.sizes import computed_once, has_small_input
 from martsmith.operators.skew import lookup
 from martsmith.sources.records import whole_records
 from martsmith.storage.scratch import materialize
@@ -38,16 +38,21 @@ def file_headers(lines: DataFrame, delimiter: str, escape: str = '"', quote: str
 
 
 def parse_lines(
-    lines: DataFrame, delimiter: str, columns: Sequence[str] | None = None, escape: str = '"', quote: str = '"'
+    lines: DataFrame,
+    delimiter: str,
+    columns: Sequence[str] | None = None,
+    escape: str = '"',
+    quote: str = '"',
+    leading: DataFrame | None = None,
 ) -> DataFrame:
     """Turn ``(file_name, line_no, line_text)`` into one row of text ``columns`` per record.
 
     Blank lines are skipped and the first other line of a file is its header. Names match regardless of ASCII case.
     A field that is empty, or that the line or the file lacks, is null; nothing is trimmed. Without ``columns``,
-    every name in any header becomes a column.
+    every name in any header becomes a column. ``leading`` may give a part of the lines that holds every header.
     """
     names = F.expr(f"transform(header, name -> {unquote_sql('name', escape, quote)})")
-    headers = file_headers(lines, delimiter, escape, quote).withColumn("header", names)
+    headers = file_headers(lines if leading is None else leading, delimiter, escape, quote).withColumn("header", names)
     columns = columns or _all_names(headers)
     wanted = F.array(*map(F.lit, columns))
     places = F.transform(wanted, lambda name: (F.array_position("header", ascii_lower(name)) - 1).cast("int"))
@@ -59,6 +64,14 @@ def parse_lines(
     return picked.selectExpr(*values)
 
 
+def _first_of_each_block(records: DataFrame) -> DataFrame:
+    """The stored records that can be headers. Spark finds a least number as it reads, but sorts for a least line."""
+    if has_small_input(records):
+        return records
+    firsts = filled_lines(records).groupBy("file_name", "line_no.block").agg(F.expr("min(line_no.place) AS lead"))
+    return records.join(materialize(firsts.select("lead")), F.expr("line_no.place = lead"), "left_semi")
+
+
 def _all_names(headers: DataFrame) -> list[str]:
     names = headers.selectExpr("posexplode(header) AS (place, name)").where("name IS NOT NULL")
     found = names.groupBy("name").min("place").orderBy("min(place)", "name").collect()
@@ -122,4 +135,5 @@ class DelimitedSource(Connection):
 
     def read(self, spark: SparkSession) -> DataFrame:
         lines = materialize(self.lines(spark)) if self.multiline else self.lines(spark)
-        return parse_lines(lines, self.delimiter, self.columns, self.escape or self.quote, self.quote)
+        leading = _first_of_each_block(lines) if self.multiline else None
+        return parse_lines(lines, self.delimiter, self.columns, self.escape or self.quote, self.quote, leading)

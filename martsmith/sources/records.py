@@ -1,18 +1,29 @@
 """Joining the lines of a delimited file into records, where quoted fields hold line breaks.
 
 A reader that starts in the middle of a file cannot tell whether it is inside quotes, which is why Spark's own reader
-gives each such file to a single task. Here the file is still read in blocks. Only a line with an odd number of quotes
-opens or closes a field, so each block is summed up by how many such lines it has and where the first and last lie. A
-prefix scan over those summaries then tells every block whether it begins inside a record, and where that record began.
-Only the blocks that hold parts of such records are shuffled.
+gives each such file to a single task. Here the file is still read in blocks, and each block is cut into short stretches
+of lines. Only a line with an odd number of quotes opens or closes a field, so each stretch is summed up by how many
+such lines it has and where the first lies. A prefix scan over those summaries then tells every stretch whether it
+begins inside a record, and where that record began. Only the stretches that hold parts of such records are sorted, by
+as many tasks as their size calls for, so a task's share grows neither with the blocks nor with the files.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martsmith.functions.text import count_quotes
+from martsmith.operators.sizes import will_be_broadcast
 from martsmith.storage.scratch import materialize, materialize_counted
 
+_STRETCH = ["file_name", "block", "stretch"]
+_STRETCH_LINES = 10_000
+
+# What a task sorts on average, and what a line takes there besides its text.
+_TASK_BYTES = 32 << 20
+_LINE_OVERHEAD_BYTES = 64
+
 
 class UnclosedQuoteError(ValueError):
     """A quoted field does not end, so the file is cut off or has a stray quote."""
@@ -21,49 +32,83 @@ class UnclosedQuoteError(ValueError):
 def whole_records(lines: DataFrame, quote: str, escape: str, max_record_bytes: int) -> DataFrame:
     """Turn ``(file_name, line_no, line_text)`` with a row per line into the same with a row per record.
 
-    ``line_no`` is a struct of the line's ``block`` and its ``place`` there. The lines must have been cut at line feeds
-    only. Within quotes every character stays, and a carriage return at a record's end is dropped. A record is refused
-    if it never ends, or if the blocks that it fills entirely exceed ``max_record_bytes``.
+    ``line_no`` is a struct of the line's ``block`` and its ``place``, which counts up within a block and which no other
+    line of any file has. A record takes that of its first line. The lines must have been cut at line feeds only.
+    Within quotes every character stays, and a carriage return at a record's end is dropped. A record is refused if it
+    never ends, or if the blocks that it fills entirely exceed ``max_record_bytes``.
     """
     flips = (count_quotes("line_text", escape, quote) % 2).alias("flips")
     # Storing the lines pins the blocks, whose bounds could differ between two scans of the files.
     lines = materialize(lines.select("file_name", "line_no.*", "line_text", flips))
-    blocks, any_span = _blocks_with_parts(lines, max_record_bytes)
+    lines = lines.withColumn("stretch", F.expr(f"place div {_STRETCH_LINES}"))
+    stretches, any_span = _stretches_with_parts(lines, max_record_bytes)
     if any_span:
-        single = lines.join(blocks, ["file_name", "block"], "left_anti").drop("flips")
-        lines = single.unionByName(_joined_up(lines.join(blocks, ["file_name", "block"])))
+        tasks = _sorting_tasks(stretches)
+        # A merge join would sort the lines in however few partitions the session has.
+        stretches = stretches if will_be_broadcast(stretches) else stretches.hint("shuffle_hash")
+        single = lines.join(stretches, _STRETCH, "left_anti").drop("stretch", "flips")
+        lines = single.unionByName(_joined_up(lines, stretches, tasks))
     text = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text) AS line_text")
     return lines.select("file_name", F.struct("block", "place").alias("line_no"), text)
 
 
-def _joined_up(lines: DataFrame) -> DataFrame:
-    """The lines that end a record move to the block in which it began, after which every block holds whole records."""
-    homed = lines.withColumn("home", F.expr("if(began_in IS NULL OR place > first_flip, block, began_in)"))
-    in_order = Window.partitionBy("file_name", "home").orderBy("block", "place")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = homed.withColumn("starts", 1 - (F.sum("flips").over(so_far) - F.col("flips")) % 2)
-    records = starts.withColumn("record", F.sum("starts").over(so_far)).groupBy("file_name", "home", "record")
-    parts = F.sort_array(F.collect_list(F.struct("block", "place", "line_text")))["line_text"]
-    return records.agg(F.array_join(parts, "\n")).toDF("file_name", "block", "place", "line_text")
+def _joined_up(lines: DataFrame, stretches: DataFrame, tasks: int) -> DataFrame:
+    """The lines that end a record move to the stretch in which it began, after which each holds whole records.
+
+    A file's name is often longer than its lines, so they are sorted without it.
+    """
+    home = F.expr("if(began_in IS NULL OR place > first_flip, first_place, began_in) AS home")
+    homed = lines.join(stretches, _STRETCH).select(home, "block", "place", "line_text", "flips")
+    so_far = Window.partitionBy("home").orderBy("block", "place").rowsBetween(Window.unboundedPreceding, 0)
+    counted = homed.repartition(tasks, "home").withColumn("seen", F.sum("flips").over(so_far))
+    # Each pair of flips encloses a record. A line outside them is a record by itself.
+    record = F.expr("if(flips = 0 AND seen % 2 = 0, place, -((seen + 1) div 2)) AS record")
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "line_text"))).alias("parts")
+    records = counted.groupBy(record, "home").agg(parts)
+    named = records.join(stretches.selectExpr("first_place AS home", "file_name"), "home")
+    text = F.array_join("parts.line_text", "\n").alias("line_text")
+    return named.select("file_name", F.expr("parts[0].block AS block"), F.expr("parts[0].place AS place"), text)
+
 
+def _sorting_tasks(stretches: DataFrame) -> int:
+    """Spark would go by the shuffle's compressed size, which is a small part of what the lines take in memory."""
+    count, weight = stretches.select(F.count("*"), F.sum("weight")).first()
+    return min(count, max(math.ceil(weight / _TASK_BYTES), stretches.sparkSession.sparkContext.defaultParallelism))
 
-def _blocks_with_parts(lines: DataFrame, max_record_bytes: int) -> tuple[DataFrame, int]:
-    """``(file_name, block, first_flip, began_in)`` for the blocks in which a record spans lines, and their number."""
-    blocks = lines.groupBy("file_name", "block").agg(
+
+def _stretches_with_parts(lines: DataFrame, max_record_bytes: int) -> tuple[DataFrame, int]:
+    """The stretches in which a record spans lines, and their number.
+
+    Each has its ``first_place``, ``first_flip`` and ``weight`` in memory. If it begins inside a record, ``began_in`` is
+    the first place of the stretch in which that record began.
+    """
+    stretches = lines.groupBy(*_STRETCH).agg(
         F.sum("flips").alias("flips"),
+        F.min("place").alias("first_place"),
         F.expr("min(if(flips = 1, place, NULL)) AS first_flip"),
         F.expr("sum(octet_length(line_text) + 1) AS bytes"),
+        F.count("*").alias("lines"),
     )
-    in_order = Window.partitionBy("file_name").orderBy("block")
+    in_order = Window.partitionBy("file_name").orderBy("block", "stretch")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("bytes_so_far", F.sum("bytes").over(in_order))
-    last_flip = F.max(F.expr("if(flips > 0, struct(block, bytes_so_far), NULL)")).over(earlier)
-    scanned = blocks.withColumns({
+    stretches = stretches.withColumns({
+        "block_end": F.sum("bytes").over(Window.partitionBy("file_name").orderBy("block")),
+        "block_flips": F.sum("flips").over(Window.partitionBy("file_name", "block")),
+    })
+    last_flip = F.max(F.expr("if(flips > 0, struct(block, first_place, block_end), NULL)")).over(earlier)
+    scanned = stretches.withColumns({
         "opened": F.when(F.sum("flips").over(earlier) % 2 == 1, last_flip),
         "ends_open": (F.sum("flips").over(in_order) % 2 == 1) & F.lead("block").over(in_order).isNull(),
     })
-    unclosed = f"ends_open OR flips = 0 AND bytes_so_far - opened.bytes_so_far > {max_record_bytes}"
-    scanned, count = materialize_counted(scanned.where("flips > 0 OR opened IS NOT NULL"))
-    if count and (damaged := scanned.where(unclosed).first()):
+    spanning = scanned.where("flips > 0 OR opened IS NOT NULL").selectExpr(
+        *_STRETCH,
+        "first_place",
+        "first_flip",
+        "opened.first_place AS began_in",
+        f"bytes + lines * {_LINE_OVERHEAD_BYTES} AS weight",
+        f"ends_open OR block_flips = 0 AND block_end - opened.block_end > {max_record_bytes} AS unclosed",
+    )
+    spanning, count = materialize_counted(spanning)
+    if count and (damaged := spanning.where("unclosed").first()):
         raise UnclosedQuoteError(f"{damaged.file_name} has a quoted field that does not end")
-    return scanned.selectExpr("file_name", "block", "first_flip", "opened.block AS began_in"), count
+    return spanning.drop("unclosed"), count

@@ -2,8 +2,9 @@ import gzip
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from martsmith.sources import DelimitedSource
+from martsmith.sources import DelimitedSource, delimited, records
 from martsmith.sources.records import UnclosedQuoteError
 from tests.support import rows_of, settings
 
@@ -95,3 +96,46 @@ def test_files_that_could_span_lines_but_do_not_are_not_shuffled(spark, tmp_path
     source = DelimitedSource(location=str(tmp_path), multiline=True)
     source.lines(spark).explain()
     assert "Exchange" not in capsys.readouterr().out and rows_of(source.read(spark)) == {("1", 'a "b"'): 1}
+
+
+def test_the_records_of_one_large_block_are_joined_up_by_many_tasks(spark, tmp_path, monkeypatch):
+    # A compressed file is a single block, whatever its size.
+    text = "id|note\n" + "".join(f'{n}|"a\nb\nc"\n' for n in range(100_000))
+    (tmp_path / "big.csv.gz").write_bytes(gzip.compress(text.encode()))
+
+    def shares() -> list[int]:
+        found = DelimitedSource(location=str(tmp_path), multiline=True).lines(spark)
+        return list(rows_of(found.select(F.spark_partition_id())).values())
+
+    assert sum(usual := shares()) == 100_001 and max(usual) < 50_000
+    monkeypatch.setattr(records, "_TASK_BYTES", 1 << 20)
+    assert sum(smaller := shares()) == 100_001 and len(smaller) > 2 * len(usual)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_records_stay_whole_and_in_order_wherever_a_block_is_cut(spark, tmp_path, monkeypatch, broadcast_bytes):
+    dice, written = random.Random(1), {}
+    for name, count in (("a.csv", 900), ("b.csv", 4), ("c.csv", 4)):
+        breaks = dice.choices([0, 1, 2, 40], [30, 5, 5, 1], k=count)
+        written[name] = ['"id\n"|note', *(f'{n}|"' + 'x""\n' * many + '"' for n, many in enumerate(breaks))]
+        (tmp_path / name).write_text("\n".join(written[name]))
+
+    monkeypatch.setattr(records, "_STRETCH_LINES", 7)
+    sizes = {"spark.sql.files.maxPartitionBytes": "2999", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, sizes | {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found = sorted(DelimitedSource(location=str(tmp_path), multiline=True).lines(spark).collect())
+    expected = [(name, text) for name, texts in written.items() for text in texts]
+    assert [(row.file_name.rpartition("/")[2], row.line_text) for row in found] == expected
+
+
+def test_headers_are_sought_in_one_record_of_each_block(spark, as_if_large, tmp_path, monkeypatch):
+    def counting(lines, *dialect):
+        searched.append(lines.count())
+        return file_headers(lines, *dialect)
+
+    searched, file_headers = [], delimited.file_headers
+    monkeypatch.setattr(delimited, "file_headers", counting)
+    (tmp_path / "big.csv").write_text("\n" * 5000 + '"b\nc"|a\n' + "".join(f'"{n}\n"|{-n}\n' for n in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        found = rows_of(DelimitedSource(location=str(tmp_path), multiline=True, columns=["a", "b\nc"]).read(spark))
+    assert found == {(str(-n), f"{n}\n"): 1 for n in range(2000)} and searched[0] < 10
