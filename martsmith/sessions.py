@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 def private_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session on the same cluster and catalog, with ``settings`` laid over the caller's, and views of its own."""
     session = spark.newSession()
-    for name, value in [*spark.conf.getAll.items() - session.conf.getAll.items(), *settings.items()]:
+    # A builder can give a running session values that ``conf.set`` refuses, such as ``spark.checkpoint.dir``.
+    inherited = session._jsparkSession.sessionState().conf()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        inherited.setConfString(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
